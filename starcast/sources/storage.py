@@ -1,0 +1,125 @@
+"""The cluster's shared folder, and the intermediate tables that jobs write into it.
+
+Results that a job reads more than once are written as Parquet under ``spark.checkpoint.dir``.
+That cuts their lineage, lets them outlive any executor and tells the optimizer their true size,
+so it broadcasts them only when they really are small.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
+_application_scratch: dict[tuple[str, str], str] = {}
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in ``folder``; none if it does not exist."""
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, failing if it is already there."""
+    filesystem, location = _locate(spark, path)
+    filesystem.create(location, False).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path that is not yet taken."""
+    filesystem, destination = _locate(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    if filesystem.exists(destination) or not filesystem.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a local session may leave it unset."""
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    root = tempfile.mkdtemp(prefix="starcast-")
+    spark.conf.set(SHARED_FOLDER_SETTING, root)
+    return root
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for output that has no place of its own."""
+    return f"{shared_root(spark)}/starcast-{purpose}-{uuid.uuid4().hex}"
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Point Spark's own checkpoints at the shared folder, unless they already have a place."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that is removed when the application or the current scratch scope ends."""
+    folder = _scoped_scratch.get()
+    if folder is None:
+        key = (spark.sparkContext.applicationId, shared_root(spark))
+        if key not in _application_scratch:
+            created = new_folder(spark, "scratch")
+            filesystem, location = _locate(spark, created)
+            filesystem.mkdirs(location)
+            filesystem.deleteOnExit(location)
+            _application_scratch[key] = created
+        folder = _application_scratch[key]
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends.
+
+    Long-running applications wrap each unit of work in a scope so that scratch does not pile up.
+    """
+    folder = scratch_path(spark)
+    token = _scoped_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        filesystem, location = _locate(spark, folder)
+        filesystem.delete(location, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and return them as read from there."""
+    spark = rows.sparkSession
+    path = scratch_path(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, and evaluate the named SQL aggregates in the same pass."""
+    observation = Observation()
+    metrics = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+    return materialize(rows.observe(observation, *metrics)), observation.get
