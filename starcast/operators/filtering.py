@@ -9,18 +9,19 @@ prediction can be negative; nothing is clipped.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import DEFAULT_RATING, mean_gap_weight, rank_key
-from starcast.operators.joins import lookup, tiled_join
+from starcast.operators.joins import SMALL_JOIN, lookup, tiled_join
 from starcast.operators.keyed import top_per_key
 from starcast.operators.rating_index import RatingIndex
 from starcast.operators.ratings import fallback_rating
 from starcast.operators.shortlist import shortlist
-from starcast.operators.similarity import both_ways, correlations
-from starcast.sources.storage import materialize
+from starcast.operators.similarity import UNORDERED_PAIR, both_ways, correlations
+from starcast.sources.storage import materialize, materialize_and_measure
 from starcast.sources.tables import PAIR
 
 # The number of neighbours behind a prediction.
@@ -28,78 +29,62 @@ NEIGHBOURS = 10
 # A pivot with more raters and more requests than this is searched by shortlist.
 CROWD = 500
 # Approximate predictions are still exact for a pivot with at most this many raters.
-FULL_SCAN = 50
+FULL_SCAN = 200
 
 REQUEST = ("entity", "pivot")
 
 
-def requests_for(pairs: DataFrame, index: RatingIndex) -> DataFrame:
-    """The requests among ``pairs``: ``entity``, ``pivot``, the entity's mean and ``n_raters``."""
+@dataclass(frozen=True)
+class Requests:
+    """Stored ``rows`` of ``entity``, ``pivot``, the entity's ``mean`` and the pivot's ``n_raters``.
+
+    Attributes:
+        n_candidates: the sum of ``n_raters``.
+        askers: rows naming every requesting entity, or None if these are so many that it is
+            cheaper to compute the correlations of all entities.
+    """
+
+    rows: DataFrame
+    n_candidates: float
+    askers: DataFrame | None
+
+
+def requests_for(pairs: DataFrame, index: RatingIndex) -> Requests:
+    """The requests among ``pairs``."""
     known = index.encode(pairs.select(*PAIR)).where("entity IS NOT NULL AND pivot IS NOT NULL")
-    return materialize(known.select(*REQUEST, "mean", "n_raters").distinct())
+    return _stored(known.select(*REQUEST, "mean", "n_raters").distinct(), index)
 
 
-def candidates(requests: DataFrame, index: RatingIndex) -> DataFrame:
+def candidates(requests: Requests, index: RatingIndex) -> DataFrame:
     """Every rater of each request's pivot, as ``neighbour`` with its ``stars`` and mean."""
     raters = index.cells.selectExpr(
         "pivot", "entity AS neighbour", "mean AS neighbour_mean", "stars"
     )
-    return tiled_join(requests.select(*REQUEST, "mean"), raters, ["pivot"])
+    asking = requests.rows.select(*REQUEST, "mean")
+    return tiled_join(asking, raters, ["pivot"], at_most=requests.n_candidates)
 
 
 def top_neighbours(
-    requests: DataFrame, index: RatingIndex, k: int = NEIGHBOURS, crowd: int = CROWD
+    requests: Requests, index: RatingIndex, k: int = NEIGHBOURS, crowd: int | None = None
 ) -> DataFrame:
     """Each request's ``k`` best candidates, with ``neighbour_rank``, ``weight`` and ``stars``.
 
-    Requests for crowded pivots are settled from a shortlist where that is provably exact. All
-    others weigh every candidate, so the result does not depend on ``crowd``.
+    Requests for pivots with more than ``crowd`` raters and requests are settled from a shortlist
+    where that is provably exact. All others weigh every candidate, so ``crowd`` affects only the
+    cost. By default, shortlists are used once there are many candidates in all.
     """
-    weights = correlations(index, requests).drop("n_common")
-    crowded = (
-        requests.where(f"n_raters > {crowd}").groupBy("pivot").count().where(f"count > {crowd}")
-    )
-    if index.max_raters <= crowd or crowded.isEmpty():
-        return _best(_weigh_all(requests, index, weights), k)
-    weights = materialize(weights)
-    settled = materialize(_settle(requests, materialize(crowded), index, weights, k))
-    rest = requests.join(settled.where("neighbour_rank = 1"), list(REQUEST), "left_anti")
-    return _best(_weigh_all(materialize(rest), index, weights), k).unionByName(settled)
-
-
-def _best(weighted: DataFrame, k: int) -> DataFrame:
-    order = [rank_key(F.col("weight")).desc(), "neighbour"]
-    return top_per_key(weighted, REQUEST, order, k, "neighbour_rank")
-
-
-def _weigh_all(requests: DataFrame, index: RatingIndex, weights: DataFrame) -> DataFrame:
-    keyed = candidates(requests, index).select(
-        *REQUEST,
-        "neighbour",
-        "stars",
-        mean_gap_weight(F.col("mean"), F.col("neighbour_mean")).alias("closeness"),
-    )
-    return lookup(keyed, both_ways(weights), ["entity", "neighbour"]).selectExpr(
-        *REQUEST, "neighbour", "coalesce(weight, closeness) AS weight", "stars"
-    )
-
-
-def _settle(
-    requests: DataFrame, crowded: DataFrame, index: RatingIndex, weights: DataFrame, k: int
-) -> DataFrame:
-    """The neighbours of those requests for crowded pivots that a shortlist decides."""
-    partners = both_ways(weights)
-    n_partners = partners.groupBy("entity").agg(F.expr("count(*) AS n_partners"))
-    # For an entity with more partners than the pivot has raters, the full scan is the shorter one.
-    worthwhile = materialize(
-        lookup(lookup(requests, crowded, "pivot", "left_semi"), n_partners, "entity").where(
-            "coalesce(n_partners, 0) < n_raters"
-        )
-    )
-    cells = lookup(index.cells, crowded, "pivot", "left_semi")
-    best = _best(shortlist(worthwhile, cells, partners, depth=2 * k), k)
-    decided = F.bool_and(F.col("stars").isNotNull()).over(Window.partitionBy(*REQUEST))
-    return best.withColumn("decided", decided).where("decided").drop("decided")
+    weights = correlations(index, requests.askers).drop("n_common")
+    if crowd is None and requests.n_candidates > SMALL_JOIN:
+        crowd = CROWD
+    if crowd is not None:
+        demand = requests.rows.where(f"n_raters > {crowd}").groupBy("pivot").count()
+        crowded, figures = materialize_and_measure(demand.where(f"count > {crowd}"), n="count(*)")
+        if figures["n"]:
+            weights = materialize(weights)
+            settled = materialize(_settle(requests, crowded, index, weights, k))
+            rest = requests.rows.join(settled.where("neighbour_rank = 1"), [*REQUEST], "left_anti")
+            return _best(_weigh_all(_stored(rest, index), index, weights), k).unionByName(settled)
+    return _best(_weigh_all(requests, index, weights), k)
 
 
 def weighted_ratings(neighbours: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
@@ -108,7 +93,9 @@ def weighted_ratings(neighbours: DataFrame, sizes: Mapping[str, int]) -> DataFra
     def mean_over(k: int) -> str:
         weight = f"if(neighbour_rank <= {k}, weight, NULL)"
         mean = f"try_divide(sum({weight} * stars), sum(abs({weight})))"
-        return f"coalesce({mean}, {DEFAULT_RATING}D)"
+        # Without the bounds, rounding could lift a mean of fives just above 5.
+        bounded = f"greatest(least({mean}, max(abs(stars))), -max(abs(stars)))"
+        return f"if(sum(abs({weight})) = 0, {DEFAULT_RATING}D, {bounded})"
 
     means = [F.expr(f"{mean_over(k)} AS {name}") for name, k in sizes.items()]
     return neighbours.groupBy(*REQUEST).agg(*means)
@@ -123,12 +110,6 @@ def attach_ratings(pairs: DataFrame, index: RatingIndex, scores: DataFrame) -> D
     )
 
 
-def predict_sizes(pairs: DataFrame, index: RatingIndex, sizes: Mapping[str, int]) -> DataFrame:
-    """Add one prediction column for each named neighbourhood size, from a single search."""
-    neighbours = top_neighbours(requests_for(pairs, index), index, max(sizes.values()))
-    return attach_ratings(pairs, index, weighted_ratings(neighbours, sizes))
-
-
 def predict(
     pairs: DataFrame, index: RatingIndex, k: int = NEIGHBOURS, column: str = "prediction"
 ) -> DataFrame:
@@ -136,22 +117,68 @@ def predict(
     return predict_sizes(pairs, index, {column: k})
 
 
+def predict_sizes(pairs: DataFrame, index: RatingIndex, sizes: Mapping[str, int]) -> DataFrame:
+    """Add one prediction column for each named neighbourhood size, from a single search."""
+    neighbours = top_neighbours(requests_for(pairs, index), index, max(sizes.values()))
+    return attach_ratings(pairs, index, weighted_ratings(neighbours, sizes))
+
+
 def predict_approximately(
     pairs: DataFrame, index: RatingIndex, k: int = NEIGHBOURS, full_scan: int = FULL_SCAN
 ) -> DataFrame:
     """Like ``predict``, but a pivot with more than ``full_scan`` raters is never scanned in full.
 
-    Its requests take the best of a narrow shortlist without proof, which bounds the work for each.
+    Its requests take the best of a narrow shortlist, without proof that no other rater is better.
     """
+    if index.max_raters <= full_scan:
+        return predict(pairs, index, k)
     requests = requests_for(pairs, index)
-    weights = materialize(correlations(index, requests).drop("n_common"))
-    popular = index.pivots.where(f"n_raters > {full_scan}").select("pivot")
-    listed = shortlist(
-        requests.where(f"n_raters > {full_scan}"),
-        lookup(index.cells, popular, "pivot", "left_semi"),
-        both_ways(weights),
-        depth=k,
+    weights = materialize(correlations(index, requests.askers).drop("n_common"))
+    popular = f"n_raters > {full_scan}"
+    cells = lookup(index.cells, index.pivots.where(popular), "pivot", "left_semi")
+    listed = shortlist(requests.rows.where(popular), cells, both_ways(weights), depth=k)
+    ordinary = replace(requests, rows=requests.rows.where(f"NOT {popular}"))
+    weighted = _weigh_all(ordinary, index, weights).unionByName(listed.where("stars IS NOT NULL"))
+    return attach_ratings(pairs, index, weighted_ratings(_best(weighted, k), {"prediction": k}))
+
+
+def _stored(requests: DataFrame, index: RatingIndex) -> Requests:
+    rows, figures = materialize_and_measure(
+        requests, n_requests="count(*)", n_candidates="coalesce(sum(double(n_raters)), 0)"
+    )
+    few = figures["n_requests"] < index.n_entities
+    return Requests(rows, figures["n_candidates"], askers=rows if few else None)
+
+
+def _best(weighted: DataFrame, k: int) -> DataFrame:
+    order = [rank_key(F.col("weight")).desc(), "neighbour"]
+    return top_per_key(weighted, REQUEST, order, k, "neighbour_rank")
+
+
+def _weigh_all(requests: Requests, index: RatingIndex, weights: DataFrame) -> DataFrame:
+    keyed = (
+        candidates(requests, index)
+        .withColumn("closeness", mean_gap_weight(F.col("mean"), F.col("neighbour_mean")))
+        .selectExpr(*REQUEST, "stars", "closeness", *UNORDERED_PAIR)
+    )
+    return lookup(keyed, weights, ["a", "b"]).selectExpr(
+        *REQUEST,
+        "if(entity = a, b, a) AS neighbour",
+        "coalesce(weight, closeness) AS weight",
+        "stars",
     )
-    scanned = _weigh_all(requests.where(f"n_raters <= {full_scan}"), index, weights)
-    neighbours = _best(scanned.unionByName(listed.where("stars IS NOT NULL")), k)
-    return attach_ratings(pairs, index, weighted_ratings(neighbours, {"prediction": k}))
+
+
+def _settle(
+    requests: Requests, crowded: DataFrame, index: RatingIndex, weights: DataFrame, k: int
+) -> DataFrame:
+    """The neighbours of those requests for crowded pivots that a shortlist decides."""
+    partners = both_ways(weights)
+    n_partners = partners.groupBy("entity").agg(F.expr("count(*) AS n_partners"))
+    asking = lookup(lookup(requests.rows, crowded, "pivot", "left_semi"), n_partners, "entity")
+    # For an entity with more partners than the pivot has raters, the full scan is the shorter one.
+    worthwhile = materialize(asking.where("coalesce(n_partners, 0) < n_raters"))
+    cells = lookup(index.cells, crowded, "pivot", "left_semi")
+    best = _best(shortlist(worthwhile, cells, partners, depth=2 * k), k)
+    decided = F.bool_and(F.col("stars").isNotNull()).over(Window.partitionBy(*REQUEST))
+    return best.withColumn("decided", decided).where("decided").drop("decided")

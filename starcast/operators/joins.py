@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.sources.storage import materialize
+from starcast.sources.storage import materialize, materialize_and_measure
 
 # The number of joined rows that one task should produce.
-TILE_PAIRS = 2_000_000
+TILE_PAIRS = 1_000_000
+# A join with no more output than this is quick even if one task makes it all.
+SMALL_JOIN = 4 * TILE_PAIRS
 MAX_PARTITIONS = 200_000
 
 
@@ -25,49 +27,64 @@ def lookup(
     guarantees that. Spark still broadcasts the table if it finds it small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = f"xxhash64({', '.join(keys)}) AS _route"
+    # Equal values of different types hash differently, so both sides hash their common type.
+    common = rows.selectExpr(*keys).union(table.selectExpr(*keys)).dtypes
+    route = f"xxhash64({', '.join(f'cast({key} AS {kind})' for key, kind in common)}) AS _route"
     joined = rows.selectExpr("*", route).join(table.selectExpr("*", route), ["_route", *keys], how)
     return joined.drop("_route")
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], tile_pairs: int = TILE_PAIRS
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    at_most: float = math.inf,
+    tile_pairs: int = TILE_PAIRS,
 ) -> DataFrame:
     """Inner-join two tables that both repeat the key, spreading the output evenly over tasks.
 
-    Spark sizes tasks by their input, which says little about a join that multiplies rows. This
-    counts the output of each key first. Keys that would exceed ``tile_pairs`` are salted on both
-    sides into a grid of tiles of about that size, in which any two rows meet exactly once.
+    Spark sizes tasks by their input, which says little about a join that multiplies rows. So the
+    output of each key is counted first, unless ``at_most``, a known bound on the whole output,
+    shows that it is small. Keys that exceed ``tile_pairs`` are salted on both sides into a grid of
+    tiles of about that size, in which any two rows meet exactly once.
     """
-    sizes = (
-        left.selectExpr(*on, "1 AS _left", "0 AS _right")
-        .union(right.selectExpr(*on, "0", "1"))
+    keys = list(on)
+    partitions = left.sparkSession.sparkContext.defaultParallelism
+    if at_most > SMALL_JOIN:
+        sizes, figures = materialize_and_measure(
+            _key_sizes(left, right, on),
+            total="coalesce(sum(_work), 0)",
+            largest="coalesce(max(_work), 0)",
+        )
+        partitions *= max(1, math.ceil(figures["total"] / (tile_pairs * partitions)))
+        if figures["largest"] > tile_pairs:
+            grids = materialize(_grids(sizes, on, tile_pairs))
+            left = _salted(left, grids, on, own="_row", other="_column")
+            right = _salted(right, grids, on, own="_column", other="_row")
+            keys += ["_row", "_column"]
+    left, right = (rows.repartition(min(partitions, MAX_PARTITIONS), *keys) for rows in (left, right))
+    return left.join(right.hint("merge"), keys).drop("_row", "_column")
+
+
+def _key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each key's rows on either side, and its ``_work``: the rows read and written for it."""
+    return (
+        left.selectExpr(*on, "1D AS _left", "0D AS _right")
+        .union(right.selectExpr(*on, "0D", "1D"))
         .groupBy(*on)
-        .agg(F.expr("double(sum(_left)) AS _left"), F.expr("double(sum(_right)) AS _right"))
+        .agg(F.expr("sum(_left) AS _left"), F.expr("sum(_right) AS _right"))
+        .selectExpr("*", "_left * _right + _left + _right AS _work")
     )
-    total, largest = sizes.selectExpr(
-        "coalesce(sum(_left * _right), 0)", "coalesce(max(_left * _right + _left + _right), 0)"
-    ).first()
-    keys = list(on)
-    if largest > tile_pairs:
-        grids = materialize(_grids(sizes, on, tile_pairs))
-        left = _salted(left, grids, on, own="_row", other="_column")
-        right = _salted(right, grids, on, own="_column", other="_row")
-        keys += ["_row", "_column"]
-    parallelism = left.sparkSession.sparkContext.defaultParallelism
-    partitions = max(parallelism, min(MAX_PARTITIONS, math.ceil(total / tile_pairs)))
-    left, right = (side.repartition(partitions, *keys) for side in (left, right))
-    return left.join(right, keys).drop("_row", "_column")
 
 
 def _grids(sizes: DataFrame, on: Sequence[str], tile_pairs: int) -> DataFrame:
-    """Rows and columns of tiles for each oversized key; none if one side lacks the key."""
+    """The rows and columns of tiles for each oversized key; none if one side lacks the key."""
     side = math.sqrt(tile_pairs)
 
     def tiles(own: str, other: str) -> str:
         return f"int(ceil({own} * least({other}, {side}D) / {tile_pairs}))"
 
-    return sizes.where(f"_left * _right + _left + _right > {tile_pairs}").selectExpr(
+    return sizes.where(f"_work > {tile_pairs}").selectExpr(
         *on, f"{tiles('_left', '_right')} AS _rows", f"{tiles('_right', '_left')} AS _columns"
     )
 
@@ -75,7 +92,7 @@ def _grids(sizes: DataFrame, on: Sequence[str], tile_pairs: int) -> DataFrame:
 def _salted(
     rows: DataFrame, grids: DataFrame, on: Sequence[str], own: str, other: str
 ) -> DataFrame:
-    """Put each row into one tile along its own side of the grid, and all along the other."""
+    """Put each row into one tile along its own side of the grid, and into all along the other."""
     return (
         lookup(rows, grids, on)
         .where("_rows IS NULL OR _rows > 0")

@@ -39,13 +39,16 @@ class RatingIndex:
         pivots: the id, its code ``pivot``, ``pivot_mean`` and ``n_raters``.
         cells: ``pivot``, ``entity`` and the current ``stars``, with the entity's mean and anchor.
         max_raters: the greatest ``n_raters``.
+        rater_pairs: the sum of their squares, which bounds any join of the cells with themselves.
     """
 
     axis: Axis
     entities: DataFrame
     pivots: DataFrame
     cells: DataFrame
+    n_entities: int
     max_raters: int
+    rater_pairs: float
 
     def encode(self, pairs: DataFrame) -> DataFrame:
         """Add the codes, means and ``n_raters`` of each pair's ids; null for unknown ids."""
@@ -75,14 +78,15 @@ def index_ratings(ratings: DataFrame, axis: Axis = BY_USER) -> RatingIndex:
             F.expr("count(*) AS n"),
         )
     )
-    pivots, figures = materialize_and_measure(
+    pivots, pivot_figures = materialize_and_measure(
         latest.groupBy(axis.pivot)
         .agg(F.expr("sum(total) / sum(n) AS pivot_mean"), F.expr("count(*) AS n_raters"))
         .selectExpr("*", "monotonically_increasing_id() AS pivot"),
         max_raters="coalesce(max(n_raters), 0)",
+        rater_pairs="coalesce(sum(pow(n_raters, 2)), 0)",
     )
     coded = lookup(latest, pivots, axis.pivot)
-    entities = materialize(
+    entities, entity_figures = materialize_and_measure(
         coded.groupBy(axis.entity)
         .agg(
             F.expr("sum(total) / sum(n) AS mean"),
@@ -97,9 +101,10 @@ def index_ratings(ratings: DataFrame, axis: Axis = BY_USER) -> RatingIndex:
             "n_pivots",
             "most_rated.pivot AS anchor",
             "most_rated.stars AS anchor_stars",
-        )
+        ),
+        n_entities="count(*)",
     )
     cells = lookup(coded, entities, axis.entity).select(
         "pivot", "entity", "stars", "mean", "anchor", "anchor_stars"
     )
-    return RatingIndex(axis, entities, pivots, materialize(cells), figures["max_raters"])
+    return RatingIndex(axis, entities, pivots, materialize(cells), **entity_figures, **pivot_figures)

@@ -19,6 +19,8 @@ from starcast.operators.rating_index import RatingIndex
 # The fewest shared pivots over which a correlation is computed.
 MIN_OVERLAP = 2
 
+UNORDERED_PAIR = ("least(entity, neighbour) AS a", "greatest(entity, neighbour) AS b")
+
 
 def _meetings(index: RatingIndex, wanted: DataFrame | None) -> DataFrame:
     """One row per pair of entities and shared pivot, except for an anchor that both have."""
@@ -45,7 +47,7 @@ def _meetings(index: RatingIndex, wanted: DataFrame | None) -> DataFrame:
         "anchored AS partner_anchored",
         "wanted AS partner_seeks",
     )
-    met = tiled_join(seekers, partners, ["pivot", "partner_anchored"])
+    met = tiled_join(seekers, partners, ["pivot", "partner_anchored"], at_most=index.rater_pairs)
     return met.where("partner_seeks IS NULL OR a <= b")
 
 

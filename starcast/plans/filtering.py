@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import filtering, similarity
-from starcast.operators.filtering import NEIGHBOURS
+from starcast.operators.filtering import NEIGHBOURS, Requests
 from starcast.operators.joins import lookup
 from starcast.operators.rating_index import BY_BUSINESS, BY_USER, Axis, RatingIndex, index_ratings
 from starcast.sources.storage import materialize, new_folder
@@ -61,10 +61,8 @@ def neighbour_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_pair_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of every two users whom scoring compares, and how it was found."""
     index, requests = _requests(spark, data_dir)
-    compared = filtering.candidates(requests, index).selectExpr(
-        "least(entity, neighbour) AS a", "greatest(entity, neighbour) AS b"
-    )
-    weights = similarity.pair_weights(index, compared.distinct(), wanted=requests)
+    compared = filtering.candidates(requests, index).selectExpr(*similarity.UNORDERED_PAIR)
+    weights = similarity.pair_weights(index, compared.distinct(), wanted=requests.askers)
     return index.name_entities(weights, a="user_a", b="user_b").select(
         "user_a", "user_b", "n_common", "weight_kind", "weight"
     )
@@ -100,7 +98,7 @@ def neighbour_shared_ratings(spark: SparkSession, data_dir: str, k: int = NEIGHB
     )
 
 
-def _requests(spark: SparkSession, data_dir: str) -> tuple[RatingIndex, DataFrame]:
+def _requests(spark: SparkSession, data_dir: str) -> tuple[RatingIndex, Requests]:
     index = load_index(spark, data_dir)
     return index, filtering.requests_for(unlabelled_pairs(spark, data_dir), index)
 

@@ -46,15 +46,17 @@ class Landing:
         adds nothing, and completes a load that stopped halfway.
         """
         label = label or content_label(lines)
+        file_name = "file_name" if "file_name" in lines.columns else "string(NULL) AS file_name"
+        as_delivered = ("seq", "feed", file_name, "raw_line")
 
         def accept(feed: Feed) -> DataFrame:
             parsed = materialize(feed.parse(lines_of(lines, [feed])))
             records = parsed.where("problem IS NULL").drop("problem", "feed", "raw_line")
             self.table(feed).add(records, label)
-            return parsed.where("problem IS NOT NULL").select(*lines.columns, "problem")
+            return parsed.where("problem IS NOT NULL").selectExpr(*as_delivered, "problem")
 
         known = F.col("feed").isin([feed.name for feed in feeds])
-        strays = lines.where(~known).selectExpr("*", "'unknown_feed' AS problem")
+        strays = lines.where(~known).selectExpr(*as_delivered, "'unknown_feed' AS problem")
         if not self.quarantine.has(label):
             with scratch_scope(self.spark):
                 self.quarantine.add(stack([*in_parallel(self.spark, accept, feeds), strays]), label)

@@ -58,14 +58,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may leave it unset."""
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    root = tempfile.mkdtemp(prefix="starcast-")
-    spark.conf.set(SHARED_FOLDER_SETTING, root)
-    return root
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starcast-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

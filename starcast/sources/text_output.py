@@ -36,7 +36,8 @@ def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:
     for name in list_names(rows.sparkSession, path):
         if not name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")):
             raise FileExistsError(f"{path} holds {name}, which is no earlier output of this job")
-    rows.write.option("maxRecordsPerFile", 0).csv(
+    # With the default comment character, the writer would quote a line that starts with "#".
+    rows.write.options(maxRecordsPerFile=0, comment="\0").csv(
         path,
         mode="overwrite",
         sep=separator,

@@ -8,15 +8,22 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starcast.models.trees import BoostingSettings
 from starcast.session import small_frame
 from starcast.sources.tables import SCHEMAS, table_path
 
+# For tests of plumbing. Tests of the model's accuracy use its default settings.
+FEW_TREES = BoostingSettings(rounds=24, depth=3, learning_rate=0.15)
+IDS = ["user_id", "business_id"]
+
 
 def rating_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Ratings or pairs from ``(user, business, stars)``, numbered in the order given."""
@@ -43,6 +50,44 @@ def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def sql_frame(sql: str, folder: str) -> pd.DataFrame:
+    """The result of a DuckDB query as a pandas table."""
+    columns, rows = run_sql(sql, folder)
+    return pd.DataFrame(rows, columns=columns)
+
+
+def part_files(folder: Path) -> list[list[str]]:
+    """The lines of each part file in ``folder``, in name order."""
+    return [path.read_text().splitlines() for path in sorted(folder.glob("part-*"))]
+
+
+def relative_error(predicted: pd.DataFrame, folder: str) -> float:
+    """The held-out RMSE as a share of that of always predicting the mean training rating."""
+    labelled = sql_frame("FROM score_pairs WHERE stars IS NOT NULL", folder)
+    scored = labelled.merge(predicted.drop_duplicates(IDS), on=IDS)
+    mean = run_sql("SELECT avg(stars) FROM ratings", folder)[1][0][0]
+    return np.linalg.norm(scored.stars - scored.prediction) / np.linalg.norm(scored.stars - mean)
+
+
+def assert_sound_predictions(predicted: pd.DataFrame, folder: str) -> None:
+    """There is one finite prediction for each pair, and the same one for equal pairs."""
+    keys = [name for name in ("seq", *IDS) if name in predicted]
+    pairs = sql_frame("FROM score_pairs", folder)
+    assert_same_rows(*(rows[keys].itertuples(index=False) for rows in (predicted, pairs)))
+    assert np.isfinite(predicted.prediction).all()
+    assert predicted.groupby(IDS).prediction.nunique().max() == 1
+
+
+def assert_hybrid_rows(rows: pd.DataFrame, filtering_sql: str, folder: str) -> None:
+    """The rows are sound, hold the filtering scores of the query and blend them with the model's."""
+    assert_sound_predictions(rows, folder)
+    expected = sql_frame(filtering_sql, folder)[[*IDS, "prediction"]]
+    found = rows[[*IDS, "cf_prediction"]]
+    assert_same_rows(found.itertuples(index=False), expected.itertuples(index=False))
+    blended = 0.06 * rows.cf_prediction + 0.94 * rows.model_prediction
+    assert (rows.prediction - blended).abs().max() < 1e-12
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Both hold the same rows in any order, with floats equal to nine decimals."""
 
