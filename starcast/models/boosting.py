@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -132,11 +132,19 @@ def train_forest(
     blocks: Blocks, settings: BoostingSettings, usable: Sequence[int] | None = None
 ) -> Forest:
     """Fit a forest whose splits use the features at the ``usable`` positions, by default all."""
-    stages = [_blank_forest(blocks.mean_label, 0 if blocks.n_rows else settings.rounds, settings)]
-    for first in range(len(stages[0].leaves), settings.rounds, settings.rounds_per_stage):
+    if blocks.n_rows == 0:
+        return _blank_forest(blocks.mean_label, settings)
+    choosers = blocks
+    if blocks.n_blocks > settings.rounds:
+        # Blocks that are dealt no round need not be read when splits are chosen.
+        dealt = blocks.packed.where(f"block < {settings.rounds}")
+        spread = dealt.repartitionById(settings.rounds, F.expr("int(block)"))
+        choosers = replace(blocks, packed=spread.checkpoint())
+    stages = []
+    for first in range(0, settings.rounds, settings.rounds_per_stage):
         rounds = range(first, min(first + settings.rounds_per_stage, settings.rounds))
-        read = residual_reader(blocks.mean_label, stages[1:])
-        features, thresholds = _choose_splits(blocks, read, rounds, settings, usable)
+        read = residual_reader(blocks.mean_label, stages)
+        features, thresholds = _choose_splits(choosers, read, rounds, settings, usable)
         leaves = _fit_leaves(blocks, read, rounds, features, thresholds, settings)
         stages.append(Forest(0.0, features, thresholds, leaves))
     arrays = zip(*((stage.features, stage.thresholds, stage.leaves) for stage in stages))
@@ -273,9 +281,9 @@ def scrambled_errors(forest: Forest, blocks: Blocks, seed: int) -> DataFrame:
     )
 
 
-def _blank_forest(base: float, n_trees: int, settings: BoostingSettings) -> Forest:
-    splits = (n_trees, settings.depth)
-    leaves = np.zeros((n_trees, 1 << settings.depth))
+def _blank_forest(base: float, settings: BoostingSettings) -> Forest:
+    splits = (settings.rounds, settings.depth)
+    leaves = np.zeros((settings.rounds, 1 << settings.depth))
     return Forest(base, np.zeros(splits, np.int32), np.zeros(splits, np.float32), leaves)
 
 

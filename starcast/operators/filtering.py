@@ -9,7 +9,7 @@ prediction can be negative; nothing is clipped.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,14 +26,31 @@ from starcast.sources.tables import PAIR
 
 # The number of neighbours behind a prediction.
 NEIGHBOURS = 10
-# A pivot with more raters and more requests than this is searched by shortlist.
-CROWD = 500
-# Approximate predictions are still exact for a pivot with at most this many raters.
-FULL_SCAN = 200
 
 REQUEST = ("entity", "pivot")
 
 
+@dataclass(frozen=True)
+class Search:
+    """When requests are answered from a shortlist instead of weighing every candidate.
+
+    Attributes:
+        min_raters, min_requests: what a pivot must exceed to count as crowded.
+        min_candidates: what all crowded pivots together must exceed for shortlists to pay off.
+        exact: whether a request is scanned in full after all unless its shortlist provably holds
+            its best neighbours. If so, the other attributes affect only the cost.
+    """
+
+    min_raters: int = 500
+    min_requests: int = 500
+    min_candidates: int = 2 * SMALL_JOIN
+    exact: bool = True
+
+
+EXACT = Search()
+APPROXIMATE = Search(min_raters=200, min_requests=0, exact=False)
+
+
 @dataclass(frozen=True)
 class Requests:
     """Stored ``rows`` of ``entity``, ``pivot``, the entity's ``mean`` and the pivot's ``n_raters``.
@@ -65,26 +82,17 @@ def candidates(requests: Requests, index: RatingIndex) -> DataFrame:
 
 
 def top_neighbours(
-    requests: Requests, index: RatingIndex, k: int = NEIGHBOURS, crowd: int | None = None
+    requests: Requests, index: RatingIndex, k: int = NEIGHBOURS, search: Search = EXACT
 ) -> DataFrame:
-    """Each request's ``k`` best candidates, with ``neighbour_rank``, ``weight`` and ``stars``.
-
-    Requests for pivots with more than ``crowd`` raters and requests are settled from a shortlist
-    where that is provably exact. All others weigh every candidate, so ``crowd`` affects only the
-    cost. By default, shortlists are used once there are many candidates in all.
-    """
+    """Each request's ``k`` best candidates, with ``neighbour_rank``, ``weight`` and ``stars``."""
     weights = correlations(index, requests.askers).drop("n_common")
-    if crowd is None and requests.n_candidates > SMALL_JOIN:
-        crowd = CROWD
-    if crowd is not None:
-        demand = requests.rows.where(f"n_raters > {crowd}").groupBy("pivot").count()
-        crowded, figures = materialize_and_measure(demand.where(f"count > {crowd}"), n="count(*)")
-        if figures["n"]:
-            weights = materialize(weights)
-            settled = materialize(_settle(requests, crowded, index, weights, k))
-            rest = requests.rows.join(settled.where("neighbour_rank = 1"), [*REQUEST], "left_anti")
-            return _best(_weigh_all(_stored(rest, index), index, weights), k).unionByName(settled)
-    return _best(_weigh_all(requests, index, weights), k)
+    crowded = _crowded_pivots(requests, search)
+    if crowded is None:
+        return _best(_weigh_all(requests, index, weights), k)
+    weights = materialize(weights)
+    settled = materialize(_settle(requests, crowded, index, weights, k, search.exact))
+    rest = requests.rows.join(settled.where("neighbour_rank = 1"), list(REQUEST), "left_anti")
+    return _best(_weigh_all(_stored(rest, index), index, weights), k).unionByName(settled)
 
 
 def weighted_ratings(neighbours: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
@@ -111,35 +119,36 @@ def attach_ratings(pairs: DataFrame, index: RatingIndex, scores: DataFrame) -> D
 
 
 def predict(
-    pairs: DataFrame, index: RatingIndex, k: int = NEIGHBOURS, column: str = "prediction"
+    pairs: DataFrame,
+    index: RatingIndex,
+    k: int = NEIGHBOURS,
+    column: str = "prediction",
+    search: Search = EXACT,
 ) -> DataFrame:
     """Add to every row of ``pairs`` its prediction from ``k`` neighbours."""
-    return predict_sizes(pairs, index, {column: k})
+    return predict_sizes(pairs, index, {column: k}, search)
 
 
-def predict_sizes(pairs: DataFrame, index: RatingIndex, sizes: Mapping[str, int]) -> DataFrame:
+def predict_sizes(
+    pairs: DataFrame, index: RatingIndex, sizes: Mapping[str, int], search: Search = EXACT
+) -> DataFrame:
     """Add one prediction column for each named neighbourhood size, from a single search."""
-    neighbours = top_neighbours(requests_for(pairs, index), index, max(sizes.values()))
+    neighbours = top_neighbours(requests_for(pairs, index), index, max(sizes.values()), search)
     return attach_ratings(pairs, index, weighted_ratings(neighbours, sizes))
 
 
-def predict_approximately(
-    pairs: DataFrame, index: RatingIndex, k: int = NEIGHBOURS, full_scan: int = FULL_SCAN
-) -> DataFrame:
-    """Like ``predict``, but a pivot with more than ``full_scan`` raters is never scanned in full.
-
-    Its requests take the best of a narrow shortlist, without proof that no other rater is better.
-    """
-    if index.max_raters <= full_scan:
-        return predict(pairs, index, k)
-    requests = requests_for(pairs, index)
-    weights = materialize(correlations(index, requests.askers).drop("n_common"))
-    popular = f"n_raters > {full_scan}"
-    cells = lookup(index.cells, index.pivots.where(popular), "pivot", "left_semi")
-    listed = shortlist(requests.rows.where(popular), cells, both_ways(weights), depth=k)
-    ordinary = replace(requests, rows=requests.rows.where(f"NOT {popular}"))
-    weighted = _weigh_all(ordinary, index, weights).unionByName(listed.where("stars IS NOT NULL"))
-    return attach_ratings(pairs, index, weighted_ratings(_best(weighted, k), {"prediction": k}))
+def _crowded_pivots(requests: Requests, search: Search) -> DataFrame | None:
+    """The pivots to search by shortlist, or None if that would not pay off."""
+    if requests.n_candidates <= search.min_candidates:
+        return None
+    crowded, figures = materialize_and_measure(
+        requests.rows.where(f"n_raters > {search.min_raters}")
+        .groupBy("pivot")
+        .agg(F.expr("count(*) AS n_requests"), F.expr("sum(double(n_raters)) AS n_candidates"))
+        .where(f"n_requests > {search.min_requests}"),
+        n_candidates="coalesce(sum(n_candidates), 0)",
+    )
+    return crowded if figures["n_candidates"] > search.min_candidates else None
 
 
 def _stored(requests: DataFrame, index: RatingIndex) -> Requests:
@@ -170,7 +179,12 @@ def _weigh_all(requests: Requests, index: RatingIndex, weights: DataFrame) -> Da
 
 
 def _settle(
-    requests: Requests, crowded: DataFrame, index: RatingIndex, weights: DataFrame, k: int
+    requests: Requests,
+    crowded: DataFrame,
+    index: RatingIndex,
+    weights: DataFrame,
+    k: int,
+    exact: bool,
 ) -> DataFrame:
     """The neighbours of those requests for crowded pivots that a shortlist decides."""
     partners = both_ways(weights)
@@ -179,6 +193,8 @@ def _settle(
     # For an entity with more partners than the pivot has raters, the full scan is the shorter one.
     worthwhile = materialize(asking.where("coalesce(n_partners, 0) < n_raters"))
     cells = lookup(index.cells, crowded, "pivot", "left_semi")
+    if not exact:
+        return _best(shortlist(worthwhile, cells, partners, depth=k).where("stars IS NOT NULL"), k)
     best = _best(shortlist(worthwhile, cells, partners, depth=2 * k), k)
     decided = F.bool_and(F.col("stars").isNotNull()).over(Window.partitionBy(*REQUEST))
     return best.withColumn("decided", decided).where("decided").drop("decided")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import filtering, similarity
-from starcast.operators.filtering import NEIGHBOURS, Requests
+from starcast.operators.filtering import APPROXIMATE, NEIGHBOURS, Requests, Search
 from starcast.operators.joins import lookup
 from starcast.operators.rating_index import BY_BUSINESS, BY_USER, Axis, RatingIndex, index_ratings
 from starcast.sources.storage import materialize, new_folder
@@ -34,10 +34,15 @@ def cf_predict_item(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) ->
     return filtering.predict(unlabelled_pairs(spark, data_dir), index, k)
 
 
-def approx_cf_predict(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
-    """User-based predictions that weigh only a shortlist of a popular business's raters."""
+def approx_cf_predict(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, search: Search = APPROXIMATE
+) -> DataFrame:
+    """User-based predictions that weigh only a narrow shortlist of a popular business's raters.
+
+    While popular businesses add too little work for shortlists to pay off, the result is exact.
+    """
     index = load_index(spark, data_dir)
-    predicted = filtering.predict_approximately(unlabelled_pairs(spark, data_dir), index, k)
+    predicted = filtering.predict(unlabelled_pairs(spark, data_dir), index, k, search=search)
     return lookup(predicted, index.pivots, "business_id").selectExpr(
         "seq", *PAIR, "coalesce(n_raters, 0) AS n_raters", "prediction"
     )

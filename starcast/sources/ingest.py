@@ -57,7 +57,7 @@ class Landing:
 
         known = F.col("feed").isin([feed.name for feed in feeds])
         strays = lines.where(~known).selectExpr(*as_delivered, "'unknown_feed' AS problem")
-        if not self.quarantine.has(label):
+        if not all(table.has(label) for table in (self.quarantine, *map(self.table, feeds))):
             with scratch_scope(self.spark):
                 self.quarantine.add(stack([*in_parallel(self.spark, accept, feeds), strays]), label)
         return Delivery(self, label)

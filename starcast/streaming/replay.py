@@ -40,7 +40,7 @@ class Replay:
 
     def _deal(self, table: DataFrame) -> str:
         folder = storage.scratch_path(self.spark)
-        wave = f"pmod(hash({', '.join(table.columns[:2])}), {self.waves}) AS wave"
+        wave = f"pmod(hash(monotonically_increasing_id()), {self.waves}) AS wave"
         table.selectExpr("*", wave).write.partitionBy("wave").parquet(f"{folder}/waiting")
         if not storage.exists(self.spark, f"{folder}/waiting/wave=0"):
             # An empty file still starts a batch, so that the job creates its output.

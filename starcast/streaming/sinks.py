@@ -7,9 +7,10 @@ to, so the two cannot drift apart.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.sources.storage import scratch_scope
@@ -56,12 +57,23 @@ def keep_current(
             # A repeated batch must still be computed, or its state would not be committed.
             changed.write.format("noop").mode("append").save()
 
-    settings = aggregates.sparkSession.conf
-    unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+    with _state_defaults(aggregates.sparkSession):
+        return for_each_batch(aggregates, table.path, upsert, trigger, mode="update")
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings for state that the session leaves unset; a starting stream copies them."""
+    # Adaptive execution does not resize the partitions of state, so they follow the cluster's size.
+    defaults = {
+        **STATE_SETTINGS,
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            settings.set(name, STATE_SETTINGS[name])
-        return for_each_batch(aggregates, table.path, upsert, trigger, mode="update")
+            spark.conf.set(name, defaults[name])
+        yield
     finally:
         for name in unset:
-            settings.unset(name)
+            spark.conf.unset(name)

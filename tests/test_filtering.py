@@ -1,6 +1,7 @@
 """Neighbourhood filtering against hand-worked cases and a dense brute-force version."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,7 @@ from starcast.operators.rating_index import BY_BUSINESS, BY_USER, index_ratings
 from starcast.operators.shortlist import shortlist
 from starcast.operators.similarity import both_ways, correlations
 from starcast.plans import filtering_sql
-from starcast.plans.filtering import approx_cf_predict, load_index, unlabelled_pairs
+from starcast.plans.filtering import approx_cf_predict
 from tests import brute_force
 from tests.support import assert_same_rows, rating_frame, run_sql
 
@@ -35,12 +36,13 @@ WORKED = {
     ("u2", "b9"): (3.0, 3.5),
     ("u9", "b9"): (3.0, 3.0),
 }
+ALWAYS_SHORTLIST = filtering.Search(min_raters=0, min_requests=0, min_candidates=0)
 
 
-def neighbours(spark, ratings, pairs, k, crowd=None) -> list:
+def neighbours(spark, ratings, pairs, k, search=filtering.EXACT) -> list:
     index = index_ratings(rating_frame(spark, ratings))
     requests = filtering.requests_for(rating_frame(spark, pairs), index)
-    chosen = filtering.top_neighbours(requests, index, k, crowd)
+    chosen = filtering.top_neighbours(requests, index, k, search)
     named = index.name_pivots(index.name_entities(chosen, entity="user", neighbour="other"))
     return named.select("user", "business_id", "neighbour_rank", "other", "weight", "stars").collect()
 
@@ -96,14 +98,14 @@ def test_shortlists_give_the_neighbours_of_a_full_scan(spark, n_businesses, k):
     ratings += [("busy", f"b{number}", 1 + number % 5) for number in range(n_businesses)]
     pairs = [(user, business, None) for user, *_ in ratings for business in ("hot", "b1")]
     expected = brute_force.neighbour_lists(ratings, pairs, k)
-    assert_same_rows(neighbours(spark, ratings, pairs, k, crowd=0), expected)
+    assert_same_rows(neighbours(spark, ratings, pairs, k, ALWAYS_SHORTLIST), expected)
 
 
 def test_shortlists_respect_ties_between_means_that_round_alike(spark):
     # All gaps round to the same weight, so the smallest ids win although their means are farthest.
     ratings = [(f"u{99 - step}", "hot", 4 + step * 1e-12) for step in range(60)] + [("me", "b", 3)]
     pairs = [("me", "hot", None)]
-    chosen = neighbours(spark, ratings, pairs, 2, crowd=0)
+    chosen = neighbours(spark, ratings, pairs, 2, ALWAYS_SHORTLIST)
     assert sorted(row.other for row in chosen) == ["u40", "u41"]
 
 
@@ -121,18 +123,19 @@ def test_approximate_predictions_stay_near_the_exact_ones(spark, large_tables):
     exact = {row[0]: row[3] for row in run_sql(filtering_sql.CF_PREDICT_USER, large_tables)[1]}
     counting = "SELECT business_id, count(DISTINCT user_id) FROM ratings WHERE stars > 0 GROUP BY 1"
     raters = dict(run_sql(counting, large_tables)[1])
-    rows = approx_cf_predict(spark, large_tables).toPandas()
+    search = replace(filtering.APPROXIMATE, min_candidates=0)
+    rows = approx_cf_predict(spark, large_tables, search=search).toPandas()
     gaps = (rows.prediction - rows.seq.map(exact)).abs()
     assert sorted(rows.seq) == sorted(exact)
     assert (rows.n_raters == rows.business_id.map(raters).fillna(0)).all()
     assert rows.prediction.abs().max(skipna=False) <= 5
-    assert gaps[rows.n_raters <= filtering.FULL_SCAN].max() < 1e-9
-    assert gaps[rows.n_raters > filtering.FULL_SCAN].mean() < 0.05
+    assert gaps[rows.n_raters <= search.min_raters].max() < 1e-9
+    assert gaps[rows.n_raters > search.min_raters].mean() < 0.05
 
 
 def test_approximate_predictions_cover_awkward_pairs(spark, awkward_tables):
     exact = {row[0]: row[3] for row in run_sql(filtering_sql.CF_PREDICT_USER, awkward_tables)[1]}
-    pairs, index = unlabelled_pairs(spark, awkward_tables), load_index(spark, awkward_tables)
-    rows = filtering.predict_approximately(pairs, index, full_scan=0).toPandas()
+    search = replace(ALWAYS_SHORTLIST, exact=False)
+    rows = approx_cf_predict(spark, awkward_tables, search=search).toPandas()
     assert len(rows) == len(exact)
     assert (rows.prediction - rows.seq.map(exact)).abs().mean(skipna=False) < 0.05
