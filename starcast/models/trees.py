@@ -106,42 +106,39 @@ def leaf_totals(leaf, residuals, drawn, depth: int) -> np.ndarray:
     return np.stack([np.bincount(leaf, part, 1 << depth) for part in (residuals * drawn, drawn)])
 
 
-def bin_values(values: np.ndarray, n_thresholds: int, random: np.random.Generator):
+def bin_values(
+    values: np.ndarray, n_thresholds: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
     """Thresholds at randomly shifted quantiles of each feature, and each value's bin among them.
 
     The least value is always a threshold, which lets a tree tell missing values from all others.
     """
     shares = (np.arange(n_thresholds) + random.random()) / n_thresholds
-    positions = np.append(0, shares * values.shape[1]).astype(np.intp)
-    thresholds = [np.unique(np.sort(feature)[positions]) for feature in values]
+    thresholds = np.sort(values)[:, np.append(0, shares * values.shape[1]).astype(np.intp)]
     return thresholds, np.stack(list(map(np.searchsorted, thresholds, values)))
 
 
-def choose_splits(thresholds, bins, residuals, depth: int, l2: float):
+def choose_splits(
+    thresholds: np.ndarray, bins: np.ndarray, residuals: np.ndarray, depth: int, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Level by level, the feature and threshold that most reduce the penalised squared error."""
-    chosen = []
+    # One addition per row serves two totals: residuals as the real part, rows as the imaginary.
+    tallies = (residuals + 1j).astype(np.complex64)
     node, n_nodes = np.zeros(len(residuals), np.intp), 1
+    chosen = []
     for _ in range(depth):
-        gains = [
-            _split_gains(feature_bins * n_nodes + node, residuals, (len(cuts) + 1, n_nodes), l2)
-            for cuts, feature_bins in zip(thresholds, bins)
-        ]
-        feature = int(np.argmax([gain.max() for gain in gains]))
-        cut = gains[feature].argmax()
-        chosen.append((feature, thresholds[feature][cut]))
+        histograms = np.zeros((len(bins), thresholds.shape[1] + 1, n_nodes), np.complex64)
+        for histogram, feature_bins in zip(histograms, bins):
+            np.add.at(histogram.reshape(-1), feature_bins * n_nodes + node, tallies)
+        for place in range(thresholds.shape[1]):
+            histograms[:, place + 1] += histograms[:, place]
+        below, above = histograms[:, :-1], histograms[:, -1:] - histograms[:, :-1]
+        gains = sum((side.real**2 / (side.imag + penalty)).sum(axis=2) for side in (below, above))
+        feature, cut = np.unravel_index(gains.argmax(), gains.shape)
+        chosen.append((feature, cut))
         node = 2 * node + (bins[feature] > cut)
         # Most deep nodes are empty; numbering only the others keeps the histograms small.
         occupied = np.cumsum(np.bincount(node, minlength=1) > 0)
         node, n_nodes = occupied[node] - 1, max(1, occupied[-1])
-    features, cuts = zip(*chosen)
-    return np.array(features), np.array(cuts, np.float32)
-
-
-def _split_gains(cell, residuals, shape: tuple[int, int], l2: float) -> np.ndarray:
-    size = shape[0] * shape[1]
-    sums = np.bincount(cell, residuals, size).reshape(shape).cumsum(axis=0)
-    counts = np.bincount(cell, None, size).reshape(shape).cumsum(axis=0)
-    penalty = max(l2, MIN_PENALTY)
-    below = sums[:-1] ** 2 / (counts[:-1] + penalty)
-    above = (sums[-1] - sums[:-1]) ** 2 / (counts[-1] - counts[:-1] + penalty)
-    return (below + above).sum(axis=1)
+    features, cuts = np.array(chosen).T
+    return features, thresholds[features, cuts]

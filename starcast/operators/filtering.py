@@ -74,7 +74,7 @@ def requests_for(pairs: DataFrame, index: RatingIndex) -> Requests:
 
 def candidates(requests: Requests, index: RatingIndex) -> DataFrame:
     """Every rater of each request's pivot, as ``neighbour`` with its ``stars`` and mean."""
-    raters = index.cells.selectExpr(
+    raters = index.cells.where("eligible").selectExpr(
         "pivot", "entity AS neighbour", "mean AS neighbour_mean", "stars"
     )
     asking = requests.rows.select(*REQUEST, "mean")
@@ -85,6 +85,9 @@ def top_neighbours(
     requests: Requests, index: RatingIndex, k: int = NEIGHBOURS, search: Search = EXACT
 ) -> DataFrame:
     """Each request's ``k`` best candidates, with ``neighbour_rank``, ``weight`` and ``stars``."""
+    if requests.askers is not None:
+        index = index.around(requests.rows)
+    index = index.for_top(k)
     weights = correlations(index, requests.askers).drop("n_common")
     crowded = _crowded_pivots(requests, search)
     if crowded is None:
@@ -192,7 +195,7 @@ def _settle(
     asking = lookup(lookup(requests.rows, crowded, "pivot", "left_semi"), n_partners, "entity")
     # For an entity with more partners than the pivot has raters, the full scan is the shorter one.
     worthwhile = materialize(asking.where("coalesce(n_partners, 0) < n_raters"))
-    cells = lookup(index.cells, crowded, "pivot", "left_semi")
+    cells = lookup(index.cells.where("eligible"), crowded, "pivot", "left_semi")
     if not exact:
         return _best(shortlist(worthwhile, cells, partners, depth=k).where("stars IS NOT NULL"), k)
     best = _best(shortlist(worthwhile, cells, partners, depth=2 * k), k)

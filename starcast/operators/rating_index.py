@@ -1,18 +1,20 @@
 """The rating matrix in the form that similarity and neighbourhood filtering work on.
 
 Filtering compares one side of the matrix, the *entities*, through the other, the *pivots*: users
-through the businesses they rated, or businesses through their raters. Ids are replaced by 64-bit
-codes, because the joins that follow handle many times more rows than there are ratings.
+through the businesses they rated, or businesses through their raters. Either way, a pivot's
+entities are called its raters. Ids are replaced by 64-bit codes, because the joins that follow
+handle many times more rows than there are ratings.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import lookup
+from starcast.operators.joins import SMALL_JOIN, lookup
+from starcast.operators.keyed import top_per_key
 from starcast.operators.ratings import with_stars
 from starcast.sources.storage import materialize, materialize_and_measure
 
@@ -34,12 +36,14 @@ class RatingIndex:
     """Three stored tables that describe the matrix along one axis.
 
     Attributes:
-        entities: the id, its code ``entity``, ``mean``, ``n_pivots``, and the entity's *anchor*:
-            the most-rated of its pivots, with ``anchor_stars``. Codes sort as the ids do.
+        entities: the id, its code ``entity``, ``mean``, ``n_pivots``, a ``digest`` of its ratings
+            and its *anchor*: the most-rated of its pivots, with ``anchor_stars``. The codes sort
+            as the ids do.
         pivots: the id, its code ``pivot``, ``pivot_mean`` and ``n_raters``.
-        cells: ``pivot``, ``entity`` and the current ``stars``, with the entity's mean and anchor.
-        max_raters: the greatest ``n_raters``.
-        rater_pairs: the sum of their squares, which bounds any join of the cells with themselves.
+        cells: ``pivot``, ``entity`` and the current ``stars``, with the entity's mean and anchor,
+            and whether it is ``eligible`` as a neighbour.
+        rater_pairs: the sum of the squares of ``n_raters``, which bounds a self-join of the cells.
+        top: the most neighbours that a search of this index may keep, if it is limited.
     """
 
     axis: Axis
@@ -47,8 +51,8 @@ class RatingIndex:
     pivots: DataFrame
     cells: DataFrame
     n_entities: int
-    max_raters: int
     rater_pairs: float
+    top: int | None = None
 
     def encode(self, pairs: DataFrame) -> DataFrame:
         """Add the codes, means and ``n_raters`` of each pair's ids; null for unknown ids."""
@@ -66,6 +70,35 @@ class RatingIndex:
         """Replace the ``pivot`` column by the pivots' ids."""
         return lookup(rows, self.pivots.select("pivot", self.axis.pivot), "pivot").drop("pivot")
 
+    def for_top(self, k: int) -> RatingIndex:
+        """The index for a search that keeps ``k`` neighbours and gives ties to the smaller id.
+
+        Entities with the same ratings and mean, such as cloned accounts, tie in every comparison.
+        Only the first ``k`` of them can be chosen, so the others need not be paired up.
+        """
+        if self.top is not None and k > self.top:
+            raise ValueError(f"This index serves at most {self.top} neighbours")
+        if self.top is not None or self.rater_pairs <= SMALL_JOIN:
+            return self
+        firsts = top_per_key(self.entities, ["digest", "mean"], ["entity"], k, "place")
+        firsts, figures = materialize_and_measure(firsts.select("entity", "place"), n="count(*)")
+        if figures["n"] == self.n_entities:
+            return replace(self, top=k)
+        marked = lookup(self.cells, firsts, "entity")
+        marked = marked.withColumn("eligible", F.col("place").isNotNull()).drop("place")
+        return replace(self, cells=materialize(marked), top=k)
+
+    def around(self, requests: DataFrame) -> RatingIndex:
+        """The index with only the pivots that the requesting entities rated or ask about.
+
+        A small batch of requests then costs two scans of the cells, but no shuffle of them all.
+        """
+        if self.rater_pairs <= SMALL_JOIN:
+            return self
+        rated = lookup(self.cells, requests.select("entity").distinct(), "entity", "left_semi")
+        needed = materialize(rated.select("pivot").union(requests.select("pivot")).distinct())
+        return replace(self, cells=materialize(lookup(self.cells, needed, "pivot", "left_semi")))
+
 
 def index_ratings(ratings: DataFrame, axis: Axis = BY_USER) -> RatingIndex:
     """Build the index from rows of ``seq``, ``user_id``, ``business_id`` and ``stars``."""
@@ -82,15 +115,29 @@ def index_ratings(ratings: DataFrame, axis: Axis = BY_USER) -> RatingIndex:
         latest.groupBy(axis.pivot)
         .agg(F.expr("sum(total) / sum(n) AS pivot_mean"), F.expr("count(*) AS n_raters"))
         .selectExpr("*", "monotonically_increasing_id() AS pivot"),
-        max_raters="coalesce(max(n_raters), 0)",
         rater_pairs="coalesce(sum(pow(n_raters, 2)), 0)",
     )
     coded = lookup(latest, pivots, axis.pivot)
     entities, entity_figures = materialize_and_measure(
+        _describe_entities(coded, axis), n_entities="count(*)"
+    )
+    cells = materialize(
+        lookup(coded, entities, axis.entity).select(
+            "pivot", "entity", "stars", "mean", "anchor", "anchor_stars"
+        )
+    ).withColumn("eligible", F.lit(True))
+    return RatingIndex(axis, entities, pivots, cells, **entity_figures, **pivot_figures)
+
+
+def _describe_entities(coded: DataFrame, axis: Axis) -> DataFrame:
+    # Two independent 64-bit hashes make it safe to take equal digests for equal ratings.
+    halves = ", ".join(f"bit_xor(xxhash64({seed}, pivot, stars))" for seed in (1, 2))
+    return (
         coded.groupBy(axis.entity)
         .agg(
             F.expr("sum(total) / sum(n) AS mean"),
             F.expr("count(*) AS n_pivots"),
+            F.expr(f"struct({halves}) AS digest"),
             F.expr("max(struct(n_raters, pivot, stars)) AS most_rated"),
         )
         .orderBy(axis.entity)
@@ -99,12 +146,8 @@ def index_ratings(ratings: DataFrame, axis: Axis = BY_USER) -> RatingIndex:
             "monotonically_increasing_id() AS entity",
             "mean",
             "n_pivots",
+            "digest",
             "most_rated.pivot AS anchor",
             "most_rated.stars AS anchor_stars",
-        ),
-        n_entities="count(*)",
-    )
-    cells = lookup(coded, entities, axis.entity).select(
-        "pivot", "entity", "stars", "mean", "anchor", "anchor_stars"
+        )
     )
-    return RatingIndex(axis, entities, pivots, materialize(cells), **entity_figures, **pivot_figures)

@@ -36,9 +36,10 @@ def _meetings(index: RatingIndex, wanted: DataFrame | None) -> DataFrame:
         "stars AS x",
         "anchor AS anchor_a",
         "anchor_stars AS anchor_x",
+        "eligible",
         "explode(if(anchored, array(false), array(false, true))) AS partner_anchored",
     )
-    partners = cells.selectExpr(
+    partners = cells.where("eligible").selectExpr(
         "pivot",
         "entity AS b",
         "stars AS y",
@@ -48,7 +49,8 @@ def _meetings(index: RatingIndex, wanted: DataFrame | None) -> DataFrame:
         "wanted AS partner_seeks",
     )
     met = tiled_join(seekers, partners, ["pivot", "partner_anchored"], at_most=index.rater_pairs)
-    return met.where("partner_seeks IS NULL OR a <= b")
+    # Two entities that find each other are kept in one direction only.
+    return met.where("a <= b OR partner_seeks IS NULL OR NOT eligible")
 
 
 def overlaps(index: RatingIndex, wanted: DataFrame | None = None) -> DataFrame:
@@ -162,7 +164,7 @@ def shared_ratings(index: RatingIndex, pairs: DataFrame) -> DataFrame:
 def most_similar(index: RatingIndex, k: int = 10) -> DataFrame:
     """Each entity's ``k`` best positive correlations; ties go to more overlap, then smaller id."""
     strength = rank_key(F.col("weight"))
-    positive = correlations(index).where("a <> b").where(strength > 0)
+    positive = correlations(index.for_top(k + 1)).where("a <> b").where(strength > 0)
     order = [strength.desc(), F.desc("n_common"), "neighbour"]
     return top_per_key(both_ways(positive), ["entity"], order, k, "list_rank")
 

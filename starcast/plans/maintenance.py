@@ -19,7 +19,7 @@ from starcast.operators.rating_index import BY_BUSINESS, index_ratings
 from starcast.operators.ratings import append_ratings, current_ratings
 from starcast.plans.ingest import load_delivery
 from starcast.plans.similarity import BUSINESS_PAIR, business_matrix
-from starcast.session import in_parallel
+from starcast.session import together
 from starcast.sources.csv_feeds import PAIRS, RATINGS
 from starcast.sources.json_feeds import ACTIVITY_FEEDS, BUSINESSES, USERS
 from starcast.sources.merged_table import MergedTable
@@ -112,7 +112,7 @@ def refresh_business_similarity(
         touched = index.entities.join(delivered.select("business_id").distinct(), "business_id")
         return business_matrix(index, touched), delivery.label
 
-    _, (fresh, label) = in_parallel(spark, lambda step: step(), (start_matrix, recompute))
+    _, (fresh, label) = together(spark, start_matrix, recompute)
     old = matrix.read().selectExpr(*BUSINESS_PAIR, "n_common AS old_n_common", "weight AS old_weight")
     changed = f"NOT n_common <=> old_n_common OR abs(weight - old_weight) > {WEIGHT_TOLERANCE}"
     matrix.add(fresh.join(old, list(BUSINESS_PAIR), "left").where(changed), label)

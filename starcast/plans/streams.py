@@ -1,8 +1,8 @@
 """The streaming jobs, run over stored tables.
 
 Each table arrives in ``waves``. The job stops after every wave and is restarted from its checkpoint
-for the next one, and the result is read from what it stored. To run a job on a live source, start it
-from ``starcast.streaming`` with that source instead.
+for the next one, and the result is read from what it stored under ``output``, which must be new. To
+run a job on a live source, start it from ``starcast.streaming`` with that source instead.
 """
 
 from __future__ import annotations
@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.functions.text import AS_OF
-from starcast.models.hybrid import DEFAULT_HYBRID, HybridSettings, blend_with_model
+from starcast.models.hybrid import DEFAULT_HYBRID, HybridSettings
 from starcast.models.rating_model import RatingModel
-from starcast.operators import activity, filtering
+from starcast.operators import activity
 from starcast.operators.features import FeatureTables
 from starcast.operators.keyed import stack
 from starcast.operators.ratings import current_ratings
 from starcast.plans.filtering import load_index, unlabelled_pairs
 from starcast.plans.modelling import load_training_set
-from starcast.session import in_parallel
+from starcast.session import together
+from starcast.sources import storage
 from starcast.sources.ingest import Landing
 from starcast.sources.json_feeds import JSON_FEEDS
-from starcast.sources.storage import new_folder
 from starcast.sources.stored_table import StoredTable
 from starcast.sources.tables import PAIR, VOTES, read_table
 from starcast.streaming import jobs
@@ -39,42 +39,56 @@ WAVES = 2
 
 
 def stream_review_stats(
-    spark: SparkSession, data_dir: str, waves: int = WAVES, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    waves: int = WAVES,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Keep each business's review features current as reviews arrive."""
     reviews = read_table(spark, data_dir, "reviews").select("business_id", "review_date", *VOTES)
     aggregate = partial(activity.review_stats, as_of=as_of)
-    return _maintain(Replay(reviews, waves=waves), aggregate, ["business_id"])
+    return _maintain(Replay(reviews, waves=waves), aggregate, ["business_id"], output)
 
 
 def stream_activity_features(
-    spark: SparkSession, data_dir: str, waves: int = WAVES, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    waves: int = WAVES,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Keep one table of check-in, tip and photo features current from the three streams."""
     replay = Replay(
         read_table(spark, data_dir, "checkins"),
         read_table(spark, data_dir, "tips").select("seq", "business_id", "tip_date"),
-        read_table(spark, data_dir, "photos").select("photo_id", "business_id"),
+        read_table(spark, data_dir, "photos").select("business_id"),
         waves=waves,
     )
-    return _maintain(replay, partial(visit_features, as_of=as_of), ["business_id"])
+    return _maintain(replay, partial(visit_features, as_of=as_of), ["business_id"], output)
 
 
-def stream_rating_upsert(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
+def stream_rating_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, waves: int = WAVES
+) -> DataFrame:
     """Keep the rating matrix current; the highest ``seq`` wins, whenever it arrives."""
     replay = Replay(read_table(spark, data_dir, "ratings"), waves=waves)
-    return _maintain(replay, current_ratings, PAIR)
+    return _maintain(replay, current_ratings, PAIR, output)
 
 
-def stream_monthly_reviews(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
+def stream_monthly_reviews(
+    spark: SparkSession, data_dir: str, output: str | None = None, waves: int = WAVES
+) -> DataFrame:
     """Keep each business's monthly review figures current despite late and re-sent reviews."""
     replay = Replay(read_table(spark, data_dir, "reviews").select(*REVIEW_IDENTITY), waves=waves)
-    return _maintain(replay, monthly_reviews, ["business_id", "review_month"])
+    return _maintain(replay, monthly_reviews, ["business_id", "review_month"], output)
 
 
-def stream_json_ingest(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
+def stream_json_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, waves: int = WAVES
+) -> DataFrame:
     """Sort arriving JSON lines into typed tables and a quarantine, and count what is in them."""
-    landing = Landing(spark, new_folder(spark, "landing"))
+    landing = Landing(spark, _fresh(spark, output))
     replay = Replay(read_table(spark, data_dir, "json_lines"), waves=waves)
     replay.run(lambda lines: jobs.start_json_ingest(lines, landing))
     accepted = (
@@ -92,53 +106,65 @@ def stream_json_ingest(spark: SparkSession, data_dir: str, waves: int = WAVES) -
     )
 
 
-def stream_cf_scoring(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
+def stream_cf_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None, waves: int = WAVES
+) -> DataFrame:
     """Score arriving pairs by user-based filtering against an index that is built once."""
-    score = partial(filtering.predict, index=load_index(spark, data_dir))
-    predictions = StoredTable(spark, new_folder(spark, "predictions"))
+    predictions = StoredTable(spark, _fresh(spark, output))
+    score = jobs.filtering_scorer(load_index(spark, data_dir))
     replay = Replay(unlabelled_pairs(spark, data_dir), waves=waves)
     replay.run(lambda pairs: jobs.start_scoring(pairs, score, predictions))
     return predictions.read()
 
 
 def stream_hybrid_scoring(
-    spark: SparkSession, data_dir: str, waves: int = WAVES, settings: HybridSettings = DEFAULT_HYBRID
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    waves: int = WAVES,
+    settings: HybridSettings = DEFAULT_HYBRID,
 ) -> DataFrame:
     """Serve hybrid predictions for arriving pairs. Every start loads the same saved model."""
-    model_path = new_folder(spark, "model")
-    predictions = StoredTable(spark, new_folder(spark, "predictions"))
+    folder = _fresh(spark, output)
+    predictions = StoredTable(spark, f"{folder}/predictions")
 
     def train() -> FeatureTables:
         training = load_training_set(spark, data_dir)
-        training.fit(settings.boosting).save(spark, model_path)
+        training.fit(settings.boosting).save(spark, f"{folder}/model")
         return training.tables
 
-    preparations = (train, partial(load_index, spark, data_dir, settings.axis))
-    tables, index = in_parallel(spark, lambda prepare: prepare(), preparations)
+    tables, index = together(spark, train, partial(load_index, spark, data_dir, settings.axis))
 
     def start(pairs: DataFrame) -> StreamingQuery:
-        model = RatingModel.load(spark, model_path)
-
-        def score(batch: DataFrame) -> DataFrame:
-            filtered = filtering.predict(batch, index, settings.neighbours, "cf_prediction")
-            return blend_with_model(filtered, model, tables, settings.alpha)
-
+        model = RatingModel.load(spark, f"{folder}/model")
+        score = jobs.hybrid_scorer(index, model, tables, settings)
         return jobs.start_scoring(pairs, score, predictions)
 
     Replay(unlabelled_pairs(spark, data_dir), waves=waves).run(start)
     return predictions.read()
 
 
-def stream_error_monitor(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
+def stream_error_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None, waves: int = WAVES
+) -> DataFrame:
     """Keep the RMSE and the five error bins of user-based filtering current as labels arrive."""
-    score = partial(filtering.predict, index=load_index(spark, data_dir))
-    report = StoredTable(spark, new_folder(spark, "error-monitor"))
+    report = StoredTable(spark, _fresh(spark, output))
+    score = jobs.filtering_scorer(load_index(spark, data_dir))
     replay = Replay(read_table(spark, data_dir, "score_pairs"), waves=waves)
     replay.run(lambda pairs: jobs.start_error_monitor(pairs, score, report))
     return report.read().select("error_bin", "n_errors", "n_labelled", "rmse")
 
 
-def _maintain(replay: Replay, aggregate: Callable[..., DataFrame], key: Sequence[str]) -> DataFrame:
-    table = StoredTable(replay.spark, new_folder(replay.spark, "stream"), key)
+def _maintain(
+    replay: Replay, aggregate: Callable[..., DataFrame], key: Sequence[str], output: str | None
+) -> DataFrame:
+    table = StoredTable(replay.spark, _fresh(replay.spark, output), key)
     replay.run(lambda *streams: keep_current(aggregate(*streams), table))
     return table.read()
+
+
+def _fresh(spark: SparkSession, output: str | None) -> str:
+    """An empty output folder. A stream that found its checkpoint would count every row again."""
+    if output and storage.list_names(spark, output):
+        raise FileExistsError(f"A replay needs a new output folder, but {output} is not empty")
+    return output or storage.new_folder(spark, "stream")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import contextvars
+import operator
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -48,6 +49,11 @@ def in_parallel(
         return [future.result() for future in futures]
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once and return their results in order."""
+    return in_parallel(spark, operator.call, steps)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few local rows, such as settings or summary figures, into a DataFrame."""
     struct = StructType.fromDDL(schema)

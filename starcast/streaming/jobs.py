@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starcast.models.hybrid import HybridSettings, blend_with_model
+from starcast.models.rating_model import RatingModel
 from starcast.operators.evaluation import absolute_errors, error_report, error_totals
+from starcast.operators.features import FeatureTables
+from starcast.operators.filtering import NEIGHBOURS, predict
+from starcast.operators.rating_index import RatingIndex
 from starcast.operators.ratings import with_stars
 from starcast.sources.ingest import Landing
 from starcast.sources.json_feeds import JSON_FEEDS
@@ -18,6 +24,19 @@ from starcast.streaming.sinks import CATCH_UP, Trigger, for_each_batch
 Scorer = Callable[[DataFrame], DataFrame]
 
 
+def filtering_scorer(index: RatingIndex, k: int = NEIGHBOURS, column: str = "prediction") -> Scorer:
+    """Score by neighbourhood filtering. Arriving pairs never become ratings."""
+    return partial(predict, index=index.for_top(k), k=k, column=column)
+
+
+def hybrid_scorer(
+    index: RatingIndex, model: RatingModel, tables: FeatureTables, settings: HybridSettings
+) -> Scorer:
+    """Score by the blend. Features are scaled by the model's ranges, never by a batch's own."""
+    filtered = filtering_scorer(index, settings.neighbours, "cf_prediction")
+    return lambda pairs: blend_with_model(filtered(pairs), model, tables, settings.alpha)
+
+
 def start_json_ingest(
     lines: DataFrame, landing: Landing, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:

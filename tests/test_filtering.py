@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from starcast.operators import filtering
 from starcast.operators.rating_index import BY_BUSINESS, BY_USER, index_ratings
 from starcast.operators.shortlist import shortlist
-from starcast.operators.similarity import both_ways, correlations
+from starcast.operators.similarity import both_ways, correlations, most_similar
 from starcast.plans import filtering_sql
 from starcast.plans.filtering import approx_cf_predict
 from tests import brute_force
@@ -109,6 +109,20 @@ def test_shortlists_respect_ties_between_means_that_round_alike(spark):
     assert sorted(row.other for row in chosen) == ["u40", "u41"]
 
 
+def test_cloned_users_are_not_paired_with_each_other(spark):
+    clones = [(f"u{n}x", *rating) for n in range(1300) for rating in MATRIX["u1"].items()]
+    ratings = RATINGS + clones + [("u77x", "b1", 5)]
+    pairs = [(user, business, None) for user, *_ in ratings[::7] for business in ("b2", "b4")]
+    expected = brute_force.neighbour_lists(ratings, pairs, 3)
+    assert_same_rows(neighbours(spark, ratings, pairs, 3), expected)
+    assert_same_rows(neighbours(spark, ratings, pairs, 3, ALWAYS_SHORTLIST), expected)
+    index = index_ratings(rating_frame(spark, ratings))
+    assert correlations(index.for_top(3)).count() < 12 * index.n_entities
+    similar = index.name_entities(most_similar(index, 2), entity="user", neighbour="other")
+    lists = similar.orderBy("list_rank").toPandas().groupby("user").other.agg(list)
+    assert (lists["u0x"], lists["u999x"]) == (["u1", "u1000x"], ["u0x", "u1"])
+
+
 def test_shortlists_do_not_grow_with_the_raters(spark):
     index = index_ratings(rating_frame(spark, crowded_ratings(1, n_users=4000, n_businesses=2000)))
     pairs = rating_frame(spark, [(f"u{user}", "hot", None) for user in range(4000)])
