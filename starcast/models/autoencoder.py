@@ -43,8 +43,11 @@ class AutoencoderSettings:
         return [template.replace("#", str(unit)) for unit in range(self.size)]
 
 
+DEFAULT_AUTOENCODER = AutoencoderSettings()
+
+
 def fit_autoencoder(
-    ratings: DataFrame, settings: AutoencoderSettings = AutoencoderSettings()
+    ratings: DataFrame, settings: AutoencoderSettings = DEFAULT_AUTOENCODER
 ) -> Embeddings:
     """Learn each business's weight vector and each user's code from the current rating matrix."""
     offsets, residuals = offsets_and_residuals(ratings)
@@ -54,11 +57,12 @@ def fit_autoencoder(
     for epoch in range(settings.epochs):
         weights = materialize(_descend(residuals, weights, epoch, settings))
     cells = lookup(residuals, weights, "business_id").selectExpr("*", "residual AS input")
-    users, businesses = (
-        rows.selectExpr(key, f"array({', '.join(settings.each(f'float({unit})'))}) AS vector")
-        for rows, key, unit in ((_encode(cells, settings), "user_id", "h#"), (weights, "business_id", "w#"))
-    )
-    return Embeddings.combine(offsets, users, businesses)
+
+    def vector(unit: str) -> str:
+        return f"array({', '.join(settings.each(f'float({unit})'))}) AS vector"
+
+    users = _encode(cells, settings).selectExpr("user_id", vector("h#"))
+    return Embeddings.combine(offsets, users, weights.selectExpr("business_id", vector("w#")))
 
 
 def _encode(cells: DataFrame, settings: AutoencoderSettings) -> DataFrame:
@@ -72,10 +76,11 @@ def _descend(
 ) -> DataFrame:
     """One step against the gradient of the penalised reconstruction error."""
     each = settings.each
+    hidden = f"xxhash64(user_id, business_id, '{settings.seed}-{epoch}') < 0 AS hidden"
     # Either half is doubled, so that it stands for all the user's ratings.
     cells = (
         lookup(residuals, weights, "business_id")
-        .selectExpr("*", f"xxhash64(user_id, business_id, {epoch}, {settings.seed}) < 0 AS hidden")
+        .selectExpr("*", hidden)
         .selectExpr("*", "if(hidden, 0, 2 * residual) AS input")
     )
     error = f"if(hidden, 2 * ({' + '.join(each('h# * w#'))} - residual), 0) AS error"
@@ -83,13 +88,14 @@ def _descend(
     blame = decoded.groupBy("user_id").agg(
         *map(F.expr, each("sum(error * w# * (1 - h# * h#) * scale) AS blame#"))
     )
+    # A weight takes part in both the decoder and the encoder, which gives the two terms.
+    slopes = each("sum(error * h# + input * blame#) AS slope#")
     gradients = (
         lookup(decoded, blame, "user_id")
         .groupBy("business_id")
-        .agg(
-            *map(F.expr, each("max(w#) AS w#")),
-            *map(F.expr, each(f"sum(error * h# + input * blame#) + {settings.penalty}D * max(w#) AS g#")),
-        )
+        .agg(*map(F.expr, slopes))
+        .join(weights, "business_id")
+        .selectExpr("*", *each(f"slope# + {settings.penalty}D * w# AS g#"))
     )
     length = f"sqrt(({' + '.join(each('g# * g#'))}) / {settings.size}) + {STEP_DAMPING}D"
     rate = settings.step * settings.decay**epoch

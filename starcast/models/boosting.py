@@ -1,8 +1,8 @@
 """Gradient boosting on squared error, in a few passes over data that stays distributed.
 
 Spark ML's booster scans the data once per tree level, which is 10,000 jobs for 1,000 trees of depth
-10, and it has neither a leaf penalty nor missing values. Here the rows are shuffled once into random
-blocks of bounded size, and the trees are fitted in *stages* of many rounds, with two jobs each:
+10, and it has neither a leaf penalty nor missing values. Here the rows are shuffled once into
+random blocks of bounded size, and the trees are fitted in *stages* of many rounds and two jobs:
 
 1. The stage's rounds are dealt out among the blocks. Each block chooses the splits of its rounds
    from its own rows and their residuals under the model so far.
@@ -44,7 +44,7 @@ FOREST_SCHEMA = "tree int, features array<int>, thresholds array<float>, leaves
 
 @dataclass(frozen=True)
 class Blocks:
-    """Labelled rows, checkpointed as one row per ``block`` with packed ``values`` and ``labels``."""
+    """Labelled rows, checkpointed as one row per ``block`` of packed ``values`` and ``labels``."""
 
     packed: DataFrame
     n_blocks: int
@@ -109,11 +109,9 @@ def pack_blocks(rows: DataFrame, n_rows: int, mean_label: float) -> Blocks:
 
     def pack(block: pa.Table) -> pa.Table:
         block = block.sort_by("draw")
-        values = trees.as_values(block["vector"].combine_chunks())
-        labels = block["label"].to_numpy()
-        return pa.table(
-            {"block": block["block"][:1], "values": [values.tobytes()], "labels": [labels.tobytes()]}
-        )
+        values = trees.as_values(block["vector"].combine_chunks()).tobytes()
+        labels = block["label"].to_numpy().tobytes()
+        return pa.table({"block": block["block"][:1], "values": [values], "labels": [labels]})
 
     enable_checkpoints(spark)
     packed = (

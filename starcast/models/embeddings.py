@@ -63,7 +63,8 @@ class Embeddings:
             joined = lookup(joined, named, f"{side}_id")
         products = "zip_with(user.vector, business.vector, (x, y) -> double(x) * y)"
         dot = f"aggregate({products}, 0D, (total, product) -> total + product)"
-        return joined.selectExpr(*pairs.columns, f"user.offset + business.offset + {dot} AS prediction")
+        prediction = f"user.offset + business.offset + {dot} AS prediction"
+        return joined.selectExpr(*pairs.columns, prediction)
 
 
 def _paths(folder: str) -> tuple[str, str]:

@@ -1,7 +1,7 @@
 """Latent factors from Spark ML's alternating least squares.
 
-ALS keeps all ratings of an id in one block. So an id with very many is split into several stand-ins,
-each with a random share of them, and its vector is the mean of theirs.
+ALS keeps all ratings of an id in one block. So an id with very many is split into several
+stand-ins, each with a random share of them, and its vector is the mean of theirs.
 """
 
 from __future__ import annotations
@@ -75,4 +75,5 @@ def _number(residuals: DataFrame, key: str, ratings_per_stand_in: int) -> DataFr
         F.expr(f"ceil(count(*) / {ratings_per_stand_in}) AS n_stand_ins")
     )
     ends = running_total(sizes, [key], F.col("n_stand_ins"), "taken")
-    return materialize(ends.selectExpr(key, "n_stand_ins", f"taken - n_stand_ins - {2**31} AS first"))
+    first = f"taken - n_stand_ins - {2**31} AS first"
+    return materialize(ends.selectExpr(key, "n_stand_ins", first))

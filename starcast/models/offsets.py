@@ -49,7 +49,9 @@ def fit_offsets(
     Steps go on until every prediction is provably within ``tolerance`` of the true minimiser's.
     """
     cells, figures = materialize_and_measure(
-        with_stars(ratings).groupBy(*PAIR).agg(F.expr("count(*) AS n"), F.expr("sum(stars) AS total")),
+        with_stars(ratings)
+        .groupBy(*PAIR)
+        .agg(F.expr("count(*) AS n"), F.expr("sum(stars) AS total")),
         mean=f"coalesce(sum(total) / sum(n), {DEFAULT_RATING})",
     )
     cells = cells.withColumn("excess", F.col("total") - figures["mean"] * F.col("n"))
@@ -110,7 +112,7 @@ def _initial_state(cells: DataFrame, penalty: float) -> DataFrame:
 
 
 def _with_response(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
-    """Add ``probe``, the preconditioned residual, and ``response``, the system's matrix times it."""
+    """Add ``probe``, the preconditioned residual, and ``response``, the matrix times it."""
     state = state.selectExpr("*", "residual / diagonal AS probe")
     users = (
         lookup(cells, state.select("business_id", "probe"), "business_id")
@@ -118,7 +120,9 @@ def _with_response(state: DataFrame, cells: DataFrame, penalty: float) -> DataFr
         .agg(F.expr(f"sum(n * probe) / (sum(n) + {penalty}D) AS taken"))
     )
     absorbed = (
-        lookup(cells, users, "user_id").groupBy("business_id").agg(F.expr("sum(n * taken) AS taken"))
+        lookup(cells, users, "user_id")
+        .groupBy("business_id")
+        .agg(F.expr("sum(n * taken) AS taken"))
     )
     joined = state.join(absorbed, "business_id")
     return joined.selectExpr(*state.columns, "weight * probe - taken AS response")

@@ -23,7 +23,7 @@ DEFAULT_SETTINGS = BoostingSettings()
 
 
 def with_vectors(rows: DataFrame, scaler: Scaler) -> DataFrame:
-    """Replace the feature columns by their scaled ``vector``, with nulls for any that are absent."""
+    """Replace the feature columns by their scaled ``vector``, with nulls for absent ones."""
     entries = (f"float({name if name in rows.columns else 'NULL'})" for name in FEATURES)
     others = (name for name in rows.columns if name not in FEATURES)
     return scaler.transform(rows).selectExpr(*others, f"array({', '.join(entries)}) AS vector")
@@ -32,8 +32,8 @@ def with_vectors(rows: DataFrame, scaler: Scaler) -> DataFrame:
 def labelled_blocks(rows: DataFrame, tables: FeatureTables, scaler: Scaler) -> Blocks:
     """The ratings, or the labelled pairs, among ``rows`` as blocks of scaled features."""
     labelled = with_stars(rows).selectExpr("seq", *PAIR, "stars AS label")
-    n_rows, mean = labelled.selectExpr("count(*)", f"coalesce(avg(label), {DEFAULT_RATING})").first()
-    return pack_blocks(with_vectors(tables.attach(labelled), scaler), n_rows, mean)
+    summary = labelled.selectExpr("count(*)", f"coalesce(avg(label), {DEFAULT_RATING})").first()
+    return pack_blocks(with_vectors(tables.attach(labelled), scaler), *summary)
 
 
 @dataclass(frozen=True)
@@ -45,10 +45,12 @@ class RatingModel:
     as_of: date
     settings: BoostingSettings
 
-    def score(self, pairs: DataFrame, tables: FeatureTables, column: str = "prediction") -> DataFrame:
+    def score(
+        self, pairs: DataFrame, tables: FeatureTables, column: str = "prediction"
+    ) -> DataFrame:
         """Add the predicted stars, unclipped, to every row of ``pairs``."""
         if tables.as_of != self.as_of:
-            raise ValueError(f"The model counts ages to {self.as_of}, the features to {tables.as_of}")
+            raise ValueError(f"The model counts ages to {self.as_of}, not to {tables.as_of}")
         vectors = with_vectors(tables.attach(pairs), self.scaler)
         return vectors.withColumn(column, self.forest.predict(F.col("vector"))).drop("vector")
 

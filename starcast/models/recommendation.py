@@ -53,8 +53,8 @@ def recommend(
     A user's home is the city in which they rated the most businesses.
     """
     user_part, ceiling = split_forest(model.forest)
-    places = last_per_key(businesses.select("seq", "business_id", "city", "is_open"), ["business_id"])
-    places = places.where("city IS NOT NULL")
+    records = businesses.select("seq", "business_id", "city", "is_open")
+    places = last_per_key(records, ["business_id"]).where("city IS NOT NULL")
     on_offer = places.where("is_open = 1").select("business_id", "city")
     on_offer = with_vectors(tables.attach_businesses(on_offer), model.scaler)
     shelved = _shelve(on_offer.withColumn("ceiling", ceiling.predict(F.col("vector"))), shelf_size)
@@ -63,7 +63,8 @@ def recommend(
     )
 
     located = places.join(shelved.select("business_id", "shelf"), "business_id", "left")
-    rated = materialize(lookup(with_stars(ratings).select(*PAIR).distinct(), located, "business_id", "inner"))
+    links = with_stars(ratings).select(*PAIR).distinct()
+    rated = materialize(lookup(links, located, "business_id", "inner"))
     residents, figures = materialize_and_measure(
         with_vectors(tables.attach_users(_residents(rated, shelved)), model.scaler), n="count(*)"
     )
@@ -120,7 +121,7 @@ def _residents(rated: DataFrame, shelved: DataFrame) -> DataFrame:
     )
     homes = top_per_key(by_city, ["user_id"], [F.desc("n_rated"), "city"], 1, "choice")
     # Only the ceilings of shelves 1, 2, 4, 8 and so on are kept, so the list is always short.
-    milestone = "shelf > 0 AND bit_count(shelf) = 1"
+    milestones = "collect_list(struct(shelf, ceiling)) FILTER (WHERE bit_count(shelf) = 1)"
     cities = (
         shelved.groupBy("city", "shelf")
         .agg(F.expr("count(*) AS n_open"), F.expr("max(ceiling) AS ceiling"))
@@ -128,13 +129,14 @@ def _residents(rated: DataFrame, shelved: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(n_open) AS n_open"),
             F.expr("max(shelf) + 1 AS n_shelves"),
-            F.expr(f"collect_list(struct(shelf, ceiling)) FILTER (WHERE {milestone}) AS milestones"),
+            F.expr(f"{milestones} AS milestones"),
         )
     )
     return (
         lookup(homes, cities, "city", "inner")
-        .selectExpr("user_id", "city", "n_open - n_rated_open AS n_candidates", "n_shelves", "milestones")
+        .withColumn("n_candidates", F.expr("n_open - n_rated_open"))
         .where("n_candidates > 0")
+        .select("user_id", "city", "n_candidates", "n_shelves", "milestones")
     )
 
 
@@ -146,8 +148,9 @@ def _unfinished(residents: DataFrame, found: DataFrame, user_part: Forest, k: in
         residents.where("n_shelves > 1")
         .join(bars, "user_id", "left")
         .withColumn("own", user_part.predict(F.col("vector")))
-        .selectExpr("user_id", "city", "vector", f"coalesce({hopeless}, n_shelves) - 1 AS last_shelf")
+        .withColumn("last_shelf", F.expr(f"coalesce({hopeless}, n_shelves) - 1"))
         .where("last_shelf > 0")
+        .select("user_id", "city", "vector", "last_shelf")
     )
 
 

@@ -73,7 +73,9 @@ def ablate_sources(
     return report.withColumn("rmse_change", F.expr("rmse - full_rmse")).drop("full_rmse")
 
 
-def permutation_importance(model: RatingModel, tables: FeatureTables, pairs: DataFrame) -> DataFrame:
+def permutation_importance(
+    model: RatingModel, tables: FeatureTables, pairs: DataFrame
+) -> DataFrame:
     """The features ranked by how much the held-out RMSE grows when their values are permuted."""
     held_out = labelled_blocks(pairs, tables, model.scaler)
     errors = scrambled_errors(model.forest, held_out, model.settings.seed)

@@ -57,7 +57,9 @@ def as_values(vectors: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(flat.reshape(len(vectors), -1).T)
 
 
-def unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def unpack_blocks(
+    batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The number, values and labels of each packed block."""
     for batch in batches:
         for block, values, labels in zip(*batch.select(["block", "values", "labels"]).columns):

@@ -1,6 +1,6 @@
 """Connected components of the graph that ratings span between users and businesses.
 
-The graph is contracted again and again: every node takes the name of its neighbour, or itself, with
+The graph is shrunk again and again: every node takes the name of its neighbour, or itself, with
 the least hash (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020). Each step removes a
 constant share of the nodes, so even a long chain takes only logarithmically many steps.
 """
@@ -46,11 +46,11 @@ def _roots(edges: DataFrame) -> DataFrame:
         )
         if figures["n_edges"] == 0:
             break
-        lower = f"if(xxhash64(a, {step}) < xxhash64(b, {step}), a, b) AS lower"
+        lower = f"if(xxhash64(a, '{step}') < xxhash64(b, '{step}'), a, b) AS lower"
         names = materialize(
             edges.selectExpr("explode(array(a, b)) AS old", lower)
             .groupBy("old")
-            .agg(F.expr(f"min_by(lower, xxhash64(lower, {step})) AS new"))
+            .agg(F.expr(f"min_by(lower, xxhash64(lower, '{step}')) AS new"))
         )
         renamings.append(names)
         edges = _renamed(_renamed(edges, names, "a"), names, "b")

@@ -17,8 +17,8 @@ def cross_validate(
 ) -> DataFrame:
     """Per fold: its current ratings, how many are cold starts, and the RMSE of predicting them.
 
-    A rating's fold is its ``seq`` modulo ``folds``. Prefixing the ids with a fold makes the training
-    sets separate parts of one matrix, so they need no runs of their own.
+    A rating's fold is its ``seq`` modulo ``folds``. Prefixing the ids with a fold makes the
+    training sets separate parts of one matrix, so they need no runs of their own.
     """
     rows = materialize(
         current_ratings(ratings).selectExpr(
@@ -30,7 +30,8 @@ def cross_validate(
         ids = (f"concat(fold, ':', {name}) AS {name}" for name in PAIR)
         return rows.selectExpr("*", f"{fold} AS fold").selectExpr("fold", "seq", *ids, "stars")
 
-    index = index_ratings(within(f"explode(array_remove(sequence(0, {folds - 1}), own_fold))"), axis)
+    other_folds = f"explode(array_remove(sequence(0, {folds - 1}), own_fold))"
+    index = index_ratings(within(other_folds), axis)
     measured = (
         index.encode(predict(within("own_fold"), index, k))
         .groupBy("fold")

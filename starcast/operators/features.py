@@ -120,4 +120,5 @@ class FeatureTables:
 
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add all 32 features, in vector order, to rows with a ``user_id`` and ``business_id``."""
-        return self.attach_users(self.attach_businesses(pairs)).selectExpr(*pairs.columns, *FEATURES)
+        joined = self.attach_users(self.attach_businesses(pairs))
+        return joined.selectExpr(*pairs.columns, *FEATURES)

@@ -56,13 +56,14 @@ def tiled_join(
             total="coalesce(sum(_work), 0)",
             largest="coalesce(max(_work), 0)",
         )
-        partitions *= max(1, math.ceil(figures["total"] / (tile_pairs * partitions)))
+        waves = max(1, math.ceil(figures["total"] / (tile_pairs * partitions)))
+        partitions = min(waves * partitions, MAX_PARTITIONS)
         if figures["largest"] > tile_pairs:
             grids = materialize(_grids(sizes, on, tile_pairs))
             left = _salted(left, grids, on, own="_row", other="_column")
             right = _salted(right, grids, on, own="_column", other="_row")
             keys += ["_row", "_column"]
-    left, right = (rows.repartition(min(partitions, MAX_PARTITIONS), *keys) for rows in (left, right))
+    left, right = (rows.repartition(partitions, *keys) for rows in (left, right))
     return left.join(right.hint("merge"), keys).drop("_row", "_column")
 
 

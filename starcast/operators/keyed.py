@@ -51,7 +51,8 @@ def running_total(
     The table is cut into sorted slices that are summed in parallel. Only one total per slice is
     collected, to give each slice its starting value.
     """
-    sliced = materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     totals = dict(sorted(sliced.groupBy("_slice").agg(F.sum(amount)).collect()))
     starts = zip(totals, accumulate(totals.values(), initial=0))
     starts = small_frame(rows.sparkSession, starts, "_slice int, _start bigint")

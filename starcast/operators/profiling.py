@@ -57,7 +57,8 @@ def heavy_businesses(reviews: DataFrame, one_in: int = 2000) -> DataFrame:
     """
     n_total = reviews.count()
     counts = reviews.groupBy("business_id").agg(F.expr("count(*) AS n_reviews"))
-    return counts.where(f"n_reviews * {one_in} >= {n_total}").selectExpr("*", f"{n_total}L AS n_total")
+    heavy = counts.where(f"n_reviews * {one_in} >= {n_total}")
+    return heavy.selectExpr("*", f"{n_total}L AS n_total")
 
 
 def overlapping_entities(index: RatingIndex, min_jaccard: float = 0.5) -> DataFrame:

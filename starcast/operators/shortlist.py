@@ -26,7 +26,7 @@ def shortlist(requests: DataFrame, cells: DataFrame, partners: DataFrame, depth:
 
     Args:
         cells: the ratings of the requested pivots.
-        partners: all correlations of the requesting entities: ``entity``, ``neighbour``, ``weight``.
+        partners: every correlation of those entities: ``entity``, ``neighbour`` and ``weight``.
         depth: how many raters to list for one mean, and at least to either side of a request.
     """
     raters = cells.selectExpr("pivot", "entity AS neighbour", "stars")

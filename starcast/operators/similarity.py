@@ -99,7 +99,9 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(directions, *(name for name in pairs.columns if name not in ("a", "b")))
 
 
-def pair_weights(index: RatingIndex, pairs: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+def pair_weights(
+    index: RatingIndex, pairs: DataFrame, wanted: DataFrame | None = None
+) -> DataFrame:
     """The weight of each pair ``a <= b``: its correlation, or else the closeness of its means.
 
     ``wanted`` may name entities that between them occur in every pair, to save work.

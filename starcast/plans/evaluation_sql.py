@@ -80,7 +80,8 @@ SELECT {_band("user_n")} AS user_band, {_band("business_n")} AS business_band,
 FROM {_WITH_MEANS} GROUP BY ALL"""
 
 WORST_PREDICTED_BUSINESSES = f"""
-SELECT row_number() OVER (ORDER BY round(squared_error, 6) DESC, business_id)::INTEGER AS error_rank,
+SELECT row_number() OVER (ORDER BY round(squared_error, 6) DESC, business_id)::INTEGER
+           AS error_rank,
        *, squared_error / nullif(sum(squared_error) OVER (), 0) AS error_share
 FROM (SELECT business_id, count(*) AS n_labelled, sum(pow(stars - prediction, 2)) AS squared_error
       FROM {_scored()} GROUP BY business_id)

@@ -52,7 +52,9 @@ def checkin_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.checkin_totals(read_table(spark, data_dir, "checkins"))
 
 
-def checkin_tip_extra_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def checkin_tip_extra_features(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """Candidate features beyond the 32: busy slots, weekend share, peak hour and recent tips."""
     checkins, tips = (read_table(spark, data_dir, name) for name in ("checkins", "tips"))
     return activity.visit_patterns(checkins, tips, as_of)

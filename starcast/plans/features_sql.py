@@ -100,7 +100,8 @@ FROM ({_matrix(rows)}))"""
 
 
 FEATURE_NAMES = f"""(
-SELECT unnest({list(FEATURES)}) AS feature, unnest(range({len(FEATURES)}))::INTEGER AS feature_index)"""
+SELECT unnest({list(FEATURES)}) AS feature,
+       unnest(range({len(FEATURES)}))::INTEGER AS feature_index)"""
 
 BUSINESS_FEATURE_TABLE = "SELECT * FROM " + _with_business(
     businesses_in("businesses", "reviews", "checkins", "tips", "photos")

@@ -60,7 +60,8 @@ def prediction_file_export(
 def neighbour_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each distinct pair with a known user, every rater of the business and their stars."""
     index, requests = _requests(spark, data_dir)
-    return _named(index, filtering.candidates(requests, index)).select(*PAIR, "neighbour_id", "stars")
+    raters = _named(index, filtering.candidates(requests, index))
+    return raters.select(*PAIR, "neighbour_id", "stars")
 
 
 def user_pair_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ PEARSON = """CASE WHEN min(x.stars) = max(x.stars) OR min(y.stars) = max(y.stars
 
 def _steps(entity: str, pivot: str, ratings: str = "ratings", pairs: str = "score_pairs") -> str:
     return f"""
-WITH rated AS (SELECT seq, {entity} AS e, {pivot} AS p, stars FROM {ratings} WHERE stars IS NOT NULL),
+WITH rated AS (
+    SELECT seq, {entity} AS e, {pivot} AS p, stars FROM {ratings} WHERE stars IS NOT NULL),
 cells AS {last("rated", "e, p")},
 means AS (SELECT e, avg(stars) AS mean FROM rated GROUP BY e),
 asked AS (SELECT *, {entity} AS e, {pivot} AS p FROM {pairs}),

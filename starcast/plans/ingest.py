@@ -22,6 +22,7 @@ from starcast.sources.json_feeds import (
     REVIEWS,
     TIPS,
     USERS,
+    JsonFeed,
 )
 from starcast.sources.storage import materialize, new_folder, scratch_path
 from starcast.sources.stored_table import StoredTable
@@ -31,7 +32,7 @@ from starcast.sources.tables import PAIR, VOTES, read_table
 def load_delivery(
     spark: SparkSession, data_dir: str, feeds: Sequence[Feed], output: str | None = None
 ) -> Delivery:
-    """Load the delivered lines of ``feeds``, all CSV or all JSON, into the landing at ``output``."""
+    """Load the delivered lines of ``feeds``, all CSV or all JSON, into a landing at ``output``."""
     source = "csv_lines" if isinstance(feeds[0], CsvFeed) else "json_lines"
     lines = lines_of(read_table(spark, data_dir, source), feeds)
     return Landing(spark, output or new_folder(spark, "landing")).load(lines, feeds)
@@ -69,7 +70,9 @@ def ingest_businesses_json(
     )
 
 
-def ingest_activity_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_activity_json(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load delivered reviews, check-ins, tips and photos, and return them as one event list."""
     delivery = load_delivery(spark, data_dir, ACTIVITY_FEEDS, output)
 
@@ -128,10 +131,12 @@ def metadata_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = scratch_path(spark)
 
-    def census(feed) -> DataFrame:
+    def census(feed: JsonFeed) -> DataFrame:
         path = input_files.export_table(spark, data_dir, feed.table, folder)
         records = input_files.read_json_table(spark, path, feed).drop("seq")
-        fields = ", ".join(f"struct('{name}' AS field, count({name}) AS n_values)" for name in records.columns)
+        fields = ", ".join(
+            f"struct('{name}' AS field, count({name}) AS n_values)" for name in records.columns
+        )
         counted = records.selectExpr("count(*) AS n_records", f"array({fields}) AS fields")
         return counted.selectExpr(f"'{feed.table}' AS table_name", "inline(fields)", "n_records")
 

@@ -3,6 +3,7 @@
 from starcast.plans.text_sql import day, decimal
 from starcast.sources.tables import USER_NUMBERS, VOTES
 
+_BUSINESS_NUMBERS = ("review_count", "stars", "is_open")
 _INTEGERS = "('BIGINT', 'UBIGINT')"
 
 
@@ -51,7 +52,7 @@ FROM {JSON_RECORDS} WHERE feed = 'user' AND id IS NOT NULL"""
 
 INGEST_BUSINESSES_JSON = f"""
 SELECT seq, id AS business_id,
-       {_numbers("review_count", "stars", "is_open", "latitude", "longitude")},
+       {_numbers(*_BUSINESS_NUMBERS, "latitude", "longitude")},
        CASE WHEN json_type(j, '$.attributes') = 'OBJECT'
             THEN len(json_keys(j, '$.attributes'))::INTEGER END AS n_attributes,
        j ->> '$.attributes.RestaurantsPriceRange2' AS price_text
@@ -79,7 +80,9 @@ def _faults(feed: str, numbers: tuple = (), dates: tuple = (), counts: tuple = (
             for field in counts
         },
     }
-    missing = {field: f"coalesce(json_type(j, '$.{field}'), 'NULL') = 'NULL'" for field in unreadable}
+    missing = {
+        field: f"coalesce(json_type(j, '$.{field}'), 'NULL') = 'NULL'" for field in unreadable
+    }
 
     def listed(tests: dict[str, str]) -> str:
         marks = ", ".join(f"if({test}, '{field}', NULL)" for field, test in sorted(tests.items()))
@@ -100,7 +103,7 @@ WHERE id IS NULL OR len(missing) + len(unreadable) > 0"""
 VALIDATE_JSON_DELIVERY = " UNION ALL ".join(
     [
         _faults("user", numbers=USER_NUMBERS, dates=("member_since",)),
-        _faults("business", numbers=("review_count", "stars", "is_open")),
+        _faults("business", numbers=_BUSINESS_NUMBERS),
         _faults("review", numbers=VOTES, dates=("review_date",)),
         _faults("checkin", counts=("time_slots",)),
         _faults("tip", dates=("tip_date",)),
@@ -119,7 +122,7 @@ METADATA_FILES_ROUND_TRIP = " UNION ALL ".join(
         FROM {table}"""
     for table, fields in {
         "user_profiles": ("user_id", *USER_NUMBERS, "member_since"),
-        "businesses": "business_id review_count stars is_open latitude longitude attributes".split(),
+        "businesses": ("business_id", *_BUSINESS_NUMBERS, "latitude", "longitude", "attributes"),
         "reviews": ("business_id", *VOTES, "review_date"),
         "checkins": ("business_id", "time_slots"),
         "tips": ("business_id", "tip_date"),

@@ -32,7 +32,9 @@ from starcast.sources.text_output import write_predictions
 WEIGHT_TOLERANCE = 1e-9
 
 
-def upsert_user_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_user_profiles(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge delivered users into the stored user table; a user's last record replaces the rest."""
     output = output or new_folder(spark, "users")
     table = MergedTable(spark, f"{output}/users", ["user_id"])
@@ -59,7 +61,9 @@ def upsert_businesses(spark: SparkSession, data_dir: str, output: str | None = N
     return table.read(delivery.label).select("business_id", "merge_action", *PROFILE_FEATURES)
 
 
-def merge_rating_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_rating_delivery(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge delivered ratings into the stored matrix, and show each cell before and after."""
     output = output or new_folder(spark, "rating-matrix")
     table = MergedTable(spark, f"{output}/rating_matrix", PAIR, tracked=["stars"])
@@ -113,13 +117,17 @@ def refresh_business_similarity(
         return business_matrix(index, touched), delivery.label
 
     _, (fresh, label) = together(spark, start_matrix, recompute)
-    old = matrix.read().selectExpr(*BUSINESS_PAIR, "n_common AS old_n_common", "weight AS old_weight")
+    old = matrix.read().selectExpr(
+        *BUSINESS_PAIR, "n_common AS old_n_common", "weight AS old_weight"
+    )
     changed = f"NOT n_common <=> old_n_common OR abs(weight - old_weight) > {WEIGHT_TOLERANCE}"
     matrix.add(fresh.join(old, list(BUSINESS_PAIR), "left").where(changed), label)
     return matrix.read_labelled(label)
 
 
-def score_delivered_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def score_delivered_pairs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score delivered pairs by user-based filtering on the history plus the delivered ratings."""
     output = output or new_folder(spark, "delivered-pairs")
     delivery = load_delivery(spark, data_dir, [RATINGS, PAIRS], f"{output}/landing")

@@ -55,5 +55,6 @@ def approx_overlapping_businesses(
 
 def _most_similar(index: RatingIndex, k: int) -> DataFrame:
     own = index.axis.entity
-    lists = index.name_entities(similarity.most_similar(index, k), entity=own, neighbour="similar_id")
-    return lists.select(own, "list_rank", "similar_id", "n_common", "weight")
+    lists = similarity.most_similar(index, k)
+    named = index.name_entities(lists, entity=own, neighbour="similar_id")
+    return named.select(own, "list_rank", "similar_id", "n_common", "weight")

@@ -5,7 +5,7 @@ from starcast.plans.ratings_sql import CURRENT
 
 
 def correlated(entity: str, pivot: str, cells: str = CURRENT) -> str:
-    """Both orders of every two different entities ``a`` and ``b`` with two or more common pivots."""
+    """Both orders of every two different entities ``a`` and ``b`` with several common pivots."""
     return f"""(
 WITH cells AS {cells}
 SELECT x.{entity} AS a, y.{entity} AS b, count(*) AS n_common, {PEARSON} AS weight
@@ -38,7 +38,8 @@ WITH scored AS (
     GROUP BY user_id, similar_id)
 SELECT user_id,
        CAST(row_number() OVER (PARTITION BY user_id
-            ORDER BY round(prediction, 9) DESC, n_sources DESC, business_id) AS INTEGER) AS list_rank,
+            ORDER BY round(prediction, 9) DESC, n_sources DESC, business_id) AS INTEGER)
+           AS list_rank,
        business_id, n_sources, prediction
 FROM scored ANTI JOIN {CURRENT} USING (user_id, business_id) QUALIFY list_rank <= 10"""
 

@@ -3,7 +3,8 @@
 
 def decimal(text: str) -> str:
     """The plain decimal in ``text``, else null."""
-    return rf"CASE WHEN regexp_full_match({text}, ' *-?\d+(\.\d+)? *') THEN try_cast({text} AS DOUBLE) END"
+    shape = rf"regexp_full_match({text}, ' *-?\d+(\.\d+)? *')"
+    return f"CASE WHEN {shape} THEN try_cast({text} AS DOUBLE) END"
 
 
 def day(text: str) -> str:
@@ -17,6 +18,7 @@ def age(text: str) -> str:
     return f"CAST(DATE '2020-01-01' - {day(text)} AS INTEGER)"
 
 
-def last(rows: str, key: str, order: str = "seq") -> str:
+def last(rows: str, key: str) -> str:
     """The last of ``rows`` for each ``key``."""
-    return f"(SELECT * FROM {rows} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order} DESC) = 1)"
+    place = f"row_number() OVER (PARTITION BY {key} ORDER BY seq DESC)"
+    return f"(SELECT * FROM {rows} QUALIFY {place} = 1)"

@@ -47,7 +47,8 @@ class CsvFeed:
                 "stars": plain_decimal(F.expr("get(fields, 2)")),
             }
         )
-        problem = f"""CASE WHEN size(fields) {"<> 3" if self.needs_stars else "< 2"} THEN 'field_count'
+        wrong_count = "size(fields) <> 3" if self.needs_stars else "size(fields) < 2"
+        problem = f"""CASE WHEN {wrong_count} THEN 'field_count'
                            WHEN user_id = '' OR business_id = '' THEN 'empty_id'
                            WHEN {self.needs_stars} AND stars IS NULL THEN 'bad_stars' END"""
         return typed.selectExpr(

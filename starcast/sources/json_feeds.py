@@ -57,7 +57,7 @@ class JsonFeed:
     def validate(self, lines: DataFrame) -> DataFrame:
         """Add each line's first ``problem``, null if none, and the ``bad_fields`` that have it.
 
-        Beyond the problems of ``parse``, a required field may be a 'missing_field' or a 'bad_value'.
+        After the problems of ``parse`` come 'missing_field' and 'bad_value', for required fields.
         """
         names = sorted(self.required)
 

@@ -51,8 +51,9 @@ def create_marker(spark: SparkSession, path: str) -> None:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path that is not yet taken."""
     filesystem, destination = _locate(spark, target)
+    _, origin = _locate(spark, source)
     filesystem.mkdirs(destination.getParent())
-    if filesystem.exists(destination) or not filesystem.rename(_locate(spark, source)[1], destination):
+    if filesystem.exists(destination) or not filesystem.rename(origin, destination):
         raise OSError(f"Could not move {source} to {target}")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast.sources.storage import list_names
 
-# The first line of a predictions file. Its commas are followed by spaces; those of the rows are not.
+# The first line of a predictions file. Unlike the rows, it has a space after each comma.
 PREDICTIONS_HEADER = "user_id, business_id, prediction"
 
 # Part files are numbered with five digits, so only this many sort by name.

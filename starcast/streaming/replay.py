@@ -29,8 +29,9 @@ class Replay:
     def deliver(self, wave: int) -> None:
         """Let one wave of every table arrive."""
         for folder in self._folders:
-            if storage.exists(self.spark, f"{folder}/waiting/wave={wave}"):
-                storage.move(self.spark, f"{folder}/waiting/wave={wave}", f"{folder}/arrived/{wave}")
+            waiting = f"{folder}/waiting/wave={wave}"
+            if storage.exists(self.spark, waiting):
+                storage.move(self.spark, waiting, f"{folder}/arrived/{wave}")
 
     def run(self, start: Callable[..., StreamingQuery]) -> None:
         """For each wave, start the job on the streams anew and wait until it has caught up."""

@@ -7,6 +7,7 @@ to, so the two cannot drift apart.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -29,6 +30,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -57,13 +60,13 @@ def keep_current(
             # A repeated batch must still be computed, or its state would not be committed.
             changed.write.format("noop").mode("append").save()
 
-    with _state_defaults(aggregates.sparkSession):
+    with _starting, _state_defaults(aggregates.sparkSession):
         return for_each_batch(aggregates, table.path, upsert, trigger, mode="update")
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings for state that the session leaves unset; a starting stream copies them."""
+    """Fill in the state settings that the session leaves unset; a starting stream copies them."""
     # Adaptive execution does not resize the partitions of state, so they follow the cluster's size.
     defaults = {
         **STATE_SETTINGS,

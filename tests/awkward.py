@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. Every id, record and damaged line here is made up for the tests."""
+"""Small tables full of edge cases. All ids, records and damaged lines are made up for the tests."""
 
 from __future__ import annotations
 
@@ -15,8 +15,14 @@ DATES = [
     *(" 2016-01-05", "2016-01-05\n", "2016-13-01"),
 ]
 PRICES = ["1", "4", "2.0", " 3", "-1 ", None, "", "None", "$$", "NaN", "1e1", "2.", "+2", "3\n"]
-SLOTS = ["Mon-0", "Mon-9", "Tue-9", "Sat-23", "Sun-10", "Sun-24", "Mon-09", "mon-1", "Fri", "Sat-1 "]
-STARS_TEXTS = ["4", "3.5", " 2.0 ", "5.0", "1.0", "", "NaN", '"2.0"', "4,5", "1e0", "-1", "7", "?" * 999]
+SLOTS = [
+    *("Mon-0", "Mon-9", "Tue-9", "Sat-23", "Sun-10"),
+    *("Sun-24", "Mon-09", "mon-1", "Fri", "Sat-1 "),
+]
+STARS_TEXTS = [
+    *("4", "3.5", " 2.0 ", "5.0", "1.0"),
+    *("", "NaN", '"2.0"', "4,5", "1e0", "-1", "7", "?" * 999),
+]
 JSON_NUMBERS = [0, 7, -1, 2.5, 1e30, "3", "-4.5", "1,5", "many", "", None, True, [1], {"n": 1}]
 BROKEN_JSON = ["", "null", "[]", "7", "cut off", "{'business_id': 'b01'}", '{"business_id": "b0']
 
@@ -44,6 +50,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     def slots(values: list) -> dict | None:
         return pick([{key: pick(values) for key in draw.sample(SLOTS, 6)}] * 4 + [{}, None])
 
+    asking, asked = [*USERS, "new", "starless"], [*BUSINESSES, "new", "unrated"]
     strangers = [*BUSINESSES[3:], "no-profile"]
     reviews = [
         {**pair([*USERS, None, ""], strangers), "review_id": f"r{draw.randrange(90)}"}
@@ -61,7 +68,7 @@ def awkward_tables() -> dict[str, list[dict]]:
             rated("starless", "unrated", None),
         ],
         "score_pairs": [
-            *(pair([*USERS, "new", "starless"], [*BUSINESSES, "new", "unrated"]) for _ in range(140)),
+            *(pair(asking, asked) for _ in range(140)),
             *(rated("busy", business, pick([2.0, 4.0])) for business in BUSINESSES),
             *(rated("isle1", "cove1", 3.0), rated("hermit", "hut", 5.0), rated("new", "new", 1.0)),
             *(rated("fives", "hot", 5.0), rated("fives", "hot", 1.0), rated("ab", "hut", None)),
@@ -100,7 +107,8 @@ def _csv_lines(draw: random.Random) -> list[dict]:
             lines = [*headers, "", "u01", "u01,b01", ",,", "u01,b01,4,"]
             for _ in range(45):
                 user = pick([*USERS, "fresh", "", '"u01"'])
-                lines.append(f"{user},{pick([*BUSINESSES, 'fresh', '', ' b01'])},{pick(STARS_TEXTS)}")
+                business = pick([*BUSINESSES, "fresh", "", " b01"])
+                lines.append(f"{user},{business},{pick(STARS_TEXTS)}")
             draw.shuffle(lines)
             rows += [
                 {"feed": feed, "file_name": f"part-{number}.csv", "raw_line": line}

@@ -31,7 +31,7 @@ def rating_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write all ten tables, empty unless given. Absent fields are null; ``seq`` follows the list."""
+    """Write all ten tables, empty unless given. Absent fields are null; ``seq`` is added."""
     folder.mkdir(exist_ok=True)
     for name, ddl in SCHEMAS.items():
         rows = [{"seq": 3 * place + 1, **row} for place, row in enumerate(tables.get(name, []))]
@@ -79,7 +79,7 @@ def assert_sound_predictions(predicted: pd.DataFrame, folder: str) -> None:
 
 
 def assert_hybrid_rows(rows: pd.DataFrame, filtering_sql: str, folder: str) -> None:
-    """The rows are sound, hold the filtering scores of the query and blend them with the model's."""
+    """The rows are sound, hold the query's filtering scores and blend them with the model's."""
     assert_sound_predictions(rows, folder)
     expected = sql_frame(filtering_sql, folder)[[*IDS, "prediction"]]
     found = rows[[*IDS, "cf_prediction"]]

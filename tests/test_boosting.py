@@ -25,7 +25,8 @@ def sample(spark, n_rows: int, seed: int):
     labels = 2 * vectors[:, 0] + 2 * vectors[:, 1] * vectors[:, 2] + np.isnan(vectors[:, 3])
     labels = (labels + random.normal(0, 0.3, n_rows)).astype(np.float32).astype(float)
     rows = zip(range(n_rows), np.where(np.isnan(vectors), None, vectors).tolist(), labels)
-    return small_frame(spark, rows, "seq bigint, vector array<float>, label double"), vectors, labels
+    schema = "seq bigint, vector array<float>, label double"
+    return small_frame(spark, rows, schema), vectors, labels
 
 
 def error(rows, prediction) -> float:

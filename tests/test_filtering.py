@@ -44,7 +44,8 @@ def neighbours(spark, ratings, pairs, k, search=filtering.EXACT) -> list:
     requests = filtering.requests_for(rating_frame(spark, pairs), index)
     chosen = filtering.top_neighbours(requests, index, k, search)
     named = index.name_pivots(index.name_entities(chosen, entity="user", neighbour="other"))
-    return named.select("user", "business_id", "neighbour_rank", "other", "weight", "stars").collect()
+    columns = ("user", "business_id", "neighbour_rank", "other", "weight", "stars")
+    return named.select(*columns).collect()
 
 
 def crowded_ratings(seed: int, n_users: int, n_businesses: int) -> list[tuple]:

@@ -40,7 +40,8 @@ homes AS (
           WHERE city IS NOT NULL GROUP BY ALL)
     GROUP BY user_id)
 SELECT user_id, city, business_id
-FROM homes JOIN places USING (city) ANTI JOIN rated USING (user_id, business_id) WHERE is_open = 1"""
+FROM homes JOIN places USING (city) ANTI JOIN rated USING (user_id, business_id)
+WHERE is_open = 1"""
 
 
 def test_the_full_model_beats_the_mean_by_a_wide_margin(spark, large_tables):
@@ -81,10 +82,11 @@ def test_a_loaded_model_predicts_as_the_trained_one(spark, awkward_tables):
 def test_scoring_needs_no_ratings_and_keeps_the_saved_day(spark, awkward_tables, tmp_path):
     path, day = str(tmp_path / "model"), date(2018, 6, 1)
     model = modelling.train_and_save(spark, awkward_tables, path, FEW_TREES, day)
-    later = shutil.copytree(awkward_tables, tmp_path / "later", ignore=shutil.ignore_patterns("rat*"))
+    later = str(tmp_path / "later")
+    shutil.copytree(awkward_tables, later, ignore=shutil.ignore_patterns("ratings.*"))
     pairs = read_table(spark, awkward_tables, "score_pairs").drop("stars")
     expected = model.score(pairs, load_features(spark, awkward_tables, day))
-    assert_same_rows(modelling.score_with_saved(spark, str(later), path).collect(), expected.collect())
+    assert_same_rows(modelling.score_with_saved(spark, later, path).collect(), expected.collect())
     with pytest.raises(ValueError, match="counts ages"):
         RatingModel.load(spark, path).score(pairs, load_features(spark, awkward_tables))
 
@@ -107,7 +109,8 @@ def test_the_most_correlated_feature_is_among_the_most_important(spark, medium_t
 
 
 def test_leaving_out_the_profiles_costs_the_most(spark, medium_tables):
-    report = modelling.feature_source_ablation(spark, medium_tables).toPandas().set_index("left_out")
+    report = modelling.feature_source_ablation(spark, medium_tables).toPandas()
+    report = report.set_index("left_out")
     assert sorted(report.n_features) == [14, 26, 28, 30, 31, 31, 32]
     assert report.rmse_change["none"] == 0 and report.rmse["none"] < 0.9
     assert set(report.index[report.rmse_change > 0.03]) == {"user_profiles", "businesses"}
@@ -122,7 +125,7 @@ def test_leaving_out_the_profiles_costs_the_most(spark, medium_tables):
         ("awkward_tables", 1, FEW_TREES),
     ],
 )
-def test_recommendations_equal_scoring_every_candidate(spark, request, tables, shelf_size, settings):
+def test_recommendations_equal_a_full_scoring(spark, request, tables, shelf_size, settings):
     folder = request.getfixturevalue(tables)
     training = modelling.load_training_set(spark, folder)
     model = training.fit(settings)

@@ -7,20 +7,19 @@ import pytest
 
 from starcast.operators import evaluation
 from starcast.operators.components import rating_components
-from starcast.operators.features import FEATURES
 from starcast.operators.profiling import audience_sizes
 from starcast.operators.scaling import Scaler
 from starcast.plans import features_sql, profiling, ratings
 from starcast.session import small_frame
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, rating_frame, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, rating_frame, run_sql, sql_frame
 
 
 def test_scaling_keeps_nulls_and_does_not_clip(spark):
-    scaler = Scaler({"a": (1.0, 3.0), "constant": (7.0, 7.0), "c": (2.0, 4.0), "never": (None, None)})
-    schema = "id int, a float, constant float, c float, never float"
+    scaler = Scaler({"a": (1.0, 3.0), "same": (7.0, 7.0), "c": (2.0, 4.0), "never": (None, None)})
+    schema = "id int, a float, same float, c float, never float"
     rows = small_frame(spark, [(1, 5, 9, 0, 1), (2, 2, 7, None, None)], schema)
-    assert scaler.transform(rows).collect() == [(1, 2.0, 2.0, -1.0, None), (2, 0.5, 0.0, None, None)]
+    assert scaler.transform(rows).collect() == [(1, 2, 2, -1, None), (2, 0.5, 0, None, None)]
 
 
 def test_error_report_on_the_edges_of_the_bins(spark):
@@ -42,7 +41,8 @@ def test_repeated_pairs_do_not_multiply_when_aligned(spark):
 
 def test_blend_sweep_equals_blending_each_weight(spark):
     values = np.random.default_rng(0).uniform(1, 5, (50, 3))
-    scored = small_frame(spark, [*values.tolist(), (None, 1, 1)], "stars double, a double, b double")
+    rows = [*values.tolist(), (None, 1, 1)]
+    scored = small_frame(spark, rows, "stars double, a double, b double")
     sweep = evaluation.blend_sweep(scored, "a", "b").toPandas()
     stars, a, b = values.T
     expected = [np.mean((stars - (w * a + (1 - w) * b)) ** 2) for w in np.arange(101) / 100]
@@ -76,11 +76,11 @@ def test_a_large_audience_is_estimated_alike_however_rows_repeat(spark):
 @pytest.mark.parametrize("tables", ["large_tables", "awkward_tables"])
 def test_quantiles_are_within_a_thousandth_of_their_rank(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    matrix = np.array([row[4:] for row in run_sql(features_sql.TRAINING_FEATURE_MATRIX, folder)[1]], float)
+    matrix = sql_frame(features_sql.TRAINING_FEATURE_MATRIX, folder)
     rows = profiling.approx_feature_quantiles(spark, folder).collect()
     assert len({row[:2] for row in rows}) == 224
     for feature, pct, n, value in rows:
-        values = matrix[:, FEATURES.index(feature)]
+        values = matrix[feature].to_numpy(float)
         assert n == np.isfinite(values).sum() and (value is None) == (n == 0)
         if n:
             assert value in values

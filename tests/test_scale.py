@@ -78,7 +78,11 @@ def test_running_total_spans_many_slices(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [filtering.cf_predict_user, similarity.recommend_item_cf_top10, features.training_feature_matrix],
+    [
+        filtering.cf_predict_user,
+        similarity.recommend_item_cf_top10,
+        features.training_feature_matrix,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_plans_need_no_broadcast_python_or_single_task(spark, small_tables, job):
