@@ -39,8 +39,11 @@ MAX_BLOCKS_PER_TASK = 32
 # Leaves are multiples of this, which makes their sums exact and so independent of their order.
 LEAF_UNIT = 2.0**-32
 
+BLOCK_SCHEMA = "block bigint, values binary, labels binary"
 FOREST_SCHEMA = "tree int, features array<int>, thresholds array<float>, leaves array<double>"
 
+BlockReader = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, np.ndarray, np.ndarray]]]
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -109,9 +112,8 @@ def pack_blocks(rows: DataFrame, n_rows: int, mean_label: float) -> Blocks:
 
     def pack(block: pa.Table) -> pa.Table:
         block = block.sort_by("draw")
-        values = trees.as_values(block["vector"].combine_chunks()).tobytes()
-        labels = block["label"].to_numpy().tobytes()
-        return pa.table({"block": block["block"][:1], "values": [values], "labels": [labels]})
+        values = trees.as_values(block["vector"].combine_chunks())
+        return trees.pack_block(block["block"][0].as_py(), values, block["label"].to_numpy())
 
     enable_checkpoints(spark)
     packed = (
@@ -120,7 +122,7 @@ def pack_blocks(rows: DataFrame, n_rows: int, mean_label: float) -> Blocks:
         .selectExpr("*", f"int(block % {n_tasks}) AS task")
         .repartitionById(n_tasks, "task")
         .groupBy("task", "block")
-        .applyInArrow(pack, "block bigint, values binary, labels binary")
+        .applyInArrow(pack, BLOCK_SCHEMA)
         .checkpoint()
     )
     return Blocks(packed, n_blocks, n_rows, mean_label)
@@ -132,16 +134,11 @@ def train_forest(
     """Fit a forest whose splits use the features at the ``usable`` positions, by default all."""
     if blocks.n_rows == 0:
         return _blank_forest(blocks.mean_label, settings)
-    choosers = blocks
-    if blocks.n_blocks > settings.rounds:
-        # Blocks that are dealt no round need not be read when splits are chosen.
-        dealt = blocks.packed.where(f"block < {settings.rounds}")
-        spread = dealt.repartitionById(settings.rounds, F.expr("int(block)"))
-        choosers = replace(blocks, packed=spread.checkpoint())
+    choosers = _pooled(blocks, settings.rounds) if blocks.n_blocks > settings.rounds else blocks
     stages = []
     for first in range(0, settings.rounds, settings.rounds_per_stage):
         rounds = range(first, min(first + settings.rounds_per_stage, settings.rounds))
-        read = residual_reader(blocks.mean_label, stages)
+        read = _residual_reader(blocks.mean_label, stages)
         features, thresholds = _choose_splits(choosers, read, rounds, settings, usable)
         leaves = _fit_leaves(blocks, read, rounds, features, thresholds, settings)
         stages.append(Forest(0.0, features, thresholds, leaves))
@@ -149,7 +146,7 @@ def train_forest(
     return Forest(blocks.mean_label, *map(np.concatenate, arrays))
 
 
-def residual_reader(base: float, parts: Sequence[Forest]) -> Callable[[Iterator], Iterator]:
+def _residual_reader(base: float, parts: Sequence[Forest]) -> BlockReader:
     """A function for tasks that unpacks blocks, with their residuals in place of their labels."""
     shipped = [part.shipped for part in parts]
 
@@ -161,7 +158,31 @@ def residual_reader(base: float, parts: Sequence[Forest]) -> Callable[[Iterator]
     return read
 
 
-def _choose_splits(blocks, read, rounds, settings, usable) -> tuple[np.ndarray, np.ndarray]:
+def _pooled(blocks: Blocks, n_pools: int) -> Blocks:
+    """Larger blocks to choose splits from, one per round, for when blocks outnumber the rounds."""
+
+    def join(members: pa.Table) -> pa.Table:
+        _, values, labels = zip(*trees.unpack_blocks(members.sort_by("block").to_batches()))
+        return trees.pack_block(members["pool"][0].as_py(), np.hstack(values), np.hstack(labels))
+
+    pools = (
+        blocks.packed.where(f"block < {n_pools * MAX_BLOCKS_PER_TASK}")
+        .selectExpr("*", f"int(block % {n_pools}) AS pool")
+        .repartitionById(n_pools, "pool")
+        .groupBy("pool")
+        .applyInArrow(join, BLOCK_SCHEMA)
+    )
+    return replace(blocks, packed=pools.checkpoint(), n_blocks=n_pools)
+
+
+def _choose_splits(
+    blocks: Blocks,
+    read: BlockReader,
+    rounds: range,
+    settings: BoostingSettings,
+    usable: Sequence[int] | None,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features and thresholds of the stage's trees, each from the block that owns its round."""
     n_blocks = blocks.n_blocks
     owners = sorted({number % n_blocks for number in rounds})
     # Between two rounds of one block lie those of the other owners; a longer step stands for them.
@@ -195,7 +216,15 @@ def _choose_splits(blocks, read, rounds, settings, usable) -> tuple[np.ndarray,
     return _matrix(splits["features"]), _matrix(splits["thresholds"])
 
 
-def _fit_leaves(blocks, read, rounds, features, thresholds, settings) -> np.ndarray:
+def _fit_leaves(
+    blocks: Blocks,
+    read: BlockReader,
+    rounds: range,
+    features: np.ndarray,
+    thresholds: np.ndarray,
+    settings: BoostingSettings,
+) -> np.ndarray:
+    """The leaf values of the stage's trees. One number per leaf is collected."""
     shape = (len(rounds), 1 << settings.depth)
     block_penalty = max(settings.l2 / blocks.n_blocks, trees.MIN_PENALTY)
 
@@ -251,7 +280,7 @@ def scrambled_errors(forest: Forest, blocks: Blocks, seed: int) -> DataFrame:
     Blocks are random, so permuting within each gives every row the value of a random other row.
     Only the trees that ask about the feature are evaluated again.
     """
-    read, shipped = residual_reader(forest.base, [forest]), forest.shipped
+    read, shipped = _residual_reader(forest.base, [forest]), forest.shipped
 
     def scramble(batches):
         for block, values, residuals in read(batches):

@@ -171,9 +171,9 @@ def _score_visits(
         .groupBy(*place, F.expr("pmod(xxhash64(user_id), n_batches) AS batch"))
         .agg(F.expr("collect_list(struct(user_id, vector, seen)) AS users"))
     )
-    tiles = lookup(batches, shelves, place).repartition(
-        max(cores, math.ceil(n_visits / VISITS_PER_TASK)), *place, "batch"
-    )
+    # A tile is little data but much work, so the tasks are counted here and not by their bytes.
+    n_tasks = max(cores, math.ceil(n_visits / VISITS_PER_TASK))
+    tiles = lookup(batches, shelves, place).repartition(n_tasks, F.xxhash64(*place, "batch"))
     base, shipped = forest.base, forest.shipped
 
     def score(record_batches):

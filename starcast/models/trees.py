@@ -8,7 +8,7 @@ infinity, below every threshold.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,8 +57,14 @@ def as_values(vectors: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(flat.reshape(len(vectors), -1).T)
 
 
+def pack_block(number: int, values: np.ndarray, labels: np.ndarray) -> pa.Table:
+    """A block as one row of bytes, which passes between Spark and a task without conversion."""
+    label_bytes = labels.astype(np.float32).tobytes()
+    return pa.table({"block": [number], "values": [values.tobytes()], "labels": [label_bytes]})
+
+
 def unpack_blocks(
-    batches: Iterator[pa.RecordBatch]
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The number, values and labels of each packed block."""
     for batch in batches:

@@ -61,6 +61,12 @@ def test_single_round_stages_give_the_leaves_of_textbook_boosting(spark):
     assert predicted.to_numpy() == pytest.approx(labels - residuals)
 
 
+def test_pooled_blocks_choose_the_splits_when_there_are_few_rounds(trained):
+    forest = train_forest(trained[1], replace(QUICK, rounds=2))
+    assert forest.features.shape == (2, 4) and list(forest.features[:, 0]) == [0, 0]
+    assert set(forest.features.flat) <= {0, 1, 2, 3}
+
+
 def test_held_out_error_is_no_worse_than_that_of_spark_ml(spark, trained):
     rows, _, forest = trained
     held_out = sample(spark, 3000, seed=3)[0]
