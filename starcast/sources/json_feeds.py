@@ -43,16 +43,20 @@ class JsonFeed:
     required: Mapping[str, Reader]
     optional: Mapping[str, Reader]
 
+    @property
+    def readers(self) -> dict[str, Reader]:
+        """All fields but the id, required ones first."""
+        return {**self.required, **self.optional}
+
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the id, the typed fields and ``problem`` to each ``raw_line``.
 
         ``problem`` is 'malformed' unless the line is one complete standard JSON object, 'bad_id'
         unless its id is a non-empty string, and null for a line that can be loaded.
         """
-        readers = {**self.required, **self.optional}
-        names = list(readers)
-        values = (readers[name](F.col(f"record.{name}")).alias(name) for name in names)
-        return self._records(lines, names).select(*lines.columns, "problem", self.id_field, *values)
+        values = (read(F.col(f"record.{name}")).alias(name) for name, read in self.readers.items())
+        records = self._records(lines, list(self.readers))
+        return records.select(*lines.columns, "problem", self.id_field, *values)
 
     def validate(self, lines: DataFrame) -> DataFrame:
         """Add each line's first ``problem``, null if none, and the ``bad_fields`` that have it.

@@ -39,7 +39,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    # Joining the paths in the JVM fetches them in one call instead of several for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

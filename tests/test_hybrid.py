@@ -142,6 +142,8 @@ def test_fields_can_go_by_other_names(spark, data_folder):
     layout = Layout(fields={"tip_date": "date"})
     tips = input_files.read_json_table(spark, str(data_folder / "tip.json"), TIPS, layout)
     assert tips.first().tip_date == date(2019, 12, 22)
+    with pytest.raises(ValueError, match="tip_day"):
+        Layout(fields={"tip_day": "date"})
 
 
 def test_line_order_survives_splitting_and_several_files(spark, tmp_path):
