@@ -53,10 +53,10 @@ APPROXIMATE = Search(min_raters=200, min_requests=0, exact=False)
 
 @dataclass(frozen=True)
 class Requests:
-    """Stored ``rows`` of ``entity``, ``pivot``, the entity's ``mean`` and the pivot's ``n_raters``.
+    """Stored ``rows`` of ``entity`` and ``pivot``, with their ``mean`` and ``popularity``.
 
     Attributes:
-        n_candidates: the sum of ``n_raters``.
+        n_candidates: the sum of ``popularity``, which bounds the number of candidates.
         askers: rows naming every requesting entity, or None if these are so many that it is
             cheaper to compute the correlations of all entities.
     """
@@ -69,7 +69,7 @@ class Requests:
 def requests_for(pairs: DataFrame, index: RatingIndex) -> Requests:
     """The requests among ``pairs``."""
     known = index.encode(pairs.select(*PAIR)).where("entity IS NOT NULL AND pivot IS NOT NULL")
-    return _stored(known.select(*REQUEST, "mean", "n_raters").distinct(), index)
+    return _stored(known.select(*REQUEST, "mean", "popularity").distinct(), index)
 
 
 def candidates(requests: Requests, index: RatingIndex) -> DataFrame:
@@ -89,7 +89,7 @@ def top_neighbours(
         index = index.around(requests.rows)
     index = index.for_top(k)
     weights = correlations(index, requests.askers).drop("n_common")
-    crowded = _crowded_pivots(requests, search)
+    crowded = _crowded_pivots(requests, index, search)
     if crowded is None:
         return _best(_weigh_all(requests, index, weights), k)
     weights = materialize(weights)
@@ -140,23 +140,24 @@ def predict_sizes(
     return attach_ratings(pairs, index, weighted_ratings(neighbours, sizes))
 
 
-def _crowded_pivots(requests: Requests, search: Search) -> DataFrame | None:
-    """The pivots to search by shortlist, or None if that would not pay off."""
+def _crowded_pivots(requests: Requests, index: RatingIndex, search: Search) -> DataFrame | None:
+    """The pivots to search by shortlist with their ``n_raters``, or None if that would not pay off."""
     if requests.n_candidates <= search.min_candidates:
         return None
+    demand = requests.rows.groupBy("pivot").agg(F.expr("count(*) AS n_requests"))
+    supply = index.cells.where("eligible").groupBy("pivot").agg(F.expr("count(*) AS n_raters"))
     crowded, figures = materialize_and_measure(
-        requests.rows.where(f"n_raters > {search.min_raters}")
-        .groupBy("pivot")
-        .agg(F.expr("count(*) AS n_requests"), F.expr("sum(double(n_raters)) AS n_candidates"))
-        .where(f"n_requests > {search.min_requests}"),
-        n_candidates="coalesce(sum(n_candidates), 0)",
+        demand.join(supply, "pivot").where(
+            f"n_requests > {search.min_requests} AND n_raters > {search.min_raters}"
+        ),
+        n_candidates="coalesce(sum(double(n_requests) * n_raters), 0)",
     )
     return crowded if figures["n_candidates"] > search.min_candidates else None
 
 
 def _stored(requests: DataFrame, index: RatingIndex) -> Requests:
     rows, figures = materialize_and_measure(
-        requests, n_requests="count(*)", n_candidates="coalesce(sum(double(n_raters)), 0)"
+        requests, n_requests="count(*)", n_candidates="coalesce(sum(double(popularity)), 0)"
     )
     few = figures["n_requests"] < index.n_entities
     return Requests(rows, figures["n_candidates"], askers=rows if few else None)
@@ -192,9 +193,9 @@ def _settle(
     """The neighbours of those requests for crowded pivots that a shortlist decides."""
     partners = both_ways(weights)
     n_partners = partners.groupBy("entity").agg(F.expr("count(*) AS n_partners"))
-    asking = lookup(lookup(requests.rows, crowded, "pivot", "left_semi"), n_partners, "entity")
+    asking = lookup(lookup(requests.rows, crowded, "pivot", "inner"), n_partners, "entity")
     # For an entity with more partners than the pivot has raters, the full scan is the shorter one.
-    worthwhile = materialize(asking.where("coalesce(n_partners, 0) < n_raters"))
+    worthwhile = materialize(asking.where("coalesce(n_partners, 0) < popularity"))
     cells = lookup(index.cells.where("eligible"), crowded, "pivot", "left_semi")
     if not exact:
         return _best(shortlist(worthwhile, cells, partners, depth=k).where("stars IS NOT NULL"), k)

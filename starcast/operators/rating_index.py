@@ -39,10 +39,11 @@ class RatingIndex:
         entities: the id, its code ``entity``, ``mean``, ``n_pivots``, a ``digest`` of its ratings
             and its *anchor*: the most-rated of its pivots, with ``anchor_stars``. The codes sort
             as the ids do.
-        pivots: the id, its code ``pivot``, ``pivot_mean`` and ``n_raters``.
+        pivots: the id, its code ``pivot``, ``pivot_mean`` and ``popularity``, the number of its
+            ratings, which is at least that of its raters.
         cells: ``pivot``, ``entity`` and the current ``stars``, with the entity's mean and anchor,
             and whether it is ``eligible`` as a neighbour.
-        rater_pairs: the sum of the squares of ``n_raters``, which bounds a self-join of the cells.
+        rater_pairs: the sum of the squared popularities, which bounds a self-join of the cells.
         top: the most neighbours that a search of this index may keep, if it is limited.
     """
 
@@ -55,7 +56,7 @@ class RatingIndex:
     top: int | None = None
 
     def encode(self, pairs: DataFrame) -> DataFrame:
-        """Add the codes, means and ``n_raters`` of each pair's ids; null for unknown ids."""
+        """Add the codes, means and ``popularity`` of each pair's ids; null for unknown ids."""
         entities = self.entities.select(self.axis.entity, "entity", "mean")
         return lookup(lookup(pairs, entities, self.axis.entity), self.pivots, self.axis.pivot)
 
@@ -102,43 +103,43 @@ class RatingIndex:
 
 def index_ratings(ratings: DataFrame, axis: Axis = BY_USER) -> RatingIndex:
     """Build the index from rows of ``seq``, ``user_id``, ``business_id`` and ``stars``."""
+    rated = with_stars(ratings)
+    pivots, pivot_figures = materialize_and_measure(
+        rated.groupBy(axis.pivot)
+        .agg(F.expr("avg(stars) AS pivot_mean"), F.expr("count(*) AS popularity"))
+        .selectExpr("*", "monotonically_increasing_id() AS pivot"),
+        rater_pairs="coalesce(sum(pow(popularity, 2)), 0)",
+    )
     latest = materialize(
-        with_stars(ratings)
-        .groupBy(axis.entity, axis.pivot)
+        lookup(rated, pivots, axis.pivot)
+        .groupBy(axis.entity, "pivot", "popularity")
         .agg(
             F.expr("max_by(stars, seq) AS stars"),
             F.expr("sum(stars) AS total"),
             F.expr("count(*) AS n"),
         )
     )
-    pivots, pivot_figures = materialize_and_measure(
-        latest.groupBy(axis.pivot)
-        .agg(F.expr("sum(total) / sum(n) AS pivot_mean"), F.expr("count(*) AS n_raters"))
-        .selectExpr("*", "monotonically_increasing_id() AS pivot"),
-        rater_pairs="coalesce(sum(pow(n_raters, 2)), 0)",
-    )
-    coded = lookup(latest, pivots, axis.pivot)
     entities, entity_figures = materialize_and_measure(
-        _describe_entities(coded, axis), n_entities="count(*)"
+        _describe_entities(latest, axis), n_entities="count(*)"
     )
     cells = materialize(
-        lookup(coded, entities, axis.entity).select(
+        lookup(latest, entities, axis.entity).select(
             "pivot", "entity", "stars", "mean", "anchor", "anchor_stars"
         )
     ).withColumn("eligible", F.lit(True))
     return RatingIndex(axis, entities, pivots, cells, **entity_figures, **pivot_figures)
 
 
-def _describe_entities(coded: DataFrame, axis: Axis) -> DataFrame:
+def _describe_entities(latest: DataFrame, axis: Axis) -> DataFrame:
     # Two independent 64-bit hashes make it safe to take equal digests for equal ratings.
     halves = ", ".join(f"bit_xor(xxhash64({seed}, pivot, stars))" for seed in (1, 2))
     return (
-        coded.groupBy(axis.entity)
+        latest.groupBy(axis.entity)
         .agg(
             F.expr("sum(total) / sum(n) AS mean"),
             F.expr("count(*) AS n_pivots"),
             F.expr(f"struct({halves}) AS digest"),
-            F.expr("max(struct(n_raters, pivot, stars)) AS most_rated"),
+            F.expr("max(struct(popularity, pivot, stars)) AS most_rated"),
         )
         .orderBy(axis.entity)
         .selectExpr(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.operators import filtering, similarity
 from starcast.operators.filtering import APPROXIMATE, NEIGHBOURS, Requests, Search
@@ -43,7 +44,8 @@ def approx_cf_predict(
     """
     index = load_index(spark, data_dir)
     predicted = filtering.predict(unlabelled_pairs(spark, data_dir), index, k, search=search)
-    return lookup(predicted, index.pivots, "business_id").selectExpr(
+    raters = index.cells.groupBy("pivot").agg(F.expr("count(*) AS n_raters"))
+    return lookup(predicted, index.name_pivots(raters), "business_id").selectExpr(
         "seq", *PAIR, "coalesce(n_raters, 0) AS n_raters", "prediction"
     )
 
