@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.features import BUSINESS_FEATURES, FEATURES, USER_FEATURES, FeatureTables
+from starcast.operators.keyed import running_total
 from starcast.operators.ratings import with_stars
 from starcast.session import small_frame
 
@@ -125,26 +126,36 @@ def label_correlations(ratings: DataFrame, tables: FeatureTables) -> DataFrame:
 
 
 def feature_quantiles(
-    ratings: DataFrame,
-    tables: FeatureTables,
-    percents: Sequence[int] = PERCENTS,
-    rank_error: float = 0.0004,
+    ratings: DataFrame, tables: FeatureTables, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
-    """Percentiles of each feature from one pass with mergeable sketches of bounded size.
+    """Per feature and ``pct``, the least value at or below which that share of the rows lies.
 
-    Spark's sketch takes no weights, so this one statistic does stream through the whole matrix.
+    Most features take few distinct values, so counting these is exact and cheaper than quantile
+    sketches, which would see every row and be merged in a single task.
     """
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
-    sketches = ", ".join(
-        f"struct('{name}' AS feature, count({name}) AS n_values, "
-        f"approx_percentile({name}, array({fractions}), {round(1 / rank_error)}) AS found)"
-        for name in FEATURES
+    counts = (
+        _weighted_values(with_stars(ratings), tables)
+        .where("value IS NOT NULL")
+        .groupBy("feature", "value")
+        .agg(F.expr("sum(n) AS n"))
+    )
+    cumulative = running_total(counts, ["feature", "value"], F.col("n"), "reached")
+    spans = cumulative.groupBy("feature").agg(
+        F.expr("min(reached - n) AS start"), F.expr("sum(n) AS n_values")
+    )
+    firsts = ", ".join(
+        f"min(value) FILTER (WHERE 100 * (reached - start) >= {percent} * n_values)"
+        for percent in percents
+    )
+    found = (
+        cumulative.join(F.broadcast(spans), "feature")
+        .groupBy("feature", "n_values")
+        .agg(F.expr(f"array({firsts}) AS found"))
     )
     places = f"posexplode(array({', '.join(map(str, percents))})) AS (place, pct)"
     return (
-        tables.attach(with_stars(ratings))
-        .selectExpr(f"array({sketches}) AS sketches")
-        .selectExpr("inline(sketches)")
+        for_every_feature(found)
+        .fillna(0, ["n_values"])
         .selectExpr("*", places)
         .selectExpr("feature", "pct", "n_values", "found[place] AS quantile_value")
     )
