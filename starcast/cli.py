@@ -16,8 +16,8 @@ from starcast.operators.rating_index import BY_BUSINESS, BY_USER
 from starcast.plans import hybrid, modelling
 from starcast.session import build_session
 from starcast.sources.input_files import Layout, export_tables
-from starcast.sources.storage import materialize
 from starcast.sources.text_output import write_predictions
+from starcast.storage import materialize
 
 AXES = {"user": BY_USER, "business": BY_BUSINESS}
 

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from starcast.models.embeddings import Embeddings, offsets_and_residuals
 from starcast.operators.joins import lookup
-from starcast.sources.storage import materialize
+from starcast.storage import materialize
 
-# Added to a user's number of ratings when scaling the code, to shrink codes with little evidence.
-CODE_SHRINKAGE = 5
+# Keeps the codes of active users from saturating, and shrinks those with little evidence.
+CODE_DIVISOR = "sqrt(count(*) + 5)"
 # Added to the size of a gradient before it is normalised, so that steps fade near an optimum.
 STEP_DAMPING = 0.3
 INITIAL_SPREAD = 0.1
@@ -66,9 +66,8 @@ def fit_autoencoder(
 
 
 def _encode(cells: DataFrame, settings: AutoencoderSettings) -> DataFrame:
-    scale = f"1 / sqrt(count(*) + {CODE_SHRINKAGE})"
-    code = settings.each(f"tanh(sum(input * w#) * {scale}) AS h#")
-    return cells.groupBy("user_id").agg(F.expr(f"{scale} AS scale"), *map(F.expr, code))
+    code = settings.each(f"tanh(sum(input * w#) / {CODE_DIVISOR}) AS h#")
+    return cells.groupBy("user_id").agg(*map(F.expr, code))
 
 
 def _descend(
@@ -86,7 +85,7 @@ def _descend(
     error = f"if(hidden, 2 * ({' + '.join(each('h# * w#'))} - residual), 0) AS error"
     decoded = lookup(cells, _encode(cells, settings), "user_id").selectExpr("*", error)
     blame = decoded.groupBy("user_id").agg(
-        *map(F.expr, each("sum(error * w# * (1 - h# * h#) * scale) AS blame#"))
+        *map(F.expr, each(f"sum(error * w# * (1 - h# * h#)) / {CODE_DIVISOR} AS blame#"))
     )
     # A weight takes part in both the decoder and the encoder, which gives the two terms.
     slopes = each("sum(error * h# + input * blame#) AS slope#")

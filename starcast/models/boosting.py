@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from starcast.models import trees
 from starcast.models.trees import BoostingSettings
-from starcast.sources.storage import enable_checkpoints
+from starcast.storage import enable_checkpoints
 
 MAX_BLOCK_ROWS = 32_768
 MIN_BLOCK_ROWS = 256
@@ -92,7 +92,7 @@ class Forest:
 
         @F.arrow_udf("double")
         def boosted_trees(vectors: pa.Array) -> pa.Array:
-            return pa.array(base + trees.forest_output(trees.as_values(vectors), *shipped.value))
+            return pa.array(base + trees.forest_output(trees.as_values(vectors), shipped.value))
 
         return boosted_trees(vector)
 
@@ -152,7 +152,7 @@ def _residual_reader(base: float, parts: Sequence[Forest]) -> BlockReader:
 
     def read(batches):
         for block, values, labels in trees.unpack_blocks(batches):
-            fitted = sum(trees.forest_output(values, *part.value) for part in shipped)
+            fitted = sum(trees.forest_output(values, part.value) for part in shipped)
             yield block, values, labels - (base + fitted)
 
     return read
@@ -261,7 +261,7 @@ def learning_curve(forest: Forest, blocks: Blocks) -> DataFrame:
         totals = np.zeros(n_rounds)
         for _, values, labels in trees.unpack_blocks(batches):
             residuals = labels - base
-            for tree, output in enumerate(trees.tree_outputs(values, *shipped.value)):
+            for tree, output in enumerate(trees.tree_outputs(values, shipped.value)):
                 residuals -= output
                 totals[tree] += np.square(residuals).sum()
         yield pa.record_batch({"iter": np.arange(n_rounds, dtype=np.int32), "squared": totals})
@@ -288,10 +288,10 @@ def scrambled_errors(forest: Forest, blocks: Blocks, seed: int) -> DataFrame:
             growth = np.zeros(len(values))
             for feature in range(len(values)):
                 asking = (shipped.value[0] == feature).any(axis=1)
-                part = [array[asking] for array in shipped.value]
+                part = tuple(array[asking] for array in shipped.value)
                 mixed = values.copy()
                 mixed[feature] = random.permutation(values[feature])
-                shift = trees.forest_output(values, *part) - trees.forest_output(mixed, *part)
+                shift = trees.forest_output(values, part) - trees.forest_output(mixed, part)
                 growth[feature] = (shift * (2 * residuals + shift)).sum()
             yield pa.record_batch(
                 {

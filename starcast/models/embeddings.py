@@ -11,8 +11,8 @@ from starcast.models.offsets import Offsets, fit_offsets
 from starcast.operators.joins import lookup
 from starcast.operators.ratings import current_ratings
 from starcast.session import in_parallel
-from starcast.sources.storage import materialize
 from starcast.sources.stored_table import StoredTable
+from starcast.storage import materialize
 
 # Vectors are fitted to what the offsets leave over, so these need not be solved to the last digit.
 ROUGH_OFFSETS = 0.5

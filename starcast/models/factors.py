@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from starcast.models.embeddings import Embeddings, offsets_and_residuals
 from starcast.operators.joins import lookup
 from starcast.operators.keyed import running_total
+from starcast.schema import PAIR
 from starcast.session import in_parallel
-from starcast.sources.storage import enable_checkpoints, materialize, materialize_and_measure
-from starcast.sources.tables import PAIR
+from starcast.storage import enable_checkpoints, materialize, materialize_and_measure
 
 RATINGS_PER_STAND_IN = 100_000
 RATINGS_PER_BLOCK = 2_000_000

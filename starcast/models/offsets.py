@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from starcast.functions.weights import DEFAULT_RATING
 from starcast.operators.joins import lookup
 from starcast.operators.ratings import with_stars
-from starcast.sources.storage import materialize, materialize_and_measure
-from starcast.sources.tables import PAIR
+from starcast.schema import PAIR
+from starcast.storage import materialize, materialize_and_measure
 
 OFFSET_PENALTY = 5.0
 

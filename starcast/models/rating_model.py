@@ -16,8 +16,8 @@ from starcast.operators.feature_statistics import feature_ranges
 from starcast.operators.features import FEATURES, FeatureTables
 from starcast.operators.ratings import with_stars
 from starcast.operators.scaling import Scaler
+from starcast.schema import PAIR
 from starcast.sources.stored_table import StoredTable
-from starcast.sources.tables import PAIR
 
 DEFAULT_SETTINGS = BoostingSettings()
 

@@ -26,8 +26,8 @@ from starcast.operators.features import FEATURES, USER_FEATURES, FeatureTables
 from starcast.operators.joins import lookup
 from starcast.operators.keyed import last_per_key, running_total, top_per_key
 from starcast.operators.ratings import with_stars
-from starcast.sources.storage import materialize, materialize_and_measure
-from starcast.sources.tables import PAIR
+from starcast.schema import PAIR
+from starcast.storage import materialize, materialize_and_measure
 
 # Few, strongly penalised trees rank as well as many deep ones, and their ceilings are much tighter.
 RANKING_SETTINGS = BoostingSettings(
@@ -182,7 +182,7 @@ def _score_visits(
                 user_ids, user_vectors, seen_ids = users.values.flatten()
                 business_ids, business_vectors = businesses.values.flatten()
                 scores = base + trees.grid_output(
-                    trees.as_values(user_vectors), trees.as_values(business_vectors), *shipped.value
+                    trees.as_values(user_vectors), trees.as_values(business_vectors), shipped.value
                 )
                 scores[
                     seen_ids.value_parent_indices().to_numpy(),

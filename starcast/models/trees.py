@@ -21,6 +21,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Keeps empty leaves at 0 when the L2 penalty is switched off.
 MIN_PENALTY = 1e-9
 
+# The split features, thresholds and leaf values of a forest, each with one row per tree.
+TreeArrays = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -83,33 +86,35 @@ def leaf_numbers(values: np.ndarray, features: np.ndarray, thresholds: np.ndarra
     return leaf.astype(np.intp)
 
 
-def tree_outputs(values, features, thresholds, leaves) -> Iterator[np.ndarray]:
+def tree_outputs(values: np.ndarray, forest: TreeArrays) -> Iterator[np.ndarray]:
     """What each tree in turn adds to each row."""
-    for tree_features, tree_thresholds, tree_leaves in zip(features, thresholds, leaves):
-        yield tree_leaves.take(leaf_numbers(values, tree_features, tree_thresholds))
+    for features, thresholds, leaves in zip(*forest):
+        yield leaves.take(leaf_numbers(values, features, thresholds))
 
 
-def forest_output(values, features, thresholds, leaves) -> np.ndarray:
+def forest_output(values: np.ndarray, forest: TreeArrays) -> np.ndarray:
     """What all trees together add to each row."""
     total = np.zeros(values.shape[1])
-    for output in tree_outputs(values, features, thresholds, leaves):
+    for output in tree_outputs(values, forest):
         total += output
     return total
 
 
-def grid_output(row_values, column_values, features, thresholds, leaves) -> np.ndarray:
+def grid_output(rows: np.ndarray, columns: np.ndarray, forest: TreeArrays) -> np.ndarray:
     """``forest_output`` for every row with every column, where each lacks the other's features.
 
     A missing value answers "no", so the two sides' leaf numbers add up to that of the pair.
     """
-    total = np.zeros((row_values.shape[1], column_values.shape[1]))
-    for *splits, tree_leaves in zip(features, thresholds, leaves):
-        kinds, kind_of_row = np.unique(leaf_numbers(row_values, *splits), return_inverse=True)
-        total += tree_leaves[kinds[:, None] + leaf_numbers(column_values, *splits)][kind_of_row]
+    total = np.zeros((rows.shape[1], columns.shape[1]))
+    for *splits, leaves in zip(*forest):
+        kinds, kind_of_row = np.unique(leaf_numbers(rows, *splits), return_inverse=True)
+        total += leaves[kinds[:, None] + leaf_numbers(columns, *splits)][kind_of_row]
     return total
 
 
-def leaf_totals(leaf, residuals, drawn, depth: int) -> np.ndarray:
+def leaf_totals(
+    leaf: np.ndarray, residuals: np.ndarray, drawn: np.ndarray, depth: int
+) -> np.ndarray:
     """Two rows: the sum of the residuals and the number of the drawn rows in each leaf."""
     return np.stack([np.bincount(leaf, part, 1 << depth) for part in (residuals * drawn, drawn)])
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starcast.functions.business import checkin_total
 from starcast.functions.text import AS_OF, days_since
 from starcast.operators.keyed import last_per_key, side_by_side
-from starcast.sources.tables import VOTES
+from starcast.schema import VOTES
 
 REVIEW_FEATURES = ("review_useful", "review_funny", "review_cool", "review_age_days")
 VISIT_FEATURES = ("checkin_total", "tip_count", "tip_age_days", "photo_count")

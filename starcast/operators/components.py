@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup
 from starcast.operators.ratings import with_stars
-from starcast.sources.storage import materialize, materialize_and_measure
+from starcast.storage import materialize, materialize_and_measure
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:

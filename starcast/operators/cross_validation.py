@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starcast.operators.filtering import NEIGHBOURS, predict
 from starcast.operators.rating_index import BY_USER, Axis, index_ratings
 from starcast.operators.ratings import current_ratings
-from starcast.sources.storage import materialize
-from starcast.sources.tables import PAIR
+from starcast.schema import PAIR
+from starcast.storage import materialize
 
 
 def cross_validate(

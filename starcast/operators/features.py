@@ -17,9 +17,9 @@ from starcast.operators import activity
 from starcast.operators.activity import REVIEW_FEATURES, VISIT_FEATURES
 from starcast.operators.joins import lookup
 from starcast.operators.keyed import last_per_key, side_by_side
+from starcast.schema import COMPLIMENTS, USER_FIGURES, Metadata
 from starcast.session import in_parallel
-from starcast.sources.storage import materialize
-from starcast.sources.tables import COMPLIMENTS, USER_FIGURES, Metadata
+from starcast.storage import materialize
 
 PROFILE_FEATURES = (
     "business_review_count",

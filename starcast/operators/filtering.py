@@ -21,8 +21,8 @@ from starcast.operators.rating_index import RatingIndex
 from starcast.operators.ratings import fallback_rating
 from starcast.operators.shortlist import shortlist
 from starcast.operators.similarity import UNORDERED_PAIR, both_ways, correlations
-from starcast.sources.storage import materialize, materialize_and_measure
-from starcast.sources.tables import PAIR
+from starcast.schema import PAIR
+from starcast.storage import materialize, materialize_and_measure
 
 # The number of neighbours behind a prediction.
 NEIGHBOURS = 10
@@ -141,7 +141,7 @@ def predict_sizes(
 
 
 def _crowded_pivots(requests: Requests, index: RatingIndex, search: Search) -> DataFrame | None:
-    """The pivots to search by shortlist with their ``n_raters``, or None if that would not pay off."""
+    """The pivots to search by shortlist and their ``n_raters``; None if that would not pay off."""
     if requests.n_candidates <= search.min_candidates:
         return None
     demand = requests.rows.groupBy("pivot").agg(F.expr("count(*) AS n_requests"))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.sources.storage import materialize, materialize_and_measure
+from starcast.storage import materialize, materialize_and_measure
 
 # The number of joined rows that one task should produce.
 TILE_PAIRS = 1_000_000

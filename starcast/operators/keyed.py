@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.session import small_frame
-from starcast.sources.storage import materialize
+from starcast.storage import materialize
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: str = "seq") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starcast.operators.joins import SMALL_JOIN, lookup
 from starcast.operators.keyed import top_per_key
 from starcast.operators.ratings import with_stars
-from starcast.sources.storage import materialize, materialize_and_measure
+from starcast.storage import materialize, materialize_and_measure
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.weights import DEFAULT_RATING
 from starcast.operators.joins import lookup
-from starcast.sources.tables import PAIR
+from starcast.schema import PAIR
 
 
 def with_stars(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starcast.functions.weights import mean_gap_weight
 from starcast.operators.joins import lookup, tiled_join
 from starcast.operators.keyed import running_total, stack, top_per_key
-from starcast.sources.storage import materialize
+from starcast.storage import materialize
 
 
 def shortlist(requests: DataFrame, cells: DataFrame, partners: DataFrame, depth: int) -> DataFrame:

@@ -12,9 +12,10 @@ from starcast.operators.features import FeatureTables
 from starcast.operators.ratings import with_stars
 from starcast.operators.scaling import Scaler
 from starcast.plans.filtering import unlabelled_pairs
-from starcast.sources.storage import new_folder
+from starcast.schema import PAIR
 from starcast.sources.stored_table import StoredTable
-from starcast.sources.tables import PAIR, read_metadata, read_table
+from starcast.sources.tables import read_metadata, read_table
+from starcast.storage import new_folder
 
 
 def load_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> FeatureTables:

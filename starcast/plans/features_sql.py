@@ -3,7 +3,7 @@
 from starcast.operators.features import FEATURES
 from starcast.plans.ratings_sql import RATED
 from starcast.plans.text_sql import age, decimal, last
-from starcast.sources.tables import COMPLIMENTS, USER_FIGURES
+from starcast.schema import COMPLIMENTS, USER_FIGURES
 
 USER_FEATURES = f"""
 SELECT user_id, {", ".join(f"{name}::DOUBLE AS user_{name}" for name in USER_FIGURES)},

@@ -9,9 +9,10 @@ from starcast.operators import filtering, similarity
 from starcast.operators.filtering import APPROXIMATE, NEIGHBOURS, Requests, Search
 from starcast.operators.joins import lookup
 from starcast.operators.rating_index import BY_BUSINESS, BY_USER, Axis, RatingIndex, index_ratings
-from starcast.sources.storage import materialize, new_folder
-from starcast.sources.tables import PAIR, read_table
+from starcast.schema import PAIR
+from starcast.sources.tables import read_table
 from starcast.sources.text_output import read_predictions, write_predictions
+from starcast.storage import materialize, new_folder
 
 
 def load_index(spark: SparkSession, data_dir: str, axis: Axis = BY_USER) -> RatingIndex:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.business import checkin_total, price_text
 from starcast.operators.keyed import stack
+from starcast.schema import PAIR, VOTES
 from starcast.session import in_parallel
 from starcast.sources import input_files
 from starcast.sources.csv_feeds import PAIRS, RATINGS, CsvFeed
@@ -24,9 +25,9 @@ from starcast.sources.json_feeds import (
     USERS,
     JsonFeed,
 )
-from starcast.sources.storage import materialize, new_folder, scratch_path
 from starcast.sources.stored_table import StoredTable
-from starcast.sources.tables import PAIR, VOTES, read_table
+from starcast.sources.tables import read_table
+from starcast.storage import materialize, new_folder, scratch_path
 
 
 def load_delivery(

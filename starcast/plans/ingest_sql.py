@@ -1,7 +1,7 @@
 """What the ingest jobs must return, in DuckDB SQL."""
 
 from starcast.plans.text_sql import day, decimal
-from starcast.sources.tables import USER_NUMBERS, VOTES
+from starcast.schema import USER_NUMBERS, VOTES
 
 _BUSINESS_NUMBERS = ("review_count", "stars", "is_open")
 _INTEGERS = "('BIGINT', 'UBIGINT')"

@@ -19,14 +19,15 @@ from starcast.operators.rating_index import BY_BUSINESS, index_ratings
 from starcast.operators.ratings import append_ratings, current_ratings
 from starcast.plans.ingest import load_delivery
 from starcast.plans.similarity import BUSINESS_PAIR, business_matrix
+from starcast.schema import PAIR, USER_NUMBERS
 from starcast.session import together
 from starcast.sources.csv_feeds import PAIRS, RATINGS
 from starcast.sources.json_feeds import ACTIVITY_FEEDS, BUSINESSES, USERS
 from starcast.sources.merged_table import MergedTable
-from starcast.sources.storage import materialize, new_folder
 from starcast.sources.stored_table import StoredTable
-from starcast.sources.tables import PAIR, USER_NUMBERS, read_table
+from starcast.sources.tables import read_table
 from starcast.sources.text_output import write_predictions
+from starcast.storage import materialize, new_folder
 
 # A correlation that moves by no more than this has not changed.
 WEIGHT_TOLERANCE = 1e-9

@@ -6,7 +6,7 @@ from starcast.plans.filtering_sql import scored_pairs
 from starcast.plans.ratings_sql import CURRENT, RATED
 from starcast.plans.similarity_sql import BUSINESS_PEARSON_MATRIX, correlated
 from starcast.plans.text_sql import day, decimal, last
-from starcast.sources.tables import USER_NUMBERS
+from starcast.schema import USER_NUMBERS
 
 _PAIR = "user_id, business_id"
 _NEW_RATINGS, _NEW_PAIRS = (

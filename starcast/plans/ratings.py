@@ -4,47 +4,53 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.operators import ratings as history
 from starcast.operators.components import rating_components
+from starcast.operators.ratings import (
+    cold_starts,
+    current_ratings,
+    linked_ids,
+    mean_ratings,
+    rating_vectors,
+)
 from starcast.sources.tables import read_table
 
 
 def current_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last stars that each user gave each business, and how often they rated it."""
-    return history.current_ratings(read_table(spark, data_dir, "ratings"))
+    return current_ratings(read_table(spark, data_dir, "ratings"))
 
 
 def user_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ratings each user gave and their mean, which shows how generous the user is."""
-    return history.mean_ratings(read_table(spark, data_dir, "ratings"), "user_id")
+    return mean_ratings(read_table(spark, data_dir, "ratings"), "user_id")
 
 
 def business_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ratings each business got and their mean, the prediction for a new user."""
-    return history.mean_ratings(read_table(spark, data_dir, "ratings"), "business_id")
+    return mean_ratings(read_table(spark, data_dir, "ratings"), "business_id")
 
 
 def user_rating_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's row of the rating matrix, as sorted businesses and the stars for each."""
-    return history.rating_vectors(read_table(spark, data_dir, "ratings"))
+    return rating_vectors(read_table(spark, data_dir, "ratings"))
 
 
 def user_business_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted set of businesses that each user rated, for example to hide them in a feed."""
     ratings = read_table(spark, data_dir, "ratings")
-    return history.linked_ids(ratings, "user_id", "business_id", size="n_businesses")
+    return linked_ids(ratings, "user_id", "business_id", size="n_businesses")
 
 
 def business_rater_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted set of users who rated each business, the pool that neighbours come from."""
     ratings = read_table(spark, data_dir, "ratings")
-    return history.linked_ids(ratings, "business_id", "user_id", size="n_raters")
+    return linked_ids(ratings, "business_id", "user_id", size="n_raters")
 
 
 def cold_start_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pairs name a user or business without ratings, and what filtering gives them."""
     pairs = read_table(spark, data_dir, "score_pairs").drop("stars")
-    return history.cold_starts(pairs, read_table(spark, data_dir, "ratings"))
+    return cold_starts(pairs, read_table(spark, data_dir, "ratings"))
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:

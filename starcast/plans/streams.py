@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starcast import storage
 from starcast.functions.text import AS_OF
 from starcast.models.hybrid import DEFAULT_HYBRID, HybridSettings
 from starcast.models.rating_model import RatingModel
@@ -24,12 +25,12 @@ from starcast.operators.keyed import stack
 from starcast.operators.ratings import current_ratings
 from starcast.plans.filtering import load_index, unlabelled_pairs
 from starcast.plans.modelling import load_training_set
+from starcast.schema import PAIR, VOTES
 from starcast.session import together
-from starcast.sources import storage
 from starcast.sources.ingest import Landing
 from starcast.sources.json_feeds import JSON_FEEDS
 from starcast.sources.stored_table import StoredTable
-from starcast.sources.tables import PAIR, VOTES, read_table
+from starcast.sources.tables import read_table
 from starcast.streaming import jobs
 from starcast.streaming.aggregates import REVIEW_IDENTITY, monthly_reviews, visit_features
 from starcast.streaming.replay import Replay

@@ -27,6 +27,16 @@ def drop_header_lines(lines: DataFrame, openings: DataFrame | None = None) -> Da
     return lookup(lines, headers, "file_name").where("raw_line <> header").select(lines.columns)
 
 
+def split_fields(lines: DataFrame, openings: DataFrame | None = None) -> DataFrame:
+    """Drop the headers, and add each other line's ``fields`` and the first two of them as ids."""
+    return drop_header_lines(lines, openings).selectExpr(
+        "*",
+        "split(raw_line, ',') AS fields",
+        "get(fields, 0) AS user_id",
+        "get(fields, 1) AS business_id",
+    )
+
+
 @dataclass(frozen=True)
 class CsvFeed:
     """A feed of ``user,business,stars`` lines; without ``needs_stars`` the ids are enough."""
@@ -34,19 +44,12 @@ class CsvFeed:
     name: str
     needs_stars: bool
 
-    def parse(self, lines: DataFrame, openings: DataFrame | None = None) -> DataFrame:
+    def parse(self, lines: DataFrame) -> DataFrame:
         """Drop the headers, and add the typed fields and ``problem`` to each other ``raw_line``.
 
         ``problem`` is the first of 'field_count', 'empty_id' and 'bad_stars' that applies, or null.
         """
-        split = drop_header_lines(lines, openings).selectExpr("*", "split(raw_line, ',') AS fields")
-        typed = split.withColumns(
-            {
-                "user_id": F.expr("get(fields, 0)"),
-                "business_id": F.expr("get(fields, 1)"),
-                "stars": plain_decimal(F.expr("get(fields, 2)")),
-            }
-        )
+        typed = split_fields(lines).withColumn("stars", plain_decimal(F.expr("get(fields, 2)")))
         wrong_count = "size(fields) <> 3" if self.needs_stars else "size(fields) < 2"
         problem = f"""CASE WHEN {wrong_count} THEN 'field_count'
                            WHEN user_id = '' OR business_id = '' THEN 'empty_id'

@@ -12,8 +12,8 @@ from starcast.operators.keyed import stack
 from starcast.session import in_parallel
 from starcast.sources.csv_feeds import CsvFeed
 from starcast.sources.json_feeds import JsonFeed
-from starcast.sources.storage import materialize, scratch_scope
 from starcast.sources.stored_table import StoredTable, content_label
+from starcast.storage import materialize, scratch_scope
 
 Feed = CsvFeed | JsonFeed
 

@@ -22,7 +22,7 @@ from starcast.functions.json_values import (
     json_text_list,
     json_text_map,
 )
-from starcast.sources.tables import USER_NUMBERS, VOTES
+from starcast.schema import USER_NUMBERS, VOTES
 
 Reader = Callable[[Column], Column]
 

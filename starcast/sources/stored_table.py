@@ -15,8 +15,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast import storage
 from starcast.operators.keyed import last_per_key
-from starcast.sources import storage
 
 # Upserts are folded into a new full copy when this many have piled up.
 MAX_PENDING_UPSERTS = 16

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.sources.storage import list_names
+from starcast import storage
 
 # The first line of a predictions file. Unlike the rows, it has a space after each comma.
 PREDICTIONS_HEADER = "user_id, business_id, prediction"
@@ -17,6 +17,9 @@ PREDICTIONS_HEADER = "user_id, business_id, prediction"
 # Part files are numbered with five digits, so only this many sort by name.
 MAX_ORDERED_FILES = 100_000
 
+# Spark and Hadoop skip names that start with an underscore when they read a folder.
+EARLIER_OUTPUTS = "_earlier"
+
 
 def in_order(rows: DataFrame, column: str) -> DataFrame:
     """Sort ``rows`` across partitions, of which there are few enough to sort by file name."""
@@ -28,18 +31,12 @@ def in_order(rows: DataFrame, column: str) -> DataFrame:
 
 
 def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:
-    """Write unquoted, untrimmed fields under a header, replacing an earlier output.
-
-    A path that holds anything other than Spark's part files is refused, so that a mistyped
-    argument cannot cost anyone their data.
-    """
-    for name in list_names(rows.sparkSession, path):
-        if not name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")):
-            raise FileExistsError(f"{path} holds {name}, which is no earlier output of this job")
+    """Write unquoted, untrimmed fields under a header, in place of an earlier output."""
+    _retire_earlier_output(rows.sparkSession, path)
     # With the default comment character, the writer would quote a line that starts with "#".
     rows.write.options(maxRecordsPerFile=0, comment="\0").csv(
         path,
-        mode="overwrite",
+        mode="append",
         sep=separator,
         header=True,
         quote="",
@@ -62,9 +59,25 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
         path, "user_id string, business_id string, prediction string", quote="", mode="FAILFAST"
     )
     rows = fields.where(F.concat_ws(",", *fields.columns) != PREDICTIONS_HEADER)
-    return rows.withColumn("prediction", F.col("prediction").cast("double"))
+    return rows.withColumn("prediction", F.col("prediction").cast("double")).fillna("")
 
 
 def write_curve(curve: DataFrame, path: str) -> None:
     """Publish a learning curve as tab-separated ``iter`` and ``RMSE``."""
     write_delimited(in_order(curve, "iter").selectExpr("iter", "rmse AS RMSE"), path, "\t")
+
+
+def _retire_earlier_output(spark: SparkSession, path: str) -> None:
+    """Keep the files of an earlier run in a subfolder, where readers do not look.
+
+    A path that holds anything else is refused, as it is probably a mistyped argument.
+    """
+    earlier = [name for name in storage.list_names(spark, path) if name != EARLIER_OUTPUTS]
+    for name in earlier:
+        if not name.startswith(("part-", "_SUCCESS", "_temporary")):
+            raise FileExistsError(f"{path} holds {name}, which is no earlier output of this job")
+    if earlier:
+        archive = f"{path}/{EARLIER_OUTPUTS}"
+        version = len(storage.list_names(spark, archive))
+        for name in earlier:
+            storage.move(spark, f"{path}/{name}", f"{archive}/{version}/{name}")

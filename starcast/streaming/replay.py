@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starcast import storage
 from starcast.session import in_parallel
-from starcast.sources import storage
 
 
 class Replay:

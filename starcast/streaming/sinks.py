@@ -14,8 +14,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starcast.sources.storage import scratch_scope
 from starcast.sources.stored_table import StoredTable
+from starcast.storage import scratch_scope
 
 Trigger = Mapping[str, object]
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 import json
 import random
 
-from starcast.sources.tables import USER_NUMBERS, VOTES
+from starcast.schema import USER_NUMBERS, VOTES
 
-USERS = ["-lead", "Ab", "aB", "ab", "_x", "é", "shared", *(f"u{n:02d}" for n in range(28))]
-BUSINESSES = ["hot", "-dash", "Cd", "cD", "shared", *(f"b{n:02d}" for n in range(16))]
+USERS = ["", "-lead", "Ab", "aB", "ab", "_x", "é", "shared", *(f"u{n:02d}" for n in range(28))]
+BUSINESSES = ["hot", "", "-dash", "Cd", "cD", "shared", *(f"b{n:02d}" for n in range(16))]
 DATES = [
     *("2016-01-05", "2016-1-5", "2019-01-01", "2019-1-2", "2019-12-31", "2020-01-01", "2020-02-29"),
     *(None, "", "2017-02-30", "03/04/2016", "2019-06-01 12:30:00", "0000-01-01", "2016", "2016-01"),
@@ -65,6 +65,7 @@ def awkward_tables() -> dict[str, list[dict]]:
             *(rated("fives", business, 5.0) for business in BUSINESSES[:6]),
             *(rated(f"isle{user}", f"cove{place}", 4.0) for user in "12" for place in "12"),
             *[rated("hermit", "hut", 2.0)] * 3,
+            rated("stingy", "b00", 0.0001),
             rated("starless", "unrated", None),
         ],
         "score_pairs": [

@@ -17,8 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starcast.models.trees import BoostingSettings
+from starcast.schema import SCHEMAS
 from starcast.session import small_frame
-from starcast.sources.tables import SCHEMAS, table_path
+from starcast.sources.tables import table_path
 
 # For tests of plumbing. Tests of the model's accuracy use its default settings.
 FEW_TREES = BoostingSettings(rounds=24, depth=3, learning_rate=0.15)

@@ -108,6 +108,12 @@ def test_the_most_correlated_feature_is_among_the_most_important(spark, medium_t
     assert ranked.importance_rank[strongest] <= 2 and ranked.rmse_increase[strongest] > 0.1
 
 
+def test_a_feature_that_is_always_null_has_no_importance(spark, awkward_tables):
+    ranked = modelling.feature_importance(spark, awkward_tables, FEW_TREES).toPandas()
+    assert sorted(ranked.importance_rank) == list(range(1, 33))
+    assert ranked.set_index("feature").rmse_increase["compliment_cute"] == 0
+
+
 def test_leaving_out_the_profiles_costs_the_most(spark, medium_tables):
     report = modelling.feature_source_ablation(spark, medium_tables).toPandas()
     report = report.set_index("left_out")
@@ -175,6 +181,11 @@ def test_factors_predict_warm_pairs_and_fall_back_for_cold_ones(spark, medium_ta
     assert stored.users.count() == len(sql_frame(ratings_sql.USER_MEAN_RATING, medium_tables))
 
 
+def test_factors_cover_awkward_pairs(spark, awkward_tables):
+    predicted = modelling.factor_model_predict(spark, awkward_tables).toPandas()
+    assert_sound_predictions(predicted, awkward_tables)
+
+
 @pytest.mark.parametrize(
     "fit",
     [
@@ -196,6 +207,16 @@ def test_vectors_find_tastes_that_offsets_cannot(spark, fit):
     assert predicted.select(F.expr("sqrt(avg(pow(stars - prediction, 2)))")).first()[0] < 0.5
 
 
+def test_the_autoencoder_improves_on_offsets_and_neighbours(spark, medium_tables):
+    errors = modelling.rating_only_comparison(spark, medium_tables).toPandas()
+    rmse = errors.set_index("predictor").rmse
+    known = sql_frame(ratings_sql.COLD_START_RATINGS, medium_tables)
+    labelled = sql_frame("FROM score_pairs WHERE stars IS NOT NULL", medium_tables)
+    n_warm = known.seq[known.user_known & known.business_known].isin(labelled.seq).sum()
+    assert set(errors.n_labelled) == {n_warm}
+    assert max(rmse["autoencoder"], rmse["factors"]) < rmse["offsets"] < rmse["cf_user"]
+
+
 def test_every_rated_id_gets_a_finite_embedding(spark, awkward_tables):
     rows = modelling.autoencoder_rating_embeddings(spark, awkward_tables).toPandas()
     rated = sql_frame("FROM ratings WHERE stars IS NOT NULL", awkward_tables)

@@ -6,13 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from starcast import storage
 from starcast.models.boosting import MAX_BLOCK_ROWS, count_blocks
 from starcast.operators.joins import lookup, tiled_join
 from starcast.operators.keyed import running_total, top_per_key
 from starcast.operators.rating_index import index_ratings
 from starcast.operators.similarity import overlaps
 from starcast.plans import features, filtering, similarity
-from starcast.sources import storage
 from tests.support import executed_plan, session_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}

@@ -5,16 +5,17 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starcast import storage
 from starcast.models.hybrid import HybridSettings
 from starcast.operators import filtering
 from starcast.operators.ratings import current_ratings
 from starcast.plans import filtering_sql, ratings_sql, streams, streams_sql
 from starcast.plans.filtering import load_index, unlabelled_pairs
-from starcast.sources import storage
+from starcast.schema import PAIR
 from starcast.sources.ingest import Landing
 from starcast.sources.json_feeds import JSON_FEEDS
 from starcast.sources.stored_table import StoredTable
-from starcast.sources.tables import PAIR, read_table
+from starcast.sources.tables import read_table
 from starcast.streaming import jobs
 from starcast.streaming.replay import Replay
 from starcast.streaming.sinks import STATE_SETTINGS, keep_current
