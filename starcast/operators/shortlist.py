@@ -36,7 +36,8 @@ def shortlist(requests: DataFrame, cells: DataFrame, partners: DataFrame, depth:
         ["neighbour", "pivot"],
         "inner",
     )
-    marks = partners.selectExpr("entity", "neighbour", "true AS correlated")
+    # Pairs of codes compress so well that Spark would take millions of them for a small table.
+    marks = partners.selectExpr("entity", "neighbour", "true AS correlated").hint("merge")
     uncorrelated = (
         lookup(_nearest_by_mean(requests, cells, depth), marks, ["entity", "neighbour"])
         .where("correlated IS NULL OR stars IS NULL")

@@ -118,7 +118,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them as read from there."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    # Dictionary encoding could make millions of rows look small enough to broadcast.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
