@@ -31,6 +31,9 @@ VISITS_OR_ZERO = (
 TIME_SLOT = r"\A(Mon|Tue|Wed|Thu|Fri|Sat|Sun)-(1?[0-9]|2[0-3])\z"
 RECENT_DAYS = 365
 
+# Stored state counts ages to this day, so that one state serves any ``as_of``.
+STATE_DAY = date(1970, 1, 1)
+
 
 def review_totals(reviews: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """``n_reviews``, and the sum and number of the values behind each review feature."""
@@ -72,13 +75,13 @@ def photo_counts(photos: DataFrame) -> DataFrame:
 
 
 def activity_state(
-    reviews: DataFrame, checkins: DataFrame, tips: DataFrame, photos: DataFrame, as_of: date = AS_OF
+    reviews: DataFrame, checkins: DataFrame, tips: DataFrame, photos: DataFrame
 ) -> DataFrame:
     """One row per business that holds enough to add later records without the earlier ones."""
     summaries = [
-        review_totals(reviews, as_of),
+        review_totals(reviews, STATE_DAY),
         checkin_totals(checkins),
-        tip_stats(tips, as_of),
+        tip_stats(tips, STATE_DAY),
         photo_counts(photos),
     ]
     return side_by_side("business_id", summaries)
@@ -99,9 +102,16 @@ def advance_state(stored: DataFrame, later: DataFrame) -> DataFrame:
     return joined.selectExpr(*(f"{merged(name)} AS {name}" for name in stored.columns))
 
 
-def activity_features(state: DataFrame) -> DataFrame:
-    """The eight review, check-in, tip and photo features that a state implies."""
-    return state.selectExpr("business_id", *REVIEW_MEANS, *VISITS_OR_ZERO)
+def activity_features(state: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """The eight review, check-in, tip and photo features that a state implies on ``as_of``."""
+    days = (as_of - STATE_DAY).days
+    aged = state.withColumns(
+        {
+            "review_age_days_sum": F.expr(f"review_age_days_sum + review_age_days_n * {days}"),
+            "tip_age_days": F.col("tip_age_days") + days,
+        }
+    )
+    return aged.selectExpr("business_id", *REVIEW_MEANS, *VISITS_OR_ZERO)
 
 
 def visit_patterns(checkins: DataFrame, tips: DataFrame, as_of: date = AS_OF) -> DataFrame:

@@ -79,14 +79,14 @@ def refresh_activity_features(
 ) -> DataFrame:
     """Update the review, check-in, tip and photo features from stored totals and a delivery."""
     output = output or new_folder(spark, "activity")
-    state = StoredTable(spark, f"{output}/activity_as_of_{as_of}", ["business_id"])
+    state = StoredTable(spark, f"{output}/activity", ["business_id"])
     if not state.exists():
         history = (read_table(spark, data_dir, feed.table) for feed in ACTIVITY_FEEDS)
-        state.replace(activity.activity_state(*history, as_of))
+        state.replace(activity.activity_state(*history))
     delivery = load_delivery(spark, data_dir, ACTIVITY_FEEDS, f"{output}/landing")
-    delivered = activity.activity_state(*map(delivery.accepted, ACTIVITY_FEEDS), as_of)
+    delivered = activity.activity_state(*map(delivery.accepted, ACTIVITY_FEEDS))
     state.add(activity.advance_state(state.read(), delivered), delivery.label)
-    return activity.activity_features(state.read())
+    return activity.activity_features(state.read(), as_of)
 
 
 def refresh_business_similarity(

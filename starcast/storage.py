@@ -1,8 +1,8 @@
 """The cluster's shared folder, and the intermediate tables that jobs write into it.
 
 Results that a job reads more than once are written as Parquet under ``spark.checkpoint.dir``.
-That cuts their lineage, lets them outlive any executor and tells the optimizer their true size,
-so it broadcasts them only when they really are small.
+That cuts their lineage, lets them outlive any executor, and gives the optimizer a measured size to
+check against its broadcast threshold.
 """
 
 from __future__ import annotations
@@ -35,14 +35,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder``; none if it does not exist."""
+    """The sorted names in ``folder`` that do not start with a dot; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
     # Joining the paths in the JVM fetches them in one call instead of several for each.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
     listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+    names = (path.rpartition("/")[2] for path in listing.splitlines())
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
