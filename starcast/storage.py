@@ -17,6 +17,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
@@ -67,7 +69,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starcast-"))
     return context.getCheckpointDir()

@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starcast.session import is_local
 from starcast.sources.stored_table import StoredTable
 from starcast.storage import scratch_scope
 
@@ -67,11 +68,12 @@ def keep_current(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves unset; a starting stream copies them."""
-    # Adaptive execution does not resize the partitions of state, so they follow the cluster's size.
-    defaults = {
-        **STATE_SETTINGS,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
+    # Adaptive execution does not resize the partitions of state, so they follow the cores. A
+    # cluster may still be growing, and gets no fewer than Spark would give it.
+    partitions = spark.sparkContext.defaultParallelism
+    if not is_local(spark):
+        partitions = max(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:

@@ -102,6 +102,29 @@ def test_shortlists_give_the_neighbours_of_a_full_scan(spark, n_businesses, k):
     assert_same_rows(neighbours(spark, ratings, pairs, k, ALWAYS_SHORTLIST), expected)
 
 
+@pytest.mark.parametrize("k", [1, 4])
+def test_shortlists_are_exact_in_many_random_worlds(spark, k):
+    # The worlds share no ids, so one search covers them all.
+    ratings, pairs, expected = [], [], []
+    for world in range(20):
+        draw = random.Random(100 * k + world)
+        users = [f"{world}:u{number}" for number in range(draw.choice([8, 40, 150]))]
+        quiet = [f"{world}:b{number}" for number in range(draw.choice([2, 20, 200]))]
+        popular = [f"{world}:hot{number}" for number in range(draw.choice([1, 2, 3]))]
+        scale = draw.choice([[5], [1, 5], [1, 2, 3, 4, 5], [-1, 2.5, 3.3, 4.1, 7]])
+        rated = [
+            (user, business, draw.choice(scale))
+            for user in users
+            for business in draw.choices(popular, k=draw.choice([0, 1, 2]))
+            + draw.choices(quiet, k=draw.choice([0, 1, 2, 9]))
+        ]
+        asked = [(user, draw.choice([*popular, quiet[0]]), None) for user in users]
+        ratings += rated
+        pairs += asked
+        expected += brute_force.neighbour_lists(rated, asked, k)
+    assert_same_rows(neighbours(spark, ratings, pairs, k, ALWAYS_SHORTLIST), expected)
+
+
 def test_shortlists_respect_ties_between_means_that_round_alike(spark):
     # All gaps round to the same weight, so the smallest ids win although their means are farthest.
     ratings = [(f"u{99 - step}", "hot", 4 + step * 1e-12) for step in range(60)] + [("me", "b", 3)]
