@@ -2,7 +2,8 @@
 
 The graph is shrunk again and again: every node takes the name of its neighbour, or itself, with
 the least hash (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020). Each step removes a
-constant share of the nodes, so even a long chain takes only logarithmically many steps.
+constant share of the nodes, so even a long chain takes only logarithmically many steps. Every
+other step goes by the least name instead, which folds a star around its least node at once.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     nodes = users.selectExpr("'user' AS node_kind", "user_id AS node_id", "user_id AS node").union(
         hubs.selectExpr("'business'", "business_id", "node")
     )
-    members = materialize(_renamed(nodes, _roots(edges), "node"))
+    members = materialize(_renamed(nodes, component_roots(edges), "node"))
     components = members.groupBy("node").agg(
         F.expr("min(node_id) FILTER (WHERE node_kind = 'user') AS component_id"),
         F.expr("count_if(node_kind = 'user') AS n_users"),
@@ -36,7 +37,7 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     return lookup(members, components, "node").drop("node")
 
 
-def _roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
     """Map the ``old`` name of each node with an edge to a ``new`` one that its component shares."""
     renamings = []
     for step in count():
@@ -46,11 +47,12 @@ def _roots(edges: DataFrame) -> DataFrame:
         )
         if figures["n_edges"] == 0:
             break
-        lower = f"if(xxhash64(a, '{step}') < xxhash64(b, '{step}'), a, b) AS lower"
+        rank = (f"xxhash64({{}}, '{step}')" if step % 2 else "{}").format
+        lower = f"if({rank('a')} < {rank('b')}, a, b) AS lower"
         names = materialize(
             edges.selectExpr("explode(array(a, b)) AS old", lower)
             .groupBy("old")
-            .agg(F.expr(f"min_by(lower, xxhash64(lower, '{step}')) AS new"))
+            .agg(F.expr(f"min_by(lower, {rank('lower')}) AS new"))
         )
         renamings.append(names)
         edges = _renamed(_renamed(edges, names, "a"), names, "b")

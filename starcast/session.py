@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import contextvars
 import operator
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -42,6 +43,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the queries that run inside the block."""
+    earlier = {key: spark.conf.get(key) for key in settings if spark.conf.get(key) != settings[key]}
+    for key in earlier:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
