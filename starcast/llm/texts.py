@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import TypeVar
 
 import pyarrow as pa
@@ -19,6 +21,7 @@ Item = TypeVar("Item")
 WORD = r"[^\x20\x09-\x0D]+"
 # A task turns about this many bytes of text into Python objects at a time.
 SLICE_BYTES = 1 << 20
+BATCH_ROWS = 1024
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -71,8 +74,9 @@ def to_batch(rows: Iterable[Sequence], schema: pa.Schema) -> pa.RecordBatch:
 def to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """Turn Arrow batches into tuples, a few at a time."""
     for batch in batches:
-        for first in range(0, len(batch), 256):
-            yield from zip(*(column.to_pylist() for column in batch.slice(first, 256).columns))
+        for first in range(0, len(batch), BATCH_ROWS):
+            columns = batch.slice(first, BATCH_ROWS).columns
+            yield from zip(*(column.to_pylist() for column in columns))
 
 
 def map_texts(
@@ -103,6 +107,37 @@ def map_texts(
     return rows.select(*keep, *named).mapInArrow(run, output)
 
 
+def map_rows(
+    rows: DataFrame, process: Callable[[Iterator[tuple]], Iterable[Sequence]], schema: str
+) -> DataFrame:
+    """Stream each partition's rows, as tuples, through ``process``."""
+    made = arrow_schema(schema)
+
+    def run(batches):
+        for results in batched(process(to_rows(batches)), BATCH_ROWS):
+            yield to_batch(results, made)
+
+    return rows.mapInArrow(run, schema)
+
+
+def map_groups(
+    rows: DataFrame, process: Callable[[list[tuple]], Iterable[Sequence]], schema: str
+) -> DataFrame:
+    """Apply ``process`` to the rows of each value of the first column, which must fit in memory."""
+
+    def run(ordered):
+        for _, group in groupby(ordered, itemgetter(0)):
+            yield from process(list(group))
+
+    return map_rows(gathered(rows, rows.columns[0]), run, schema)
+
+
+def gathered(rows: DataFrame, key: str) -> DataFrame:
+    """Bring equal keys together, on all cores even if the bytes alone would not call for that."""
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_partitions, key).sortWithinPartitions(key)
+
+
 class Memo(dict):
     """The results of ``compute`` by argument. It starts afresh once it holds ``limit`` of them."""
 
