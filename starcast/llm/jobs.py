@@ -8,12 +8,23 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import mixing, pieces, pseudonyms, quality, secret_scan
+from starcast.llm import (
+    main_text,
+    mixing,
+    near_duplicates,
+    pieces,
+    pseudonyms,
+    quality,
+    repeats,
+    secret_scan,
+    toxicity,
+)
 from starcast.llm.texts import read_corpus
 
 PSEUDONYM_KEY_SETTING = "spark.starcast.pseudonym.secret"
 TRIAL_KEY = "starcast trial key"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+TOXIC_FROM = 0.7
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
@@ -58,6 +69,44 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def close_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose three-word shingles are at least 90% alike."""
+    settings = near_duplicates.JoinSettings(n_words=3, percent=90)
+    return near_duplicates.near_duplicate_classes(read_corpus(spark, folder), settings)
+
+
+def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much of it lies in repeated passages, and a digest of the rest."""
+    return repeats.remove_repeats(read_corpus(spark, folder)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a model that never saw the labels of the ``held_out`` third."""
+    held_out = F.expr("(crc32(binary(string(doc_id))) % 3) <=> 1")
+    docs = read_corpus(spark, folder)
+    model = toxicity.train_toxicity(docs, read_corpus(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.to_json("sentences").alias("offending_sentences"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, with weights learned from the pages that mark theirs."""
+    pages = read_corpus(spark, folder, "pages")
+    texts = main_text.extract_main_text(pages, main_text.count_tokens(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of the text they decode to."""
     return pieces.encode_texts(read_corpus(spark, folder), piece_model(tokenizers)).select(
