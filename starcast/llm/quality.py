@@ -7,7 +7,7 @@ one unreliable objection does not cost a document its place.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,8 +47,7 @@ RULES = (
     Rule("capitals", "try_divide(n_capitals, word_chars - n_non_letters)", "<= 0.15", ">= 0.4"),
     Rule("odd_words", "try_divide(n_odd_words, n_words)", "<= 0.1", ">= 0.3"),
     Rule("sign_runs", "try_divide(n_sign_runs, n_words)", "<= 0.03", ">= 0.15"),
-    Rule("stutter", "try_divide(n_stutters, n_words)", "<= 0.08", ">= 0.25"),
-    Rule("vocabulary", "try_divide(n_distinct_words, sqrt(n_words))", ">= 4", "<= 2"),
+    Rule("repeated_pairs", "try_divide(n_repeated_pairs, n_words)", "<= 0.25", ">= 0.7"),
     Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", "<= 0.1", "> 0.5"),
     Rule("repeated_words", "try_divide(n_repeat_words, n_words)", "<= 0.1", "> 0.5"),
 )
@@ -58,45 +57,57 @@ def text_measures(docs: DataFrame, keep: Sequence[str | Column] = ("doc_id",)) -
     """The struct ``carried`` of the columns ``keep``, and the counts that rules are stated in."""
 
     def matches(pattern: str) -> Column:
-        return F.regexp_count("text", F.lit(pattern))
+        return F.regexp_count("skeleton", F.lit(pattern))
+
+    def doubled(hashes: str, width: int) -> Column:
+        """From hashes of every ``width`` words, those of every twice as many."""
+        n = F.greatest(F.size(hashes) - width, F.lit(0))
+        halves = (F.slice(hashes, first, n) for first in (1, width + 1))
+        return F.zip_with(*halves, lambda left, right: F.shiftleft(left, 4 * width).bitwiseXOR(right))
+
+    def n_repeated(values: str) -> Column:
+        return F.size(values) - F.size(F.array_distinct(values))
 
-    words, lines = F.col("words"), F.col("lines")
-    n_windows = F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0))
-    windows = F.transform(
-        F.slice(words, 1, n_windows),
-        lambda _, place: F.concat_ws(" ", F.slice(words, place + 1, WINDOW_WORDS)),
-    )
     counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": matches("[#*$%&|<>]"),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeats(F.col("windows")),
-        "n_lines": F.size(lines),
-        "n_non_letters": matches(r"[^a-z\s\p{L}\p{M}]"),
+        "n_dup_lines": n_repeated("lines"),
+        # Only texts in which two windows share a hash need their windows spelled out.
+        "n_repeat_words": F.when(n_repeated("windows") > 0, _words_in_repeats(F.col("words"))).otherwise(0),
+        "n_lines": F.size("lines"),
+        "n_non_letters": matches(r"[^\s\p{L}\p{M}]"),
         "n_capitals": matches(r"\p{Lu}"),
         # Words that end in a sign which follows no letter or digit.
-        "n_odd_words": matches(r"""[!#-&*+/<-@\\^-`{-~](?<![\p{L}\p{N}].)(?!\S)"""),
+        "n_odd_words": matches(r"[!#-&*+/<-@\\^-`{-~](?<![\p{L}\p{N}].)(?!\S)"),
         "n_sign_runs": matches(r"[!#-&*+<-@^|~][!#-&*+<-@^|~]++"),
-        "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place + 1))),
-        "n_distinct_words": F.size(F.array_distinct(words)),
+        "n_repeated_pairs": n_repeated("pairs"),
     }
     return (
         docs.select(F.struct(*keep).alias("carried"), whole_text().alias("text"))
         .withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
-        .withColumn("windows", windows)
+        # Stretches of small letters shrink to one, which leaves the counts little to search.
+        .withColumn("skeleton", F.regexp_replace("text", r"\p{Ll}[\p{Ll} ]*\p{Ll}", "a"))
+        .withColumn("hashes", F.transform("words", lambda word: F.crc32(word.cast("binary"))))
+        .withColumn("pairs", doubled("hashes", 1))
+        .withColumn("fours", doubled("pairs", 2))
+        .withColumn("windows", doubled("fours", 4))
         .select("carried", *(count.cast("long").alias(name) for name, count in counts.items()))
     )
 
 
-def _words_in_repeats(windows: Column) -> Column:
+def _words_in_repeats(words: Column) -> Column:
     """How many words lie in windows that occur twice. Sorting puts equal windows side by side."""
 
-    def bound(value: Column, use) -> Column:
+    def bound(value: Column, use: Callable[[Column], Column]) -> Column:
         """``use(value)``, with ``value`` computed once however often it is referred to."""
         return F.transform(F.array(value), use)[0]
 
+    def spelled_out(_: Column, place: Column) -> Column:
+        window = F.array_join(F.slice(words, place + 1, WINDOW_WORDS), " ")
+        return F.struct(window.alias("window"), place.alias("place"))
+
     def repeated_places(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
             return entry.window.isin(F.get(ordered, at - 1).window, F.get(ordered, at + 1).window)
@@ -109,10 +120,9 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    numbered = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("place")))
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(
-        bound(bound(F.sort_array(numbered), repeated_places), covered)
-    )
+    n_windows = F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0))
+    windows = F.transform(F.slice(words, 1, n_windows), spelled_out)
+    return bound(bound(F.sort_array(windows), repeated_places), covered)
 
 
 def fit_rules(voted: DataFrame, n_rules: int) -> LabelModel:
