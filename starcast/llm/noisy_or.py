@@ -1,7 +1,7 @@
 """A sentence classifier that learns from labels on whole documents.
 
-A sentence offends with a probability that is logistic in its cues, which are words and beginnings
-of words. A document offends if any of its sentences does (noisy-or). Fitting that to the labels
+A sentence offends with a probability that is logistic in its words' cues: the longest known
+beginning of each. A document offends if any of its sentences does (noisy-or). Fitting that to the labels
 puts the blame on the few sentences that tell offending documents from the others.
 """
 
@@ -27,9 +27,12 @@ MIN_EVIDENCE = 7.0
 MIN_ADDED_EVIDENCE = 3.0
 MAX_CUES = 20_000
 
-START_BIAS, START_WEIGHT = -9.0, 4.0
-WEIGHT_PENALTY = 0.01
-N_STEPS, STEP_SIZE = 600, 0.15
+# The log-odds of a sentence without a cue: so low that length alone makes no document offend.
+BIAS = -16.0
+# The prior log-odds of a label that no sentence explains and of a sentence with one cue, and their
+# precision. One cue explains a label, so the likelihood alone would leave the others no weight.
+LEAK_ODDS, CUED_ODDS, PRECISION = -4.0, 0.3, 1.0
+N_STEPS, STEP_SIZE = 300, 0.1
 
 
 class Reader:
@@ -58,11 +61,10 @@ class Reader:
 
 @dataclass(frozen=True, eq=False)
 class SentenceModel:
-    """A bias, and a weight for each cue. A cue starts with a space; a whole word ends with one."""
+    """A weight for each cue. A cue starts with a space; a whole word ends with one."""
 
     cues: tuple[str, ...]
     weights: np.ndarray
-    bias: float
 
     @cached_property
     def _reader(self) -> Reader:
@@ -72,31 +74,32 @@ class SentenceModel:
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
         for number, cue in enumerate(self.cues):
-            automaton.add_word(cue, number)
+            automaton.add_word(cue, (len(cue), number))
         automaton.make_automaton()
         return automaton
 
     def find_cues(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The sentences' starts and ends, and the sentence and number of each cue in the text."""
         folded, starts, ends = self._reader.read(text)
-        hits = list(self._automaton.iter(folded)) if self.cues else []
-        places, cues = np.array(hits, np.intp).reshape(-1, 2).T
-        return starts, ends, starts.searchsorted(places - 2, "right") - 1, cues
+        hits = self._automaton.iter(folded) if self.cues else ()
+        longest = {last + 1 - length: cue for last, (length, cue) in hits}
+        places, cues = np.array(list(longest.items()), np.intp).reshape(-1, 2).T
+        return starts, ends, starts.searchsorted(places, "right") - 1, cues
 
     def score(self, text: str) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
         """The probability that the text offends, and each sentence's start, end and probability."""
         starts, ends, sentences, cues = self.find_cues(text)
-        odds = self.bias + np.bincount(sentences, self.weights[cues], len(starts))
+        odds = BIAS + np.bincount(sentences, self.weights[cues], len(starts))
         hazards = np.logaddexp(0, odds)
         return abs(float(np.expm1(-hazards.sum()))), starts, ends, -np.expm1(-hazards)
 
 
 def fit_sentence_model(texts: Sequence[str], labels: Sequence[bool]) -> SentenceModel:
-    """Fit the model by maximum likelihood, with weights that are small and not negative."""
+    """Choose cues, and find the weights with the greatest posterior probability."""
     cues, labels = _choose_cues(texts, labels), np.array(labels, float)
     if not cues:
-        return SentenceModel((), np.zeros(0), -np.inf)
-    found = list(map(SentenceModel(cues, np.zeros(len(cues)), 0.0).find_cues, texts))
+        return SentenceModel((), np.zeros(0))
+    found = list(map(SentenceModel(cues, np.zeros(len(cues))).find_cues, texts))
     n_sentences = np.array([len(starts) for starts, *_ in found])
     firsts = n_sentences.cumsum() - n_sentences
     hit_cue = np.concatenate([cue for *_, cue in found])
@@ -104,47 +107,43 @@ def fit_sentence_model(texts: Sequence[str], labels: Sequence[bool]) -> Sentence
         np.concatenate([first + sentence for first, (*_, sentence, _) in zip(firsts, found)]),
         return_inverse=True,
     )
-    # Sentences without a cue all have the bias as their odds, so only their number matters.
     document = firsts.searchsorted(cued, "right") - 1
-    n_plain = n_sentences - np.bincount(document, minlength=len(texts))
 
-    def gradient(bias: float, weights: np.ndarray) -> np.ndarray:
-        hazards = np.logaddexp(0, bias + np.bincount(hit_sentence, weights[hit_cue]))
-        plain = np.logaddexp(0, bias)
-        totals = np.bincount(document, hazards, len(texts)) + n_plain * plain
-        slopes = 1 - labels / (1e-4 - (1 - 1e-4) * np.expm1(-totals))
+    def gradient(odds: np.ndarray) -> np.ndarray:
+        hazards = np.logaddexp(0, BIAS + np.bincount(hit_sentence, odds[1:][hit_cue] - BIAS))
+        leak = np.logaddexp(0, odds[0])
+        slopes = 1 + labels / np.expm1(-leak - np.bincount(document, hazards, len(texts)))
         blame = -np.expm1(-hazards) * slopes[document]
-        by_cue = np.bincount(hit_cue, blame[hit_sentence], len(cues)) + WEIGHT_PENALTY * weights
-        return np.append(blame.sum() - np.expm1(-plain) * (slopes @ n_plain), by_cue)
+        by_cue = np.bincount(hit_cue, blame[hit_sentence], len(cues))
+        return np.append(-np.expm1(-leak) * slopes.sum(), by_cue)
 
-    point = np.append(START_BIAS, np.full(len(cues), START_WEIGHT))
-    momentum, scale = np.zeros_like(point), np.zeros_like(point)
+    prior = np.append(LEAK_ODDS, np.full(len(cues), CUED_ODDS))
+    odds, momentum, scale = prior.copy(), np.zeros_like(prior), np.zeros_like(prior)
     for step in range(N_STEPS):
-        slope = gradient(point[0], point[1:])
+        slope = gradient(odds) + PRECISION * (odds - prior)
         momentum, scale = 0.8 * momentum + 0.2 * slope, 0.9 * scale + 0.1 * slope**2
-        point -= STEP_SIZE * (1 - step / N_STEPS) * momentum / (np.sqrt(scale) + 1e-9)
-        point[0], point[1:] = max(point[0], START_BIAS - 3), point[1:].clip(min=0)
-    used = np.flatnonzero(point[1:])
-    return SentenceModel(tuple(cues[cue] for cue in used), point[1:][used], float(point[0]))
+        odds -= STEP_SIZE * (1 - step / N_STEPS) * momentum / (np.sqrt(scale) + 1e-9)
+    return SentenceModel(cues, odds[1:] - BIAS)
 
 
 def _choose_cues(texts: Sequence[str], labels: Sequence[bool]) -> tuple[str, ...]:
-    """The cues that more offending documents have than their share of all cues would explain."""
-    reader = Reader()
-
-    def cues_of(text: str) -> set[str]:
-        words = set(reader.read(text)[0].split())
-        stems = {word[:length] for word in words for length in STEM_LENGTHS if length <= len(word)}
-        return stems.union(word + " " for word in words)
-
-    offending, clean, n_clean_cues = Counter(), Counter(), 0
-    for text in (text for text, label in zip(texts, labels) if label):
-        offending.update(cues_of(text))
-    recurring = {cue for cue, n in offending.items() if n > 1}
-    for cues in (cues_of(text) for text, label in zip(texts, labels) if not label):
-        clean.update(cues & recurring)
-        n_clean_cues += len(cues)
-    if not recurring or not n_clean_cues:
+    """The cues that offending documents have more often than their share of the words explains."""
+    reader, words = Reader(), {True: Counter(), False: Counter()}
+    for text, label in zip(texts, labels):
+        words[bool(label)].update(set(reader.read(text)[0].split()))
+
+    def cues_of(word: str) -> list[str]:
+        return [word + " ", *(word[:length] for length in STEM_LENGTHS if length <= len(word))]
+
+    offending = Counter()
+    for word, n in words[True].items():
+        for cue in cues_of(word):
+            offending[cue] += n
+    clean = {cue: 0 for cue, n in offending.items() if n > 1}
+    for word, n in words[False].items():
+        for cue in filter(clean.__contains__, cues_of(word)):
+            clean[cue] += n
+    if not clean or not words[False]:
         return ()
 
     def evidence(cue: str, expected: float) -> float:
@@ -155,8 +154,8 @@ def _choose_cues(texts: Sequence[str], labels: Sequence[bool]) -> tuple[str, ...
         spared = n_good * np.log((1 - share) / (1 - expected)) if n_good else 0.0
         return n_bad * np.log(share / expected) + spared
 
-    by_chance, chosen = offending.total() / (offending.total() + n_clean_cues), {}
-    for cue in sorted(recurring):
+    by_chance, chosen = words[True].total() / (words[True].total() + words[False].total()), {}
+    for cue in sorted(clean):
         if (strength := evidence(cue, by_chance)) >= MIN_EVIDENCE:
             stems = (cue[:length] for length in STEM_LENGTHS if cue[:length] in chosen)
             shares = (offending[stem] / (offending[stem] + clean[stem]) for stem in stems)
