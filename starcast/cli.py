@@ -1,4 +1,4 @@
-"""The command line: predict from files, evaluate, train, score and export."""
+"""The command line: predict from files, evaluate, train, score, import and export."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from starcast.functions.text import AS_OF
 from starcast.models.hybrid import DEFAULT_HYBRID, HybridSettings
 from starcast.models.trees import BoostingSettings
 from starcast.operators.rating_index import BY_BUSINESS, BY_USER
-from starcast.plans import hybrid, modelling
+from starcast.plans import hybrid, ingest, modelling
 from starcast.session import build_session
 from starcast.sources.input_files import Layout, export_tables
 from starcast.sources.text_output import write_predictions
@@ -35,7 +35,7 @@ def _predict(spark: SparkSession, arguments: argparse.Namespace) -> None:
     )
     layout = Layout(dict(arguments.file), dict(arguments.field))
     paths = (arguments.data_folder, arguments.pairs_file, arguments.output)
-    hybrid.predict_files(spark, *paths, settings, layout, arguments.as_of)
+    hybrid.predict_files(spark, *paths, settings, layout, arguments.as_of, arguments.curve)
 
 
 def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -46,8 +46,8 @@ def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Train the rating model on Parquet tables and save it."""
-    settings = _boosting(arguments)
-    modelling.train_and_save(spark, arguments.tables, arguments.model, settings, arguments.as_of)
+    options = (_boosting(arguments), arguments.as_of, arguments.curve)
+    modelling.train_and_save(spark, arguments.tables, arguments.model, *options)
 
 
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -56,6 +56,12 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     write_predictions(materialize(predicted), arguments.output)
 
 
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load a folder of CSV and JSON input files as Parquet tables."""
+    layout = Layout(dict(arguments.file), dict(arguments.field))
+    ingest.import_folder(spark, arguments.data_folder, arguments.tables, layout)
+
+
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Write the Parquet tables as a new folder of CSV and JSON input files."""
     export_tables(spark, arguments.tables, arguments.data_folder)
@@ -91,15 +97,18 @@ def _parser() -> argparse.ArgumentParser:
     command("evaluate", _evaluate, "predictions", "pairs_file")
     train = command("train", _train, "tables", "model")
     command("score", _score, "tables", "model", "output")
+    importing = command("import", _import, "data_folder", "tables")
     command("export", _export, "tables", "data_folder")
 
     option(predict, "compare", "user", choices=list(AXES))
     option(predict, "neighbours", DEFAULT_HYBRID.neighbours)
     option(predict, "alpha", DEFAULT_HYBRID.alpha)
     renaming = {"type": _assignment, "action": "append"}
-    option(predict, "file", [], metavar="TABLE=NAME", help="an input's file name", **renaming)
-    option(predict, "field", [], metavar="COLUMN=NAME", help="a JSON field's name", **renaming)
+    for reading in (predict, importing):
+        option(reading, "file", [], metavar="TABLE=NAME", help="an input's file name", **renaming)
+        option(reading, "field", [], metavar="COLUMN=NAME", help="a JSON field's name", **renaming)
     for training in (predict, train):
+        training.add_argument("--curve", action="store_true", help="also write the training curve")
         option(training, "as_of", AS_OF, type=date.fromisoformat)
         for field in fields(BoostingSettings):
             option(training, field.name, field.default)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,11 +21,12 @@ def json_text(value: Column) -> Column:
 
 
 def json_number(value: Column) -> Column:
-    """A JSON number, or a string that holds a plain decimal."""
+    """A JSON number, or a string that holds a plain decimal, if a double can hold it."""
     kind = F.schema_of_variant(value)
-    return F.when(kind == "STRING", plain_decimal(value.try_cast("string"))).when(
+    number = F.when(kind == "STRING", plain_decimal(value.try_cast("string"))).when(
         kind != "BOOLEAN", value.try_cast("double")
     )
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def json_date(value: Column) -> Column:
@@ -39,6 +42,16 @@ def json_counts(value: Column) -> Column:
     )
 
 
+def json_written_counts(value: Column) -> Column:
+    """Like ``json_counts``, but a count may be any whole number, also one written as a string."""
+
+    def whole(number: Column) -> Column:
+        return F.when(number % 1 == 0, number.try_cast("bigint"))
+
+    entries = value.try_cast("map<string,variant>")
+    return F.transform_values(entries, lambda _, entry: whole(json_number(entry)))
+
+
 def json_text_map(value: Column) -> Column:
     """An object as a map of texts. Entries that are no strings are kept as JSON text."""
     return value.try_cast("map<string,string>")

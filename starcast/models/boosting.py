@@ -1,318 +1,169 @@
-"""Gradient boosting on squared error, in a few passes over data that stays distributed.
+"""Gradient boosting on squared error, from histograms that are summed over all rows.
 
 Spark ML's booster scans the data once per tree level, which is 10,000 jobs for 1,000 trees of depth
-10, and it has neither a leaf penalty nor missing values. Here the rows are shuffled once into
-random blocks of bounded size, and the trees are fitted in *stages* of many rounds and two jobs:
-
-1. The stage's rounds are dealt out among the blocks. Each block chooses the splits of its rounds
-   from its own rows and their residuals under the model so far.
-2. Every block runs through all the stage's trees and totals its residuals per leaf. Spark adds up
-   the totals, so each leaf value is fitted on all training rows.
-
-Within a stage a block advances its residuals by its own leaf means; each stage starts again from
-the true residuals. With one round per stage the leaf values are those of textbook boosting. Tasks
-keep no state and draw their random numbers from the seed, so a lost one is simply run again.
+10, and it has neither a leaf penalty nor missing values. Here the trees grow as on a conveyor belt.
+Each pass over the data starts ``rounds_per_pass`` trees, gives every unfinished tree one more level,
+and fits the leaves of those that are deep enough.
+
+- A split is the best one for all rows of its round's draw. It sees the residuals of the trees that
+  are finished by then, so the root looks ``depth`` passes back and the last level one.
+- Leaves have no such lag. Counting the rows that the leaves of a pass's trees have in common gives
+  each tree its residuals after all earlier trees, exactly.
+
+The rows lie in *shards* of bounded size. If there are more cores than shards, each shard is copied
+into *lanes* that serve different trees. Neither has any influence on the model, and tasks keep no
+state, so a lost one is simply run again.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.models import trees
-from starcast.models.trees import BoostingSettings
-from starcast.storage import enable_checkpoints
-
-MAX_BLOCK_ROWS = 32_768
-MIN_BLOCK_ROWS = 256
-# Blocks come in multiples of this, so that small inputs are still trained on in parallel.
-BLOCK_MULTIPLE = 8
-MAX_BLOCKS_PER_TASK = 32
-# Leaves are multiples of this, which makes their sums exact and so independent of their order.
-LEAF_UNIT = 2.0**-32
+from starcast.models import histograms, trees
+from starcast.models.forest import Blocks, Forest
+from starcast.models.histograms import SHARD_SCHEMA, SPLIT, Shard
+from starcast.models.totals import summed
+from starcast.models.trees import BoostingSettings, TreeArrays
 
-BLOCK_SCHEMA = "block bigint, values binary, labels binary"
-FOREST_SCHEMA = "tree int, features array<int>, thresholds array<float>, leaves array<double>"
-
-BlockReader = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, np.ndarray, np.ndarray]]]
+SHARD_ROWS = 1 << 20
+# The stored residuals are brought up to date when this many more trees are finished.
+REFRESH_ROUNDS = 96
+# Values are counted in cells that leave out this many of their last bits.
+CELL_BITS = 12
 
 
 @dataclass(frozen=True)
-class Blocks:
-    """Labelled rows, checkpointed as one row per ``block`` of packed ``values`` and ``labels``."""
-
-    packed: DataFrame
-    n_blocks: int
-    n_rows: int
-    mean_label: float
-
-
-@dataclass(frozen=True, eq=False)
-class Forest:
-    """A constant and a sum of symmetric trees. Each array has one row per tree."""
-
-    base: float
-    features: np.ndarray
-    thresholds: np.ndarray
-    leaves: np.ndarray
-
-    @classmethod
-    def from_table(cls, base: float, table: DataFrame) -> Forest:
-        """Read a table with one row per tree, as ``to_table`` gives it."""
-        rows = table.toArrow().sort_by("tree")
-        return cls(base, *(_matrix(rows[name]) for name in ("features", "thresholds", "leaves")))
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per tree, with its splits from the root down and its leaf values."""
-        columns = {
-            "tree": np.arange(len(self.leaves), dtype=np.int32),
-            "features": list(self.features),
-            "thresholds": list(self.thresholds),
-            "leaves": list(self.leaves),
-        }
-        return spark.createDataFrame(pa.table(columns), FOREST_SCHEMA)
-
-    @cached_property
-    def shipped(self) -> Broadcast:
-        """The three arrays as a broadcast. The settings bound its size, whatever the data."""
-        arrays = (self.features, self.thresholds, self.leaves)
-        return SparkSession.active().sparkContext.broadcast(arrays)
-
-    def predict(self, vector: Column) -> Column:
-        """The prediction for a column of feature vectors, computed in Arrow batches."""
-        base, shipped = self.base, self.shipped
-
-        @F.arrow_udf("double")
-        def boosted_trees(vectors: pa.Array) -> pa.Array:
-            return pa.array(base + trees.forest_output(trees.as_values(vectors), shipped.value))
-
-        return boosted_trees(vector)
-
-
-def count_blocks(n_rows: int) -> int:
-    """How many blocks ``n_rows`` are dealt into. The size of the cluster has no influence."""
-    needed = BLOCK_MULTIPLE * math.ceil(n_rows / (BLOCK_MULTIPLE * MAX_BLOCK_ROWS))
-    return max(1, min(needed, n_rows // MIN_BLOCK_ROWS))
-
-
-def pack_blocks(rows: DataFrame, n_rows: int, mean_label: float) -> Blocks:
-    """Deal rows of a unique ``seq``, a feature ``vector`` and a ``label`` into random blocks."""
-    spark = rows.sparkSession
-    n_blocks = count_blocks(n_rows)
-    cores = spark.sparkContext.defaultParallelism
-    n_tasks = max(min(n_blocks, cores), math.ceil(n_blocks / MAX_BLOCKS_PER_TASK))
-
-    def pack(block: pa.Table) -> pa.Table:
-        block = block.sort_by("draw")
-        values = trees.as_values(block["vector"].combine_chunks())
-        return trees.pack_block(block["block"][0].as_py(), values, block["label"].to_numpy())
-
-    enable_checkpoints(spark)
-    packed = (
-        rows.selectExpr("xxhash64(seq) AS draw", "vector", "float(label) AS label")
-        .selectExpr("*", f"pmod(draw, {n_blocks}) AS block")
-        .selectExpr("*", f"int(block % {n_tasks}) AS task")
-        .repartitionById(n_tasks, "task")
-        .groupBy("task", "block")
-        .applyInArrow(pack, BLOCK_SCHEMA)
-        .checkpoint()
-    )
-    return Blocks(packed, n_blocks, n_rows, mean_label)
+class _Shards:
+    """Binned rows and their residuals, checkpointed as one row per shard and lane."""
+
+    rows: DataFrame
+    n_shards: int
+    n_lanes: int
 
 
 def train_forest(
-    blocks: Blocks, settings: BoostingSettings, usable: Sequence[int] | None = None
+    blocks: Blocks,
+    settings: BoostingSettings,
+    usable: Sequence[int] | None = None,
+    shard_rows: int = SHARD_ROWS,
 ) -> Forest:
     """Fit a forest whose splits use the features at the ``usable`` positions, by default all."""
+    rounds, depth, width = settings.rounds, settings.depth, settings.rounds_per_pass
+    features, cuts = np.zeros((rounds, depth), np.int32), np.zeros((rounds, depth), np.uint8)
+    leaves = np.zeros((rounds, 1 << depth))
     if blocks.n_rows == 0:
-        return _blank_forest(blocks.mean_label, settings)
-    choosers = _pooled(blocks, settings.rounds) if blocks.n_blocks > settings.rounds else blocks
-    stages = []
-    for first in range(0, settings.rounds, settings.rounds_per_stage):
-        rounds = range(first, min(first + settings.rounds_per_stage, settings.rounds))
-        read = _residual_reader(blocks.mean_label, stages)
-        features, thresholds = _choose_splits(choosers, read, rounds, settings, usable)
-        leaves = _fit_leaves(blocks, read, rounds, features, thresholds, settings)
-        stages.append(Forest(0.0, features, thresholds, leaves))
-    arrays = zip(*((stage.features, stage.thresholds, stage.leaves) for stage in stages))
-    return Forest(blocks.mean_label, *map(np.concatenate, arrays))
-
-
-def _residual_reader(base: float, parts: Sequence[Forest]) -> BlockReader:
-    """A function for tasks that unpacks blocks, with their residuals in place of their labels."""
-    shipped = [part.shipped for part in parts]
-
-    def read(batches):
-        for block, values, labels in trees.unpack_blocks(batches):
-            fitted = sum(trees.forest_output(values, part.value) for part in shipped)
-            yield block, values, labels - (base + fitted)
-
-    return read
-
-
-def _pooled(blocks: Blocks, n_pools: int) -> Blocks:
-    """Larger blocks to choose splits from, one per round, for when blocks outnumber the rounds."""
-
-    def join(members: pa.Table) -> pa.Table:
-        _, values, labels = zip(*trees.unpack_blocks(members.sort_by("block").to_batches()))
-        return trees.pack_block(members["pool"][0].as_py(), np.hstack(values), np.hstack(labels))
-
-    pools = (
-        blocks.packed.where(f"block < {n_pools * MAX_BLOCKS_PER_TASK}")
-        .selectExpr("*", f"int(block % {n_pools}) AS pool")
-        .repartitionById(n_pools, "pool")
-        .groupBy("pool")
-        .applyInArrow(join, BLOCK_SCHEMA)
-    )
-    return replace(blocks, packed=pools.checkpoint(), n_blocks=n_pools)
-
+        return Forest(blocks.mean_label, features, cuts.astype(np.float32), leaves)
+    thresholds = quantile_thresholds(blocks, settings.n_thresholds)
+    allowed = np.array(range(len(thresholds)) if usable is None else usable, np.int32)
+    shards, n_applied = _binned(blocks, allowed, thresholds[allowed], shard_rows, width), 0
+
+    def finished(first: int, stop: int) -> TreeArrays:
+        return features[first:stop], cuts[first:stop], leaves[first:stop]
+
+    for step in range(math.ceil(rounds / width) + depth):
+        n_finished = max(0, step - depth) * width
+        if n_finished - n_applied >= REFRESH_ROUNDS:
+            shards, n_applied = _advanced(shards, finished(n_applied, n_finished)), n_finished
+        levels = {tree: step - tree // width for tree in range(rounds)[n_finished : (step + 1) * width]}
+        growing = {tree: (features[tree, :n], cuts[tree, :n]) for tree, n in levels.items()}
+        answers = _one_pass(shards, finished(n_applied, n_finished), growing, settings)
+        for tree, level in levels.items():
+            if level < depth:
+                features[tree, level], cuts[tree, level] = answers[tree, SPLIT]
+            else:
+                earlier = [(answers[tree, other], leaves[other]) for other in range(n_finished, tree)]
+                leaves[tree] = histograms.leaf_values(answers[tree, tree], earlier, settings)
+    return Forest(blocks.mean_label, allowed[features], thresholds[allowed[features], cuts], leaves)
+
+
+def quantile_thresholds(blocks: Blocks, n_thresholds: int) -> np.ndarray:
+    """For each feature, thresholds at quantiles of all rows, filled up with infinity.
+
+    The least value is always one, which lets a tree tell missing values from all others. What is
+    collected is one count per cell of nearly equal values, of which a feature has at most 2^20.
+    """
 
-def _choose_splits(
-    blocks: Blocks,
-    read: BlockReader,
-    rounds: range,
-    settings: BoostingSettings,
-    usable: Sequence[int] | None,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features and thresholds of the stage's trees, each from the block that owns its round."""
-    n_blocks = blocks.n_blocks
-    owners = sorted({number % n_blocks for number in rounds})
-    # Between two rounds of one block lie those of the other owners; a longer step stands for them.
-    step = min(1.0, settings.learning_rate * len(owners))
-    penalty = max(settings.l2, trees.MIN_PENALTY)
-
-    def choose(batches):
-        for block, values, residuals in read(batches):
-            random = np.random.default_rng([settings.seed, rounds.start, block, 0])
-            allowed = np.arange(len(values)) if usable is None else np.array(usable)
-            cuts, bins = trees.bin_values(values[allowed], settings.n_thresholds, random)
-            for number in rounds[(block - rounds.start) % n_blocks :: n_blocks]:
-                drawn = random.random(len(residuals)) < settings.subsample
-                chosen, thresholds = trees.choose_splits(
-                    cuts, bins.compress(drawn, axis=1), residuals[drawn], settings.depth, penalty
-                )
-                features = allowed[chosen].astype(np.int32)
-                leaf = trees.leaf_numbers(values, features, thresholds)
-                sums, counts = trees.leaf_totals(leaf, residuals, drawn, settings.depth)
-                residuals -= (step * sums / (counts + penalty))[leaf]
+    def count(batches):
+        for _, values, *_ in trees.unpack_blocks(batches):
+            for feature, column in enumerate(values):
+                distinct, n = np.unique(column + np.float32(0), return_counts=True)
+                cell = distinct.view(np.int32) >> CELL_BITS
                 yield pa.record_batch(
-                    {"tree": [number], "features": [features], "thresholds": [thresholds]}
+                    {"feature": np.full(len(n), feature), "cell": cell, "value": distinct, "n": n}
                 )
 
-    splits = (
-        blocks.packed.where(f"block IN ({', '.join(map(str, owners))})")
-        .mapInArrow(choose, "tree bigint, features array<int>, thresholds array<float>")
+    cells = (
+        blocks.packed.mapInArrow(count, "feature bigint, cell int, value float, n bigint")
+        .groupBy("feature", "cell")
+        .agg(F.expr("max(value) AS value"), F.expr("sum(n) AS n"))
         .toArrow()
-        .sort_by("tree")
+        .sort_by([("feature", "ascending"), ("value", "ascending")])
     )
-    return _matrix(splits["features"]), _matrix(splits["thresholds"])
-
-
-def _fit_leaves(
-    blocks: Blocks,
-    read: BlockReader,
-    rounds: range,
-    features: np.ndarray,
-    thresholds: np.ndarray,
-    settings: BoostingSettings,
-) -> np.ndarray:
-    """The leaf values of the stage's trees. One number per leaf is collected."""
-    shape = (len(rounds), 1 << settings.depth)
-    block_penalty = max(settings.l2 / blocks.n_blocks, trees.MIN_PENALTY)
-
-    def total(batches):
-        totals = np.zeros((2, *shape))
-        for block, values, residuals in read(batches):
-            random = np.random.default_rng([settings.seed, rounds.start, block, 1])
-            for tree in range(len(rounds)):
-                drawn = random.random(len(residuals), np.float32) < settings.subsample
-                leaf = trees.leaf_numbers(values, features[tree], thresholds[tree])
-                sums, counts = own = trees.leaf_totals(leaf, residuals, drawn, settings.depth)
-                totals[:, tree] += own
-                residuals -= (settings.learning_rate * sums / (counts + block_penalty)).take(leaf)
-        sums, counts = totals.reshape(2, -1)
-        filled = np.flatnonzero(counts)
-        yield pa.record_batch({"leaf": filled, "residual": sums[filled], "n": counts[filled]})
-
-    means = (
-        blocks.packed.mapInArrow(total, "leaf bigint, residual double, n double")
-        .groupBy("leaf")
-        .agg(F.expr(f"sum(residual) / (sum(n) + double('{settings.l2}')) AS mean"))
-        .toArrow()
-    )
-    leaves = np.zeros(shape)
-    leaves.flat[means["leaf"].to_numpy()] = settings.learning_rate * means["mean"].to_numpy()
-    return np.round(leaves / LEAF_UNIT) * LEAF_UNIT
-
-
-def learning_curve(forest: Forest, blocks: Blocks) -> DataFrame:
-    """The RMSE over all of ``blocks`` after each round ``iter``, from one pass."""
-    base, shipped, n_rounds = forest.base, forest.shipped, len(forest.leaves)
-
-    def squared_errors(batches):
-        totals = np.zeros(n_rounds)
-        for _, values, labels in trees.unpack_blocks(batches):
-            residuals = labels - base
-            for tree, output in enumerate(trees.tree_outputs(values, shipped.value)):
-                residuals -= output
-                totals[tree] += np.square(residuals).sum()
-        yield pa.record_batch({"iter": np.arange(n_rounds, dtype=np.int32), "squared": totals})
-
-    return (
-        blocks.packed.mapInArrow(squared_errors, "iter int, squared double")
-        .groupBy("iter")
-        .agg(F.expr(f"sqrt(sum(squared) / {max(1, blocks.n_rows)}) AS rmse"))
-        .selectExpr("iter", f"{blocks.n_rows}L AS n_rows", "rmse")
+    borders = np.flatnonzero(np.diff(cells["feature"].to_numpy())) + 1
+    columns = (np.split(cells[name].to_numpy(), borders) for name in ("value", "n"))
+    thresholds = np.full((len(borders) + 1, n_thresholds), np.inf, np.float32)
+    for chosen, values, counts in zip(thresholds, *columns):
+        places = np.arange(len(values) - 1)
+        if len(places) > n_thresholds:
+            ranks = np.arange(n_thresholds) * counts.sum() / n_thresholds
+            places = np.intersect1d(places, counts.cumsum().searchsorted(ranks))
+        chosen[: len(places)] = values[places]
+    return thresholds
+
+
+def _binned(
+    blocks: Blocks, allowed: np.ndarray, thresholds: np.ndarray, shard_rows: int, max_lanes: int
+) -> _Shards:
+    base, cores = blocks.mean_label, blocks.packed.sparkSession.sparkContext.defaultParallelism
+    n_shards = min(blocks.n_blocks, math.ceil(blocks.n_rows / shard_rows))
+    n_lanes = max(1, min(max_lanes, cores // n_shards))
+
+    def gather(members: pa.Table) -> pa.Table:
+        _, *columns = zip(*trees.unpack_blocks(members.sort_by("block").to_batches()))
+        values, labels, draws = map(np.hstack, columns)
+        bins = [np.searchsorted(*pair).astype(np.uint8) for pair in zip(thresholds, values[allowed])]
+        shard = Shard(members["task"][0].as_py(), np.stack(bins), trees.on_grid(labels - base), draws)
+        return pa.table(shard.packed())
+
+    first = f"int(block % {n_shards}) * {n_lanes}"
+    rows = (
+        blocks.packed.selectExpr("*", f"explode(sequence({first}, {first} + {n_lanes - 1})) AS task")
+        .repartitionById(n_shards * n_lanes, "task")
+        .groupBy("task")
+        .applyInArrow(gather, SHARD_SCHEMA)
     )
+    return _Shards(rows.checkpoint(), n_shards, n_lanes)
 
 
-def scrambled_errors(forest: Forest, blocks: Blocks, seed: int) -> DataFrame:
-    """Per ``feature_index``: the total squared error, and its ``growth`` when that one is permuted.
+def _advanced(shards: _Shards, finished: TreeArrays) -> _Shards:
+    def advance(batches):
+        return (shard.packed() for shard in histograms.read_shards(batches, finished))
+
+    return replace(shards, rows=shards.rows.mapInArrow(advance, SHARD_SCHEMA).checkpoint())
 
-    Blocks are random, so permuting within each gives every row the value of a random other row.
-    Only the trees that ask about the feature are evaluated again.
-    """
-    read, shipped = _residual_reader(forest.base, [forest]), forest.shipped
-
-    def scramble(batches):
-        for block, values, residuals in read(batches):
-            random = np.random.default_rng([seed, block])
-            growth = np.zeros(len(values))
-            for feature in range(len(values)):
-                asking = (shipped.value[0] == feature).any(axis=1)
-                part = tuple(array[asking] for array in shipped.value)
-                mixed = values.copy()
-                mixed[feature] = random.permutation(values[feature])
-                shift = trees.forest_output(values, part) - trees.forest_output(mixed, part)
-                growth[feature] = (shift * (2 * residuals + shift)).sum()
-            yield pa.record_batch(
-                {
-                    "feature_index": np.arange(len(values), dtype=np.int32),
-                    "squared": np.full(len(values), np.square(residuals).sum()),
-                    "growth": growth,
-                }
-            )
-
-    return (
-        blocks.packed.mapInArrow(scramble, "feature_index int, squared double, growth double")
-        .groupBy("feature_index")
-        .agg(F.expr("sum(squared) AS squared"), F.expr("sum(growth) AS growth"))
-    )
 
+def _one_pass(
+    shards: _Shards, finished: TreeArrays, growing: histograms.Splits, settings: BoostingSettings
+) -> dict:
+    """Each growing tree's next split, or the totals that its leaves follow from."""
+    n_lanes, penalty = shards.n_lanes, settings.penalty
 
-def _blank_forest(base: float, settings: BoostingSettings) -> Forest:
-    splits = (settings.rounds, settings.depth)
-    leaves = np.zeros((settings.rounds, 1 << settings.depth))
-    return Forest(base, np.zeros(splits, np.int32), np.zeros(splits, np.float32), leaves)
+    def tally(batches):
+        for shard in histograms.read_shards(batches, finished):
+            part, lane = divmod(shard.task, n_lanes)
+            for tree in growing:
+                if tree % n_lanes == lane:
+                    for other, totals in histograms.tree_totals(shard, tree, growing, settings):
+                        yield part, (tree, other), totals
 
+    def finish(item, totals):
+        return histograms.best_split(totals, penalty) if item[1] == SPLIT else tuple(totals)
 
-def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+    return summed(shards.rows, shards.n_shards, tally, finish)

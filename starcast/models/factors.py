@@ -1,13 +1,16 @@
 """Latent factors from Spark ML's alternating least squares.
 
 ALS keeps all ratings of an id in one block. So an id with very many is split into several
-stand-ins, each with a random share of them, and its vector is the mean of theirs.
+stand-ins, each with a random share of them. A last round of least squares over all ratings then
+gives every id, split or not, its one vector.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +24,8 @@ from starcast.storage import enable_checkpoints, materialize, materialize_and_me
 
 RATINGS_PER_STAND_IN = 100_000
 RATINGS_PER_BLOCK = 2_000_000
+# Keeps the equations of an id with few ratings solvable when the penalty is switched off.
+MIN_PENALTY = 1e-9
 
 
 def fit_factors(
@@ -39,7 +44,7 @@ def fit_factors(
     for key, numbering in zip(PAIR, numberings):
         stand_in = f"int(first + pmod(xxhash64({', '.join(PAIR)}), n_stand_ins)) AS {key}_number"
         numbered = lookup(numbered, numbering, key).selectExpr(*numbered.columns, stand_in)
-    numbered, figures = materialize_and_measure(numbered.drop(*PAIR), n_ratings="count(*)")
+    numbered, figures = materialize_and_measure(numbered, n_ratings="count(*)")
     if figures["n_ratings"] == 0:
         empty = (residuals.selectExpr(key, "array(float(0)) AS vector") for key in PAIR)
         return Embeddings.combine(offsets, *empty)
@@ -58,15 +63,34 @@ def fit_factors(
         numUserBlocks=n_blocks,
         numItemBlocks=n_blocks,
     ).fit(numbered)
-    mean = ", ".join(f"float(avg(features[{place}]))" for place in range(rank))
-    vectors = (
-        numbering.selectExpr(key, "explode(sequence(first, first + n_stand_ins - 1)) AS id")
-        .join(factors, "id")
-        .groupBy(key)
-        .agg(F.expr(f"array({mean}) AS vector"))
-        for key, numbering, factors in zip(PAIR, numberings, (model.userFactors, model.itemFactors))
-    )
-    return Embeddings.combine(offsets, *vectors)
+    stand_ins = model.itemFactors.selectExpr("id AS business_id_number", "features AS vector")
+    users = solve_vectors(lookup(numbered, stand_ins, "business_id_number"), "user_id", rank, penalty)
+    businesses = solve_vectors(lookup(residuals, users, "user_id"), "business_id", rank, penalty)
+    return Embeddings.combine(offsets, users, businesses)
+
+
+def solve_vectors(rows: DataFrame, key: str, rank: int, penalty: float) -> DataFrame:
+    """Each ``key``'s ridge solution for the ``residual`` and the other side's ``vector`` of its rows.
+
+    As in ALS, the penalty grows with the number of rows. Spark sums the normal equations before
+    the shuffle, so an id with very many rows is no different from any other.
+    """
+    upper = np.triu_indices(rank)
+
+    @F.arrow_udf("array<float>")
+    def solve(products: pa.Array, moments: pa.Array) -> pa.Array:
+        matrices = np.zeros((len(products), rank, rank))
+        triangles = products.flatten().to_numpy().reshape(len(products), -1)
+        matrices[:, *upper] = matrices[:, *upper[::-1]] = triangles
+        solved = np.linalg.solve(matrices, moments.flatten().to_numpy().reshape(-1, rank, 1))
+        offsets = np.arange(0, solved.size + 1, rank, dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, solved.astype(np.float32).ravel())
+
+    ridge = max(penalty, MIN_PENALTY)
+    products = (f"sum(double(vector[{i}]) * vector[{j}] + {ridge * (i == j)}D)" for i, j in zip(*upper))
+    moments = (f"sum(double(residual) * vector[{place}])" for place in range(rank))
+    sums = (F.array(*map(F.expr, totals)) for totals in (products, moments))
+    return materialize(rows.groupBy(key).agg(solve(*sums).alias("vector")))
 
 
 def _number(residuals: DataFrame, key: str, ratings_per_stand_in: int) -> DataFrame:

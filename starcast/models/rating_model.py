@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import DEFAULT_RATING
-from starcast.models.boosting import Blocks, Forest, pack_blocks, train_forest
+from starcast.models.boosting import train_forest
+from starcast.models.forest import Blocks, Forest, pack_blocks
 from starcast.models.trees import BoostingSettings
 from starcast.operators.feature_statistics import feature_ranges
 from starcast.operators.features import FEATURES, FeatureTables
@@ -22,10 +24,10 @@ from starcast.sources.stored_table import StoredTable
 DEFAULT_SETTINGS = BoostingSettings()
 
 
-def with_vectors(rows: DataFrame, scaler: Scaler) -> DataFrame:
+def with_vectors(rows: DataFrame, scaler: Scaler, features: Sequence[str] = FEATURES) -> DataFrame:
     """Replace the feature columns by their scaled ``vector``, with nulls for absent ones."""
-    entries = (f"float({name if name in rows.columns else 'NULL'})" for name in FEATURES)
-    others = (name for name in rows.columns if name not in FEATURES)
+    entries = (f"float({name if name in rows.columns else 'NULL'})" for name in features)
+    others = (name for name in rows.columns if name not in features)
     return scaler.transform(rows).selectExpr(*others, f"array({', '.join(entries)}) AS vector")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.models import trees
-from starcast.models.boosting import Forest
+from starcast.models.forest import Forest
 from starcast.models.rating_model import RatingModel, with_vectors
 from starcast.models.trees import BoostingSettings
 from starcast.operators.features import FEATURES, USER_FEATURES, FeatureTables
@@ -30,9 +30,7 @@ from starcast.schema import PAIR
 from starcast.storage import materialize, materialize_and_measure
 
 # Few, strongly penalised trees rank as well as many deep ones, and their ceilings are much tighter.
-RANKING_SETTINGS = BoostingSettings(
-    rounds=128, depth=6, learning_rate=0.05, l2=50.0, rounds_per_stage=64
-)
+RANKING_SETTINGS = BoostingSettings(rounds=128, depth=6, learning_rate=0.05, l2=50.0)
 SHELF_SIZE = 1024
 USERS_PER_BATCH = 256
 VISITS_PER_TASK = 100_000

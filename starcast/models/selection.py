@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.models.boosting import Blocks, learning_curve, scrambled_errors
+from starcast.models.forest import Blocks, learning_curve, scrambled_errors
 from starcast.models.rating_model import RatingModel, TrainingSet, labelled_blocks
 from starcast.models.trees import BoostingSettings
 from starcast.operators.feature_statistics import for_every_feature
@@ -17,7 +17,7 @@ from starcast.operators.features import FEATURES, FEATURES_BY_SOURCE, FeatureTab
 from starcast.session import in_parallel, small_frame
 
 # Held-out error levels off long before the last round, so comparisons train shorter models.
-COMPARISON_SETTINGS = BoostingSettings(rounds=128, depth=6, learning_rate=0.06, rounds_per_stage=64)
+COMPARISON_SETTINGS = BoostingSettings(rounds=128, depth=6, learning_rate=0.06)
 
 
 def rmse(model: RatingModel, blocks: Blocks) -> float | None:

@@ -1,12 +1,13 @@
 """Symmetric regression trees, and the array arithmetic that one task does on one block of rows.
 
 A symmetric tree asks the same question of all rows at each level, so the answers spell a leaf's
-number in binary. ``values`` is always a float32 array of features by rows. A missing value is minus
-infinity, below every threshold.
+number in binary. ``values`` is an array of features by rows, of float32 or of bin numbers. A missing
+value is minus infinity, below every threshold.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -20,6 +21,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Keeps empty leaves at 0 when the L2 penalty is switched off.
 MIN_PENALTY = 1e-9
+# Leaves and residuals are multiples of this, which makes their sums independent of their order.
+LEAF_UNIT = 2.0**-32
+# A pass collects a count for each pair of leaves of each two of its trees, up to this many.
+MAX_LEAF_PAIRS = 1 << 25
 
 # The split features, thresholds and leaf values of a forest, each with one row per tree.
 TreeArrays = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -32,8 +37,9 @@ class BoostingSettings:
     Attributes:
         subsample: the share of the rows that each round learns from.
         l2: the penalty on leaf values, added to each leaf's row count.
-        rounds_per_stage: how many trees are fitted in one pass over the data.
-        n_thresholds: how many quantiles of a feature a block tries as thresholds.
+        rounds_per_pass: how many trees each pass over the data starts and finishes. Fewer take
+            longer, and let splits see more recent residuals.
+        n_thresholds: how many quantiles of a feature are tried as thresholds.
     """
 
     rounds: int = 1000
@@ -42,16 +48,23 @@ class BoostingSettings:
     subsample: float = 0.8
     l2: float = 0.2
     seed: int = 42
-    rounds_per_stage: int = 128
-    n_thresholds: int = 24
+    rounds_per_pass: int = 8
+    n_thresholds: int = 31
 
     def __post_init__(self) -> None:
-        if min(self.rounds, self.rounds_per_stage, self.n_thresholds) < 1:
-            raise ValueError("rounds, rounds_per_stage and n_thresholds must be at least 1")
+        if min(self.rounds, self.rounds_per_pass) < 1 or not 1 <= self.n_thresholds <= 255:
+            raise ValueError("rounds and rounds_per_pass must be positive, n_thresholds 1 to 255")
         if not 1 <= self.depth <= 16:
             raise ValueError("depth must be between 1 and 16")
         if not (0 < self.learning_rate <= 1 and 0 < self.subsample <= 1 and self.l2 >= 0):
             raise ValueError("learning_rate and subsample must be in (0, 1], and l2 not negative")
+        if math.comb(self.rounds_per_pass, 2) * 4**self.depth > MAX_LEAF_PAIRS:
+            raise ValueError(f"Trees of depth {self.depth} need fewer rounds_per_pass")
+
+    @property
+    def penalty(self) -> float:
+        """What is added to a leaf's number of rows."""
+        return max(self.l2, MIN_PENALTY)
 
 
 def as_values(vectors: pa.Array) -> np.ndarray:
@@ -60,21 +73,27 @@ def as_values(vectors: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(flat.reshape(len(vectors), -1).T)
 
 
-def pack_block(number: int, values: np.ndarray, labels: np.ndarray) -> pa.Table:
+def on_grid(numbers: np.ndarray) -> np.ndarray:
+    """Round to multiples of ``LEAF_UNIT``."""
+    return np.round(numbers / LEAF_UNIT) * LEAF_UNIT
+
+
+def pack_block(number: int, values: np.ndarray, labels: np.ndarray, draws: np.ndarray) -> pa.Table:
     """A block as one row of bytes, which passes between Spark and a task without conversion."""
-    label_bytes = labels.astype(np.float32).tobytes()
-    return pa.table({"block": [number], "values": [values.tobytes()], "labels": [label_bytes]})
+    arrays = {"values": values, "labels": labels, "draws": draws}
+    return pa.table({"block": [number], **{name: [one.tobytes()] for name, one in arrays.items()}})
 
 
 def unpack_blocks(
     batches: Iterable[pa.RecordBatch],
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The number, values and labels of each packed block."""
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each packed block's number, values and labels, and a fixed random number for each row."""
     for batch in batches:
-        for block, values, labels in zip(*batch.select(["block", "values", "labels"]).columns):
-            labels = np.frombuffer(labels.as_py(), np.float32).astype(np.float64)
+        columns = batch.select(["block", "values", "labels", "draws"]).columns
+        for block, values, labels, draws in zip(*columns):
+            labels, draws = np.frombuffer(labels.as_py()), np.frombuffer(draws.as_py(), np.uint64)
             values = np.frombuffer(values.as_py(), np.float32).reshape(-1, len(labels))
-            yield block.as_py(), values, labels
+            yield block.as_py(), values, labels, draws
 
 
 def leaf_numbers(values: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -110,48 +129,3 @@ def grid_output(rows: np.ndarray, columns: np.ndarray, forest: TreeArrays) -> np
         kinds, kind_of_row = np.unique(leaf_numbers(rows, *splits), return_inverse=True)
         total += leaves[kinds[:, None] + leaf_numbers(columns, *splits)][kind_of_row]
     return total
-
-
-def leaf_totals(
-    leaf: np.ndarray, residuals: np.ndarray, drawn: np.ndarray, depth: int
-) -> np.ndarray:
-    """Two rows: the sum of the residuals and the number of the drawn rows in each leaf."""
-    return np.stack([np.bincount(leaf, part, 1 << depth) for part in (residuals * drawn, drawn)])
-
-
-def bin_values(
-    values: np.ndarray, n_thresholds: int, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Thresholds at randomly shifted quantiles of each feature, and each value's bin among them.
-
-    The least value is always a threshold, which lets a tree tell missing values from all others.
-    """
-    shares = (np.arange(n_thresholds) + random.random()) / n_thresholds
-    thresholds = np.sort(values)[:, np.append(0, shares * values.shape[1]).astype(np.intp)]
-    return thresholds, np.stack(list(map(np.searchsorted, thresholds, values)))
-
-
-def choose_splits(
-    thresholds: np.ndarray, bins: np.ndarray, residuals: np.ndarray, depth: int, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Level by level, the feature and threshold that most reduce the penalised squared error."""
-    # One addition per row serves two totals: residuals as the real part, rows as the imaginary.
-    tallies = (residuals + 1j).astype(np.complex64)
-    node, n_nodes = np.zeros(len(residuals), np.intp), 1
-    chosen = []
-    for _ in range(depth):
-        histograms = np.zeros((len(bins), thresholds.shape[1] + 1, n_nodes), np.complex64)
-        for histogram, feature_bins in zip(histograms, bins):
-            np.add.at(histogram.reshape(-1), feature_bins * n_nodes + node, tallies)
-        for place in range(thresholds.shape[1]):
-            histograms[:, place + 1] += histograms[:, place]
-        below, above = histograms[:, :-1], histograms[:, -1:] - histograms[:, :-1]
-        gains = sum((side.real**2 / (side.imag + penalty)).sum(axis=2) for side in (below, above))
-        feature, cut = np.unravel_index(gains.argmax(), gains.shape)
-        chosen.append((feature, cut))
-        node = 2 * node + (bins[feature] > cut)
-        # Most deep nodes are empty; numbering only the others keeps the histograms small.
-        occupied = np.cumsum(np.bincount(node, minlength=1) > 0)
-        node, n_nodes = occupied[node] - 1, max(1, occupied[-1])
-    features, cuts = np.array(chosen).T
-    return features, thresholds[features, cuts]

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import DEFAULT_RATING, mean_gap_weight, rank_key
+from starcast.operators import similarity
 from starcast.operators.joins import SMALL_JOIN, lookup, tiled_join
 from starcast.operators.keyed import top_per_key
 from starcast.operators.rating_index import RatingIndex
 from starcast.operators.ratings import fallback_rating
 from starcast.operators.shortlist import shortlist
-from starcast.operators.similarity import UNORDERED_PAIR, both_ways, correlations
+from starcast.operators.similarity import CORRELATED, UNORDERED_PAIR, both_ways
 from starcast.schema import PAIR
 from starcast.storage import materialize, materialize_and_measure
 
@@ -29,31 +30,33 @@ NEIGHBOURS = 10
 
 REQUEST = ("entity", "pivot")
 
+# A row of the walk through pairs' histories is shuffled once more than one of the self-join.
+WALKING_COST = 2
+
 
 @dataclass(frozen=True)
 class Search:
     """When requests are answered from a shortlist instead of weighing every candidate.
 
+    A request is scanned in full after all unless its shortlist provably holds its best neighbours,
+    so these attributes affect only the cost.
+
     Attributes:
         min_raters, min_requests: what a pivot must exceed to count as crowded.
         min_candidates: what all crowded pivots together must exceed for shortlists to pay off.
-        exact: whether a request is scanned in full after all unless its shortlist provably holds
-            its best neighbours. If so, the other attributes affect only the cost.
     """
 
     min_raters: int = 500
     min_requests: int = 500
     min_candidates: int = 2 * SMALL_JOIN
-    exact: bool = True
 
 
 EXACT = Search()
-APPROXIMATE = Search(min_raters=200, min_requests=0, exact=False)
 
 
 @dataclass(frozen=True)
 class Requests:
-    """Stored ``rows`` of ``entity`` and ``pivot``, with their ``mean`` and ``popularity``.
+    """Stored ``rows`` of ``entity`` and ``pivot``, with ``mean``, ``n_pivots`` and ``popularity``.
 
     Attributes:
         n_candidates: the sum of ``popularity``, which bounds the number of candidates.
@@ -69,7 +72,17 @@ class Requests:
 def requests_for(pairs: DataFrame, index: RatingIndex) -> Requests:
     """The requests among ``pairs``."""
     known = index.encode(pairs.select(*PAIR)).where("entity IS NOT NULL AND pivot IS NOT NULL")
-    return _stored(known.select(*REQUEST, "mean", "popularity").distinct(), index)
+    rows = known.select(*REQUEST, "mean", "n_pivots", "popularity")
+    return stored_requests(rows.distinct(), index)
+
+
+def stored_requests(requests: DataFrame, index: RatingIndex) -> Requests:
+    """Store and measure rows that are requests."""
+    rows, figures = materialize_and_measure(
+        requests, n_requests="count(*)", n_candidates="coalesce(sum(double(popularity)), 0)"
+    )
+    few = figures["n_requests"] < index.n_entities
+    return Requests(rows, figures["n_candidates"], askers=rows if few else None)
 
 
 def candidates(requests: Requests, index: RatingIndex) -> DataFrame:
@@ -81,6 +94,28 @@ def candidates(requests: Requests, index: RatingIndex) -> DataFrame:
     return tiled_join(asking, raters, ["pivot"], at_most=requests.n_candidates)
 
 
+def needed_overlaps(requests: Requests, index: RatingIndex) -> DataFrame:
+    """The overlaps of at least each requester with its candidates, by the join with fewer rows."""
+    if index.rater_pairs > SMALL_JOIN:
+        rows = similarity.join_rows(index, requests.rows, requests.askers)
+        if WALKING_COST * rows.walking < rows.meeting:
+            return similarity.pair_overlaps(index, candidates(requests, index))
+    return similarity.overlaps(index, requests.askers)
+
+
+def best_candidates(listed: DataFrame, weights: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of each request's ``listed`` candidates, given their correlations."""
+    closeness = mean_gap_weight(F.col("mean"), F.col("neighbour_mean")).alias("closeness")
+    keyed = listed.select(*REQUEST, "stars", closeness, *map(F.expr, UNORDERED_PAIR))
+    weighted = lookup(keyed, weights, ["a", "b"]).selectExpr(
+        *REQUEST,
+        "if(entity = a, b, a) AS neighbour",
+        "coalesce(weight, closeness) AS weight",
+        "stars",
+    )
+    return _best(weighted, k)
+
+
 def top_neighbours(
     requests: Requests, index: RatingIndex, k: int = NEIGHBOURS, search: Search = EXACT
 ) -> DataFrame:
@@ -88,14 +123,15 @@ def top_neighbours(
     if requests.askers is not None:
         index = index.around(requests.rows)
     index = index.for_top(k)
-    weights = correlations(index, requests.askers).drop("n_common")
+    weights = needed_overlaps(requests, index).where(CORRELATED).drop("n_common")
     crowded = _crowded_pivots(requests, index, search)
     if crowded is None:
-        return _best(_weigh_all(requests, index, weights), k)
+        return best_candidates(candidates(requests, index), weights, k)
     weights = materialize(weights)
-    settled = materialize(_settle(requests, crowded, index, weights, k, search.exact))
+    settled = materialize(_settle(requests, crowded, index, weights, k))
     rest = requests.rows.join(settled.where("neighbour_rank = 1"), list(REQUEST), "left_anti")
-    return _best(_weigh_all(_stored(rest, index), index, weights), k).unionByName(settled)
+    scanned = best_candidates(candidates(stored_requests(rest, index), index), weights, k)
+    return scanned.unionByName(settled)
 
 
 def weighted_ratings(neighbours: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
@@ -155,40 +191,13 @@ def _crowded_pivots(requests: Requests, index: RatingIndex, search: Search) -> D
     return crowded if figures["n_candidates"] > search.min_candidates else None
 
 
-def _stored(requests: DataFrame, index: RatingIndex) -> Requests:
-    rows, figures = materialize_and_measure(
-        requests, n_requests="count(*)", n_candidates="coalesce(sum(double(popularity)), 0)"
-    )
-    few = figures["n_requests"] < index.n_entities
-    return Requests(rows, figures["n_candidates"], askers=rows if few else None)
-
-
 def _best(weighted: DataFrame, k: int) -> DataFrame:
     order = [rank_key(F.col("weight")).desc(), "neighbour"]
     return top_per_key(weighted, REQUEST, order, k, "neighbour_rank")
 
 
-def _weigh_all(requests: Requests, index: RatingIndex, weights: DataFrame) -> DataFrame:
-    keyed = (
-        candidates(requests, index)
-        .withColumn("closeness", mean_gap_weight(F.col("mean"), F.col("neighbour_mean")))
-        .selectExpr(*REQUEST, "stars", "closeness", *UNORDERED_PAIR)
-    )
-    return lookup(keyed, weights, ["a", "b"]).selectExpr(
-        *REQUEST,
-        "if(entity = a, b, a) AS neighbour",
-        "coalesce(weight, closeness) AS weight",
-        "stars",
-    )
-
-
 def _settle(
-    requests: Requests,
-    crowded: DataFrame,
-    index: RatingIndex,
-    weights: DataFrame,
-    k: int,
-    exact: bool,
+    requests: Requests, crowded: DataFrame, index: RatingIndex, weights: DataFrame, k: int
 ) -> DataFrame:
     """The neighbours of those requests for crowded pivots that a shortlist decides."""
     partners = both_ways(weights)
@@ -197,8 +206,6 @@ def _settle(
     # For an entity with more partners than the pivot has raters, the full scan is the shorter one.
     worthwhile = materialize(asking.where("coalesce(n_partners, 0) < popularity"))
     cells = lookup(index.cells.where("eligible"), crowded, "pivot", "left_semi")
-    if not exact:
-        return _best(shortlist(worthwhile, cells, partners, depth=k).where("stars IS NOT NULL"), k)
     best = _best(shortlist(worthwhile, cells, partners, depth=2 * k), k)
     decided = F.bool_and(F.col("stars").isNotNull()).over(Window.partitionBy(*REQUEST))
     return best.withColumn("decided", decided).where("decided").drop("decided")

@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.operators.joins import lookup
 from starcast.session import small_frame
 from starcast.storage import materialize
 
@@ -36,6 +37,15 @@ def stack(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def followed_by(history: DataFrame, later: DataFrame) -> DataFrame:
+    """One table whose ``seq`` puts all of ``later`` after all of ``history``."""
+    earlier, after = (
+        rows.withColumn("seq", F.expr(f"struct({part} AS part, seq AS position)"))
+        for part, rows in enumerate((history, later))
+    )
+    return earlier.union(after.select(history.columns))
+
+
 def side_by_side(key: str, tables: Sequence[DataFrame]) -> DataFrame:
     """Full outer join, in one shuffle, of tables with one row per key and different columns."""
     stacked = stack(tables)
@@ -62,3 +72,20 @@ def running_total(
         .withColumn(name, F.col("_start") + F.sum(amount).over(so_far))
         .drop("_slice", "_start")
     )
+
+
+def sorted_lists(
+    rows: DataFrame, keys: Sequence[str], entry: Sequence[str], max_entries: int | None = None
+) -> DataFrame:
+    """Per key, the sorted ``entries``: structs of the ``entry`` columns, of which the first is unique.
+
+    With ``max_entries``, a list comes in consecutive rows of at most so many, numbered from 0 in
+    ``chunk``, and no task holds more of it. Without, a row is as long as its list.
+    """
+    keys, entries = list(keys), F.sort_array(F.collect_list(F.struct(*entry))).alias("entries")
+    if max_entries is None:
+        return rows.groupBy(*keys).agg(entries)
+    numbered = materialize(running_total(rows, [*keys, entry[0]], F.lit(1), "_place"))
+    firsts = numbered.groupBy(*keys).agg(F.expr("min(_place) AS _first"))
+    chunk = F.expr(f"(_place - _first) div {max_entries} AS chunk")
+    return lookup(numbered, firsts, keys).groupBy(*keys, chunk).agg(entries)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import lookup
+from starcast.operators.joins import lookup, tiled_join
 from starcast.operators.keyed import stack
 from starcast.operators.rating_index import RatingIndex
-from starcast.operators.similarity import correlations
+from starcast.operators.similarity import CORRELATED, MIN_OVERLAP, pair_overlaps
+from starcast.storage import materialize
 
 
 def orphan_report(profiles: DataFrame, key: str, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -62,10 +63,37 @@ def heavy_businesses(reviews: DataFrame, one_in: int = 2000) -> DataFrame:
 
 
 def overlapping_entities(index: RatingIndex, min_jaccard: float = 0.5) -> DataFrame:
-    """Pairs ``a < b`` with several common pivots that make up at least that share of all theirs."""
-    pairs = correlations(index).where("a < b").drop("weight")
+    """Pairs ``a < b`` with several common pivots that make up at least that share of all theirs.
+
+    Two such entities are of similar size and share one of their least popular pivots, so only those
+    are joined.
+    """
+    rare = materialize(_rarest_pivots(index, min_jaccard))
+    others = rare.selectExpr("pivot", "entity AS neighbour", "n_pivots AS n_others")
+    alike = f"least(n_pivots, n_others) / greatest(n_pivots, n_others) >= {min_jaccard}D"
+    met = tiled_join(rare, others, ["pivot"], at_most=index.rater_pairs)
+    pairs = pair_overlaps(index, met.where(f"entity < neighbour AND {alike}")).where(CORRELATED)
     for side in "ab":
         sizes = index.entities.selectExpr(f"entity AS {side}", f"n_pivots AS size_{side}")
-        pairs = lookup(pairs, sizes, side).where(f"n_common >= {min_jaccard}D * size_{side}")
+        pairs = lookup(pairs, sizes, side)
     jaccard = "n_common / (size_a + size_b - n_common) AS jaccard"
     return pairs.selectExpr("a", "b", "n_common", jaccard).where(f"jaccard >= {min_jaccard}D")
+
+
+def _rarest_pivots(index: RatingIndex, min_jaccard: float) -> DataFrame:
+    """Each entity's pivots, without so few of the most popular that they alone make no overlap.
+
+    The cut is found from a count per popularity, so a hot entity's pivots are never sorted together.
+    """
+    cells = lookup(index.cells, index.pivots.select("pivot", "popularity"), "pivot")
+    at_least = F.sum("count").over(Window.partitionBy("entity").orderBy(F.desc("popularity")))
+    cuts = (
+        cells.groupBy("entity", "n_pivots", "popularity")
+        .count()
+        .withColumn("n", at_least)
+        .where(f"n >= {MIN_OVERLAP} AND n / n_pivots >= {min_jaccard}D")
+        .groupBy("entity")
+        .agg(F.expr("max(popularity) AS cut"))
+    )
+    rare = lookup(cells, cuts, "entity", "inner").where("popularity <= cut")
+    return rare.select("pivot", "entity", "n_pivots")

@@ -8,15 +8,21 @@ handle many times more rows than there are ratings.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import astuple, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import SMALL_JOIN, lookup
 from starcast.operators.keyed import top_per_key
 from starcast.operators.ratings import with_stars
-from starcast.storage import materialize, materialize_and_measure
+from starcast.session import in_parallel
+from starcast.sources.text_output import replacing
+from starcast.storage import create_file, materialize, materialize_and_measure, read_file
+
+TABLES = ("entities", "pivots", "cells")
+DESCRIPTION = "index.json"
 
 
 @dataclass(frozen=True)
@@ -41,8 +47,8 @@ class RatingIndex:
             as the ids do.
         pivots: the id, its code ``pivot``, ``pivot_mean`` and ``popularity``, the number of its
             ratings, which is at least that of its raters.
-        cells: ``pivot``, ``entity`` and the current ``stars``, with the entity's mean and anchor,
-            and whether it is ``eligible`` as a neighbour.
+        cells: ``pivot``, ``entity`` and the current ``stars``, with the entity's mean, size and
+            anchor, and whether it is ``eligible`` as a neighbour.
         rater_pairs: the sum of the squared popularities, which bounds a self-join of the cells.
         top: the most neighbours that a search of this index may keep, if it is limited.
     """
@@ -55,9 +61,23 @@ class RatingIndex:
     rater_pairs: float
     top: int | None = None
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RatingIndex:
+        """Read the index that was last saved at ``path``."""
+        axis, *figures = json.loads(read_file(spark, f"{path}/{DESCRIPTION}"))
+        return cls(Axis(*axis), *(spark.read.parquet(f"{path}/{name}") for name in TABLES), *figures)
+
+    def save(self, path: str) -> None:
+        """Replace the index at ``path``, so that later jobs can score without reading ratings."""
+        spark = self.cells.sparkSession
+        description = [astuple(self.axis), self.n_entities, self.rater_pairs, self.top]
+        with replacing(spark, path, (*TABLES, DESCRIPTION)) as folder:
+            in_parallel(spark, lambda name: getattr(self, name).write.parquet(f"{folder}/{name}"), TABLES)
+            create_file(spark, f"{folder}/{DESCRIPTION}", json.dumps(description))
+
     def encode(self, pairs: DataFrame) -> DataFrame:
-        """Add the codes, means and ``popularity`` of each pair's ids; null for unknown ids."""
-        entities = self.entities.select(self.axis.entity, "entity", "mean")
+        """Add the codes, means and sizes of each pair's ids; null for unknown ids."""
+        entities = self.entities.select(self.axis.entity, "entity", "mean", "n_pivots")
         return lookup(lookup(pairs, entities, self.axis.entity), self.pivots, self.axis.pivot)
 
     def name_entities(self, rows: DataFrame, **names: str) -> DataFrame:
@@ -124,7 +144,7 @@ def index_ratings(ratings: DataFrame, axis: Axis = BY_USER) -> RatingIndex:
     )
     cells = materialize(
         lookup(latest, entities, axis.entity).select(
-            "pivot", "entity", "stars", "mean", "anchor", "anchor_stars"
+            "pivot", "entity", "stars", "mean", "n_pivots", "anchor", "anchor_stars"
         )
     ).withColumn("eligible", F.lit(True))
     return RatingIndex(axis, entities, pivots, cells, **entity_figures, **pivot_figures)

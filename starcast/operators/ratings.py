@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from starcast.functions.weights import DEFAULT_RATING
 from starcast.operators.joins import lookup
+from starcast.operators.keyed import sorted_lists
 from starcast.schema import PAIR
+from starcast.storage import materialize
 
 
 def with_stars(rows: DataFrame) -> DataFrame:
@@ -32,13 +34,10 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def append_ratings(history: DataFrame, later: DataFrame) -> DataFrame:
-    """One history in which all of ``later`` follows all of ``history``, whatever their ``seq``."""
-    earlier, after = (
-        rows.selectExpr(f"struct({part} AS part, seq AS position) AS seq", *PAIR, "stars")
-        for part, rows in enumerate((history, later))
-    )
-    return earlier.union(after)
+def by_raters_of(ratings: DataFrame, businesses: DataFrame) -> DataFrame:
+    """All ratings by the users who rated one of ``businesses``. If those are few, none is shuffled."""
+    raters = lookup(ratings, businesses, "business_id", "semi").select("user_id").distinct()
+    return lookup(ratings, materialize(raters), "user_id", "semi")
 
 
 def global_mean(ratings: DataFrame) -> float:
@@ -56,31 +55,27 @@ def mean_ratings(ratings: DataFrame, key: str) -> DataFrame:
     )
 
 
-def linked_ids(ratings: DataFrame, key: str, member: str, size: str) -> DataFrame:
+def linked_ids(
+    ratings: DataFrame, key: str, member: str, size: str, max_entries: int | None = None
+) -> DataFrame:
     """Per ``key``, the sorted distinct ``member`` ids that a rating links it to, and how many.
 
-    A row is as long as its list, so this is a form to export; no other operator builds on it.
+    This is a form to export, whole or in chunks of ``max_entries``; no other operator builds on it.
     """
-    return (
-        with_stars(ratings)
-        .groupBy(key)
-        .agg(F.expr(f"sort_array(collect_set({member})) AS {member}s"))
-        .selectExpr(key, f"bigint(size({member}s)) AS {size}", f"{member}s")
+    lists = sorted_lists(with_stars(ratings).select(*PAIR).distinct(), [key], [member], max_entries)
+    return lists.selectExpr(
+        *lists.columns[:-1], f"bigint(size(entries)) AS {size}", f"entries.{member} AS {member}s"
     )
 
 
-def rating_vectors(ratings: DataFrame) -> DataFrame:
-    """Each user's current ratings as two parallel lists, sorted by business."""
-    return (
-        current_ratings(ratings)
-        .groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(struct(business_id, stars))) AS entries"))
-        .selectExpr(
-            "user_id",
-            "bigint(size(entries)) AS n_businesses",
-            "entries.business_id AS business_ids",
-            "entries.stars AS stars",
-        )
+def rating_vectors(ratings: DataFrame, max_entries: int | None = None) -> DataFrame:
+    """Each user's current ratings as two parallel lists by business, whole or in chunks."""
+    lists = sorted_lists(current_ratings(ratings), ["user_id"], ["business_id", "stars"], max_entries)
+    return lists.selectExpr(
+        *lists.columns[:-1],
+        "bigint(size(entries)) AS n_businesses",
+        "entries.business_id AS business_ids",
+        "entries.stars AS stars",
     )
 
 

@@ -39,14 +39,15 @@ def shortlist(requests: DataFrame, cells: DataFrame, partners: DataFrame, depth:
     # Pairs of codes compress so well that Spark would take millions of them for a small table.
     marks = partners.selectExpr("entity", "neighbour", "true AS correlated").hint("merge")
     uncorrelated = (
-        lookup(_nearest_by_mean(requests, cells, depth), marks, ["entity", "neighbour"])
+        lookup(nearest_by_mean(requests, cells, depth), marks, ["entity", "neighbour"])
         .where("correlated IS NULL OR stars IS NULL")
         .drop("correlated")
     )
     return correlated.unionByName(uncorrelated)
 
 
-def _nearest_by_mean(requests: DataFrame, cells: DataFrame, depth: int) -> DataFrame:
+def nearest_by_mean(requests: DataFrame, cells: DataFrame, depth: int) -> DataFrame:
+    """The raters whose mean is nearest each request's own, and sentinels for the others."""
     # Raters of equal mean tie and are taken in id order, so only the first few get a rung. The one
     # after them is the sentinel for the rest. A reach of two such runs spans at least one whole.
     run = depth + 1
@@ -77,6 +78,8 @@ def _nearest_by_mean(requests: DataFrame, cells: DataFrame, depth: int) -> DataF
         "entity",
         "pivot",
         F.expr("if(outermost, -1, neighbour) AS neighbour"),
+        "mean",
+        "neighbour_mean",
         mean_gap_weight(F.col("mean"), F.col("neighbour_mean")).alias("weight"),
         F.expr(f"if(outermost OR place = {run}, NULL, stars) AS stars"),
     )

@@ -4,32 +4,65 @@ A correlation needs two shared pivots. So two entities need not meet on a pivot
 (the most-rated pivot) of both: if they share another pivot they meet there, and the anchor's stars,
 which every cell carries, are added afterwards. A business that a third of all users rated is the
 anchor of them all, and produces no pairs. The result is exact.
+
+A second such business does produce them. If only some pairs are needed, it is then cheaper to walk
+the shorter history of each pair, which ``pair_overlaps`` does.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import mean_gap_weight, pearson, rank_key
 from starcast.operators.joins import lookup, tiled_join
-from starcast.operators.keyed import top_per_key
+from starcast.operators.keyed import sorted_lists, top_per_key
 from starcast.operators.rating_index import RatingIndex
+from starcast.storage import materialize
 
 # The fewest shared pivots over which a correlation is computed.
 MIN_OVERLAP = 2
+CORRELATED = f"n_common >= {MIN_OVERLAP}"
 
 UNORDERED_PAIR = ("least(entity, neighbour) AS a", "greatest(entity, neighbour) AS b")
+# The sums over two entities' stars ``x`` and ``y`` that their correlation follows from.
+SUMS = {"x": "sum(x)", "y": "sum(y)", "xx": "sum(x * x)", "yy": "sum(y * y)", "xy": "sum(x * y)"}
 
 
-def _meetings(index: RatingIndex, wanted: DataFrame | None) -> DataFrame:
-    """One row per pair of entities and shared pivot, except for an anchor that both have."""
+def join_rows(index: RatingIndex, requests: DataFrame, wanted: DataFrame | None) -> Row:
+    """The rows that ``overlaps`` would join for ``wanted``, as ``meeting``, and at most how many
+    ``pair_overlaps`` would for every candidate of the ``requests``, as ``walking``."""
+    raters = (
+        _marked_cells(index, wanted)
+        .groupBy("pivot")
+        .agg(
+            F.expr(
+                """double(count_if(wanted AND NOT anchored)) * count_if(eligible)
+                 + double(count_if(wanted AND anchored)) * count_if(eligible AND NOT anchored)"""
+            ).alias("meeting"),
+            F.expr("double(count_if(eligible)) AS n_raters"),
+            F.expr("double(sum(if(eligible, n_pivots, 0))) AS rater_pivots"),
+        )
+    )
+    askers = requests.groupBy("pivot").agg(
+        F.expr("count(*) AS n_askers"), F.expr("sum(n_pivots) AS asker_pivots")
+    )
+    walking = "coalesce(sum(least(n_askers * rater_pivots, n_raters * asker_pivots)), 0) AS walking"
+    by_pivot = raters.join(askers, "pivot", "left")
+    return by_pivot.selectExpr("coalesce(sum(meeting), 0) AS meeting", walking).first()
+
+
+def _marked_cells(index: RatingIndex, wanted: DataFrame | None) -> DataFrame:
     cells = index.cells.selectExpr("*", "pivot = anchor AS anchored")
     if wanted is None:
-        cells = cells.selectExpr("*", "true AS wanted")
-    else:
-        marks = wanted.select("entity").distinct().selectExpr("entity", "true AS wanted")
-        cells = lookup(cells, marks, "entity")
+        return cells.selectExpr("*", "true AS wanted")
+    marks = wanted.select("entity").distinct().selectExpr("entity", "true AS wanted")
+    return lookup(cells, marks, "entity")
+
+
+def _meetings(index: RatingIndex, wanted: DataFrame | None) -> DataFrame:
+    """One row per pair of entities and shared pivot, except for an anchor that both have."""
+    cells = _marked_cells(index, wanted)
     seekers = cells.where("wanted").selectExpr(
         "pivot",
         "entity AS a",
@@ -64,11 +97,7 @@ def overlaps(index: RatingIndex, wanted: DataFrame | None = None) -> DataFrame:
         .groupBy("a", "b")
         .agg(
             F.expr("count(*) AS n"),
-            F.expr("sum(x) AS x"),
-            F.expr("sum(y) AS y"),
-            F.expr("sum(x * x) AS xx"),
-            F.expr("sum(y * y) AS yy"),
-            F.expr("sum(x * y) AS xy"),
+            *(F.expr(total).alias(name) for name, total in SUMS.items()),
             F.expr("max(if(anchor_a = anchor_b, anchor_x, NULL)) AS anchor_x"),
             F.expr("max(if(anchor_a = anchor_b, anchor_y, NULL)) AS anchor_y"),
         )
@@ -83,13 +112,25 @@ def overlaps(index: RatingIndex, wanted: DataFrame | None = None) -> DataFrame:
             "xy + coalesce(anchor_x * anchor_y, 0) AS xy",
         )
     )
-    weight = pearson(*map(F.col, ("n_common", "x", "y", "xx", "yy", "xy")))
+    return _with_pearson(sums)
+
+
+def pair_overlaps(index: RatingIndex, compared: DataFrame) -> DataFrame:
+    """The same figures for just the ``entity`` and ``neighbour`` of each row, if they overlap."""
+    pairs = materialize(compared.selectExpr(*UNORDERED_PAIR).distinct())
+    totals = (F.expr(total).alias(name) for name, total in SUMS.items())
+    shared = co_ratings(index, pairs.toDF("entity", "neighbour")).toDF("a", "b", "pivot", "x", "y")
+    return _with_pearson(shared.groupBy("a", "b").agg(F.expr("count(*) AS n_common"), *totals))
+
+
+def _with_pearson(sums: DataFrame) -> DataFrame:
+    weight = pearson(*map(F.col, ("n_common", *SUMS)))
     return sums.select("a", "b", "n_common", weight.alias("weight"))
 
 
 def correlations(index: RatingIndex, wanted: DataFrame | None = None) -> DataFrame:
     """All pairs ``a <= b`` that share enough pivots for a correlation, and no others."""
-    return overlaps(index, wanted).where(f"n_common >= {MIN_OVERLAP}")
+    return overlaps(index, wanted).where(CORRELATED)
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -99,21 +140,19 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(directions, *(name for name in pairs.columns if name not in ("a", "b")))
 
 
-def pair_weights(
-    index: RatingIndex, pairs: DataFrame, wanted: DataFrame | None = None
-) -> DataFrame:
+def pair_weights(index: RatingIndex, pairs: DataFrame, known: DataFrame) -> DataFrame:
     """The weight of each pair ``a <= b``: its correlation, or else the closeness of its means.
 
-    ``wanted`` may name entities that between them occur in every pair, to save work.
+    ``known`` holds the overlaps of at least these pairs.
     """
     for side in "ab":
         entities = index.entities.selectExpr(
             f"entity AS {side}", f"mean AS mean_{side}", f"anchor AS anchor_{side}"
         )
         pairs = lookup(pairs, entities, side)
-    correlated = F.col("n_common") >= MIN_OVERLAP
+    correlated = F.expr(CORRELATED)
     closeness = mean_gap_weight(F.col("mean_a"), F.col("mean_b"))
-    return pairs.join(overlaps(index, wanted), ["a", "b"], "left").select(
+    return pairs.join(known, ["a", "b"], "left").select(
         "a",
         "b",
         F.expr("coalesce(n_common, if(anchor_a = anchor_b, 1, 0)) AS n_common"),
@@ -151,16 +190,12 @@ def co_ratings(index: RatingIndex, pairs: DataFrame) -> DataFrame:
     )
 
 
-def shared_ratings(index: RatingIndex, pairs: DataFrame) -> DataFrame:
-    """Add to each pair ``shared``, its co-ratings sorted by pivot id; empty if there are none."""
-    entry = f"struct({index.axis.pivot}, entity_stars, neighbour_stars)"
-    lists = (
-        index.name_pivots(co_ratings(index, pairs))
-        .groupBy("entity", "neighbour")
-        .agg(F.expr(f"sort_array(collect_list({entry})) AS shared"))
-    )
-    joined = pairs.join(lists, ["entity", "neighbour"], "left")
-    return joined.withColumn("shared", F.expr("coalesce(shared, array())"))
+def shared_ratings(index: RatingIndex, pairs: DataFrame, max_entries: int | None = None) -> DataFrame:
+    """Add to each pair ``entries``: its co-ratings by pivot id, whole or in chunks, maybe none."""
+    keys, entry = ["entity", "neighbour"], [index.axis.pivot, "entity_stars", "neighbour_stars"]
+    lists = sorted_lists(index.name_pivots(co_ratings(index, pairs)), keys, entry, max_entries)
+    joined = pairs.join(lists, keys, "left").fillna(0)
+    return joined.withColumn("entries", F.expr("coalesce(entries, array())"))
 
 
 def most_similar(index: RatingIndex, k: int = 10) -> DataFrame:

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starcast.operators import filtering, similarity
-from starcast.operators.filtering import APPROXIMATE, NEIGHBOURS, Requests, Search
-from starcast.operators.joins import lookup
+from starcast.operators import approximate, filtering, similarity
+from starcast.operators.approximate import MAX_RATERS
+from starcast.operators.filtering import NEIGHBOURS, Requests
 from starcast.operators.rating_index import BY_BUSINESS, BY_USER, Axis, RatingIndex, index_ratings
 from starcast.schema import PAIR
 from starcast.sources.tables import read_table
 from starcast.sources.text_output import read_predictions, write_predictions
-from starcast.storage import materialize, new_folder
+from starcast.storage import distil, materialize, new_folder, scratch_scope
 
 
 def load_index(spark: SparkSession, data_dir: str, axis: Axis = BY_USER) -> RatingIndex:
@@ -27,28 +26,31 @@ def unlabelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cf_predict_user(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """Predict each pair from the ``k`` raters of the business who are most like the user."""
-    return filtering.predict(unlabelled_pairs(spark, data_dir), load_index(spark, data_dir), k)
+    return distil(spark, lambda: _predicted(spark, data_dir, BY_USER, k))
 
 
 def cf_predict_item(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """Predict each pair from the ``k`` businesses the user rated that are most like this one."""
-    index = load_index(spark, data_dir, BY_BUSINESS)
-    return filtering.predict(unlabelled_pairs(spark, data_dir), index, k)
+    return distil(spark, lambda: _predicted(spark, data_dir, BY_BUSINESS, k))
 
 
-def approx_cf_predict(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, search: Search = APPROXIMATE
+def saved_index_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = NEIGHBOURS
 ) -> DataFrame:
-    """User-based predictions that weigh only a narrow shortlist of a popular business's raters.
+    """Index the ratings once and save that, then predict every pair from the saved index alone."""
+    output = output or new_folder(spark, "rating-index")
+    with scratch_scope(spark):
+        load_index(spark, data_dir).save(output)
+    pairs = unlabelled_pairs(spark, data_dir)
+    return distil(spark, lambda: filtering.predict(pairs, RatingIndex.load(spark, output), k))
 
-    While popular businesses add too little work for shortlists to pay off, the result is exact.
-    """
-    index = load_index(spark, data_dir)
-    predicted = filtering.predict(unlabelled_pairs(spark, data_dir), index, k, search=search)
-    raters = index.cells.groupBy("pivot").agg(F.expr("count(*) AS n_raters"))
-    return lookup(predicted, index.name_pivots(raters), "business_id").selectExpr(
-        "seq", *PAIR, "coalesce(n_raters, 0) AS n_raters", "prediction"
-    )
+
+def approx_cf_predict(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, max_raters: int = MAX_RATERS
+) -> DataFrame:
+    """User-based predictions that weigh only a shortlist if a business has over ``max_raters``."""
+    pairs = unlabelled_pairs(spark, data_dir)
+    return distil(spark, lambda: approximate.predict(pairs, load_index(spark, data_dir), k, max_raters))
 
 
 def prediction_file_export(
@@ -71,7 +73,8 @@ def user_pair_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of every two users whom scoring compares, and how it was found."""
     index, requests = _requests(spark, data_dir)
     compared = filtering.candidates(requests, index).selectExpr(*similarity.UNORDERED_PAIR)
-    weights = similarity.pair_weights(index, compared.distinct(), wanted=requests.askers)
+    overlaps = filtering.needed_overlaps(requests, index)
+    weights = similarity.pair_weights(index, compared.distinct(), overlaps)
     return index.name_entities(weights, a="user_a", b="user_b").select(
         "user_a", "user_b", "n_common", "weight_kind", "weight"
     )
@@ -93,20 +96,28 @@ def neighbour_co_ratings(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS
     )
 
 
-def neighbour_shared_ratings(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
+def neighbour_shared_ratings(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, max_entries: int | None = None
+) -> DataFrame:
     """Why two users are neighbours: the businesses that both rated, with their stars in step."""
     index, neighbours = _chosen_neighbours(spark, data_dir, k)
-    shared = similarity.shared_ratings(index, neighbours)
+    shared = similarity.shared_ratings(index, neighbours, max_entries)
     return index.name_entities(shared, entity="user_id", neighbour="neighbour_id").selectExpr(
         "user_id",
         "neighbour_id",
-        "bigint(size(shared)) AS n_common",
-        "shared.business_id AS business_ids",
-        "shared.entity_stars AS user_stars",
-        "shared.neighbour_stars AS neighbour_stars",
+        *(["chunk"] if max_entries else []),
+        "bigint(size(entries)) AS n_common",
+        "entries.business_id AS business_ids",
+        "entries.entity_stars AS user_stars",
+        "entries.neighbour_stars AS neighbour_stars",
     )
 
 
+def _predicted(spark: SparkSession, data_dir: str, axis: Axis, k: int) -> DataFrame:
+    index = load_index(spark, data_dir, axis)
+    return filtering.predict(unlabelled_pairs(spark, data_dir), index, k)
+
+
 def _requests(spark: SparkSession, data_dir: str) -> tuple[RatingIndex, Requests]:
     index = load_index(spark, data_dir)
     return index, filtering.requests_for(unlabelled_pairs(spark, data_dir), index)

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from starcast.functions.business import checkin_total, price_text
+from starcast.operators.features import FeatureTables
 from starcast.operators.keyed import stack
-from starcast.schema import PAIR, VOTES
+from starcast.operators.ratings import mean_ratings
+from starcast.schema import PAIR, SCHEMAS, VOTES
 from starcast.session import in_parallel
 from starcast.sources import input_files
 from starcast.sources.csv_feeds import PAIRS, RATINGS, CsvFeed
 from starcast.sources.ingest import Delivery, Feed, Landing, lines_of
+from starcast.sources.input_files import USUAL_LAYOUT, Layout
 from starcast.sources.json_feeds import (
     ACTIVITY_FEEDS,
     BUSINESSES,
@@ -26,8 +30,9 @@ from starcast.sources.json_feeds import (
     JsonFeed,
 )
 from starcast.sources.stored_table import StoredTable
-from starcast.sources.tables import read_table
-from starcast.storage import materialize, new_folder, scratch_path
+from starcast.sources.tables import read_metadata, read_table, table_path
+from starcast.sources.text_output import replacing
+from starcast.storage import materialize, new_folder, scratch_path, scratch_scope
 
 
 def load_delivery(
@@ -128,15 +133,24 @@ def pairs_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def metadata_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the six metadata tables as JSON lines, and count what the job would read from them.
 
-    One row per table and field, with the number of records and of readable values.
+    One row per table and field, with the number of records and of readable values, and their sum.
     """
     folder = scratch_path(spark)
+    amounts = {
+        "double": "{}",
+        "string": "double(ascii({}))",
+        "date": "double(unix_date({}))",
+        "map<string,string>": "double(array_size(map_keys({})))",
+        "map<string,bigint>": "aggregate(array_compact(map_values({})), 0D, (n, one) -> n + one)",
+    }
 
     def census(feed: JsonFeed) -> DataFrame:
         path = input_files.export_table(spark, data_dir, feed.table, folder)
         records = input_files.read_json_table(spark, path, feed).drop("seq")
         fields = ", ".join(
-            f"struct('{name}' AS field, count({name}) AS n_values)" for name in records.columns
+            f"struct('{name}' AS field, count({name}) AS n_values, "
+            f"round(sum({amounts[kind].format(name)}), 6) AS total)"
+            for name, kind in records.dtypes
         )
         counted = records.selectExpr("count(*) AS n_records", f"array({fields}) AS fields")
         return counted.selectExpr(f"'{feed.table}' AS table_name", "inline(fields)", "n_records")
@@ -144,6 +158,47 @@ def metadata_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(in_parallel(spark, census, JSON_FEEDS))
 
 
+def import_folder(
+    spark: SparkSession, data_folder: str, output: str, layout: Layout = USUAL_LAYOUT
+) -> DataFrame:
+    """Load a folder of input files as Parquet tables that replace those at ``output`` together.
+
+    Returns a few figures for every user and business, from the new tables, to check them by.
+    """
+    ratings = input_files.read_ratings(spark, layout.find(spark, data_folder, "ratings"))
+    metadata = input_files.read_metadata_files(spark, data_folder, layout, every_field=True)
+    tables = {"ratings": ratings, **vars(metadata)}
+    names = tuple(f"{name}.parquet" for name in tables)
+    with scratch_scope(spark), replacing(spark, output, names) as folder:
+        in_parallel(spark, lambda name: _write_typed(tables[name], folder, name), tables)
+    features = FeatureTables.derive(read_metadata(spark, output))
+
+    def listed(kind: str, rows: DataFrame, *columns: str) -> DataFrame:
+        counts = mean_ratings(read_table(spark, output, "ratings"), f"{kind}_id")
+        shared = (f"'{kind}' AS node_kind", f"{kind}_id AS node_id", "coalesce(n_ratings, 0) AS n_ratings")
+        return rows.join(counts, f"{kind}_id", "left").selectExpr(*shared, *columns)
+
+    figures = ("price_range", "review_age_days", "checkin_total", "tip_age_days", "photo_count")
+    users = listed("user", features.users, "user_age_days")
+    return stack([users, listed("business", features.businesses, *figures)])
+
+
+def _write_typed(records: DataFrame, folder: str, name: str) -> None:
+    """Number the records in file order, and write them with the table's declared types."""
+    schema, records = StructType.fromDDL(SCHEMAS[name]), materialize(records)
+    if "seq" in schema.names:
+        records = records.orderBy("seq").withColumn("seq", F.monotonically_increasing_id())
+
+    def typed(field: StructField) -> Column:
+        value = F.col(field.name)
+        if isinstance(field.dataType, IntegralType):
+            error = F.format_string(f"{field.name} of {name} must be whole, not %s", value)
+            value = F.when(value % 1 != 0, F.raise_error(error)).otherwise(value)
+        return value.cast(field.dataType).alias(field.name)
+
+    records.select(*map(typed, schema)).write.parquet(table_path(folder, name))
+
+
 def _line_statuses(delivery: Delivery, feed: CsvFeed) -> DataFrame:
     lines = stack([delivery.accepted(feed), delivery.rejected()])
     return lines.selectExpr(

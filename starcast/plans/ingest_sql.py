@@ -115,10 +115,20 @@ RATINGS_FILE_ROUND_TRIP = "SELECT user_id, business_id, stars FROM ratings"
 
 PAIRS_FILE_ROUND_TRIP = "SELECT user_id, business_id, stars FROM score_pairs"
 
+
+def _amount(field: str) -> str:
+    if field.endswith(("_date", "_since")):
+        return f"{day(field)} - DATE '1970-01-01'"
+    if field.endswith("_id"):
+        return f"ascii({field})"
+    maps = {"attributes": "cardinality(attributes)", "time_slots": "list_sum(map_values(time_slots))"}
+    return maps.get(field, field)
+
+
 METADATA_FILES_ROUND_TRIP = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{field}' AS field,
                count({day(field) if field.endswith(("_date", "_since")) else field}) AS n_values,
-               count(*) AS n_records
+               round(fsum({_amount(field)}), 6) AS total, count(*) AS n_records
         FROM {table}"""
     for table, fields in {
         "user_profiles": ("user_id", *USER_NUMBERS, "member_since"),

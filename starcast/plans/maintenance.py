@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from starcast.functions.text import AS_OF, calendar_date
 from starcast.operators import activity, filtering
 from starcast.operators.features import PROFILE_FEATURES, business_features
-from starcast.operators.keyed import last_per_key
+from starcast.operators.keyed import followed_by, last_per_key
 from starcast.operators.rating_index import BY_BUSINESS, index_ratings
-from starcast.operators.ratings import append_ratings, current_ratings
+from starcast.operators.ratings import by_raters_of, current_ratings
 from starcast.plans.ingest import load_delivery
 from starcast.plans.similarity import BUSINESS_PAIR, business_matrix
 from starcast.schema import PAIR, USER_NUMBERS
@@ -94,7 +94,8 @@ def refresh_business_similarity(
 ) -> DataFrame:
     """Update the stored business correlations for delivered ratings, and list those that changed.
 
-    Only the pairs that include a business with a delivered rating are computed again.
+    Only the pairs that include a business with a delivered rating are computed again, and only the
+    ratings of those businesses' raters are indexed.
     """
     output = output or new_folder(spark, "business-similarity")
     matrix = StoredTable(spark, f"{output}/correlations", BUSINESS_PAIR)
@@ -113,9 +114,10 @@ def refresh_business_similarity(
         delivery = load_delivery(spark, data_dir, [RATINGS], f"{output}/landing")
         delivered = delivery.accepted(RATINGS)
         cells.add(current_ratings(delivered), delivery.label)
-        index = index_ratings(cells.read().withColumnRenamed("last_seq", "seq"), BY_BUSINESS)
-        touched = index.entities.join(delivered.select("business_id").distinct(), "business_id")
-        return business_matrix(index, touched), delivery.label
+        touched = materialize(delivered.select("business_id").distinct())
+        nearby = by_raters_of(cells.read().withColumnRenamed("last_seq", "seq"), touched)
+        index = index_ratings(materialize(nearby), BY_BUSINESS)
+        return business_matrix(index, index.entities.join(touched, "business_id")), delivery.label
 
     _, (fresh, label) = together(spark, start_matrix, recompute)
     old = matrix.read().selectExpr(
@@ -132,7 +134,7 @@ def score_delivered_pairs(
     """Score delivered pairs by user-based filtering on the history plus the delivered ratings."""
     output = output or new_folder(spark, "delivered-pairs")
     delivery = load_delivery(spark, data_dir, [RATINGS, PAIRS], f"{output}/landing")
-    history = append_ratings(read_table(spark, data_dir, "ratings"), delivery.accepted(RATINGS))
+    history = followed_by(read_table(spark, data_dir, "ratings"), delivery.accepted(RATINGS))
     pairs = delivery.accepted(PAIRS).select("seq", *PAIR)
     predicted = materialize(filtering.predict(pairs, index_ratings(history)))
     write_predictions(predicted, f"{output}/predictions")

@@ -14,6 +14,9 @@ from starcast.operators.ratings import (
 )
 from starcast.sources.tables import read_table
 
+# Jobs that take ``max_entries`` cut longer lists into numbered chunks.
+LIST_ENTRIES = 1000
+
 
 def current_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last stars that each user gave each business, and how often they rated it."""
@@ -30,21 +33,27 @@ def business_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_ratings(read_table(spark, data_dir, "ratings"), "business_id")
 
 
-def user_rating_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_rating_vectors(
+    spark: SparkSession, data_dir: str, max_entries: int | None = None
+) -> DataFrame:
     """Each user's row of the rating matrix, as sorted businesses and the stars for each."""
-    return rating_vectors(read_table(spark, data_dir, "ratings"))
+    return rating_vectors(read_table(spark, data_dir, "ratings"), max_entries)
 
 
-def user_business_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_business_sets(
+    spark: SparkSession, data_dir: str, max_entries: int | None = LIST_ENTRIES
+) -> DataFrame:
     """The sorted set of businesses that each user rated, for example to hide them in a feed."""
     ratings = read_table(spark, data_dir, "ratings")
-    return linked_ids(ratings, "user_id", "business_id", size="n_businesses")
+    return linked_ids(ratings, "user_id", "business_id", "n_businesses", max_entries)
 
 
-def business_rater_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_rater_sets(
+    spark: SparkSession, data_dir: str, max_entries: int | None = None
+) -> DataFrame:
     """The sorted set of users who rated each business, the pool that neighbours come from."""
     ratings = read_table(spark, data_dir, "ratings")
-    return linked_ids(ratings, "business_id", "user_id", size="n_raters")
+    return linked_ids(ratings, "business_id", "user_id", "n_raters", max_entries)
 
 
 def cold_start_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,12 @@ SELECT user_id, count(*) AS n_businesses, list(business_id ORDER BY business_id)
        list(stars ORDER BY business_id) AS stars
 FROM {CURRENT} GROUP BY user_id"""
 
-USER_BUSINESS_SETS = f"SELECT * EXCLUDE (stars) FROM ({USER_RATING_VECTORS})"
+USER_BUSINESS_SETS = f"""
+SELECT user_id, chunk, count(*) AS n_businesses,
+       list(business_id ORDER BY business_id) AS business_ids
+FROM (SELECT *, (rank() OVER (PARTITION BY user_id ORDER BY business_id) - 1) // 1000 AS chunk
+      FROM {CURRENT})
+GROUP BY user_id, chunk"""
 
 BUSINESS_RATER_SETS = f"""
 SELECT business_id, count(*) AS n_raters, list(user_id ORDER BY user_id) AS user_ids

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import similarity
+from starcast.operators.hit_rates import hit_rates, most_popular_unrated, new_likes
+from starcast.operators.keyed import stack
 from starcast.operators.profiling import overlapping_entities
 from starcast.operators.rating_index import BY_BUSINESS, BY_USER, RatingIndex
+from starcast.operators.ratings import current_ratings
 from starcast.plans.filtering import load_index
+from starcast.schema import PAIR
+from starcast.session import in_parallel
+from starcast.sources.tables import read_table
+from starcast.storage import materialize
 
 BUSINESS_PAIR = ("business_a", "business_b")
 
@@ -43,6 +52,23 @@ def recommend_item_cf_top10(spark: SparkSession, data_dir: str, k: int = 10) ->
     )
 
 
+def recommendation_hit_rates(
+    spark: SparkSession, data_dir: str, sizes: Sequence[int] = (1, 5, 10)
+) -> DataFrame:
+    """How often the lists hold what users went on to like, beside lists of the most popular."""
+    rated = materialize(current_ratings(read_table(spark, data_dir, "ratings")).select(*PAIR))
+    likes = materialize(new_likes(read_table(spark, data_dir, "score_pairs"), rated))
+    recommenders = {
+        "item_cf": lambda: recommend_item_cf_top10(spark, data_dir, max(sizes)),
+        "popular": lambda: most_popular_unrated(rated, max(sizes)),
+    }
+
+    def report(name: str) -> DataFrame:
+        return hit_rates(recommenders[name](), likes, sizes).selectExpr(f"'{name}' AS recommender", "*")
+
+    return stack(in_parallel(spark, report, recommenders))
+
+
 def approx_overlapping_businesses(
     spark: SparkSession, data_dir: str, min_jaccard: float = 0.5
 ) -> DataFrame:

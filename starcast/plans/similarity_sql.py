@@ -2,6 +2,7 @@
 
 from starcast.plans.filtering_sql import PEARSON
 from starcast.plans.ratings_sql import CURRENT
+from starcast.plans.text_sql import last
 
 
 def correlated(entity: str, pivot: str, cells: str = CURRENT) -> str:
@@ -50,3 +51,30 @@ FROM ({BUSINESS_PEARSON_MATRIX})
 JOIN sizes x ON x.business_id = business_a
 JOIN sizes y ON y.business_id = business_b
 WHERE jaccard >= 0.5"""
+
+RECOMMENDATION_HIT_RATES = f"""
+WITH rated AS {CURRENT},
+likes AS (
+    SELECT user_id, business_id, count(*) OVER (PARTITION BY user_id) AS n_liked
+    FROM {last("(FROM score_pairs WHERE stars IS NOT NULL)", "user_id, business_id")}
+    SEMI JOIN rated r USING (user_id) ANTI JOIN rated USING (user_id, business_id)
+    WHERE stars >= 4),
+unrated AS (
+    FROM (FROM (SELECT DISTINCT user_id FROM rated),
+               (SELECT business_id, count(*) AS n FROM rated GROUP BY ALL))
+    ANTI JOIN rated USING (user_id, business_id)),
+lists AS (
+    SELECT 'item_cf' AS maker, user_id, business_id, list_rank FROM ({RECOMMEND_ITEM_CF_TOP10})
+    UNION ALL
+    SELECT 'popular', user_id, business_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY n DESC, business_id) AS place
+    FROM unrated QUALIFY place <= 10)
+SELECT recommender, list_size, n_users, count(n_liked) AS n_hits,
+       count(DISTINCT user_id) FILTER (n_liked > 0) / nullif(n_users, 0) AS hit_rate,
+       coalesce(sum(1 / n_liked), 0) / nullif(n_users, 0) AS mean_recall,
+       count(DISTINCT business_id) AS n_covered
+FROM (FROM (VALUES ('item_cf'), ('popular')) a(recommender), (VALUES (1), (5), (10)) b(list_size),
+           (SELECT count(DISTINCT user_id) AS n_users FROM likes))
+LEFT JOIN (FROM lists LEFT JOIN likes USING (user_id, business_id))
+    ON maker = recommender AND list_rank <= list_size
+GROUP BY recommender, list_size, n_users"""

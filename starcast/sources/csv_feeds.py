@@ -58,6 +58,11 @@ class CsvFeed:
             *lines.columns, f"{problem} AS problem", "user_id", "business_id", "stars"
         )
 
+    def conform(self, records: DataFrame) -> DataFrame:
+        """Stored or parsed records with the same columns, and only those that the feed accepts."""
+        rows = records.select("seq", "user_id", "business_id", "stars")
+        return rows.dropna(subset="stars") if self.needs_stars else rows
+
 
 RATINGS = CsvFeed("ratings", needs_stars=True)
 PAIRS = CsvFeed("pairs", needs_stars=False)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from starcast.storage import materialize, scratch_scope
 Feed = CsvFeed | JsonFeed
 
 
-def lines_of(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def lines_of(lines: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
     """The lines that belong to one of ``feeds``."""
     return lines.where(F.col("feed").isin([feed.name for feed in feeds]))
 

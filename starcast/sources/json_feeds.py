@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from starcast.functions.json_values import (
     is_missing,
@@ -22,6 +23,7 @@ from starcast.functions.json_values import (
     json_text_list,
     json_text_map,
 )
+from starcast.functions.text import calendar_date
 from starcast.schema import USER_NUMBERS, VOTES
 
 Reader = Callable[[Column], Column]
@@ -30,7 +32,31 @@ _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    "maxNumLen": str(2**31 - 1),
 }
+# Without this, a variant refuses an object that repeats a name. With it, the last one counts.
+REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+
+def with_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``record``: the named fields as variants, or null unless ``raw_line`` is one object.
+
+    Spark reads ``REPEATED_NAMES_SETTING`` when the query runs, so it stays on in the session.
+    """
+    lines.sparkSession.conf.set(REPEATED_NAMES_SETTING, "true")
+    # The parser stops after the first complete value. To make it read the whole line, the line
+    # goes into a list before a seal that only parses as the second item if nothing is between.
+    seal = F.xxhash64("raw_line")
+    wrapped = F.concat(
+        F.lit('{"items":['), "raw_line", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
+    )
+    fields = StructType([StructField(name, VariantType()) for name in (*names, "_seal")])
+    schema = StructType().add("items", ArrayType(fields)).add("corrupt", "string")
+    whole = F.expr("parsed.corrupt IS NULL AND array_size(parsed.items) = 2") & (
+        F.expr("try_cast(get(parsed.items, 1)._seal AS bigint)") == seal
+    )
+    parsed = lines.withColumn("parsed", F.from_json(wrapped, schema, _STANDARD_JSON))
+    return parsed.withColumn("record", F.when(whole, F.expr("get(parsed.items, 0)")))
 
 
 @dataclass(frozen=True)
@@ -58,6 +84,17 @@ class JsonFeed:
         records = self._records(lines, list(self.readers))
         return records.select(*lines.columns, "problem", self.id_field, *values)
 
+    def conform(self, records: DataFrame) -> DataFrame:
+        """Stored or parsed records with the same columns and types: ``seq``, the id and the fields."""
+
+        def typed(name: str) -> Column:
+            if self.readers[name] is json_date:
+                return calendar_date(F.col(name).cast("string")).alias(name)
+            return F.col(name).cast("double") if self.readers[name] is json_number else F.col(name)
+
+        seq = F.col("seq") if "seq" in records.columns else F.lit(0).cast("long").alias("seq")
+        return records.select(seq, self.id_field, *map(typed, self.readers))
+
     def validate(self, lines: DataFrame) -> DataFrame:
         """Add each line's first ``problem``, null if none, and the ``bad_fields`` that have it.
 
@@ -91,22 +128,10 @@ class JsonFeed:
         )
 
     def _records(self, lines: DataFrame, names: Sequence[str]) -> DataFrame:
-        # The parser stops after the first complete value. To make it read the whole line, the line
-        # goes into a list before a seal that only parses as the second item if nothing is between.
-        seal = F.xxhash64("raw_line")
-        wrapped = F.concat(
-            F.lit('{"items":['), "raw_line", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
-        )
-        declared = ", ".join(f"{name} variant" for name in (self.id_field, *names, "_seal"))
-        schema = f"items array<struct<{declared}>>, corrupt string"
-        whole = F.expr("parsed.corrupt IS NULL AND array_size(parsed.items) = 2") & (
-            F.expr("try_cast(get(parsed.items, 1)._seal AS bigint)") == seal
-        )
         problem = f"""CASE WHEN record IS NULL THEN 'malformed'
                            WHEN coalesce({self.id_field}, '') = '' THEN 'bad_id' END AS problem"""
         return (
-            lines.withColumn("parsed", F.from_json(wrapped, schema, _STANDARD_JSON))
-            .withColumn("record", F.when(whole, F.expr("get(parsed.items, 0)")))
+            with_records(lines, (self.id_field, *names))
             .withColumn(self.id_field, json_text(F.col(f"record.{self.id_field}")))
             .selectExpr("*", problem)
         )

@@ -1,15 +1,19 @@
 """Parquet tables that change all at once or not at all.
 
-Every write goes to a new folder and counts only once an empty marker file names it, so a job that
-stops halfway leaves the table as it was. A write may carry a *label*, such as the id of a delivery
-or a micro-batch, and a label that is already committed is not written again. Nothing is ever
-deleted or renamed. A table takes one writer at a time.
+Every write goes to a new folder and counts only once a numbered commit file names it, so a job that
+stops halfway leaves the table as it was. A commit lists all folders of its version, and compaction
+keeps those few, so opening a table costs about the same however long its history is.
+
+A write may carry a *label*, such as the id of a delivery or a micro-batch, and a label that is
+already committed is not written again. No data is ever deleted. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -18,14 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast import storage
 from starcast.operators.keyed import last_per_key
 
-# Upserts are folded into a new full copy when this many have piled up.
-MAX_PENDING_UPSERTS = 16
+# So many upserts are folded into a new full copy, and so many appended folders of one generation
+# into one of the next, which rewrites an appended row only logarithmically often.
+MAX_PENDING = 16
 
 
 class _Commit(NamedTuple):
+    """A write's label and ``folder``, and the folder and generation of each part of its version."""
+
+    label: str | None
     folder: str
-    kind: str
-    label: str
+    parts: list[tuple[str, int]]
 
 
 class StoredTable:
@@ -38,75 +45,105 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return self._is_committed(0)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has been committed."""
-        return any(commit.label == label for commit in self._commits())
-
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the DataFrame."""
-        full, added = self._current()
-        if not (full or added):
-            raise FileNotFoundError(f"No table has been committed at {self.path}")
-        if not self.key or len(full + added) == 1:
-            return self._scan(full + added)
-        # Folder names start with the commit's number, so later commits have greater paths.
-        versions = self._scan(added).selectExpr("*", "_metadata.file_path AS _version")
-        changes = last_per_key(versions, self.key, "_version").select(versions.columns[:-1])
-        if not full:
-            return changes
-        return changes.unionByName(self._scan(full).join(changes, self.key, "left_anti"))
+        return self._find(label) is not None
+
+    def read(self, as_of: str | None = None) -> DataFrame:
+        """The rows now, or just after the write labelled ``as_of``. Later writes change nothing."""
+        base, *later = (folder for folder, _ in self._version(as_of).parts)
+        return self._merged(base, later)
 
     def read_labelled(self, label: str) -> DataFrame:
         """Only the rows that were written under ``label``."""
-        return self._scan([commit for commit in self._commits() if commit.label == label])
+        return self._scan([self._version(label).folder])
 
     def replace(self, rows: DataFrame, label: str | None = None) -> bool:
         """Make ``rows`` the whole table. Returns whether they were written."""
-        return self._commit(rows, "full", label)
+        return self._commit(rows, label, [])
 
-    def add(self, rows: DataFrame, label: str | None = None) -> bool:
+    def add(self, rows: DataFrame, label: str | None = None, onto: str | None = None) -> bool:
         """Append ``rows``, or upsert them if the table has a key, which they must not repeat.
 
-        Only ``rows`` are written, however large the table. Returns whether they were.
+        They are added to the present version, or to that labelled ``onto``. Apart from compaction,
+        only they are written, however large the table. Returns whether they were.
         """
-        written = self._commit(rows, "added", label)
-        if self.key and len(self._current()[1]) >= MAX_PENDING_UPSERTS:
-            self.compact()
-        return written
+        return self._commit(rows, label, self._version(onto).parts if onto or self.exists() else [])
 
     def compact(self) -> None:
         """Rewrite the table as one full copy, so that readers have nothing to merge."""
         self.replace(self.read())
 
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> bool:
+    def _commit(self, rows: DataFrame, label: str | None, parts: list[tuple[str, int]]) -> bool:
         if label is not None and not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        commits = self._commits()
-        if any(commit.label == label for commit in commits):
+        if label is not None and self.has(label):
             return False
-        commit = _Commit(f"{len(commits):010d}-{uuid.uuid4().hex}", kind, label or "~")
-        rows.write.parquet(f"{self.path}/data/{commit.folder}")
-        storage.create_marker(self.spark, f"{self.path}/commits/{'.'.join(commit)}")
+        number = self._count_commits()
+        folder = self._write(rows, number)
+        commit = _Commit(label, folder, self._compacted([*parts, (folder, 0)], number))
+        if label is not None:
+            storage.create_file(self.spark, f"{self.path}/labels/{label}/{folder}")
+        storage.create_file(self.spark, self._commit_path(number), json.dumps(commit))
         return True
 
-    def _commits(self) -> list[_Commit]:
-        names = storage.list_names(self.spark, f"{self.path}/commits")
-        return [_Commit(*name.split(".")) for name in names]
-
-    def _current(self) -> tuple[list[_Commit], list[_Commit]]:
-        """The last full copy, if there is one, and the commits added since."""
-        full, added = [], []
-        for commit in self._commits():
-            if commit.kind == "full":
-                full, added = [commit], []
-            else:
-                added.append(commit)
-        return full, added
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.path}/data/{commit.folder}" for commit in commits))
+    def _compacted(self, parts: list[tuple[str, int]], number: int) -> list[tuple[str, int]]:
+        span = MAX_PENDING + bool(self.key)
+        while len(parts) >= span and (self.key or parts[-span][1] == parts[-1][1]):
+            base, *later = (folder for folder, _ in parts[-span:])
+            rows = self._merged(base, later).hint("rebalance")
+            parts = [*parts[:-span], (self._write(rows, number), parts[-1][1] + 1)]
+        return parts
+
+    def _merged(self, base: str, later: list[str]) -> DataFrame:
+        if not (self.key and later):
+            return self._scan([base, *later])
+        # Folder names start with the commit's number, so later commits have greater paths.
+        versions = self._scan(later).selectExpr("*", "_metadata.file_path AS _version")
+        changes = last_per_key(versions, self.key, "_version").select(versions.columns[:-1])
+        return changes.unionByName(self._scan([base]).join(changes, self.key, "left_anti"))
+
+    def _version(self, label: str | None) -> _Commit:
+        commit = self._find(label) if label else self._load(self._count_commits() - 1)
+        if commit is None:
+            raise FileNotFoundError(f"No {label or 'table'} has been committed at {self.path}")
+        return commit
+
+    def _find(self, label: str) -> _Commit | None:
+        """A label names the folder of each attempt to write it, of which at most one counts."""
+        for folder in storage.list_names(self.spark, f"{self.path}/labels/{label}"):
+            commit = self._load(int(folder.partition("-")[0]))
+            if commit and commit.folder == folder:
+                return commit
+        return None
+
+    def _count_commits(self) -> int:
+        """Commits are numbered without gaps, so doubling and halving finds their end."""
+        bound = 1
+        while self._is_committed(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, bound // 2, key=lambda n: not self._is_committed(n))
+
+    def _load(self, number: int) -> _Commit | None:
+        if not self._is_committed(number):
+            return None
+        return _Commit(*json.loads(storage.read_file(self.spark, self._commit_path(number))))
+
+    def _is_committed(self, number: int) -> bool:
+        return storage.exists(self.spark, self._commit_path(number))
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number:010d}.json"
+
+    def _write(self, rows: DataFrame, number: int) -> str:
+        folder = f"{number:010d}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/data/{folder}")
+        return folder
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
 
 
 def content_label(rows: DataFrame) -> str:

@@ -6,6 +6,10 @@ files in name order hold the rows in order.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +23,13 @@ MAX_ORDERED_FILES = 100_000
 
 # Spark and Hadoop skip names that start with an underscore when they read a folder.
 EARLIER_OUTPUTS = "_earlier"
+TRAINING_CURVE, TRAINING_LOG = "_curve", "_log"
+PART_NAMES = ("part-", "_SUCCESS", "_temporary", TRAINING_CURVE, TRAINING_LOG)
+
+LOG_SCHEMA = (
+    "iter int, n_train bigint, n_labelled bigint, train_rmse double, heldout_rmse double, "
+    "output_rmse double"
+)
 
 
 def in_order(rows: DataFrame, column: str) -> DataFrame:
@@ -31,12 +42,10 @@ def in_order(rows: DataFrame, column: str) -> DataFrame:
 
 
 def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:
-    """Write unquoted, untrimmed fields under a header, in place of an earlier output."""
-    _retire_earlier_output(rows.sparkSession, path)
+    """Write unquoted, untrimmed fields under a header into a new folder."""
     # With the default comment character, the writer would quote a line that starts with "#".
     rows.write.options(maxRecordsPerFile=0, comment="\0").csv(
         path,
-        mode="append",
         sep=separator,
         header=True,
         quote="",
@@ -47,10 +56,17 @@ def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:
     )
 
 
-def write_predictions(predictions: DataFrame, path: str) -> None:
-    """Publish the ids and unrounded ``prediction`` of each row, in ``seq`` order."""
+def write_predictions(predictions: DataFrame, path: str, log: DataFrame | None = None) -> None:
+    """Publish the ids and unrounded ``prediction`` of each row, in ``seq`` order.
+
+    A training ``log`` and its curve go into subfolders, and appear at the same moment.
+    """
     rows = in_order(predictions, "seq").select("user_id", "business_id", "prediction")
-    write_delimited(rows.toDF(*PREDICTIONS_HEADER.split(",")), path)
+    with replacing(rows.sparkSession, path) as folder:
+        write_delimited(rows.toDF(*PREDICTIONS_HEADER.split(",")), folder)
+        if log is not None:
+            write_curve(log.selectExpr("iter", "train_rmse AS rmse"), f"{folder}/{TRAINING_CURVE}")
+            write_delimited(in_order(log, "iter"), f"{folder}/{TRAINING_LOG}", "\t")
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
@@ -64,20 +80,38 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 def write_curve(curve: DataFrame, path: str) -> None:
     """Publish a learning curve as tab-separated ``iter`` and ``RMSE``."""
-    write_delimited(in_order(curve, "iter").selectExpr("iter", "rmse AS RMSE"), path, "\t")
+    with replacing(curve.sparkSession, path) as folder:
+        write_delimited(in_order(curve, "iter").selectExpr("iter", "rmse AS RMSE"), folder, "\t")
+
+
+def read_training_log(spark: SparkSession, path: str) -> DataFrame:
+    """The log that was published with the predictions at ``path``."""
+    files = f"{path}/{TRAINING_LOG}/part-*"
+    return spark.read.csv(files, LOG_SCHEMA, sep="\t", header=True, mode="FAILFAST")
 
 
-def _retire_earlier_output(spark: SparkSession, path: str) -> None:
-    """Keep the files of an earlier run in a subfolder, where readers do not look.
+@contextmanager
+def replacing(spark: SparkSession, path: str, names: tuple[str, ...] = PART_NAMES) -> Iterator[str]:
+    """Give a new folder to fill, and then swap it with the earlier output at ``path``.
 
-    A path that holds anything else is refused, as it is probably a mistyped argument.
+    If the block fails, that output stays as it is. Otherwise it is kept in a subfolder, where
+    readers do not look. A path that holds other ``names`` is refused, as it is probably mistyped.
     """
-    earlier = [name for name in storage.list_names(spark, path) if name != EARLIER_OUTPUTS]
-    for name in earlier:
-        if not name.startswith(("part-", "_SUCCESS", "_temporary")):
+    for name in storage.list_names(spark, path):
+        if not name.startswith((*names, EARLIER_OUTPUTS)):
             raise FileExistsError(f"{path} holds {name}, which is no earlier output of this job")
-    if earlier:
-        archive = f"{path}/{EARLIER_OUTPUTS}"
-        version = len(storage.list_names(spark, archive))
-        for name in earlier:
-            storage.move(spark, f"{path}/{name}", f"{archive}/{version}/{name}")
+    with storage.folder_beside(spark, path) as staged:
+        yield staged
+        retired, archive = f"{staged}-replaced", f"{path}/{EARLIER_OUTPUTS}"
+        if not storage.exists(spark, path):
+            storage.move(spark, staged, path)
+            return
+        storage.move(spark, path, retired)
+        try:
+            storage.move(spark, staged, path)
+        except BaseException:
+            storage.move(spark, retired, path)
+            raise
+    if storage.exists(spark, f"{retired}/{EARLIER_OUTPUTS}"):
+        storage.move(spark, f"{retired}/{EARLIER_OUTPUTS}", archive)
+    storage.move(spark, retired, f"{archive}/{time.time_ns()}")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -27,7 +27,7 @@ _application_scratch: dict[tuple[str, str], str] = {}
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -49,10 +49,34 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it is already there."""
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file that appears with all its ``text`` at once. It must not exist yet."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}-{uuid.uuid4().hex}" if text else path
+    filesystem, location = _locate(spark, draft)
+    with closing(filesystem.create(location, False)) as file:
+        file.write(text.encode())
+    if text:
+        move(spark, draft, path)
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+@contextmanager
+def folder_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new, hidden path next to ``path``. Whatever is still there after the block is removed."""
     filesystem, location = _locate(spark, path)
-    filesystem.create(location, False).close()
+    parent = filesystem.makeQualified(location).getParent().toString().rstrip("/")
+    folder = f"{parent}/_starcast-staged-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        filesystem.delete(_locate(spark, folder)[1], True)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

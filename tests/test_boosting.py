@@ -8,12 +8,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from starcast.models.boosting import learning_curve, pack_blocks, scrambled_errors, train_forest
+from starcast.models import boosting
+from starcast.models.boosting import train_forest
+from starcast.models.contributions import Explainer
+from starcast.models.forest import learning_curve, pack_blocks, scrambled_errors
+from starcast.models.histograms import drawn_rows
 from starcast.models.trees import BoostingSettings
 from starcast.session import small_frame
 from tests import brute_force
 
-QUICK = BoostingSettings(rounds=60, depth=4, learning_rate=0.1, rounds_per_stage=30)
+QUICK = BoostingSettings(rounds=60, depth=4, learning_rate=0.1)
 
 
 def sample(spark, n_rows: int, seed: int):
@@ -42,29 +46,68 @@ def trained(spark):
 
 def test_every_row_is_in_one_of_several_blocks(trained):
     _, blocks, _ = trained
-    sizes = blocks.packed.selectExpr("spark_partition_id()", "length(labels) div 4").collect()
+    sizes = blocks.packed.selectExpr("spark_partition_id()", "length(labels) div 8").collect()
     assert len(sizes) == blocks.n_blocks == 8
     assert sum(size for _, size in sizes) == 6000
 
 
-def test_single_round_stages_give_the_leaves_of_textbook_boosting(spark):
-    rows, vectors, labels = sample(spark, 3000, seed=2)
-    settings = replace(QUICK, rounds=4, subsample=1.0, l2=3.0, rounds_per_stage=1)
-    forest = train_forest(pack_blocks(rows, len(labels), labels.mean()), settings)
-    residuals = labels - labels.mean()
-    for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves):
+@pytest.mark.parametrize("rounds_per_pass", [1, BoostingSettings().rounds_per_pass])
+def test_every_split_and_leaf_is_the_best_for_all_drawn_rows(spark, monkeypatch, rounds_per_pass):
+    monkeypatch.setattr(boosting, "REFRESH_ROUNDS", 2 * rounds_per_pass)
+    rows, vectors, labels = sample(spark, 2100, seed=2)
+    blocks = pack_blocks(rows, len(labels), labels.mean())
+    settings = replace(
+        QUICK, rounds=4 * rounds_per_pass + 1, depth=3, l2=3.0, rounds_per_pass=rounds_per_pass
+    )
+    forest = train_forest(blocks, settings)
+    candidates = list(np.ndenumerate(boosting.quantile_thresholds(blocks, settings.n_thresholds)))
+    draws = rows.selectExpr("xxhash64(seq)").toArrow()[0].to_numpy().view(np.uint64)
+    residuals = [labels - labels.mean()]
+
+    def totals(drawn, seen, features, thresholds):
+        leaf = brute_force.tree_leaves(vectors[drawn], features, np.float32(thresholds))
+        return np.bincount(leaf, seen[drawn], 8), np.bincount(leaf, minlength=8) + 3
+
+    def gain(*arguments):
+        sums, sizes = totals(*arguments)
+        return (sums**2 / sizes).sum()
+
+    for tree, (features, thresholds) in enumerate(zip(forest.features, forest.thresholds)):
+        drawn = drawn_rows(draws, tree, settings)
+        assert len(drawn) / len(labels) == pytest.approx(0.8, abs=0.04)
+        for level in range(3):
+            seen = residuals[max(0, tree // rounds_per_pass + level - 3) * rounds_per_pass]
+            best = max(
+                gain(drawn, seen, [*features[:level], feature], [*thresholds[:level], threshold])
+                for (feature, _), threshold in candidates
+            )
+            chosen = gain(drawn, seen, features[: level + 1], thresholds[: level + 1])
+            assert chosen == pytest.approx(best, rel=1e-9)
+        sums, sizes = totals(drawn, residuals[tree], features, thresholds)
+        assert forest.leaves[tree] == pytest.approx(0.1 * sums / sizes, abs=1e-9)
         leaf = brute_force.tree_leaves(vectors, features, thresholds)
-        means = [residuals[leaf == n].sum() / ((leaf == n).sum() + 3) for n in range(16)]
-        assert leaves == pytest.approx(0.1 * np.array(means), abs=1e-9)
-        residuals -= leaves[leaf]
+        residuals.append(residuals[tree] - forest.leaves[tree][leaf])
     predicted = rows.select(forest.predict(F.col("vector"))).toPandas().iloc[:, 0]
-    assert predicted.to_numpy() == pytest.approx(labels - residuals)
+    assert predicted.to_numpy() == pytest.approx(labels - residuals[-1])
+
+
+def test_thresholds_are_quantiles_of_all_rows(spark, trained):
+    vectors = sample(spark, 6000, seed=1)[1]
+    thresholds = boosting.quantile_thresholds(trained[1], 10)
+    assert thresholds[0] == pytest.approx(np.quantile(vectors[:, 0], np.arange(10) / 10), abs=1e-3)
+    assert thresholds[3, 0] == -np.inf and set(thresholds[4]) == {np.inf}
 
 
-def test_pooled_blocks_choose_the_splits_when_there_are_few_rounds(trained):
-    forest = train_forest(trained[1], replace(QUICK, rounds=2))
-    assert forest.features.shape == (2, 4) and list(forest.features[:, 0]) == [0, 0]
-    assert set(forest.features.flat) <= {0, 1, 2, 3}
+def test_the_number_of_shards_has_no_influence_on_the_model(trained):
+    rows, blocks, _ = trained
+    settings = replace(QUICK, rounds=3, depth=2, rounds_per_pass=2)
+    first, *others = (
+        train_forest(pack_blocks(rows, 6000, blocks.mean_label, n), settings, shard_rows=6000 // n)
+        for n in (1, 8, 200)
+    )
+    for other in others:
+        for name in ("features", "thresholds", "leaves"):
+            assert np.array_equal(getattr(first, name), getattr(other, name))
 
 
 def test_held_out_error_is_no_worse_than_that_of_spark_ml(spark, trained):
@@ -103,6 +146,16 @@ def test_scrambling_hurts_only_where_a_feature_matters(trained):
     assert min(growth[:4]) > 20 * abs(growth[5]) and growth[4] == 0
 
 
+def test_contributions_lead_from_the_mean_prediction_to_each_one(trained):
+    rows, blocks, forest = trained
+    explainer, vector = Explainer.fit(forest, blocks), F.col("vector")
+    found = rows.select(vector, forest.predict(vector), explainer.contributions(vector)).collect()
+    vectors, predicted, moved = (np.array(column, float) for column in zip(*found))
+    assert explainer.base_value == pytest.approx(predicted.mean())
+    assert explainer.base_value + moved.sum(axis=1) == pytest.approx(predicted)
+    assert np.corrcoef(moved[:, 0], vectors[:, 0])[0, 1] > 0.97 and not moved[:, 4].any()
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 3])
 def test_tiny_inputs_give_finite_predictions(spark, n_rows):
     rows = sample(spark, 3, seed=4)[0]

@@ -1,16 +1,15 @@
 """Neighbourhood filtering against hand-worked cases and a dense brute-force version."""
 
 import random
-from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starcast.operators import filtering
+from starcast.operators import approximate, filtering
 from starcast.operators.rating_index import BY_BUSINESS, BY_USER, index_ratings
 from starcast.operators.shortlist import shortlist
-from starcast.operators.similarity import both_ways, correlations, most_similar
+from starcast.operators.similarity import both_ways, correlations, join_rows, most_similar
 from starcast.plans import filtering_sql
 from starcast.plans.filtering import approx_cf_predict
 from tests import brute_force
@@ -157,23 +156,56 @@ def test_shortlists_do_not_grow_with_the_raters(spark):
     assert listed.count() < 100 * requests.rows.count()
 
 
+@pytest.mark.parametrize("n_popular", [2, 3])
+def test_popular_businesses_that_nobody_asks_for_keep_the_join_linear(spark, n_popular):
+    def overlaps_computed(n_users: int) -> int:
+        draw, popular = random.Random(n_users), [f"hot{n}" for n in range(n_popular)]
+        ratings = [
+            (f"u{user}", business, draw.randint(1, 5))
+            for user in range(n_users)
+            for business in popular + [f"b{draw.randrange(n_users // 2)}" for _ in range(3)]
+        ]
+        pairs = [(f"u{user}", f"b{draw.randrange(n_users // 2)}", None) for user in range(n_users)]
+        index = index_ratings(rating_frame(spark, ratings))
+        requests = filtering.requests_for(rating_frame(spark, pairs), index)
+        rows = join_rows(index, requests.rows, requests.askers)
+        assert rows.walking < 50 * n_users and rows.meeting > n_users**2 / 2
+        if n_users == 8000:
+            checked = {pair[:2] for pair in pairs[:40]}
+            users, businesses = map(set, zip(*checked))
+            users |= {user for user, business, _ in ratings if business in businesses}
+            expected = brute_force.neighbour_lists([row for row in ratings if row[0] in users], checked, 10)
+            found = neighbours(spark, ratings, pairs, 10)
+            assert_same_rows((row for row in found if row[:2] in checked), expected)
+        return filtering.needed_overlaps(requests, index).count()
+
+    assert overlaps_computed(8000) < 4.5 * overlaps_computed(2000) < 10 * 8000
+
+
 def test_approximate_predictions_stay_near_the_exact_ones(spark, large_tables):
     exact = {row[0]: row[3] for row in run_sql(filtering_sql.CF_PREDICT_USER, large_tables)[1]}
     counting = "SELECT business_id, count(DISTINCT user_id) FROM ratings WHERE stars > 0 GROUP BY 1"
     raters = dict(run_sql(counting, large_tables)[1])
-    search = replace(filtering.APPROXIMATE, min_candidates=0)
-    rows = approx_cf_predict(spark, large_tables, search=search).toPandas()
+    rows = approx_cf_predict(spark, large_tables).toPandas()
     gaps = (rows.prediction - rows.seq.map(exact)).abs()
     assert sorted(rows.seq) == sorted(exact)
     assert (rows.n_raters == rows.business_id.map(raters).fillna(0)).all()
     assert rows.prediction.abs().max(skipna=False) <= 5
-    assert gaps[rows.n_raters <= search.min_raters].max() < 1e-9
-    assert gaps[rows.n_raters > search.min_raters].mean() < 0.05
+    assert gaps[rows.n_raters <= approximate.MAX_RATERS].max() < 1e-9
+    assert gaps[rows.n_raters > approximate.MAX_RATERS].mean() < 0.05
+
+
+def test_shortlists_weigh_fewer_raters_whatever_else_is_asked(spark):
+    index = index_ratings(rating_frame(spark, crowded_ratings(1, n_users=2500, n_businesses=900)))
+    pairs = [(f"u{user}", "hot", None) for user in range(300)]
+    requests = filtering.requests_for(rating_frame(spark, pairs), index)
+    assert approximate.shortlisted(requests.rows, index, 10).count() < requests.n_candidates / 5
+    few, many = (approximate.predict(rating_frame(spark, one), index).collect() for one in (pairs[:9], pairs))
+    assert_same_rows(few, (row for row in many if row.seq < 9))
 
 
 def test_approximate_predictions_cover_awkward_pairs(spark, awkward_tables):
     exact = {row[0]: row[3] for row in run_sql(filtering_sql.CF_PREDICT_USER, awkward_tables)[1]}
-    search = replace(ALWAYS_SHORTLIST, exact=False)
-    rows = approx_cf_predict(spark, awkward_tables, search=search).toPandas()
+    rows = approx_cf_predict(spark, awkward_tables, max_raters=0).toPandas()
     assert len(rows) == len(exact)
     assert (rows.prediction - rows.seq.map(exact)).abs().mean(skipna=False) < 0.05

@@ -3,7 +3,6 @@
 import json
 import shutil
 from dataclasses import replace
-from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +10,15 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from starcast import cli
-from starcast.models.hybrid import HybridSettings
+from starcast.models.hybrid import HybridSettings, with_blend
+from starcast.operators.evaluation import HISTORY_BANDS, blend_by_history
+from starcast.operators.ratings import with_history
 from starcast.plans import evaluation_sql, filtering_sql, hybrid
 from starcast.plans.hybrid import ResumableJob
+from starcast.schema import USER_NUMBERS, VOTES
 from starcast.sources import input_files
 from starcast.sources.input_files import Layout
-from starcast.sources.json_feeds import TIPS
+from starcast.sources.tables import read_table
 from starcast.sources.text_output import PREDICTIONS_HEADER
 from tests import awkward
 from tests.support import (
@@ -45,13 +47,16 @@ def data_folder(tmp_path) -> Path:
     """A data folder of single files; its contents are made up for the tests."""
     folder = tmp_path / "data"
     folder.mkdir()
+    user = {"user_id": "u1", **dict.fromkeys((*USER_NUMBERS, "visiting_since"))}
+    business = {"business_id": "b1", "review_count": 1, "is_open": None}
+    review = {"business_id": "b1", **dict.fromkeys(VOTES)}
     files = {
         "ratings.csv": ["who,where,stars", "u1,b1,5", "who,where,stars", "u2,b1,2.0", "u2,b2,"],
         "pairs.csv": ["user_id,business_id", "u2,b1", "user_id,business_id", "u3,b1"],
-        "user.json": [json.dumps({"user_id": "u1", "average_stars": "4.5", "friends": ["u2"]})],
-        "business.json": [json.dumps({"business_id": "b1", "stars": 3.5, "attributes": None})],
-        "review.json": [json.dumps({"business_id": "b1", "useful": 2, "review_date": "2016-1-5"})],
-        "checkin.json": [json.dumps({"business_id": "b1", "time_slots": {"Mon-8": 2}})],
+        "user.json": [json.dumps(user | {"average_stars": "4.5", "friends": ["u2"]})],
+        "business.json": [json.dumps(business | {"stars": 3.5, "attributes": None})],
+        "review_train.json": [json.dumps(review | {"useful": 2, "date": "2016-1-5"})],
+        "checkin.json": [json.dumps({"business_id": "b1", "time": {"Mon-8": 2}})],
         "tip.json": [json.dumps({"business_id": "b1", "date": "2019-12-22"})],
         "photo.json": [],
     }
@@ -118,8 +123,10 @@ def test_single_files_with_repeated_headers_and_no_labels(spark, data_folder):
         ("ratings.csv", "u1,b1"),
         ("ratings.csv", "u1,b1,many"),
         ("ratings.csv", "u1,b1,4,"),
+        ("ratings.csv", "u1,b1,4d"),
         ("pairs.csv", "u1"),
-        ("review.json", '{"business_id": "b1"'),
+        ("review_train.json", '{"business_id": "b1", "useful": "lots"}'),
+        ("review_train.json", '{"business_id": "b1"'),
         ("photo.json", '{"business_id": "b1"} trailing'),
         ("user.json", '{"fans": 1}'),
     ],
@@ -138,12 +145,39 @@ def test_a_missing_input_stops_the_job(spark, data_folder):
         hybrid.predict_files(spark, *paths, QUICK, Layout(files={"tips": "absent.json"}))
 
 
-def test_fields_can_go_by_other_names(spark, data_folder):
-    layout = Layout(fields={"tip_date": "date"})
-    tips = input_files.read_json_table(spark, str(data_folder / "tip.json"), TIPS, layout)
-    assert tips.first().tip_date == date(2019, 12, 22)
-    with pytest.raises(ValueError, match="tip_day"):
-        Layout(fields={"tip_day": "date"})
+def test_a_label_without_a_prediction_stops_the_evaluation(spark, tmp_path):
+    (tmp_path / "pairs.csv").write_text("user,business,stars\nu1,b1,4\nu2,b1,\nu3,b1,2\n")
+    (tmp_path / "out.csv").write_text(f"{PREDICTIONS_HEADER}\nu1,b1,4.0\n")
+    with pytest.raises(Exception, match="No prediction for the labelled pair u3, b1"):
+        hybrid.evaluate_files(spark, f"{tmp_path}/out.csv", f"{tmp_path}/pairs.csv").collect()
+
+
+def test_the_log_follows_the_model_that_made_the_predictions(spark, awkward_tables, tmp_path):
+    log = hybrid.hybrid_job_training_log(spark, awkward_tables, str(tmp_path), QUICK)
+    log = log.toPandas().sort_values("iter")
+    stars = sql_frame("FROM score_pairs ORDER BY seq", awkward_tables).stars
+    errors = (stars - [row[2] for row in published(tmp_path)]).dropna()
+    assert list(log.iter) == list(range(FEW_TREES.rounds)) and set(log.n_labelled) == {len(errors)}
+    ends = [log.heldout_rmse.iloc[-1], *log.output_rmse.unique()]
+    assert ends == pytest.approx([(errors**2).mean() ** 0.5] * 2, abs=1e-9)
+    (curve,) = part_files(tmp_path / "_curve")
+    assert curve[0] == "iter\tRMSE" and [float(line.split()[1]) for line in curve[1:]] == list(log.train_rmse)
+
+
+def test_each_band_gets_the_blend_that_errs_least(spark, awkward_tables):
+    pairs, ratings = (read_table(spark, awkward_tables, name) for name in ("score_pairs", "ratings"))
+    guesses = pairs.selectExpr("*", "stars + sin(seq) AS cf_prediction", "3.5D AS model_prediction")
+    bands = blend_by_history(with_blend(guesses), ratings).collect()
+    rows = with_history(guesses, ratings).toPandas().dropna(subset="stars").fillna(0)
+    lows = np.array(HISTORY_BANDS)
+    groups = rows.groupby([lows[lows.searchsorted(rows[f"{side}_n"], "right") - 1] for side in ("user", "business")])
+    assert len(bands) == len(groups)
+    for band in bands:
+        own, alphas = groups.get_group(band[:2]), np.linspace(0, 1, 10_001)
+        blends = np.outer(own.cf_prediction, alphas) + 3.5 * (1 - alphas)
+        errors = np.sqrt(np.mean((blends - own[["stars"]].to_numpy()) ** 2, axis=0))
+        assert band[2:6] == pytest.approx((len(own), errors[-1], errors[0], errors[600]))
+        assert band[7:] == pytest.approx((alphas[errors.argmin()], errors.min()), abs=2e-4)
 
 
 def test_line_order_survives_splitting_and_several_files(spark, tmp_path):
@@ -189,12 +223,16 @@ def test_the_job_in_two_sittings_loses_no_pair(spark, awkward_tables):
 
 def test_command_line(spark, small_tables, tmp_path, capsys):
     data, out, model, scores = (str(tmp_path / name) for name in ("data", "out", "model", "scores"))
-    few = ["--rounds", "5", "--depth", "2"]
+    few = ["--rounds", "5", "--depth", "2", "--curve"]
     cli.main(["export", small_tables, data])
     cli.main(["predict", data, f"{data}/pairs.csv", out, "--compare", "business", *few])
     cli.main(["evaluate", out, f"{data}/pairs.csv"])
     assert "rmse" in capsys.readouterr().out
-    cli.main(["train", small_tables, model, *few])
+    cli.main(["import", data, f"{tmp_path}/tables"])
+    cli.main(["train", f"{tmp_path}/tables", model, *few])
+    for folder in (out, model):
+        (curve,) = part_files(Path(folder, "_curve"))
+        assert [line.split("\t")[0] for line in curve] == ["iter", *"01234"]
     cli.main(["score", small_tables, model, scores])
     n_pairs = len(sql_frame("FROM score_pairs", small_tables))
     assert len(published(Path(out))) == len(published(Path(scores))) == n_pairs

@@ -16,9 +16,11 @@ from starcast.models.offsets import fit_offsets
 from starcast.models.rating_model import RatingModel
 from starcast.models.recommendation import RANKING_SETTINGS, recommend
 from starcast.operators.features import FEATURES
-from starcast.plans import filtering_sql, modelling, profiling_sql, ratings_sql
+from starcast.plans import filtering_sql, history, modelling, profiling_sql, ratings_sql
 from starcast.plans.features import load_features
+from starcast.plans.text_sql import day
 from starcast.session import small_frame
+from starcast.sources.stored_table import StoredTable
 from starcast.sources.tables import read_table
 from tests import brute_force
 from tests.support import (
@@ -70,9 +72,33 @@ def test_the_training_curve_falls_and_is_published(spark, medium_tables, tmp_pat
 def test_split_usage_accounts_for_every_split(spark, medium_tables):
     usage = modelling.model_split_usage(spark, medium_tables, FEW_TREES).toPandas()
     assert usage.n_splits.sum() == FEW_TREES.rounds * FEW_TREES.depth
+    assert sorted(usage.feature) == sorted(FEATURES)
     assert set(usage.nlargest(2, "n_splits").feature) == {"user_average_stars", "business_stars"}
 
 
+def test_contributions_add_up_to_each_prediction(spark, awkward_tables):
+    rows = modelling.prediction_contributions(spark, awkward_tables, FEW_TREES).toPandas()
+    assert_sound_predictions(rows, awkward_tables)
+    moved = pd.DataFrame(list(rows.contributions), columns=FEATURES)
+    assert list(rows.base_value + moved.sum(axis=1)) == pytest.approx(list(rows.prediction), abs=1e-9)
+    assert not moved.compliment_cute.any()
+
+
+def test_the_backtest_beats_the_earlier_mean_in_every_year(spark, medium_tables, tmp_path):
+    years = (1990, 2018, 2019)
+    report = sorted(history.model_backtest_job(spark, medium_tables, str(tmp_path), years).collect())
+    dated = f"SELECT user_id, business_id, stars, {day('review_date')} AS review_day FROM reviews"
+    examples = sql_frame(f"SELECT *, year(review_day) AS year FROM ({dated})", medium_tables).dropna()
+    assert report[0] == (1990, 0, 0, 0, None, None)
+    for row in report[1:]:
+        past, test = examples[examples.year < row.test_year], examples[examples.year == row.test_year]
+        warm = test.user_id.isin(past.user_id) & test.business_id.isin(past.business_id)
+        baseline = ((test.stars - past.stars.mean()) ** 2).mean() ** 0.5
+        assert row[1:5] == pytest.approx((len(past), len(test), (~warm).sum(), baseline))
+        assert row.rmse < 0.9 * baseline
+    assert StoredTable(spark, str(tmp_path)).read().count() == sum(row.n_test for row in report)
+
+
 def test_a_loaded_model_predicts_as_the_trained_one(spark, awkward_tables):
     both = modelling.saved_model_scoring(spark, awkward_tables, settings=FEW_TREES).toPandas()
     assert_sound_predictions(both, awkward_tables)
@@ -80,12 +106,12 @@ def test_a_loaded_model_predicts_as_the_trained_one(spark, awkward_tables):
 
 
 def test_scoring_needs_no_ratings_and_keeps_the_saved_day(spark, awkward_tables, tmp_path):
-    path, day = str(tmp_path / "model"), date(2018, 6, 1)
-    model = modelling.train_and_save(spark, awkward_tables, path, FEW_TREES, day)
+    path, as_of = str(tmp_path / "model"), date(2018, 6, 1)
+    model = modelling.train_and_save(spark, awkward_tables, path, FEW_TREES, as_of)
     later = str(tmp_path / "later")
     shutil.copytree(awkward_tables, later, ignore=shutil.ignore_patterns("ratings.*"))
     pairs = read_table(spark, awkward_tables, "score_pairs").drop("stars")
-    expected = model.score(pairs, load_features(spark, awkward_tables, day))
+    expected = model.score(pairs, load_features(spark, awkward_tables, as_of))
     assert_same_rows(modelling.score_with_saved(spark, later, path).collect(), expected.collect())
     with pytest.raises(ValueError, match="counts ages"):
         RatingModel.load(spark, path).score(pairs, load_features(spark, awkward_tables))
@@ -181,6 +207,16 @@ def test_factors_predict_warm_pairs_and_fall_back_for_cold_ones(spark, medium_ta
     assert stored.users.count() == len(sql_frame(ratings_sql.USER_MEAN_RATING, medium_tables))
 
 
+def test_a_split_business_gets_the_least_squares_vector_of_all_its_ratings(spark, awkward_tables):
+    fitted = fit_factors(read_table(spark, awkward_tables, "ratings"), 3, 0.05, ratings_per_stand_in=5)
+    cells = sql_frame(ratings_sql.CURRENT_RATING_MATRIX, awkward_tables)
+    raters = cells[cells.business_id == "hot"].merge(fitted.users.toPandas())
+    hot, design = fitted.businesses.where("business_id = 'hot'").first(), np.stack(raters.vector)
+    normal = design.T @ design + 0.05 * len(raters) * np.eye(3)
+    expected = np.linalg.solve(normal, design.T @ (raters.stars - raters.offset - hot.offset))
+    assert len(raters) > 10 and hot.vector == pytest.approx(expected, abs=1e-5)
+
+
 def test_factors_cover_awkward_pairs(spark, awkward_tables):
     predicted = modelling.factor_model_predict(spark, awkward_tables).toPandas()
     assert_sound_predictions(predicted, awkward_tables)

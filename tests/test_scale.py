@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast import storage
-from starcast.models.boosting import MAX_BLOCK_ROWS, count_blocks
+from starcast.models.forest import MAX_BLOCK_ROWS, count_blocks
 from starcast.operators.joins import lookup, tiled_join
-from starcast.operators.keyed import running_total, top_per_key
-from starcast.operators.rating_index import index_ratings
+from starcast.operators.keyed import running_total, sorted_lists, top_per_key
+from starcast.operators.profiling import overlapping_entities
+from starcast.operators.rating_index import BY_BUSINESS, index_ratings
+from starcast.operators.ratings import by_raters_of
 from starcast.operators.similarity import overlaps
 from starcast.plans import features, filtering, similarity
 from tests.support import executed_plan, session_settings
@@ -64,6 +66,31 @@ def test_a_business_that_everyone_rated_produces_no_pairs(spark):
     assert pairs.groupBy("n_common", "weight").count().collect() == [(2, 1.0, 15_000)]
 
 
+def test_a_hot_list_comes_in_bounded_chunks_that_lose_nothing(spark):
+    chunks = sorted(sorted_lists(skewed(spark, 900, "x"), ["key"], ["x"], max_entries=70).collect())
+    hot = [[entry.x for entry in row.entries] for row in chunks if row.key == 0]
+    assert list(map(len, hot)) == [70, 70, 70, 70, 20] and sum(hot, []) == list(range(0, 900, 3))
+    assert len(chunks) == 5 + 600
+
+
+def test_one_delivered_rating_selects_its_neighbourhood_without_a_shuffle(spark):
+    ratings = spark.range(90_000).selectExpr("string(id div 3) AS user_id", "string(id % 9000) AS business_id")
+    nearby = by_raters_of(ratings, storage.materialize(spark.sql("SELECT '7' AS business_id")))
+    assert nearby.count() == 30 and "hashpartitioning" not in executed_plan(nearby)
+
+
+def test_overlap_search_does_not_pair_up_all_that_busy_users_rated(spark):
+    # Two users rate every business, and three more rate each two neighbouring ones.
+    ratings = spark.range(50_000).selectExpr(
+        "id AS seq",
+        "if(id % 5 < 2, string(id % 5), concat(id div 10, '-', id % 5)) AS user_id",
+        "string(id div 5) AS business_id",
+        "3D AS stars",
+    )
+    pairs = overlapping_entities(index_ratings(ratings, BY_BUSINESS))
+    assert pairs.groupBy("n_common", "jaccard").count().collect() == [(5, 1.0, 5000)]
+
+
 def test_top_per_key_limits_before_the_shuffle(spark):
     plan = executed_plan(top_per_key(skewed(spark, 900, "x"), ["key"], ["x"], 2, "rank"))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
