@@ -32,7 +32,9 @@ def predict_year(
     prediction = F.lit(None).cast("double")
     if n_rows:
         rows = with_vectors(past, scaler, features).withColumnRenamed("stars", "label")
-        prediction = train_forest(pack_blocks(rows, n_rows, mean), settings).predict(F.col("vector"))
+        prediction = train_forest(
+            pack_blocks(rows, n_rows, mean), settings
+        ).predict(F.col("vector"))
     tested = with_vectors(examples.where(f"year(review_day) = {year}"), scaler, features)
     return tested.select(*OCCASION, "stars", prediction.alias("prediction"))
 
@@ -41,7 +43,9 @@ def year_report(examples: DataFrame, predicted: DataFrame, year: int) -> DataFra
     """One row: the sizes of both sides, and the year's RMSE beside that of the earlier mean."""
     past = _before(examples, year)
     n_rows, mean = past.selectExpr("count(*)", "avg(stars)").first()
-    tested = predicted.where(f"year(review_day) = {year}").withColumn("mean", F.lit(mean).cast("double"))
+    tested = predicted.where(f"year(review_day) = {year}").withColumn(
+        "mean", F.lit(mean).cast("double")
+    )
     for key in PAIR:
         tested = lookup(tested, past.selectExpr(key, f"true AS known_{key}").distinct(), key)
     return tested.selectExpr(

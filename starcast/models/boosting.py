@@ -2,7 +2,7 @@
 
 Spark ML's booster scans the data once per tree level, which is 10,000 jobs for 1,000 trees of depth
 10, and it has neither a leaf penalty nor missing values. Here the trees grow as on a conveyor belt.
-Each pass over the data starts ``rounds_per_pass`` trees, gives every unfinished tree one more level,
+Each pass over the data starts ``rounds_per_pass`` trees, adds a level to every unfinished one,
 and fits the leaves of those that are deep enough.
 
 - A split is the best one for all rows of its round's draw. It sees the residuals of the trees that
@@ -71,14 +71,18 @@ def train_forest(
         n_finished = max(0, step - depth) * width
         if n_finished - n_applied >= REFRESH_ROUNDS:
             shards, n_applied = _advanced(shards, finished(n_applied, n_finished)), n_finished
-        levels = {tree: step - tree // width for tree in range(rounds)[n_finished : (step + 1) * width]}
+        levels = {
+            tree: step - tree // width for tree in range(rounds)[n_finished : (step + 1) * width]
+        }
         growing = {tree: (features[tree, :n], cuts[tree, :n]) for tree, n in levels.items()}
         answers = _one_pass(shards, finished(n_applied, n_finished), growing, settings)
         for tree, level in levels.items():
             if level < depth:
                 features[tree, level], cuts[tree, level] = answers[tree, SPLIT]
             else:
-                earlier = [(answers[tree, other], leaves[other]) for other in range(n_finished, tree)]
+                earlier = [
+                    (answers[tree, other], leaves[other]) for other in range(n_finished, tree)
+                ]
                 leaves[tree] = histograms.leaf_values(answers[tree, tree], earlier, settings)
     return Forest(blocks.mean_label, allowed[features], thresholds[allowed[features], cuts], leaves)
 
@@ -128,13 +132,19 @@ def _binned(
     def gather(members: pa.Table) -> pa.Table:
         _, *columns = zip(*trees.unpack_blocks(members.sort_by("block").to_batches()))
         values, labels, draws = map(np.hstack, columns)
-        bins = [np.searchsorted(*pair).astype(np.uint8) for pair in zip(thresholds, values[allowed])]
-        shard = Shard(members["task"][0].as_py(), np.stack(bins), trees.on_grid(labels - base), draws)
+        bins = [
+            np.searchsorted(*pair).astype(np.uint8) for pair in zip(thresholds, values[allowed])
+        ]
+        shard = Shard(
+            members["task"][0].as_py(), np.stack(bins), trees.on_grid(labels - base), draws
+        )
         return pa.table(shard.packed())
 
     first = f"int(block % {n_shards}) * {n_lanes}"
     rows = (
-        blocks.packed.selectExpr("*", f"explode(sequence({first}, {first} + {n_lanes - 1})) AS task")
+        blocks.packed.selectExpr(
+            "*", f"explode(sequence({first}, {first} + {n_lanes - 1})) AS task"
+        )
         .repartitionById(n_shards * n_lanes, "task")
         .groupBy("task")
         .applyInArrow(gather, SHARD_SCHEMA)

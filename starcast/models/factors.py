@@ -64,13 +64,15 @@ def fit_factors(
         numItemBlocks=n_blocks,
     ).fit(numbered)
     stand_ins = model.itemFactors.selectExpr("id AS business_id_number", "features AS vector")
-    users = solve_vectors(lookup(numbered, stand_ins, "business_id_number"), "user_id", rank, penalty)
+    users = solve_vectors(
+        lookup(numbered, stand_ins, "business_id_number"), "user_id", rank, penalty
+    )
     businesses = solve_vectors(lookup(residuals, users, "user_id"), "business_id", rank, penalty)
     return Embeddings.combine(offsets, users, businesses)
 
 
 def solve_vectors(rows: DataFrame, key: str, rank: int, penalty: float) -> DataFrame:
-    """Each ``key``'s ridge solution for the ``residual`` and the other side's ``vector`` of its rows.
+    """Each ``key``'s ridge solution for its rows' ``residual`` and the other side's ``vector``.
 
     As in ALS, the penalty grows with the number of rows. Spark sums the normal equations before
     the shuffle, so an id with very many rows is no different from any other.
@@ -87,7 +89,9 @@ def solve_vectors(rows: DataFrame, key: str, rank: int, penalty: float) -> DataF
         return pa.ListArray.from_arrays(offsets, solved.astype(np.float32).ravel())
 
     ridge = max(penalty, MIN_PENALTY)
-    products = (f"sum(double(vector[{i}]) * vector[{j}] + {ridge * (i == j)}D)" for i, j in zip(*upper))
+    products = (
+        f"sum(double(vector[{i}]) * vector[{j}] + {ridge * (i == j)}D)" for i, j in zip(*upper)
+    )
     moments = (f"sum(double(residual) * vector[{place}])" for place in range(rank))
     sums = (F.array(*map(F.expr, totals)) for totals in (products, moments))
     return materialize(rows.groupBy(key).agg(solve(*sums).alias("vector")))

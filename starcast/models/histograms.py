@@ -30,7 +30,7 @@ Splits = Mapping[int, tuple[np.ndarray, np.ndarray]]
 
 
 class Shard(NamedTuple):
-    """One task's rows: their ``bins`` by feature, their ``residuals`` and their random ``draws``."""
+    """One task's rows: their ``bins`` by feature, their ``residuals`` and random ``draws``."""
 
     task: int
     bins: np.ndarray
@@ -39,7 +39,9 @@ class Shard(NamedTuple):
 
     def packed(self) -> pa.RecordBatch:
         """The shard as one row of bytes."""
-        return pa.record_batch([[self.task], *([array.tobytes()] for array in self[1:])], self._fields)
+        return pa.record_batch(
+            [[self.task], *([array.tobytes()] for array in self[1:])], self._fields
+        )
 
 
 def read_shards(batches: Iterable[pa.RecordBatch], finished: TreeArrays) -> Iterator[Shard]:
@@ -103,7 +105,7 @@ def best_split(histograms: Totals, penalty: float) -> tuple[int, int]:
 def leaf_values(
     by_leaf: Totals, earlier: Sequence[tuple[Totals, np.ndarray]], settings: BoostingSettings
 ) -> np.ndarray:
-    """A tree's leaves, given the rows it shares with the leaves of ``earlier`` trees of its pass."""
+    """A tree's leaves, given the rows they share with those of the pass's ``earlier`` trees."""
     n_leaves = 1 << settings.depth
     tallies = np.zeros(n_leaves, complex)
     occupied, (found,) = by_leaf

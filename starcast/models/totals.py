@@ -52,7 +52,9 @@ def summed(
 
     def packed(part: int, item: Hashable, totals: Totals, n_left: int) -> pa.RecordBatch:
         content = pickle.dumps((item, finish(item, totals) if n_left == 1 else tuple(totals)))
-        return pa.record_batch({"part": [part // FAN_IN], "item": [repr(item)], "content": [content]})
+        return pa.record_batch(
+            {"part": [part // FAN_IN], "item": [repr(item)], "content": [content]}
+        )
 
     def adder(n_left: int) -> Callable:
         def add_group(group: pa.Table) -> pa.Table:
@@ -62,7 +64,9 @@ def summed(
 
         return add_group
 
-    rows = rows.mapInArrow(lambda batches: (packed(*one, n_parts) for one in tally(batches)), SCHEMA)
+    rows = rows.mapInArrow(
+        lambda batches: (packed(*one, n_parts) for one in tally(batches)), SCHEMA
+    )
     n_left = n_parts
     while n_left > 1:
         n_left = math.ceil(n_left / FAN_IN)

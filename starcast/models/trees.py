@@ -1,8 +1,8 @@
 """Symmetric regression trees, and the array arithmetic that one task does on one block of rows.
 
 A symmetric tree asks the same question of all rows at each level, so the answers spell a leaf's
-number in binary. ``values`` is an array of features by rows, of float32 or of bin numbers. A missing
-value is minus infinity, below every threshold.
+number in binary. ``values`` is an array of features by rows, of float32 or of bin numbers. A
+missing value is minus infinity, below every threshold.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Cheaper filtering, which weighs only a fixed number of a popular pivot's raters.
 
-The best neighbours mostly either have a mean close to the entity's own, or share several pivots with
+The best neighbours mostly have a mean close to the entity's own, or share several pivots with
 it, which the most active raters are likeliest to do. So only those two kinds are weighed, each with
 its true weight. A pivot's number of raters alone decides whether that happens, so no request has
 any influence on another.
@@ -30,7 +30,9 @@ def predict(
 ) -> DataFrame:
     """Add to every row of ``pairs`` its pivot's ``n_raters`` and its ``prediction``."""
     sizes = materialize(index.cells.groupBy("pivot").agg(F.expr("count(*) AS n_raters")))
-    popular, requests = sizes.where(f"n_raters > {max_raters}"), filtering.requests_for(pairs, index)
+    popular, requests = sizes.where(
+        f"n_raters > {max_raters}"
+    ), filtering.requests_for(pairs, index)
     ordinary = filtering.stored_requests(lookup(requests.rows, popular, "pivot", "anti"), index)
     listed = materialize(shortlisted(lookup(requests.rows, popular, "pivot", "semi"), index, k))
     weights = similarity.pair_overlaps(index, listed).where(similarity.CORRELATED)

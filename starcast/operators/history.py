@@ -43,9 +43,13 @@ def features_before(reviews: DataFrame, tips: DataFrame, profiles: DataFrame) ->
         .dropna(subset="review_day")
         .selectExpr("business_id", "review_day", "struct(seq, review_day) AS tip")
     )
-    by_tips = {"n_tips": "coalesce(sum(count(tip)) {before}, 0)", "first_tip": "min(min(tip)) {before}"}
+    by_tips = {
+        "n_tips": "coalesce(sum(count(tip)) {before}, 0)", "first_tip": "min(min(tip)) {before}"
+    }
     sides = {
-        "business": _earlier(stack([dated, tipped]), "business", ("stars", *VOTES, "day_number"), by_tips),
+        "business": _earlier(
+            stack([dated, tipped]), "business", ("stars", *VOTES, "day_number"), by_tips
+        ),
         "user": _earlier(dated, "user", ("stars",), {}),
     }
     rows = dated.select(*OCCASION).dropna().distinct()
@@ -57,7 +61,9 @@ def features_before(reviews: DataFrame, tips: DataFrame, profiles: DataFrame) ->
     )
 
 
-def _earlier(events: DataFrame, side: str, means: tuple[str, ...], more: dict[str, str]) -> DataFrame:
+def _earlier(
+    events: DataFrame, side: str, means: tuple[str, ...], more: dict[str, str]
+) -> DataFrame:
     """Per id and day, one struct of figures over the days before it."""
     before = (
         f"OVER (PARTITION BY {side}_id ORDER BY review_day "

@@ -36,7 +36,7 @@ def most_popular_unrated(rated: DataFrame, k: int) -> DataFrame:
 
 
 def hit_rates(lists: DataFrame, likes: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """For each ``list_size``: hits, the share of users with one, their mean recall, and coverage."""
+    """Per ``list_size``: hits, the share of users with one, their mean recall, and coverage."""
     n_users = likes.select("user_id").distinct().count()
 
     def report(size: int) -> str:
@@ -44,7 +44,8 @@ def hit_rates(lists: DataFrame, likes: DataFrame, sizes: Sequence[int]) -> DataF
         return f"""struct(
             {size} AS list_size, {n_users}L AS n_users, count_if({hit}) AS n_hits,
             try_divide(count(DISTINCT user_id) FILTER (WHERE {hit}), {n_users}) AS hit_rate,
-            try_divide(coalesce(sum(1 / n_liked) FILTER (WHERE {hit}), 0), {n_users}) AS mean_recall,
+            try_divide(coalesce(sum(1 / n_liked) FILTER (WHERE {hit}), 0), {n_users})
+                AS mean_recall,
             count(DISTINCT business_id) FILTER (WHERE list_rank <= {size}) AS n_covered)"""
 
     marked = lists.join(likes, list(PAIR), "left")

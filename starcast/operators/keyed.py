@@ -77,7 +77,7 @@ def running_total(
 def sorted_lists(
     rows: DataFrame, keys: Sequence[str], entry: Sequence[str], max_entries: int | None = None
 ) -> DataFrame:
-    """Per key, the sorted ``entries``: structs of the ``entry`` columns, of which the first is unique.
+    """Per key, the sorted ``entries``: structs of the ``entry`` columns, the first being unique.
 
     With ``max_entries``, a list comes in consecutive rows of at most so many, numbered from 0 in
     ``chunk``, and no task holds more of it. Without, a row is as long as its list.

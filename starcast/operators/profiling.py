@@ -83,7 +83,7 @@ def overlapping_entities(index: RatingIndex, min_jaccard: float = 0.5) -> DataFr
 def _rarest_pivots(index: RatingIndex, min_jaccard: float) -> DataFrame:
     """Each entity's pivots, without so few of the most popular that they alone make no overlap.
 
-    The cut is found from a count per popularity, so a hot entity's pivots are never sorted together.
+    The cut is found from a count per popularity, so no task sorts all pivots of a hot entity.
     """
     cells = lookup(index.cells, index.pivots.select("pivot", "popularity"), "pivot")
     at_least = F.sum("count").over(Window.partitionBy("entity").orderBy(F.desc("popularity")))

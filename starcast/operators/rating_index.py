@@ -65,14 +65,18 @@ class RatingIndex:
     def load(cls, spark: SparkSession, path: str) -> RatingIndex:
         """Read the index that was last saved at ``path``."""
         axis, *figures = json.loads(read_file(spark, f"{path}/{DESCRIPTION}"))
-        return cls(Axis(*axis), *(spark.read.parquet(f"{path}/{name}") for name in TABLES), *figures)
+        return cls(
+            Axis(*axis), *(spark.read.parquet(f"{path}/{name}") for name in TABLES), *figures
+        )
 
     def save(self, path: str) -> None:
         """Replace the index at ``path``, so that later jobs can score without reading ratings."""
         spark = self.cells.sparkSession
         description = [astuple(self.axis), self.n_entities, self.rater_pairs, self.top]
         with replacing(spark, path, (*TABLES, DESCRIPTION)) as folder:
-            in_parallel(spark, lambda name: getattr(self, name).write.parquet(f"{folder}/{name}"), TABLES)
+            in_parallel(
+                spark, lambda name: getattr(self, name).write.parquet(f"{folder}/{name}"), TABLES
+            )
             create_file(spark, f"{folder}/{DESCRIPTION}", json.dumps(description))
 
     def encode(self, pairs: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def by_raters_of(ratings: DataFrame, businesses: DataFrame) -> DataFrame:
-    """All ratings by the users who rated one of ``businesses``. If those are few, none is shuffled."""
+    """All ratings by the raters of ``businesses``. If those are few, no rating is shuffled."""
     raters = lookup(ratings, businesses, "business_id", "semi").select("user_id").distinct()
     return lookup(ratings, materialize(raters), "user_id", "semi")
 
@@ -70,7 +70,9 @@ def linked_ids(
 
 def rating_vectors(ratings: DataFrame, max_entries: int | None = None) -> DataFrame:
     """Each user's current ratings as two parallel lists by business, whole or in chunks."""
-    lists = sorted_lists(current_ratings(ratings), ["user_id"], ["business_id", "stars"], max_entries)
+    lists = sorted_lists(
+        current_ratings(ratings), ["user_id"], ["business_id", "stars"], max_entries
+    )
     return lists.selectExpr(
         *lists.columns[:-1],
         "bigint(size(entries)) AS n_businesses",

@@ -190,7 +190,9 @@ def co_ratings(index: RatingIndex, pairs: DataFrame) -> DataFrame:
     )
 
 
-def shared_ratings(index: RatingIndex, pairs: DataFrame, max_entries: int | None = None) -> DataFrame:
+def shared_ratings(
+    index: RatingIndex, pairs: DataFrame, max_entries: int | None = None
+) -> DataFrame:
     """Add to each pair ``entries``: its co-ratings by pivot id, whole or in chunks, maybe none."""
     keys, entry = ["entity", "neighbour"], [index.axis.pivot, "entity_stars", "neighbour_stars"]
     lists = sorted_lists(index.name_pivots(co_ratings(index, pairs)), keys, entry, max_entries)

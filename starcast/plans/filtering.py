@@ -50,7 +50,9 @@ def approx_cf_predict(
 ) -> DataFrame:
     """User-based predictions that weigh only a shortlist if a business has over ``max_raters``."""
     pairs = unlabelled_pairs(spark, data_dir)
-    return distil(spark, lambda: approximate.predict(pairs, load_index(spark, data_dir), k, max_raters))
+    return distil(
+        spark, lambda: approximate.predict(pairs, load_index(spark, data_dir), k, max_raters)
+    )
 
 
 def prediction_file_export(

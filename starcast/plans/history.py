@@ -33,7 +33,7 @@ def model_backtest_job(
     years: Sequence[int] = (2017, 2018, 2019),
     settings: BoostingSettings = COMPARISON_SETTINGS,
 ) -> DataFrame:
-    """For each year, train on earlier reviews, store the year's predictions and report the error."""
+    """For each year, train on earlier reviews, store its predictions and report their error."""
     reviews = with_stars(dated_reviews(read_table(spark, data_dir, "reviews")))
     labels = reviews.select(F.xxhash64("*").alias("seq"), *OCCASION, "stars")
     features = point_in_time_features(spark, data_dir)

@@ -9,7 +9,8 @@ _TIPS = f"(SELECT *, {day('tip_date')} AS happened FROM tips)"
 def _earlier(events: str, key: str, figures: str) -> str:
     return f"""(
 SELECT o.user_id, o.business_id, o.review_day, {figures}
-FROM occasions o LEFT JOIN {events} e ON e.{key} = o.{key} AND happened < review_day GROUP BY ALL)"""
+FROM occasions o LEFT JOIN {events} e ON e.{key} = o.{key} AND happened < review_day
+GROUP BY ALL)"""
 
 
 _BUSINESS = """count(happened) AS business_review_count, avg(stars) AS business_stars,

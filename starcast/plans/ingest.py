@@ -175,7 +175,9 @@ def import_folder(
 
     def listed(kind: str, rows: DataFrame, *columns: str) -> DataFrame:
         counts = mean_ratings(read_table(spark, output, "ratings"), f"{kind}_id")
-        shared = (f"'{kind}' AS node_kind", f"{kind}_id AS node_id", "coalesce(n_ratings, 0) AS n_ratings")
+        shared = (
+            f"'{kind}' AS node_kind", f"{kind}_id AS node_id", "coalesce(n_ratings, 0) AS n_ratings"
+        )
         return rows.join(counts, f"{kind}_id", "left").selectExpr(*shared, *columns)
 
     figures = ("price_range", "review_age_days", "checkin_total", "tip_age_days", "photo_count")

@@ -121,7 +121,9 @@ def _amount(field: str) -> str:
         return f"{day(field)} - DATE '1970-01-01'"
     if field.endswith("_id"):
         return f"ascii({field})"
-    maps = {"attributes": "cardinality(attributes)", "time_slots": "list_sum(map_values(time_slots))"}
+    maps = {
+        "attributes": "cardinality(attributes)", "time_slots": "list_sum(map_values(time_slots))"
+    }
     return maps.get(field, field)
 
 

@@ -64,7 +64,9 @@ def recommendation_hit_rates(
     }
 
     def report(name: str) -> DataFrame:
-        return hit_rates(recommenders[name](), likes, sizes).selectExpr(f"'{name}' AS recommender", "*")
+        return hit_rates(
+            recommenders[name](), likes, sizes
+        ).selectExpr(f"'{name}' AS recommender", "*")
 
     return stack(in_parallel(spark, report, recommenders))
 

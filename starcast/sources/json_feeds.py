@@ -85,7 +85,7 @@ class JsonFeed:
         return records.select(*lines.columns, "problem", self.id_field, *values)
 
     def conform(self, records: DataFrame) -> DataFrame:
-        """Stored or parsed records with the same columns and types: ``seq``, the id and the fields."""
+        """Stored or parsed records in one form: ``seq``, the id and the typed fields."""
 
         def typed(name: str) -> Column:
             if self.readers[name] is json_date:

@@ -124,7 +124,9 @@ class StoredTable:
         bound = 1
         while self._is_committed(bound - 1):
             bound *= 2
-        return bisect_left(range(bound - 1), True, bound // 2, key=lambda n: not self._is_committed(n))
+        return bisect_left(
+            range(bound - 1), True, bound // 2, key=lambda n: not self._is_committed(n)
+        )
 
     def _load(self, number: int) -> _Commit | None:
         if not self._is_committed(number):

@@ -142,9 +142,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them as read from there."""
-    return _written(rows, scratch_path(rows.sparkSession))
+    return _written(rows, scratch_path(rows.sparkSession), compression)
 
 
 def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -154,14 +154,16 @@ def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
         return _written(compute(), path)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     # Dictionary encoding could make millions of rows look small enough to broadcast.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(
+    rows: DataFrame, compression: str | None = None, /, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate the named SQL aggregates in the same pass."""
     observation = Observation()
     metrics = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-    return materialize(rows.observe(observation, *metrics)), observation.get
+    return materialize(rows.observe(observation, *metrics), compression), observation.get

@@ -174,7 +174,9 @@ def test_popular_businesses_that_nobody_asks_for_keep_the_join_linear(spark, n_p
             checked = {pair[:2] for pair in pairs[:40]}
             users, businesses = map(set, zip(*checked))
             users |= {user for user, business, _ in ratings if business in businesses}
-            expected = brute_force.neighbour_lists([row for row in ratings if row[0] in users], checked, 10)
+            expected = brute_force.neighbour_lists(
+                [row for row in ratings if row[0] in users], checked, 10
+            )
             found = neighbours(spark, ratings, pairs, 10)
             assert_same_rows((row for row in found if row[:2] in checked), expected)
         return filtering.needed_overlaps(requests, index).count()
@@ -200,7 +202,9 @@ def test_shortlists_weigh_fewer_raters_whatever_else_is_asked(spark):
     pairs = [(f"u{user}", "hot", None) for user in range(300)]
     requests = filtering.requests_for(rating_frame(spark, pairs), index)
     assert approximate.shortlisted(requests.rows, index, 10).count() < requests.n_candidates / 5
-    few, many = (approximate.predict(rating_frame(spark, one), index).collect() for one in (pairs[:9], pairs))
+    few, many = (
+        approximate.predict(rating_frame(spark, one), index).collect() for one in (pairs[:9], pairs)
+    )
     assert_same_rows(few, (row for row in many if row.seq < 9))
 
 

@@ -161,16 +161,22 @@ def test_the_log_follows_the_model_that_made_the_predictions(spark, awkward_tabl
     ends = [log.heldout_rmse.iloc[-1], *log.output_rmse.unique()]
     assert ends == pytest.approx([(errors**2).mean() ** 0.5] * 2, abs=1e-9)
     (curve,) = part_files(tmp_path / "_curve")
-    assert curve[0] == "iter\tRMSE" and [float(line.split()[1]) for line in curve[1:]] == list(log.train_rmse)
+    assert curve[0] == "iter\tRMSE" and [
+        float(line.split()[1]) for line in curve[1:]
+    ] == list(log.train_rmse)
 
 
 def test_each_band_gets_the_blend_that_errs_least(spark, awkward_tables):
-    pairs, ratings = (read_table(spark, awkward_tables, name) for name in ("score_pairs", "ratings"))
+    pairs, ratings = (
+        read_table(spark, awkward_tables, name) for name in ("score_pairs", "ratings")
+    )
     guesses = pairs.selectExpr("*", "stars + sin(seq) AS cf_prediction", "3.5D AS model_prediction")
     bands = blend_by_history(with_blend(guesses), ratings).collect()
     rows = with_history(guesses, ratings).toPandas().dropna(subset="stars").fillna(0)
     lows = np.array(HISTORY_BANDS)
-    groups = rows.groupby([lows[lows.searchsorted(rows[f"{side}_n"], "right") - 1] for side in ("user", "business")])
+    groups = rows.groupby(
+        [lows[lows.searchsorted(rows[f"{side}_n"], "right") - 1] for side in ("user", "business")]
+    )
     assert len(bands) == len(groups)
     for band in bands:
         own, alphas = groups.get_group(band[:2]), np.linspace(0, 1, 10_001)

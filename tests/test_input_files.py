@@ -1,4 +1,4 @@
-"""The strict readers, the layouts they recognise, and importing a folder. All records are made up."""
+"""The strict readers, their layouts, and importing a folder. All records are made up."""
 
 import json
 from datetime import date
@@ -60,7 +60,9 @@ def test_a_folder_is_imported_without_mappings_or_not_at_all(spark, tmp_path):
     folder.mkdir()
     files = {
         "site_train.csv": ["user,business,stars", "u,b,4", "u,b,", "v,b,1"],
-        "user.json": [USER | {"visiting_since": "2001-1-1"}, USER | {"visiting_since": "2019-12-30"}],
+        "user.json": [
+            USER | {"visiting_since": "2001-1-1"}, USER | {"visiting_since": "2019-12-30"}
+        ],
         "business.json": [{"business_id": "b", "review_count": "7", "stars": 3.5, "is_open": 1}],
         "review_train.json": [REVIEW | {"date": "2019-12-22"}],
         "checkin.json": ['{"business_id": "b", "time": {"Mon-8": 9, "Mon-8": " 2", "Tue-8": 3}}'],

@@ -80,18 +80,26 @@ def test_contributions_add_up_to_each_prediction(spark, awkward_tables):
     rows = modelling.prediction_contributions(spark, awkward_tables, FEW_TREES).toPandas()
     assert_sound_predictions(rows, awkward_tables)
     moved = pd.DataFrame(list(rows.contributions), columns=FEATURES)
-    assert list(rows.base_value + moved.sum(axis=1)) == pytest.approx(list(rows.prediction), abs=1e-9)
+    assert list(
+        rows.base_value + moved.sum(axis=1)
+    ) == pytest.approx(list(rows.prediction), abs=1e-9)
     assert not moved.compliment_cute.any()
 
 
 def test_the_backtest_beats_the_earlier_mean_in_every_year(spark, medium_tables, tmp_path):
     years = (1990, 2018, 2019)
-    report = sorted(history.model_backtest_job(spark, medium_tables, str(tmp_path), years).collect())
+    report = sorted(
+        history.model_backtest_job(spark, medium_tables, str(tmp_path), years).collect()
+    )
     dated = f"SELECT user_id, business_id, stars, {day('review_date')} AS review_day FROM reviews"
-    examples = sql_frame(f"SELECT *, year(review_day) AS year FROM ({dated})", medium_tables).dropna()
+    examples = sql_frame(
+        f"SELECT *, year(review_day) AS year FROM ({dated})", medium_tables
+    ).dropna()
     assert report[0] == (1990, 0, 0, 0, None, None)
     for row in report[1:]:
-        past, test = examples[examples.year < row.test_year], examples[examples.year == row.test_year]
+        past, test = examples[examples.year < row.test_year], examples[
+            examples.year == row.test_year
+        ]
         warm = test.user_id.isin(past.user_id) & test.business_id.isin(past.business_id)
         baseline = ((test.stars - past.stars.mean()) ** 2).mean() ** 0.5
         assert row[1:5] == pytest.approx((len(past), len(test), (~warm).sum(), baseline))
@@ -208,7 +216,9 @@ def test_factors_predict_warm_pairs_and_fall_back_for_cold_ones(spark, medium_ta
 
 
 def test_a_split_business_gets_the_least_squares_vector_of_all_its_ratings(spark, awkward_tables):
-    fitted = fit_factors(read_table(spark, awkward_tables, "ratings"), 3, 0.05, ratings_per_stand_in=5)
+    fitted = fit_factors(
+        read_table(spark, awkward_tables, "ratings"), 3, 0.05, ratings_per_stand_in=5
+    )
     cells = sql_frame(ratings_sql.CURRENT_RATING_MATRIX, awkward_tables)
     raters = cells[cells.business_id == "hot"].merge(fitted.users.toPandas())
     hot, design = fitted.businesses.where("business_id = 'hot'").first(), np.stack(raters.vector)

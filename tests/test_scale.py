@@ -74,7 +74,9 @@ def test_a_hot_list_comes_in_bounded_chunks_that_lose_nothing(spark):
 
 
 def test_one_delivered_rating_selects_its_neighbourhood_without_a_shuffle(spark):
-    ratings = spark.range(90_000).selectExpr("string(id div 3) AS user_id", "string(id % 9000) AS business_id")
+    ratings = spark.range(90_000).selectExpr(
+        "string(id div 3) AS user_id", "string(id % 9000) AS business_id"
+    )
     nearby = by_raters_of(ratings, storage.materialize(spark.sql("SELECT '7' AS business_id")))
     assert nearby.count() == 30 and "hashpartitioning" not in executed_plan(nearby)
 
