@@ -4,7 +4,7 @@ The *interleave* says in which order the shards' rows, each a suffix, follow eac
 transform of all strings (Holt and McMillan, 2014). It is refined in passes: after each, it is right
 to some depth, and rows that still tie form a block. A pass orders each block by the blocks that its
 rows reach that many symbols on, so the depth doubles. Every shard is in that order already, which
-makes a pass a merge of sorted runs. Block borders give the common prefixes (Egidi and Manzini, 2017).
+makes a pass a merge of sorted runs. Block borders give common prefixes (Egidi and Manzini, 2017).
 """
 
 from __future__ import annotations
@@ -61,7 +61,9 @@ def burrows_wheeler(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return symbols[blocks.order - 1], blocks.order
 
 
-def merge_transforms(transforms: Sequence[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+def merge_transforms(
+    transforms: Sequence[np.ndarray], length: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The shards' rows, numbered through, in the order of their first ``length`` symbols.
 
     With each comes the prefix it has in common with the row before, rounded down to the depth of a
@@ -84,7 +86,7 @@ def merge_transforms(transforms: Sequence[np.ndarray], length: int) -> tuple[np.
             keys, reached = blocks.of[tied] * n + blocks.of[halfway], ahead[halfway]
             if depth % 2:
                 keys, reached = keys << symbol_bits | first[reached], successor[reached]
-            # A row whose halfway point is settled is settled by it, so its own pointer may go stale.
+            # A settled row's pointer may go stale, since any row that points to it is settled too.
             ahead[tied] = reached
         still_tied = np.zeros(n, bool)
         still_tied[blocks.refine(tied, keys, keys.argsort(kind="stable"))] = True
@@ -94,7 +96,7 @@ def merge_transforms(transforms: Sequence[np.ndarray], length: int) -> tuple[np.
 
 
 class _Blocks:
-    """An ``order`` of rows, in which the block ``of`` a row is the first place of those it ties with."""
+    """An ``order`` of rows. The block ``of`` a row is the first place of those it ties with."""
 
     def __init__(self, n: int):
         self.order, self.of = np.empty(n, np.int64), np.empty(n, np.int64)

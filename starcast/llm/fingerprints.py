@@ -34,7 +34,9 @@ STRETCH = 1 << 16
 
 # What one more occurrence of a byte adds to a window's sum of n log2 n, in exact fixed point.
 UNIT = 1 << 12
-GAINS = np.diff([round(UNIT * n * math.log2(n or 1)) for n in range(WINDOW_BYTES + 1)]).astype(np.int32)
+GAINS = np.diff(
+    [round(UNIT * n * math.log2(n or 1)) for n in range(WINDOW_BYTES + 1)]
+).astype(np.int32)
 BIT_FIELDS = np.arange(BITS_PER_FEATURE) * (FILTER_BITS.bit_length() - 1)
 
 
@@ -87,14 +89,16 @@ def fingerprint_texts(
 
 
 def likeness(first: str, second: str) -> float:
-    """From 0 to 1, how much of the smaller fingerprint is found in the larger; 1 if they are equal."""
+    """From 0 to 1, how much of the smaller fingerprint is found in the larger; 1 if equal."""
     if first == second or not (first and second):
         return float(first == second)
     chains = [_filters(first), _filters(second)]
     smaller, larger = sorted(chains, key=lambda chain: (sum(n for _, n in chain), chain))
     found = 0.0
     for bits, n_bits in smaller:
-        overlaps = [_overlap((bits & other).bit_count(), n_bits, n_other) for other, n_other in larger]
+        overlaps = [
+            _overlap((bits & other).bit_count(), n_bits, n_other) for other, n_other in larger
+        ]
         # After an insertion, the features of one filter lie in two neighbouring ones.
         found += n_bits * min(1.0, max(map(sum, zip(overlaps, [*overlaps[1:], 0.0]))))
     return found / sum(n for _, n in smaller)
@@ -108,7 +112,9 @@ def window_entropies(texts: Sequence[bytes]) -> list[np.ndarray]:
         stretch = _entropies(data[start : start + STRETCH + WINDOW_BYTES - 1])
         entropies[start : start + len(stretch)] = stretch
     starts = accumulate(map(len, texts), initial=0)
-    return [entropies[at : at + max(0, len(text) - WINDOW_BYTES + 1)] for text, at in zip(texts, starts)]
+    return [
+        entropies[at : at + max(0, len(text) - WINDOW_BYTES + 1)] for text, at in zip(texts, starts)
+    ]
 
 
 def _entropies(data: np.ndarray) -> np.ndarray:
@@ -127,7 +133,9 @@ def _entropies(data: np.ndarray) -> np.ndarray:
 def _digest(text: bytes, ranks: np.ndarray) -> str:
     if not text:
         return ""
-    features = dict.fromkeys(text[at : at + WINDOW_BYTES] for at in _feature_starts(ranks)) or [text]
+    features = dict.fromkeys(
+        text[at : at + WINDOW_BYTES] for at in _feature_starts(ranks)
+    ) or [text]
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, features), np.uint64).view(np.int64)
     filter_of = np.arange(len(hashes))[:, None] // FEATURES_PER_FILTER
     filters = np.zeros((filter_of[-1, 0] + 1, FILTER_BITS), bool)

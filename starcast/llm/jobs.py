@@ -31,7 +31,9 @@ def pseudonym_key(spark: SparkSession) -> bytes:
     """The session's key for pseudonyms. Without one, warn and use a key that is public."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
     if not key:
-        warnings.warn(f"Anyone can undo these pseudonyms: set {PSEUDONYM_KEY_SETTING}", stacklevel=2)
+        warnings.warn(
+            f"Anyone can undo these pseudonyms: set {PSEUDONYM_KEY_SETTING}", stacklevel=2
+        )
     return (key or TRIAL_KEY).encode()
 
 
@@ -108,7 +110,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Per document: its number of tokens, and digests of their ids and of the text they decode to."""
+    """Per document: its number of tokens, and digests of their ids and of the decoded text."""
     return pieces.encode_texts(read_corpus(spark, folder), piece_model(tokenizers)).select(
         "doc_id",
         F.expr("octet_length(ids) div 4 AS n_tokens"),

@@ -77,7 +77,9 @@ def extract_main_text(
             amounts = (token.n_words or not token.text for token in tokens)
             first, stop = best_run(weights[kind] * n for kind, n in zip(_kinds(tokens), amounts))
             blocks = groupby(tokens[first:stop], attrgetter("block"))
-            lines = (" ".join("".join(token.text for token in block).split()) for _, block in blocks)
+            lines = (
+                " ".join("".join(token.text for token in block).split()) for _, block in blocks
+            )
             yield ("\n".join(filter(None, lines)),)
 
     return map_texts(pages, [whole_text("html")], extract, "text string", keep)
@@ -101,7 +103,9 @@ def _kinds(tokens: list[Token]) -> list[Kind]:
         by_level[token.level] += token.n_words
     enough = max(1, MIN_MARKED_SHARE * sum(by_level))
     marked = next((level for level in (2, 1) if sum(by_level[level:]) >= enough), 0)
-    zones = [UNMARKED if not marked else OUTSIDE if level < marked else INSIDE for level in range(3)]
+    zones = [
+        UNMARKED if not marked else OUTSIDE if level < marked else INSIDE for level in range(3)
+    ]
     return [
         (zones[level], name, "tag" if not n_words else "link" if linked else "words")
         for name, level, _, _, n_words, linked in tokens

@@ -16,7 +16,8 @@ BLOCK_TAGS = frozenset(
     ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 INLINE_TAGS = frozenset(
-    "a abbr b br cite code del em font i img ins kbd mark q s small span strong sub sup time u".split()
+    """a abbr b br cite code del em font i img ins kbd mark q s small span strong sub sup time
+    u""".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # The blocks that prose is written in, and the elements that a sibling closes.
@@ -92,13 +93,16 @@ class _Element(NamedTuple):
 def _read_tag(source: str) -> _Tag:
     (name, _), *pairs = ((key.lower(), "".join(value)) for key, *value in ATTRIBUTE.findall(source))
     attributes = dict(pairs)
-    labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
+    labels = " ".join(
+        attributes.get(key, "") for key in ("class", "id", "role", "itemprop")
+    ).split()
     own = (label for label in labels if not label.startswith(STATE_PREFIXES))
     words = {part.lower() for label in own for part in NAME_PART.findall(label)}
     if name in ("html", "body", "main"):
         words = set()
     level = max(MAIN_LEVELS.get(word, 0) for word in (name, *words))
-    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    style = attributes.get("style", "").replace(" ", "")
+    hidden = "hidden" in attributes or "display:none" in style
     furniture = hidden or name in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)
     furniture |= "header" in words and not level and name not in PROSE_TAGS
     empty = name in VOID_TAGS or (source.endswith("/") and name != "a")
@@ -156,7 +160,9 @@ class PageReader:
             if text and not stack[-1].furniture:
                 _, _, level, linked, block_place = stack[-1]
                 text = html.unescape(text)
-                tokens.append(Token(stack[block_place].name, level, block, text, len(text.split()), linked))
+                tokens.append(
+                    Token(stack[block_place].name, level, block, text, len(text.split()), linked)
+                )
         return _without_menus(tokens)
 
 
@@ -167,6 +173,8 @@ def _without_menus(tokens: list[Token]) -> list[Token]:
         return tokens
     menus -= {token.block for token in tokens if not token.linked and re.search(r"\w", token.text)}
     return [
-        Token("furniture", token.level, token.block) if token.n_words and token.block in menus else token
+        Token(
+            "furniture", token.level, token.block
+        ) if token.n_words and token.block in menus else token
         for token in tokens
     ]

@@ -58,7 +58,9 @@ def metric_join(
         tiles = _tile_pairs(lookup(placed, divisible, "region", "anti"), region_bytes)
         small = lookup(members, large, "region", "anti")
         links.append(_joined(small.unionByName(tiles), percent, every_link))
-        links.append(placed.where(f"anchor <> {LOOSE}").selectExpr("anchor", "node", "double(NULL)"))
+        links.append(
+            placed.where(f"anchor <> {LOOSE}").selectExpr("anchor", "node", "double(NULL)")
+        )
         members = _cells(lookup(placed, divisible, "region", "semi")).selectExpr(
             "xxhash64(region, cell) AS region", *MEMBER, "at_home"
         )
@@ -139,7 +141,9 @@ def _tile_pairs(placed: DataFrame, region_bytes: int) -> DataFrame:
             F.expr(f"int(least(ceil(sum({WEIGHT}) / {region_bytes}), count(*))) AS n_tiles")
         )
     )
-    partners = groups.groupBy("region").agg(F.expr("collect_list(struct(anchor, n_tiles)) AS others"))
+    partners = groups.groupBy("region").agg(
+        F.expr("collect_list(struct(anchor, n_tiles)) AS others")
+    )
     return (
         lookup(lookup(placed, groups, ["region", "anchor"]), partners, "region")
         .withColumn("own", F.expr("array(anchor, pmod(xxhash64(node), n_tiles))"))

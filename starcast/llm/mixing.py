@@ -116,7 +116,9 @@ def mix_sources(
     """
     rows = docs.select(
         F.struct(*keep).alias("carried"),
-        F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key"),
+        F.coalesce(
+            F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")
+        ).alias("source_key"),
         F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("n_tokens"),
         F.xxhash64(F.lit(settings.seed), "doc_id", whole_text()).alias("draw"),
         whole_text().rlike(WORD).alias("has_words"),
@@ -130,7 +132,9 @@ def mix_sources(
     return (
         _placed(epochs, "epoch", settings.seed)
         .where((F.col("epoch") < F.col("last_epoch")) | (F.struct(*ORDER) <= cut_off))
-        .select("carried.*", "n_tokens", "epoch", "block", "block_order", "weight", "budget", "exponent")
+        .select(
+            "carried.*", "n_tokens", "epoch", "block", "block_order", "weight", "budget", "exponent"
+        )
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.metric_join import MEMBER, REGION_BYTES, metric_join
 from starcast.llm.shingles import shingle_sets
-from starcast.llm.texts import WORD, text_key, whole_row, whole_text
+from starcast.llm.texts import TEXT_COMPRESSION, WORD, text_key, whole_row, whole_text
 from starcast.operators.components import component_roots
 from starcast.operators.joins import lookup
 from starcast.storage import distil, materialize, materialize_and_measure
@@ -48,7 +48,8 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
     link only by their texts. A null id names a component only if that has no other.
     """
     classes = distil(docs.sparkSession, lambda: _classes(docs, settings))
-    return lookup(docs.select("doc_id", text_key(whole_text()).alias("key")), classes, "key").select(
+    keyed = docs.select("doc_id", text_key(whole_text()).alias("key"))
+    return lookup(keyed, classes, "key").select(
         "doc_id",
         F.coalesce("size", F.lit(0)).alias("n_shingles"),
         F.coalesce("first.doc_id", "doc_id").alias("component_id"),
@@ -56,16 +57,20 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Every link between two different texts, each named by its least id, with its ``similarity``."""
+    """Every link between two different texts, each named by its least id, with nulls last."""
 
     def pairs() -> DataFrame:
         texts, sets = _texts_and_sets(docs, settings)
-        links = metric_join(_regions(sets), settings.percent, True, settings.region_bytes).distinct()
+        links = metric_join(
+            _regions(sets), settings.percent, True, settings.region_bytes
+        ).distinct()
         for end in "ab":
             links = lookup(links, texts.selectExpr(f"node AS {end}", f"doc_id AS {end}_id"), end)
         return links.selectExpr(
-            "least(a_id, b_id) AS doc_id", "sort_array(array(a_id, b_id), false) AS ids", "similarity"
-        ).selectExpr("doc_id", "if(ids[1] IS NULL, NULL, ids[0]) AS other_id", "similarity")
+            "least(a_id, b_id) AS doc_id",
+            "if(a_id IS NULL OR b_id IS NULL, NULL, greatest(a_id, b_id)) AS other_id",
+            "similarity",
+        )
 
     return distil(docs.sparkSession, pairs)
 
@@ -93,6 +98,7 @@ def _texts_and_sets(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame,
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"))
         .withColumns({"key": text_key(F.col("text")), "node": F.monotonically_increasing_id()}),
+        TEXT_COMPRESSION,
         n_bytes="coalesce(sum(octet_length(text)), 0)",
     )
     sets = shingle_sets(texts, figures["n_bytes"], settings.n_words, settings.percent)
@@ -107,11 +113,15 @@ def _regions(sets: DataFrame) -> DataFrame:
     """
 
     def by_shingle(named: DataFrame) -> DataFrame:
-        names = named.groupBy("shingle").agg(F.expr("max(region) AS region"), F.expr("count(*) AS n"))
+        names = named.groupBy("shingle").agg(
+            F.expr("max(region) AS region"), F.expr("count(*) AS n")
+        )
         return lookup(named.drop("region"), names.where("n > 1").drop("n"), "shingle", "inner")
 
     own_name = "(bigint(size(rarest)) << 40) + (xxhash64(node) >>> 24) AS region"
-    entries = materialize(by_shingle(sets.selectExpr("node", own_name, "explode(rarest) AS shingle")))
+    entries = materialize(
+        by_shingle(sets.selectExpr("node", own_name, "explode(rarest) AS shingle"))
+    )
     names = entries.groupBy("node").agg(F.expr("max(region) AS region"))
     members = by_shingle(lookup(entries.drop("region"), names, "node")).select("region", "node")
     return lookup(members.distinct(), sets.where("elements IS NOT NULL").select(*MEMBER), "node")

@@ -1,8 +1,8 @@
 """A sentence classifier that learns from labels on whole documents.
 
 A sentence offends with a probability that is logistic in its words' cues: the longest known
-beginning of each. A document offends if any of its sentences does (noisy-or). Fitting that to the labels
-puts the blame on the few sentences that tell offending documents from the others.
+beginning of each. A document offends if any of its sentences does (noisy-or). Fitting that to the
+labels puts the blame on the few sentences that tell offending documents from the others.
 """
 
 from __future__ import annotations

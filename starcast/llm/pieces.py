@@ -212,7 +212,7 @@ def _pack(ids: Sequence[int]) -> bytes:
 def encode_texts(
     docs: DataFrame, model: PieceModel, keep: Sequence[str | Column] = ("doc_id",)
 ) -> DataFrame:
-    """The columns ``keep``, the ``ids`` as little-endian 32-bit integers, and ``decoded`` from them.
+    """The columns ``keep``, the ``ids`` as little-endian 32-bit integers, and those ``decoded``.
 
     A null or empty text has only the begin and end ids. Long texts are encoded whole, repeated
     rows are each encoded, and of merges with equal scores the leftmost comes first.

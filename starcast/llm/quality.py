@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
-from starcast.llm.texts import WORD, whole_row, whole_text
+from starcast.llm.texts import TEXT_COMPRESSION, WORD, whole_row, whole_text
 from starcast.storage import materialize
 
 WINDOW_WORDS = 8
@@ -41,7 +41,9 @@ class Rule:
 
 RULES = (
     Rule("length", "n_words", ">= 50", f"< {MIN_WORDS}"),
-    Rule("word_length", "try_divide(word_chars, n_words)", "BETWEEN 3 AND 10", "NOT BETWEEN 2 AND 15"),
+    Rule(
+        "word_length", "try_divide(word_chars, n_words)", "BETWEEN 3 AND 10", "NOT BETWEEN 2 AND 15"
+    ),
     Rule("symbols", "try_divide(n_symbols, n_words)", "<= 0.03", ">= 0.15"),
     Rule("letters", "try_divide(n_non_letters, word_chars)", "<= 0.1", ">= 0.35"),
     Rule("capitals", "try_divide(n_capitals, word_chars - n_non_letters)", "<= 0.15", ">= 0.4"),
@@ -63,7 +65,9 @@ def text_measures(docs: DataFrame, keep: Sequence[str | Column] = ("doc_id",)) -
         """From hashes of every ``width`` words, those of every twice as many."""
         n = F.greatest(F.size(hashes) - width, F.lit(0))
         halves = (F.slice(hashes, first, n) for first in (1, width + 1))
-        return F.zip_with(*halves, lambda left, right: F.shiftleft(left, 4 * width).bitwiseXOR(right))
+        return F.zip_with(
+            *halves, lambda left, right: F.shiftleft(left, 4 * width).bitwiseXOR(right)
+        )
 
     def n_repeated(values: str) -> Column:
         return F.size(values) - F.size(F.array_distinct(values))
@@ -74,7 +78,9 @@ def text_measures(docs: DataFrame, keep: Sequence[str | Column] = ("doc_id",)) -
         "n_symbols": matches("[#*$%&|<>]"),
         "n_dup_lines": n_repeated("lines"),
         # Only texts in which two windows share a hash need their windows spelled out.
-        "n_repeat_words": F.when(n_repeated("windows") > 0, _words_in_repeats(F.col("words"))).otherwise(0),
+        "n_repeat_words": F.when(
+            n_repeated("windows") > 0, _words_in_repeats(F.col("words"))
+        ).otherwise(0),
         "n_lines": F.size("lines"),
         "n_non_letters": matches(r"[^\s\p{L}\p{M}]"),
         "n_capitals": matches(r"\p{Lu}"),
@@ -140,13 +146,16 @@ def assess_quality(
     """The columns ``keep``, the ``COUNTS``, the verdict, its ``probability`` and the ``votes``.
 
     ``base_failed`` marks texts of under 20 words, or with over 30% of them in repeated 8-word
-    windows. Any other is ``kept`` if its probability is at least ``min_probability``. Null and empty
-    texts have counts of 0 and fail. Long texts are measured whole, and repeated rows each count.
+    windows. Any other is ``kept`` if its probability is at least ``min_probability``. Null and
+    empty texts have counts of 0 and fail. Long texts are measured whole; repeated rows each count.
     """
     votes = F.array(*(rule.vote() for rule in rules)).alias("votes")
-    voted = materialize(text_measures(docs, keep).select("carried", *COUNTS, votes))
+    measures = text_measures(docs, keep)
+    voted = materialize(measures.select("carried", *COUNTS, votes), TEXT_COMPRESSION)
     probability = fit_rules(voted, len(rules)).probability(F.col("votes"))
-    failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
+    failed = F.expr(
+        f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
+    )
     return voted.select(
         "carried.*",
         *COUNTS,

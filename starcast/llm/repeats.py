@@ -65,7 +65,9 @@ def remove_repeats(
     if not 1 <= length <= 1 << PLACE_BITS:
         raise ValueError(f"length must be between 1 and {1 << PLACE_BITS}")
     data = whole_text().cast("binary")
-    rows = docs.select(F.struct(*keep).alias("carried"), text_key(data).alias("key"), data.alias("data"))
+    rows = docs.select(
+        F.struct(*keep).alias("carried"), text_key(data).alias("key"), data.alias("data")
+    )
     texts = rows.select("key", "data", F.lit(1).cast("long").alias("copies"))
     anchors = sorted({max(1, round(share * length)) for share in ANCHOR_SHARES})
 
@@ -75,7 +77,9 @@ def remove_repeats(
 
     marked = lookup(rows, distil(docs.sparkSession, spans_by_text), "key")
     inputs = [F.col("data"), F.col("spans")]
-    return map_texts(marked, inputs, lambda *columns: map(_cut_out, *columns), RESULT, ["carried.*"])
+    return map_texts(
+        marked, inputs, lambda *columns: map(_cut_out, *columns), RESULT, ["carried.*"]
+    )
 
 
 def _repeated_spans(
@@ -116,10 +120,14 @@ def _pieces(texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
                 yield key, copies, start + starts, *figures
 
     def run(batches):
-        for group in in_batches(stretches(to_rows(batches)), lambda cut: len(cut[2]), 32 * BATCH_ROWS):
+        for group in in_batches(
+            stretches(to_rows(batches)), lambda cut: len(cut[2]), 32 * BATCH_ROWS
+        ):
             keys, copies, *arrays = zip(*group)
             owner = np.repeat(np.arange(len(group)), list(map(len, arrays[0])))
-            columns = [pa.array(keys).take(owner), np.array(copies)[owner], *map(np.concatenate, arrays)]
+            columns = [
+                pa.array(keys).take(owner), np.array(copies)[owner], *map(np.concatenate, arrays)
+            ]
             yield pa.record_batch(columns, ["key", *names])
 
     names = ["copies", "start", "size", "hits", "anchor", "digest"]
@@ -179,14 +187,18 @@ def _merged_spans(pieces: DataFrame, length: int) -> DataFrame:
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
         regions = (list(region) for _, region in groupby(rows, itemgetter(0)))
-        for batch in in_batches(regions, lambda region: sum(len(row[2]) for row in region), MERGE_BYTES):
+        for batch in in_batches(
+            regions, lambda region: sum(len(row[2]) for row in region), MERGE_BYTES
+        ):
             _, keys, strings, copies = zip(*(row for region in batch for row in region))
             repeated = bwt.repeated_starts(strings, copies, length)
             firsts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
             offsets = np.cumsum([0, *(len(string) + 1 for string in strings)])
             owners = np.searchsorted(offsets, firsts, "right") - 1
             starts, ends = firsts - offsets[owners], stops - offsets[owners] + length - 1
-            yield from zip((keys[owner] for owner in owners.tolist()), starts.tolist(), ends.tolist())
+            yield from zip(
+                (keys[owner] for owner in owners.tolist()), starts.tolist(), ends.tolist()
+            )
 
     ordered = gathered(pieces.select("anchor", "key", "data", "copies"), "anchor")
     return map_rows(ordered, search, "key binary, start bigint, end bigint")

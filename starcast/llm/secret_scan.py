@@ -102,7 +102,9 @@ def _findings(text: str, identifiers: str, settings: ScanSettings) -> list[tuple
     spans += [("hex", *match.span()) for match in HEX_RUN.finditer(text)]
     if sensitive:
         values = (match.span(1) for match in ASSIGNMENT.finditer(text))
-        spans += [("assign", start, end) for start, end in values if end - start >= MIN_ASSIGNED_CHARS]
+        spans += [
+            ("assign", start, end) for start, end in values if end - start >= MIN_ASSIGNED_CHARS
+        ]
     found = [(kind, start, end, measure(start, end)[1]) for kind, start, end in spans]
     for start, end in _candidates(text, spans, settings.reach) if sensitive else ():
         n_bytes, novelty = measure(start, end)
@@ -119,7 +121,9 @@ def _candidates(text: str, known: list[tuple], reach: int) -> Iterator[tuple[int
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
         lead = text[max(0, start - reach) : start].rpartition("\n")[2]
-        if SENSITIVE.search(lead) and not (all(covered[start:end]) or PLAIN_WORDS.fullmatch(match[0])):
+        if SENSITIVE.search(lead) and not (
+            all(covered[start:end]) or PLAIN_WORDS.fullmatch(match[0])
+        ):
             yield start, end
 
 

@@ -51,7 +51,8 @@ def shingle_sets(texts: DataFrame, n_bytes: int, n_words: int, percent: int) ->
         """The sets, and the counter of each element. Sharing one only overstates a frequency."""
         sets = [shingle_set(text, n_words) for text in block["text"].to_pylist()]
         shingles = np.concatenate(sets)
-        return sets, (shingles >> HALF_WORD) % np.uint64(n_ranges) << HALF_WORD | shingles & LOW_HALF
+        ranges = (shingles >> HALF_WORD) % np.uint64(n_ranges)
+        return sets, ranges << HALF_WORD | shingles & LOW_HALF
 
     def count(block: pa.Table) -> pa.Table:
         cells, counts = np.unique(read(block)[1], return_counts=True)
@@ -85,7 +86,9 @@ def shingle_sets(texts: DataFrame, n_bytes: int, n_words: int, percent: int) ->
         return pa.table(to_batch(rows, sets_schema))
 
     blocks = texts.select(
-        F.pmod(F.xxhash64("node"), F.lit(n_blocks)).alias("block"), "node", F.col("text").cast("binary")
+        F.pmod(
+            F.xxhash64("node"), F.lit(n_blocks)
+        ).alias("block"), "node", F.col("text").cast("binary")
     ).groupBy("block")
     answers = blocks.applyInArrow(count, COUNTS).groupBy("range").applyInArrow(grade, GRADES)
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(select, SETS)

@@ -22,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A task turns about this many bytes of text into Python objects at a time.
 SLICE_BYTES = 1 << 20
 BATCH_ROWS = 1024
+# Intermediate tables that hold whole texts are a third smaller this way.
+TEXT_COMPRESSION = "zstd"
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:

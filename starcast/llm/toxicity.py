@@ -43,7 +43,9 @@ def train_toxicity(
         "*", "xxhash64(text) AS draw", "octet_length(text) AS size"
     )
     drawn = (
-        lookup(texts.drop("text").where(f"size BETWEEN 1 AND {max_bytes}"), verdicts, "doc_id", "inner")
+        lookup(
+            texts.drop("text").where(f"size BETWEEN 1 AND {max_bytes}"), verdicts, "doc_id", "inner"
+        )
         .groupBy("draw", "size")
         .agg(F.max("toxic").alias("toxic"))
         .orderBy("draw", "size")
@@ -68,6 +70,8 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, min_sentence: float =
     def judge(text: str) -> tuple:
         score, starts, ends, scores = model.score(text)
         blamed = np.flatnonzero(scores >= min_sentence)
-        return score, len(starts), list(zip(*(part[blamed].tolist() for part in (starts, ends, scores))))
+        return score, len(starts), list(
+            zip(*(part[blamed].tolist() for part in (starts, ends, scores)))
+        )
 
     return map_texts(docs, [whole_text()], lambda texts: map(judge, texts), RESULT)

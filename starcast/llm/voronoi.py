@@ -2,7 +2,7 @@
 
 Jaccard distance obeys the triangle inequality. So if a set is at home in the cell of its nearest
 pivot, any partner within the radius is at most two radii farther from that pivot than from its own.
-Sets in this window join the cell as guests, and each cell is then joined on its own, in the same way.
+Sets in this window join the cell as guests, and each cell is then joined in the same way.
 """
 
 from __future__ import annotations
@@ -70,7 +70,9 @@ class Region:
     def distances(self, members: np.ndarray, pivots: np.ndarray) -> np.ndarray:
         """The distance of each member to each pivot. Links among them are noted on the way."""
         columns = self._tiles(pivots)
-        return np.block([[self._compare(tile, other) for other in columns] for tile in self._tiles(members)])
+        return np.block(
+            [[self._compare(tile, other) for other in columns] for tile in self._tiles(members)]
+        )
 
     def _compare_directly(self, hosts: np.ndarray, guests: np.ndarray) -> None:
         # Tiles of sets that are connected already need not meet.
@@ -90,7 +92,9 @@ class Region:
         return [np.array(tile) for tile in in_batches(members.tolist(), weight, TILE_ELEMENTS)]
 
     def _compare(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        shared = _intersection_sizes(*([self.elements[one] for one in side] for side in (left, right)))
+        shared = _intersection_sizes(
+            *([self.elements[one] for one in side] for side in (left, right))
+        )
         union = self.sizes[left, None] + self.sizes[right] - shared
         similarity = shared / union
         rows, columns = np.nonzero(100 * shared >= self.percent * union)

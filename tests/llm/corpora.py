@@ -14,7 +14,7 @@ from starcast.session import small_frame
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo zu ré ñu".split()
 # Names that the operators use for columns of their own.
-CLASHING = "key row carried node size spans kept score words epoch block data ids votes _route".split()
+CLASHING = "key row carried node size spans kept score words epoch data ids votes _route".split()
 
 
 def prose(seed: int, n_words: int) -> str:
@@ -38,7 +38,9 @@ def words_of(text: str | None) -> list[str]:
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts, numbered from 0."""
-    rows = [(number, text, "en", "web", text and len(text) or 0) for number, text in enumerate(texts)]
+    rows = [
+        (number, text, "en", "web", text and len(text) or 0) for number, text in enumerate(texts)
+    ]
     return small_frame(spark, rows, SCHEMA)
 
 

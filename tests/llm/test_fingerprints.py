@@ -6,7 +6,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starcast.llm.fingerprints import NEVER, entropy_ranks, fingerprint_texts, likeness, window_entropies
+from starcast.llm.fingerprints import (
+    NEVER,
+    entropy_ranks,
+    fingerprint_texts,
+    likeness,
+    window_entropies,
+)
 from starcast.session import small_frame
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
 
@@ -27,7 +33,9 @@ def test_entropies_follow_their_definition():
 
 def test_rare_entropies_rank_first_and_runs_never(spark):
     texts = [prose(seed, 300) for seed in range(20)]
-    counts = np.bincount(np.concatenate(window_entropies([text.encode() for text in texts])), None, 1001)
+    counts = np.bincount(
+        np.concatenate(window_entropies([text.encode() for text in texts])), None, 1001
+    )
     ranks = entropy_ranks(documents(spark, texts))
     assert ranks[0] == NEVER and (np.diff(counts[101:][ranks[101:].argsort()]) >= 0).all()
 
@@ -36,18 +44,24 @@ def test_rare_entropies_rank_first_and_runs_never(spark):
 def test_likeness_follows_the_shared_part(spark, ranks, n_words):
     text, other = prose(1, n_words), prose(2, n_words)
     shares = (1.0, 0.75, 0.4, 0.0)
-    versions = [text[: int(share * len(text))] + other[int(share * len(other)) :] for share in shares]
+    versions = [
+        text[: int(share * len(text))] + other[int(share * len(other)) :] for share in shares
+    ]
     rows = [(text, version) for version in (*versions, other[: len(other) // 30] + text)]
     pairs = small_frame(spark, rows, "text string, version string")
     found = fingerprint_texts(pairs, ranks, ["version"], keep=()).collect()
     assert [row.near_version for row in found] == pytest.approx([*shares, 1.0], abs=0.17)
     assert found[0].near_version == 1 and found[3].near_version < 0.02
-    assert all(likeness(row.version_fingerprint, row.fingerprint) == row.near_version for row in found)
+    assert all(
+        likeness(row.version_fingerprint, row.fingerprint) == row.near_version for row in found
+    )
 
 
 def test_only_equal_texts_have_equal_fingerprints(spark, ranks):
     rows = odd_rows(["a", "b", "a", "a" * 500, "b" * 500])
-    found = fingerprint_texts(with_clashes(spark, rows).repartition(3), ranks, keep=["text"]).collect()
+    found = fingerprint_texts(
+        with_clashes(spark, rows).repartition(3), ranks, keep=["text"]
+    ).collect()
     distinct = {(text or "", fingerprint) for text, fingerprint in found}
     assert len(found) == len(rows) and ("", "") in distinct
     assert len(distinct) == len(dict(distinct)) == len({fingerprint for _, fingerprint in distinct})

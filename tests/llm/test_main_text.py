@@ -25,7 +25,8 @@ FRAMES = [
     "<title>T</title><header><h1>Site</h1></header><nav>{links}</nav><article>{article}</article>"
     "<div><p>{aside}</p></div><footer>{aside}</footer>",
     "<body class='has-sidebar'><div id='cookieNotice'>{aside}</div><main>{article}"
-    "<section class='comments'><article><p>{aside}</p></article></section><form>{aside}</form></main>",
+    "<section class='comments'><article><p>{aside}</p></article></section>"
+    "<form>{aside}</form></main>",
     "<div class='x1'>{links}</div><div><div>Site</div></div><div class='x2'>{article}</div>"
     "<div>{links}</div><div>All rights reserved</div>",
     "<table><tr><td>{links}<td>{article}<td class='sidebar'>{aside}</table><p hidden>{aside}",

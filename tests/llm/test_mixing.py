@@ -57,4 +57,6 @@ def test_each_source_spends_its_budget_in_whole_permuted_blocks(spark):
 def test_whole_epochs_repeat_every_row_that_has_words(spark):
     docs = with_clashes(spark, odd_rows())
     found = resample_sources(docs, MixSettings(target_entropy=0, budget_share=2)).collect()
-    assert in_any_order(found) == in_any_order([row for row in docs.collect() if words_of(row.text)] * 2)
+    assert in_any_order(found) == in_any_order(
+        [row for row in docs.collect() if words_of(row.text)] * 2
+    )

@@ -15,12 +15,22 @@ from starcast.llm.near_duplicates import (
     similar_pairs,
 )
 from starcast.session import small_frame
-from tests.llm.corpora import documents, edited, in_any_order, odd_rows, prose, with_clashes, words_of
+from tests.llm.corpora import (
+    documents,
+    edited,
+    in_any_order,
+    odd_rows,
+    prose,
+    with_clashes,
+    words_of,
+)
 
 
 def shingles(text, n_words):
     words = words_of((text or "").encode().lower().decode())
-    return {tuple(words[at : at + n_words]) for at in range(max(1, len(words) - n_words + 1)) if words}
+    return {
+        tuple(words[at : at + n_words]) for at in range(max(1, len(words) - n_words + 1)) if words
+    }
 
 
 def all_links(sets, percent):
@@ -84,7 +94,9 @@ def test_every_link_is_listed_once_and_a_tie_with_the_threshold_links(spark):
 
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(1, 200)
-    docs = with_clashes(spark, odd_rows([text, edited(text, 1, 1), text.upper(), text, prose(2, 200)]))
+    docs = with_clashes(
+        spark, odd_rows([text, edited(text, 1, 1), text.upper(), text, prose(2, 200)])
+    )
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     ids = [0, 2, 4, 1000, 1001, 1002, 1003, 1004, 1004, None, -5]
@@ -103,7 +115,9 @@ def test_a_task_joins_its_cells_recursively_and_exactly(every_link):
 
 
 @pytest.mark.parametrize("every_link", [False, True])
-def test_a_large_region_is_divided_into_bounded_tasks_and_loses_no_link(spark, monkeypatch, every_link):
+def test_a_large_region_is_divided_into_bounded_tasks_and_loses_no_link(
+    spark, monkeypatch, every_link
+):
     sets, limit, largest, joined = crowded_sets(), 200_000, [], metric_join._joined
 
     def measured(members, *options):

@@ -14,7 +14,9 @@ from starcast.llm.texts import read_corpus
 from starcast.session import small_frame
 from tests.llm.corpora import odd_rows, with_clashes
 
-PARTS = st.sampled_from([" ", "  ", " " * 15, "▁", "\n", "\r", "a", "aa", "the", "ing", "=", "--", "<s>"])
+PARTS = st.sampled_from(
+    [" ", "  ", " " * 15, "▁", "\n", "\r", "a", "aa", "the", "ing", "=", "--", "<s>"]
+)
 TEXTS = st.lists(PARTS | st.text(max_size=4), max_size=30).map("".join)
 IDS = st.lists(st.integers(0, 300) | st.integers(0, 31_999), max_size=20)
 
@@ -34,7 +36,9 @@ def library():
 @settings(deadline=None, max_examples=400)
 def test_any_text_encodes_as_in_the_library(model, library, text, ids):
     for sample in (text, library.decode(ids), library.decode(ids).replace(" ", "")):
-        assert np.frombuffer(model.encoder.encode(sample), ID_TYPE).tolist() == library.encode(sample)
+        assert np.frombuffer(
+            model.encoder.encode(sample), ID_TYPE
+        ).tolist() == library.encode(sample)
 
 
 @given(IDS)
@@ -50,9 +54,13 @@ def test_documents_and_odd_rows_match_the_library(spark, small_tables, library):
     assert len(found) == len(rows)
     for text, ids, decoded in found:
         expected = library.encode(text or "")
-        assert (np.frombuffer(ids, ID_TYPE).tolist(), decoded) == (expected, library.decode(expected))
+        assert (
+            np.frombuffer(ids, ID_TYPE).tolist(), decoded
+        ) == (expected, library.decode(expected))
 
 
 def test_stored_ids_decode_to_their_text(spark, model):
-    rows = small_frame(spark, [(1, model.encoder.encode(" é 𒀀\n")), (2, None)], "doc_id int, ids binary")
+    rows = small_frame(
+        spark, [(1, model.encoder.encode(" é 𒀀\n")), (2, None)], "doc_id int, ids binary"
+    )
     assert sorted(decode_ids(rows, jobs.piece_model()).collect()) == [(1, " é 𒀀\n"), (2, "")]

@@ -16,7 +16,9 @@ def counts(text):
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)
+    }
     n_symbols = sum(character in "#*$%&|<>" for character in text)
     failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
     n_chars = sum(map(len, words))
@@ -25,7 +27,9 @@ def counts(text):
 
 def test_counts_equal_plain_python(spark):
     draw = random.Random(1)
-    texts = ["a " * 8, "a " * 9, "x\n \n \nx\nx\r\nx ", "#*$%&|<>+", "1 2 3 4 5 6 7 8 - 1 2 3 4 5 6 7\n8"]
+    texts = [
+        "a " * 8, "a " * 9, "x\n \n \nx\nx\r\nx ", "#*$%&|<>+", "1 2 3 4 5 6 7 8 - 1 2 3 4 5 6 7\n8"
+    ]
     texts += ["".join(draw.choices(["a ", "b ", "a\n", "\n"], k=n)) for n in range(0, 300, 7)]
     rows = odd_rows([*texts, prose(1, 15) + " " + prose(2, 70) + " " + prose(1, 15)])
     found = quality.assess_quality(with_clashes(spark, rows)).collect()
@@ -60,7 +64,8 @@ def test_junk_goes_but_an_unreliable_objection_is_outvoted(spark):
 
 def test_verdicts_agree_with_labels_that_were_never_used(spark, medium_tables):
     labels = read_corpus(spark, medium_tables, "labels")
-    judged = jobs.quality_verdicts(spark, medium_tables).where("NOT base_failed").join(labels, "doc_id")
+    verdicts = jobs.quality_verdicts(spark, medium_tables)
+    judged = verdicts.where("NOT base_failed").join(labels, "doc_id")
     assert judged.selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.98
 
 

@@ -51,7 +51,9 @@ def test_repeated_starts_are_those_counted_twice(strings, length):
     copies = [1 + (number == 2) for number in range(len(strings))]
     counts = Counter(one for data, n in zip(strings, copies) for one in windows(data, length) * n)
     starts = [data[at : at + length] for data in strings for at in range(len(data) + 1)]
-    assert bwt.repeated_starts(strings, copies, length).tolist() == [counts[one] > 1 for one in starts]
+    assert bwt.repeated_starts(strings, copies, length).tolist() == [
+        counts[one] > 1 for one in starts
+    ]
 
 
 @pytest.mark.parametrize("length, region_bytes", [(200, REGION_BYTES), (50, 400)])

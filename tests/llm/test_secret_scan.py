@@ -10,7 +10,7 @@ RANDOM = "q8Zr2LxV0mTb7KwYp4NcE1uHs"
 
 
 def pattern_spans(text):
-    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
+    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     shapes = [(assignment, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
     spans = (
         (kind, *match.span(group))
@@ -22,7 +22,20 @@ def pattern_spans(text):
 
 
 def test_pattern_matches_are_all_reported_in_code_points(spark):
-    parts = ["token", "API_KEY", "paſſword", "=", ": ", '"', " ", "\n", "AKIA", "ABCDEFG7", "0123456789ab", "é😀"]
+    parts = [
+        "token",
+        "API_KEY",
+        "paſſword",
+        "=",
+        ": ",
+        '"',
+        " ",
+        "\n",
+        "AKIA",
+        "ABCDEFG7",
+        "0123456789ab",
+        "é😀",
+    ]
     draw = random.Random(1)
     rows = odd_rows("".join(draw.choices(parts, k=150)) for _ in range(150))
     found = [
@@ -34,13 +47,15 @@ def test_pattern_matches_are_all_reported_in_code_points(spark):
 
 
 def test_only_incompressible_strings_in_a_sensitive_context_are_added(spark):
-    reported = [f"Authorization: Bearer {RANDOM}.", f"{prose(1, 900)} signing key {RANDOM} or {RANDOM}"]
+    reported = [
+        f"Authorization: Bearer {RANDOM}.", f"{prose(1, 900)} signing key {RANDOM} or {RANDOM}"
+    ]
     harmless = [
         f"the build is called {RANDOM}",
         f"the key is lost\n{RANDOM}",
         "auth = DefaultCredentialsProvider2",
         "private key: xxxxxxxx1xxxxxxxxxxxxxxxxxxxx",
-        "def brumvalKoztrifen3(): pass\nclass Quexilorp7: ...\nsession = brumvalKoztrifen3Quexilorp7",
+        "import brumvalKoztrifen3, Quexilorp7\nsession = brumvalKoztrifen3Quexilorp7",
         "the author wrote incomprehensibilities",
     ]
     texts = reported + harmless

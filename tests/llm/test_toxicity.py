@@ -34,8 +34,12 @@ def test_sentences_end_at_stops_but_not_within_numbers():
 def test_offending_sentences_are_located_and_combine_by_noisy_or(spark, model):
     text = f"{prose(500, 50)}. What a GRELK, é! {prose(501, 50)}.\nSuch a vrask"
     (row,) = score_toxicity(documents(spark, [text]), model).collect()
-    assert [text[start:end] for start, end, _ in row.sentences] == ["What a GRELK, é!", "Such a vrask"]
-    assert row.score == pytest.approx(1 - math.prod(1 - one.score for one in row.sentences), abs=1e-4)
+    assert [
+        text[start:end] for start, end, _ in row.sentences
+    ] == ["What a GRELK, é!", "Such a vrask"]
+    assert row.score == pytest.approx(
+        1 - math.prod(1 - one.score for one in row.sentences), abs=1e-4
+    )
     assert row.score > 0.9
 
 
