@@ -19,7 +19,7 @@ from operator import attrgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.markup import INLINE_TAGS, PROSE_TAGS, PageReader, Token
+from starcast.llm.markup import ARTICLE_LEVEL, INLINE_TAGS, PROSE_TAGS, PageReader, Token
 from starcast.llm.texts import Memo, map_rows, map_texts, whole_text
 
 # A token's zone, its name, and whether it is a tag, words or linked words.
@@ -98,14 +98,14 @@ def best_run(scores: Iterable[float]) -> tuple[int, int]:
 
 
 def _kinds(tokens: list[Token]) -> list[Kind]:
-    by_level = [0, 0, 0]
+    levels = range(ARTICLE_LEVEL + 1)
+    by_level = [0 for _ in levels]
     for token in tokens:
-        by_level[token.level] += token.n_words
+        if token.name != "h1":
+            by_level[token.level] += token.n_words
     enough = max(1, MIN_MARKED_SHARE * sum(by_level))
-    marked = next((level for level in (2, 1) if sum(by_level[level:]) >= enough), 0)
-    zones = [
-        UNMARKED if not marked else OUTSIDE if level < marked else INSIDE for level in range(3)
-    ]
+    marked = max((level for level in levels if sum(by_level[level:]) >= enough), default=0)
+    zones = [UNMARKED if not marked else OUTSIDE if level < marked else INSIDE for level in levels]
     return [
         (zones[level], name, "tag" if not n_words else "link" if linked else "words")
         for name, level, _, _, n_words, linked in tokens

@@ -37,7 +37,11 @@ FURNITURE_WORDS = frozenset(
     replies reply respond search share sharing side sidebar signup skip social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
-# The names by which a page marks its main part (1) and the article in that (2).
+# Furniture of these kinds may turn out to wrap the whole page, up to so many deep.
+WRAPPING_TAGS, MAX_WRAPPERS = frozenset({"div", "form", "section", "table"}), 3
+# The names by which a page marks its main part (1) and the article in that (2). An article element
+# is surer still.
+ARTICLE_LEVEL = 3
 MAIN_LEVELS = {"main": 1, "content": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
 # Class names that start like this describe the page, not the element.
 STATE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
@@ -60,7 +64,7 @@ class Token(NamedTuple):
 
     Attributes:
         name: the tag's name, or for text that of the block around it.
-        level: the greatest of the ``MAIN_LEVELS`` that the token lies in.
+        level: the greatest level of a marked element that the token lies in.
         block: the number of the block of text.
     """
 
@@ -101,6 +105,7 @@ def _read_tag(source: str) -> _Tag:
     if name in ("html", "body", "main"):
         words = set()
     level = max(MAIN_LEVELS.get(word, 0) for word in (name, *words))
+    level = ARTICLE_LEVEL if name == "article" else level
     style = attributes.get("style", "").replace(" ", "")
     hidden = "hidden" in attributes or "display:none" in style
     furniture = hidden or name in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)
@@ -117,53 +122,90 @@ class PageReader:
 
     def read(self, page: str) -> list[Token]:
         """The page's tokens in order, with character references decoded."""
-        tokens, block = [], 0
-        stack, n_open = [_Element("body", False, 0, False, 0)], Counter()
-
-        def close_from(place: int) -> None:
-            while len(stack) > place:
-                n_open[stack.pop().name] -= 1
-
-        parts = MARKUP.split(page)
-        for source, text in zip([None, *parts[2::3]], parts[::3]):
-            if source:
-                name, closing, empty, furniture, level = self.tags[source]
-                is_block, element = name in BLOCK_TAGS, stack[-1]
-                if closing:
-                    while n_open[name] and stack[-1].name != name:
-                        close_from(len(stack) - 1)
-                    element = stack[-1]
-                    close_from(len(stack) - bool(n_open[name]))
-                else:
-                    around = stack[element.block_place].name
-                    if is_block and (around == "p" or {around, name} <= SELF_ENDING_TAGS):
-                        close_from(element.block_place)
-                    parent = stack[-1]
-                    # An article's own header holds its title, and a form may wrap a whole page.
-                    furniture &= name != "header" or parent.level < MAIN_LEVELS["article"]
-                    element = _Element(
-                        name,
-                        furniture or (parent.furniture and name != "main"),
-                        parent.level if furniture else max(level, parent.level),
-                        parent.linked or name == "a",
-                        len(stack) if is_block else parent.block_place,
-                    )
-                    if furniture and not parent.furniture:
-                        tokens.append(Token("furniture", parent.level, block))
-                    if not empty:
-                        stack.append(element)
-                        n_open[name] += 1
-                block += is_block
-                if not element.furniture:
-                    known = name if is_block or name in INLINE_TAGS else "other"
-                    tokens.append(Token(known, element.level, block, " " if name == "br" else ""))
-            if text and not stack[-1].furniture:
-                _, _, level, linked, block_place = stack[-1]
-                text = html.unescape(text)
-                tokens.append(
-                    Token(stack[block_place].name, level, block, text, len(text.split()), linked)
-                )
-        return _without_menus(tokens)
+        parts, wrappers = MARKUP.split(page), set()
+        for _ in range(1 + MAX_WRAPPERS):
+            walk = _Walk()
+            walk.write(parts[0])
+            for place, (source, text) in enumerate(zip(parts[2::3], parts[3::3])):
+                if source:
+                    walk.take(self.tags[source], place, place in wrappers)
+                walk.write(text)
+            if (wrapper := walk.wrapper()) is None:
+                break
+            wrappers.add(wrapper)
+        return _without_menus(walk.tokens)
+
+
+class _Walk:
+    """The open elements and the tokens so far, on the way through one page."""
+
+    def __init__(self) -> None:
+        self.tokens: list[Token] = []
+        self.stack, self.n_open, self.block = [_Element("body", False, 0, False, 0)], Counter(), 0
+        # By the place of the tag that began it: how much text furniture hides, and which tags.
+        self.hiding, self.hidden_chars, self.hidden_tags = None, Counter(), set()
+
+    def take(self, tag: _Tag, place: int, is_wrapper: bool) -> None:
+        """Open or close an element."""
+        name = tag.name
+        element = self._close(name) if tag.closing else self._open(tag, place, is_wrapper)
+        self.block += name in BLOCK_TAGS
+        if element.furniture:
+            self.hidden_tags.add((self.hiding, name))
+        else:
+            known = name if name in BLOCK_TAGS or name in INLINE_TAGS else "other"
+            self.tokens.append(Token(known, element.level, self.block, " " if name == "br" else ""))
+
+    def write(self, text: str) -> None:
+        """Add the text between two tags."""
+        _, furniture, level, linked, block_place = self.stack[-1]
+        if furniture:
+            self.hidden_chars[self.hiding] += len(text.strip())
+        elif text:
+            name, text = self.stack[block_place].name, html.unescape(text)
+            self.tokens.append(Token(name, level, self.block, text, len(text.split()), linked))
+
+    def wrapper(self) -> int | None:
+        """The place of seeming furniture that holds a title, paragraphs and most of the text."""
+        for place, n_chars in self.hidden_chars.items():
+            if place is not None and {(place, "h1"), (place, "p")} <= self.hidden_tags:
+                if n_chars > sum(len(token.text.strip()) for token in self.tokens):
+                    return place
+        return None
+
+    def _open(self, tag: _Tag, place: int, is_wrapper: bool) -> _Element:
+        name, is_block = tag.name, tag.name in BLOCK_TAGS
+        around = self.stack[self.stack[-1].block_place].name
+        if is_block and (around == "p" or {around, name} <= SELF_ENDING_TAGS):
+            self._close(around)
+        parent = self.stack[-1]
+        # The header of an article holds its title, and a title in the main part belongs to it.
+        is_title = (name == "header" and parent.level > 1) or (name == "h1" and parent.level > 0)
+        furniture = tag.furniture and not (is_wrapper or is_title)
+        level = ARTICLE_LEVEL if is_title else max(tag.level, parent.level)
+        element = _Element(
+            name,
+            furniture or (parent.furniture and name != "main"),
+            parent.level if furniture else level,
+            parent.linked or name == "a",
+            len(self.stack) if is_block else parent.block_place,
+        )
+        if furniture and not parent.furniture:
+            self.tokens.append(Token("furniture", parent.level, self.block))
+            self.hiding = place if name in WRAPPING_TAGS else None
+        if not tag.empty:
+            self.stack.append(element)
+            self.n_open[name] += 1
+        return element
+
+    def _close(self, name: str) -> _Element:
+        """Close the innermost element of that name, if there is one, and all within it."""
+        while self.n_open[name]:
+            element = self.stack.pop()
+            self.n_open[element.name] -= 1
+            if element.name == name:
+                return element
+        return self.stack[-1]
 
 
 def _without_menus(tokens: list[Token]) -> list[Token]:

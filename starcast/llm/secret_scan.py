@@ -138,4 +138,5 @@ def _novelty(candidate: bytes, known: bytes) -> tuple[int, float]:
     framing = len(compressor.compress(b""))
     scrambled = bytes(random.Random(0).sample(candidate, len(candidate)))
     added, most = (len(compressor.compress(data)) - framing for data in (candidate, scrambled))
-    return added, min(1.0, added / most)
+    # A run of one character compresses in any order, so the yardstick is at least random digits.
+    return added, min(1.0, added / max(most, min(len(candidate), 0.4 * len(candidate) + 12)))

@@ -29,6 +29,8 @@ FRAMES = [
     "<form>{aside}</form></main>",
     "<div class='x1'>{links}</div><div><div>Site</div></div><div class='x2'>{article}</div>"
     "<div>{links}</div><div>All rights reserved</div>",
+    "<form><div class='content-sidebar-wrap'><div class='post'>{article}</div>"
+    "<div class='sidebar'>{aside}</div></div></form>",
     "<table><tr><td>{links}<td>{article}<td class='sidebar'>{aside}</table><p hidden>{aside}",
 ]
 
