@@ -1,9 +1,8 @@
 """Cheaper filtering, which weighs only a fixed number of a popular pivot's raters.
 
-The best neighbours mostly have a mean close to the entity's own, or share several pivots with
-it, which the most active raters are likeliest to do. So only those two kinds are weighed, each with
-its true weight. A pivot's number of raters alone decides whether that happens, so no request has
-any influence on another.
+The best neighbours mostly have a mean close to the entity's own, or share several pivots with it.
+So only those two kinds are weighed, each with its true weight. A pivot's number of raters alone
+decides whether that happens, so no request has any influence on another.
 """
 
 from __future__ import annotations
@@ -20,9 +19,10 @@ from starcast.operators.shortlist import nearest_by_mean
 from starcast.storage import materialize
 
 # Pivots with up to this many raters are weighed in full.
-MAX_RATERS = 120
-# A shortlist has this many of the most active raters, beside about 4 k that are near by mean.
-N_ACTIVE = 60
+MAX_RATERS = 200
+# Beside about 4 k raters that are near by mean, a shortlist has this many *companions*: those met
+# most often on as many of the entity's own least popular pivots.
+N_COMPANIONS = 60
 
 
 def predict(
@@ -45,20 +45,23 @@ def predict(
 
 
 def shortlisted(requests: DataFrame, index: RatingIndex, k: int) -> DataFrame:
-    """The candidates that are weighed for each request, the entity itself among them."""
+    """The candidates that are weighed for each request."""
     cells = materialize(lookup(index.cells, requests.select("pivot").distinct(), "pivot", "semi"))
-    described = ("entity AS neighbour", "mean AS neighbour_mean", "stars")
-    active = (
-        top_per_key(cells, ["pivot"], [F.desc("n_pivots"), "entity"], N_ACTIVE, "place")
-        .groupBy("pivot")
-        .agg(F.expr(f"collect_list(struct({', '.join(described)})) AS raters"))
-    )
-    own = lookup(requests, cells.select(*REQUEST, "stars"), REQUEST, "inner")
-    return (
-        nearest_by_mean(requests, cells, k)
-        .where("stars IS NOT NULL")
-        .select(*REQUEST, "mean", "neighbour", "neighbour_mean", "stars")
-        .union(lookup(requests, active, "pivot").selectExpr(*REQUEST, "mean", "inline(raters)"))
-        .union(own.selectExpr(*REQUEST, "mean", *described))
-        .distinct()
-    )
+    raters = cells.selectExpr("pivot", "entity AS neighbour", "mean AS neighbour_mean", "stars")
+    met = requests.join(_companions(requests, index), "entity")
+    met = lookup(met, raters, ["pivot", "neighbour"], "inner")
+    companions = top_per_key(met, REQUEST, [F.desc("n_met"), "neighbour"], N_COMPANIONS, "place")
+    nearest = nearest_by_mean(requests, cells, k).where("stars IS NOT NULL")
+    columns = (*REQUEST, "mean", "neighbour", "neighbour_mean", "stars")
+    return nearest.select(*columns).union(companions.select(*columns)).distinct()
+
+
+def _companions(requests: DataFrame, index: RatingIndex) -> DataFrame:
+    """How often each requester meets a ``neighbour``, on pivots that have few raters each."""
+    quiet = index.pivots.where(f"popularity <= {MAX_RATERS}")
+    own = lookup(index.cells, requests.select("entity").distinct(), "entity", "semi")
+    own = lookup(own, quiet, "pivot", "inner")
+    visited = top_per_key(own, ["entity"], ["popularity", index.axis.pivot], N_COMPANIONS, "place")
+    others = index.cells.selectExpr("pivot", "entity AS neighbour")
+    met = visited.join(others, "pivot").groupBy("entity", "neighbour")
+    return met.agg(F.expr("count(*) AS n_met"))
