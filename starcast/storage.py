@@ -37,6 +37,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at ``path``, or of all files under it."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder`` that do not start with a dot; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
