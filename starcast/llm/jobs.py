@@ -74,7 +74,8 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 def close_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose three-word shingles are at least 90% alike."""
     settings = near_duplicates.JoinSettings(n_words=3, percent=90)
-    return near_duplicates.near_duplicate_classes(read_corpus(spark, folder), settings)
+    classes = near_duplicates.near_duplicate_classes(read_corpus(spark, folder), settings)
+    return classes.drop("text_id")
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,7 +56,9 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-REMEMBERED_TAGS = 10_000
+# Python refuses to read numbers of thousands of digits, and eight are already no character.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+REMEMBERED_TAGS, REMEMBERED_CHARS = 10_000, 512
 
 
 class Token(NamedTuple):
@@ -122,13 +124,14 @@ class PageReader:
 
     def read(self, page: str) -> list[Token]:
         """The page's tokens in order, with character references decoded."""
-        parts, wrappers = MARKUP.split(page), set()
+        parts, wrappers = MARKUP.split(LONG_REFERENCE.sub(r"&#\1", page)), set()
         for _ in range(1 + MAX_WRAPPERS):
             walk = _Walk()
             walk.write(parts[0])
             for place, (source, text) in enumerate(zip(parts[2::3], parts[3::3])):
                 if source:
-                    walk.take(self.tags[source], place, place in wrappers)
+                    tag = self.tags[source] if len(source) < REMEMBERED_CHARS else _read_tag(source)
+                    walk.take(tag, place, place in wrappers)
                 walk.write(text)
             if (wrapper := walk.wrapper()) is None:
                 break

@@ -46,6 +46,8 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
     Links chain. A null, empty or blank text has no shingles and links with nothing, not even its
     copies. Long texts are compared whole. Repeated rows each get a row, and rows that share an id
     link only by their texts. A null id names a component only if that has no other.
+
+    ``text_id`` is the least id with the very same text, by which ``similar_pairs`` names it.
     """
     classes = distil(docs.sparkSession, lambda: _classes(docs, settings))
     keyed = docs.select("doc_id", text_key(whole_text()).alias("key"))
@@ -53,11 +55,12 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
         "doc_id",
         F.coalesce("size", F.lit(0)).alias("n_shingles"),
         F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        F.coalesce("text_id", "doc_id").alias("text_id"),
     )
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Every link between two different texts, each named by its least id, with nulls last."""
+    """Every link between two different texts, each named by its ``text_id``, with nulls last."""
 
     def pairs() -> DataFrame:
         texts, sets = _texts_and_sets(docs, settings)
@@ -128,11 +131,12 @@ def _regions(sets: DataFrame) -> DataFrame:
 
 
 def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per text ``key``: the ``size`` of its set, and the ``first`` id and key of its component."""
+    """Per text ``key``: its set's ``size``, its id, and its component's ``first`` id and key."""
     texts, sets = _texts_and_sets(docs, settings)
     links = metric_join(_regions(sets), settings.percent, False, settings.region_bytes)
     roots = component_roots(links.select("a", "b")).selectExpr("old AS node", "new AS root")
     nodes = lookup(lookup(texts, sets.select("node", "size"), "node"), roots, "node")
     nodes = materialize(nodes.withColumn("root", F.coalesce("root", "node")))
     first = F.expr("min(struct(isnull(doc_id) AS unnamed, doc_id, key)) AS first")
-    return lookup(nodes, nodes.groupBy("root").agg(first), "root").select("key", "size", "first")
+    named = lookup(nodes, nodes.groupBy("root").agg(first), "root")
+    return named.selectExpr("key", "size", "doc_id AS text_id", "first")

@@ -62,8 +62,8 @@ def remove_repeats(
     and may cut a character. Null and empty texts have no bytes, long ones are searched whole, and
     repeated rows are repeats of each other.
     """
-    if not 1 <= length <= 1 << PLACE_BITS:
-        raise ValueError(f"length must be between 1 and {1 << PLACE_BITS}")
+    if not 1 <= length <= 1 << PLACE_BITS or region_bytes > REGION_BYTES:
+        raise ValueError(f"Use a length of 1 to {1 << PLACE_BITS} and regions up to {REGION_BYTES}")
     data = whole_text().cast("binary")
     rows = docs.select(
         F.struct(*keep).alias("carried"), text_key(data).alias("key"), data.alias("data")

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starcast.sources.tables import table_path
+from starcast.storage import total_bytes
 
 Item = TypeVar("Item")
 
@@ -22,13 +23,20 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A task turns about this many bytes of text into Python objects at a time.
 SLICE_BYTES = 1 << 20
 BATCH_ROWS = 1024
+# A Parquet file of up to this size is usually one row group, which only one task can read.
+ROW_GROUP_BYTES = 1 << 27
 # Intermediate tables that hold whole texts are a third smaller this way.
 TEXT_COMPRESSION = "zstd"
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    """Read ``documents``, ``pages`` or ``labels`` from a folder of Parquet tables."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read a table of texts. One that is too small to keep half the cores busy is spread out."""
+    path = table_path(folder, name)
+    rows = spark.read.parquet(path)
+    files, cores = rows.inputFiles(), spark.sparkContext.defaultParallelism
+    if 2 * len(files) <= cores and total_bytes(spark, path) < len(files) * ROW_GROUP_BYTES:
+        return rows.repartition(cores)
+    return rows
 
 
 def whole_text(column: str = "text") -> Column:

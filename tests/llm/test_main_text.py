@@ -71,6 +71,7 @@ def test_odd_pages(spark):
         "bare  text": "bare text",
         "</div></p><p>cut <a href='": "cut",
         "<a " * 50_000: "",
+        f"&#{'0' * 5000}65; &#{'7' * 5000};": "A \ufffd",
         "<article>" + "<div><p>word" * 20_000: "\n".join(["word"] * 20_000),
     }
     assert extracted(spark, [*cases, *cases]) == [*cases.values()] * 2

@@ -81,7 +81,9 @@ def test_classes_equal_those_of_all_pairs(spark, settings):
 
     expected = [(row[0], len(own), least_id(label)) for row, own, label in zip(rows, sets, labels)]
     found = near_duplicate_classes(with_clashes(spark, rows), settings).collect()
-    assert in_any_order(found) == in_any_order(expected)
+    assert in_any_order(row[:3] for row in found) == in_any_order(expected)
+    texts = families()
+    assert all(row.text_id == texts.index(texts[row[0]]) for row in found if row[0] in range(1000))
 
 
 def test_every_link_is_listed_once_and_a_tie_with_the_threshold_links(spark):
