@@ -73,7 +73,9 @@ def remove_repeats(
 
     def spans_by_text() -> DataFrame:
         spans = _repeated_spans(texts, length, anchors, region_bytes)
-        return spans.groupBy("key").agg(F.collect_set(F.expr("(start << 32) + end")).alias("spans"))
+        # Packed with their ends, spans of one length would all hash alike and slow the set down.
+        packed = F.expr("(start << 32) + (end - start)")
+        return spans.groupBy("key").agg(F.collect_set(packed).alias("spans"))
 
     marked = lookup(rows, distil(docs.sparkSession, spans_by_text), "key")
     inputs = [F.col("data"), F.col("spans")]
@@ -207,7 +209,8 @@ def _merged_spans(pieces: DataFrame, length: int) -> DataFrame:
 def _cut_out(data: bytes, packed_spans: list[int] | None) -> tuple[int, list[tuple], bytes]:
     spans = []
     for packed in sorted(packed_spans or ()):
-        start, end = divmod(packed, 1 << 32)
+        start, size = divmod(packed, 1 << 32)
+        end = start + size
         if spans and start <= spans[-1][1]:
             spans[-1] = (spans[-1][0], max(end, spans[-1][1]))
         else:
