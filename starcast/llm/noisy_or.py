@@ -1,8 +1,8 @@
 """A sentence classifier that learns from labels on whole documents.
 
-A sentence offends with a probability that is logistic in its words' cues: the longest known
-beginning of each. A document offends if any of its sentences does (noisy-or). Fitting that to the
-labels puts the blame on the few sentences that tell offending documents from the others.
+A word's *cue* is its longest known beginning, and a sentence's odds of offending are the sum of its
+cues' odds. A document offends if any of its sentences does (noisy-or). Fitting that to the labels
+puts the blame on the few sentences that tell offending documents from the others.
 """
 
 from __future__ import annotations
@@ -11,27 +11,28 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import compress
 
 import ahocorasick
 import numpy as np
 
+from starcast.llm.shingles import shingle_set
 from starcast.llm.sliding import run_starts
 
 STEM_LENGTHS = range(3, 9)
 SENTENCE_STOPS = ".!?"
 HARD_STOPS = "\n。！？"
 
-# The log-likelihood ratio by which a cue must lean to offending documents to enter the model, and
-# by which it must lean further than a shorter cue that it begins with.
-MIN_EVIDENCE = 7.0
-MIN_ADDED_EVIDENCE = 3.0
+# A text is a near copy of earlier ones if they have this many of its least shingle hashes.
+SKETCH_SIZE, COPIED_FROM = 24, 12
+# The log-likelihood ratio by which a cue must lean further to offending documents than a shorter
+# cue that it begins with.
+MIN_ADDED_EVIDENCE = 2.0
 MAX_CUES = 20_000
 
-# The log-odds of a sentence without a cue: so low that length alone makes no document offend.
-BIAS = -16.0
-# The prior log-odds of a label that no sentence explains and of a sentence with one cue, and their
-# precision. One cue explains a label, so the likelihood alone would leave the others no weight.
-LEAK_ODDS, CUED_ODDS, PRECISION = -4.0, 0.3, 1.0
+# The prior probability of a label that no sentence explains, that of the surest cue, and their
+# precision in log-odds. One cue explains a label, so the likelihood alone would ignore the others.
+LEAK, SUREST_CUE, PRECISION = 0.02, 0.8, 1.0
 N_STEPS, STEP_SIZE = 300, 0.1
 
 
@@ -61,10 +62,10 @@ class Reader:
 
 @dataclass(frozen=True, eq=False)
 class SentenceModel:
-    """A weight for each cue. A cue starts with a space; a whole word ends with one."""
+    """The odds of each cue. A cue starts with a space; a whole word ends with one."""
 
     cues: tuple[str, ...]
-    weights: np.ndarray
+    odds: np.ndarray
 
     @cached_property
     def _reader(self) -> Reader:
@@ -89,15 +90,15 @@ class SentenceModel:
     def score(self, text: str) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
         """The probability that the text offends, and each sentence's start, end and probability."""
         starts, ends, sentences, cues = self.find_cues(text)
-        odds = BIAS + np.bincount(sentences, self.weights[cues], len(starts))
-        hazards = np.logaddexp(0, odds)
-        return abs(float(np.expm1(-hazards.sum()))), starts, ends, -np.expm1(-hazards)
+        odds = np.bincount(sentences, self.odds[cues], len(starts))
+        return 1 - float(np.exp(-np.log1p(odds).sum())), starts, ends, odds / (1 + odds)
 
 
 def fit_sentence_model(texts: Sequence[str], labels: Sequence[bool]) -> SentenceModel:
-    """Choose cues, and find the weights with the greatest posterior probability."""
-    cues, labels = _choose_cues(texts, labels), np.array(labels, float)
-    if not cues:
+    """Choose cues, and find the odds with the greatest posterior probability."""
+    texts, labels = _without_near_copies(texts, labels)
+    beliefs, labels = _choose_cues(texts, labels), np.array(labels, float)
+    if not (cues := tuple(beliefs)):
         return SentenceModel((), np.zeros(0))
     found = list(map(SentenceModel(cues, np.zeros(len(cues))).find_cues, texts))
     n_sentences = np.array([len(starts) for starts, *_ in found])
@@ -109,25 +110,36 @@ def fit_sentence_model(texts: Sequence[str], labels: Sequence[bool]) -> Sentence
     )
     document = firsts.searchsorted(cued, "right") - 1
 
-    def gradient(odds: np.ndarray) -> np.ndarray:
-        hazards = np.logaddexp(0, BIAS + np.bincount(hit_sentence, odds[1:][hit_cue] - BIAS))
-        leak = np.logaddexp(0, odds[0])
-        slopes = 1 + labels / np.expm1(-leak - np.bincount(document, hazards, len(texts)))
-        blame = -np.expm1(-hazards) * slopes[document]
-        by_cue = np.bincount(hit_cue, blame[hit_sentence], len(cues))
-        return np.append(-np.expm1(-leak) * slopes.sum(), by_cue)
-
-    prior = np.append(LEAK_ODDS, np.full(len(cues), CUED_ODDS))
-    odds, momentum, scale = prior.copy(), np.zeros_like(prior), np.zeros_like(prior)
+    def gradient(log_odds: np.ndarray) -> np.ndarray:
+        leak, odds = np.exp(log_odds[0]), np.exp(log_odds[1:])
+        sentence_odds = np.bincount(hit_sentence, odds[hit_cue])
+        hazards = np.log1p(leak) + np.bincount(document, np.log1p(sentence_odds), len(texts))
+        slopes = 1 + labels / np.expm1(-hazards)
+        blame = slopes[document] / (1 + sentence_odds)
+        by_cue = odds * np.bincount(hit_cue, blame[hit_sentence], len(cues))
+        return np.append(leak / (1 + leak) * slopes.sum(), by_cue)
+
+    prior = -np.log(1 / np.array([LEAK, *beliefs.values()]) - 1)
+    log_odds, momentum, scale = prior.copy(), np.zeros_like(prior), np.zeros_like(prior)
     for step in range(N_STEPS):
-        slope = gradient(odds) + PRECISION * (odds - prior)
+        slope = gradient(log_odds) + PRECISION * (log_odds - prior)
         momentum, scale = 0.8 * momentum + 0.2 * slope, 0.9 * scale + 0.1 * slope**2
-        odds -= STEP_SIZE * (1 - step / N_STEPS) * momentum / (np.sqrt(scale) + 1e-9)
-    return SentenceModel(cues, odds[1:] - BIAS)
+        log_odds -= STEP_SIZE * (1 - step / N_STEPS) * momentum / (np.sqrt(scale) + 1e-9)
+    return SentenceModel(cues, np.exp(log_odds[1:]))
+
+
+def _without_near_copies(texts: Sequence[str], labels: Sequence[bool]) -> tuple[list, list]:
+    """One text of each family of copies, since a family would make all its words look telling."""
+    seen, fresh = {True: set(), False: set()}, []
+    for text, label in zip(texts, labels):
+        sketch, known = shingle_set(text.encode(), 3)[:SKETCH_SIZE].tolist(), seen[bool(label)]
+        fresh.append(len(known.intersection(sketch)) * SKETCH_SIZE < COPIED_FROM * len(sketch))
+        known.update(sketch)
+    return list(compress(texts, fresh)), list(compress(labels, fresh))
 
 
-def _choose_cues(texts: Sequence[str], labels: Sequence[bool]) -> tuple[str, ...]:
-    """The cues that offending documents have more often than their share of the words explains."""
+def _choose_cues(texts: Sequence[str], labels: Sequence[bool]) -> dict[str, float]:
+    """The cues that lean to offending documents beyond chance, each with its prior probability."""
     reader, words = Reader(), {True: Counter(), False: Counter()}
     for text, label in zip(texts, labels):
         words[bool(label)].update(set(reader.read(text)[0].split()))
@@ -154,11 +166,13 @@ def _choose_cues(texts: Sequence[str], labels: Sequence[bool]) -> tuple[str, ...
         spared = n_good * np.log((1 - share) / (1 - expected)) if n_good else 0.0
         return n_bad * np.log(share / expected) + spared
 
-    by_chance, chosen = words[True].total() / (words[True].total() + words[False].total()), {}
+    by_chance = words[True].total() / (words[True].total() + words[False].total())
+    # Among so many candidates, about one reaches this much evidence by luck.
+    lucky, shares, beliefs = np.log(len(clean)) - 2, {}, Counter()
     for cue in sorted(clean):
-        if (strength := evidence(cue, by_chance)) >= MIN_EVIDENCE:
-            stems = (cue[:length] for length in STEM_LENGTHS if cue[:length] in chosen)
-            shares = (offending[stem] / (offending[stem] + clean[stem]) for stem in stems)
-            if evidence(cue, max(shares, default=by_chance)) >= MIN_ADDED_EVIDENCE:
-                chosen[cue] = strength
-    return tuple(" " + cue for cue, _ in Counter(chosen).most_common(MAX_CUES))
+        if (margin := evidence(cue, by_chance) - lucky) > 0:
+            known = max(shares.get(cue[:length], by_chance) for length in STEM_LENGTHS)
+            if evidence(cue, known) >= MIN_ADDED_EVIDENCE:
+                shares[cue] = offending[cue] / (offending[cue] + clean[cue])
+                beliefs[" " + cue] = SUREST_CUE * shares[cue] ** 2 / (1 + np.exp(1 - margin))
+    return dict(beliefs.most_common(MAX_CUES))

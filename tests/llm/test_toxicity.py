@@ -5,11 +5,11 @@ import math
 import pytest
 
 from starcast.llm import jobs
-from starcast.llm.noisy_or import Reader
+from starcast.llm.noisy_or import Reader, fit_sentence_model
 from starcast.llm.texts import read_corpus
 from starcast.llm.toxicity import score_toxicity, train_toxicity
 from starcast.session import small_frame
-from tests.llm.corpora import documents, odd_rows, prose, with_clashes
+from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashes
 
 INSULTS = ("grelk", "snorv", "plodth", "vrask")
 LABELS = "doc_id bigint, toxic int"
@@ -49,6 +49,14 @@ def test_odd_and_long_clean_rows_score_low(spark, model):
     assert [row[1:] for row in found[:3]] == [(0.0, 0, [])] * 3
 
 
+def test_a_family_of_toxic_copies_does_not_taint_its_other_words():
+    toxic = [edited(prose(1, 200), n, 2) + " grelk" for n in range(40)]
+    toxic += [prose(n, 200) + " grelk" for n in range(2, 20)]
+    clean = [prose(n, 200) for n in range(100, 300)]
+    model = fit_sentence_model(toxic + clean, [True] * len(toxic) + [False] * len(clean))
+    assert model.score(prose(1, 200))[0] < 0.3 < 0.7 < model.score("grelk")[0]
+
+
 def test_the_training_sample_is_bounded(spark, monkeypatch):
     monkeypatch.setattr("starcast.llm.toxicity.fit_sentence_model", lambda texts, _: texts)
     docs = documents(spark, [f"text {n:05}" for n in range(100)])
