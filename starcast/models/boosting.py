@@ -2,8 +2,8 @@
 
 Spark ML's booster scans the data once per tree level, which is 10,000 jobs for 1,000 trees of depth
 10, and it has neither a leaf penalty nor missing values. Here the trees grow as on a conveyor belt.
-Each pass over the data starts ``rounds_per_pass`` trees, adds a level to every unfinished one,
-and fits the leaves of those that are deep enough.
+Each pass over the data starts up to ``rounds_per_pass`` trees, adds a level to every unfinished
+one, and fits the leaves of those that are deep enough.
 
 - A split is the best one for all rows of its round's draw. It sees the residuals of the trees that
   are finished by then, so the root looks ``depth`` passes back and the last level one.
@@ -18,6 +18,7 @@ state, so a lost one is simply run again.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -33,6 +34,8 @@ from starcast.models.totals import summed
 from starcast.models.trees import BoostingSettings, TreeArrays
 
 SHARD_ROWS = 1 << 20
+# Residuals change fastest at first, so a pass starts one more tree only for every so many so far.
+WIDENING_ROUNDS = 6
 # The stored residuals are brought up to date when this many more trees are finished.
 REFRESH_ROUNDS = 96
 # Values are counted in cells that leave out this many of their last bits.
@@ -67,13 +70,12 @@ def train_forest(
     def finished(first: int, stop: int) -> TreeArrays:
         return features[first:stop], cuts[first:stop], leaves[first:stop]
 
-    for step in range(math.ceil(rounds / width) + depth):
-        n_finished = max(0, step - depth) * width
+    starts = starting_passes(settings)
+    for step in range(starts[-1] + depth + 1):
+        n_finished, n_started = bisect_left(starts, step - depth), bisect_right(starts, step)
         if n_finished - n_applied >= REFRESH_ROUNDS:
             shards, n_applied = _advanced(shards, finished(n_applied, n_finished)), n_finished
-        levels = {
-            tree: step - tree // width for tree in range(rounds)[n_finished : (step + 1) * width]
-        }
+        levels = {tree: step - starts[tree] for tree in range(n_finished, n_started)}
         growing = {tree: (features[tree, :n], cuts[tree, :n]) for tree, n in levels.items()}
         answers = _one_pass(shards, finished(n_applied, n_finished), growing, settings)
         for tree, level in levels.items():
@@ -87,6 +89,15 @@ def train_forest(
     return Forest(blocks.mean_label, allowed[features], thresholds[allowed[features], cuts], leaves)
 
 
+def starting_passes(settings: BoostingSettings) -> list[int]:
+    """The pass in which each tree gets its root. The first passes start fewer trees."""
+    starts, step = [], 0
+    while len(starts) < settings.rounds:
+        starts += [step] * min(settings.rounds_per_pass, 1 + len(starts) // WIDENING_ROUNDS)
+        step += 1
+    return starts[: settings.rounds]
+
+
 def quantile_thresholds(blocks: Blocks, n_thresholds: int) -> np.ndarray:
     """For each feature, thresholds at quantiles of all rows, filled up with infinity.
 

@@ -57,12 +57,12 @@ def test_every_split_and_leaf_is_the_best_for_all_drawn_rows(spark, monkeypatch,
     rows, vectors, labels = sample(spark, 2100, seed=2)
     blocks = pack_blocks(rows, len(labels), labels.mean())
     settings = replace(
-        QUICK, rounds=4 * rounds_per_pass + 1, depth=3, l2=3.0, rounds_per_pass=rounds_per_pass
+        QUICK, rounds=7 * rounds_per_pass + 1, depth=3, l2=3.0, rounds_per_pass=rounds_per_pass
     )
     forest = train_forest(blocks, settings)
     candidates = list(np.ndenumerate(boosting.quantile_thresholds(blocks, settings.n_thresholds)))
     draws = rows.selectExpr("xxhash64(seq)").toArrow()[0].to_numpy().view(np.uint64)
-    residuals = [labels - labels.mean()]
+    residuals, starts = [labels - labels.mean()], boosting.starting_passes(settings)
 
     def totals(drawn, seen, features, thresholds):
         leaf = brute_force.tree_leaves(vectors[drawn], features, np.float32(thresholds))
@@ -76,7 +76,9 @@ def test_every_split_and_leaf_is_the_best_for_all_drawn_rows(spark, monkeypatch,
         drawn = drawn_rows(draws, tree, settings)
         assert len(drawn) / len(labels) == pytest.approx(0.8, abs=0.04)
         for level in range(3):
-            seen = residuals[max(0, tree // rounds_per_pass + level - 3) * rounds_per_pass]
+            n_finished = sum(start + 3 < starts[tree] + level for start in starts)
+            assert tree - n_finished < (4 - level) * rounds_per_pass
+            seen = residuals[n_finished]
             best = max(
                 gain(drawn, seen, [*features[:level], feature], [*thresholds[:level], threshold])
                 for (feature, _), threshold in candidates

@@ -25,12 +25,14 @@ from tests.support import FEW_TREES, assert_hybrid_rows, assert_matches_sql
 @pytest.fixture(params=["before its commit", "after its commit"])
 def run_with_crash(request, monkeypatch):
     """Replay a table in three waves, with a crash in the first write of the second."""
-    create_marker = storage.create_marker
+    create_file = storage.create_file
 
-    def crash(spark, path):
-        monkeypatch.setattr(storage, "create_marker", create_marker)
+    def crash(spark, path, text=""):
+        if "/commits/" not in path:
+            return create_file(spark, path, text)
+        monkeypatch.setattr(storage, "create_file", create_file)
         if request.param == "after its commit":
-            create_marker(spark, path)
+            create_file(spark, path, text)
         raise RuntimeError("staged crash")
 
     def run(table, start):
@@ -38,7 +40,7 @@ def run_with_crash(request, monkeypatch):
         for wave in range(replay.waves):
             replay.deliver(wave)
             if wave == 1:
-                monkeypatch.setattr(storage, "create_marker", crash)
+                monkeypatch.setattr(storage, "create_file", crash)
                 with pytest.raises(StreamingQueryException, match="staged crash"):
                     start(*replay.streams).awaitTermination()
             else:
