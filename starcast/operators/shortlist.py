@@ -41,7 +41,7 @@ def shortlist(requests: DataFrame, cells: DataFrame, partners: DataFrame, depth:
     uncorrelated = (
         lookup(nearest_by_mean(requests, cells, depth), marks, ["entity", "neighbour"])
         .where("correlated IS NULL OR stars IS NULL")
-        .drop("correlated")
+        .select(correlated.columns)
     )
     return correlated.unionByName(uncorrelated)
 
