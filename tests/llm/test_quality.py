@@ -70,7 +70,7 @@ def test_verdicts_agree_with_labels_that_were_never_used(spark, medium_tables):
 
 
 def test_measures_run_no_python_and_split_each_text_once(spark, small_tables):
-    measures = quality.text_measures(read_corpus(spark, small_tables))
+    measures = quality.text_measures(spark.read.parquet(f"{small_tables}/documents.parquet"))
     plan = measures._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Exchange"))
     assert plan.count("crc32") == 1
