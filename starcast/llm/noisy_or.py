@@ -1,17 +1,20 @@
 """A sentence classifier that learns from labels on whole documents.
 
 A word's *cue* is its longest known beginning, and a sentence's odds of offending are the sum of its
-cues' odds. A document offends if any of its sentences does (noisy-or). Fitting that to the labels
-puts the blame on the few sentences that tell offending documents from the others.
+cues' odds. Those rise with a cue's *company*, the other cued words nearby, so that an ambiguous
+word counts for much in a tirade and for little on its own in a long text. A document offends if any
+of its sentences does (noisy-or). Fitting that to the labels puts the blame on the few sentences
+that tell offending documents from the others.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import compress
+from itertools import compress, takewhile
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -22,17 +25,18 @@ from starcast.llm.sliding import run_starts
 STEM_LENGTHS = range(3, 9)
 SENTENCE_STOPS = ".!?"
 HARD_STOPS = "\n。！？"
+# Cued words keep each other company up to this many characters apart, which is about a paragraph.
+COMPANY_CHARS = 600
 
 # A text is a near copy of earlier ones if they have this many of its least shingle hashes.
 SKETCH_SIZE, COPIED_FROM = 24, 12
-# The log-likelihood ratio by which a cue must lean further to offending documents than a shorter
-# cue that it begins with.
-MIN_ADDED_EVIDENCE = 2.0
 MAX_CUES = 20_000
 
 # The prior probability of a label that no sentence explains, that of the surest cue, and their
 # precision in log-odds. One cue explains a label, so the likelihood alone would ignore the others.
 LEAK, SUREST_CUE, PRECISION = 0.02, 0.8, 1.0
+# Until the labels say otherwise, odds are taken to rise in proportion to company.
+COMPANY_WEIGHT = 1.0
 N_STEPS, STEP_SIZE = 300, 0.1
 
 
@@ -60,12 +64,29 @@ class Reader:
         return folded.tobytes().decode("utf-32-le"), words[opening], ends[sentence_of[opening]]
 
 
+class Hits(NamedTuple):
+    """For each cued word: the numbers of its sentence and cue, and its company on a log scale."""
+
+    sentence: np.ndarray
+    cue: np.ndarray
+    company: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class SentenceModel:
-    """The odds of each cue. A cue starts with a space; a whole word ends with one."""
+    """What makes a sentence offend.
+
+    Attributes:
+        cues: each starts with a space; a whole word also ends with one.
+        beliefs: how much company each cue is to others.
+        odds: those of a sentence in which the cue stands without company.
+        company_weight: how fast the log-odds rise with company.
+    """
 
     cues: tuple[str, ...]
+    beliefs: np.ndarray
     odds: np.ndarray
+    company_weight: float = 0.0
 
     @cached_property
     def _reader(self) -> Reader:
@@ -79,53 +100,75 @@ class SentenceModel:
         automaton.make_automaton()
         return automaton
 
-    def find_cues(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The sentences' starts and ends, and the sentence and number of each cue in the text."""
+    def find_cues(self, text: str) -> tuple[np.ndarray, np.ndarray, Hits]:
+        """The sentences' starts and ends, and the cued words. A word is no company to itself."""
         folded, starts, ends = self._reader.read(text)
-        hits = self._automaton.iter(folded) if self.cues else ()
-        longest = {last + 1 - length: cue for last, (length, cue) in hits}
+        matches = self._automaton.iter(folded) if self.cues else ()
+        longest = {last + 1 - length: cue for last, (length, cue) in matches}
         places, cues = np.array(list(longest.items()), np.intp).reshape(-1, 2).T
-        return starts, ends, starts.searchsorted(places, "right") - 1, cues
+        beliefs = self.beliefs[cues]
+        running = np.append(0, np.cumsum(beliefs * _fresh_words(folded, longest)))
+        first, stop = (places.searchsorted(places + gap) for gap in (-COMPANY_CHARS, COMPANY_CHARS))
+        company = np.log1p((running[stop] - running[first] - beliefs).clip(min=0))
+        return starts, ends, Hits(starts.searchsorted(places, "right") - 1, cues, company)
 
     def score(self, text: str) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
         """The probability that the text offends, and each sentence's start, end and probability."""
-        starts, ends, sentences, cues = self.find_cues(text)
-        odds = np.bincount(sentences, self.odds[cues], len(starts))
+        starts, ends, hits = self.find_cues(text)
+        hit_odds = self.odds[hits.cue] * np.exp(self.company_weight * hits.company)
+        odds = np.bincount(hits.sentence, hit_odds, len(starts))
         return 1 - float(np.exp(-np.log1p(odds).sum())), starts, ends, odds / (1 + odds)
 
 
+def _fresh_words(folded: str, places: Iterable[int]) -> list[bool]:
+    """Whether to count the word after each place, so that no neighbourhood has it twice."""
+    counted_until, fresh = {}, []
+    for place in places:
+        word = folded[place : folded.index(" ", place + 1)]
+        fresh.append(place >= counted_until.get(word, 0))
+        if fresh[-1]:
+            counted_until[word] = place + 2 * COMPANY_CHARS
+    return fresh
+
+
 def fit_sentence_model(texts: Sequence[str], labels: Sequence[bool]) -> SentenceModel:
-    """Choose cues, and find the odds with the greatest posterior probability."""
+    """Choose cues, and find the weights with the greatest posterior probability."""
     texts, labels = _without_near_copies(texts, labels)
-    beliefs, labels = _choose_cues(texts, labels), np.array(labels, float)
-    if not (cues := tuple(beliefs)):
-        return SentenceModel((), np.zeros(0))
-    found = list(map(SentenceModel(cues, np.zeros(len(cues))).find_cues, texts))
-    n_sentences = np.array([len(starts) for starts, *_ in found])
-    firsts = n_sentences.cumsum() - n_sentences
-    hit_cue = np.concatenate([cue for *_, cue in found])
-    cued, hit_sentence = np.unique(
-        np.concatenate([first + sentence for first, (*_, sentence, _) in zip(firsts, found)]),
-        return_inverse=True,
-    )
-    document = firsts.searchsorted(cued, "right") - 1
-
-    def gradient(log_odds: np.ndarray) -> np.ndarray:
-        leak, odds = np.exp(log_odds[0]), np.exp(log_odds[1:])
-        sentence_odds = np.bincount(hit_sentence, odds[hit_cue])
+    chosen, labels = _choose_cues(texts, labels), np.array(labels, float)
+    beliefs = np.array(list(chosen.values()))
+    model = SentenceModel(tuple(chosen), beliefs, beliefs / (1 - beliefs))
+    if not chosen:
+        return model
+    hits, document = _training_hits(model, texts)
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        """Of the loss, by the company weight and then the log-odds of the leak and each cue."""
+        leak = np.exp(weights[1])
+        hit_odds = np.exp(weights[2:][hits.cue] + weights[0] * hits.company)
+        sentence_odds = np.bincount(hits.sentence, hit_odds)
         hazards = np.log1p(leak) + np.bincount(document, np.log1p(sentence_odds), len(texts))
         slopes = 1 + labels / np.expm1(-hazards)
-        blame = slopes[document] / (1 + sentence_odds)
-        by_cue = odds * np.bincount(hit_cue, blame[hit_sentence], len(cues))
-        return np.append(leak / (1 + leak) * slopes.sum(), by_cue)
+        blame = hit_odds * (slopes[document] / (1 + sentence_odds))[hits.sentence]
+        shared = [blame @ hits.company, leak / (1 + leak) * slopes.sum()]
+        return np.append(shared, np.bincount(hits.cue, blame, len(chosen)))
 
-    prior = -np.log(1 / np.array([LEAK, *beliefs.values()]) - 1)
-    log_odds, momentum, scale = prior.copy(), np.zeros_like(prior), np.zeros_like(prior)
+    prior = np.append([COMPANY_WEIGHT, np.log(LEAK / (1 - LEAK))], np.log(model.odds))
+    weights, momentum, scale = prior.copy(), np.zeros_like(prior), np.zeros_like(prior)
     for step in range(N_STEPS):
-        slope = gradient(log_odds) + PRECISION * (log_odds - prior)
+        slope = gradient(weights) + PRECISION * (weights - prior)
         momentum, scale = 0.8 * momentum + 0.2 * slope, 0.9 * scale + 0.1 * slope**2
-        log_odds -= STEP_SIZE * (1 - step / N_STEPS) * momentum / (np.sqrt(scale) + 1e-9)
-    return SentenceModel(cues, np.exp(log_odds[1:]))
+        weights -= STEP_SIZE * (1 - step / N_STEPS) * momentum / (np.sqrt(scale) + 1e-9)
+    return replace(model, odds=np.exp(weights[2:]), company_weight=float(weights[0]))
+
+
+def _training_hits(model: SentenceModel, texts: Sequence[str]) -> tuple[Hits, np.ndarray]:
+    """The hits of all texts, with the cued sentences numbered through, and the text of each."""
+    starts, _, found = zip(*map(model.find_cues, texts))
+    firsts = np.cumsum([0, *map(len, starts[:-1])])
+    shifted = (hits._replace(sentence=first + hits.sentence) for first, hits in zip(firsts, found))
+    hits = Hits(*map(np.concatenate, zip(*shifted)))
+    cued, sentence = np.unique(hits.sentence, return_inverse=True)
+    return hits._replace(sentence=sentence), firsts.searchsorted(cued, "right") - 1
 
 
 def _without_near_copies(texts: Sequence[str], labels: Sequence[bool]) -> tuple[list, list]:
@@ -156,23 +199,41 @@ def _choose_cues(texts: Sequence[str], labels: Sequence[bool]) -> dict[str, floa
         for cue in filter(clean.__contains__, cues_of(word)):
             clean[cue] += n
     if not clean or not words[False]:
-        return ()
-
-    def evidence(cue: str, expected: float) -> float:
-        n_bad, n_good = offending[cue], clean[cue]
-        share = n_bad / (n_bad + n_good)
-        if share <= expected:
-            return 0.0
-        spared = n_good * np.log((1 - share) / (1 - expected)) if n_good else 0.0
-        return n_bad * np.log(share / expected) + spared
+        return {}
 
     by_chance = words[True].total() / (words[True].total() + words[False].total())
     # Among so many candidates, about one reaches this much evidence by luck.
-    lucky, shares, beliefs = np.log(len(clean)) - 2, {}, Counter()
-    for cue in sorted(clean):
-        if (margin := evidence(cue, by_chance) - lucky) > 0:
-            known = max(shares.get(cue[:length], by_chance) for length in STEM_LENGTHS)
-            if evidence(cue, known) >= MIN_ADDED_EVIDENCE:
-                shares[cue] = offending[cue] / (offending[cue] + clean[cue])
-                beliefs[" " + cue] = SUREST_CUE * shares[cue] ** 2 / (1 + np.exp(1 - margin))
+    lucky = max(0.0, np.log(len(clean)) - 2)
+    # Common words make up more of a short text's distinct words, so documents are compared too.
+    clean_per_offending = len(labels) / sum(labels) - 1
+    leaning = {
+        cue: _evidence(offending[cue], n_good, by_chance)
+        for cue, n_good in clean.items()
+        if n_good < clean_per_offending * offending[cue]
+    }
+    # Of cues that cover the same words, the longest stem presumes least about unseen ones.
+    ranked = sorted(
+        (cue for cue, evidence in leaning.items() if evidence > lucky),
+        key=lambda cue: (-leaning[cue], cue.endswith(" "), -len(cue), cue),
+    )
+    shares, beliefs = {}, Counter()
+    for cue in ranked:
+        n_bad, n_good = offending[cue], clean[cue]
+        stems = [cue[:length] for length in STEM_LENGTHS if length < len(cue)]
+        known = max((shares.get(stem, by_chance) for stem in stems), default=by_chance)
+        if (margin := _evidence(n_bad, n_good, known) - lucky) > 0:
+            shares[cue] = n_bad / (n_bad + n_good)
+            beliefs[" " + cue] = SUREST_CUE * shares[cue] ** 2 / (1 + np.exp(1 - margin))
+            # A shorter stem must earn its place with the words that are left to it.
+            for stem in takewhile(lambda stem: stem not in shares, reversed(stems)):
+                offending[stem] -= n_bad
+                clean[stem] -= n_good
     return dict(beliefs.most_common(MAX_CUES))
+
+
+def _evidence(n_bad: int, n_good: int, expected: float) -> float:
+    """The log-likelihood ratio for a share of offending uses above the ``expected`` one."""
+    if n_bad <= 0 or (share := n_bad / (n_bad + n_good)) <= expected:
+        return 0.0
+    spared = n_good * np.log((1 - share) / (1 - expected)) if n_good else 0.0
+    return n_bad * np.log(share / expected) + spared

@@ -34,9 +34,8 @@ def test_sentences_end_at_stops_but_not_within_numbers():
 def test_offending_sentences_are_located_and_combine_by_noisy_or(spark, model):
     text = f"{prose(500, 50)}. What a GRELK, é! {prose(501, 50)}.\nSuch a vrask"
     (row,) = score_toxicity(documents(spark, [text]), model).collect()
-    assert [
-        text[start:end] for start, end, _ in row.sentences
-    ] == ["What a GRELK, é!", "Such a vrask"]
+    blamed = [text[start:end] for start, end, _ in row.sentences]
+    assert blamed == ["What a GRELK, é!", "Such a vrask"]
     assert row.score == pytest.approx(
         1 - math.prod(1 - one.score for one in row.sentences), abs=1e-4
     )
@@ -57,6 +56,24 @@ def test_a_family_of_toxic_copies_does_not_taint_its_other_words():
     assert model.score(prose(1, 200))[0] < 0.3 < 0.7 < model.score("grelk")[0]
 
 
+def test_a_cue_covers_longer_forms_but_not_words_that_only_begin_alike(model):
+    assert model.score("grelks")[0] > 0.7
+    assert model.score("great snow, plotted vraisemblance")[0] == 0
+
+
+def test_ambiguous_words_count_in_company_but_not_scattered_or_repeated():
+    def text(seed, words, gap):
+        return " ".join(f"{prose(10 * seed + at, gap)} {word}." for at, word in enumerate(words))
+
+    forms = [f"blorp{ending}" for ending in "aeiou"]
+    toxic = [text(n, forms, 10) for n in range(40)]
+    clean = [text(n, forms if n % 8 == 0 else ["fine"], 300) for n in range(100, 300)]
+    model = fit_sentence_model(toxic + clean, [True] * len(toxic) + [False] * len(clean))
+    assert model.score(text(500, forms, 10))[0] > 0.7
+    assert model.score(text(500, forms, 300))[0] < 0.5
+    assert model.score(text(500, forms[:1] * 5, 10))[0] < 0.5
+
+
 def test_the_training_sample_is_bounded(spark, monkeypatch):
     monkeypatch.setattr("starcast.llm.toxicity.fit_sentence_model", lambda texts, _: texts)
     docs = documents(spark, [f"text {n:05}" for n in range(100)])
