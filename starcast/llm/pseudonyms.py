@@ -54,8 +54,8 @@ def pseudonymise(
     """The columns ``keep``, the ``text`` with pseudonyms, and their ``spans`` in that new text.
 
     With ``undo``, the same key brings the original values back. Whatever fails validation, such as
-    the 30th of February, stays as it is. Null and empty texts stay so, with no spans; long texts
-    are treated whole, and repeated rows alike.
+    the 30th of February or a card number with a wrong check digit, stays as it is. Null and empty
+    texts stay so, with no spans; long texts are treated whole, and repeated rows alike.
     """
     cipher = Feistel(key, undo)
 
@@ -105,11 +105,13 @@ def _luhn_remainder(digits: Sequence[str]) -> int:
     return sum(value // 10 + value % 10 for value in weighted) % 10
 
 
-def _card(value: str, cipher: Feistel) -> str:
-    """Keeps the Luhn remainder: valid cards stay valid, and mistyped ones are hidden as well."""
+def _card(value: str, cipher: Feistel) -> str | None:
+    """The check digit tells a card from an order or serial number, and is computed anew."""
     digits = re.findall("[0-9]", value)
+    if _luhn_remainder(digits):
+        return None
     body = cipher.permute_symbols(digits[:-1], [DIGITS] * (len(digits) - 1), "card")
-    check = (_luhn_remainder(digits) - _luhn_remainder([*body, "0"])) % 10
+    check = -_luhn_remainder([*body, "0"]) % 10
     return _refill(value, "[0-9]", [*body, str(check)])
 
 
