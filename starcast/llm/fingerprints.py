@@ -133,9 +133,8 @@ def _entropies(data: np.ndarray) -> np.ndarray:
 def _digest(text: bytes, ranks: np.ndarray) -> str:
     if not text:
         return ""
-    features = dict.fromkeys(
-        text[at : at + WINDOW_BYTES] for at in _feature_starts(ranks)
-    ) or [text]
+    windows = (text[at : at + WINDOW_BYTES] for at in _feature_starts(ranks))
+    features = dict.fromkeys(windows) or [text]
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, features), np.uint64).view(np.int64)
     filter_of = np.arange(len(hashes))[:, None] // FEATURES_PER_FILTER
     filters = np.zeros((filter_of[-1, 0] + 1, FILTER_BITS), bool)

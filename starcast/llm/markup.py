@@ -218,8 +218,8 @@ def _without_menus(tokens: list[Token]) -> list[Token]:
         return tokens
     menus -= {token.block for token in tokens if not token.linked and re.search(r"\w", token.text)}
     return [
-        Token(
-            "furniture", token.level, token.block
-        ) if token.n_words and token.block in menus else token
+        Token("furniture", token.level, token.block)
+        if token.n_words and token.block in menus
+        else token
         for token in tokens
     ]

@@ -116,9 +116,7 @@ def mix_sources(
     """
     rows = docs.select(
         F.struct(*keep).alias("carried"),
-        F.coalesce(
-            F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")
-        ).alias("source_key"),
+        F.expr("coalesce('=' || string(source), '') AS source_key"),
         F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("n_tokens"),
         F.xxhash64(F.lit(settings.seed), "doc_id", whole_text()).alias("draw"),
         whole_text().rlike(WORD).alias("has_words"),

@@ -64,9 +64,8 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
 
     def pairs() -> DataFrame:
         texts, sets = _texts_and_sets(docs, settings)
-        links = metric_join(
-            _regions(sets), settings.percent, True, settings.region_bytes
-        ).distinct()
+        regions = _regions(sets)
+        links = metric_join(regions, settings.percent, True, settings.region_bytes).distinct()
         for end in "ab":
             links = lookup(links, texts.selectExpr(f"node AS {end}", f"doc_id AS {end}_id"), end)
         return links.selectExpr(

@@ -85,11 +85,8 @@ def shingle_sets(texts: DataFrame, n_bytes: int, n_words: int, percent: int) ->
         rows = ((node, *_described(*one, percent)) for node, one in zip(nodes, graded))
         return pa.table(to_batch(rows, sets_schema))
 
-    blocks = texts.select(
-        F.pmod(
-            F.xxhash64("node"), F.lit(n_blocks)
-        ).alias("block"), "node", F.col("text").cast("binary")
-    ).groupBy("block")
+    block_number = F.pmod(F.xxhash64("node"), F.lit(n_blocks)).alias("block")
+    blocks = texts.select(block_number, "node", F.col("text").cast("binary")).groupBy("block")
     answers = blocks.applyInArrow(count, COUNTS).groupBy("range").applyInArrow(grade, GRADES)
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(select, SETS)
 

@@ -70,8 +70,7 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, min_sentence: float =
     def judge(text: str) -> tuple:
         score, starts, ends, scores = model.score(text)
         blamed = np.flatnonzero(scores >= min_sentence)
-        return score, len(starts), list(
-            zip(*(part[blamed].tolist() for part in (starts, ends, scores)))
-        )
+        sentences = zip(*(part[blamed].tolist() for part in (starts, ends, scores)))
+        return score, len(starts), list(sentences)
 
     return map_texts(docs, [whole_text()], lambda texts: map(judge, texts), RESULT)
