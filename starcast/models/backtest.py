@@ -32,9 +32,8 @@ def predict_year(
     prediction = F.lit(None).cast("double")
     if n_rows:
         rows = with_vectors(past, scaler, features).withColumnRenamed("stars", "label")
-        prediction = train_forest(
-            pack_blocks(rows, n_rows, mean), settings
-        ).predict(F.col("vector"))
+        forest = train_forest(pack_blocks(rows, n_rows, mean), settings)
+        prediction = forest.predict(F.col("vector"))
     tested = with_vectors(examples.where(f"year(review_day) = {year}"), scaler, features)
     return tested.select(*OCCASION, "stars", prediction.alias("prediction"))
 
