@@ -28,7 +28,7 @@ Kind = tuple[str, str, str]
 TokenCounts = Mapping[Kind, tuple[int, int]]
 
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
-# A mark is believed only if it covers this share of the words; otherwise it is on a teaser.
+# A mark without a title must cover this share of the words; otherwise it is on a teaser.
 MIN_MARKED_SHARE = 0.2
 # What is assumed of a kind before counting weighs as much as this many tokens.
 PRIOR_TOKENS = 20
@@ -98,6 +98,25 @@ def best_run(scores: Iterable[float]) -> tuple[int, int]:
 
 
 def _kinds(tokens: list[Token]) -> list[Kind]:
+    """Each token's kind. Beside an article with a title, others are comments or teasers."""
+    written = [token for token in tokens if token.n_words and token.article is not None]
+    bodies = {token.article for token in written if token.name != "h1"}
+    titles = {token.article for token in written if token.name == "h1" and not token.linked}
+    titled = bodies & titles
+    others = bodies - titled if titled else ()
+    zones = [OUTSIDE] * ARTICLE_LEVEL + [INSIDE] if titled else _zones_by_size(tokens)
+    return [
+        (
+            OUTSIDE if article in others else zones[level],
+            name,
+            "tag" if not n_words else "link" if linked else "words",
+        )
+        for name, level, _, _, n_words, linked, article in tokens
+    ]
+
+
+def _zones_by_size(tokens: list[Token]) -> list[str]:
+    """The zone of each level, going by the surest mark that covers enough words."""
     levels = range(ARTICLE_LEVEL + 1)
     by_level = [0 for _ in levels]
     for token in tokens:
@@ -105,11 +124,7 @@ def _kinds(tokens: list[Token]) -> list[Kind]:
             by_level[token.level] += token.n_words
     enough = max(1, MIN_MARKED_SHARE * sum(by_level))
     marked = max((level for level in levels if sum(by_level[level:]) >= enough), default=0)
-    zones = [UNMARKED if not marked else OUTSIDE if level < marked else INSIDE for level in levels]
-    return [
-        (zones[level], name, "tag" if not n_words else "link" if linked else "words")
-        for name, level, _, _, n_words, linked in tokens
-    ]
+    return [UNMARKED if not marked else OUTSIDE if level < marked else INSIDE for level in levels]
 
 
 def _assumed_share(zone: str, name: str, sort: str) -> float:

@@ -21,7 +21,8 @@ INLINE_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # The blocks that prose is written in, and the elements that a sibling closes.
-PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+SUBHEADING_TAGS = frozenset("h2 h3 h4 h5 h6".split())
+PROSE_TAGS = SUBHEADING_TAGS | {"blockquote", "h1", "p", "pre"}
 SELF_ENDING_TAGS = frozenset("dd dt li td th".split())
 
 # The elements, and the words in classes, ids and roles, that mark what surrounds an article.
@@ -38,13 +39,19 @@ FURNITURE_WORDS = frozenset(
     subscribe toolbar topbar widget""".split()
 )
 # Furniture of these kinds may turn out to wrap the whole page, up to so many deep.
-WRAPPING_TAGS, MAX_WRAPPERS = frozenset({"div", "form", "section", "table"}), 3
+WRAPPING_TAGS, MAX_WRAPPERS = frozenset("article div form header section table".split()), 3
 # The names by which a page marks its main part (1) and the article in that (2). An article element
 # is surer still.
-ARTICLE_LEVEL = 3
+MAIN_LEVEL, ARTICLE_LEVEL = 1, 3
 MAIN_LEVELS = {"main": 1, "content": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
 # Class names that start like this describe the page, not the element.
 STATE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
+# The headings under which readers comment, and the start of a legal notice.
+COMMENTS_HEADING = re.compile(
+    r"(?:[0-9]+ |reader )?(?:comments?|replies)(?: \([0-9]+\))?:?|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+LEGAL_NOTICE = re.compile(r"\s*+(?:©|copyright (?:©|\(c\)|[0-9]{4}))", re.IGNORECASE)
 
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 MARKUP = re.compile(
@@ -68,6 +75,7 @@ class Token(NamedTuple):
         name: the tag's name, or for text that of the block around it.
         level: the greatest level of a marked element that the token lies in.
         block: the number of the block of text.
+        article: which ``article`` element the token lies in most closely, if any.
     """
 
     name: str
@@ -76,6 +84,7 @@ class Token(NamedTuple):
     text: str = ""
     n_words: int = 0
     linked: bool = False
+    article: int | None = None
 
 
 class _Tag(NamedTuple):
@@ -87,21 +96,31 @@ class _Tag(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element, what it inherits, and the place among the open ones of its nearest block."""
+    """An open element and what it inherits.
+
+    Attributes:
+        block_place: the place of its nearest block among the open elements.
+        start: the number of its first token.
+        article: the ``start`` of its nearest ``article`` element.
+    """
 
     name: str
     furniture: bool
     level: int
     linked: bool
     block_place: int
+    start: int = 0
+    article: int | None = None
 
 
 def _read_tag(source: str) -> _Tag:
     (name, _), *pairs = ((key.lower(), "".join(value)) for key, *value in ATTRIBUTE.findall(source))
     attributes = dict(pairs)
-    labels = " ".join(
-        attributes.get(key, "") for key in ("class", "id", "role", "itemprop")
-    ).split()
+    if name in SUBHEADING_TAGS:
+        # Its id only repeats its words, for links to point at.
+        attributes.pop("id", None)
+    naming = (attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
+    labels = " ".join(naming).split()
     own = (label for label in labels if not label.startswith(STATE_PREFIXES))
     words = {part.lower() for label in own for part in NAME_PART.findall(label)}
     if name in ("html", "body", "main"):
@@ -136,7 +155,7 @@ class PageReader:
             if (wrapper := walk.wrapper()) is None:
                 break
             wrappers.add(wrapper)
-        return _without_menus(walk.tokens)
+        return _with_titled_part(_without_menus(walk.tokens), walk.titled_part)
 
 
 class _Walk:
@@ -147,6 +166,8 @@ class _Walk:
         self.stack, self.n_open, self.block = [_Element("body", False, 0, False, 0)], Counter(), 0
         # By the place of the tag that began it: how much text furniture hides, and which tags.
         self.hiding, self.hidden_chars, self.hidden_tags = None, Counter(), set()
+        # Where the element around the first title starts and, once it is closed, its tokens.
+        self.titled_start, self.titled_part = None, slice(0)
 
     def take(self, tag: _Tag, place: int, is_wrapper: bool) -> None:
         """Open or close an element."""
@@ -154,27 +175,46 @@ class _Walk:
         element = self._close(name) if tag.closing else self._open(tag, place, is_wrapper)
         self.block += name in BLOCK_TAGS
         if element.furniture:
-            self.hidden_tags.add((self.hiding, name))
+            is_article = tag.level > MAIN_LEVEL and not (tag.furniture or tag.closing)
+            self.hidden_tags.add((self.hiding, "marked" if is_article else name))
         else:
             known = name if name in BLOCK_TAGS or name in INLINE_TAGS else "other"
-            self.tokens.append(Token(known, element.level, self.block, " " if name == "br" else ""))
+            text, article = " " if name == "br" else "", element.article
+            self.tokens.append(Token(known, element.level, self.block, text, article=article))
 
     def write(self, text: str) -> None:
         """Add the text between two tags."""
-        _, furniture, level, linked, block_place = self.stack[-1]
+        _, furniture, level, linked, block_place, _, article = self.stack[-1]
+        name = self.stack[block_place].name
         if furniture:
             self.hidden_chars[self.hiding] += len(text.strip())
+        elif name in SUBHEADING_TAGS and not linked and COMMENTS_HEADING.fullmatch(text.strip()):
+            self._hide_rest(block_place - 1)
         elif text:
-            name, text = self.stack[block_place].name, html.unescape(text)
-            self.tokens.append(Token(name, level, self.block, text, len(text.split()), linked))
+            text = html.unescape(text)
+            n_words = len(text.split())
+            self.tokens.append(Token(name, level, self.block, text, n_words, linked, article))
 
     def wrapper(self) -> int | None:
-        """The place of seeming furniture that holds a title, paragraphs and most of the text."""
-        for place, n_chars in self.hidden_chars.items():
-            if place is not None and {(place, "h1"), (place, "p")} <= self.hidden_tags:
-                if n_chars > sum(len(token.text.strip()) for token in self.tokens):
-                    return place
-        return None
+        """The place of seeming furniture that holds paragraphs and most of the text.
+
+        It must also hold the title or, if no prose is left outside it, a marked article.
+        """
+        places = [place for place, name in self.hidden_tags if name == "p" and place is not None]
+        if not places:
+            return None
+        shown = [token for token in self.tokens if token.n_words and not token.linked]
+        signs = ["h1"] if any(token.name in PROSE_TAGS for token in shown) else ["h1", "marked"]
+        n_shown = sum(len(token.text.strip()) for token in shown)
+        large = (place for place in places if self.hidden_chars[place] > n_shown)
+        wrappers = (place for place in large for sign in signs if (place, sign) in self.hidden_tags)
+        return min(wrappers, default=None)
+
+    def _hide_rest(self, depth: int) -> None:
+        """Turn what remains of the open element at ``depth`` into furniture."""
+        self.stack[depth:] = [element._replace(furniture=True) for element in self.stack[depth:]]
+        self.tokens.append(Token("furniture", self.stack[depth].level, self.block))
+        self.hiding = None
 
     def _open(self, tag: _Tag, place: int, is_wrapper: bool) -> _Element:
         name, is_block = tag.name, tag.name in BLOCK_TAGS
@@ -184,7 +224,11 @@ class _Walk:
         parent = self.stack[-1]
         # The header of an article holds its title, and a title in the main part belongs to it.
         is_title = (name == "header" and parent.level > 1) or (name == "h1" and parent.level > 0)
-        furniture = tag.furniture and not (is_wrapper or is_title)
+        # In a listing, classes such as "comment" only choose colours.
+        is_code = name == "span" and self.n_open["pre"] + self.n_open["code"] > 0
+        furniture = tag.furniture and not (is_wrapper or is_title or is_code)
+        if name == "h1" and self.titled_start is None and not (furniture or parent.furniture):
+            self.titled_start = parent.start
         level = ARTICLE_LEVEL if is_title else max(tag.level, parent.level)
         element = _Element(
             name,
@@ -192,6 +236,8 @@ class _Walk:
             parent.level if furniture else level,
             parent.linked or name == "a",
             len(self.stack) if is_block else parent.block_place,
+            len(self.tokens),
+            len(self.tokens) if name == "article" else parent.article,
         )
         if furniture and not parent.furniture:
             self.tokens.append(Token("furniture", parent.level, self.block))
@@ -206,17 +252,37 @@ class _Walk:
         while self.n_open[name]:
             element = self.stack.pop()
             self.n_open[element.name] -= 1
+            if element.start and element.start == self.titled_start:
+                self.titled_part = slice(element.start, len(self.tokens))
             if element.name == name:
                 return element
         return self.stack[-1]
 
 
+def _with_titled_part(tokens: list[Token], part: slice) -> list[Token]:
+    """Where nothing is marked, the element that holds the title and most words is the main part.
+
+    That says nothing if it is the whole page.
+    """
+    if not part.stop or any(token.level for token in tokens):
+        return tokens
+    before, inside, after = tokens[: part.start], tokens[part], tokens[part.stop :]
+    n_outside = sum(token.n_words or token.name == "furniture" for token in before + after)
+    if not 0 < n_outside < sum(token.n_words for token in inside):
+        return tokens
+    return before + [token._replace(level=MAIN_LEVEL) for token in inside] + after
+
+
 def _without_menus(tokens: list[Token]) -> list[Token]:
-    """Turn the words of blocks that are nothing but links, outside prose, into furniture."""
-    menus = {token.block for token in tokens if token.linked and token.name not in PROSE_TAGS}
+    """Make furniture of blocks of mere links outside prose, and of legal notices outside marks."""
+    written = [token for token in tokens if token.n_words]
+    menus = {token.block for token in written if token.linked and token.name not in PROSE_TAGS}
+    plain = (token for token in written if token.block in menus and not token.linked)
+    menus -= {token.block for token in plain if re.search(r"\w", token.text)}
+    unmarked = (token for token in written if not token.level)
+    menus |= {token.block for token in unmarked if LEGAL_NOTICE.match(token.text)}
     if not menus:
         return tokens
-    menus -= {token.block for token in tokens if not token.linked and re.search(r"\w", token.text)}
     return [
         Token("furniture", token.level, token.block)
         if token.n_words and token.block in menus

@@ -32,6 +32,13 @@ FRAMES = [
     "<form><div class='content-sidebar-wrap'><div class='post'>{article}</div>"
     "<div class='sidebar'>{aside}</div></div></form>",
     "<table><tr><td>{links}<td>{article}<td class='sidebar'>{aside}</table><p hidden>{aside}",
+    "<main><article>{article}</article><article><p>{aside}</p></article></main>",
+    "<article>{article}<article><b>Ann</b><p>{aside}</p></article></article>",
+    "<div class='post'>{article}<h3>2 Comments</h3><p>{aside}</p></div>",
+    "<div><p>" + "{aside} " * 20 + "</p></div><article>{article}</article>",
+    "<article class='post comments-open'>{article}</article>",
+    "<header><nav>{links}</nav><article>{article}</article>",
+    "<table><tr><td>{article}<tr><td>&copy; Site, all rights reserved</table>",
 ]
 
 
@@ -56,6 +63,15 @@ def test_the_article_is_found_in_each_layout(spark, training):
     assert extracted(spark, pages, training) == [TEXT] * len(pages)
 
 
+def test_short_blocks_listings_and_wrapped_articles_are_not_lost(spark):
+    cases = {
+        f"{LINKS}<div><h1>T</h1><div>{FIRST}</div><div>End.</div></div>": f"T\n{FIRST}\nEnd.",
+        f"<form>{LINKS}<article><h2>T</h2><p>{FIRST}</p></article></form>": f"T\n{FIRST}",
+        "<article><h2 id='related-work'>T</h2><pre>x <span class='comment'># y</span>": "T\nx # y",
+    }
+    assert extracted(spark, [*cases]) == [*cases.values()]
+
+
 def test_labelled_pages_teach_the_weights_for_unmarked_ones(spark):
     page = f"<div><p>{FIRST}</p></div><center>{ASIDE}</center>"
     labelled = [f"<article><p>{SECOND}</p></article><center>{ASIDE}</center>"] * 50
