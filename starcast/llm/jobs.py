@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm import (
+    filter_audit,
     main_text,
     mixing,
     near_duplicates,
@@ -17,14 +18,18 @@ from starcast.llm import (
     quality,
     repeats,
     secret_scan,
+    token_counts,
     toxicity,
 )
-from starcast.llm.texts import read_corpus
+from starcast.llm.prefix_counts import ByteVocabulary
+from starcast.llm.texts import WORD, read_corpus, whole_text
 
 PSEUDONYM_KEY_SETTING = "spark.starcast.pseudonym.secret"
 TRIAL_KEY = "starcast trial key"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+BYTE_VOCABULARY_FILE = "byte_bpe_50k.json"
 TOXIC_FROM = 0.7
+TOKEN_LIMIT = 512
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
@@ -43,6 +48,12 @@ def piece_model(tokenizers: str | None = None) -> pieces.PieceModel:
     return pieces.PieceModel.load(os.path.join(folder, PIECE_MODEL_FILE))
 
 
+def byte_vocabulary(tokenizers: str | None = None) -> ByteVocabulary:
+    """The byte-level vocabulary in the folder ``tokenizers``, by default that of TOKENIZER_DIR."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return ByteVocabulary.load(os.path.join(folder, BYTE_VOCABULARY_FILE))
+
+
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many secrets of each kind it holds and where, without repeating them."""
 
@@ -130,6 +141,40 @@ def temperature_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(read_corpus(spark, folder))
 
 
+def token_count_report(
+    spark: SparkSession, folder: str, limit: int = TOKEN_LIMIT, tokenizers: str | None = None
+) -> DataFrame:
+    """Per document: its tokens, whether they exceed ``limit``, and how much of its text fits."""
+    keep = ["doc_id", F.octet_length(whole_text()).cast("long").alias("n_bytes")]
+    docs, n_tokens = read_corpus(spark, folder), token_counts.total_tokens()
+    return token_counts.prefix_tables(docs, byte_vocabulary(tokenizers), keep).select(
+        "doc_id",
+        "n_bytes",
+        n_tokens.alias("n_tokens"),
+        (n_tokens > limit).alias("over_limit"),
+        token_counts.fitting_chars(limit).alias("fitting_chars"),
+    )
+
+
+def usual_filters() -> filter_audit.Filters:
+    """Texts that are short (A), repetitive (B), full of capitals (C), marked up (D) or copied (E)."""
+    text = whole_text()
+    words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    return {
+        "A": F.size(words) < 200,
+        "B": F.size(F.array_distinct(words)) < F.size(words) / 2,
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 3.0 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+        "E": filter_audit.EXACT_COPY,
+    }
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what each of the usual filters removes at each step of each order of them."""
+    docs, labels = (read_corpus(spark, folder, name) for name in ("documents", "labels"))
+    return filter_audit.audit_filters(docs, labels, usual_filters(), F.col("lang"))
+
+
 def _listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections.abc import Iterable
@@ -14,7 +15,9 @@ from starcast.session import small_frame
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo zu ré ñu".split()
 # Names that the operators use for columns of their own.
-CLASHING = "key row carried node size spans kept score words epoch data ids votes _route".split()
+CLASHING = """key row carried node size spans kept score words epoch data ids votes _route word part
+    first good toxic leaf proof root copy slice position prefix_tokens next place range""".split()
+LABELS = "doc_id bigint, quality int, toxic int"
 
 
 def prose(seed: int, n_words: int) -> str:
@@ -66,5 +69,16 @@ def with_clashes(spark: SparkSession, rows: list[tuple], schema: str = SCHEMA) -
     return small_frame(spark, rows, schema).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
 
 
+def write_corpus(spark: SparkSession, folder, rows: list[tuple], labels: Iterable = ()) -> str:
+    """Write the tables of documents, with clashing columns, and of labels. Returns their folder."""
+    with_clashes(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    small_frame(spark, labels, LABELS).write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
+def sha256(data: str | bytes) -> str:
+    return hashlib.sha256(data.encode() if isinstance(data, str) else data).hexdigest()
+
+
 def in_any_order(rows: Iterable) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
