@@ -1,11 +1,13 @@
 """Extracting a page's article as its maximum-scoring run of tokens (Pasternack and Roth, 2009).
 
-Every word scores the probability that words of its kind are content, and every tag the logarithm
-of the same, so words gain and tags cost. One linear scan finds the run with the greatest sum.
+Every word scores by the probability that words of its kind are content, and every tag the logarithm
+of the same. So words gain and tags cost, and one linear scan finds the run with the greatest sum.
+Doubtful words gain nothing: they stay within an article, but do not lengthen it.
 
 The probabilities are counted on labelled pages: those whose own markup says where the article is.
 A token's kind includes on which side of such a mark it lies, and each labelled page is also counted
-as if it had none, which gives the weights for pages that really have none.
+as if it had none, which gives the weights for pages that really have none. The words of classes and
+ids are counted too, so the names of furniture are learned in any language.
 """
 
 from __future__ import annotations
@@ -13,46 +15,88 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import groupby
+from functools import partial
+from itertools import batched, groupby
 from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.markup import ARTICLE_LEVEL, INLINE_TAGS, PROSE_TAGS, PageReader, Token
-from starcast.llm.texts import Memo, map_rows, map_texts, whole_text
+from starcast.llm.markup import INLINE_TAGS, PROSE_TAGS, REMEMBERED_TAGS, PageReader
+from starcast.llm.page_layout import COMMENTS, LEGAL, ONLY_LINKS, SUSPECT, Layout, Token
+from starcast.llm.page_roles import ARTICLE_LEVEL, POST_LEVEL, role_of
+from starcast.llm.texts import BATCH_ROWS, Memo, map_rows, map_texts, whole_text
+from starcast.storage import materialize_and_measure
 
-# A token's zone, its name, and whether it is a tag, words or linked words.
-Kind = tuple[str, str, str]
-# For each kind, the number of tags or words that were content, and of all.
-TokenCounts = Mapping[Kind, tuple[int, int]]
+# A token's zone, its name, whether it is a tag, words or linked words, and its hint.
+Kind = tuple[str, str, str, str]
 
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
+ARTICLE, MAIN, OUTSIDE, UNMARKED = "article", "main", "outside", "unmarked"
 # A mark without a title must cover this share of the words; otherwise it is on a teaser.
 MIN_MARKED_SHARE = 0.2
-# What is assumed of a kind before counting weighs as much as this many tokens.
-PRIOR_TOKENS = 20
-MIN_PROBABILITY, MAX_PROBABILITY = 0.002, 0.999
+# The share of content that is assumed of hinted words in an article, a main part and no marked one.
+HINTED_SHARES = {
+    SUSPECT: {ARTICLE: 0.9, MAIN: 0.75, UNMARKED: 0.5},
+    ONLY_LINKS: {ARTICLE: 0.9, MAIN: 0.1, UNMARKED: 0.05},
+    LEGAL: {ARTICLE: 0.6, MAIN: 0.1, UNMARKED: 0.05},
+    COMMENTS: {ARTICLE: 0.05, MAIN: 0.05, UNMARKED: 0.05},
+}
+# What is assumed before counting weighs as much as so many tokens of a kind, or pages with a name.
+PRIOR_TOKENS, PRIOR_PAGES = 20, 2
+MIN_PROBABILITY, MAX_PROBABILITY = 0.002, 0.97
+# Words that are content with no more than this probability gain nothing. It is well below a half,
+# because losing part of an article is worse than keeping a stray line.
+DOUBTFUL = 0.15
+# A word of a class or id gets a weight if it makes up this share of all, which bounds their number.
+MIN_NAME_SHARE = 1e-5
+
+
+class TokenCounts(NamedTuple):
+    """How much was content and how much there was: tokens by kind, and pages by word of a name."""
+
+    kinds: Mapping[Kind, tuple[float, float]]
+    names: Mapping[str, tuple[float, float]]
+
+    def log_odds(self, kind: Kind) -> float:
+        """Of a token of this kind being content."""
+        n_content, n = self.kinds.get(kind, (0, 0))
+        share = (n_content + PRIOR_TOKENS * _assumed_share(*kind)) / (n + PRIOR_TOKENS)
+        share = min(max(share, MIN_PROBABILITY), MAX_PROBABILITY)
+        return math.log(share / (1 - share))
+
+    def doubt(self, words: Iterable[str]) -> float:
+        """By how much the most telling word of an element's names lowers those of its text."""
+        counts = (self.names[word] for word in words if word in self.names)
+        prior = PRIOR_PAGES / 2
+        odds = ((n - n_content + prior) / (n_content + prior) for n_content, n in counts)
+        return math.log(max(1.0, max(odds, default=1.0)))
 
 
 def count_tokens(pages: DataFrame) -> TokenCounts:
-    """Count all tokens of all labelled pages. The number of kinds is fixed, at under a thousand."""
+    """Count all tokens and names of all labelled pages. The number of kinds is fixed."""
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        reader, totals = PageReader(), Counter()
-        for (page,) in rows:
-            tokens = reader.read(page)
-            for token, kind in zip(tokens, _kinds(tokens)):
-                totals[kind] += token.n_words or not token.text
-        for (zone, *rest), n in totals.items():
-            if zone != UNMARKED:
-                yield zone, *rest, n * (zone == INSIDE), int(n)
-                yield UNMARKED, *rest, n * (zone == INSIDE), int(n)
-
-    schema = "zone string, name string, sort string, n_content bigint, n bigint"
-    partial = map_rows(pages.select(whole_text("html")), count, schema)
-    totals = partial.groupBy("zone", "name", "sort").agg(F.sum("n_content"), F.sum("n"))
-    return {tuple(row[:3]): tuple(row[3:]) for row in totals.collect()}
+        layouts = _layouts(page for (page,) in rows)
+        for tallies in batched(map(_tally, layouts), BATCH_ROWS):
+            content, totals = Counter(), Counter()
+            for own_content, own_totals in tallies:
+                content.update(own_content)
+                totals.update(own_totals)
+            yield from ((list(key), content[key], n) for key, n in totals.items())
+
+    schema = "key array<string>, n_content double, n double"
+    sums, figures = materialize_and_measure(
+        map_rows(pages.select(whole_text("html")), count, schema)
+        .groupBy("key")
+        .agg(F.expr("sum(n_content) AS n_content"), F.expr("sum(n) AS n")),
+        n_named="coalesce(sum(if(size(key) = 1, n, 0)), 0)",
+    )
+    found = sums.where(f"size(key) > 1 OR n >= {MIN_NAME_SHARE * figures['n_named']}D").collect()
+    return TokenCounts(
+        {tuple(key): tuple(counts) for key, *counts in found if len(key) > 1},
+        {key[0]: tuple(counts) for key, *counts in found if len(key) == 1},
+    )
 
 
 def extract_main_text(
@@ -60,27 +104,21 @@ def extract_main_text(
 ) -> DataFrame:
     """The columns ``keep`` and the main ``text`` of each page's ``html``, one line per block.
 
-    Menus, adverts and the like are left out even within the best run. A null or empty page, or one
-    without words, gives an empty text. Long pages are read whole and repeated rows alike. Of runs
-    with equal sums the first is taken. Empty ``counts`` leave only the built-in assumptions.
+    Blocks are taken whole, and unmistakable furniture is left out even within the best run. A null
+    or empty page, or one without words, gives an empty text, and an empty table no rows. Long pages
+    are read whole and repeated rows alike. Of runs with equal sums the first is taken. Empty
+    ``counts`` leave only the built-in assumptions.
     """
 
-    def weigh(kind: Kind) -> float:
-        n_content, n = counts.get(kind, (0, 0))
-        share = (n_content + PRIOR_TOKENS * _assumed_share(*kind)) / (n + PRIOR_TOKENS)
-        share = min(max(share, MIN_PROBABILITY), MAX_PROBABILITY)
-        return math.log(share) if kind[2] == "tag" else share
-
     def extract(htmls: list[str]) -> Iterator[tuple]:
-        reader, weights = PageReader(), Memo(weigh, 1 << 16)
-        for tokens in map(reader.read, htmls):
-            amounts = (token.n_words or not token.text for token in tokens)
-            first, stop = best_run(weights[kind] * n for kind, n in zip(_kinds(tokens), amounts))
-            blocks = groupby(tokens[first:stop], attrgetter("block"))
-            lines = (
-                " ".join("".join(token.text for token in block).split()) for _, block in blocks
-            )
-            yield ("\n".join(filter(None, lines)),)
+        log_odds = Memo(counts.log_odds, 1 << 16)
+        for layout in _layouts(htmls):
+            tokens, doubts = layout.tokens, _doubts(layout, counts)
+            odds = map(log_odds.__getitem__, _kinds(layout))
+            lines = _lines_of(tokens, *best_run(map(partial(_score, doubts), tokens, odds)))
+            blocks = groupby((token for token in tokens if token.line in lines), attrgetter("line"))
+            texts = (" ".join("".join(token.text for token in own).split()) for _, own in blocks)
+            yield ("\n".join(filter(None, texts)),)
 
     return map_texts(pages, [whole_text("html")], extract, "text string", keep)
 
@@ -97,41 +135,100 @@ def best_run(scores: Iterable[float]) -> tuple[int, int]:
     return span
 
 
-def _kinds(tokens: list[Token]) -> list[Kind]:
+def _lines_of(tokens: Sequence[Token], first: int, stop: int) -> range:
+    """The lines that a run touches, and a title that only tags part from it."""
+    if not stop:
+        return range(0)
+    before = next((token for token in reversed(tokens[:first]) if token.n_words), None)
+    is_title = before and before.name == "h1" and not before.linked and tokens[first].name != "h1"
+    return range((before if is_title else tokens[first]).line, tokens[stop - 1].line + 1)
+
+
+def _layouts(htmls: Iterable[str]) -> Iterator[Layout]:
+    reader, roles = PageReader(), Memo(role_of, REMEMBERED_TAGS)
+    return (Layout(reader.read(page), roles) for page in htmls)
+
+
+def _score(doubts: Sequence[float], token: Token, log_odds: float) -> float:
+    if not token.text:
+        return -math.log1p(math.exp(-log_odds))
+    probability = 1 / (1 + math.exp(doubts[token.element] - log_odds))
+    return token.n_words * max(0.0, (probability - DOUBTFUL) / (1 - DOUBTFUL))
+
+
+def _doubts(layout: Layout, counts: TokenCounts) -> list[float]:
+    """For each element, the greatest doubt that its own name or one around it raises."""
+    doubts = [0.0] * len(layout.elements)
+    for number, (element, role) in enumerate(zip(layout.elements, layout.roles)):
+        if not layout.central[number]:
+            own = counts.doubt(role.words) if role.words else 0.0
+            doubts[number] = max(doubts[element.parent], own)
+    return doubts
+
+
+def _tally(layout: Layout) -> tuple[Counter, Counter]:
+    """What is content and what there is in one page, by kind and by the word of a name."""
+    content, totals, leaning = Counter(), Counter(), Counter()
+    for token, kind in zip(layout.tokens, _kinds(layout)):
+        if kind[0] == UNMARKED:
+            break
+        n, is_content = token.n_words or int(not token.text), _assumed_share(*kind) > 0.5
+        for key in (kind, (UNMARKED, *kind[1:])):
+            content[key] += n * is_content
+            totals[key] += n
+        leaning[token.element] += token.n_words if is_content else -token.n_words
+    by_word = Counter()
+    for number in range(len(layout.elements) - 1, 0, -1):
+        if leaning.get(number):
+            leaning[layout.elements[number].parent] += leaning[number]
+            for word in layout.roles[number].words:
+                by_word[word] += leaning[number]
+    for word, balance in by_word.items():
+        content[word,], totals[word,] = int(balance >= 0), 1
+    return content, totals
+
+
+def _kinds(layout: Layout) -> list[Kind]:
     """Each token's kind. Beside an article with a title, others are comments or teasers."""
-    written = [token for token in tokens if token.n_words and token.article is not None]
-    bodies = {token.article for token in written if token.name != "h1"}
-    titles = {token.article for token in written if token.name == "h1" and not token.linked}
-    titled = bodies & titles
+    written = [(layout.articles[one.element], one) for one in layout.tokens if one.n_words]
+    bodies = {article for article, one in written if article and one.name != "h1"}
+    titled = bodies & {article for article, one in written if one.name == "h1" and not one.linked}
     others = bodies - titled if titled else ()
-    zones = [OUTSIDE] * ARTICLE_LEVEL + [INSIDE] if titled else _zones_by_size(tokens)
+    by_level = [OUTSIDE] * ARTICLE_LEVEL + [ARTICLE] if titled else _zones_by_size(layout)
+    zones = [
+        OUTSIDE if article in others else by_level[level]
+        for article, level in zip(layout.articles, layout.levels)
+    ]
     return [
-        (
-            OUTSIDE if article in others else zones[level],
-            name,
-            "tag" if not n_words else "link" if linked else "words",
-        )
-        for name, level, _, _, n_words, linked, article in tokens
+        (zones[one.element], one.name, "link" if one.linked else "words", layout.hint(one))
+        if one.n_words
+        else (zones[one.element], one.name, "tag", "")
+        for one in layout.tokens
     ]
 
 
-def _zones_by_size(tokens: list[Token]) -> list[str]:
+def _zones_by_size(layout: Layout) -> list[str]:
     """The zone of each level, going by the surest mark that covers enough words."""
     levels = range(ARTICLE_LEVEL + 1)
     by_level = [0 for _ in levels]
-    for token in tokens:
-        if token.name != "h1":
-            by_level[token.level] += token.n_words
+    for token in layout.tokens:
+        if token.n_words and token.name != "h1" and layout.hint(token) in ("", SUSPECT):
+            by_level[layout.levels[token.element]] += token.n_words
     enough = max(1, MIN_MARKED_SHARE * sum(by_level))
     marked = max((level for level in levels if sum(by_level[level:]) >= enough), default=0)
-    return [UNMARKED if not marked else OUTSIDE if level < marked else INSIDE for level in levels]
+    inside = ARTICLE if marked >= POST_LEVEL else MAIN if marked else UNMARKED
+    return [OUTSIDE if level < marked else inside for level in levels]
 
 
-def _assumed_share(zone: str, name: str, sort: str) -> float:
+def _assumed_share(zone: str, name: str, sort: str, hint: str) -> float:
+    if zone == OUTSIDE:
+        return MIN_PROBABILITY
+    if hint:
+        return HINTED_SHARES[hint][zone]
     if zone != UNMARKED:
-        return 0.97 if zone == INSIDE else MIN_PROBABILITY
+        return MAX_PROBABILITY
     if sort != "tag":
-        return 0.9 if name in PROSE_TAGS else 0.6 if sort == "words" else 0.2
+        return 0.9 if name in PROSE_TAGS else 0.65 if sort == "words" else 0.35
     if name in PROSE_TAGS | INLINE_TAGS | {"li", "ol", "ul", "td", "th", "tr"}:
         return 0.85
     return 0.04

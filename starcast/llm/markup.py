@@ -1,4 +1,4 @@
-"""Reading a web page, however badly formed, as a sequence of tags and runs of words."""
+"""Reading a web page, however badly formed, as a tree of elements and a sequence of pieces."""
 
 from __future__ import annotations
 
@@ -21,38 +21,10 @@ INLINE_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # The blocks that prose is written in, and the elements that a sibling closes.
-SUBHEADING_TAGS = frozenset("h2 h3 h4 h5 h6".split())
-PROSE_TAGS = SUBHEADING_TAGS | {"blockquote", "h1", "p", "pre"}
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADING_TAGS | {"blockquote", "p", "pre"}
 SELF_ENDING_TAGS = frozenset("dd dt li td th".split())
 
-# The elements, and the words in classes, ids and roles, that mark what surrounds an article.
-FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer form header label menu nav object select svg template
-    video""".split()
-)
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle adv advert advertisement advertising adverts alert alertdialog banner
-    breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
-    cookies copyright dialog disclaimer discussion disqus foot footer gdpr masthead menu menubar
-    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-    replies reply respond search share sharing side sidebar signup skip social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
-)
-# Furniture of these kinds may turn out to wrap the whole page, up to so many deep.
-WRAPPING_TAGS, MAX_WRAPPERS = frozenset("article div form header section table".split()), 3
-# The names by which a page marks its main part (1) and the article in that (2). An article element
-# is surer still.
-MAIN_LEVEL, ARTICLE_LEVEL = 1, 3
-MAIN_LEVELS = {"main": 1, "content": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
-# Class names that start like this describe the page, not the element.
-STATE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
-# The headings under which readers comment, and the start of a legal notice.
-COMMENTS_HEADING = re.compile(
-    r"(?:[0-9]+ |reader )?(?:comments?|replies)(?: \([0-9]+\))?:?|leave a (?:comment|reply)",
-    re.IGNORECASE,
-)
-LEGAL_NOTICE = re.compile(r"\s*+(?:©|copyright (?:©|\(c\)|[0-9]{4}))", re.IGNORECASE)
-
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -63,229 +35,124 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Class names that start like this describe the page, not the element.
+STATE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
 # Python refuses to read numbers of thousands of digits, and eight are already no character.
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 REMEMBERED_TAGS, REMEMBERED_CHARS = 10_000, 512
 
+# The words of one class, role or id, in lower case.
+Label = tuple[str, ...]
 
-class Token(NamedTuple):
-    """A tag, a run of text, or one ``furniture`` token for a whole menu, advert or the like.
 
-    Attributes:
-        name: the tag's name, or for text that of the block around it.
-        level: the greatest level of a marked element that the token lies in.
-        block: the number of the block of text.
-        article: which ``article`` element the token lies in most closely, if any.
-    """
+class Tag(NamedTuple):
+    """What a tag says. Its roles count among its ``classes``."""
 
     name: str
-    level: int
-    block: int
-    text: str = ""
-    n_words: int = 0
-    linked: bool = False
-    article: int | None = None
+    closing: bool = False
+    empty: bool = False
+    hidden: bool = False
+    classes: tuple[Label, ...] = ()
+    identity: Label = ()
 
 
-class _Tag(NamedTuple):
-    name: str
-    closing: bool
-    empty: bool
-    furniture: bool
-    level: int
+class Element(NamedTuple):
+    """An element, with the numbers of its ``parent`` and of the nearest ``block``, maybe itself."""
 
+    tag: Tag
+    parent: int
+    block: int
+    linked: bool = False
+    in_listing: bool = False
 
-class _Element(NamedTuple):
-    """An open element and what it inherits.
 
-    Attributes:
-        block_place: the place of its nearest block among the open elements.
-        start: the number of its first token.
-        article: the ``start`` of its nearest ``article`` element.
+class Page(NamedTuple):
+    """The ``elements`` in the order of their start, after one for the page itself.
+
+    Each of the ``pieces`` has its element's number, that of its line of output, and either a tag's
+    name or some text.
     """
 
-    name: str
-    furniture: bool
-    level: int
-    linked: bool
-    block_place: int
-    start: int = 0
-    article: int | None = None
+    elements: list[Element]
+    pieces: list[tuple[int, int, str, str]]
 
 
-def _read_tag(source: str) -> _Tag:
-    (name, _), *pairs = ((key.lower(), "".join(value)) for key, *value in ATTRIBUTE.findall(source))
-    attributes = dict(pairs)
-    if name in SUBHEADING_TAGS:
-        # Its id only repeats its words, for links to point at.
-        attributes.pop("id", None)
-    naming = (attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    labels = " ".join(naming).split()
-    own = (label for label in labels if not label.startswith(STATE_PREFIXES))
-    words = {part.lower() for label in own for part in NAME_PART.findall(label)}
-    if name in ("html", "body", "main"):
-        words = set()
-    level = max(MAIN_LEVELS.get(word, 0) for word in (name, *words))
-    level = ARTICLE_LEVEL if name == "article" else level
-    style = attributes.get("style", "").replace(" ", "")
-    hidden = "hidden" in attributes or "display:none" in style
-    furniture = hidden or name in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)
-    furniture |= "header" in words and not level and name not in PROSE_TAGS
-    empty = name in VOID_TAGS or (source.endswith("/") and name != "a")
-    return _Tag(name, source.startswith("/"), empty, furniture, level)
+def words_in(name: str) -> Label:
+    """The words of a name, however they are joined."""
+    return tuple(part.lower() for part in NAME_PART.findall(name))
 
 
 class PageReader:
-    """Turns pages into tokens. Scripts, styles and comments leave none."""
+    """Parses pages. Scripts, styles and markup comments leave nothing."""
 
     def __init__(self) -> None:
         self.tags = Memo(_read_tag, REMEMBERED_TAGS)
 
-    def read(self, page: str) -> list[Token]:
-        """The page's tokens in order, with character references decoded."""
-        parts, wrappers = MARKUP.split(LONG_REFERENCE.sub(r"&#\1", page)), set()
-        for _ in range(1 + MAX_WRAPPERS):
-            walk = _Walk()
-            walk.write(parts[0])
-            for place, (source, text) in enumerate(zip(parts[2::3], parts[3::3])):
-                if source:
-                    tag = self.tags[source] if len(source) < REMEMBERED_CHARS else _read_tag(source)
-                    walk.take(tag, place, place in wrappers)
-                walk.write(text)
-            if (wrapper := walk.wrapper()) is None:
-                break
-            wrappers.add(wrapper)
-        return _with_titled_part(_without_menus(walk.tokens), walk.titled_part)
+    def read(self, source: str) -> Page:
+        """The page, with character references decoded."""
+        parts, walk = MARKUP.split(LONG_REFERENCE.sub(r"&#\1", source)), _Walk()
+        walk.write(parts[0])
+        for tag, text in zip(parts[2::3], parts[3::3]):
+            if tag:
+                walk.take(self.tags[tag] if len(tag) < REMEMBERED_CHARS else _read_tag(tag))
+            walk.write(text)
+        return Page(walk.elements, walk.pieces)
+
+
+def _read_tag(source: str) -> Tag:
+    (name, _), *pairs = ((key.lower(), "".join(value)) for key, *value in ATTRIBUTE.findall(source))
+    attributes = {} if name in ("html", "body", "main") else dict(pairs)
+    labels = " ".join(attributes.get(key, "") for key in ("class", "role", "itemprop")).split()
+    style = attributes.get("style", "").replace(" ", "")
+    return Tag(
+        name,
+        closing=source.startswith("/"),
+        empty=name in VOID_TAGS or (source.endswith("/") and name != "a"),
+        hidden="hidden" in attributes or "display:none" in style,
+        classes=tuple(words_in(one) for one in labels if not one.startswith(STATE_PREFIXES)),
+        identity=words_in(attributes.get("id", "")),
+    )
 
 
 class _Walk:
-    """The open elements and the tokens so far, on the way through one page."""
+    """The open elements and all that has been read, on the way through one page."""
 
     def __init__(self) -> None:
-        self.tokens: list[Token] = []
-        self.stack, self.n_open, self.block = [_Element("body", False, 0, False, 0)], Counter(), 0
-        # By the place of the tag that began it: how much text furniture hides, and which tags.
-        self.hiding, self.hidden_chars, self.hidden_tags = None, Counter(), set()
-        # Where the element around the first title starts and, once it is closed, its tokens.
-        self.titled_start, self.titled_part = None, slice(0)
+        self.elements, self.pieces = [Element(Tag("body"), 0, 0)], []
+        self.stack, self.n_open, self.line = [0], Counter(), 0
 
-    def take(self, tag: _Tag, place: int, is_wrapper: bool) -> None:
+    def take(self, tag: Tag) -> None:
         """Open or close an element."""
-        name = tag.name
-        element = self._close(name) if tag.closing else self._open(tag, place, is_wrapper)
-        self.block += name in BLOCK_TAGS
-        if element.furniture:
-            is_article = tag.level > MAIN_LEVEL and not (tag.furniture or tag.closing)
-            self.hidden_tags.add((self.hiding, "marked" if is_article else name))
-        else:
-            known = name if name in BLOCK_TAGS or name in INLINE_TAGS else "other"
-            text, article = " " if name == "br" else "", element.article
-            self.tokens.append(Token(known, element.level, self.block, text, article=article))
+        number = self._close(tag.name) if tag.closing else self._open(tag)
+        self.line += tag.name in BLOCK_TAGS
+        self.pieces.append((number, self.line, tag.name, ""))
 
     def write(self, text: str) -> None:
         """Add the text between two tags."""
-        _, furniture, level, linked, block_place, _, article = self.stack[-1]
-        name = self.stack[block_place].name
-        if furniture:
-            self.hidden_chars[self.hiding] += len(text.strip())
-        elif name in SUBHEADING_TAGS and not linked and COMMENTS_HEADING.fullmatch(text.strip()):
-            self._hide_rest(block_place - 1)
-        elif text:
-            text = html.unescape(text)
-            n_words = len(text.split())
-            self.tokens.append(Token(name, level, self.block, text, n_words, linked, article))
-
-    def wrapper(self) -> int | None:
-        """The place of seeming furniture that holds paragraphs and most of the text.
-
-        It must also hold the title or, if no prose is left outside it, a marked article.
-        """
-        places = [place for place, name in self.hidden_tags if name == "p" and place is not None]
-        if not places:
-            return None
-        shown = [token for token in self.tokens if token.n_words and not token.linked]
-        signs = ["h1"] if any(token.name in PROSE_TAGS for token in shown) else ["h1", "marked"]
-        n_shown = sum(len(token.text.strip()) for token in shown)
-        large = (place for place in places if self.hidden_chars[place] > n_shown)
-        wrappers = (place for place in large for sign in signs if (place, sign) in self.hidden_tags)
-        return min(wrappers, default=None)
+        if text:
+            self.pieces.append((self.stack[-1], self.line, "", html.unescape(text)))
 
-    def _hide_rest(self, depth: int) -> None:
-        """Turn what remains of the open element at ``depth`` into furniture."""
-        self.stack[depth:] = [element._replace(furniture=True) for element in self.stack[depth:]]
-        self.tokens.append(Token("furniture", self.stack[depth].level, self.block))
-        self.hiding = None
-
-    def _open(self, tag: _Tag, place: int, is_wrapper: bool) -> _Element:
-        name, is_block = tag.name, tag.name in BLOCK_TAGS
-        around = self.stack[self.stack[-1].block_place].name
+    def _open(self, tag: Tag) -> int:
+        name, is_block, number = tag.name, tag.name in BLOCK_TAGS, len(self.elements)
+        around = self.elements[self.elements[self.stack[-1]].block].tag.name
         if is_block and (around == "p" or {around, name} <= SELF_ENDING_TAGS):
             self._close(around)
-        parent = self.stack[-1]
-        # The header of an article holds its title, and a title in the main part belongs to it.
-        is_title = (name == "header" and parent.level > 1) or (name == "h1" and parent.level > 0)
-        # In a listing, classes such as "comment" only choose colours.
-        is_code = name == "span" and self.n_open["pre"] + self.n_open["code"] > 0
-        furniture = tag.furniture and not (is_wrapper or is_title or is_code)
-        if name == "h1" and self.titled_start is None and not (furniture or parent.furniture):
-            self.titled_start = parent.start
-        level = ARTICLE_LEVEL if is_title else max(tag.level, parent.level)
-        element = _Element(
-            name,
-            furniture or (parent.furniture and name != "main"),
-            parent.level if furniture else level,
-            parent.linked or name == "a",
-            len(self.stack) if is_block else parent.block_place,
-            len(self.tokens),
-            len(self.tokens) if name == "article" else parent.article,
-        )
-        if furniture and not parent.furniture:
-            self.tokens.append(Token("furniture", parent.level, self.block))
-            self.hiding = place if name in WRAPPING_TAGS else None
+        parent = self.elements[self.stack[-1]]
+        linked = parent.linked or name == "a"
+        in_listing = parent.in_listing or name in ("pre", "code")
+        block = number if is_block else parent.block
+        self.elements.append(Element(tag, self.stack[-1], block, linked, in_listing))
         if not tag.empty:
-            self.stack.append(element)
+            self.stack.append(number)
             self.n_open[name] += 1
-        return element
+        return number
 
-    def _close(self, name: str) -> _Element:
+    def _close(self, name: str) -> int:
         """Close the innermost element of that name, if there is one, and all within it."""
         while self.n_open[name]:
-            element = self.stack.pop()
-            self.n_open[element.name] -= 1
-            if element.start and element.start == self.titled_start:
-                self.titled_part = slice(element.start, len(self.tokens))
-            if element.name == name:
-                return element
+            number = self.stack.pop()
+            closed = self.elements[number].tag.name
+            self.n_open[closed] -= 1
+            if closed == name:
+                return number
         return self.stack[-1]
-
-
-def _with_titled_part(tokens: list[Token], part: slice) -> list[Token]:
-    """Where nothing is marked, the element that holds the title and most words is the main part.
-
-    That says nothing if it is the whole page.
-    """
-    if not part.stop or any(token.level for token in tokens):
-        return tokens
-    before, inside, after = tokens[: part.start], tokens[part], tokens[part.stop :]
-    n_outside = sum(token.n_words or token.name == "furniture" for token in before + after)
-    if not 0 < n_outside < sum(token.n_words for token in inside):
-        return tokens
-    return before + [token._replace(level=MAIN_LEVEL) for token in inside] + after
-
-
-def _without_menus(tokens: list[Token]) -> list[Token]:
-    """Make furniture of blocks of mere links outside prose, and of legal notices outside marks."""
-    written = [token for token in tokens if token.n_words]
-    menus = {token.block for token in written if token.linked and token.name not in PROSE_TAGS}
-    plain = (token for token in written if token.block in menus and not token.linked)
-    menus -= {token.block for token in plain if re.search(r"\w", token.text)}
-    unmarked = (token for token in written if not token.level)
-    menus |= {token.block for token in unmarked if LEGAL_NOTICE.match(token.text)}
-    if not menus:
-        return tokens
-    return [
-        Token("furniture", token.level, token.block)
-        if token.n_words and token.block in menus
-        else token
-        for token in tokens
-    ]

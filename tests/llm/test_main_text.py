@@ -1,6 +1,7 @@
 """Article extraction from made-up pages and from the sample pages."""
 
 import html
+import random
 import re
 
 import pytest
@@ -72,6 +73,64 @@ def test_short_blocks_listings_and_wrapped_articles_are_not_lost(spark):
     assert extracted(spark, [*cases]) == [*cases.values()]
 
 
+def test_of_equally_good_runs_the_first_and_shortest_is_taken(spark):
+    assert best_run([0, 2, -2, 0, 2, -5, 2]) == (1, 2) and best_run([0, -1]) == (0, 0)
+    assert extracted(spark, ["<div>one</div><div><div><div>two</div></div></div>"], []) == ["one"]
+
+
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+def test_sections_that_only_sound_like_furniture_stay(spark, frame):
+    names = "related-work discussion side-effects binary-search post-processing ad-hoc-networks"
+    middles = {
+        **{f"<section id={name}><h2>H</h2><p>{ASIDE}</p></section>": "H" for name in names.split()},
+        f"<div class=related-work><h2>H</h2><p>{ASIDE}</p></div>": "H",
+        f"<section id=cookies><h2>Cookies</h2><p>{ASIDE}</p></section>": "Cookies",
+        f"<h2>Names</h2><h2>Comments</h2><p>{ASIDE}</p>": "Names\nComments",
+        f"<table><tr><td><a href=/p>Paris</a><td>2</table><p>{ASIDE}</p>": "Paris\n2",
+        f"<ul><li><a href=/p>Paris</a></ul><p>{ASIDE}</p>": "Paris",
+    }
+    cases = {}
+    for middle, text in middles.items():
+        for tail, rest in {"": "", "<h2>Last</h2><p>End.</p>": "\nLast\nEnd."}.items():
+            page = LINKS + frame.format(f"<h1>T</h1><p>{FIRST}</p>{middle}{tail}")
+            cases[page] = f"T\n{FIRST}\n{text}\n{ASIDE}{rest}"
+    section = f"<section id=comments><h2>Comments</h2><div>{ASIDE}</div></section>"
+    tutorial = f"<h1>T</h1>{section}<h2>Z</h2>"
+    cases[LINKS + frame.format(tutorial)] = f"T\nComments\n{ASIDE}\nZ"
+    assert extracted(spark, [*cases]) == [*cases.values()]
+
+
+def test_deep_wrappers_unspaced_scripts_and_foreign_comments(spark):
+    chinese, article = "这是一个没有空格的很长的段落。" * 12, f"<h1>T</h1><p>{FIRST}</p>"
+    cases = {
+        "<div class='sidebar-wrap'><form>" * 50 + f"<article>{article}": f"T\n{FIRST}",
+        f"{LINKS}<div><h1>标题</h1></div><div><div><p>{chinese}</p></div></div>": f"标题\n{chinese}",
+        f"<main>{article}<div class=kommentare><p>{ASIDE}</p></div></main>": f"T\n{FIRST}",
+        f"<article>{article}<h2>Comments</h2><div><b>Ann</b><p>{ASIDE}</div>": f"T\n{FIRST}",
+        f"<main>{article}{LINKS}<p>&copy; Site</p></main>": f"T\n{FIRST}",
+    }
+    assert extracted(spark, [*cases]) == [*cases.values()]
+
+
+def test_learned_weights_beat_the_assumptions_on_held_out_layouts(spark):
+    def page(seed, frame):
+        draw, body = random.Random(seed), " ".join(prose(seed, 60).split())
+        before, after = (
+            f"<div class={name}><p>{prose(-seed - at, 50)}</p></div>"
+            for at, name in enumerate(draw.sample(["reacties", "zijbalk", "voettekst"], 2))
+        )
+        return frame.format(before, f"<h1>T</h1><p class=tekst>{body}</p>", after), f"T\n{body}"
+
+    marked = ["{}<article>{}</article>{}", "{}<main>{}</main>{}", "{}<div class=post>{}</div>{}"]
+    unmarked = ["{}<div>{}</div>{}", "{}{}{}", "<table><tr><td>{}<td>{}<td>{}</table>"]
+    training = [page(seed, marked[seed % 3])[0] for seed in range(90)]
+    pages, texts = zip(*(page(seed, unmarked[seed % 3]) for seed in range(100, 130)))
+    assumed, learned = (
+        sum(map(str.__eq__, extracted(spark, pages, one), texts)) for one in ([], training)
+    )
+    assert assumed < 10 and learned == 30
+
+
 def test_labelled_pages_teach_the_weights_for_unmarked_ones(spark):
     page = f"<div><p>{FIRST}</p></div><center>{ASIDE}</center>"
     labelled = [f"<article><p>{SECOND}</p></article><center>{ASIDE}</center>"] * 50
