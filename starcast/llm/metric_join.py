@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm import voronoi
@@ -22,7 +22,8 @@ from starcast.llm.texts import map_groups
 from starcast.operators.joins import lookup
 from starcast.storage import materialize, materialize_and_measure
 
-REGION_BYTES = 1 << 23
+# What one task joins at a time: the bytes bound its memory, and the sets its comparisons.
+REGION_BYTES, REGION_SETS = 1 << 23, 512
 
 MEMBER = ("node", "size", "elements")
 # The memory that a set takes in a task.
@@ -37,18 +38,17 @@ def metric_join(
     """Links ``a``, ``b`` among the sets of each ``region`` that are ``percent`` similar or more.
 
     A member has a ``node`` number that is not negative, a ``size`` and packed, sorted ``elements``.
+    If there is a column ``at_home``, two members that are not need not be compared.
     With ``every_link`` each link comes at least once, with its ``similarity``. Otherwise the pairs
     merely connect the same nodes as the links do.
     """
-    members = members.select("region", *MEMBER, F.lit(True).alias("at_home"))
+    at_home = F.col("at_home") if "at_home" in members.columns else F.lit(True)
+    members = members.select("region", *MEMBER, at_home.alias("at_home"))
     links = []
     while True:
         members = materialize(members)
         large, figures = materialize_and_measure(
-            members.groupBy("region")
-            .agg(F.expr(f"int(least(ceil(sum({WEIGHT}) / {region_bytes}), count(*))) AS n_tiles"))
-            .where("n_tiles > 1"),
-            n="count(*)",
+            members.groupBy("region").agg(_n_tiles(region_bytes)).where("n_tiles > 1"), n="count(*)"
         )
         if not figures["n"]:
             return reduce(DataFrame.union, links, _joined(members, percent, every_link))
@@ -66,6 +66,11 @@ def metric_join(
         )
 
 
+def _n_tiles(region_bytes: int) -> Column:
+    needed = f"ceil(greatest(sum({WEIGHT}) / {region_bytes}, count(*) / {REGION_SETS}))"
+    return F.expr(f"int(least({needed}, count(*))) AS n_tiles")
+
+
 def _joined(members: DataFrame, percent: int, every_link: bool) -> DataFrame:
     def join(rows: list[tuple]) -> Iterator[tuple]:
         _, nodes, sizes, elements, at_home = zip(*sorted(rows))
@@ -136,11 +141,7 @@ def _divisible(placed: DataFrame) -> DataFrame:
 
 def _tile_pairs(placed: DataFrame, region_bytes: int) -> DataFrame:
     """Cut the members of each anchor into tiles, and make a region of each two that must meet."""
-    groups = materialize(
-        placed.groupBy("region", "anchor").agg(
-            F.expr(f"int(least(ceil(sum({WEIGHT}) / {region_bytes}), count(*))) AS n_tiles")
-        )
-    )
+    groups = materialize(placed.groupBy("region", "anchor").agg(_n_tiles(region_bytes)))
     partners = groups.groupBy("region").agg(
         F.expr("collect_list(struct(anchor, n_tiles)) AS others")
     )

@@ -1,8 +1,8 @@
 """Near-duplicate documents, by an exact Jaccard join of their word shingles in metric space.
 
-Unrelated texts all lie at a distance of about 1 from each other and from any pivot, so pivots alone
-cannot part them. The join therefore starts from regions of texts that share rare shingles, which
-lose no link, and ``metric_join`` decides every link within them. Exact copies enter it once.
+Exact copies enter the join once, and texts with too many shingles of their own to have any partner
+stay out of it. ``pivot_cells`` divides the rest into Voronoi cells with guests from their borders,
+and ``metric_join`` decides every link within those, dividing them further where they are large.
 Shingles are compared by their 64-bit hashes.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.metric_join import MEMBER, REGION_BYTES, metric_join
+from starcast.llm.pivot_cells import pivot_cells
 from starcast.llm.shingles import shingle_sets
 from starcast.llm.texts import TEXT_COMPRESSION, WORD, text_key, whole_row, whole_text
 from starcast.operators.components import component_roots
@@ -45,7 +46,8 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
 
     Links chain. A null, empty or blank text has no shingles and links with nothing, not even its
     copies. Long texts are compared whole. Repeated rows each get a row, and rows that share an id
-    link only by their texts. A null id names a component only if that has no other.
+    link only by their texts. A null id names a component only if that has no other. An empty table
+    gives no rows.
 
     ``text_id`` is the least id with the very same text, by which ``similar_pairs`` names it.
     """
@@ -64,7 +66,8 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
 
     def pairs() -> DataFrame:
         texts, sets = _texts_and_sets(docs, settings)
-        regions = _regions(sets)
+        sets = _candidates(sets)
+        regions = _regions(pivot_cells(sets, settings.percent), sets)
         links = metric_join(regions, settings.percent, True, settings.region_bytes).distinct()
         for end in "ab":
             links = lookup(links, texts.selectExpr(f"node AS {end}", f"doc_id AS {end}_id"), end)
@@ -78,7 +81,11 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One whole row of each component, that with the least id, and all rows without words."""
+    """One whole row of each component, that with the least id, and all rows without words.
+
+    Long texts are compared whole, and of repeated rows one stays. Null ids lose to all others. If
+    ids tie, the lesser text digest wins, and then the lesser other columns. No rows give none.
+    """
     classes = distil(docs.sparkSession, lambda: _classes(docs, settings))
     has_words = whole_text().rlike(WORD)
     others = F.col("row").dropFields("text").cast("string")
@@ -107,33 +114,29 @@ def _texts_and_sets(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame,
     return texts.drop("text"), materialize(sets)
 
 
-def _regions(sets: DataFrame) -> DataFrame:
-    """Put each set into the ``region`` of each of its rarest shingles.
+def _candidates(sets: DataFrame) -> DataFrame:
+    """The sets that may have a partner."""
+    return materialize(sets.where("elements IS NOT NULL"))
 
-    Any naming of regions that depends on the shingle alone is exact. Passing the greatest name from
-    sets to shingles, back, and on again gives a family of copies one region instead of hundreds.
-    """
 
-    def by_shingle(named: DataFrame) -> DataFrame:
-        names = named.groupBy("shingle").agg(
-            F.expr("max(region) AS region"), F.expr("count(*) AS n")
-        )
-        return lookup(named.drop("region"), names.where("n > 1").drop("n"), "shingle", "inner")
+def _regions(cells: DataFrame, sets: DataFrame) -> DataFrame:
+    members = cells.selectExpr("pivot AS region", "node", "at_home")
+    return lookup(members, sets.select(*MEMBER), "node")
 
-    own_name = "(bigint(size(rarest)) << 40) + (xxhash64(node) >>> 24) AS region"
-    entries = materialize(
-        by_shingle(sets.selectExpr("node", own_name, "explode(rarest) AS shingle"))
-    )
-    names = entries.groupBy("node").agg(F.expr("max(region) AS region"))
-    members = by_shingle(lookup(entries.drop("region"), names, "node")).select("region", "node")
-    return lookup(members.distinct(), sets.where("elements IS NOT NULL").select(*MEMBER), "node")
+
+def _connections(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Pairs that connect what the links do. A pivot that links with its whole cell settles it."""
+    cells = materialize(pivot_cells(sets, settings.percent))
+    unsettled = lookup(cells, cells.where("NOT linked").select("pivot").distinct(), "pivot", "semi")
+    links = metric_join(_regions(unsettled, sets), settings.percent, False, settings.region_bytes)
+    return links.select("a", "b").union(cells.where("linked").select("pivot", "node"))
 
 
 def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per text ``key``: its set's ``size``, its id, and its component's ``first`` id and key."""
     texts, sets = _texts_and_sets(docs, settings)
-    links = metric_join(_regions(sets), settings.percent, False, settings.region_bytes)
-    roots = component_roots(links.select("a", "b")).selectExpr("old AS node", "new AS root")
+    links = _connections(_candidates(sets), settings)
+    roots = component_roots(links).selectExpr("old AS node", "new AS root")
     nodes = lookup(lookup(texts, sets.select("node", "size"), "node"), roots, "node")
     nodes = materialize(nodes.withColumn("root", F.coalesce("root", "node")))
     first = F.expr("min(struct(isnull(doc_id) AS unnamed, doc_id, key)) AS first")

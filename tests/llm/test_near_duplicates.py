@@ -7,13 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.llm import metric_join, voronoi
+from starcast.llm import jobs, metric_join, near_duplicates, voronoi
 from starcast.llm.near_duplicates import (
     JoinSettings,
     drop_near_duplicates,
     near_duplicate_classes,
     similar_pairs,
 )
+from starcast.llm.pivot_cells import pivot_cells
+from starcast.llm.texts import read_corpus
 from starcast.session import small_frame
 from tests.llm.corpora import (
     documents,
@@ -35,7 +37,8 @@ def shingles(text, n_words):
 
 def all_links(sets, percent):
     pairs = combinations(enumerate(sets), 2)
-    return {(a, b) for (a, x), (b, y) in pairs if x and 100 * len(x & y) >= percent * len(x | y)}
+    shared = ((a, b, len(x & y), len(x) + len(y)) for (a, x), (b, y) in pairs if x)
+    return {(a, b) for a, b, n, total in shared if 100 * n >= percent * (total - n)}
 
 
 def components(n, links):
@@ -86,6 +89,32 @@ def test_classes_equal_those_of_all_pairs(spark, settings):
     assert all(row.text_id == texts.index(texts[row[0]]) for row in found if row[0] in range(1000))
 
 
+def test_cells_and_windows_of_pivots_bring_every_linked_pair_together(spark):
+    texts, settings = list(dict.fromkeys(families())), JoinSettings(3, 90)
+    nodes, sets = near_duplicates._texts_and_sets(documents(spark, texts), settings)
+    ids, own = dict(nodes.select("node", "doc_id").collect()), [shingles(one, 3) for one in texts]
+    homes, members = {}, {}
+    for cell in pivot_cells(sets, settings.percent).collect():
+        one, pivot = own[ids[cell.node]], own[ids[cell.pivot]]
+        if cell.node != cell.pivot:
+            assert cell.distance == pytest.approx(len(one ^ pivot) / len(one | pivot))
+        members.setdefault(cell.pivot, set()).add(ids[cell.node])
+        if cell.at_home:
+            assert homes.setdefault(ids[cell.node], cell.pivot) == cell.pivot
+    links = all_links(own, settings.percent)
+    assert all(a in members[homes[b]] or b in members[homes[a]] for a, b in links)
+    assert any(homes[a] != homes[b] for a, b in links)
+    assert len(members) > 6 and sum(map(len, members.values())) < 1.3 * len(homes)
+
+
+def test_the_sample_corpus_has_the_classes_of_all_pairs(spark, medium_tables):
+    ids, texts = zip(*sorted(read_corpus(spark, medium_tables).select("doc_id", "text").collect()))
+    sets = [set(map(hash, shingles(text, 3))) for text in texts]
+    labels = components(len(sets), all_links(sets, 90))
+    expected = [(one, len(own), ids[label]) for one, own, label in zip(ids, sets, labels)]
+    assert sorted(jobs.close_copy_classes(spark, medium_tables).collect()) == expected
+
+
 def test_every_link_is_listed_once_and_a_tie_with_the_threshold_links(spark):
     texts = list(dict.fromkeys(["a b c d e f g h i j", "a b c d e f g h i", *families()]))
     expected = all_links([shingles(text, 1) for text in texts], 90)
