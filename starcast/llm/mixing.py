@@ -33,36 +33,46 @@ class MixSettings:
 
     Attributes:
         target_entropy: the least entropy of the weights, as a share of that of equal weights.
-        max_epochs: how often a source may be repeated. It prevails over ``target_entropy``.
+        gap_share: without that target, how much of the way to go from the entropy of the natural
+            mix to that of equal weights.
+        max_epochs: how often a source may be repeated. It prevails over either target.
         budget_share: the tokens of the mix as a multiple of those of the corpus.
         block_tokens: the mean size of a block.
     """
 
-    target_entropy: float = 0.98
+    target_entropy: float | None = None
     max_epochs: float = 4.0
-    budget_share: float = 0.8
+    budget_share: float = 1.0
     block_tokens: int = 1 << 18
     seed: int = 42
+    gap_share: float = 0.75
 
     def __post_init__(self) -> None:
-        if not 0 <= self.target_entropy <= 1 or self.block_tokens < 1:
-            raise ValueError("target_entropy must be in [0, 1], and block_tokens at least 1")
+        if not (0 <= (self.target_entropy or 0) <= 1 and 0 <= self.gap_share <= 1):
+            raise ValueError("target_entropy and gap_share must be in [0, 1]")
+        if self.block_tokens < 1:
+            raise ValueError("block_tokens must be at least 1")
         if not 0 < self.budget_share <= self.max_epochs:
             raise ValueError("budget_share must be positive and at most max_epochs")
 
 
 def choose_exponent(sizes: np.ndarray, n_sources: np.ndarray, settings: MixSettings) -> float:
     """The exponent nearest to 1 that meets the settings, for so many sources of each size."""
-    if n_sources.sum() < 2:
+    if len(sizes) < 2:
         return 1.0
     shares = sizes / (sizes @ n_sources)
 
     def weights(exponent: float) -> np.ndarray:
         return shares**exponent / (shares**exponent @ n_sources)
 
-    def is_flat_enough(exponent: float) -> bool:
+    def evenness(exponent: float) -> float:
         entropy = -(weights(exponent) * np.log(weights(exponent))) @ n_sources
-        return entropy >= settings.target_entropy * math.log(n_sources.sum())
+        return entropy / math.log(n_sources.sum())
+
+    def is_flat_enough(exponent: float) -> bool:
+        if settings.target_entropy is not None:
+            return evenness(exponent) >= settings.target_entropy
+        return evenness(exponent) - evenness(1) >= settings.gap_share * (1 - evenness(1))
 
     def repeats_little(exponent: float) -> bool:
         return settings.budget_share * (weights(exponent) / shares).max() <= settings.max_epochs
@@ -113,6 +123,7 @@ def mix_sources(
     source's ``weight``, ``budget`` and ``exponent``. A source exceeds its budget by less than one
     document. Texts are never cut. The null source is a source like any other; rows without words
     spend no budget and are left out. Rows equal in ``doc_id`` and text are taken or left together.
+    An empty table gives no rows.
     """
     rows = docs.select(
         F.struct(*keep).alias("carried"),
@@ -137,7 +148,11 @@ def mix_sources(
 
 
 def resample_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, each as often as the mix reads it."""
+    """The rows of ``docs``, with all their columns, each as often as the mix reads it.
+
+    As in ``mix_sources``, texts stay whole, the null source counts, rows without words go, and rows
+    that tie in id and text share their fate. No rows give none.
+    """
     return mix_sources(docs, settings, [whole_row()]).select("row.*")
 
 

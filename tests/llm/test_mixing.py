@@ -1,11 +1,16 @@
 """Temperature weights, and how exactly their budgets are spent."""
 
+import struct
 from collections import Counter, defaultdict
+from itertools import count
 
 import numpy as np
 import pytest
+import xxhash
 
+from starcast.llm import jobs
 from starcast.llm.mixing import MixSettings, choose_exponent, mix_sources, resample_sources
+from starcast.llm.texts import read_corpus
 from tests.llm.corpora import in_any_order, odd_rows, prose, with_clashes, words_of
 
 SIZES, N_SOURCES = np.array([10.0, 100.0, 10_000.0]), np.array([3.0, 2.0, 1.0])
@@ -60,3 +65,53 @@ def test_whole_epochs_repeat_every_row_that_has_words(spark):
     assert in_any_order(found) == in_any_order(
         [row for row in docs.collect() if words_of(row.text)] * 2
     )
+
+
+def spark_hash(*values: bytes) -> int:
+    """Spark's ``xxhash64`` of the seed 42 and further values."""
+    digest = 42
+    for value in (struct.pack("<i", 42), *values):
+        digest = xxhash.xxh64_intdigest(value, digest)
+    return digest - (digest >> 63 << 64)
+
+
+def walk(source, members, budget, block_tokens):
+    """Read a source's permuted blocks, epoch after epoch, until its budget is spent."""
+    sizes = {doc_id: len(words_of(text)) for doc_id, text in members}
+    draws = {one: spark_hash(struct.pack("<q", one), text.encode()) for one, text in members}
+    n_blocks = -(-sum(sizes.values()) // block_tokens)
+    for epoch in count():
+        keys = f"={source}".encode(), struct.pack("<i", epoch)
+        turns = [spark_hash(*keys, struct.pack("<q", block)) for block in range(n_blocks)]
+        for doc_id in sorted(draws, key=lambda one: (turns[draws[one] % n_blocks], draws[one])):
+            if budget <= 0:
+                return
+            budget -= sizes[doc_id]
+            yield doc_id, epoch
+
+
+@pytest.mark.parametrize("block_tokens", [MixSettings().block_tokens, 1500])
+def test_the_sample_corpus_is_flattened_by_a_walk_through_permuted_blocks(
+    spark, medium_tables, block_tokens
+):
+    def entropy(shares):
+        return -(shares * np.log(shares)).sum()
+
+    docs, sources = read_corpus(spark, medium_tables), defaultdict(list)
+    for row in docs.collect():
+        sources[row.source].append((row.doc_id, row.text))
+    if block_tokens == MixSettings().block_tokens:
+        found = jobs.temperature_mix(spark, medium_tables).collect()
+    else:
+        found = mix_sources(docs, MixSettings(block_tokens=block_tokens)).collect()
+    sizes = np.array([sum(len(words_of(text)) for _, text in own) for own in sources.values()])
+    exponent, natural = found[0].exponent, entropy(sizes / sizes.sum())
+    mixed = sizes**exponent / (sizes**exponent).sum()
+    assert 0 < exponent < 1 and {row.epoch for row in found} == {0, 1}
+    assert (entropy(mixed) - natural) / (np.log(len(sizes)) - natural) == pytest.approx(0.75)
+    expected = [
+        taken
+        for (source, members), weight in zip(sources.items(), mixed)
+        for taken in walk(source, members, round(weight * sizes.sum()), block_tokens)
+    ]
+    assert sorted((row.doc_id, row.epoch) for row in found) == sorted(expected)
