@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 from string import digits as DIGITS
 
@@ -17,31 +17,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.feistel import Feistel
-from starcast.llm.texts import map_texts, whole_row
+from starcast.llm.texts import map_texts, whole_row, with_new_text
 
-# The written forms of each kind of value. Where two fit at one place, the earlier counts.
+MONTHS = """January February March April May June July August September October November
+    December""".split()
+MONTH = "(?:" + "|".join(f"{name[:3]}(?:{name[3:]}|\\.)?" for name in MONTHS) + ")"
+DAY = "[0-9]{1,2}(?:st|nd|rd|th)?"
+# Keep a short form from matching within a longer chain of numbers.
+UNCHAINED_START, UNCHAINED_END = r"(?<![0-9][-/.:])", r"(?![-/.][0-9])"
+
+# The written forms of each kind of value. Where two valid ones overlap, the earlier kind counts.
 FORMATS = {
     "email": r"[\w.%+-]{1,64}+@(?:[\w-]{1,63}+\.){1,8}[^\W\d_]{2,24}",
-    "iban": r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)",
+    "iban": r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
     "ip": r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.[0-9])",
-    "date": r"[0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2}|[0-9]{1,2}[-/.][0-9]{1,2}[-/.][0-9]{4}",
+    "date": (
+        r"[0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2}|[0-9]{1,2}[-/.][0-9]{1,2}[-/.][0-9]{4}"
+        rf"|{UNCHAINED_START}(?:(?:[0-9]{{1,2}}/){{2}}|(?:[0-9]{{2}}[-.]){{2}})"
+        rf"[0-9]{{2}}{UNCHAINED_END}"
+        rf"|(?:{MONTH} {DAY}|{DAY} (?:of )?{MONTH}),? [0-9]{{4}}"
+    ),
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "card": r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}",
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
         r"|\+[1-9](?:[ .-]?\(?[0-9]\)?){6,13}[0-9]"
     ),
+    "national_phone": (
+        rf"{UNCHAINED_START}(?:\(0[1-9][0-9]{{0,3}}\) ?|0[1-9][0-9]{{0,3}}[ ./-])[0-9]{{2,8}}"
+        r"(?:(?: [0-9]{2,4}){1,3}|(?:\.[0-9]{2,4}){1,3}|(?:-[0-9]{2,4}){1,3})?"
+    ),
+}
+VALUE_END = re.compile("(?![A-Za-z0-9])|(?=T[0-9]{2}:)")
+PATTERNS = {
+    kind: re.compile(f"(?:{form})(?:{VALUE_END.pattern})") for kind, form in FORMATS.items()
 }
-PERSONAL = re.compile(
-    "(?<![A-Za-z0-9])(?:"
-    + "|".join(f"(?P<{kind}>{form})" for kind, form in FORMATS.items())
-    + ")(?:(?![A-Za-z0-9])|(?=T[0-9]{2}:))"
+VALUE_START = re.compile(
+    f"(?<![A-Za-z0-9])(?={'|'.join(pattern.pattern for pattern in PATTERNS.values())})"
 )
 LINE_WITH_CLUE = re.compile(r"^[^\n0-9@]*+[0-9@].*", re.MULTILINE)
 NUMBER = re.compile(r"[0-9]+")
 
 # Dates outside these two centuries are not taken to be about a living person.
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+# The years that two digits stand for.
+SHORT_YEARS = range(1940, 2040)
+# The digits of a telephone number with its national prefix 0.
+NATIONAL_DIGITS = range(10, 12)
 # The areas, groups and serial numbers that social security numbers are issued from.
 SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 
@@ -53,9 +75,14 @@ def pseudonymise(
 ) -> DataFrame:
     """The columns ``keep``, the ``text`` with pseudonyms, and their ``spans`` in that new text.
 
-    With ``undo``, the same key brings the original values back. Whatever fails validation, such as
-    the 30th of February or a card number with a wrong check digit, stays as it is. Null and empty
-    texts stay so, with no spans; long texts are treated whole, and repeated rows alike.
+    Whatever fails validation, such as the 30th of February or a card number with a wrong check
+    digit, stays as it is. Where adjacent numbers can be read as overlapping valid values, one is
+    replaced and the others' remaining digits are permuted as an ``overlap``. Null and empty texts
+    stay so, with no spans; long texts are treated whole, and repeated rows alike. An empty table
+    gives no rows.
+
+    With ``undo``, the same key brings the values back, unless a pseudonym happens to form such an
+    overlap. A date may come back with other padding, or its month in full.
     """
     cipher = Feistel(key, undo)
 
@@ -66,27 +93,56 @@ def pseudonymise(
 
 
 def with_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:
-    """``docs`` with pseudonyms in ``text``, and ``n_chars``, if it has one, brought up to date."""
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        growth = F.coalesce(F.length("text") - F.length("row.text"), F.lit(0))
-        row = row.withField("n_chars", F.col("row.n_chars") + growth)
-    return pseudonymise(docs, key, [whole_row()]).select(row.alias("row")).select("row.*")
+    """``docs`` with pseudonyms in ``text``, and ``n_chars``, if it has one, brought up to date.
+
+    Every row stays, repeated ones too. Null texts stay null, and long ones are treated whole.
+    """
+    return with_new_text(pseudonymise(docs, key, [whole_row()]))
 
 
 def _rewrite(text: str, cipher: Feistel) -> tuple[str, list[tuple]]:
     parts, spans, done, growth = [], [], 0, 0
     for line in LINE_WITH_CLUE.finditer(text) if any(sign in text for sign in DIGITS + "@") else ():
-        for match in PERSONAL.finditer(text, *line.span()):
-            pseudonym = REPLACERS[match.lastgroup](match[0], cipher)
-            if pseudonym is not None:
-                start = match.start() + growth
-                parts += text[done : match.start()], pseudonym
-                spans.append((match.lastgroup, start, start + len(pseudonym)))
-                done, growth = match.end(), growth + len(pseudonym) - len(match[0])
+        for start, end, kind, pseudonym in sorted(_replacements(line[0], cipher)):
+            start, end = line.start() + start, line.start() + end
+            parts += text[done:start], pseudonym
+            spans.append((kind, start + growth, start + growth + len(pseudonym)))
+            done, growth = end, growth + len(pseudonym) - (end - start)
     return "".join(parts) + text[done:], spans
 
 
+def _replacements(line: str, cipher: Feistel) -> Iterator[tuple[int, int, str, str]]:
+    """Disjoint spans with their kinds and pseudonyms. Every kind is tried at every start."""
+    starts = [match.start() for match in VALUE_START.finditer(line)]
+    taken, overlapped = bytearray(len(line)), set()
+    for kind in FORMATS:
+        for start in starts:
+            for end in _ends(PATTERNS[kind], line, start):
+                if all(taken[start:end]):
+                    break
+                if (pseudonym := REPLACERS[kind](line[start:end], cipher)) is None:
+                    continue
+                if any(taken[start:end]):
+                    overlapped.update(range(start, end))
+                else:
+                    taken[start:end] = b"\1" * (end - start)
+                    yield start, end, kind, pseudonym
+                break
+    for match in NUMBER.finditer(line) if overlapped else ():
+        if match.start() in overlapped and not taken[match.start()]:
+            digits = cipher.permute_symbols(match[0], [DIGITS] * len(match[0]), "overlap")
+            yield *match.span(), "overlap", "".join(digits)
+
+
+def _ends(pattern: re.Pattern, line: str, start: int) -> Iterator[int]:
+    """Where a value that starts there may end, the farthest first."""
+    match = pattern.match(line, start)
+    while match:
+        if VALUE_END.match(line, match.end()):
+            yield match.end()
+        match = pattern.match(line, start, match.end() - 1)
+
+
 def _refill(value: str, slot: str, fillings: Iterable[str]) -> str:
     """``value`` with each match of ``slot`` replaced by the next of ``fillings``."""
     remaining = iter(fillings)
@@ -123,6 +179,15 @@ def _phone(value: str, cipher: Feistel) -> str:
     return _refill(value, "[0-9]", digits[:n_kept] + number)
 
 
+def _national_phone(value: str, cipher: Feistel) -> str | None:
+    """Keeps the prefix and the digit after it, which tells mobile numbers from others."""
+    digits = re.findall("[0-9]", value)
+    if len(digits) not in NATIONAL_DIGITS:
+        return None
+    number = cipher.permute_symbols(digits[2:], [DIGITS] * (len(digits) - 2), "phone")
+    return _refill(value, "[0-9]", digits[:2] + number)
+
+
 def _ssn(value: str, cipher: Feistel) -> str:
     """Numbers that can be issued stay so; the others, such as taxpayer numbers, stay apart."""
 
@@ -150,23 +215,45 @@ def _ip(value: str, cipher: Feistel) -> str | None:
 def _date(value: str, cipher: Feistel) -> str | None:
     """Reads year-month-day, month/day/year and day.month.year, or else whichever order is valid."""
     parts = NUMBER.findall(value)
+    if len(parts) == 2:
+        return _written_date(value, *parts, cipher)
     orders = ["ymd"] if len(parts[0]) == 4 else ["mdy", "dmy"] if "/" in value else ["dmy", "mdy"]
+    is_short, width = max(map(len, parts)) == 2, min(map(len, parts))
     for order in orders:
-        try:
-            day = date(*(int(parts[order.index(field)]) for field in "ymd")).toordinal()
-        except ValueError:
-            continue
-        if day not in DAYS:
-            return None
-        # Days past the 12th stay so, which keeps the order of day and month readable.
-        ambiguous = date.fromordinal(day).day <= 12
-        while True:
-            (day,) = cipher.permute_symbols([day], [DAYS], "date")
-            image = date.fromordinal(day)
-            if (image.day <= 12) == ambiguous:
-                break
-        fields, width = {"y": image.year, "m": image.month, "d": image.day}, min(map(len, parts))
-        return _refill(value, "[0-9]+", (str(fields[field]).zfill(width) for field in order))
+        year, month, day = (int(parts[order.index(field)]) for field in "ymd")
+        year = SHORT_YEARS[(year - SHORT_YEARS.start) % 100] if is_short else year
+        if image := _other_day(year, month, day, cipher):
+            fields = {"y": str(image.year)[2 * is_short :], "m": image.month, "d": image.day}
+            return _refill(value, "[0-9]+", (str(fields[field]).zfill(width) for field in order))
+    return None
+
+
+def _written_date(value: str, day: str, year: str, cipher: Feistel) -> str | None:
+    name = re.search("[A-Z][a-z]+", value)[0]
+    month = 1 + [full[:3] for full in MONTHS].index(name[:3])
+    if not (image := _other_day(int(year), month, int(day), cipher)):
+        return None
+    ending = {1: "st", 2: "nd", 3: "rd"}.get(image.day % 10 * (image.day // 10 != 1), "th")
+    value = re.sub("(?<=[0-9])[a-z]{2}", ending, value)
+    value = value.replace(name, MONTHS[image.month - 1][: None if name in MONTHS else 3])
+    new_day = str(image.day).zfill(2 * day.startswith("0"))
+    return _refill(value, "[0-9]+", [new_day, str(image.year)])
+
+
+def _other_day(year: int, month: int, day: int, cipher: Feistel) -> date | None:
+    """The image of a valid day. Whatever form the day can be written in, its image can be too."""
+
+    def forms(one: date) -> tuple[bool, bool]:
+        return one.day <= 12, one.year in SHORT_YEARS
+
+    try:
+        image = original = date(year, month, day)
+    except ValueError:
+        return None
+    while original.toordinal() in DAYS:
+        image = date.fromordinal(*cipher.permute_symbols([image.toordinal()], [DAYS], "date"))
+        if forms(image) == forms(original):
+            return image
     return None
 
 
@@ -200,4 +287,5 @@ REPLACERS = {
     "ssn": _ssn,
     "card": _card,
     "phone": _phone,
+    "national_phone": _national_phone,
 }

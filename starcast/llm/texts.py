@@ -54,6 +54,15 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def with_new_text(rewritten: DataFrame) -> DataFrame:
+    """From a whole ``row`` and a new ``text``: the row with it, and any ``n_chars`` to match."""
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in rewritten.schema["row"].dataType.names:
+        growth = F.coalesce(F.length("text") - F.length("row.text"), F.lit(0))
+        row = row.withField("n_chars", F.col("row.n_chars") + growth)
+    return rewritten.select(row.alias("row")).select("row.*")
+
+
 def in_batches(
     items: Iterable[Item], weigh: Callable[[Item], int], limit: int
 ) -> Iterator[list[Item]]:
