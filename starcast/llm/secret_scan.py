@@ -1,21 +1,25 @@
 """Finding credentials by pattern, and by how badly they compress.
 
-Three patterns catch the well-known shapes. Beyond them, any long string that follows a sensitive
-word is compressed with zstandard, primed with common identifiers and the surrounding text. Names,
-paths and placeholders are largely found in that dictionary; a random credential is not.
+Three patterns catch the well-known shapes. Beyond them, any long or quoted string after a sensitive
+word, and the body of a key block, is compressed with zstandard, primed with common identifiers and
+the surrounding text. Names, paths and placeholders are largely found in that dictionary; a random
+credential is not.
 """
 
 from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starcast.llm.texts import map_texts, whole_text
+from starcast.llm.texts import map_texts, whole_row, whole_text, with_new_text
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "novel")
@@ -28,14 +32,29 @@ MIN_ASSIGNED_CHARS = 6
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f][0-9a-f]{23,}")
 
-# Parts of the words that announce a credential.
-SENSITIVE_WORDS = (
-    "auth", "bearer", "cookie", "credential", "key", "pass", "private", "pwd", "secret", "session",
-    "signature", "token",
+# The words that announce a credential, alone or as a whole part of an identifier.
+SENSITIVE_WORDS = tuple(
+    """apikey auth authorization bearer cookie credential key oauth pass passphrase passwd password
+    private pwd secret session signature token""".split()
 )
-SENSITIVE = re.compile("|".join(SENSITIVE_WORDS), re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9+/_-]={0,2}")
-PLAIN_WORDS = re.compile(r"(?:(?:[A-Z]?[a-z]++|[A-Z]++)(?:[/_.-]++|\Z))++")
+PART_BORDER = r"(?:(?<![A-Za-z])|(?![A-Za-z])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z]))"
+SENSITIVE = re.compile(
+    f"{PART_BORDER}(?i:(?:{'|'.join(SENSITIVE_WORDS)})s?){PART_BORDER}", re.ASCII
+)
+# A quoted string without white space, or a bare one of the characters that tokens are made of.
+CANDIDATE = re.compile(
+    r"""(?<=["'`])[!#-&(-_a-~]{12,}+(?=["'`])"""
+    r"|[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9+/_-]={0,2}"
+)
+# Words and numbers with signs between them, as in paths, dates and catalogue numbers.
+PLAIN_WORDS = re.compile(r"[\W_]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|(?:[0-9]++[TZ]?)++)(?:[\W_]++|\Z))++")
+# The lines of a private key in text form, after its first line and any headers.
+KEY_BLOCK = re.compile(
+    r"-----BEGIN [A-Z0-9 ]{0,24}PRIVATE KEY(?: BLOCK)?-----(?:\s++[\w-]++: .*+)*+(?:\s|\\n)*+"
+    r"([A-Za-z0-9+/=]{16,}+(?:(?:\s|\\n)++(?:[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?! \w)))*+)"
+)
+OPENING_BYTES = 64
+MASK = "[SECRET]"
 
 # Words of which identifiers and placeholders in code and settings are commonly made.
 IDENTIFIER_WORDS = tuple(
@@ -63,6 +82,7 @@ class ScanSettings:
         reach: how far before the string, on its line, the sensitive word may start.
         min_bytes: the least number of compressed bytes that the string must add.
         min_novelty: the least ratio of those bytes to what its characters add in random order.
+        score_patterns: whether to measure the novelty of pattern matches too, which takes long.
     """
 
     identifiers: tuple[str, ...] = IDENTIFIER_WORDS
@@ -70,31 +90,60 @@ class ScanSettings:
     reach: int = 48
     min_bytes: int = 12
     min_novelty: float = 0.93
+    score_patterns: bool = False
+
+    @cached_property
+    def primer(self) -> str:
+        """The identifiers in each usual spelling."""
+        spellings = (str.lower, str.title, str.upper)
+        return "_".join(spell(word) for spell in spellings for word in self.identifiers)
 
 
 def scan_secrets(docs: DataFrame, settings: ScanSettings = ScanSettings()) -> DataFrame:
     """Each ``doc_id`` with its ``findings``, ordered by start and then as in ``KINDS``.
 
-    A finding spans the secret itself, in code points with the end excluded, and has a ``novelty``
-    from 0 to 1. Pattern matches are reported whatever their novelty. Null and empty texts have no
-    findings, long ones are scanned whole, and repeated rows are each reported.
+    A finding spans the secret itself, in code points with the end excluded. Its ``novelty`` runs
+    from 0 to 1, and is null for a pattern match that was not measured. Null and empty texts have no
+    findings, long ones are scanned whole, and repeated rows are each reported. An empty table gives
+    no rows.
     """
-    spellings = (str.lower, str.title, str.upper)
-    identifiers = "_".join(spell(word) for spell in spellings for word in settings.identifiers)
 
     def scan(texts):
-        return ((_findings(text, identifiers, settings),) for text in texts)
+        return ((find_secrets(text, settings),) for text in texts)
 
     return map_texts(docs, [whole_text()], scan, FINDINGS)
 
 
-def _findings(text: str, identifiers: str, settings: ScanSettings) -> list[tuple]:
+def mask_secrets(docs: DataFrame, settings: ScanSettings = ScanSettings()) -> DataFrame:
+    """``docs`` with ``MASK`` for every secret in ``text``, and any ``n_chars`` brought up to date.
+
+    Findings that overlap share one mask. Every row stays, and null texts stay null.
+    """
+
+    def masked(text: str) -> str:
+        parts, done = [], 0
+        for _, start, end, _ in find_secrets(text, settings):
+            if start >= done:
+                parts += text[done:start], MASK
+            done = max(done, end)
+        return "".join(parts) + text[done:]
+
+    def mask(texts):
+        return ((text and masked(text),) for text in texts)
+
+    inputs = [F.col("text").cast("string")]
+    return with_new_text(map_texts(docs, inputs, mask, "text string", [whole_row()]))
+
+
+def find_secrets(text: str, settings: ScanSettings = ScanSettings()) -> list[tuple]:
+    """The kind, start, end and novelty of each secret in one text."""
+
     def measure(start: int, end: int) -> tuple[int, float]:
         before = text[max(0, start - settings.context_chars) : start]
         after = text[end : end + settings.context_chars]
         # A secret that is pasted twice must not vouch for itself.
         context = (before + after).replace(text[start:end], "")
-        return _novelty(text[start:end].encode(), (identifiers + context).encode())
+        return _novelty(text[start:end].encode(), (settings.primer + context).encode())
 
     lowered = text.encode().lower()
     sensitive = any(word.encode() in lowered for word in SENSITIVE_WORDS)
@@ -105,26 +154,36 @@ def _findings(text: str, identifiers: str, settings: ScanSettings) -> list[tuple
         spans += [
             ("assign", start, end) for start, end in values if end - start >= MIN_ASSIGNED_CHARS
         ]
-    found = [(kind, start, end, measure(start, end)[1]) for kind, start, end in spans]
-    for start, end in _candidates(text, spans, settings.reach) if sensitive else ():
-        n_bytes, novelty = measure(start, end)
-        if n_bytes >= settings.min_bytes and novelty >= settings.min_novelty:
-            found.append(("novel", start, end, novelty))
+    found = [(*span, measure(*span[1:])[1] if settings.score_patterns else None) for span in spans]
+    for span, samples in _candidates(text, spans, settings.reach) if sensitive else ():
+        for n_bytes, novelty in (measure(*sample.span()) for sample in samples):
+            if n_bytes >= settings.min_bytes and novelty >= settings.min_novelty:
+                found.append(("novel", *span, novelty))
+                break
     return sorted(found, key=lambda finding: (finding[1], KINDS.index(finding[0])))
 
 
-def _candidates(text: str, known: list[tuple], reach: int) -> Iterator[tuple[int, int]]:
-    """The long strings after a sensitive word that are neither plain words nor already known."""
+def _candidates(
+    text: str, known: list[tuple], reach: int
+) -> Iterator[tuple[tuple[int, int], Iterable[re.Match]]]:
+    """The spans that may be secrets, each with the strings of which one must be novel.
+
+    Keys have some fixed and repeated parts, so one novel line is enough for a whole block.
+    """
     covered = bytearray(len(text))
-    for _, start, end in known:
+    blocks = [match.span(1) for match in KEY_BLOCK.finditer(text)]
+    for *_, start, end in (*known, *blocks):
         covered[start:end] = b"\1" * (end - start)
-    for match in CANDIDATE.finditer(text):
+    yield from ((span, CANDIDATE.finditer(text, *span)) for span in blocks)
+    announcements = [match.start() for match in SENSITIVE.finditer(text)]
+    for match in CANDIDATE.finditer(text) if announcements else ():
         start, end = match.span()
-        lead = text[max(0, start - reach) : start].rpartition("\n")[2]
-        if SENSITIVE.search(lead) and not (
-            all(covered[start:end]) or PLAIN_WORDS.fullmatch(match[0])
-        ):
-            yield start, end
+        n_before = bisect_left(announcements, start)
+        if not n_before or start - (lead := announcements[n_before - 1]) > reach:
+            continue
+        is_new = not (all(covered[start:end]) or PLAIN_WORDS.fullmatch(match[0]))
+        if is_new and "\n" not in text[lead:start]:
+            yield (start, end), [match]
 
 
 def _novelty(candidate: bytes, known: bytes) -> tuple[int, float]:
@@ -135,8 +194,10 @@ def _novelty(candidate: bytes, known: bytes) -> tuple[int, float]:
             19, source_size=len(candidate), dict_size=len(known), min_match=3
         ),
     )
-    framing = len(compressor.compress(b""))
+    # Behind something known, a short string does not pay for setting up a compressed block.
+    opening = known[:OPENING_BYTES] + b"\n"
     scrambled = bytes(random.Random(0).sample(candidate, len(candidate)))
-    added, most = (len(compressor.compress(data)) - framing for data in (candidate, scrambled))
+    base, *sizes = (len(compressor.compress(opening + one)) for one in (b"", candidate, scrambled))
+    added, most = (size - base for size in sizes)
     # A run of one character compresses in any order, so the yardstick is at least random digits.
     return added, min(1.0, added / max(most, min(len(candidate), 0.4 * len(candidate) + 12)))

@@ -1,9 +1,22 @@
 """Secret scans. Every credential here is made up for the test."""
 
+import base64
 import random
 import re
+import string
 
-from starcast.llm.secret_scan import PATTERN_KINDS, scan_secrets
+import pytest
+import zstandard
+
+from starcast.llm.secret_scan import (
+    IDENTIFIER_WORDS,
+    MASK,
+    PATTERN_KINDS,
+    ScanSettings,
+    find_secrets,
+    mask_secrets,
+    scan_secrets,
+)
 from tests.llm.corpora import documents, in_any_order, odd_rows, prose, with_clashes
 
 RANDOM = "q8Zr2LxV0mTb7KwYp4NcE1uHs"
@@ -57,6 +70,10 @@ def test_only_incompressible_strings_in_a_sensitive_context_are_added(spark):
         "private key: xxxxxxxx1xxxxxxxxxxxxxxxxxxxx",
         "import brumvalKoztrifen3, Quexilorp7\nsession = brumvalKoztrifen3Quexilorp7",
         "the author wrote incomprehensibilities",
+        f"the author, the passengers and a monkey saw {RANDOM}",
+        "key text: ISBN 978-3-16-148410-0",
+        "session opened 2024-01-15T10:32:07Z",
+        "key article: en.wikipedia.org/wiki/List_of_sovereign_states_2019",
     ]
     texts = reported + harmless
     found = {
@@ -65,3 +82,53 @@ def test_only_incompressible_strings_in_a_sensitive_context_are_added(spark):
         for finding in findings
     }
     assert found == {(0, "novel", RANDOM), (1, "novel", RANDOM)}
+
+
+def test_quoted_passwords_and_key_blocks_are_found_whole():
+    body = base64.encodebytes(bytes(57) + random.Random(1).randbytes(290)).decode().strip()
+    block = f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END RSA PRIVATE KEY-----"
+    password = "Tr0ub4dor&3xK!9z#Qp"
+    cases = {f"pwd = '{password}'": password, block: body, f"myAPIKey({RANDOM})": RANDOM}
+    for text, secret in cases.items():
+        assert [text[start:end] for _, start, end, _ in find_secrets(text)] == [secret]
+
+
+def test_planted_secrets_without_a_pattern_are_told_from_identifiers():
+    draw = random.Random(2)
+    frames = ["Authorization: Bearer {}", "pwd = '{}'", 'setSigningKey("{}")', "--credentials {}"]
+
+    def is_reported(value):
+        line = draw.choice(frames).format(value)
+        text = f"{prose(draw.random(), 60)}\n{line}\n{prose(draw.random(), 60)}"
+        return [text[start:end] for _, start, end, _ in find_secrets(text)] == [value]
+
+    alphabet = string.ascii_letters + string.digits
+    secrets = ["".join(draw.choices(alphabet, k=draw.randint(16, 60))) for _ in range(300)]
+    names = ["".join(map(str.title, draw.sample(IDENTIFIER_WORDS, 3))) + str(n) for n in range(300)]
+    assert sum(map(is_reported, secrets)) >= 285 and sum(map(is_reported, names)) <= 15
+
+
+def test_novelty_is_the_ratio_of_marginal_compressed_sizes():
+    def added(data, known):
+        parameters = zstandard.ZstdCompressionParameters.from_level(
+            19, source_size=len(data), dict_size=len(known), min_match=3
+        )
+        primer = zstandard.ZstdCompressionDict(known, zstandard.DICT_TYPE_RAWCONTENT)
+        compressor = zstandard.ZstdCompressor(dict_data=primer, compression_params=parameters)
+        opening = known[:64] + b"\n"
+        return len(compressor.compress(opening + data)) - len(compressor.compress(opening))
+
+    settings, value = ScanSettings(score_patterns=True), b"your_production_database_password_here"
+    known = f"{settings.primer}set secret= now".encode()
+    shuffled = bytes(random.Random(5).sample(value, len(value)))
+    ((*_, novelty),) = find_secrets(f"set secret={value.decode()} now", settings)
+    assert novelty == pytest.approx(added(value, known) / added(shuffled, known), abs=0.05)
+    assert novelty < 0.7 and find_secrets(f"secret={RANDOM}") == [("assign", 7, 32, None)]
+
+
+def test_masking_leaves_no_secret_and_changes_nothing_else(spark):
+    docs = with_clashes(spark, odd_rows([f"é token=x{'ab12' * 8}y, Bearer {RANDOM}!"]))
+    changed, *rest = mask_secrets(docs).collect()
+    assert changed.text == f"é token={MASK}, Bearer {MASK}!"
+    assert changed.n_chars == len(changed.text)
+    assert in_any_order(rest) == in_any_order(docs.collect()[1:])
