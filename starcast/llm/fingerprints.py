@@ -4,13 +4,16 @@ Every window of 64 bytes is ranked by how rare its entropy is in the corpus. A w
 rarest in enough of its neighbourhoods becomes a feature, a choice that depends only on nearby bytes
 and so survives edits elsewhere. Features fill a chain of small Bloom filters, and two chains are
 compared by the bits that they share beyond chance.
+
+A text with few such features gets a second, *fine* chain from windows of 8 bytes. Their entropy
+says little, so their hashes rank them.
 """
 
 from __future__ import annotations
 
 import base64
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -18,7 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.sliding import run_starts, window_minima
+from starcast.llm.sliding import run_starts, scramble, window_hashes, window_minima
+from starcast.llm.succession import with_next_text
 from starcast.llm.texts import SLICE_BYTES, in_batches, map_rows, map_texts, whole_text
 
 WINDOW_BYTES = 64
@@ -26,6 +30,7 @@ WINDOW_BYTES = 64
 MAX_ENTROPY, LOW_ENTROPY = 1000, 100
 NEVER = MAX_ENTROPY + 1
 NEIGHBOURHOOD, MIN_POPULARITY = 64, 16
+ENOUGH_FEATURES, FINE_BYTES, FINE_NEIGHBOURHOOD = 8, 8, 3
 FILTER_BITS, BITS_PER_FEATURE, FEATURES_PER_FILTER = 2048, 5, 160
 # Shared bits count only beyond this many standard deviations above what chance gives.
 CHANCE_DEVIATIONS = 3
@@ -70,9 +75,9 @@ def fingerprint_texts(
     """The columns ``keep`` and the ``fingerprint`` of each text.
 
     Each text column named in ``versions`` adds its ``<name>_fingerprint``, and as ``near_<name>``
-    the likeness of the two. A null or empty text has the empty fingerprint, and a text without
-    features is its own single feature. Long texts are read whole. Equal texts have equal
-    fingerprints, and of equally rare windows the first is taken.
+    the likeness of the two. A null or empty text has the empty fingerprint. Long texts are read
+    whole. Equal texts, as in repeated rows, have equal fingerprints, and of equally rare windows
+    the first is taken. An empty table gives no rows.
     """
 
     def digest(*columns: list[bytes]) -> Iterator[list]:
@@ -88,11 +93,30 @@ def fingerprint_texts(
     return map_texts(docs, inputs, digest, "fingerprint string" + added, keep)
 
 
+def compare_with_next(
+    docs: DataFrame,
+    versions: Mapping[str, Column] | None = None,
+    keep: Sequence[str | Column] = ("doc_id",),
+) -> DataFrame:
+    """Each text's ``fingerprint``, and as ``near_next`` its likeness to the one after it by id.
+
+    That finds successive captures of one page. The order is that of ``with_next_text``. Further
+    ``versions`` to compare with, and the columns to ``keep``, may be made of that one's columns.
+    """
+    versions = versions or {}
+    rows = with_next_text(docs).select("*", *(one.alias(name) for name, one in versions.items()))
+    compared = fingerprint_texts(rows, entropy_ranks(docs), [*versions, "next"], keep)
+    return compared.drop("next_fingerprint")
+
+
 def likeness(first: str, second: str) -> float:
     """From 0 to 1, how much of the smaller fingerprint is found in the larger; 1 if equal."""
-    if first == second or not (first and second):
-        return float(first == second)
-    chains = [_filters(first), _filters(second)]
+    if first == second:
+        return 1.0
+    common = [pair for pair in zip(first.split(";"), second.split(";")) if all(pair)]
+    if not common:
+        return 0.0
+    chains = map(_filters, common[-1])
     smaller, larger = sorted(chains, key=lambda chain: (sum(n for _, n in chain), chain))
     found = 0.0
     for bits, n_bits in smaller:
@@ -134,8 +158,24 @@ def _digest(text: bytes, ranks: np.ndarray) -> str:
     if not text:
         return ""
     windows = (text[at : at + WINDOW_BYTES] for at in _feature_starts(ranks))
-    features = dict.fromkeys(windows) or [text]
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, features), np.uint64).view(np.int64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, dict.fromkeys(windows)), np.uint64)
+    if len(hashes) >= ENOUGH_FEATURES:
+        return _chain(hashes)
+    return f"{_chain(hashes)};{_chain(_fine_features(text))}"
+
+
+def _fine_features(text: bytes) -> np.ndarray:
+    """Windows may hang over either end, so that even one byte has some."""
+    margin = bytes(FINE_BYTES - 1)
+    values = np.frombuffer(margin + text + margin, np.uint8).astype(np.uint64)
+    chosen = window_minima(scramble(window_hashes(values, FINE_BYTES)), FINE_NEIGHBOURHOOD)
+    return scramble(np.fromiter(dict.fromkeys(chosen.tolist()), np.uint64))
+
+
+def _chain(features: np.ndarray) -> str:
+    if not len(features):
+        return ""
+    hashes = features.view(np.int64)
     filter_of = np.arange(len(hashes))[:, None] // FEATURES_PER_FILTER
     filters = np.zeros((filter_of[-1, 0] + 1, FILTER_BITS), bool)
     filters[filter_of, hashes[:, None] >> BIT_FIELDS & FILTER_BITS - 1] = True

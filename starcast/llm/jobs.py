@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm import (
     filter_audit,
+    fingerprints,
     main_text,
     mixing,
     near_duplicates,
@@ -32,9 +33,11 @@ TOXIC_FROM = 0.7
 TOKEN_LIMIT = 512
 
 
-def pseudonym_key(spark: SparkSession) -> bytes:
-    """The session's key for pseudonyms. Without one, warn and use a key that is public."""
+def pseudonym_key(spark: SparkSession, allow_trial: bool = False) -> bytes:
+    """The session's key for pseudonyms. Only with ``allow_trial`` may a public one stand in."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if not (key or allow_trial):
+        raise ValueError(f"Set {PSEUDONYM_KEY_SETTING} to the secret key for pseudonyms")
     if not key:
         warnings.warn(
             f"Anyone can undo these pseudonyms: set {PSEUDONYM_KEY_SETTING}", stacklevel=2
@@ -72,9 +75,11 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+def pseudonymised_documents(
+    spark: SparkSession, folder: str, key: bytes | None = None
+) -> DataFrame:
     """Each document's text with its personal data replaced, and where the pseudonyms stand."""
-    return pseudonyms.pseudonymise(read_corpus(spark, folder), pseudonym_key(spark)).select(
+    return pseudonyms.pseudonymise(read_corpus(spark, folder), key or pseudonym_key(spark)).select(
         "doc_id",
         "text",
         F.size("spans").cast("long").alias("n_replaced"),
@@ -82,6 +87,11 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pseudonym_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for a trial run, which may go without a secret key."""
+    return pseudonymised_documents(spark, folder, pseudonym_key(spark, allow_trial=True))
+
+
 def close_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose three-word shingles are at least 90% alike."""
     settings = near_duplicates.JoinSettings(n_words=3, percent=90)
@@ -131,6 +141,11 @@ def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
     )
 
 
+def successive_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and how much of it the next document shares."""
+    return fingerprints.compare_with_next(read_corpus(spark, folder))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its counts, the rules' votes, and whether it is good enough to keep."""
     return quality.assess_quality(read_corpus(spark, folder))
@@ -157,7 +172,7 @@ def token_count_report(
 
 
 def usual_filters() -> filter_audit.Filters:
-    """Texts that are short (A), repetitive (B), full of capitals (C), marked up (D) or copied (E)."""
+    """Texts that are short (A), repetitive (B), in capitals (C), marked up (D) or copied (E)."""
     text = whole_text()
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     return {

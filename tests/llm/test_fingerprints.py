@@ -1,11 +1,15 @@
 """Entropies against their definition, and how likeness follows shared content."""
 
+import base64
 import math
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pytest
+import xxhash
 
+from starcast.llm import jobs
 from starcast.llm.fingerprints import (
     NEVER,
     entropy_ranks,
@@ -13,8 +17,9 @@ from starcast.llm.fingerprints import (
     likeness,
     window_entropies,
 )
+from starcast.llm.succession import with_next_text
 from starcast.session import small_frame
-from tests.llm.corpora import documents, odd_rows, prose, with_clashes
+from tests.llm.corpora import documents, in_any_order, odd_rows, prose, with_clashes, write_corpus
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +71,49 @@ def test_only_equal_texts_have_equal_fingerprints(spark, ranks):
     assert len(found) == len(rows) and ("", "") in distinct
     assert len(distinct) == len(dict(distinct)) == len({fingerprint for _, fingerprint in distinct})
     assert likeness("", "") == 1 and likeness("", dict(distinct)["a"]) == 0
+
+
+def test_features_are_the_first_rarest_windows_of_many_neighbourhoods(spark, ranks):
+    # So few different ranks make ties the rule.
+    text, ranks = prose(3, 3000).encode(), ranks // 40
+    ranked = ranks[window_entropies([text])[0]].tolist()
+    neighbourhoods = (range(at, at + 64) for at in range(len(ranked) - 63))
+    votes = Counter(min(places, key=ranked.__getitem__) for places in neighbourhoods)
+    features = dict.fromkeys(text[at : at + 64] for at in sorted(votes) if votes[at] >= 16)
+
+    def bloom(windows):
+        hashes = map(xxhash.xxh3_64_intdigest, windows)
+        bits = {value >> shift & 2047 for value in hashes for shift in range(0, 55, 11)}
+        return base64.b64encode(sum(1 << 2047 - bit for bit in bits).to_bytes(256)).decode()
+
+    (row,) = fingerprint_texts(documents(spark, [text.decode()]), ranks).collect()
+    assert len(features) > 20 and row.fingerprint == ":".join(map(bloom, batched(features, 160)))
+
+
+def test_short_texts_resemble_their_edits_and_no_others(spark, ranks):
+    texts = [prose(n, 100)[:n] for n in range(4, 400, 3)]
+    rows = [
+        (text, text[: -(len(text) // 4)] + other[: len(text) // 4], other)
+        for text, other in zip(texts, texts[1:])
+    ]
+    pairs = small_frame(spark, rows, "text string, edited string, other string")
+    found = fingerprint_texts(pairs, ranks, ["edited", "other"], keep=()).toPandas()
+    assert (found.near_edited > found.near_other).all() and found.near_other.mean() < 0.01
+    assert 0.55 < found.near_edited.mean() < 0.8
+
+
+def test_each_text_is_compared_with_the_next_also_among_null_and_repeated_ids(spark, tmp_path):
+    def place(row):
+        digest = xxhash.xxh64_intdigest((row[1] or "").encode(), 42)
+        return row[0] is not None, row[0], digest ^ 1 << 63
+
+    rows = sorted(odd_rows(prose(n // 2, 50 + n) for n in range(40)), key=place)
+    ids, texts = [row[0] for row in rows], [row[1] or "" for row in rows]
+    paired = with_next_text(with_clashes(spark, rows[::-1])).collect()
+    assert in_any_order(paired) == in_any_order(zip(ids, texts, texts[1:] + texts[:1]))
+    docs = documents(spark, texts)
+    own = [row[1] for row in sorted(fingerprint_texts(docs, entropy_ranks(docs)).collect())]
+    found = jobs.successive_likeness(spark, write_corpus(spark, tmp_path, rows))
+    expected = zip(ids, own, map(likeness, own, own[1:] + own[:1]))
+    assert found.columns == ["doc_id", "fingerprint", "near_next"]
+    assert in_any_order(found.collect()) == in_any_order(expected)
