@@ -2,7 +2,7 @@
 
 An operator reads only the columns it names, so other columns never clash with its own. Unless it
 says otherwise, it returns one row per input row, null and repeated ids included, and reads a null
-text as an empty one.
+text as an empty one. An empty table gives no rows.
 """
 
 import sys

@@ -55,7 +55,7 @@ def audit_filters(docs: DataFrame, labels: DataFrame, filters: Filters, part: Co
 
 
 def survival_words(docs: DataFrame, labels: DataFrame, filters: Filters, part: Column) -> DataFrame:
-    """Each document's ``doc_id``, ``part``, whether it is ``good`` or ``toxic``, and its ``word``."""
+    """Each document's ``doc_id``, ``part``, labels ``good`` and ``toxic``, and its ``word``."""
     if not 1 <= len(filters) <= MAX_FILTERS:
         raise ValueError(f"An audit takes 1 to {MAX_FILTERS} filters")
     conditions = dict(enumerate(filters.values()))
@@ -121,7 +121,8 @@ def subset_survivors(words: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by(GROUP, use_threads=False).aggregate([("word", "list")])
+            grouped = pa.table(batch).group_by(GROUP, use_threads=False)
+            groups = grouped.aggregate([("word", "list")])
             lists = (one.values.to_numpy().astype(np.uint32) for one in groups["word_list"])
             keys = (groups[name].to_pylist() for name in GROUP)
             yield to_batch(zip(*keys, map(positional_popcount, lists)), schema)

@@ -30,7 +30,6 @@ COMPANY_CHARS = 600
 
 # A text is a near copy of earlier ones if they have this many of its least shingle hashes.
 SKETCH_SIZE, COPIED_FROM = 24, 12
-MAX_CUES = 20_000
 
 # The prior probability of a label that no sentence explains, that of the surest cue, and their
 # precision in log-odds. One cue explains a label, so the likelihood alone would ignore the others.
@@ -228,7 +227,7 @@ def _choose_cues(texts: Sequence[str], labels: Sequence[bool]) -> dict[str, floa
             for stem in takewhile(lambda stem: stem not in shares, reversed(stems)):
                 offending[stem] -= n_bad
                 clean[stem] -= n_good
-    return dict(beliefs.most_common(MAX_CUES))
+    return dict(beliefs.most_common())
 
 
 def _evidence(n_bad: int, n_good: int, expected: float) -> float:

@@ -215,7 +215,8 @@ def encode_texts(
     """The columns ``keep``, the ``ids`` as little-endian 32-bit integers, and those ``decoded``.
 
     A null or empty text has only the begin and end ids. Long texts are encoded whole, repeated
-    rows are each encoded, and of merges with equal scores the leftmost comes first.
+    rows are each encoded, and of merges with equal scores the leftmost comes first. An empty table
+    gives no rows.
     """
 
     def encode(texts):

@@ -148,6 +148,7 @@ def assess_quality(
     ``base_failed`` marks texts of under 20 words, or with over 30% of them in repeated 8-word
     windows. Any other is ``kept`` if its probability is at least ``min_probability``. Null and
     empty texts have counts of 0 and fail. Long texts are measured whole; repeated rows each count.
+    An empty table gives no rows.
     """
     votes = F.array(*(rule.vote() for rule in rules)).alias("votes")
     measures = text_measures(docs, keep)
@@ -167,6 +168,10 @@ def assess_quality(
 
 
 def drop_low_quality(docs: DataFrame, min_probability: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that ``assess_quality`` keeps, with all their columns."""
+    """The rows of ``docs`` that ``assess_quality`` keeps, with all their columns.
+
+    Null and empty texts go, long ones are judged whole, and repeated rows share their verdict. A
+    probability of exactly ``min_probability`` is enough. No rows give none.
+    """
     assessed = assess_quality(docs, min_probability=min_probability, keep=[whole_row()])
     return assessed.where("kept").select("row.*")

@@ -60,7 +60,7 @@ def remove_repeats(
     A byte goes if it lies in ``length`` bytes of UTF-8 that also start anywhere else, in the same
     text or another; no occurrence is spared. Spans are maximal, in bytes, with the end excluded,
     and may cut a character. Null and empty texts have no bytes, long ones are searched whole, and
-    repeated rows are repeats of each other.
+    repeated rows are repeats of each other. An empty table gives no rows.
     """
     if not 1 <= length <= 1 << PLACE_BITS or region_bytes > REGION_BYTES:
         raise ValueError(f"Use a length of 1 to {1 << PLACE_BITS} and regions up to {REGION_BYTES}")

@@ -64,7 +64,7 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, min_sentence: float =
 
     Those are the ones that score at least ``min_sentence``, as spans in code points with the end
     excluded. Only the text counts. A null or empty one has no sentences and scores 0, a long one
-    is read whole, and repeated rows score alike.
+    is read whole, and repeated rows score alike. An empty table gives no rows.
     """
 
     def judge(text: str) -> tuple:

@@ -61,7 +61,8 @@ def test_a_copy_is_verified_against_the_root_alone(spark):
     root, copy = manifest.first().root, documents(spark, ["a", "changed", "", "d", "added"])
     verdicts = verify_rows(copy, manifest, root).select("doc_id", "verified")
     assert sorted(verdicts.collect()) == list(enumerate([True, False, False, True, False]))
-    forged = manifest.drop("leaf").join(copy.select("doc_id", leaf_digest().alias("leaf")), "doc_id")
+    new_leaves = copy.select("doc_id", leaf_digest().alias("leaf"))
+    forged = manifest.drop("leaf").join(new_leaves, "doc_id")
     assert verify_rows(copy, forged, root).where("verified").count() == 2
 
 

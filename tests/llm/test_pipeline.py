@@ -7,13 +7,14 @@ import corpus_pipeline
 from starcast.llm import jobs
 from starcast.session import small_frame
 from starcast.storage import materialize
-from tests.llm.corpora import SCHEMA, edited, odd_rows, prose, with_clashes
+from tests.llm.corpora import LABELS, SCHEMA, edited, odd_rows, prose, with_clashes
+from tests.llm.test_secret_scan import pattern_spans
 
 pytestmark = pytest.mark.filterwarnings("ignore:Anyone can undo")
 
 JOBS = [
     jobs.secret_report,
-    jobs.pseudonymised_documents,
+    jobs.pseudonym_preview,
     jobs.close_copy_classes,
     jobs.repeat_report,
     jobs.toxicity_scores,
@@ -21,6 +22,9 @@ JOBS = [
     jobs.piece_round_trip,
     jobs.quality_verdicts,
     jobs.temperature_mix,
+    jobs.successive_likeness,
+    jobs.token_count_report,
+    jobs.filter_interactions,
     corpus_pipeline.run,
 ]
 
@@ -28,8 +32,8 @@ JOBS = [
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    pages, labels = "page_id bigint, url string, html string", "doc_id bigint, toxic int"
-    for name, schema in {"documents": SCHEMA, "pages": pages, "labels": labels}.items():
+    pages = "page_id bigint, url string, html string"
+    for name, schema in {"documents": SCHEMA, "pages": pages, "labels": LABELS}.items():
         small_frame(spark, [], schema).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
@@ -40,9 +44,10 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, job):
 
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
-    # The address and the corrupted text are made up for the test.
+    # The address, the credential and the corrupted text are made up for the test.
     address, junk = "jo.doe@example.org", prose(2, 100).replace(" ", "### ")
     texts = [prose(1, 200), edited(prose(1, 200), 1, 1), junk, f"{prose(3, 100)} {address}"]
+    texts[3] += f' token = "{"9f3a" * 10}"'
     outputs = [with_clashes(spark, odd_rows(texts))]
     for _, stage in corpus_pipeline.STAGES:
         outputs.append(materialize(stage(spark, outputs[-1], "")))
@@ -54,7 +59,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
 
     assert ids(good) == [0, 1, 1003, 1004, 1004, 1004, 3, None]
     assert ids(distinct) == ids(hidden) == [0, 1003, 1004, 1004, 3, None]
-    assert not any(address in row.text for row in hidden)
+    assert any(pattern_spans(row.text) for row in distinct)
+    assert not any(address in row.text or pattern_spans(row.text) for row in hidden)
     assert ids(mixed).count(0) > 1 and ids(encoded) == ids(mixed)
     decoder = jobs.piece_model().decoder
     assert sorted(decoder.decode(row.ids) for row in encoded) == sorted(row.text for row in mixed)

@@ -1,5 +1,6 @@
 """Quality counts against plain Python, and the label model against known accuracies and labels."""
 
+import math
 import random
 from collections import Counter
 
@@ -62,6 +63,21 @@ def test_junk_goes_but_an_unreliable_objection_is_outvoted(spark):
     assert any(row.kept and BAD in row.votes for row in found)
 
 
+def test_probabilities_follow_from_bayes_rule_at_a_fixed_point(spark, medium_tables):
+    rows = jobs.quality_verdicts(spark, medium_tables).collect()
+    model = fit_label_model(Counter(tuple(row.votes) for row in rows), len(quality.RULES))
+
+    def ratio(vote, on_good, on_bad):
+        return [1, max(1, on_good / (1 - on_bad)), min(1, (1 - on_good) / on_bad)][vote]
+
+    for row in rows:
+        good = model.good_share * math.prod(map(ratio, row.votes, model.on_good, model.on_bad))
+        assert row.probability == pytest.approx(good / (good + 1 - model.good_share))
+        assert row.kept == (row.probability >= 0.5 and not row.base_failed)
+    n_good = sum(row.probability for row in rows)
+    assert model.good_share == pytest.approx((n_good + 20 * 0.8) / (len(rows) + 20))
+
+
 def test_verdicts_agree_with_labels_that_were_never_used(spark, medium_tables):
     labels = read_corpus(spark, medium_tables, "labels")
     verdicts = jobs.quality_verdicts(spark, medium_tables)

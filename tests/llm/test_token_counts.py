@@ -1,6 +1,5 @@
 """Prefix tables against encoding every prefix with the tokenizers library."""
 
-import json
 import os
 import random
 from itertools import product

@@ -1,7 +1,9 @@
 """Learning from document labels. The insults here are made up for the test."""
 
 import math
+import re
 
+import numpy as np
 import pytest
 
 from starcast.llm import jobs
@@ -42,6 +44,48 @@ def test_offending_sentences_are_located_and_combine_by_noisy_or(spark, model):
     assert row.score > 0.9
 
 
+def plain_score(text, model, odds, company_weight):
+    """The noisy-or of a short text's sentences, word by word."""
+
+    def cue_of(word):
+        fitting = [cue for cue in model.cues if f" {word} ".startswith(cue)]
+        return model.cues.index(max(fitting, key=len)) if fitting else None
+
+    cued = {word: cue_of(word) for word in re.findall(r"\w+", text) if cue_of(word) is not None}
+    company, clean = sum(model.beliefs[cue] for cue in cued.values()), 1.0
+    for sentence in text.split("."):
+        cues = [cued[word] for word in sentence.split() if word in cued]
+        raised = ((1 + company - model.beliefs[cue]) ** company_weight * odds[cue] for cue in cues)
+        clean /= 1 + sum(raised)
+    return 1 - clean
+
+
+def test_fitted_weights_maximise_the_posterior_of_a_plain_scorer():
+    def text(n):
+        insults = INSULTS[n % 4 : n % 4 + 1 + n % 3] if n < 60 else ["fine"]
+        return f"{prose(n, 12)}. you {' and '.join(insults)}. {prose(-n, 12)}"
+
+    texts = list(map(text, range(260)))
+    labels = [(n < 60 and n % 11 > 0) or n == 99 for n in range(260)]
+    model = fit_sentence_model(texts, labels)
+    plain = [plain_score(one, model, model.odds, model.company_weight) for one in texts]
+    assert [model.score(one)[0] for one in texts] == pytest.approx(plain)
+    prior = np.append(1, np.log(model.beliefs / (1 - model.beliefs)))
+    leaks = np.linspace(-8, 0, 801)[:, None]
+
+    def loss(weights):
+        odds = np.exp(weights[1:])
+        scores = np.array([plain_score(one, model, odds, weights[0]) for one in texts])
+        clean = (1 - scores) / (1 + np.exp(leaks))
+        misfit = -np.log(np.where(labels, 1 - clean, clean)).sum(axis=1)
+        by_leak = misfit + (leaks[:, 0] - math.log(0.02 / 0.98)) ** 2 / 2
+        return by_leak.min() + ((weights - prior) ** 2).sum() / 2
+
+    fitted = np.append(model.company_weight, np.log(model.odds))
+    nudges = np.vstack([np.eye(len(fitted)), -np.eye(len(fitted))]) / 10
+    assert len(fitted) > 4 and loss(fitted) < min(map(loss, fitted + nudges))
+
+
 def test_odd_and_long_clean_rows_score_low(spark, model):
     found = score_toxicity(with_clashes(spark, odd_rows()), model).collect()
     assert len(found) == len(odd_rows()) and all(0 <= row.score < 0.1 for row in found)
