@@ -1,6 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, pseudonymise, mix and encode.
 
-Each stage takes the documents that the one before it kept. All but the last return documents.
+Each stage takes the documents that the one before it kept. All but the last return documents, with
+whatever other columns they have. Every stage reads long texts whole, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -9,33 +10,53 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.llm import jobs, mixing, near_duplicates, pieces, pseudonyms, quality
+from starcast.llm import jobs, mixing, near_duplicates, pieces, pseudonyms, quality, secret_scan
 from starcast.llm.texts import read_corpus
 from starcast.storage import distil
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    Repeated rows share their verdict, and a document that is as likely good as bad stays.
+    """
     return quality.drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 80% alike."""
+    """Keep one document of each group whose five-word shingles are at least 80% alike.
+
+    That is the one with the least id; if ids tie, a digest of the text decides. Of repeated rows
+    one stays. Null and empty texts are like no other, and all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms under the session's key."""
-    return pseudonyms.with_pseudonyms(docs, jobs.pseudonym_key(spark))
+    """Mask secrets, and replace personal data by pseudonyms under the session's key.
+
+    Without a key this warns and uses a public one. Every row stays, null texts as they are, and
+    repeated rows change alike.
+    """
+    key = jobs.pseudonym_key(spark, allow_trial=True)
+    return pseudonyms.with_pseudonyms(secret_scan.mask_secrets(docs), key)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its budget of tokens."""
+    """Leave out or repeat documents until each source has its budget of tokens.
+
+    The null source is a source too. Null and empty texts spend no budget and go, and rows that tie
+    in id and text are taken or left together.
+    """
     return mixing.resample_sources(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, packed as little-endian 32-bit integers."""
+    """Each document's token ids, packed as little-endian 32-bit integers.
+
+    A null or empty text has only the begin and end ids, and repeated rows are each encoded. Of
+    merges that tie, the leftmost comes first.
+    """
     encoded = pieces.encode_texts(docs, jobs.piece_model(), ("doc_id", "source"))
     return encoded.selectExpr(
         "doc_id",
