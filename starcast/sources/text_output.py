@@ -1,7 +1,11 @@
 """The text files that jobs publish: predictions as CSV and the training curve as TSV.
 
 An output is a folder of part files, written in parallel. Each file starts with the header, and the
-files in name order hold the rows in order.
+files in name order hold the rows in order. Predictions can also be one plain file.
+
+A new output is complete before it replaces the earlier one, which is kept. A folder needs two
+renames for that. If the job is killed between them, readers find the earlier output where it was
+set aside, and the next writer puts it back.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ MAX_ORDERED_FILES = 100_000
 
 # Spark and Hadoop skip names that start with an underscore when they read a folder.
 EARLIER_OUTPUTS = "_earlier"
+# The names, beside an output, of its predecessor during a swap and of a plain file's predecessors.
+SET_ASIDE, EARLIER_FILES = "{}.starcast-replaced", "_earlier-{}"
 TRAINING_CURVE, TRAINING_LOG = "_curve", "_log"
 PART_NAMES = ("part-", "_SUCCESS", "_temporary", TRAINING_CURVE, TRAINING_LOG)
 
@@ -61,19 +67,42 @@ def write_predictions(predictions: DataFrame, path: str, log: DataFrame | None =
 
     A training ``log`` and its curve go into subfolders, and appear at the same moment.
     """
-    rows = in_order(predictions, "seq").select("user_id", "business_id", "prediction")
-    with replacing(rows.sparkSession, path) as folder:
-        write_delimited(rows.toDF(*PREDICTIONS_HEADER.split(",")), folder)
+    with replacing(predictions.sparkSession, path) as folder:
+        _write_lines(in_order(predictions, "seq"), folder)
         if log is not None:
-            write_curve(log.selectExpr("iter", "train_rmse AS rmse"), f"{folder}/{TRAINING_CURVE}")
-            write_delimited(in_order(log, "iter"), f"{folder}/{TRAINING_LOG}", "\t")
+            _write_log(log, folder)
+
+
+def write_predictions_file(predictions: DataFrame, path: str, log: DataFrame | None = None) -> None:
+    """Publish the same lines as one plain file, which appears or changes in a single step.
+
+    One task has to write it, so this suits outputs that one machine is to read. A training ``log``
+    goes into the folder ``path`` + ``.log``.
+    """
+    spark = predictions.sparkSession
+    recover(spark, path)
+    is_folder = storage.exists(spark, path) and not storage.is_file(spark, path)
+    if is_folder:
+        _refuse_other_content(spark, path, PART_NAMES)
+    with storage.folder_beside(spark, path) as staged:
+        _write_lines(predictions.repartition(1).sortWithinPartitions("seq"), staged)
+        (part,) = (name for name in storage.list_names(spark, staged) if name.startswith("part-"))
+        if is_folder:
+            storage.move(spark, path, storage.beside(spark, path, SET_ASIDE))
+        kept_as = f"{storage.beside(spark, path, EARLIER_FILES)}/{time.time_ns()}"
+        try:
+            storage.replace_file(spark, f"{staged}/{part}", path, kept_as)
+        finally:
+            recover(spark, path)
+    if log is not None:
+        with replacing(spark, f"{path}.log") as folder:
+            _write_log(log, folder)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Read predictions back, dropping every header line, also inside concatenated files."""
-    fields = spark.read.csv(
-        path, "user_id string, business_id string, prediction string", quote="", mode="FAILFAST"
-    )
+    schema = "user_id string, business_id string, prediction string"
+    fields = spark.read.csv(located(spark, path), schema, quote="", mode="FAILFAST")
     rows = fields.where(F.concat_ws(",", *fields.columns) != PREDICTIONS_HEADER)
     return rows.withColumn("prediction", F.col("prediction").cast("double")).fillna("")
 
@@ -86,7 +115,7 @@ def write_curve(curve: DataFrame, path: str) -> None:
 
 def read_training_log(spark: SparkSession, path: str) -> DataFrame:
     """The log that was published with the predictions at ``path``."""
-    files = f"{path}/{TRAINING_LOG}/part-*"
+    files = f"{located(spark, path)}/{TRAINING_LOG}/part-*"
     return spark.read.csv(files, LOG_SCHEMA, sep="\t", header=True, mode="FAILFAST")
 
 
@@ -97,21 +126,56 @@ def replacing(spark: SparkSession, path: str, names: tuple[str, ...] = PART_NAME
     If the block fails, that output stays as it is. Otherwise it is kept in a subfolder, where
     readers do not look. A path that holds other ``names`` is refused, as it is probably mistyped.
     """
-    for name in storage.list_names(spark, path):
-        if not name.startswith((*names, EARLIER_OUTPUTS)):
-            raise FileExistsError(f"{path} holds {name}, which is no earlier output of this job")
+    recover(spark, path)
+    _refuse_other_content(spark, path, names)
     with storage.folder_beside(spark, path) as staged:
         yield staged
-        retired, archive = f"{staged}-replaced", f"{path}/{EARLIER_OUTPUTS}"
-        if not storage.exists(spark, path):
-            storage.move(spark, staged, path)
-            return
-        storage.move(spark, path, retired)
+        if storage.exists(spark, path):
+            storage.move(spark, path, storage.beside(spark, path, SET_ASIDE))
         try:
             storage.move(spark, staged, path)
-        except BaseException:
-            storage.move(spark, retired, path)
-            raise
-    if storage.exists(spark, f"{retired}/{EARLIER_OUTPUTS}"):
-        storage.move(spark, f"{retired}/{EARLIER_OUTPUTS}", archive)
-    storage.move(spark, retired, f"{archive}/{time.time_ns()}")
+        finally:
+            recover(spark, path)
+
+
+def located(spark: SparkSession, path: str) -> str:
+    """Where the last complete output for ``path`` lies: there, unless a swap stopped halfway."""
+    if storage.exists(spark, path):
+        return path
+    aside = storage.beside(spark, path, SET_ASIDE)
+    return aside if storage.exists(spark, aside) else path
+
+
+def recover(spark: SparkSession, path: str) -> None:
+    """End any swap at ``path``: put the earlier output back, or file it if the new one is there.
+
+    This may itself be stopped at any point and run again.
+    """
+    aside = storage.beside(spark, path, SET_ASIDE)
+    if not storage.exists(spark, aside):
+        return
+    if not storage.exists(spark, path):
+        storage.move(spark, aside, path)
+        return
+    archive = f"{path}/{EARLIER_OUTPUTS}"
+    if storage.is_file(spark, path):
+        archive = storage.beside(spark, path, EARLIER_FILES)
+    elif storage.exists(spark, f"{aside}/{EARLIER_OUTPUTS}"):
+        storage.move(spark, f"{aside}/{EARLIER_OUTPUTS}", archive)
+    storage.move(spark, aside, f"{archive}/{time.time_ns()}")
+
+
+def _refuse_other_content(spark: SparkSession, path: str, names: tuple[str, ...]) -> None:
+    for name in storage.list_names(spark, path):
+        if not name.startswith((*names, EARLIER_OUTPUTS)):
+            raise FileExistsError(f"{path} holds {name}, which is no earlier output of this job")
+
+
+def _write_lines(ordered: DataFrame, folder: str) -> None:
+    rows = ordered.select("user_id", "business_id", "prediction")
+    write_delimited(rows.toDF(*PREDICTIONS_HEADER.split(",")), folder)
+
+
+def _write_log(log: DataFrame, folder: str) -> None:
+    write_curve(log.selectExpr("iter", "train_rmse AS rmse"), f"{folder}/{TRAINING_CURVE}")
+    write_delimited(in_order(log, "iter"), f"{folder}/{TRAINING_LOG}", "\t")

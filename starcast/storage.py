@@ -7,6 +7,7 @@ check against its broadcast threshold.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -31,12 +32,28 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _locate_plain(spark: SparkSession, path: str):
+    """The same, without the separate checksum files that Hadoop keeps on a local disk."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getRawFileSystem() if _is_disk(filesystem) else filesystem, location
+
+
+def _is_disk(filesystem) -> bool:
+    return filesystem.getClass().getSimpleName() in ("LocalFileSystem", "ProxyLocalFileSystem")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a plain file at ``path``."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isFile()
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of the file at ``path``, or of all files under it."""
     filesystem, location = _locate(spark, path)
@@ -59,30 +76,46 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file that appears with all its ``text`` at once. It must not exist yet."""
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}-{uuid.uuid4().hex}" if text else path
-    filesystem, location = _locate(spark, draft)
-    with closing(filesystem.create(location, False)) as file:
-        file.write(text.encode())
+    write_bytes(spark, draft, text.encode())
     if text:
         move(spark, draft, path)
 
 
 def read_file(spark: SparkSession, path: str) -> str:
     """The text of a small file."""
-    filesystem, location = _locate(spark, path)
+    return read_bytes(spark, path).decode()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
+    filesystem, location = _locate_plain(spark, path)
+    with closing(filesystem.create(location, False)) as file:
+        file.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, location = _locate_plain(spark, path)
     with closing(filesystem.open(location)) as file:
-        return bytes(file.readAllBytes()).decode()
+        return bytes(file.readAllBytes())
+
+
+def beside(spark: SparkSession, path: str, pattern: str) -> str:
+    """A path in the same folder as ``path``, whose name replaces ``{}`` in ``pattern``."""
+    filesystem, location = _locate(spark, path)
+    parent, _, name = filesystem.makeQualified(location).toString().rpartition("/")
+    return f"{parent}/{pattern.format(name)}"
 
 
 @contextmanager
 def folder_beside(spark: SparkSession, path: str) -> Iterator[str]:
     """A new, hidden path next to ``path``. Whatever is still there after the block is removed."""
-    filesystem, location = _locate(spark, path)
-    parent = filesystem.makeQualified(location).getParent().toString().rstrip("/")
-    folder = f"{parent}/_starcast-staged-{uuid.uuid4().hex}"
+    folder = beside(spark, path, f"_starcast-staged-{uuid.uuid4().hex}")
     try:
         yield folder
     finally:
-        filesystem.delete(_locate(spark, folder)[1], True)
+        filesystem, location = _locate(spark, folder)
+        filesystem.delete(location, True)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -94,6 +127,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def replace_file(spark: SparkSession, source: str, target: str, kept_as: str) -> None:
+    """Put the file ``source`` at ``target`` in one step. An earlier file there is ``kept_as``."""
+    filesystem, destination = _locate_plain(spark, target)
+    (_, origin), (_, kept) = _locate(spark, source), _locate(spark, kept_as)
+    hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    if filesystem.exists(destination):
+        hadoop.FileUtil.copy(filesystem, destination, filesystem, kept, False, settings)
+    if _is_disk(_locate(spark, target)[0]):
+        os.replace(*(filesystem.pathToFile(one).getPath() for one in (origin, destination)))
+    elif filesystem.exists(destination):
+        overwriting = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwriting[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(filesystem.getUri(), settings)
+        context.rename(origin, destination, overwriting)
+    else:
+        move(spark, source, target)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may leave it unset."""
     context = spark.sparkContext
