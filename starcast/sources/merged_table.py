@@ -26,8 +26,8 @@ class MergedTable:
 
     def merge(self, changes: DataFrame, delivery: str) -> None:
         """Insert or wholly replace the records in ``changes``, once for each ``delivery`` label."""
-        key = self.stored.key
-        before = self.stored.read().selectExpr(*key, "true AS known", *self._as_previous())
+        key, records = self.stored.key, self.stored.read_around(changes)
+        before = records.selectExpr(*key, "true AS known", *self._as_previous())
         marked = changes.join(before, key, "left").selectExpr(
             *changes.columns,
             f"'{delivery}' AS delivery",

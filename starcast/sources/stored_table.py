@@ -1,8 +1,11 @@
 """Parquet tables that change all at once or not at all.
 
-Every write goes to a new folder and counts only once a numbered commit file names it, so a job that
-stops halfway leaves the table as it was. A commit lists all folders of its version, and compaction
-keeps those few, so opening a table costs about the same however long its history is.
+Every write goes to a new folder and counts only once a commit names it, so a job that stops halfway
+leaves the table as it was. A commit lists all folders of its version, and compaction keeps those
+few, so opening a table costs about the same however long its history is.
+
+A table with a key lies in partitions, with its latest upserts pending beside them. Compaction
+rewrites only the partitions that have gathered enough changes; all versions share the others.
 
 A write may carry a *label*, such as the id of a delivery or a micro-batch, and a label that is
 already committed is not written again. No data is ever deleted. A table takes one writer at a time.
@@ -10,29 +13,40 @@ already committed is not written again. No data is ever deleted. A table takes o
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
-from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast import storage
 from starcast.operators.keyed import last_per_key
+from starcast.sources import key_partitions
+from starcast.sources.commit_log import CommitLog
+from starcast.sources.key_partitions import PARTITION, count_partitions, rows_by_partition
 
-# So many upserts are folded into a new full copy, and so many appended folders of one generation
-# into one of the next, which rewrites an appended row only logarithmically often.
+# So many pending upserts are compacted, and so many appended folders of one generation become one
+# of the next, which rewrites an appended row only logarithmically often.
 MAX_PENDING = 16
+# A partition is rewritten once it has a change for every so many of its rows.
+ROWS_PER_CHANGE = 64
 
 
 class _Commit(NamedTuple):
-    """A write's label and ``folder``, and the folder and generation of each part of its version."""
+    """A write's ``label`` and ``folder``, and where the rows of its version lie.
+
+    Attributes:
+        parts: the folder and generation of each appended part or pending upsert.
+        partitions: the folder of each partition of a keyed table, or None while it is empty.
+        n_rows: at least the number of rows in those.
+    """
 
-    label: str | None
-    folder: str
-    parts: list[tuple[str, int]]
+    label: str | None = None
+    folder: str = ""
+    parts: Sequence[tuple[str, int]] = ()
+    partitions: Sequence[str | None] = ()
+    n_rows: int = 0
 
 
 class StoredTable:
@@ -42,10 +56,11 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self._log = CommitLog(spark, f"{path}/commits")
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._is_committed(0)
+        return self._log.has(0)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has been committed."""
@@ -53,8 +68,17 @@ class StoredTable:
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The rows now, or just after the write labelled ``as_of``. Later writes change nothing."""
-        base, *later = (folder for folder, _ in self._version(as_of).parts)
-        return self._merged(base, later)
+        version = self._version(as_of)
+        return self._rows(version, version.partitions)
+
+    def read_around(self, wanted: DataFrame) -> DataFrame:
+        """Present rows, among them all whose key is in ``wanted``. Other partitions are skipped."""
+        version = self._version(None)
+        folders = version.partitions
+        if len(folders) > 1:
+            touched = [folders[one] for one in rows_by_partition(wanted, self.key, len(folders))]
+            folders = touched if any(touched) else [next(filter(None, folders))]
+        return self._rows(version, folders)
 
     def read_labelled(self, label: str) -> DataFrame:
         """Only the rows that were written under ``label``."""
@@ -62,7 +86,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> bool:
         """Make ``rows`` the whole table. Returns whether they were written."""
-        return self._commit(rows, label, [])
+        return self._commit(rows, label, None)
 
     def add(self, rows: DataFrame, label: str | None = None, onto: str | None = None) -> bool:
         """Append ``rows``, or upsert them if the table has a key, which they must not repeat.
@@ -70,43 +94,90 @@ class StoredTable:
         They are added to the present version, or to that labelled ``onto``. Apart from compaction,
         only they are written, however large the table. Returns whether they were.
         """
-        return self._commit(rows, label, self._version(onto).parts if onto or self.exists() else [])
+        return self._commit(rows, label, self._version(onto) if onto or self.exists() else None)
 
     def compact(self) -> None:
         """Rewrite the table as one full copy, so that readers have nothing to merge."""
         self.replace(self.read())
 
-    def _commit(self, rows: DataFrame, label: str | None, parts: list[tuple[str, int]]) -> bool:
+    def _commit(self, rows: DataFrame, label: str | None, onto: _Commit | None) -> bool:
         if label is not None and not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
         if label is not None and self.has(label):
             return False
-        number = self._count_commits()
-        folder = self._write(rows, number)
-        commit = _Commit(label, folder, self._compacted([*parts, (folder, 0)], number))
+        number = self._log.count()
+        if self.key and onto is None:
+            commit = self._dealt(rows, number)
+        else:
+            folder, onto = self._write(rows, number), onto or _Commit()
+            commit = onto._replace(parts=[*onto.parts, (folder, 0)])
+            compacted = self._upserts_compacted if self.key else self._appends_compacted
+            commit = compacted(commit, number)._replace(folder=folder)
         if label is not None:
-            storage.create_file(self.spark, f"{self.path}/labels/{label}/{folder}")
-        storage.create_file(self.spark, self._commit_path(number), json.dumps(commit))
+            storage.create_file(self.spark, f"{self.path}/labels/{label}/{commit.folder}")
+        self._log.write(number, commit._replace(label=label))
         return True
 
-    def _compacted(self, parts: list[tuple[str, int]], number: int) -> list[tuple[str, int]]:
-        span = MAX_PENDING + bool(self.key)
-        while len(parts) >= span and (self.key or parts[-span][1] == parts[-1][1]):
-            base, *later = (folder for folder, _ in parts[-span:])
-            rows = self._merged(base, later).hint("rebalance")
-            parts = [*parts[:-span], (self._write(rows, number), parts[-1][1] + 1)]
-        return parts
-
-    def _merged(self, base: str, later: list[str]) -> DataFrame:
-        if not (self.key and later):
-            return self._scan([base, *later])
-        # Folder names start with the commit's number, so later commits have greater paths.
-        versions = self._scan(later).selectExpr("*", "_metadata.file_path AS _version")
-        changes = last_per_key(versions, self.key, "_version").select(versions.columns[:-1])
-        return changes.unionByName(self._scan([base]).join(changes, self.key, "left_anti"))
+    def _appends_compacted(self, commit: _Commit, number: int) -> _Commit:
+        parts = commit.parts
+        while len(parts) >= MAX_PENDING and parts[-MAX_PENDING][1] == parts[-1][1]:
+            rows = self._scan(folder for folder, _ in parts[-MAX_PENDING:]).hint("rebalance")
+            parts = [*parts[:-MAX_PENDING], (self._write(rows, number), parts[-1][1] + 1)]
+        return commit._replace(parts=parts)
+
+    def _upserts_compacted(self, commit: _Commit, number: int) -> _Commit:
+        """Fold pending changes into the partitions that are worth it; the rest become one part."""
+        if len(commit.parts) < MAX_PENDING:
+            return commit
+        changes, folders = self._changes(commit), list(commit.partitions)
+        sizes = rows_by_partition(changes, self.key, max(1, len(folders)))
+        if count_partitions(commit.n_rows + sum(sizes.values())) >= 2 * len(folders):
+            return self._dealt(self._overlaid(changes, folders), number)
+        enough = commit.n_rows / len(folders) / ROWS_PER_CHANGE
+        due = [one for one, size in sizes.items() if size >= enough]
+        is_due, parts = key_partitions.is_among(PARTITION, due), []
+        placed = key_partitions.with_partition(changes, self.key, len(folders))
+        if len(due) < len(sizes):
+            parts.append((self._write(placed.where(f"NOT {is_due}").drop(PARTITION), number), 0))
+        if due:
+            rows = self._overlaid(placed.where(is_due).drop(PARTITION), [folders[n] for n in due])
+            for one, folder in self._write_partitions(rows, _new_name(number), len(folders)):
+                folders[one] = folder
+        n_rows = commit.n_rows + sum(sizes[one] for one in due)
+        return commit._replace(parts=parts, partitions=folders, n_rows=n_rows)
+
+    def _dealt(self, rows: DataFrame, number: int) -> _Commit:
+        """Write a full copy. The rows are computed once, then counted to size the partitions."""
+        name = _new_name(number)
+        with storage.folder_beside(self.spark, self._data(name)) as staged:
+            rows.write.parquet(f"{staged}/rows")
+            rows = self.spark.read.schema(rows.schema).parquet(f"{staged}/rows")
+            n_rows = rows.count()
+            n_partitions = count_partitions(n_rows)
+            if n_partitions == 1:
+                storage.move(self.spark, f"{staged}/rows", self._data(name))
+                return _Commit(None, name, [], [name], n_rows)
+            written = dict(self._write_partitions(rows, name, n_partitions))
+            return _Commit(None, name, [], list(map(written.get, range(n_partitions))), n_rows)
+
+    def _rows(self, version: _Commit, partitions: Sequence[str | None]) -> DataFrame:
+        if self.key and version.parts:
+            return self._overlaid(self._changes(version), partitions)
+        return self._scan([*partitions, *(folder for folder, _ in version.parts)])
+
+    def _changes(self, version: _Commit) -> DataFrame:
+        """The last pending row of each key. Later commits have greater paths."""
+        pending = self._scan(folder for folder, _ in version.parts)
+        versions = pending.selectExpr("*", "_metadata.file_path AS _version")
+        return last_per_key(versions, self.key, "_version").select(pending.columns)
+
+    def _overlaid(self, changes: DataFrame, partitions: Sequence[str | None]) -> DataFrame:
+        if not any(partitions):
+            return changes
+        return changes.unionByName(self._scan(partitions).join(changes, self.key, "left_anti"))
 
     def _version(self, label: str | None) -> _Commit:
-        commit = self._find(label) if label else self._load(self._count_commits() - 1)
+        commit = self._find(label) if label else self._load(self._log.count() - 1)
         if commit is None:
             raise FileNotFoundError(f"No {label or 'table'} has been committed at {self.path}")
         return commit
@@ -119,33 +190,32 @@ class StoredTable:
                 return commit
         return None
 
-    def _count_commits(self) -> int:
-        """Commits are numbered without gaps, so doubling and halving finds their end."""
-        bound = 1
-        while self._is_committed(bound - 1):
-            bound *= 2
-        return bisect_left(
-            range(bound - 1), True, bound // 2, key=lambda n: not self._is_committed(n)
-        )
-
     def _load(self, number: int) -> _Commit | None:
-        if not self._is_committed(number):
-            return None
-        return _Commit(*json.loads(storage.read_file(self.spark, self._commit_path(number))))
+        entry = self._log.read(number)
+        return entry and _Commit(*entry)
 
-    def _is_committed(self, number: int) -> bool:
-        return storage.exists(self.spark, self._commit_path(number))
+    def _write(self, rows: DataFrame, number: int) -> str:
+        name = _new_name(number)
+        rows.write.parquet(self._data(name))
+        return name
 
-    def _commit_path(self, number: int) -> str:
-        return f"{self.path}/commits/{number:010d}.json"
+    def _write_partitions(
+        self, rows: DataFrame, name: str, n_partitions: int
+    ) -> list[tuple[int, str]]:
+        """Returns the number and folder of each partition that got rows."""
+        key_partitions.write_partitions(rows, self._data(name), self.key, n_partitions)
+        written = (one for one in storage.list_names(self.spark, self._data(name)) if "=" in one)
+        return [(int(one.partition("=")[2]), f"{name}/{one}") for one in written]
+
+    def _scan(self, folders: Iterable[str | None]) -> DataFrame:
+        return self.spark.read.parquet(*map(self._data, filter(None, folders))).drop(PARTITION)
+
+    def _data(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
 
-    def _write(self, rows: DataFrame, number: int) -> str:
-        folder = f"{number:010d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{folder}")
-        return folder
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+def _new_name(number: int) -> str:
+    return f"{number:010d}-{uuid.uuid4().hex}"
 
 
 def content_label(rows: DataFrame) -> str:
