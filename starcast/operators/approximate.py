@@ -14,6 +14,7 @@ from starcast.operators import filtering, similarity
 from starcast.operators.filtering import NEIGHBOURS, REQUEST
 from starcast.operators.joins import lookup
 from starcast.operators.keyed import top_per_key
+from starcast.operators.meetings import CORRELATED
 from starcast.operators.rating_index import RatingIndex
 from starcast.operators.shortlist import nearest_by_mean
 from starcast.storage import materialize
@@ -35,7 +36,7 @@ def predict(
     ), filtering.requests_for(pairs, index)
     ordinary = filtering.stored_requests(lookup(requests.rows, popular, "pivot", "anti"), index)
     listed = materialize(shortlisted(lookup(requests.rows, popular, "pivot", "semi"), index, k))
-    weights = similarity.pair_overlaps(index, listed).where(similarity.CORRELATED)
+    weights = similarity.pair_overlaps(index, listed).where(CORRELATED)
     neighbours = filtering.top_neighbours(ordinary, index, k).unionByName(
         filtering.best_candidates(listed, weights, k)
     )

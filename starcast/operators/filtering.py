@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import DEFAULT_RATING, mean_gap_weight, rank_key
-from starcast.operators import similarity
+from starcast.operators import class_search, similarity
 from starcast.operators.joins import SMALL_JOIN, lookup, tiled_join
 from starcast.operators.keyed import top_per_key
+from starcast.operators.meetings import CORRELATED, both_ways
+from starcast.operators.rater_classes import RaterClasses, classes_if_cheaper, group_raters
 from starcast.operators.rating_index import RatingIndex
 from starcast.operators.ratings import fallback_rating
 from starcast.operators.shortlist import shortlist
-from starcast.operators.similarity import CORRELATED, UNORDERED_PAIR, both_ways
+from starcast.operators.similarity import UNORDERED_PAIR
 from starcast.schema import PAIR
 from starcast.storage import materialize, materialize_and_measure
 
@@ -44,11 +46,14 @@ class Search:
     Attributes:
         min_raters, min_requests: what a pivot must exceed to count as crowded.
         min_candidates: what all crowded pivots together must exceed for shortlists to pay off.
+        hot_raters: from how many on a pivot's raters are searched by class. By default the sizes of
+            the joins decide on that.
     """
 
     min_raters: int = 500
     min_requests: int = 500
     min_candidates: int = 2 * SMALL_JOIN
+    hot_raters: int | None = None
 
 
 EXACT = Search()
@@ -94,13 +99,37 @@ def candidates(requests: Requests, index: RatingIndex) -> DataFrame:
     return tiled_join(asking, raters, ["pivot"], at_most=requests.n_candidates)
 
 
-def needed_overlaps(requests: Requests, index: RatingIndex) -> DataFrame:
-    """The overlaps of at least each requester with its candidates, by the join with fewer rows."""
-    if index.rater_pairs > SMALL_JOIN:
+@dataclass(frozen=True)
+class Route:
+    """How overlaps are found: by ``classes``, by ``walking`` histories, or by the self-join."""
+
+    classes: RaterClasses | None = None
+    walking: bool = False
+
+    @classmethod
+    def cheapest(cls, requests: Requests, index: RatingIndex, search: Search = EXACT) -> Route:
+        """The route whose joins have the fewest rows. All give the same overlaps."""
+        if search.hot_raters is not None:
+            return cls(group_raters(index, search.hot_raters, requests.askers))
+        if index.rater_pairs <= SMALL_JOIN:
+            return cls()
         rows = similarity.join_rows(index, requests.rows, requests.askers)
-        if WALKING_COST * rows.walking < rows.meeting:
+        fewest = min(WALKING_COST * rows.walking, rows.meeting)
+        return cls(classes_if_cheaper(index, requests.askers, fewest), fewest < rows.meeting)
+
+    def overlaps(self, requests: Requests, index: RatingIndex) -> DataFrame:
+        """The overlaps of at least each requester with its candidates."""
+        if self.classes is not None:
+            compared = candidates(requests, index).selectExpr(*UNORDERED_PAIR)
+            return self.classes.overlaps(compared.distinct())
+        if self.walking:
             return similarity.pair_overlaps(index, candidates(requests, index))
-    return similarity.overlaps(index, requests.askers)
+        return similarity.overlaps(index, requests.askers)
+
+
+def needed_overlaps(requests: Requests, index: RatingIndex, search: Search = EXACT) -> DataFrame:
+    """The overlaps of at least each requester with its candidates, by the cheapest route."""
+    return Route.cheapest(requests, index, search).overlaps(requests, index)
 
 
 def best_candidates(listed: DataFrame, weights: DataFrame, k: int) -> DataFrame:
@@ -123,15 +152,13 @@ def top_neighbours(
     if requests.askers is not None:
         index = index.around(requests.rows)
     index = index.for_top(k)
-    weights = needed_overlaps(requests, index).where(CORRELATED).drop("n_common")
-    crowded = _crowded_pivots(requests, index, search)
-    if crowded is None:
-        return best_candidates(candidates(requests, index), weights, k)
-    weights = materialize(weights)
-    settled = materialize(_settle(requests, crowded, index, weights, k))
-    rest = requests.rows.join(settled.where("neighbour_rank = 1"), list(REQUEST), "left_anti")
-    scanned = best_candidates(candidates(stored_requests(rest, index), index), weights, k)
-    return scanned.unionByName(settled)
+    route = Route.cheapest(requests, index, search)
+    if route.classes is None:
+        return _from_candidates(requests, index, route, k, search)
+    hot = materialize(route.classes.cells.select("pivot").distinct())
+    for_hot, for_quiet = (lookup(requests.rows, hot, "pivot", how) for how in ("semi", "anti"))
+    weighed = _from_candidates(stored_requests(for_quiet, index), index, route, k, search)
+    return weighed.unionByName(class_search.best_raters(for_hot, route.classes, k))
 
 
 def weighted_ratings(neighbours: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
@@ -172,10 +199,26 @@ def predict_sizes(
     pairs: DataFrame, index: RatingIndex, sizes: Mapping[str, int], search: Search = EXACT
 ) -> DataFrame:
     """Add one prediction column for each named neighbourhood size, from a single search."""
+    index = index.for_pairs(pairs)
     neighbours = top_neighbours(requests_for(pairs, index), index, max(sizes.values()), search)
     return attach_ratings(pairs, index, weighted_ratings(neighbours, sizes))
 
 
+def _from_candidates(
+    requests: Requests, index: RatingIndex, route: Route, k: int, search: Search
+) -> DataFrame:
+    """The best of each request's candidates, of which only crowded pivots leave any out."""
+    weights = route.overlaps(requests, index).where(CORRELATED).drop("n_common")
+    crowded = _crowded_pivots(requests, index, search)
+    if crowded is None:
+        return best_candidates(candidates(requests, index), weights, k)
+    weights = materialize(weights)
+    settled = materialize(_settle(requests, crowded, index, weights, k))
+    rest = requests.rows.join(settled.where("neighbour_rank = 1"), list(REQUEST), "left_anti")
+    scanned = best_candidates(candidates(stored_requests(rest, index), index), weights, k)
+    return scanned.unionByName(settled)
+
+
 def _crowded_pivots(requests: Requests, index: RatingIndex, search: Search) -> DataFrame | None:
     """The pivots to search by shortlist and their ``n_raters``; None if that would not pay off."""
     if requests.n_candidates <= search.min_candidates:

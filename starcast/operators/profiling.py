@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup, tiled_join
 from starcast.operators.keyed import stack
+from starcast.operators.meetings import CORRELATED, MIN_OVERLAP
 from starcast.operators.rating_index import RatingIndex
-from starcast.operators.similarity import CORRELATED, MIN_OVERLAP, pair_overlaps
+from starcast.operators.similarity import pair_overlaps
 from starcast.storage import materialize
 
 

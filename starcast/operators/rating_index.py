@@ -9,6 +9,7 @@ handle many times more rows than there are ratings.
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 from starcast.operators.joins import SMALL_JOIN, lookup
 from starcast.operators.keyed import top_per_key
 from starcast.operators.ratings import with_stars
-from starcast.session import in_parallel
-from starcast.sources.text_output import replacing
+from starcast.session import in_parallel, together
+from starcast.sources.key_partitions import KeyedFiles
+from starcast.sources.text_output import located, replacing
 from starcast.storage import create_file, materialize, materialize_and_measure, read_file
 
-TABLES = ("entities", "pivots", "cells")
 DESCRIPTION = "index.json"
+# The most neighbours that a saved index serves, unless it is saved for more.
+SAVED_NEIGHBOURS = 100
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,7 @@ class RatingIndex:
             anchor, and whether it is ``eligible`` as a neighbour.
         rater_pairs: the sum of the squared popularities, which bounds a self-join of the cells.
         top: the most neighbours that a search of this index may keep, if it is limited.
+        files: for a saved index, those tables and each entity's ``histories``, stored by key.
     """
 
     axis: Axis
@@ -60,24 +64,55 @@ class RatingIndex:
     n_entities: int
     rater_pairs: float
     top: int | None = None
+    files: Mapping[str, KeyedFiles] | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RatingIndex:
-        """Read the index that was last saved at ``path``."""
-        axis, *figures = json.loads(read_file(spark, f"{path}/{DESCRIPTION}"))
-        return cls(
-            Axis(*axis), *(spark.read.parquet(f"{path}/{name}") for name in TABLES), *figures
-        )
-
-    def save(self, path: str) -> None:
+        """Open the index that was last saved at ``path``."""
+        path = located(spark, path)
+        axis, *figures, layouts = json.loads(read_file(spark, f"{path}/{DESCRIPTION}"))
+        files = {one: KeyedFiles.open(spark, f"{path}/{one}", **layouts[one]) for one in layouts}
+        tables = (files[name].all_rows() for name in ("entities", "pivots", "cells"))
+        return cls(Axis(*axis), *tables, *figures, files)
+
+    def save(self, path: str, max_neighbours: int = SAVED_NEIGHBOURS) -> None:
         """Replace the index at ``path``, so that later jobs can score without reading ratings."""
-        spark = self.cells.sparkSession
-        description = [astuple(self.axis), self.n_entities, self.rater_pairs, self.top]
-        with replacing(spark, path, (*TABLES, DESCRIPTION)) as folder:
-            in_parallel(
-                spark, lambda name: getattr(self, name).write.parquet(f"{folder}/{name}"), TABLES
-            )
-            create_file(spark, f"{folder}/{DESCRIPTION}", json.dumps(description))
+        spark, index = self.cells.sparkSession, self.for_top(self.top or max_neighbours)
+        tables = {
+            "entities": (index.entities, index.axis.entity),
+            "pivots": (index.pivots, index.axis.pivot),
+            "cells": (index.cells, "pivot"),
+            "histories": (index.cells.select("entity", "pivot"), "entity"),
+        }
+        with replacing(spark, path, (*tables, DESCRIPTION)) as folder:
+
+            def write(name: str) -> tuple[str, dict]:
+                rows, key = tables[name]
+                return name, KeyedFiles.write(rows, f"{folder}/{name}", key)
+
+            layouts = dict(in_parallel(spark, write, tables))
+            description = [astuple(index.axis), index.n_entities, index.rater_pairs, index.top]
+            create_file(spark, f"{folder}/{DESCRIPTION}", json.dumps([*description, layouts]))
+
+    def for_pairs(self, pairs: DataFrame) -> RatingIndex:
+        """As much of the index as scoring ``pairs`` needs. Of a saved one, only that is read.
+
+        That is their own ids, and the cells of the pivots that they name or their entities rated.
+        """
+        if self.files is None:
+            return self
+        ids = materialize(pairs.select(*astuple(self.axis)))
+        entities, pivots = together(
+            pairs.sparkSession,
+            lambda: materialize(self.files["entities"].rows_of(ids)),
+            lambda: materialize(self.files["pivots"].rows_of(ids)),
+        )
+        rated = self.files["histories"].rows_of(entities).select("pivot")
+        needed = materialize(rated.union(pivots.select("pivot")).distinct())
+        cells, figures = materialize_and_measure(self.files["cells"].rows_of(needed), n="count(*)")
+        rater_pairs = min(self.rater_pairs, figures["n"] ** 2)
+        tables = {"entities": entities, "pivots": pivots, "cells": cells}
+        return replace(self, **tables, rater_pairs=rater_pairs, files=None)
 
     def encode(self, pairs: DataFrame) -> DataFrame:
         """Add the codes, means and sizes of each pair's ids; null for unknown ids."""
@@ -116,7 +151,7 @@ class RatingIndex:
     def around(self, requests: DataFrame) -> RatingIndex:
         """The index with only the pivots that the requesting entities rated or ask about.
 
-        A small batch of requests then costs two scans of the cells, but no shuffle of them all.
+        The joins of a small batch of requests then shuffle only those cells.
         """
         if self.rater_pairs <= SMALL_JOIN:
             return self

@@ -1,12 +1,9 @@
 """Pearson similarity between entities, without pairing up the raters of the most popular pivots.
 
-A correlation needs two shared pivots. So two entities need not meet on a pivot that is the anchor
-(the most-rated pivot) of both: if they share another pivot they meet there, and the anchor's stars,
-which every cell carries, are added afterwards. A business that a third of all users rated is the
-anchor of them all, and produces no pairs. The result is exact.
-
-A second such business does produce them. If only some pairs are needed, it is then cheaper to walk
-the shorter history of each pair, which ``pair_overlaps`` does.
+Entities are compared where they meet (``meetings``), and one very popular pivot causes no meetings.
+A second one does. If only some pairs are needed, it is then cheaper to walk the shorter history of
+each pair, which ``pair_overlaps`` does. If many are, its raters are compared class by class
+(``rater_classes``). All three ways give the same figures.
 """
 
 from __future__ import annotations
@@ -14,32 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starcast.functions.weights import mean_gap_weight, pearson, rank_key
+from starcast.functions.weights import mean_gap_weight, rank_key
+from starcast.operators import class_search, meetings
 from starcast.operators.joins import lookup, tiled_join
 from starcast.operators.keyed import sorted_lists, top_per_key
+from starcast.operators.meetings import CORRELATED, SUMS, both_ways
+from starcast.operators.rater_classes import classes_if_cheaper, group_raters
 from starcast.operators.rating_index import RatingIndex
 from starcast.storage import materialize
 
-# The fewest shared pivots over which a correlation is computed.
-MIN_OVERLAP = 2
-CORRELATED = f"n_common >= {MIN_OVERLAP}"
-
 UNORDERED_PAIR = ("least(entity, neighbour) AS a", "greatest(entity, neighbour) AS b")
-# The sums over two entities' stars ``x`` and ``y`` that their correlation follows from.
-SUMS = {"x": "sum(x)", "y": "sum(y)", "xx": "sum(x * x)", "yy": "sum(y * y)", "xy": "sum(x * y)"}
 
 
 def join_rows(index: RatingIndex, requests: DataFrame, wanted: DataFrame | None) -> Row:
     """The rows that ``overlaps`` would join for ``wanted``, as ``meeting``, and at most how many
     ``pair_overlaps`` would for every candidate of the ``requests``, as ``walking``."""
     raters = (
-        _marked_cells(index, wanted)
+        meetings.marked_cells(index, wanted)
         .groupBy("pivot")
         .agg(
-            F.expr(
-                """double(count_if(wanted AND NOT anchored)) * count_if(eligible)
-                 + double(count_if(wanted AND anchored)) * count_if(eligible AND NOT anchored)"""
-            ).alias("meeting"),
+            F.expr(meetings.MEETING_ROWS).alias("meeting"),
             F.expr("double(count_if(eligible)) AS n_raters"),
             F.expr("double(sum(if(eligible, n_pivots, 0))) AS rater_pivots"),
         )
@@ -52,67 +43,13 @@ def join_rows(index: RatingIndex, requests: DataFrame, wanted: DataFrame | None)
     return by_pivot.selectExpr("coalesce(sum(meeting), 0) AS meeting", walking).first()
 
 
-def _marked_cells(index: RatingIndex, wanted: DataFrame | None) -> DataFrame:
-    cells = index.cells.selectExpr("*", "pivot = anchor AS anchored")
-    if wanted is None:
-        return cells.selectExpr("*", "true AS wanted")
-    marks = wanted.select("entity").distinct().selectExpr("entity", "true AS wanted")
-    return lookup(cells, marks, "entity")
-
-
-def _meetings(index: RatingIndex, wanted: DataFrame | None) -> DataFrame:
-    """One row per pair of entities and shared pivot, except for an anchor that both have."""
-    cells = _marked_cells(index, wanted)
-    seekers = cells.where("wanted").selectExpr(
-        "pivot",
-        "entity AS a",
-        "stars AS x",
-        "anchor AS anchor_a",
-        "anchor_stars AS anchor_x",
-        "eligible",
-        "explode(if(anchored, array(false), array(false, true))) AS partner_anchored",
-    )
-    partners = cells.where("eligible").selectExpr(
-        "pivot",
-        "entity AS b",
-        "stars AS y",
-        "anchor AS anchor_b",
-        "anchor_stars AS anchor_y",
-        "anchored AS partner_anchored",
-        "wanted AS partner_seeks",
-    )
-    met = tiled_join(seekers, partners, ["pivot", "partner_anchored"], at_most=index.rater_pairs)
-    # Two entities that find each other are kept in one direction only.
-    return met.where("a <= b OR partner_seeks IS NULL OR NOT eligible")
-
-
 def overlaps(index: RatingIndex, wanted: DataFrame | None = None) -> DataFrame:
     """``n_common`` and Pearson ``weight`` of entities ``a <= b`` that share more than an anchor.
 
     With ``wanted``, a table with an ``entity`` column, only pairs that include one of those
     entities are computed.
     """
-    sums = (
-        _meetings(index, wanted)
-        .groupBy("a", "b")
-        .agg(
-            F.expr("count(*) AS n"),
-            *(F.expr(total).alias(name) for name, total in SUMS.items()),
-            F.expr("max(if(anchor_a = anchor_b, anchor_x, NULL)) AS anchor_x"),
-            F.expr("max(if(anchor_a = anchor_b, anchor_y, NULL)) AS anchor_y"),
-        )
-        .selectExpr(
-            "least(a, b) AS a",
-            "greatest(a, b) AS b",
-            "n + if(anchor_x IS NULL, 0, 1) AS n_common",
-            "x + coalesce(anchor_x, 0) AS x",
-            "y + coalesce(anchor_y, 0) AS y",
-            "xx + coalesce(anchor_x * anchor_x, 0) AS xx",
-            "yy + coalesce(anchor_y * anchor_y, 0) AS yy",
-            "xy + coalesce(anchor_x * anchor_y, 0) AS xy",
-        )
-    )
-    return _with_pearson(sums)
+    return meetings.completed(meetings.meeting_sums(index, wanted))
 
 
 def pair_overlaps(index: RatingIndex, compared: DataFrame) -> DataFrame:
@@ -120,12 +57,8 @@ def pair_overlaps(index: RatingIndex, compared: DataFrame) -> DataFrame:
     pairs = materialize(compared.selectExpr(*UNORDERED_PAIR).distinct())
     totals = (F.expr(total).alias(name) for name, total in SUMS.items())
     shared = co_ratings(index, pairs.toDF("entity", "neighbour")).toDF("a", "b", "pivot", "x", "y")
-    return _with_pearson(shared.groupBy("a", "b").agg(F.expr("count(*) AS n_common"), *totals))
-
-
-def _with_pearson(sums: DataFrame) -> DataFrame:
-    weight = pearson(*map(F.col, ("n_common", *SUMS)))
-    return sums.select("a", "b", "n_common", weight.alias("weight"))
+    sums = shared.groupBy("a", "b").agg(F.expr("count(*) AS n_common"), *totals)
+    return meetings.with_pearson(sums)
 
 
 def correlations(index: RatingIndex, wanted: DataFrame | None = None) -> DataFrame:
@@ -200,10 +133,18 @@ def shared_ratings(
     return joined.withColumn("entries", F.expr("coalesce(entries, array())"))
 
 
-def most_similar(index: RatingIndex, k: int = 10) -> DataFrame:
-    """Each entity's ``k`` best positive correlations; ties go to more overlap, then smaller id."""
+def most_similar(index: RatingIndex, k: int = 10, hot_raters: int | None = None) -> DataFrame:
+    """Each entity's ``k`` best positive correlations; ties go to more overlap, then smaller id.
+
+    The raters of pivots that have at least ``hot_raters`` are searched by class. By default the
+    sizes of the joins decide on that. The lists are the same either way.
+    """
+    index = index.for_top(k + 1)
+    classes = classes_if_cheaper(index) if hot_raters is None else group_raters(index, hot_raters)
+    if classes is not None:
+        return class_search.most_similar(classes, k)
     strength = rank_key(F.col("weight"))
-    positive = correlations(index.for_top(k + 1)).where("a <> b").where(strength > 0)
+    positive = correlations(index).where("a <> b").where(strength > 0)
     order = [strength.desc(), F.desc("n_common"), "neighbour"]
     return top_per_key(both_ways(positive), ["entity"], order, k, "list_rank")
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import approximate, filtering, similarity
 from starcast.operators.approximate import MAX_RATERS
-from starcast.operators.filtering import NEIGHBOURS, Requests
+from starcast.operators.filtering import NEIGHBOURS, Requests, Search
+from starcast.operators.rater_classes import POPULAR_RATERS
 from starcast.operators.rating_index import BY_BUSINESS, BY_USER, Axis, RatingIndex, index_ratings
 from starcast.schema import PAIR
 from starcast.sources.tables import read_table
@@ -34,6 +35,19 @@ def cf_predict_item(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) ->
     return distil(spark, lambda: _predicted(spark, data_dir, BY_BUSINESS, k))
 
 
+def cf_predict_by_classes(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, hot_raters: int = POPULAR_RATERS
+) -> DataFrame:
+    """The user-based predictions, with the raters of all popular businesses searched by class.
+
+    ``cf_predict_user`` takes that route by itself once it saves most of the work.
+    """
+    pairs, search = unlabelled_pairs(spark, data_dir), Search(hot_raters=hot_raters)
+    return distil(
+        spark, lambda: filtering.predict(pairs, load_index(spark, data_dir), k, search=search)
+    )
+
+
 def saved_index_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = NEIGHBOURS
 ) -> DataFrame:

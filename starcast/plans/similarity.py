@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.operators import similarity
 from starcast.operators.hit_rates import hit_rates, most_popular_unrated, new_likes
+from starcast.operators.joins import lookup
 from starcast.operators.keyed import stack
 from starcast.operators.profiling import overlapping_entities
+from starcast.operators.rater_classes import POPULAR_RATERS, class_members, hot_pivots
 from starcast.operators.rating_index import BY_BUSINESS, BY_USER, RatingIndex
 from starcast.operators.ratings import current_ratings
 from starcast.plans.filtering import load_index
@@ -43,6 +46,34 @@ def similar_users_top10(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return _most_similar(load_index(spark, data_dir, BY_USER), k)
 
 
+def similar_users_by_classes(
+    spark: SparkSession, data_dir: str, k: int = 10, hot_raters: int = POPULAR_RATERS
+) -> DataFrame:
+    """The same lists, with the raters of all popular businesses searched by class up to a bound.
+
+    ``similar_users_top10`` takes that route by itself once it saves most of the work.
+    """
+    return _most_similar(load_index(spark, data_dir, BY_USER), k, hot_raters)
+
+
+def user_taste_classes(
+    spark: SparkSession, data_dir: str, hot_raters: int = POPULAR_RATERS
+) -> DataFrame:
+    """Group the users who gave the same stars to the same popular businesses, by their least id.
+
+    Large classes over many businesses point to coordinated accounts.
+    """
+    index = load_index(spark, data_dir, BY_USER)
+    # Without an anchor, nothing but the stars on the popular businesses tells classes apart.
+    unanchored = index.cells.withColumns({"anchor": F.lit(0), "anchor_stars": F.lit(0)})
+    cells = materialize(lookup(unanchored, hot_pivots(index, hot_raters), "pivot", "semi"))
+    members = class_members(cells)
+    rated = cells.groupBy(F.col("entity").alias("kin")).agg(F.expr("count(*) AS n_businesses"))
+    sizes = members.groupBy("kin").agg(F.expr("count(*) AS n_users")).join(rated, "kin")
+    named = index.name_entities(lookup(members, sizes, "kin"), entity="user_id", kin="class_id")
+    return named.select("user_id", "class_id", "n_users", "n_businesses")
+
+
 def recommend_item_cf_top10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each user, ``k`` unrated businesses that resemble those they rated highly."""
     index = load_index(spark, data_dir, BY_BUSINESS)
@@ -81,8 +112,8 @@ def approx_overlapping_businesses(
     return named.select(*BUSINESS_PAIR, "n_common", "jaccard")
 
 
-def _most_similar(index: RatingIndex, k: int) -> DataFrame:
+def _most_similar(index: RatingIndex, k: int, hot_raters: int | None = None) -> DataFrame:
     own = index.axis.entity
-    lists = similarity.most_similar(index, k)
+    lists = similarity.most_similar(index, k, hot_raters)
     named = index.name_entities(lists, entity=own, neighbour="similar_id")
     return named.select(own, "list_rank", "similar_id", "n_common", "weight")

@@ -1,5 +1,6 @@
 """What the similarity jobs must return, in DuckDB SQL that compares all pairs."""
 
+from starcast.operators.rater_classes import POPULAR_RATERS
 from starcast.plans.filtering_sql import PEARSON
 from starcast.plans.ratings_sql import CURRENT
 from starcast.plans.text_sql import last
@@ -27,6 +28,15 @@ BUSINESS_PEARSON_MATRIX = f"""
 SELECT a AS business_a, b AS business_b, n_common, weight
 FROM {correlated("business_id", "user_id")} WHERE a < b"""
 
+USER_TASTE_CLASSES = f"""
+WITH popular AS (
+    SELECT * FROM {CURRENT} QUALIFY count(*) OVER (PARTITION BY business_id) >= {POPULAR_RATERS}),
+tastes AS (SELECT user_id, list((business_id, stars) ORDER BY business_id) AS taste
+           FROM popular GROUP BY user_id)
+SELECT user_id, min(user_id) OVER same AS class_id, count(*) OVER same AS n_users,
+       len(taste) AS n_businesses
+FROM tastes WINDOW same AS (PARTITION BY taste)"""
+
 SIMILAR_BUSINESSES_TOP10 = _most_similar("business_id", "user_id")
 
 SIMILAR_USERS_TOP10 = _most_similar("user_id", "business_id")

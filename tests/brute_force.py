@@ -26,6 +26,22 @@ def neighbour_lists(ratings: list[tuple], pairs: list[tuple], k: int) -> list[tu
     return rows
 
 
+def similar_lists(ratings: list[tuple], k: int) -> list[tuple]:
+    """``(user, rank, other, n_common, weight)`` from the matrix of all correlations."""
+    history = pd.DataFrame(ratings, columns=["user", "business", "stars"]).dropna()
+    matrix = history.pivot_table("stars", index="business", columns="user", aggfunc="last")
+    present, users = matrix.notna().to_numpy(float), list(matrix.columns)
+    correlations, rows = matrix.corr().fillna(0).to_numpy(), []
+    for user, weights, shared in zip(users, correlations, present.T @ present):
+        order = np.lexsort((-shared, -weights.round(9)))[: k + 1]
+        best = [other for other in order if users[other] != user and weights[other].round(9) > 0]
+        rows += [
+            (user, rank, users[other], int(shared[other]), float(weights[other]))
+            for rank, other in enumerate(best[:k], 1)
+        ]
+    return rows
+
+
 def components(links: list[tuple[str, str]]) -> list[tuple]:
     """``(kind, id, least user, users, businesses)``, found by merging sets link by link."""
     groups: list[set] = []

@@ -134,3 +134,21 @@ def executed_plan(result: DataFrame) -> str:
     """Run ``result`` and return its physical plan as adaptive execution finally chose it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """Run ``result`` and return how many rows its scans read from files."""
+
+    def below(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if name == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return below(node.plan())
+        return sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    fresh = result.select("*")
+    fresh.collect()
+    return below(fresh._jdf.queryExecution().executedPlan())
