@@ -1,81 +1,47 @@
-"""Latent factors from Spark ML's alternating least squares.
+"""Latent factors by alternating least squares.
 
-ALS keeps all ratings of an id in one block. So an id with very many is split into several
-stand-ins, each with a random share of them. A last round of least squares over all ratings then
-gives every id, split or not, its one vector.
+Each half-step sums every id's normal equations with a plain aggregation and solves them. Spark ML's
+version keeps all ratings of an id in one block; here an id with very many is like any other.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.models.embeddings import Embeddings, offsets_and_residuals
 from starcast.operators.joins import lookup
-from starcast.operators.keyed import running_total
-from starcast.schema import PAIR
-from starcast.session import in_parallel
-from starcast.storage import enable_checkpoints, materialize, materialize_and_measure
+from starcast.storage import materialize
 
-RATINGS_PER_STAND_IN = 100_000
-RATINGS_PER_BLOCK = 2_000_000
 # Keeps the equations of an id with few ratings solvable when the penalty is switched off.
 MIN_PENALTY = 1e-9
 
 
 def fit_factors(
-    ratings: DataFrame,
-    rank: int = 8,
-    penalty: float = 0.25,
-    iterations: int = 6,
-    seed: int = 42,
-    ratings_per_stand_in: int = RATINGS_PER_STAND_IN,
+    ratings: DataFrame, rank: int = 8, penalty: float = 0.25, iterations: int = 7, seed: int = 42
 ) -> Embeddings:
     """Learn an offset and a vector of length ``rank`` for each id in the current rating matrix."""
-    spark = ratings.sparkSession
+    if min(rank, iterations) < 1:
+        raise ValueError("rank and iterations must be positive")
     offsets, residuals = offsets_and_residuals(ratings)
-    numberings = in_parallel(spark, lambda key: _number(residuals, key, ratings_per_stand_in), PAIR)
-    numbered = residuals
-    for key, numbering in zip(PAIR, numberings):
-        stand_in = f"int(first + pmod(xxhash64({', '.join(PAIR)}), n_stand_ins)) AS {key}_number"
-        numbered = lookup(numbered, numbering, key).selectExpr(*numbered.columns, stand_in)
-    numbered, figures = materialize_and_measure(numbered, n_ratings="count(*)")
-    if figures["n_ratings"] == 0:
-        empty = (residuals.selectExpr(key, "array(float(0)) AS vector") for key in PAIR)
-        return Embeddings.combine(offsets, *empty)
-
-    enable_checkpoints(spark)
-    cores = spark.sparkContext.defaultParallelism
-    n_blocks = max(cores, math.ceil(figures["n_ratings"] / RATINGS_PER_BLOCK))
-    model = ALS(
-        userCol="user_id_number",
-        itemCol="business_id_number",
-        ratingCol="residual",
-        rank=rank,
-        regParam=penalty,
-        maxIter=iterations,
-        seed=seed,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-    ).fit(numbered)
-    stand_ins = model.itemFactors.selectExpr("id AS business_id_number", "features AS vector")
-    users = solve_vectors(
-        lookup(numbered, stand_ins, "business_id_number"), "user_id", rank, penalty
-    )
-    businesses = solve_vectors(lookup(residuals, users, "user_id"), "business_id", rank, penalty)
+    # Hashes of this scale make vectors of about unit length.
+    scale = (3 / rank) ** 0.5 / 2**63
+    start = (F.xxhash64(F.lit(seed), F.lit(place), "business_id") * scale for place in range(rank))
+    businesses = residuals.select("business_id").distinct().withColumn("vector", F.array(*start))
+    for _ in range(iterations):
+        rated = lookup(residuals, businesses, "business_id")
+        users = solve_vectors(rated, "user_id", rank, penalty)
+        rated = lookup(residuals, users, "user_id")
+        businesses = solve_vectors(rated, "business_id", rank, penalty)
     return Embeddings.combine(offsets, users, businesses)
 
 
 def solve_vectors(rows: DataFrame, key: str, rank: int, penalty: float) -> DataFrame:
     """Each ``key``'s ridge solution for its rows' ``residual`` and the other side's ``vector``.
 
-    As in ALS, the penalty grows with the number of rows. Spark sums the normal equations before
-    the shuffle, so an id with very many rows is no different from any other.
+    The penalty grows with the number of rows.
     """
     upper = np.triu_indices(rank)
 
@@ -95,13 +61,3 @@ def solve_vectors(rows: DataFrame, key: str, rank: int, penalty: float) -> DataF
     moments = (f"sum(double(residual) * vector[{place}])" for place in range(rank))
     sums = (F.array(*map(F.expr, totals)) for totals in (products, moments))
     return materialize(rows.groupBy(key).agg(solve(*sums).alias("vector")))
-
-
-def _number(residuals: DataFrame, key: str, ratings_per_stand_in: int) -> DataFrame:
-    """Give each id ``n_stand_ins`` consecutive numbers from ``first``, using all 32 bits."""
-    sizes = residuals.groupBy(key).agg(
-        F.expr(f"ceil(count(*) / {ratings_per_stand_in}) AS n_stand_ins")
-    )
-    ends = running_total(sizes, [key], F.col("n_stand_ins"), "taken")
-    first = f"taken - n_stand_ins - {2**31} AS first"
-    return materialize(ends.selectExpr(key, "n_stand_ins", first))

@@ -215,10 +215,8 @@ def test_factors_predict_warm_pairs_and_fall_back_for_cold_ones(spark, medium_ta
     assert stored.users.count() == len(sql_frame(ratings_sql.USER_MEAN_RATING, medium_tables))
 
 
-def test_a_split_business_gets_the_least_squares_vector_of_all_its_ratings(spark, awkward_tables):
-    fitted = fit_factors(
-        read_table(spark, awkward_tables, "ratings"), 3, 0.05, ratings_per_stand_in=5
-    )
+def test_a_hot_business_gets_the_least_squares_vector_of_all_its_ratings(spark, awkward_tables):
+    fitted = fit_factors(read_table(spark, awkward_tables, "ratings"), 3, 0.05)
     cells = sql_frame(ratings_sql.CURRENT_RATING_MATRIX, awkward_tables)
     raters = cells[cells.business_id == "hot"].merge(fitted.users.toPandas())
     hot, design = fitted.businesses.where("business_id = 'hot'").first(), np.stack(raters.vector)
@@ -235,10 +233,10 @@ def test_factors_cover_awkward_pairs(spark, awkward_tables):
 @pytest.mark.parametrize(
     "fit",
     [
-        lambda ratings: fit_factors(ratings, rank=2, ratings_per_stand_in=40),
+        lambda ratings: fit_factors(ratings, rank=2),
         lambda ratings: fit_autoencoder(ratings, AutoencoderSettings(size=4)),
     ],
-    ids=["factors-with-split-businesses", "autoencoder"],
+    ids=["factors", "autoencoder"],
 )
 def test_vectors_find_tastes_that_offsets_cannot(spark, fit):
     # Two camps of users like opposite halves of the businesses, so every mean is 3.
