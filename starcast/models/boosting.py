@@ -11,16 +11,20 @@ one, and fits the leaves of those that are deep enough.
   each tree its residuals after all earlier trees, exactly.
 
 The rows lie in *shards* of bounded size. If there are more cores than shards, each shard is copied
-into *lanes* that serve different trees. Neither has any influence on the model, and tasks keep no
-state, so a lost one is simply run again.
+into *lanes* that serve different trees; if fewer, a task adds up several shards before it shuffles.
+Neither has any influence on the model. Executors choose the splits and solve the leaves, and only
+those are collected. Tasks keep no state, so a lost one is simply run again, and with a journal the
+whole application may be lost too.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,26 +33,46 @@ from pyspark.sql import functions as F
 
 from starcast.models import histograms, trees
 from starcast.models.forest import Blocks, Forest
-from starcast.models.histograms import SHARD_SCHEMA, SPLIT, Shard
+from starcast.models.histograms import SHARD_SCHEMA, SPLIT, Shard, Splits
+from starcast.models.journal import Arrays, Journal, NoJournal
 from starcast.models.totals import summed
 from starcast.models.trees import BoostingSettings, TreeArrays
+from starcast.sources.stored_table import content_label
 
 SHARD_ROWS = 1 << 20
+MAX_SHARDS_PER_TASK = 8
 # Residuals change fastest at first, so a pass starts one more tree only for every so many so far.
 WIDENING_ROUNDS = 6
 # The stored residuals are brought up to date when this many more trees are finished.
 REFRESH_ROUNDS = 96
 # Values are counted in cells that leave out this many of their last bits.
 CELL_BITS = 12
+# Fitting a tree's leaves takes about this share of the time of choosing a split.
+LEAF_EFFORT = 0.4
+LEAVES = "leaves"
+
+
+class Progress(NamedTuple):
+    """The rounds that are finished after a pass, and how many of them the journal supplied."""
+
+    n_finished: int
+    n_kept: int
+
+
+Watcher = Callable[[Progress], object]
 
 
 @dataclass(frozen=True)
 class _Shards:
-    """Binned rows and their residuals, checkpointed as one row per shard and lane."""
+    """Binned rows and their residuals after ``n_applied`` trees, as one row per shard and lane.
+
+    Each lane has ``n_parts`` checkpointed partitions.
+    """
 
     rows: DataFrame
-    n_shards: int
+    n_parts: int
     n_lanes: int
+    n_applied: int = 0
 
 
 def train_forest(
@@ -56,36 +80,51 @@ def train_forest(
     settings: BoostingSettings,
     usable: Sequence[int] | None = None,
     shard_rows: int = SHARD_ROWS,
+    journal: str | None = None,
+    watch: Watcher | None = None,
 ) -> Forest:
-    """Fit a forest whose splits use the features at the ``usable`` positions, by default all."""
-    rounds, depth, width = settings.rounds, settings.depth, settings.rounds_per_pass
+    """Fit a forest whose splits use the features at the ``usable`` positions, by default all.
+
+    Every pass is recorded in the folder ``journal``, if one is given, and passes that an earlier
+    run on the same rows and settings recorded there are taken over. ``watch`` hears of each pass.
+    """
+    rounds, depth = settings.rounds, settings.depth
     features, cuts = np.zeros((rounds, depth), np.int32), np.zeros((rounds, depth), np.uint8)
     leaves = np.zeros((rounds, 1 << depth))
     if blocks.n_rows == 0:
         return Forest(blocks.mean_label, features, cuts.astype(np.float32), leaves)
-    thresholds = quantile_thresholds(blocks, settings.n_thresholds)
+    records = _opened(journal, blocks, settings, usable)
+    base, thresholds = records.get(
+        "start", lambda: (blocks.mean_label, quantile_thresholds(blocks, settings.n_thresholds))
+    )
+    blocks, shards, n_kept = replace(blocks, mean_label=float(base)), None, 0
     allowed = np.array(range(len(thresholds)) if usable is None else usable, np.int32)
-    shards, n_applied = _binned(blocks, allowed, thresholds[allowed], shard_rows, width), 0
 
-    def finished(first: int, stop: int) -> TreeArrays:
-        return features[first:stop], cuts[first:stop], leaves[first:stop]
+    def compute(levels: dict[int, int]) -> Arrays:
+        """One pass for the unfinished trees, each of which has so many levels."""
+        nonlocal shards
+        width, n_finished = settings.rounds_per_pass, min(levels)
+        shards = shards or _binned(blocks, allowed, thresholds[allowed], shard_rows, width)
+
+        def unapplied() -> TreeArrays:
+            return tuple(one[shards.n_applied : n_finished] for one in (features, cuts, leaves))
+
+        if n_finished - shards.n_applied >= REFRESH_ROUNDS:
+            shards = _advanced(shards, unapplied())
+        growing = {tree: (features[tree, :n], cuts[tree, :n]) for tree, n in levels.items()}
+        return _one_pass(shards, unapplied(), growing, settings)
 
     starts = starting_passes(settings)
     for step in range(starts[-1] + depth + 1):
-        n_finished, n_started = bisect_left(starts, step - depth), bisect_right(starts, step)
-        if n_finished - n_applied >= REFRESH_ROUNDS:
-            shards, n_applied = _advanced(shards, finished(n_applied, n_finished)), n_finished
-        levels = {tree: step - starts[tree] for tree in range(n_finished, n_started)}
-        growing = {tree: (features[tree, :n], cuts[tree, :n]) for tree, n in levels.items()}
-        answers = _one_pass(shards, finished(n_applied, n_finished), growing, settings)
-        for tree, level in levels.items():
-            if level < depth:
-                features[tree, level], cuts[tree, level] = answers[tree, SPLIT]
-            else:
-                earlier = [
-                    (answers[tree, other], leaves[other]) for other in range(n_finished, tree)
-                ]
-                leaves[tree] = histograms.leaf_values(answers[tree, tree], earlier, settings)
+        first, n_finished = bisect_left(starts, step - depth), bisect_right(starts, step - depth)
+        levels = {tree: step - starts[tree] for tree in range(first, bisect_right(starts, step))}
+        name = f"pass-{step:06d}"
+        splits, leaves[first:n_finished] = records.get(name, partial(compute, levels))
+        for tree, split in enumerate(splits, n_finished):
+            features[tree, levels[tree]], cuts[tree, levels[tree]] = split
+        n_kept += (n_finished - first) * (name in records.replayed)
+        if watch:
+            watch(Progress(n_finished, n_kept))
     return Forest(blocks.mean_label, allowed[features], thresholds[allowed[features], cuts], leaves)
 
 
@@ -101,8 +140,8 @@ def starting_passes(settings: BoostingSettings) -> list[int]:
 def quantile_thresholds(blocks: Blocks, n_thresholds: int) -> np.ndarray:
     """For each feature, thresholds at quantiles of all rows, filled up with infinity.
 
-    The least value is always one, which lets a tree tell missing values from all others. What is
-    collected is one count per cell of nearly equal values, of which a feature has at most 2^20.
+    The least value is always one, which lets a tree tell missing values from all others. A task
+    chooses them from one count per cell of nearly equal values; a feature has at most 2^20 cells.
     """
 
     def count(batches):
@@ -114,31 +153,43 @@ def quantile_thresholds(blocks: Blocks, n_thresholds: int) -> np.ndarray:
                     {"feature": np.full(len(n), feature), "cell": cell, "value": distinct, "n": n}
                 )
 
-    cells = (
+    def choose(cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by("value")
+        counts, places = cells["n"].to_numpy(), np.arange(len(cells) - 1)
+        if len(places) > n_thresholds:
+            ranks = np.arange(n_thresholds) * counts.sum() / n_thresholds
+            places = np.intersect1d(places, counts.cumsum().searchsorted(ranks))
+        chosen = np.full(n_thresholds, np.inf, np.float32)
+        chosen[: len(places)] = cells["value"].to_numpy()[places]
+        return pa.table({"feature": cells["feature"][:1], "thresholds": [chosen]})
+
+    chosen = (
         blocks.packed.mapInArrow(count, "feature bigint, cell int, value float, n bigint")
         .groupBy("feature", "cell")
         .agg(F.expr("max(value) AS value"), F.expr("sum(n) AS n"))
-        .toArrow()
-        .sort_by([("feature", "ascending"), ("value", "ascending")])
+        .groupBy("feature")
+        .applyInArrow(choose, "feature bigint, thresholds array<float>")
     )
-    borders = np.flatnonzero(np.diff(cells["feature"].to_numpy())) + 1
-    columns = (np.split(cells[name].to_numpy(), borders) for name in ("value", "n"))
-    thresholds = np.full((len(borders) + 1, n_thresholds), np.inf, np.float32)
-    for chosen, values, counts in zip(thresholds, *columns):
-        places = np.arange(len(values) - 1)
-        if len(places) > n_thresholds:
-            ranks = np.arange(n_thresholds) * counts.sum() / n_thresholds
-            places = np.intersect1d(places, counts.cumsum().searchsorted(ranks))
-        chosen[: len(places)] = values[places]
-    return thresholds
+    return np.array([thresholds for _, thresholds in sorted(chosen.collect())], np.float32)
+
+
+def _opened(
+    folder: str | None, blocks: Blocks, settings: BoostingSettings, usable: Sequence[int] | None
+) -> Journal | NoJournal:
+    if folder is None:
+        return NoJournal()
+    made_from = (content_label(blocks.packed), settings, usable is None or list(map(int, usable)))
+    return Journal(blocks.packed.sparkSession, folder, made_from)
 
 
 def _binned(
     blocks: Blocks, allowed: np.ndarray, thresholds: np.ndarray, shard_rows: int, max_lanes: int
 ) -> _Shards:
     base, cores = blocks.mean_label, blocks.packed.sparkSession.sparkContext.defaultParallelism
-    n_shards = min(blocks.n_blocks, math.ceil(blocks.n_rows / shard_rows))
-    n_lanes = max(1, min(max_lanes, cores // n_shards))
+    needed = min(blocks.n_blocks, math.ceil(blocks.n_rows / shard_rows))
+    n_parts = min(needed, cores * math.ceil(needed / (cores * MAX_SHARDS_PER_TASK)))
+    n_shards = n_parts * math.ceil(needed / n_parts)
+    n_lanes = max(1, min(max_lanes, cores // n_parts))
 
     def gather(members: pa.Table) -> pa.Table:
         _, *columns = zip(*trees.unpack_blocks(members.sort_by("block").to_batches()))
@@ -151,40 +202,51 @@ def _binned(
         )
         return pa.table(shard.packed())
 
-    first = f"int(block % {n_shards}) * {n_lanes}"
+    first = f"int(shard % {n_parts}) * {n_lanes}"
     rows = (
-        blocks.packed.selectExpr(
-            "*", f"explode(sequence({first}, {first} + {n_lanes - 1})) AS task"
-        )
-        .repartitionById(n_shards * n_lanes, "task")
-        .groupBy("task")
+        blocks.packed.selectExpr("*", f"block % {n_shards} AS shard")
+        .selectExpr("*", f"explode(sequence({first}, {first} + {n_lanes - 1})) AS task")
+        .repartitionById(n_parts * n_lanes, "task")
+        .groupBy("task", "shard")
         .applyInArrow(gather, SHARD_SCHEMA)
     )
-    return _Shards(rows.checkpoint(), n_shards, n_lanes)
+    return _Shards(rows.checkpoint(), n_parts, n_lanes)
 
 
 def _advanced(shards: _Shards, finished: TreeArrays) -> _Shards:
     def advance(batches):
         return (shard.packed() for shard in histograms.read_shards(batches, finished))
 
-    return replace(shards, rows=shards.rows.mapInArrow(advance, SHARD_SCHEMA).checkpoint())
+    rows = shards.rows.mapInArrow(advance, SHARD_SCHEMA).checkpoint()
+    return replace(shards, rows=rows, n_applied=shards.n_applied + len(finished[0]))
 
 
 def _one_pass(
-    shards: _Shards, finished: TreeArrays, growing: histograms.Splits, settings: BoostingSettings
-) -> dict:
-    """Each growing tree's next split, or the totals that its leaves follow from."""
-    n_lanes, penalty = shards.n_lanes, settings.penalty
+    shards: _Shards, finished: TreeArrays, unfinished: Splits, settings: BoostingSettings
+) -> Arrays:
+    """The next split of each tree that is still growing, and the leaves of the others."""
+    grown = {tree: one for tree, one in unfinished.items() if len(one[0]) == settings.depth}
+    growing = {tree: one for tree, one in unfinished.items() if tree not in grown}
+    # The first lane sees to all leaves, and each split goes to the lane with the least to do.
+    efforts, lanes = [LEAF_EFFORT * len(grown)] + [0.0] * (shards.n_lanes - 1), {}
+    for tree in growing:
+        lanes[tree] = efforts.index(min(efforts))
+        efforts[lanes[tree]] += 1
 
     def tally(batches):
         for shard in histograms.read_shards(batches, finished):
-            part, lane = divmod(shard.task, n_lanes)
-            for tree in growing:
-                if tree % n_lanes == lane:
-                    for other, totals in histograms.tree_totals(shard, tree, growing, settings):
-                        yield part, (tree, other), totals
+            part, lane = divmod(shard.task, len(efforts))
+            for tree in (tree for tree in growing if lanes[tree] == lane):
+                yield part, (tree, SPLIT), histograms.split_totals(shard, tree, growing, settings)
+            if lane == 0:
+                yield from ((part, *one) for one in histograms.leaf_totals(shard, grown, settings))
+
+    def split(item, totals):
+        return histograms.best_split(totals, settings.penalty) if item[1] == SPLIT else None
 
-    def finish(item, totals):
-        return histograms.best_split(totals, penalty) if item[1] == SPLIT else tuple(totals)
+    def solve(totals_of):
+        return {LEAVES: histograms.solve_leaves(grown, totals_of, settings)}
 
-    return summed(shards.rows, shards.n_shards, tally, finish)
+    answers = summed(shards.rows, shards.n_parts, tally, split, solve)
+    splits = np.array([answers[tree, SPLIT] for tree in growing], np.int32)
+    return splits, answers.get(LEAVES, np.empty((0, 1 << settings.depth)))

@@ -64,6 +64,11 @@ class Forest:
         """The forest whose predictions are ``factor`` times these."""
         return Forest(factor * self.base, self.features, self.thresholds, factor * self.leaves)
 
+    def first_trees(self, n_trees: int) -> Forest:
+        """The forest as it stood after that many rounds."""
+        arrays = (self.features, self.thresholds, self.leaves)
+        return Forest(self.base, *(array[:n_trees] for array in arrays))
+
     @cached_property
     def shipped(self) -> Broadcast:
         """The three arrays as a broadcast. The settings bound its size, whatever the data."""

@@ -7,7 +7,7 @@ real part and the rows as the imaginary.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -61,35 +61,43 @@ def drawn_rows(draws: np.ndarray, tree: int, settings: BoostingSettings) -> np.n
     return np.flatnonzero(mixed < round(settings.subsample * 2**32))
 
 
-def tree_totals(
-    shard: Shard, tree: int, growing: Splits, settings: BoostingSettings
-) -> Iterator[tuple[int, Totals]]:
-    """What a tree needs from the drawn rows of a shard, each with a number that says what it is.
+def split_totals(shard: Shard, tree: int, growing: Splits, settings: BoostingSettings) -> Totals:
+    """The tallies of a tree's drawn rows by feature, node and bin."""
+    rows = drawn_rows(shard.draws, tree, settings)
+    tallies, n_bins = shard.residuals.take(rows) + 1j, settings.n_thresholds + 1
+    nodes, place = _occupied(trees.leaf_numbers(shard.bins, *growing[tree]).take(rows))
+    histograms, start = np.zeros((len(shard.bins), len(nodes), n_bins), complex), place * n_bins
+    for histogram, bins in zip(histograms, shard.bins):
+        np.add.at(histogram.reshape(-1), start + bins.take(rows), tallies)
+    return Totals(nodes, histograms)
+
 
-    ``SPLIT`` comes with the tallies by feature, node and bin. For a tree of full depth, its own
-    number comes with the tallies by leaf, and that of each earlier unfinished tree with the rows by
-    pair of leaves.
+def leaf_totals(
+    shard: Shard, grown: Splits, settings: BoostingSettings
+) -> Iterator[tuple[tuple[int, int], Totals]]:
+    """What the leaves of trees of full depth follow from, by the numbers of two trees.
+
+    A tree with itself has the tallies of its drawn rows by leaf, and with each earlier one the
+    number of those rows by pair of leaves.
     """
-    rows = drawn_rows(shard.draws, tree, settings)
-    tallies = shard.residuals.take(rows) + 1j
-    node = trees.leaf_numbers(shard.bins, *growing[tree]).take(rows)
-    # Most deep nodes are empty; numbering only the others keeps the totals small.
+    leaves = {n: trees.leaf_numbers(shard.bins, *grown[n]).astype(np.uint32) for n in grown}
+    for tree in grown:
+        rows = drawn_rows(shard.draws, tree, settings)
+        own = leaves[tree].take(rows)
+        occupied, place = _occupied(own)
+        by_leaf = np.zeros(len(occupied), complex)
+        np.add.at(by_leaf, place, shard.residuals.take(rows) + 1j)
+        yield (tree, tree), Totals(occupied, by_leaf[None])
+        for other in range(min(grown), tree):
+            pairs = own << settings.depth | leaves[other].take(rows)
+            pairs, n_rows = np.unique(pairs, return_counts=True)
+            yield (tree, other), Totals(pairs, n_rows[None])
+
+
+def _occupied(node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that have rows, which few deep ones do, and each row's place among them."""
     occupied = np.bincount(node, minlength=1) > 0
-    nodes, place = np.flatnonzero(occupied), (occupied.cumsum() - 1).take(node)
-    if len(growing[tree][0]) < settings.depth:
-        n_bins = settings.n_thresholds + 1
-        histograms, start = np.zeros((len(shard.bins), len(nodes), n_bins), complex), place * n_bins
-        for histogram, bins in zip(histograms, shard.bins):
-            np.add.at(histogram.reshape(-1), start + bins.take(rows), tallies)
-        yield SPLIT, Totals(nodes, histograms)
-        return
-    by_leaf = np.zeros(len(nodes), complex)
-    np.add.at(by_leaf, place, tallies)
-    yield tree, Totals(nodes, by_leaf[None])
-    for other in range(min(growing), tree):
-        pairs = node << settings.depth | trees.leaf_numbers(shard.bins, *growing[other]).take(rows)
-        pairs, n_rows = np.unique(pairs.astype(np.uint32), return_counts=True)
-        yield other, Totals(pairs, n_rows[None])
+    return np.flatnonzero(occupied), (occupied.cumsum() - 1).take(node)
 
 
 def best_split(histograms: Totals, penalty: float) -> tuple[int, int]:
@@ -102,15 +110,19 @@ def best_split(histograms: Totals, penalty: float) -> tuple[int, int]:
     return divmod(int(np.argmax(gains)), len(gains[0]))
 
 
-def leaf_values(
-    by_leaf: Totals, earlier: Sequence[tuple[Totals, np.ndarray]], settings: BoostingSettings
+def solve_leaves(
+    grown: Splits, totals_of: Callable[[tuple[int, int]], Totals], settings: BoostingSettings
 ) -> np.ndarray:
-    """A tree's leaves, given the rows they share with those of the pass's ``earlier`` trees."""
-    n_leaves = 1 << settings.depth
-    tallies = np.zeros(n_leaves, complex)
-    occupied, (found,) = by_leaf
-    tallies[occupied] = found
-    for (pairs, (n_rows,)), their_leaves in earlier:
-        own, theirs = np.divmod(pairs, n_leaves)
-        tallies -= np.bincount(own, n_rows * their_leaves[theirs], n_leaves)
-    return trees.on_grid(settings.learning_rate * tallies.real / (tallies.imag + settings.penalty))
+    """The leaves of each tree in turn, less what the earlier ones explain of their common rows."""
+    n_leaves, solved = 1 << settings.depth, {}
+    for tree in grown:
+        tallies = np.zeros(n_leaves, complex)
+        occupied, (found,) = totals_of((tree, tree))
+        tallies[occupied] = found
+        for other, their_leaves in solved.items():
+            pairs, (n_rows,) = totals_of((tree, other))
+            own, theirs = np.divmod(pairs, n_leaves)
+            tallies -= np.bincount(own, n_rows * their_leaves[theirs], n_leaves)
+        shrunk = settings.learning_rate * tallies.real / (tallies.imag + settings.penalty)
+        solved[tree] = trees.on_grid(shrunk)
+    return np.stack(list(solved.values()))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import DEFAULT_RATING
-from starcast.models.boosting import train_forest
+from starcast.models.boosting import Watcher, train_forest
 from starcast.models.forest import Blocks, Forest, pack_blocks
 from starcast.models.trees import BoostingSettings
 from starcast.operators.feature_statistics import feature_ranges
@@ -56,6 +56,12 @@ class RatingModel:
         vectors = with_vectors(tables.attach(pairs), self.scaler)
         return vectors.withColumn(column, self.forest.predict(F.col("vector"))).drop("vector")
 
+    def first_rounds(self, n_rounds: int) -> RatingModel:
+        """The model with only its first trees."""
+        forest = self.forest.first_trees(n_rounds)
+        settings = replace(self.settings, rounds=len(forest.leaves))
+        return replace(self, forest=forest, settings=settings)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the model at ``path`` in one commit; readers get the last complete one."""
         description = {
@@ -99,16 +105,26 @@ class TrainingSet:
         return cls(labelled_blocks(ratings, tables, scaler), scaler, tables)
 
     def fit(
-        self, settings: BoostingSettings = DEFAULT_SETTINGS, without: tuple[str, ...] = ()
+        self,
+        settings: BoostingSettings = DEFAULT_SETTINGS,
+        without: tuple[str, ...] = (),
+        journal: str | None = None,
+        watch: Watcher | None = None,
     ) -> RatingModel:
-        """Train a model that never looks at the features named in ``without``."""
+        """Train a model that never looks at the features named in ``without``.
+
+        With a ``journal`` folder, a run that died is continued. ``watch`` hears of each pass.
+        """
         usable = [place for place, name in enumerate(FEATURES) if name not in without]
-        forest = train_forest(self.blocks, settings, usable)
+        forest = train_forest(self.blocks, settings, usable, journal=journal, watch=watch)
         return RatingModel(forest, self.scaler, self.tables.as_of, settings)
 
 
 def train_model(
-    ratings: DataFrame, tables: FeatureTables, settings: BoostingSettings = DEFAULT_SETTINGS
+    ratings: DataFrame,
+    tables: FeatureTables,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    journal: str | None = None,
 ) -> RatingModel:
     """Train the rating model on every rating."""
-    return TrainingSet.prepare(ratings, tables).fit(settings)
+    return TrainingSet.prepare(ratings, tables).fit(settings, journal=journal)

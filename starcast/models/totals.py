@@ -1,11 +1,16 @@
-"""Adding up arrays across tasks, a few at a time, so that only finished answers are collected."""
+"""Adding up arrays across tasks, so that little is shuffled and only answers are collected.
+
+A task adds up all that it has tallied before it sends anything, and then sends only the cells that
+are not empty. Other tasks add those parts a few at a time, and the last draws the conclusions.
+"""
 
 from __future__ import annotations
 
 import math
 import pickle
 import sys
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from functools import reduce
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -18,8 +23,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # How many parts one task adds up.
 FAN_IN = 16
+CODEC = "zstd"
 
-SCHEMA = "part bigint, item string, content binary"
+SCHEMA = "item string, receiver bigint, part bigint, content binary"
 
 
 class Totals(NamedTuple):
@@ -29,46 +35,113 @@ class Totals(NamedTuple):
     values: np.ndarray
 
 
-def add(parts: Sequence[Totals]) -> Totals:
-    """The sum of totals that may have different keys."""
-    keys, like = np.unique(np.concatenate([part.keys for part in parts])), parts[0].values
-    values = np.zeros((len(like), len(keys), *like.shape[2:]), like.dtype)
-    for part in parts:
-        values[:, keys.searchsorted(part.keys)] += part.values
+def add(first: Totals, second: Totals) -> Totals:
+    """The sum of two totals that may have different keys."""
+    if np.array_equal(first.keys, second.keys):
+        return Totals(first.keys, first.values + second.values)
+    keys, places = np.unique(np.concatenate([first.keys, second.keys]), return_inverse=True)
+    values = np.zeros((len(first.values), len(keys), *first.values.shape[2:]), first.values.dtype)
+    values[:, places[: len(first.keys)]] = first.values
+    values[:, places[len(first.keys) :]] += second.values
     return Totals(keys, values)
 
 
+def pack(totals: Totals) -> tuple:
+    """The exact totals as built-in types: the keys' gaps, a bitmap of filled cells, and those."""
+    keys, values = totals
+    gaps, filled = np.diff(keys, prepend=keys.dtype.type(0)), values != 0
+    return values.shape, *map(_squeezed, (gaps, np.packbits(filled), values[filled]))
+
+
+def unpack(packed: tuple) -> Totals:
+    """The totals that ``pack`` was given."""
+    shape, *arrays = packed
+    gaps, bitmap, cells = (_restored(*array) for array in arrays)
+    values = np.zeros(math.prod(shape), cells.dtype)
+    values[np.unpackbits(bitmap, count=len(values)).view(bool)] = cells
+    return Totals(gaps.cumsum(dtype=gaps.dtype), values.reshape(shape))
+
+
+def _squeezed(numbers: np.ndarray) -> tuple[str, int, list[bytes]]:
+    """Compresses the first bytes of all numbers, then the second: most of those hardly vary."""
+    planes = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T
+    squeezed = [pa.compress(plane.tobytes(), CODEC, asbytes=True) for plane in planes]
+    return numbers.dtype.str, len(numbers), squeezed
+
+
+def _restored(kind: str, n_numbers: int, squeezed: list[bytes]) -> np.ndarray:
+    planes = (pa.decompress(plane, n_numbers, CODEC, asbytes=True) for plane in squeezed)
+    return np.stack([np.frombuffer(plane, np.uint8) for plane in planes], axis=1).ravel().view(kind)
+
+
 def summed(
     rows: DataFrame,
     n_parts: int,
     tally: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, Hashable, Totals]]],
-    finish: Callable[[Hashable, Totals], Any],
+    answer: Callable[[Hashable, Totals], Any],
+    conclude: Callable[[Callable[[Hashable], Totals]], dict],
 ) -> dict:
-    """For each item, ``finish`` of its totals over all parts.
+    """The answers that follow from each item's totals over all parts.
 
-    ``tally`` reads a partition and gives a part's number, an item and its totals in that part.
-    Items and finished answers must consist of built-in types and arrays.
+    Args:
+        tally: reads a partition, and gives its part's number with each item and totals for it.
+        answer: gives an item's answer, or None if that depends on other items too.
+        conclude: gets a way to look up the totals of all those, and gives further answers by name.
+            Within a part, one partition must tally them all.
+
+    Items and answers must consist of built-in types and arrays.
     """
 
-    def packed(part: int, item: Hashable, totals: Totals, n_left: int) -> pa.RecordBatch:
-        content = pickle.dumps((item, finish(item, totals) if n_left == 1 else tuple(totals)))
-        return pa.record_batch(
-            {"part": [part // FAN_IN], "item": [repr(item)], "content": [content]}
-        )
+    def added_up(batches: Iterator[pa.RecordBatch]) -> tuple[int, dict]:
+        part, sums = 0, {}
+        for part, item, totals in tally(batches):
+            sums[item] = add(sums[item], totals) if item in sums else totals
+        return part, sums
+
+    def concluded(answers: dict, look_up: Callable) -> pa.RecordBatch:
+        given = {item: one for item, one in answers.items() if one is not None}
+        return _row(None, 0, given | conclude(look_up) if len(given) < len(answers) else given)
+
+    def settle_alone(batches):
+        _, sums = added_up(batches)
+        yield concluded({item: answer(item, sums[item]) for item in sums}, sums.get)
 
-    def adder(n_left: int) -> Callable:
+    def send(batches):
+        part, sums = added_up(batches)
+        return (_row(item, part, pack(totals)) for item, totals in sums.items())
+
+    def adder(is_last: bool) -> Callable:
         def add_group(group: pa.Table) -> pa.Table:
-            items, parts = zip(*map(pickle.loads, group["content"].to_pylist()))
-            total = add(list(map(Totals._make, parts)))
-            return pa.table(packed(group["part"][0].as_py(), items[0], total, n_left))
+            items, parts = zip(*_contents(group.sort_by("part").to_batches()))
+            total = reduce(add, map(unpack, parts))
+            found = answer(items[0], total) if is_last else None
+            packed = pack(total) if found is None else None
+            content = (found, packed) if is_last else packed
+            return pa.table(_row(items[0], group["receiver"][0].as_py(), content))
 
         return add_group
 
-    rows = rows.mapInArrow(
-        lambda batches: (packed(*one, n_parts) for one in tally(batches)), SCHEMA
-    )
-    n_left = n_parts
-    while n_left > 1:
-        n_left = math.ceil(n_left / FAN_IN)
-        rows = rows.groupBy("item", "part").applyInArrow(adder(n_left), SCHEMA)
-    return dict(map(pickle.loads, rows.toArrow()["content"].to_pylist()))
+    def settle_together(batches):
+        results = dict(_contents(batches))
+        answers = {item: found for item, (found, _) in results.items()}
+        yield concluded(answers, lambda item: unpack(results[item][1]))
+
+    if n_parts == 1:
+        rows = rows.mapInArrow(settle_alone, SCHEMA)
+    else:
+        rows = rows.mapInArrow(send, SCHEMA)
+        while n_parts > 1:
+            n_parts = math.ceil(n_parts / FAN_IN)
+            rows = rows.groupBy("item", "receiver").applyInArrow(adder(n_parts == 1), SCHEMA)
+        rows = rows.repartition(1).mapInArrow(settle_together, SCHEMA)
+    collected = _contents(rows.toArrow().to_batches())
+    return {name: found for _, answers in collected for name, found in answers.items()}
+
+
+def _row(item: Hashable, part: int, content: Any) -> pa.RecordBatch:
+    values = (repr(item), part // FAN_IN, part, pickle.dumps((item, content)))
+    return pa.record_batch([[value] for value in values], ["item", "receiver", "part", "content"])
+
+
+def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Hashable, Any]]:
+    return (pickle.loads(content.as_py()) for batch in batches for content in batch["content"])

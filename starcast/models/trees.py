@@ -23,7 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MIN_PENALTY = 1e-9
 # Leaves and residuals are multiples of this, which makes their sums independent of their order.
 LEAF_UNIT = 2.0**-32
-# A pass collects a count for each pair of leaves of each two of its trees, up to this many.
+# A pass counts the rows in each pair of leaves of each two of its trees: at most this many pairs.
 MAX_LEAF_PAIRS = 1 << 25
 
 # The split features, thresholds and leaf values of a forest, each with one row per tree.
