@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.models.hybrid import HybridSettings, blend_with_model
 from starcast.models.rating_model import RatingModel
+from starcast.models.releases import ReleaseStore
 from starcast.operators.evaluation import absolute_errors, error_report, error_totals
 from starcast.operators.features import FeatureTables
 from starcast.operators.filtering import NEIGHBOURS, predict
@@ -37,6 +39,26 @@ def hybrid_scorer(
     return lambda pairs: blend_with_model(filtered(pairs), model, tables, settings.alpha)
 
 
+def release_scorer(index: RatingIndex, store: ReleaseStore, tables: FeatureTables) -> Scorer:
+    """Score each batch by the release that is live when it starts, and name it in ``release_no``.
+
+    So a running stream follows new releases and rollbacks without a restart.
+    """
+
+    @lru_cache(maxsize=1)
+    def scorer_of(release_no: int) -> Scorer:
+        release = store.releases()[release_no - 1]
+        if release.blend().axis != index.axis:
+            raise ValueError(f"Release {release_no} needs an index along the other axis")
+        return hybrid_scorer(index, release.model(), tables, release.blend())
+
+    def score(pairs: DataFrame) -> DataFrame:
+        release_no = store.live().record.release_no
+        return scorer_of(release_no)(pairs).withColumn("release_no", F.lit(release_no))
+
+    return score
+
+
 def start_json_ingest(
     lines: DataFrame, landing: Landing, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
