@@ -1,4 +1,4 @@
-"""The command line: predict from files, evaluate, train, score, import and export."""
+"""The command line: predict from files, evaluate, train, score, release, import and export."""
 
 from __future__ import annotations
 
@@ -11,9 +11,10 @@ from pyspark.sql import SparkSession
 
 from starcast.functions.text import AS_OF
 from starcast.models.hybrid import DEFAULT_HYBRID, HybridSettings
+from starcast.models.releases import TOLERANCE, ReleaseStore
 from starcast.models.trees import BoostingSettings
 from starcast.operators.rating_index import BY_BUSINESS, BY_USER
-from starcast.plans import hybrid, ingest, modelling
+from starcast.plans import hybrid, ingest, modelling, releases
 from starcast.session import build_session
 from starcast.sources.input_files import Layout, export_tables
 from starcast.sources.text_output import write_predictions
@@ -30,12 +31,21 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _predict(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Predict the pairs of a CSV file from a folder of input files."""
-    settings = HybridSettings(
-        AXES[arguments.compare], arguments.neighbours, arguments.alpha, _boosting(arguments)
+    result = hybrid.predict_files(
+        spark,
+        arguments.data_folder,
+        arguments.pairs_file,
+        arguments.output,
+        _hybrid(arguments),
+        Layout(dict(arguments.file), dict(arguments.field)),
+        arguments.as_of,
+        with_log=arguments.curve,
+        single_file=arguments.single_file,
+        with_report=arguments.report,
+        journal=arguments.journal,
     )
-    layout = Layout(dict(arguments.file), dict(arguments.field))
-    paths = (arguments.data_folder, arguments.pairs_file, arguments.output)
-    hybrid.predict_files(spark, *paths, settings, layout, arguments.as_of, arguments.curve)
+    if arguments.report:
+        result.show()
 
 
 def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -46,7 +56,7 @@ def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Train the rating model on Parquet tables and save it."""
-    options = (_boosting(arguments), arguments.as_of, arguments.curve)
+    options = (_boosting(arguments), arguments.as_of, arguments.curve, arguments.journal)
     modelling.train_and_save(spark, arguments.tables, arguments.model, *options)
 
 
@@ -56,6 +66,30 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     write_predictions(materialize(predicted), arguments.output)
 
 
+def _release(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Train a hybrid on Parquet tables, and let it go live if its held-out error holds up."""
+    options = (_hybrid(arguments), arguments.tolerance, arguments.with_delivery)
+    record = releases.train_and_offer(spark, arguments.tables, arguments.store, *options).record
+    print(f"Release {record.release_no} is {record.status}, with an RMSE of {record.rmse}")
+
+
+def _history(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """List what was released, rejected and restored, and say where the live release lies."""
+    store = ReleaseStore(spark, arguments.store)
+    print(store.history().toPandas().to_string(index=False), store.live().folder, sep="\n")
+
+
+def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Make a retired release the live one again."""
+    ReleaseStore(spark, arguments.store).restore(arguments.release_no)
+
+
+def _score_live(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Predict the pairs of the Parquet tables with the live release."""
+    predicted = releases.score_with_live(spark, arguments.tables, arguments.store)
+    write_predictions(predicted, arguments.output)
+
+
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load a folder of CSV and JSON input files as Parquet tables."""
     layout = Layout(dict(arguments.file), dict(arguments.field))
@@ -67,6 +101,11 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     export_tables(spark, arguments.tables, arguments.data_folder)
 
 
+def _hybrid(arguments: argparse.Namespace) -> HybridSettings:
+    axis = AXES[arguments.compare]
+    return HybridSettings(axis, arguments.neighbours, arguments.alpha, _boosting(arguments))
+
+
 def _boosting(arguments: argparse.Namespace) -> BoostingSettings:
     return BoostingSettings(*(getattr(arguments, field.name) for field in fields(BoostingSettings)))
 
@@ -93,23 +132,37 @@ def _parser() -> argparse.ArgumentParser:
         details = {"type": type(default), "help": "default: %(default)s", **details}
         target.add_argument(f"--{name.replace('_', '-')}", default=default, **details)
 
+    def flag(target: argparse.ArgumentParser, name: str, purpose: str) -> None:
+        target.add_argument(f"--{name}", action="store_true", help=purpose)
+
     predict = command("predict", _predict, "data_folder", "pairs_file", "output")
     command("evaluate", _evaluate, "predictions", "pairs_file")
     train = command("train", _train, "tables", "model")
     command("score", _score, "tables", "model", "output")
+    release = command("release", _release, "tables", "store")
+    command("history", _history, "store")
+    command("restore", _restore, "store").add_argument("release_no", type=int)
+    command("score-live", _score_live, "tables", "store", "output")
     importing = command("import", _import, "data_folder", "tables")
     command("export", _export, "tables", "data_folder")
 
-    option(predict, "compare", "user", choices=list(AXES))
-    option(predict, "neighbours", DEFAULT_HYBRID.neighbours)
-    option(predict, "alpha", DEFAULT_HYBRID.alpha)
+    flag(predict, "single-file", "write one plain file instead of a folder of parts")
+    flag(predict, "report", "print the RMSE and five error bins of the labelled pairs")
+    flag(release, "with-delivery", "add the delivered lines to the tables first")
+    option(release, "tolerance", TOLERANCE)
+    for blending in (predict, release):
+        option(blending, "compare", "user", choices=list(AXES))
+        option(blending, "neighbours", DEFAULT_HYBRID.neighbours)
+        option(blending, "alpha", DEFAULT_HYBRID.alpha)
     renaming = {"type": _assignment, "action": "append"}
     for reading in (predict, importing):
         option(reading, "file", [], metavar="TABLE=NAME", help="an input's file name", **renaming)
         option(reading, "field", [], metavar="COLUMN=NAME", help="a JSON field's name", **renaming)
     for training in (predict, train):
-        training.add_argument("--curve", action="store_true", help="also write the training curve")
+        flag(training, "curve", "also write the training curve")
+        option(training, "journal", None, type=str, help="a folder from which a rerun continues")
         option(training, "as_of", AS_OF, type=date.fromisoformat)
+    for training in (predict, train, release):
         for field in fields(BoostingSettings):
             option(training, field.name, field.default)
     return parser

@@ -116,6 +116,30 @@ def test_single_files_with_repeated_headers_and_no_labels(spark, data_folder):
     assert {row.user_id: row.cf_prediction for row in rows} == pytest.approx(expected)
 
 
+def test_one_run_gives_one_file_and_a_report_that_agrees_with_it(spark, awkward_tables, tmp_path):
+    data, file = f"{tmp_path}/data", tmp_path / "out.csv"
+    input_files.export_tables(spark, awkward_tables, data)
+    rows = hybrid.predict_and_report(spark, data, f"{data}/pairs.csv", str(file), QUICK).collect()
+    pairs, rows = sql_frame("FROM score_pairs ORDER BY seq", awkward_tables), sorted(rows)
+    assert [row[:3] for row in rows] == list(zip(pairs.index + 1, pairs.user_id, pairs.business_id))
+    header, *lines = file.read_text().splitlines()
+    written = [float(line.rpartition(",")[2]) for line in lines]
+    assert header == PREDICTIONS_HEADER and written == [row.prediction for row in rows]
+    errors = (pairs.stars - written).abs().dropna()
+    counts = list(np.histogram(errors, [0, 1, 2, 3, 4, np.inf])[0])
+    report = (len(errors), counts, pytest.approx((errors**2).mean() ** 0.5))
+    assert all(row[4:] == report for row in rows)
+
+
+def test_pairs_without_stars_still_give_the_single_file(spark, data_folder, tmp_path, capsys):
+    paths = map(str, (data_folder, data_folder / "pairs.csv", tmp_path / "out.csv"))
+    options = f"--rounds 2 --depth 1 --single-file --report --curve --journal {tmp_path}/journal"
+    cli.main(["predict", *paths, *options.split()])
+    assert len((tmp_path / "out.csv").read_text().splitlines()) == 3
+    assert capsys.readouterr().out.count("|NULL|NULL|") == 5
+    assert part_files(tmp_path / "out.csv.log/_curve") and any(tmp_path.glob("journal/*/pass-*"))
+
+
 @pytest.mark.parametrize(
     ("name", "line"),
     [
