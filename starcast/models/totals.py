@@ -134,7 +134,7 @@ def summed(
             n_parts = math.ceil(n_parts / FAN_IN)
             rows = rows.groupBy("item", "receiver").applyInArrow(adder(n_parts == 1), SCHEMA)
         rows = rows.repartition(1).mapInArrow(settle_together, SCHEMA)
-    collected = _contents(rows.toArrow().to_batches())
+    collected = (pickle.loads(row.content) for row in rows.collect())
     return {name: found for _, answers in collected for name, found in answers.items()}
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextvars
 import operator
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -30,12 +31,15 @@ SETTINGS = {
     # Recording a Python call site for every column expression dominates the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Saves every Python task a few round trips over TCP. On a cluster, socket paths can be too long.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower()}
 
 
 def build_session(name: str = "starcast", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's settings, leaving master and sizing to the launcher."""
-    builder = SparkSession.builder.appName(name)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    settings = settings or {}
+    local = LOCAL_SETTINGS if settings.get("spark.master", "").startswith("local[") else {}
+    return SparkSession.builder.appName(name).config(map=SETTINGS | local | settings).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -99,17 +99,18 @@ def test_tasks_add_up_their_shards_and_only_splits_and_leaves_are_collected(
     monkeypatch.setattr(boosting, "WIDENING_ROUNDS", 1)
     expected, frames = train_forest(blocks, short), type(blocks.packed)
 
-    def measured(rows, to_arrow=frames.toArrow):
-        collected.append(to_arrow(rows))
+    def measured(rows, collect=frames.collect):
+        collected.append(collect(rows))
         return collected[-1]
 
     monkeypatch.setattr(boosting, "summed", Mock(wraps=totals.summed))
-    monkeypatch.setattr(frames, "toArrow", measured)
+    monkeypatch.setattr(frames, "collect", measured)
     n_shards = 3 * spark.sparkContext.defaultParallelism
     many = pack_blocks(sample(spark, 2100, 1)[0], 2100, blocks.mean_label, n_shards)
     assert_same_forest(train_forest(many, short, shard_rows=1), expected)
     assert {call.args[1] for call in boosting.summed.mock_calls} == {n_shards // 3}
-    assert max(table.nbytes for table in collected) < 1000
+    thresholds, *answers = collected
+    assert len(thresholds) == 6 and max(len(pickle.dumps(rows)) for rows in answers) < 1000
 
 
 def test_a_killed_process_is_continued_to_the_same_forest(blocks, undisturbed, passes, tmp_path):
