@@ -117,13 +117,14 @@ class PrefixCounter:
     """Fills the table of a text chunk by chunk: white space and the word after it."""
 
     def __init__(self, vocabulary: ByteVocabulary):
+        self.origins, self.n_verdicts = vocabulary.origins, 0
         self.automaton = ahocorasick.Automaton()
         for token in vocabulary.origins:
-            self.automaton.add_word(token, token)
+            # Each token carries its verdicts on the tokens that have come before it.
+            self.automaton.add_word(token, (token, len(token) - 1, {}))
         self.automaton.make_automaton()
         self.special = re.compile("|".join(map(re.escape, vocabulary.specials)) or "(?!)")
         self.splitter = ByteLevel(add_prefix_space=False)
-        self.apart = Memo(lambda pair: stay_apart(vocabulary.origins, *pair), REMEMBERED)
         self.chunks = Memo(self._chunk_steps, REMEMBERED)
 
     def table(self, text: str) -> np.ndarray:
@@ -139,43 +140,55 @@ class PrefixCounter:
     def _fill(self, table: np.ndarray, text: str) -> None:
         """Continue ``table`` from its first entry with the counts of ordinary text."""
         chunks = CHUNK.findall(text)
-        if max(map(len, chunks), default=0) <= REMEMBERED_CHARS:
-            steps = map(self.chunks.__getitem__, chunks)
-        else:
-            steps = (
-                self.chunks[chunk] if len(chunk) <= REMEMBERED_CHARS else self._chunk_steps(chunk)
-                for chunk in chunks
-            )
+        are_short = max(map(len, chunks), default=0) <= REMEMBERED_CHARS
+        steps = map(self.chunks.__getitem__ if are_short else self._steps, chunks)
         table[1:] = np.frombuffer(b"".join(steps), np.intc)
         table.cumsum(out=table)
 
+    def _steps(self, chunk: str) -> bytes:
+        """By how much each code point of a chunk, or of one of its pieces, changes the count."""
+        return self.chunks[chunk] if len(chunk) <= REMEMBERED_CHARS else self._chunk_steps(chunk)
+
     def _chunk_steps(self, chunk: str) -> bytes:
-        """By how much each code point of a chunk changes the count."""
+        if chunk[0] == " " and chunk[1:].isalpha():
+            return self._piece_steps(chunk)
         if chunk.isascii():
             pieces = ASCII_PIECE.findall(chunk)
         else:
             pieces = [chunk[start:end] for _, (start, end) in self.splitter.pre_tokenize_str(chunk)]
-        counts = [0]
-        for piece in pieces:
-            counts += self._piece_counts(piece, counts[-1])
-            if len(piece) == 3 and piece in CONTRACTIONS:
-                # Without its last letter it is two pieces, of one token each.
-                counts[-2] = counts[-4] + 2
-        if len(pieces) > 1 and (run := SPACE_RUN.match(chunk)):
+        if len(pieces) == 1:
+            return self._piece_steps(chunk)
+        steps = array("i", b"".join(map(self._steps, pieces)))
+        if run := SPACE_RUN.match(chunk):
             # White space gives up its last character only once something follows.
-            counts[run.end()] = self._piece_counts(run[0], 0)[-1]
-        return array("i", map(sub, counts[1:], counts)).tobytes()
-
-    def _piece_counts(self, piece: str, n_before: int) -> list[int]:
-        """The count after each code point of a piece that follows ``n_before`` tokens."""
-        data = piece.encode().decode("latin-1")
-        last_tokens, solved, apart = ["", *data], -1, self.apart
-        for end, token in self.automaton.iter(data):
-            if end != solved and apart[last_tokens[end + 1 - len(token)], token]:
-                last_tokens[end + 1], solved = token, end
-        counts = [n_before]
-        for length in map(len, last_tokens[1:]):
-            counts.append(counts[-length] + 1)
-        if len(data) == len(piece):
-            return counts[1:]
-        return [n for n, byte in zip(counts[1:], data[1:] + " ") if not "\x80" <= byte < "\xc0"]
+            saved = sum(steps[: run.end()]) - sum(array("i", self._steps(run[0])))
+            steps[run.end() - 1] -= saved
+            steps[run.end()] += saved
+        return steps.tobytes()
+
+    def _piece_steps(self, piece: str) -> bytes:
+        data = piece if piece.isascii() else piece.encode().decode("latin-1")
+        last_tokens, solved = ["", *data], -1
+        for end, match in self.automaton.iter(data):
+            if end != solved:
+                token, reach, verdicts = match
+                before = last_tokens[end - reach]
+                if verdicts[before] if before in verdicts else self._judge(before, token, verdicts):
+                    last_tokens[end + 1], solved = token, end
+        counts = [0]
+        for token in last_tokens[1:]:
+            counts.append(counts[-len(token)] + 1)
+        if len(data) > len(piece):
+            counts = [n for n, byte in zip(counts, data + " ") if not "\x80" <= byte < "\xc0"]
+        elif len(piece) == 3 and piece in CONTRACTIONS:
+            # Without its last letter it is two pieces, of one token each.
+            counts[2] = 2
+        return array("i", [*map(sub, counts[1:], counts)]).tobytes()
+
+    def _judge(self, before: str, token: str, verdicts: dict[str, bool]) -> bool:
+        self.n_verdicts += 1
+        if self.n_verdicts % REMEMBERED == 0:
+            for *_, earlier in self.automaton.values():
+                earlier.clear()
+        verdicts[before] = stay_apart(self.origins, before, token)
+        return verdicts[before]
