@@ -79,7 +79,7 @@ def summed(
     n_parts: int,
     tally: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, Hashable, Totals]]],
     answer: Callable[[Hashable, Totals], Any],
-    conclude: Callable[[Callable[[Hashable], Totals]], dict],
+    conclude: Callable[[Callable[[Hashable], Totals]], dict] | None = None,
 ) -> dict:
     """The answers that follow from each item's totals over all parts.
 
