@@ -115,7 +115,15 @@ class Route:
             return cls()
         rows = similarity.join_rows(index, requests.rows, requests.askers)
         fewest = min(WALKING_COST * rows.walking, rows.meeting)
-        return cls(classes_if_cheaper(index, requests.askers, fewest), fewest < rows.meeting)
+        # The route by classes weighs every candidate of a crowded pivot that it leaves quiet.
+        crowded = (
+            requests.rows.where(f"popularity > {search.min_raters}")
+            .groupBy("pivot")
+            .agg(F.expr("count(*) AS n_requests"), F.expr("double(sum(popularity)) n_candidates"))
+            .where(f"n_requests > {search.min_requests}")
+        )
+        classes = classes_if_cheaper(index, requests.askers, fewest, crowded)
+        return cls(classes, walking=fewest < rows.meeting)
 
     def overlaps(self, requests: Requests, index: RatingIndex) -> DataFrame:
         """The overlaps of at least each requester with its candidates."""

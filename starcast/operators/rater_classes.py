@@ -67,13 +67,16 @@ class RaterClasses:
 
 
 def classes_if_cheaper(
-    index: RatingIndex, wanted: DataFrame | None = None, rows_otherwise: float = math.inf
+    index: RatingIndex,
+    wanted: DataFrame | None = None,
+    rows_otherwise: float = math.inf,
+    crowded: DataFrame | None = None,
 ) -> RaterClasses | None:
     """The classes that need the fewest join rows, unless those are not few enough.
 
     They compete with the plain self-join, and with any other way that needs ``rows_otherwise``.
     Each power of two is tried as the number of raters that makes a pivot hot; only a few figures
-    for each are collected.
+    for each are collected. A ``crowded`` pivot that is not hot costs its ``n_candidates`` too.
     """
     if min(index.rater_pairs, rows_otherwise) <= SMALL_JOIN:
         return None
@@ -82,11 +85,14 @@ def classes_if_cheaper(
         .groupBy("pivot")
         .agg(F.expr("length(bin(count(*))) - 1 AS level"), F.expr(f"{meetings.MEETING_ROWS} AS n"))
     )
-    plain = dict(sizes.groupBy("level").agg(F.sum("n")).collect())
-    rows_otherwise = min(sum(plain.values()), rows_otherwise)
+    costs = sizes.selectExpr("*", "0D AS n_candidates")
+    if crowded is not None:
+        costs = lookup(sizes, crowded, "pivot").fillna(0)
+    by_level = costs.groupBy("level").agg(F.sum("n"), F.expr("sum(n + n_candidates)")).collect()
+    rows_otherwise = min(sum(n_rows for _, n_rows, _ in by_level), rows_otherwise)
     budget = rows_otherwise / MIN_SAVING
-    quiet = {least: sum(plain[level] for level in plain if level < least) for least in plain}
-    levels = [least for least in plain if 2**least >= MIN_HOT_RATERS and quiet[least] < budget]
+    quiet = {least: sum(n for level, _, n in by_level if level < least) for least, *_ in by_level}
+    levels = [least for least in quiet if 2**least >= MIN_HOT_RATERS and quiet[least] < budget]
     if rows_otherwise <= SMALL_JOIN or not levels:
         return None
     hot = _class_join_rows(index.cells, sizes, levels)

@@ -11,7 +11,7 @@ from starcast.operators.rating_index import BY_BUSINESS, BY_USER, index_ratings
 from starcast.operators.shortlist import shortlist
 from starcast.operators.similarity import both_ways, correlations, join_rows, most_similar
 from starcast.plans import filtering_sql
-from starcast.plans.filtering import approx_cf_predict
+from starcast.plans.filtering import approx_cf_predict, load_index, unlabelled_pairs
 from tests import brute_force
 from tests.support import assert_same_rows, rating_frame, run_sql
 
@@ -197,6 +197,18 @@ def test_approximate_predictions_stay_near_the_exact_ones(spark, large_tables):
     assert gaps[rows.n_raters > approximate.MAX_RATERS].mean() < 0.05
 
 
+def test_approximate_shortlists_hold_most_of_the_exact_neighbours(spark, large_tables):
+    index = load_index(spark, large_tables)
+    requests = filtering.requests_for(unlabelled_pairs(spark, large_tables), index)
+    popular = requests.rows.where(f"popularity > {approximate.MAX_RATERS}")
+    exact = filtering.top_neighbours(filtering.stored_requests(popular, index), index)
+    exact, listed = (
+        set(rows.select("entity", "pivot", "neighbour").collect())
+        for rows in (exact, approximate.shortlisted(popular, index, filtering.NEIGHBOURS))
+    )
+    assert len(exact) > 1000 and len(exact & listed) >= 0.9 * len(exact)
+
+
 def test_shortlists_weigh_fewer_raters_whatever_else_is_asked(spark):
     index = index_ratings(rating_frame(spark, crowded_ratings(1, n_users=2500, n_businesses=900)))
     pairs = [(f"u{user}", "hot", None) for user in range(300)]

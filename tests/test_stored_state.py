@@ -169,3 +169,11 @@ def test_a_single_file_replaces_earlier_output_in_one_step(spark, tmp_path, monk
     assert [one.is_file() for one in sorted(tmp_path.glob("_earlier-out/*"))] == [False, True, True]
     with pytest.raises(FileExistsError):
         write_predictions_file(predictions(spark, 4.0), str(tmp_path))
+
+
+def test_off_the_local_disk_hadoop_renames_over_the_earlier_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "_is_disk", lambda _: False)
+    for value in (1.0, 2.0):
+        write_predictions_file(predictions(spark, value), f"{tmp_path}/out.csv")
+    assert read_predictions(spark, f"{tmp_path}/out.csv").collect() == [("u", "b", 2.0)]
+    assert next(tmp_path.glob("_earlier-out.csv/[0-9]*")).read_text().endswith("u,b,1.0\n")
