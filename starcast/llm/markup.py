@@ -35,6 +35,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Generated parts of names, such as hashes, in which letters spell words only by accident.
+GENERATED = re.compile(r"(?<![^\W_])(?:(?=[a-f]*+\d)[\da-f]{4,}+(?![^\W_])|[a-z]*+\d++[^\W_]++)")
 # Class names that start like this describe the page, not the element.
 STATE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
 # Python refuses to read numbers of thousands of digits, and eight are already no character.
@@ -46,7 +48,7 @@ Label = tuple[str, ...]
 
 
 class Tag(NamedTuple):
-    """What a tag says. Its roles count among its ``classes``."""
+    """What a tag says. Its roles count among its ``classes``; ``has_heading`` is found later."""
 
     name: str
     closing: bool = False
@@ -54,6 +56,7 @@ class Tag(NamedTuple):
     hidden: bool = False
     classes: tuple[Label, ...] = ()
     identity: Label = ()
+    has_heading: bool = False
 
 
 class Element(NamedTuple):
@@ -79,7 +82,7 @@ class Page(NamedTuple):
 
 def words_in(name: str) -> Label:
     """The words of a name, however they are joined."""
-    return tuple(part.lower() for part in NAME_PART.findall(name))
+    return tuple(part.lower() for part in NAME_PART.findall(GENERATED.sub("", name)))
 
 
 class PageReader:

@@ -91,12 +91,15 @@ class Layout:
 
     def _without_anchors(self) -> list[Tag]:
         """The tags, without the ids that only repeat a heading for links to point at."""
-        tags = [element.tag for element in self.elements]
+        tags = [
+            tag._replace(identity=()) if tag.identity and block in self._headings else tag
+            for tag, _, block, *_ in self.elements
+        ]
         for number, text in self._headings.items():
             parent = self.elements[number].parent
-            tags[number] = tags[number]._replace(identity=())
-            if tags[parent].identity == words_in(text):
-                tags[parent] = tags[parent]._replace(identity=())
+            if identity := tags[parent].identity:
+                own = () if identity == words_in(text) else identity
+                tags[parent] = tags[parent]._replace(identity=own, has_heading=True)
         return tags
 
     def _inherit(self) -> None:
@@ -193,21 +196,27 @@ class Layout:
         """The headings after which the rest of their parent is likely to be readers' comments.
 
         A bare "Comments" heads a section of the article if one of its rank follows, or if one came
-        before and prose follows at once.
+        before at the same depth and prose follows at once.
         """
-        written = {self.elements[one.element].block for one in self.tokens if one.n_words}
+
+        def continues(earlier: int, number: int) -> bool:
+            parents = (self.elements[self.elements[one].parent] for one in (earlier, number))
+            places = {(parent.parent, parent.tag.name) for parent in parents}
+            following = self.elements[self._ends[number] : self._ends[number] + 1]
+            return len(places) == 1 and any(one.tag.name in PROSE_TAGS for one in following)
+
+        plain = (one for one in self.tokens if one.n_words and not one.linked)
+        written = {self.elements[one.element].block for one in plain}
         headings = [number for number in self._headings if number in written]
         found = {number for number in headings if READERS_HEADING.fullmatch(self._headings[number])}
         peers = defaultdict(list)
         for number in (number for number in headings if number not in found):
             peers[self._name(number), self.levels[number], self.articles[number]].append(number)
         for (name, *_), (*earlier, last) in peers.items():
-            after = self._ends[last]
-            is_section = earlier and after < len(self.elements) and self._name(after) in PROSE_TAGS
-            if self._headings[last] in AMBIGUOUS_HEADINGS and name != "h1" and not is_section:
+            is_section = name == "h1" or (earlier and continues(earlier[-1], last))
+            if self._headings[last] in AMBIGUOUS_HEADINGS and not is_section:
                 found.add(last)
-        unlinked = (one for one in self.tokens if one.n_words and not one.linked)
-        return found and found & {self.elements[one.element].block for one in unlinked}
+        return found
 
     def _hinted_lines(self) -> dict[int, str]:
         """The lines outside prose whose words are all links, and the legal notices."""

@@ -4,30 +4,32 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from starcast.llm.markup import PROSE_TAGS, Label, Tag
+from starcast.llm.markup import INLINE_TAGS, PROSE_TAGS, Label, Tag
 
 # The elements that surround an article or stand in it without belonging to it.
 FURNITURE_TAGS = frozenset(
     """aside audio button canvas dialog footer form header label menu nav object select svg template
     video""".split()
 )
-# Words that make any class a name of furniture.
+# Words that make any class, and any id but that of a section with a heading, a name of furniture.
 UNMISTAKABLE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement adverts alertdialog anzeige breadcrumb breadcrumbs
-    comentarios comment commentaires commenti commentlist comments complementary contentinfo cookie
-    disqus footer gdpr kommentare masthead menubar nav navbar newsletter pagination popup publicidad
-    publicite sidebar sponsored toolbar topbar werbung""".split()
+    comentarios comment commentaires commenti commentlist comments complementary consent contentinfo
+    cookie disqus footer gdpr kommentare masthead menubar modal nav navbar newsletter pagination
+    popup promo publicidad publicite sharing sidebar signup sponsored subscribe toolbar topbar
+    werbung""".split()
 )
 # Words that name furniture if nothing but words of layout stand beside them.
 FURNITURE_WORDS = UNMISTAKABLE_WORDS | frozenset(
-    """adv advertising alert banner consent cookies copyright dialog disclaimer foot header menu
-    modal navigation notice pager promo recommended related replies reply respond search share
-    sharing side signup skip social sponsor subscribe widget""".split()
+    """adv advertising alert banner cookies copyright dialog disclaimer foot header menu navigation
+    notice pager recommended related replies reply respond search share side skip social sponsor
+    widget""".split()
 )
 LAYOUT_WORDS = frozenset(
     """area articles bar block blog body bottom box button buttons col column container form global
-    icons inner item items left link links list news outer page panel posts primary right secondary
-    section single site slot stories text top unit wrap wrapper""".split()
+    icons inline inner item items left link links list media mobile news outer page panel posts
+    primary right secondary section single site slot stories text tools top unit wrap
+    wrapper""".split()
 )
 # Words that name a part of an article as often as furniture.
 DOUBTFUL_WORDS = frozenset("discussion feedback more popular reactions tags".split())
@@ -56,10 +58,15 @@ def role_of(tag: Tag) -> Role:
     structural = [label for label in labels if STRUCTURAL_WORDS.issuperset(label)]
     level = ARTICLE_LEVEL if tag.name == "article" else max(map(_level, [(tag.name,), *structural]))
     named = FURNITURE_WORDS.intersection(word for label in structural for word in label)
-    # The header of a post holds its title.
-    named -= {"header"} if level or tag.name in PROSE_TAGS else set()
-    unmistakable = any(UNMISTAKABLE_WORDS.intersection(label) for label in tag.classes)
-    furniture = tag.hidden or tag.name in FURNITURE_TAGS or unmistakable or bool(named)
+    # The header of a post holds its title, and that of a table the names of its columns.
+    named -= {"header"} if level or tag.name in PROSE_TAGS | {"th", "tr"} else set()
+    telling = tag.classes if tag.has_heading else labels
+    furniture = (
+        tag.hidden
+        or tag.name in FURNITURE_TAGS
+        or any(UNMISTAKABLE_WORDS.intersection(label) for label in telling)
+        or (bool(named) and tag.name not in INLINE_TAGS - {"a"})
+    )
     return Role(furniture, not words.isdisjoint(FURNITURE_WORDS | DOUBTFUL_WORDS), level, words)
 
 

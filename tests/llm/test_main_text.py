@@ -85,6 +85,9 @@ def test_sections_that_only_sound_like_furniture_stay(spark, frame):
         **{f"<section id={name}><h2>H</h2><p>{ASIDE}</p></section>": "H" for name in names.split()},
         f"<div class=related-work><h2>H</h2><p>{ASIDE}</p></div>": "H",
         f"<section id=cookies><h2>Cookies</h2><p>{ASIDE}</p></section>": "Cookies",
+        f"<h2><span id=Advertising>Advertising</span></h2><p>{ASIDE}</p>": "Advertising",
+        f"<table><tr class=header><th><b class=menu>File</b></table><p>{ASIDE}</p>": "File",
+        f"<p id=ad42>H</p><p class=css-1ad3x id=9c-ad7f>{ASIDE}</p>": "H",
         f"<h2>Names</h2><h2>Comments</h2><p>{ASIDE}</p>": "Names\nComments",
         f"<table><tr><td><a href=/p>Paris</a><td>2</table><p>{ASIDE}</p>": "Paris\n2",
         f"<ul><li><a href=/p>Paris</a></ul><p>{ASIDE}</p>": "Paris",
@@ -107,6 +110,8 @@ def test_deep_wrappers_unspaced_scripts_and_foreign_comments(spark):
         f"{LINKS}<div><h1>标题</h1></div><div><div><p>{chinese}</p></div></div>": f"标题\n{chinese}",
         f"<main>{article}<div class=kommentare><p>{ASIDE}</p></div></main>": f"T\n{FIRST}",
         f"<article>{article}<h2>Comments</h2><div><b>Ann</b><p>{ASIDE}</div>": f"T\n{FIRST}",
+        f"<article><div id=div-gpt-ad-1>Buy</div>{article}<p id=disqus_thread>Hi": f"T\n{FIRST}",
+        f"<main>{article}<h2>Z</h2><div id=comments><h2>Comments</h2><p>Hi": f"T\n{FIRST}\nZ",
         f"<main>{article}{LINKS}<p>&copy; Site</p></main>": f"T\n{FIRST}",
     }
     assert extracted(spark, [*cases]) == [*cases.values()]
