@@ -24,6 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SHARD_SCHEMA = "task bigint, bins binary, residuals binary, draws binary"
 # Marks the totals that a tree's next split follows from.
 SPLIT = -1
+# A joint histogram of two features with more cells than this would not stay in a processor's cache.
+MAX_JOINT_CELLS = 1 << 17
 
 # For each unfinished tree, the features and bins that it splits at so far.
 Splits = Mapping[int, tuple[np.ndarray, np.ndarray]]
@@ -66,8 +68,18 @@ def split_totals(shard: Shard, tree: int, growing: Splits, settings: BoostingSet
     rows = drawn_rows(shard.draws, tree, settings)
     tallies, n_bins = shard.residuals.take(rows) + 1j, settings.n_thresholds + 1
     nodes, place = _occupied(trees.leaf_numbers(shard.bins, *growing[tree]).take(rows))
-    histograms, start = np.zeros((len(shard.bins), len(nodes), n_bins), complex), place * n_bins
-    for histogram, bins in zip(histograms, shard.bins):
+    histograms = np.zeros((len(shard.bins), len(nodes), n_bins), complex)
+    # While there are far more rows than cells, one addition per row can serve two features.
+    is_worth_pairing = len(nodes) * n_bins**2 <= min(len(rows) // 2, MAX_JOINT_CELLS)
+    n_paired = len(shard.bins) // 2 * 2 if is_worth_pairing else 0
+    start = place * n_bins**2
+    for first in range(0, n_paired, 2):
+        both = shard.bins[first] * np.uint16(n_bins) + shard.bins[first + 1]
+        joint = np.zeros((len(nodes), n_bins, n_bins), complex)
+        np.add.at(joint.reshape(-1), start + both.take(rows), tallies)
+        histograms[first], histograms[first + 1] = joint.sum(axis=2), joint.sum(axis=1)
+    start = place * n_bins
+    for histogram, bins in zip(histograms[n_paired:], shard.bins[n_paired:]):
         np.add.at(histogram.reshape(-1), start + bins.take(rows), tallies)
     return Totals(nodes, histograms)
 
