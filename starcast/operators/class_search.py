@@ -18,6 +18,7 @@ from starcast.operators.joins import lookup, tiled_join
 from starcast.operators.keyed import stack, top_per_key
 from starcast.operators.rater_classes import RaterClasses
 from starcast.operators.shortlist import nearest_by_mean
+from starcast.session import together
 from starcast.storage import materialize, materialize_and_measure
 
 # The first lists have this many entries for each neighbour, and each repetition so many times more.
@@ -34,7 +35,7 @@ def most_similar(classes: RaterClasses, k: int) -> DataFrame:
     def candidates(asking: DataFrame, depth: int) -> DataFrame:
         pairs = lookup(correlated, asking.select("kin").distinct(), "kin", "semi")
         lists = _best_members(pairs, ["kin"], merits, classes.members, depth)
-        listed = _handed_out(lists, asking, ["kin"]).where("entity <> neighbour OR is_bound")
+        listed = lookup(asking, lists, "kin", "inner").where("entity <> neighbour OR is_bound")
         own = lookup(liked, asking.select("entity"), "entity", "semi")
         return stack([_without_partners(listed, partners).drop("kin"), own])
 
@@ -70,7 +71,7 @@ def best_raters(requests: DataFrame, classes: RaterClasses, k: int) -> DataFrame
         asked = tiled_join(asking.select("kin", "pivot").distinct(), correlated, ["kin"])
         pairs = lookup(asked, class_stars, ["other", "pivot"], "inner")
         lists = _best_members(pairs, ["kin", "pivot"], merits, classes.members, depth)
-        return _handed_out(lists, asking.select(*request, "kin"), ["kin", "pivot"]).drop("kin")
+        return lookup(asking.select(*request, "kin"), lists, ["kin", "pivot"], "inner").drop("kin")
 
     def by_mean(asking: DataFrame, depth: int) -> DataFrame:
         asked = asking.selectExpr("coalesce(footprint, -1) AS kin", "pivot", "entity", "mean")
@@ -87,8 +88,13 @@ def best_raters(requests: DataFrame, classes: RaterClasses, k: int) -> DataFrame
         )
 
     def candidates(asking: DataFrame, depth: int) -> DataFrame:
-        strangers = stack([by_class(asking, depth), by_mean(asking, depth)])
-        return stack([_without_partners(strangers, partners), acquainted(asking)])
+        *strangers, known = together(
+            asking.sparkSession,
+            lambda: by_class(asking, depth),
+            lambda: by_mean(asking, depth),
+            lambda: acquainted(asking),
+        )
+        return stack([_without_partners(stack(strangers), partners), known])
 
     asking = materialize(lookup(requests.select(*request, "mean"), classes.members, "entity"))
     return _deepened(asking, request, candidates, merits, k, "neighbour_rank")
@@ -133,12 +139,7 @@ def _best_members(
     named = lookup(leading.select("*", places), firsts, ["other", "member_place"], "inner")
     best = top_per_key(named, keys, [*merits, "neighbour"], depth, "place")
     bounded = best.withColumn("is_bound", F.col("place") == depth)
-    return bounded.drop("other", "size", "class_place", "member_place", "place")
-
-
-def _handed_out(lists: DataFrame, asking: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A copy of its key's list for every asking row."""
-    return tiled_join(asking, materialize(lists), keys)
+    return materialize(bounded.drop("other", "size", "class_place", "member_place", "place"))
 
 
 def _without_partners(listed: DataFrame, partners: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ MAX_PARTITIONS = 200_000
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key.
+    """Join ``rows`` to a ``table`` that has one row per key, or at most a few.
 
     Adaptive execution splits the partition of a hot key only if the join has shuffles of its own,
     not ones shared with an aggregation before or after it. Joining on a hash of the key as well
