@@ -84,8 +84,8 @@ def refresh_activity_features(
         history = (read_table(spark, data_dir, feed.table) for feed in ACTIVITY_FEEDS)
         state.replace(activity.activity_state(*history))
     delivery = load_delivery(spark, data_dir, ACTIVITY_FEEDS, f"{output}/landing")
-    delivered = activity.activity_state(*map(delivery.accepted, ACTIVITY_FEEDS))
-    state.add(activity.advance_state(state.read(), delivered), delivery.label)
+    delivered = materialize(activity.activity_state(*map(delivery.accepted, ACTIVITY_FEEDS)))
+    state.add(activity.advance_state(state.read_around(delivered), delivered), delivery.label)
     return activity.activity_features(state.read(), as_of)
 
 
@@ -117,10 +117,11 @@ def refresh_business_similarity(
         touched = materialize(delivered.select("business_id").distinct())
         nearby = by_raters_of(cells.read().withColumnRenamed("last_seq", "seq"), touched)
         index = index_ratings(materialize(nearby), BY_BUSINESS)
-        return business_matrix(index, index.entities.join(touched, "business_id")), delivery.label
+        wanted = index.entities.join(touched, "business_id")
+        return materialize(business_matrix(index, wanted)), delivery.label
 
     _, (fresh, label) = together(spark, start_matrix, recompute)
-    old = matrix.read().selectExpr(
+    old = matrix.read_around(fresh).selectExpr(
         *BUSINESS_PAIR, "n_common AS old_n_common", "weight AS old_weight"
     )
     changed = f"NOT n_common <=> old_n_common OR abs(weight - old_weight) > {WEIGHT_TOLERANCE}"
