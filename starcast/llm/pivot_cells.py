@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.metric_join import MEMBER
 from starcast.llm.texts import map_texts
-from starcast.operators.joins import lookup, tiled_join
+from starcast.operators.joins import lookup
 from starcast.storage import materialize
 
 # Keeps rounding from closing a window on a set that lies exactly on its edge.
@@ -44,10 +44,8 @@ def pivot_cells(sets: DataFrame, percent: int) -> DataFrame:
     hosts = housed.groupBy("shingle", "pivot").agg(
         F.expr("min(distance) AS inner"), F.expr("max(distance) AS outer")
     )
-    lowest = housed.groupBy("shingle").agg(F.expr("min(pivot) AS lowest"))
-    bordering = lookup(housed, lowest, "shingle").where("pivot > lowest")
     visits = (
-        tiled_join(bordering.selectExpr("shingle", "node", "pivot AS home"), hosts, ["shingle"])
+        lookup(housed.selectExpr("shingle", "node", "pivot AS home"), hosts, "shingle", "inner")
         .where("pivot < home")
         .groupBy("node", "pivot")
         .agg(F.min("inner").alias("inner"), F.max("outer").alias("outer"))
