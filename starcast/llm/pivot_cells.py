@@ -32,14 +32,14 @@ def pivot_cells(sets: DataFrame, percent: int) -> DataFrame:
     Rows have their ``distance`` to the pivot and whether they are ``linked`` with it. Any two sets
     that are ``percent`` similar meet in a cell in which one of them is at home.
     """
-    entries, nearby = _nearby_pivots(sets)
+    entries, nearby = _nearby_pivots(sets, percent)
     homes = materialize(
         _measured(nearby, sets, percent)
         .groupBy("node")
         .agg(F.expr("min(struct(distance, pivot, linked)) AS nearest"))
         .select("node", "nearest.*")
     )
-    housed = materialize(lookup(entries, homes, "node"))
+    housed = materialize(lookup(entries, homes, "node", "inner"))
     # Partners share a rare shingle. Of the two, the one with the greater pivot pays the visit.
     hosts = housed.groupBy("shingle", "pivot").agg(
         F.expr("min(distance) AS inner"), F.expr("max(distance) AS outer")
@@ -56,8 +56,8 @@ def pivot_cells(sets: DataFrame, percent: int) -> DataFrame:
     return homes.selectExpr("*", "true AS at_home").union(guests.selectExpr("*", "false"))
 
 
-def _nearby_pivots(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rare shingles that each ``node`` shares with another, and the pivots near it.
+def _nearby_pivots(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The rare shingles through which each ``node`` may have a partner, and the pivots near it.
 
     Each shingle elects its set of the highest rank, which favours a family's original. Passing the
     winner from shingles to sets and on again leaves a family one pivot instead of hundreds.
@@ -65,14 +65,23 @@ def _nearby_pivots(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     winner = (F.expr("max_by(pivot, rank) AS pivot"), F.expr("max(rank) AS rank"))
 
     def elected(votes: DataFrame) -> DataFrame:
-        winners = votes.groupBy("shingle").agg(*winner, F.expr("count(*) AS n")).where("n > 1")
-        return lookup(votes.select("node", "shingle"), winners.drop("n"), "shingle", "inner")
-
-    rank = "(bigint(size(rarest)) << 40) + (xxhash64(node) >>> 24) AS rank"
-    first = materialize(
-        elected(sets.selectExpr("node", "node AS pivot", rank, "explode(rarest) AS shingle"))
-    )
-    entries = first.select("node", "shingle")
+        figures = (F.expr("count(*) AS n"), F.expr("min(size) AS smallest"))
+        winners = votes.groupBy("shingle").agg(*winner, *figures).where("n > 1").drop("n")
+        informed = lookup(votes.drop("pivot", "rank"), winners, "shingle", "inner")
+        return informed.where("smallest <= largest_partner").drop("smallest")
+
+    # The more elements a set has to itself, the smaller its partners must be.
+    n_shared = "octet_length(elements) div 8"
+    votes = sets.selectExpr(
+        "node",
+        "size",
+        f"{100 + percent} * ({n_shared}) div {percent} - size AS largest_partner",
+        "node AS pivot",
+        "(bigint(size(rarest)) << 40) + (xxhash64(node) >>> 24) AS rank",
+        "rarest AS shingle",
+    ).withColumn("shingle", F.explode("shingle"))
+    first = materialize(elected(votes))
+    entries = first.drop("pivot", "rank")
     second = elected(lookup(entries, first.groupBy("node").agg(*winner), "node"))
     return entries, second.selectExpr("explode(array(node, pivot)) AS node", "pivot").distinct()
 

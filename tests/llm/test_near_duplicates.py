@@ -107,6 +107,14 @@ def test_cells_and_windows_of_pivots_bring_every_linked_pair_together(spark):
     assert len(members) > 6 and sum(map(len, members.values())) < 1.3 * len(homes)
 
 
+def test_a_crowd_with_too_much_of_its_own_enters_no_cell(spark):
+    # Each text has 92 of its 100 shingles in common with all others, so any two are 85% alike.
+    common = " ".join(f"w{n}" for n in range(94))
+    texts = [common + "".join(f" own{one}x{n}" for n in range(8)) for one in range(300)]
+    _, sets = near_duplicates._texts_and_sets(documents(spark, texts), JoinSettings(3, 90))
+    assert near_duplicates._candidates(sets).count() == 300 and pivot_cells(sets, 90).isEmpty()
+
+
 def test_the_sample_corpus_has_the_classes_of_all_pairs(spark, medium_tables):
     ids, texts = zip(*sorted(read_corpus(spark, medium_tables).select("doc_id", "text").collect()))
     sets = [set(map(hash, shingles(text, 3))) for text in texts]
