@@ -66,7 +66,9 @@ def odd_rows(texts: Iterable[str | None] = ()) -> list[tuple]:
 
 def with_clashes(spark: SparkSession, rows: list[tuple], schema: str = SCHEMA) -> DataFrame:
     """The rows, with extra columns that bear the operators' own names."""
-    return small_frame(spark, rows, schema).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+    table = small_frame(spark, rows, schema)
+    extra = (name for name in CLASHING if name not in table.columns)
+    return table.withColumns(dict.fromkeys(extra, F.lit("extra")))
 
 
 def write_corpus(spark: SparkSession, folder, rows: list[tuple], labels: Iterable = ()) -> str:
