@@ -68,7 +68,8 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _release(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Train a hybrid on Parquet tables, and let it go live if its held-out error holds up."""
-    options = (_hybrid(arguments), arguments.tolerance, arguments.with_delivery)
+    tolerance = None if arguments.force else arguments.tolerance
+    options = (_hybrid(arguments), tolerance, arguments.with_delivery)
     record = releases.train_and_offer(spark, arguments.tables, arguments.store, *options).record
     print(f"Release {record.release_no} is {record.status}, with an RMSE of {record.rmse}")
 
@@ -149,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     flag(predict, "single-file", "write one plain file instead of a folder of parts")
     flag(predict, "report", "print the RMSE and five error bins of the labelled pairs")
     flag(release, "with-delivery", "add the delivered lines to the tables first")
+    flag(release, "force", "go live whatever the error, as when no pair has stars")
     option(release, "tolerance", TOLERANCE)
     for blending in (predict, release):
         option(blending, "compare", "user", choices=list(AXES))
