@@ -31,8 +31,12 @@ SETTINGS = {
     # Recording a Python call site for every column expression dominates the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# Saves every Python task a few round trips over TCP. On a cluster, socket paths can be too long.
-LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower()}
+# Spares every Python task of a local session a few round trips over TCP. A socket's path must be
+# short, which the temporary folder that the launcher chose need not be.
+LOCAL_SETTINGS = {
+    "spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower(),
+    "spark.python.unix.domain.socket.dir": "/tmp",
+}
 
 
 def build_session(name: str = "starcast", settings: dict[str, str] | None = None) -> SparkSession:
