@@ -72,6 +72,8 @@ def _release(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = (_hybrid(arguments), tolerance, arguments.with_delivery)
     record = releases.train_and_offer(spark, arguments.tables, arguments.store, *options).record
     print(f"Release {record.release_no} is {record.status}, with an RMSE of {record.rmse}")
+    if record.rival_rmse is not None:
+        print(f"It was compared with an RMSE of {record.rival_rmse}")
 
 
 def _history(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -87,7 +89,7 @@ def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _score_live(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Predict the pairs of the Parquet tables with the live release."""
-    predicted = releases.score_with_live(spark, arguments.tables, arguments.store)
+    predicted = releases.score_with_live(spark, arguments.tables, arguments.store, arguments.fresh)
     write_predictions(predicted, arguments.output)
 
 
@@ -143,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     release = command("release", _release, "tables", "store")
     command("history", _history, "store")
     command("restore", _restore, "store").add_argument("release_no", type=int)
-    command("score-live", _score_live, "tables", "store", "output")
+    serving = command("score-live", _score_live, "tables", "store", "output")
     importing = command("import", _import, "data_folder", "tables")
     command("export", _export, "tables", "data_folder")
 
@@ -151,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     flag(predict, "report", "print the RMSE and five error bins of the labelled pairs")
     flag(release, "with-delivery", "add the delivered lines to the tables first")
     flag(release, "force", "go live whatever the error, as when no pair has stars")
+    flag(serving, "fresh", "use the tables' ratings and features instead of the release's own")
     option(release, "tolerance", TOLERANCE)
     for blending in (predict, release):
         option(blending, "compare", "user", choices=list(AXES))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starcast.models.hybrid import HybridSettings, blend_with_model
 from starcast.models.rating_model import RatingModel
-from starcast.models.releases import ReleaseStore
+from starcast.models.releases import Release, ReleaseStore
 from starcast.operators.evaluation import absolute_errors, error_report, error_totals
 from starcast.operators.features import FeatureTables
 from starcast.operators.filtering import NEIGHBOURS, predict
@@ -59,6 +59,20 @@ def release_scorer(index: RatingIndex, store: ReleaseStore, tables: FeatureTable
     return score
 
 
+def live_scorer(store: ReleaseStore) -> Scorer:
+    """Like ``release_scorer``, but model, ratings and features all change with the release."""
+
+    @lru_cache(maxsize=1)
+    def opened(release_no: int) -> Release:
+        return store.releases()[release_no - 1]
+
+    def score(pairs: DataFrame) -> DataFrame:
+        release_no = store.live().record.release_no
+        return opened(release_no).score(pairs).withColumn("release_no", F.lit(release_no))
+
+    return score
+
+
 def start_json_ingest(
     lines: DataFrame, landing: Landing, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
