@@ -1,8 +1,7 @@
-"""The exact number of byte-level BPE tokens in every prefix of a text, by dynamic programming.
+"""The exact number of byte-level BPE tokens in every prefix of a text.
 
-The encoding of a prefix ends in one token, and what comes before that token is the encoding of a
-shorter prefix. So each count is one more than an earlier one. Of the tokens that end at a position,
-the right one is the only one that no merge would join with the last token before it.
+A batch of texts is split into pieces, ``last_tokens`` solves each distinct piece once, and the
+pieces' counts are added up along each text.
 
 Counts do not always rise: one more letter can complete a word that is a single token.
 """
@@ -10,38 +9,27 @@ Counts do not always rise: one more letter can complete a word that is a single
 from __future__ import annotations
 
 import json
-import math
 import re
-from array import array
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from operator import sub
+from itertools import chain, pairwise
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
-from tokenizers.pre_tokenizers import ByteLevel
+import pyarrow as pa
 
-from starcast.llm.texts import Memo
+from starcast.llm.last_tokens import Origins, PieceCounter, stay_apart
+from starcast.llm.piece_borders import Splitter
+from starcast.llm.texts import in_batches
 
 # Unicode's white space. No token reaches from other characters into it, wherever a text is cut.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNK = re.compile(f"[{SPACE}]*+[^{SPACE}]++|[{SPACE}]++")
-SPACE_RUN = re.compile(f"[{SPACE}]{{2,}}")
-# How byte-level tokenizers split ASCII text into the pieces that they encode one by one.
-CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
-ASCII_PIECE = re.compile(
-    "|".join(CONTRACTIONS) + r"| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII
-)
+WORD_END = re.compile(f"[^{SPACE}](?=[{SPACE}])")
 # Vocabulary files write these bytes as themselves, and the others as characters from U+0100 on.
 PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
-
-# Each task remembers this many chunks of up to so many characters, and as many tested pairs.
-REMEMBERED, REMEMBERED_CHARS = 400_000, 64
-
-# For each token of several bytes: the rank of the merge that makes it, and its two parts.
-Origins = dict[str, tuple[int, str, str]]
-SINGLE_BYTE = (-1, "", "")
+# About this many code points are counted at a time, which bounds the working arrays.
+BATCH_CHARS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -94,101 +82,70 @@ def _is_plain_byte_level(file: dict) -> bool:
     )
 
 
-def stay_apart(origins: Origins, left: str, right: str, until: float = math.inf) -> bool:
-    """Whether no merge of a rank below ``until`` crosses the border between two tokens.
-
-    Their merges are undone, the latest first, which shows each two parts that faced each other and
-    for how long. Of merges with one rank, the leftmost happens first.
-    """
-    while left:
-        rank, first_part, _ = origins.get(left + right, SINGLE_BYTE)
-        if first_part == left and rank < until:
-            return False
-        left_rank, _, tail = origins.get(left, SINGLE_BYTE)
-        right_rank, head, _ = origins.get(right, SINGLE_BYTE)
-        if right_rank >= max(left_rank, 0):
-            right, until = head, right_rank + 1
-        else:
-            left, until = tail, left_rank
-    return True
-
-
 class PrefixCounter:
-    """Fills the table of a text chunk by chunk: white space and the word after it."""
-
-    def __init__(self, vocabulary: ByteVocabulary):
-        self.origins, self.n_verdicts = vocabulary.origins, 0
-        self.automaton = ahocorasick.Automaton()
-        for token in vocabulary.origins:
-            # Each token carries its verdicts on the tokens that have come before it.
-            self.automaton.add_word(token, (token, len(token) - 1, {}))
-        self.automaton.make_automaton()
+    """Gives each text its table: at place ``n``, the tokens of its first ``n`` code points."""
+
+    def __init__(self, vocabulary: ByteVocabulary, batch_chars: int = BATCH_CHARS):
+        self.pieces, self.splitter = PieceCounter(vocabulary.origins), Splitter()
         self.special = re.compile("|".join(map(re.escape, vocabulary.specials)) or "(?!)")
-        self.splitter = ByteLevel(add_prefix_space=False)
-        self.chunks = Memo(self._chunk_steps, REMEMBERED)
+        self.batch_chars = batch_chars
 
     def table(self, text: str) -> np.ndarray:
-        """At place ``n``, the number of tokens that the first ``n`` code points encode to."""
-        table, start = np.zeros(len(text) + 1, np.int32), 0
-        for special in self.special.finditer(text):
+        """The table of one text. Many are counted much faster together."""
+        return next(self.tables([text]))
+
+    def tables(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
+        """The table of each text in turn. None depends on the other texts."""
+        spans = [list(self._spans(text)) for text in texts]
+        parts = (text[start:stop] for text, own in zip(texts, spans) for start, stop, _ in own)
+        counted = chain.from_iterable(map(self._ordinary, in_batches(parts, len, self.batch_chars)))
+        for text, own in zip(texts, spans):
+            table = np.zeros(len(text) + 1, np.int32)
+            for start, stop, special in own:
+                table[start : stop + 1] = table[start] + next(counted)
+                if special:
+                    table[special.end()] = table[special.start()] + 1
+            yield table
+
+    def _spans(self, text: str) -> Iterator[tuple[int, int, re.Match | None]]:
+        """Stretches that are counted on their own, each with the special string that ends it."""
+        start = 0
+        for special in chain(self.special.finditer(text), [None]):
             # Until its last character, a special string is ordinary text.
-            self._fill(table[start : special.end()], text[start : special.end() - 1])
-            table[special.end()], start = table[special.start()] + 1, special.end()
-        self._fill(table[start:], text[start:])
-        return table
-
-    def _fill(self, table: np.ndarray, text: str) -> None:
-        """Continue ``table`` from its first entry with the counts of ordinary text."""
-        chunks = CHUNK.findall(text)
-        are_short = max(map(len, chunks), default=0) <= REMEMBERED_CHARS
-        steps = map(self.chunks.__getitem__ if are_short else self._steps, chunks)
-        table[1:] = np.frombuffer(b"".join(steps), np.intc)
-        table.cumsum(out=table)
-
-    def _steps(self, chunk: str) -> bytes:
-        """By how much each code point of a chunk, or of one of its pieces, changes the count."""
-        return self.chunks[chunk] if len(chunk) <= REMEMBERED_CHARS else self._chunk_steps(chunk)
-
-    def _chunk_steps(self, chunk: str) -> bytes:
-        if chunk[0] == " " and chunk[1:].isalpha():
-            return self._piece_steps(chunk)
-        if chunk.isascii():
-            pieces = ASCII_PIECE.findall(chunk)
-        else:
-            pieces = [chunk[start:end] for _, (start, end) in self.splitter.pre_tokenize_str(chunk)]
-        if len(pieces) == 1:
-            return self._piece_steps(chunk)
-        steps = array("i", b"".join(map(self._steps, pieces)))
-        if run := SPACE_RUN.match(chunk):
-            # White space gives up its last character only once something follows.
-            saved = sum(steps[: run.end()]) - sum(array("i", self._steps(run[0])))
-            steps[run.end() - 1] -= saved
-            steps[run.end()] += saved
-        return steps.tobytes()
-
-    def _piece_steps(self, piece: str) -> bytes:
-        data = piece if piece.isascii() else piece.encode().decode("latin-1")
-        last_tokens, solved = ["", *data], -1
-        for end, match in self.automaton.iter(data):
-            if end != solved:
-                token, reach, verdicts = match
-                before = last_tokens[end - reach]
-                if verdicts[before] if before in verdicts else self._judge(before, token, verdicts):
-                    last_tokens[end + 1], solved = token, end
-        counts = [0]
-        for token in last_tokens[1:]:
-            counts.append(counts[-len(token)] + 1)
-        if len(data) > len(piece):
-            counts = [n for n, byte in zip(counts, data + " ") if not "\x80" <= byte < "\xc0"]
-        elif len(piece) == 3 and piece in CONTRACTIONS:
-            # Without its last letter it is two pieces, of one token each.
-            counts[2] = 2
-        return array("i", [*map(sub, counts[1:], counts)]).tobytes()
-
-    def _judge(self, before: str, token: str, verdicts: dict[str, bool]) -> bool:
-        self.n_verdicts += 1
-        if self.n_verdicts % REMEMBERED == 0:
-            for *_, earlier in self.automaton.values():
-                earlier.clear()
-        verdicts[before] = stay_apart(self.origins, before, token)
-        return verdicts[before]
+            stop = special.end() - 1 if special else len(text)
+            while cut := WORD_END.search(text, start + self.batch_chars, stop):
+                yield start, cut.end(), None
+                start = cut.end()
+            yield start, stop, special
+            start = stop + 1
+
+    def _ordinary(self, parts: list[str]) -> Iterator[np.ndarray]:
+        """The tables of texts without special strings."""
+        joined = "\0".join(["", *parts, ""])
+        separators = np.cumsum([0, *(len(part) + 1 for part in parts)])
+        starts, contractions, runs = self.splitter.borders(joined, separators)
+        # Each run of white space is also counted as a piece of its own, behind the texts.
+        whole_runs = "".join(joined[start:stop] for start, stop in runs.tolist())
+        run_bounds = len(joined) + np.append(0, np.diff(runs)).cumsum()
+        totals = self._running_totals(joined + whole_runs, np.append(starts, run_bounds))
+        totals[contractions + 2] = totals[contractions] + 2
+        totals[runs[:, 1]] = totals[runs[:, 0]] + np.diff(totals[run_bounds])
+        return (totals[start:stop] - totals[start] for start, stop in pairwise(separators + 1))
+
+    def _running_totals(self, text: str, bounds: np.ndarray) -> np.ndarray:
+        """The tokens before each place of a text whose pieces lie between the ``bounds``."""
+        data = np.frombuffer(text.encode(), np.uint8)
+        first_bytes = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        offsets = first_bytes[bounds]
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        pieces = pieces.dictionary_encode()
+        _, distinct_offsets, distinct_data = pieces.dictionary.buffers()
+        distinct_offsets = np.frombuffer(distinct_offsets, np.int64, len(pieces.dictionary) + 1)
+        distinct_data = np.frombuffer(distinct_data, np.uint8, distinct_offsets[-1])
+        counts = self.pieces.counts(distinct_data, distinct_offsets)
+
+        shifts = distinct_offsets[pieces.indices.to_numpy()] - offsets[:-1]
+        whole, n_chars = counts[offsets[1:] - 1 + shifts], np.diff(bounds)
+        within = counts[first_bytes[1:] + np.repeat(shifts - 1, n_chars)]
+        return np.append(0, within + np.repeat(whole.cumsum() - whole, n_chars))

@@ -29,7 +29,7 @@ def prefix_tables(
     """
 
     def count(texts):
-        return ((vocabulary.counter.table(text),) for text in texts)
+        return zip(vocabulary.counter.tables(texts))
 
     return map_texts(docs, [whole_text()], count, f"{TABLE} array<int>", keep)
 

@@ -13,7 +13,7 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from starcast.llm import jobs, token_counts
-from starcast.llm.prefix_counts import ByteVocabulary
+from starcast.llm.prefix_counts import ByteVocabulary, PrefixCounter
 from starcast.llm.texts import read_corpus
 from tests.llm.corpora import documents, in_any_order, odd_rows, prose, write_corpus
 from tests.support import executed_plan
@@ -47,6 +47,23 @@ def test_prose_and_long_runs(text):
     assert VOCABULARY.counter.table(text).tolist() == every_prefix(text)
 
 
+@pytest.mark.parametrize("batch_chars", [1, 40, 10_000])
+def test_neither_other_texts_nor_the_batches_change_a_table(batch_chars):
+    draw = random.Random(batch_chars)
+    texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(30))) for _ in range(80)]
+    texts += ["", "", "a ", "b", "it'", "s", "we'r", "e", "x  ", " y", "<|endof", "text|>"]
+    tables = PrefixCounter(VOCABULARY, batch_chars).tables(texts)
+    assert [table.tolist() for table in tables] == list(map(every_prefix, texts))
+
+
+@pytest.mark.parametrize("alphabet", ["etaoinshr", "0123456789", "-=*.", " \n\t", "漢字の文é"])
+def test_pieces_that_outlast_the_lockstep(alphabet):
+    draw = random.Random(alphabet)
+    texts = ["".join(draw.choices(alphabet, k=size)) for size in (31, 32, 33, 95, 96, 97, 98, 260)]
+    tables = VOCABULARY.counter.tables(texts)
+    assert [table.tolist() for table in tables] == list(map(every_prefix, texts))
+
+
 def test_characters_from_all_of_unicode_are_split_as_the_library_does():
     codes = [*range(0x3100), *range(0x3100, 0xD800, 23), *range(0xE000, 0x110000, 41)]
     text = "".join(f"a{chr(code)}'s {chr(code)}\n\n{chr(code)}" for code in codes)
