@@ -66,13 +66,6 @@ def correlations(index: RatingIndex, wanted: DataFrame | None = None) -> DataFra
     return overlaps(index, wanted).where(CORRELATED)
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Turn pairs ``a <= b`` into rows of ``entity`` and ``neighbour``, one for each direction."""
-    forward, backward = (f"struct({x} AS entity, {y} AS neighbour)" for x, y in ("ab", "ba"))
-    directions = f"inline(if(a = b, array({forward}), array({forward}, {backward})))"
-    return pairs.selectExpr(directions, *(name for name in pairs.columns if name not in ("a", "b")))
-
-
 def pair_weights(index: RatingIndex, pairs: DataFrame, known: DataFrame) -> DataFrame:
     """The weight of each pair ``a <= b``: its correlation, or else the closeness of its means.
 
