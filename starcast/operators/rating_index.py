@@ -47,14 +47,15 @@ class RatingIndex:
     Attributes:
         entities: the id, its code ``entity``, ``mean``, ``n_pivots``, a ``digest`` of its ratings
             and its *anchor*: the most-rated of its pivots, with ``anchor_stars``. The codes sort
-            as the ids do.
+            as the ids do. The mean is ``stars_total`` over ``n_ratings``.
         pivots: the id, its code ``pivot``, ``pivot_mean`` and ``popularity``, the number of its
             ratings, which is at least that of its raters.
         cells: ``pivot``, ``entity`` and the current ``stars``, with the entity's mean, size and
             anchor, and whether it is ``eligible`` as a neighbour.
         rater_pairs: the sum of the squared popularities, which bounds a self-join of the cells.
         top: the most neighbours that a search of this index may keep, if it is limited.
-        files: for a saved index, those tables and each entity's ``histories``, stored by key.
+        files: for a saved index, those tables, each entity's ``histories`` and the ids behind the
+            codes, stored by key.
     """
 
     axis: Axis
@@ -78,11 +79,14 @@ class RatingIndex:
     def save(self, path: str, max_neighbours: int = SAVED_NEIGHBOURS) -> None:
         """Replace the index at ``path``, so that later jobs can score without reading ratings."""
         spark, index = self.cells.sparkSession, self.for_top(self.top or max_neighbours)
+        totals = index.entities.select("entity", index.axis.entity, "stars_total", "n_ratings")
         tables = {
             "entities": (index.entities, index.axis.entity),
             "pivots": (index.pivots, index.axis.pivot),
             "cells": (index.cells, "pivot"),
             "histories": (index.cells.select("entity", "pivot"), "entity"),
+            "entity_ids": (totals, "entity"),
+            "pivot_ids": (index.pivots, "pivot"),
         }
         with replacing(spark, path, (*tables, DESCRIPTION)) as folder:
 
@@ -195,7 +199,8 @@ def _describe_entities(latest: DataFrame, axis: Axis) -> DataFrame:
     return (
         latest.groupBy(axis.entity)
         .agg(
-            F.expr("sum(total) / sum(n) AS mean"),
+            F.expr("sum(total) AS stars_total"),
+            F.expr("sum(n) AS n_ratings"),
             F.expr("count(*) AS n_pivots"),
             F.expr(f"struct({halves}) AS digest"),
             F.expr("max(struct(popularity, pivot, stars)) AS most_rated"),
@@ -204,7 +209,9 @@ def _describe_entities(latest: DataFrame, axis: Axis) -> DataFrame:
         .selectExpr(
             axis.entity,
             "monotonically_increasing_id() AS entity",
-            "mean",
+            "stars_total / n_ratings AS mean",
+            "stars_total",
+            "n_ratings",
             "n_pivots",
             "digest",
             "most_rated.pivot AS anchor",

@@ -15,8 +15,9 @@ from starcast.functions.text import AS_OF, calendar_date
 from starcast.operators import activity, filtering
 from starcast.operators.features import PROFILE_FEATURES, business_features
 from starcast.operators.keyed import followed_by, last_per_key
-from starcast.operators.rating_index import BY_BUSINESS, index_ratings
+from starcast.operators.rating_index import BY_BUSINESS, RatingIndex, index_ratings
 from starcast.operators.ratings import by_raters_of, current_ratings
+from starcast.operators.recent_ratings import with_recent
 from starcast.plans.ingest import load_delivery
 from starcast.plans.similarity import BUSINESS_PAIR, business_matrix
 from starcast.schema import PAIR, USER_NUMBERS
@@ -26,8 +27,8 @@ from starcast.sources.json_feeds import ACTIVITY_FEEDS, BUSINESSES, USERS
 from starcast.sources.merged_table import MergedTable
 from starcast.sources.stored_table import StoredTable
 from starcast.sources.tables import read_table
-from starcast.sources.text_output import write_predictions
-from starcast.storage import materialize, new_folder
+from starcast.sources.text_output import located, write_predictions
+from starcast.storage import distil, exists, materialize, new_folder, scratch_scope
 
 # A correlation that moves by no more than this has not changed.
 WEIGHT_TOLERANCE = 1e-9
@@ -140,3 +141,21 @@ def score_delivered_pairs(
     predicted = materialize(filtering.predict(pairs, index_ratings(history)))
     write_predictions(predicted, f"{output}/predictions")
     return predicted
+
+
+def saved_index_delivery_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The predictions of ``score_delivered_pairs``, from a saved index and the delivery alone.
+
+    Only the first run reads the ratings table. Later ones read the index around their own pairs.
+    """
+    output = output or new_folder(spark, "delivery-scoring")
+    path = f"{output}/index"
+    if not exists(spark, located(spark, path)):
+        with scratch_scope(spark):
+            index_ratings(read_table(spark, data_dir, "ratings")).save(path)
+    delivery = load_delivery(spark, data_dir, [RATINGS, PAIRS], f"{output}/landing")
+    pairs, recent = delivery.accepted(PAIRS).select("seq", *PAIR), delivery.accepted(RATINGS)
+    saved = RatingIndex.load(spark, path)
+    return distil(spark, lambda: filtering.predict(pairs, with_recent(saved, recent, pairs)))
