@@ -112,6 +112,29 @@ def verify_rows(
     return lookup(leaves, proven, "leaf").selectExpr("doc_id", "leaf", "proven <=> true verified")
 
 
+def differences(docs: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Each ``doc_id`` at which a full copy departs from a trusted manifest; none if they agree.
+
+    Proofs alone cannot show that a row was lost or doubled. ``n_missing`` counts the id's listed
+    rows that the copy lacks, and ``n_extra`` those that it has beyond them. The ``difference`` is
+    ``missing``, ``extra``, or ``changed`` if there are both. Null ids count as one id.
+    """
+    found = docs.select("doc_id", leaf_digest(fields).alias("leaf"), F.lit(1).alias("surplus"))
+    kind = "CASE 0 WHEN n_extra THEN 'missing' WHEN n_missing THEN 'extra' ELSE 'changed' END"
+    return (
+        found.union(manifest.select("doc_id", "leaf", F.lit(-1)))
+        .groupBy("doc_id", "leaf")
+        .agg(F.expr("sum(surplus) AS surplus"))
+        .where("surplus <> 0")
+        .groupBy("doc_id")
+        .agg(
+            F.expr("sum(greatest(-surplus, 0)) AS n_missing"),
+            F.expr("sum(greatest(surplus, 0)) AS n_extra"),
+        )
+        .selectExpr("doc_id", f"{kind} AS difference", "n_missing", "n_extra")
+    )
+
+
 def audit_version(docs: DataFrame, version: str, shape: TreeShape = TreeShape()) -> DataFrame:
     """Build the manifest, and check against it each row with the column ``version`` as its text.
 

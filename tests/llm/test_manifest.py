@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.llm.butterfly import PROOF_TYPE, butterfly
-from starcast.llm.manifest import TreeShape, audit_version, build_manifest, leaf_digest, verify_rows
+from starcast.llm.manifest import (
+    TreeShape,
+    audit_version,
+    build_manifest,
+    differences,
+    leaf_digest,
+    verify_rows,
+)
 from starcast.session import small_frame
 from starcast.storage import materialize
 from tests.llm.corpora import documents, in_any_order, odd_rows, sha256, with_clashes
@@ -66,6 +73,26 @@ def test_a_copy_is_verified_against_the_root_alone(spark):
     assert verify_rows(copy, forged, root).where("verified").count() == 2
 
 
+def test_lost_doubled_and_changed_rows_of_a_copy_are_named(spark):
+    def rows(*entries):
+        return [(doc_id, text, "en", "web", 1) for doc_id, text in entries]
+
+    listed = rows((901, "lost"), (902, "twice"), (902, "twice"), (903, "once"), (904, None))
+    copied = rows((902, "twice"), (903, "once"), (903, "once"), (904, ""), (None, "new"))
+    original = with_clashes(spark, listed + odd_rows())
+    manifest = materialize(build_manifest(original))
+    assert differences(original, manifest).collect() == []
+    assert set(differences(with_clashes(spark, copied + odd_rows()), manifest).collect()) == {
+        (901, "missing", 1, 0),
+        (902, "missing", 1, 0),
+        (903, "extra", 0, 1),
+        (904, "changed", 1, 1),
+        (None, "extra", 0, 1),
+    }
+    lost = differences(documents(spark, []), manifest).collect()
+    assert sum(row.n_missing for row in lost) == original.count()
+
+
 @pytest.mark.parametrize("wrong", [(1, 5), (3, 0), (3, 11)])
 def test_impossible_shapes_are_refused(wrong):
     with pytest.raises(ValueError):
