@@ -152,3 +152,23 @@ def rows_scanned(result: DataFrame) -> int:
     fresh = result.select("*")
     fresh.collect()
     return below(fresh._jdf.queryExecution().executedPlan())
+
+
+def exchanged(result: DataFrame, *metrics: str) -> list[int]:
+    """Run ``result`` and return these metrics of each shuffle or broadcast that has them."""
+
+    def below(node) -> Iterator[int]:
+        name = node.getClass().getSimpleName()
+        if name in ("ShuffleExchangeExec", "BroadcastExchangeExec"):
+            own = node.metrics()
+            yield from (own.apply(metric).value() for metric in metrics if own.contains(metric))
+        if name == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    execution = result.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    return list(below(execution.executedPlan()))

@@ -13,9 +13,10 @@ from starcast.operators.keyed import running_total, sorted_lists, top_per_key
 from starcast.operators.profiling import overlapping_entities
 from starcast.operators.rating_index import BY_BUSINESS, index_ratings
 from starcast.operators.ratings import by_raters_of
+from starcast.operators.shortlist import nearest_by_mean
 from starcast.operators.similarity import overlaps
 from starcast.plans import features, filtering, similarity
-from tests.support import executed_plan, session_settings
+from tests.support import exchanged, executed_plan, session_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -66,6 +67,16 @@ def test_a_business_that_everyone_rated_produces_no_pairs(spark):
     assert pairs.groupBy("n_common", "weight").count().collect() == [(2, 1.0, 15_000)]
 
 
+def test_the_steps_along_a_ladder_are_neither_broadcast_nor_shuffled(spark):
+    cells = spark.range(3000).selectExpr(
+        "0L AS pivot", "id AS entity", "id / 750 AS mean", "3D AS stars"
+    )
+    near = nearest_by_mean(cells, cells, depth=20)
+    assert max(exchanged(near, "numOutputRows", "shuffleRecordsWritten")) <= 3 * 3000
+    listed = sorted(row.neighbour for row in near.where("entity = 100").collect())
+    assert listed == [-1, -1, *range(59, 141)]
+
+
 def test_a_hot_list_comes_in_bounded_chunks_that_lose_nothing(spark):
     chunks = sorted(sorted_lists(skewed(spark, 900, "x"), ["key"], ["x"], max_entries=70).collect())
     hot = [[entry.x for entry in row.entries] for row in chunks if row.key == 0]
