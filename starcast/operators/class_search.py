@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.functions.weights import rank_key
+from starcast.functions.weights import mean_gap_weight, rank_key
 from starcast.operators.joins import lookup, tiled_join
 from starcast.operators.keyed import stack, top_per_key
 from starcast.operators.rater_classes import RaterClasses
@@ -49,16 +49,16 @@ def most_similar(classes: RaterClasses, k: int) -> DataFrame:
 def best_raters(requests: DataFrame, classes: RaterClasses, k: int) -> DataFrame:
     """The ``k`` best raters for each request (``entity``, ``mean``) for a hot ``pivot``.
 
-    Strangers whose footprint shares too little with the entity's are weighed by their mean, and are
-    sought on a ladder of their own.
+    Strangers whose footprint shares too little with the entity's are weighed by their mean. If a
+    footprint has more of them than a list holds, they are sought on a ladder of their own.
     """
     request, merits = ["entity", "pivot"], [rank_key(F.col("weight")).desc()]
     partners, correlated = classes.partners(), classes.correlated_classes().drop("n_common")
     raters = classes.cells.where("eligible")
     class_stars = classes.cells.where("entity = kin").selectExpr("kin AS other", "pivot", "stars")
     ladders = materialize(
-        raters.select("pivot", "footprint")
-        .distinct()
+        raters.groupBy("pivot", "footprint")
+        .agg(F.expr("count(*) AS n_raters"))
         .withColumn("ladder", F.monotonically_increasing_id())
     )
 
@@ -73,9 +73,19 @@ def best_raters(requests: DataFrame, classes: RaterClasses, k: int) -> DataFrame
         lists = _best_members(pairs, ["kin", "pivot"], merits, classes.members, depth)
         return lookup(asking.select(*request, "kin"), lists, ["kin", "pivot"], "inner").drop("kin")
 
-    def by_mean(asking: DataFrame, depth: int) -> DataFrame:
-        asked = asking.selectExpr("coalesce(footprint, -1) AS kin", "pivot", "entity", "mean")
-        offered = ladders.withColumnRenamed("footprint", "other")
+    def in_full(asked: DataFrame, depth: int) -> DataFrame:
+        few = lookup(raters, ladders.where(f"n_raters > {depth}"), ["pivot", "footprint"], "anti")
+        offered = few.selectExpr(
+            "pivot", "footprint AS other", "entity AS neighbour", "mean AS neighbour_mean", "stars"
+        )
+        met = lookup(tiled_join(asked, offered, ["pivot"]), correlated, ["kin", "other"], "anti")
+        weight = mean_gap_weight(F.col("mean"), F.col("neighbour_mean"))
+        return met.select(*request, "neighbour", weight.alias("weight"), "stars")
+
+    def on_ladders(asked: DataFrame, depth: int) -> DataFrame:
+        offered = ladders.where(f"n_raters > {depth}").selectExpr(
+            "pivot", "footprint AS other", "ladder"
+        )
         met = tiled_join(asked.select("kin", "pivot").distinct(), offered, ["pivot"])
         open_to = materialize(lookup(met, correlated, ["kin", "other"], "anti").drop("other"))
         probes = tiled_join(asked, open_to, ["kin", "pivot"])
@@ -88,10 +98,12 @@ def best_raters(requests: DataFrame, classes: RaterClasses, k: int) -> DataFrame
         )
 
     def candidates(asking: DataFrame, depth: int) -> DataFrame:
+        asked = asking.selectExpr("coalesce(footprint, -1) AS kin", "pivot", "entity", "mean")
         *strangers, known = together(
             asking.sparkSession,
             lambda: by_class(asking, depth),
-            lambda: by_mean(asking, depth),
+            lambda: in_full(asked, depth),
+            lambda: on_ladders(asked, depth),
             lambda: acquainted(asking),
         )
         return stack([_without_partners(stack(strangers), partners), known])

@@ -114,6 +114,21 @@ def test_a_list_that_holds_only_acquaintances_is_lengthened(spark, work):
     assert len(work) == 2 + 3
 
 
+def test_raters_with_rare_footprints_need_no_ladders(spark, monkeypatch):
+    draw, n_probes = random.Random(1), []
+
+    def counted(probes, *rest, search=class_search.nearest_by_mean):
+        n_probes.append(probes.count())
+        return search(probes, *rest)
+
+    monkeypatch.setattr(class_search, "nearest_by_mean", counted)
+    ratings = [(f"u{n // 4}", f"b{draw.randrange(20)}", draw.randint(1, 5)) for n in range(800)]
+    pairs = [(f"u{user}", f"b{user % 20}", None) for user in range(200)]
+    found = neighbours(spark, ratings, pairs, 5, Search(hot_raters=10))
+    assert_same_rows(found, brute_force.neighbour_lists(ratings, pairs, 5))
+    assert sum(n_probes) == 0
+
+
 def test_requests_for_three_hot_businesses_take_about_linear_work(spark, work):
     def n_rows(n_users: int) -> int:
         ratings = hot_ratings(n_users)
