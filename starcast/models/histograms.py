@@ -2,12 +2,17 @@
 
 A *tally* is a complex number, so that one addition per row serves two totals: the residuals as the
 real part and the rows as the imaginary.
+
+A *run* is a stretch of rows that agree in a group of features, as one user's rows do in the user's
+features. A run's tallies are added up by node first, and only those sums enter the histograms of
+that group. Rows that form no runs give the same histograms, just more slowly.
 """
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +29,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SHARD_SCHEMA = "task bigint, bins binary, residuals binary, draws binary"
 # Marks the totals that a tree's next split follows from.
 SPLIT = -1
-# A joint histogram of two features with more cells than this would not stay in a processor's cache.
+# A joint histogram of features with more cells than this would not stay in a processor's cache.
 MAX_JOINT_CELLS = 1 << 17
+# Rows are worked through so many at a time, which keeps the intermediate arrays in that cache.
+TILE_ROWS = 1 << 16
+# Runs are added up only if that takes a table with at most so many slots for each row.
+MAX_SLOTS_PER_ROW = 4
+# A large odd number, by which multiplying mixes bits.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # For each unfinished tree, the features and bins that it splits at so far.
 Splits = Mapping[int, tuple[np.ndarray, np.ndarray]]
@@ -45,45 +56,153 @@ class Shard(NamedTuple):
             [[self.task], *([array.tobytes()] for array in self[1:])], self._fields
         )
 
+    def take(self, rows: np.ndarray) -> Shard:
+        """The shard of just these rows, in this order."""
+        return Shard(self.task, *(array.take(rows, axis=-1) for array in self[1:]))
+
+    def kinds(self, group: Sequence[int]) -> np.ndarray:
+        """For each row, a hash of its bins in this group of features."""
+        hashes = np.zeros(len(self.draws), np.uint64)
+        for feature in group:
+            hashes = (hashes + self.bins[feature]) * MIXER
+        return (hashes >> np.uint64(24)).astype(np.int64)
+
+
+class Runs:
+    """The runs that a shard's rows form in a ``group`` of features. None spans two tiles.
+
+    Attributes:
+        bins: by feature and run; 0, which answers every split with "no", outside the group.
+        tiles: the rows of each tile, its first run, and each row's run counted from that one.
+    """
+
+    def __init__(self, shard: Shard, group: Sequence[int]) -> None:
+        self.group, self.tallies = list(group), shard.residuals + 1j
+        is_first = np.zeros(len(shard.draws), bool)
+        is_first[::TILE_ROWS] = True
+        for feature in group:
+            is_first[1:] |= shard.bins[feature, 1:] != shard.bins[feature, :-1]
+        firsts, run = np.flatnonzero(is_first), is_first.cumsum() - 1
+        self.bins = np.zeros((len(shard.bins), len(firsts)), np.uint8)
+        for feature in group:
+            self.bins[feature] = shard.bins[feature].take(firsts)
+        self.tiles = [
+            (rows, run[rows.start], (run[rows] - run[rows.start]).astype(np.uint32))
+            for rows in _tiles(len(run))
+        ]
+        self._bundles = {}
+
+    def bundles(self, room: int) -> list[tuple[dict[int, int], np.ndarray]]:
+        """Deal the features into bundles whose bins combine in at most ``room`` ways, or alone.
+
+        Gives each bundle's numbers of bins by place in the group, and each run's combination.
+        """
+        room = 1 << max(0, room.bit_length() - 1)
+        if room not in self._bundles:
+            sizes, bundles = [int(self.bins[feature].max()) + 1 for feature in self.group], []
+            for place in np.argsort(sizes)[::-1]:
+                fitting = [one for one in bundles if math.prod(one.values()) * sizes[place] <= room]
+                if fitting:
+                    fitting[0][place] = sizes[place]
+                else:
+                    bundles.append({place: sizes[place]})
+            self._bundles[room] = [(bundle, self._combinations(bundle)) for bundle in bundles]
+        return self._bundles[room]
 
-def read_shards(batches: Iterable[pa.RecordBatch], finished: TreeArrays) -> Iterator[Shard]:
+    def _combinations(self, bundle: dict[int, int]) -> np.ndarray:
+        combined = np.zeros(self.bins.shape[1], np.uint32)
+        for place, size in bundle.items():
+            combined = combined * size + self.bins[self.group[place]]
+        return combined.astype(np.min_scalar_type(math.prod(bundle.values()) - 1))
+
+
+def read_shards(batches: Iterable[pa.RecordBatch], finished: TreeArrays = ()) -> Iterator[Shard]:
     """Unpack shards, and take what the ``finished`` trees explain off their residuals."""
     for batch in batches:
-        for task, bins, residuals, draws in zip(*batch.columns):
-            residuals = np.frombuffer(residuals.as_buffer())
+        for task, bins, residuals, draws in zip(*batch.select(Shard._fields).columns):
+            residuals = np.frombuffer(residuals.as_buffer()).copy()
             bins = np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(residuals))
-            residuals = residuals - trees.forest_output(bins, finished)
+            for rows in _tiles(len(residuals)):
+                residuals[rows] -= trees.forest_output(bins[:, rows], finished)
             yield Shard(task.as_py(), bins, residuals, np.frombuffer(draws.as_buffer(), np.uint64))
 
 
 def drawn_rows(draws: np.ndarray, tree: int, settings: BoostingSettings) -> np.ndarray:
     """The rows that a round learns from. Only a row's own random number decides."""
+    return np.flatnonzero(_lottery(tree, settings)(draws))
+
+
+def _lottery(tree: int, settings: BoostingSettings) -> Callable[[np.ndarray], np.ndarray]:
     salt, factor = np.random.SeedSequence([settings.seed, tree]).generate_state(2, np.uint64)
-    mixed = (draws ^ salt) * (factor | np.uint64(1)) >> np.uint64(32)
-    return np.flatnonzero(mixed < round(settings.subsample * 2**32))
-
-
-def split_totals(shard: Shard, tree: int, growing: Splits, settings: BoostingSettings) -> Totals:
-    """The tallies of a tree's drawn rows by feature, node and bin."""
-    rows = drawn_rows(shard.draws, tree, settings)
-    tallies, n_bins = shard.residuals.take(rows) + 1j, settings.n_thresholds + 1
-    nodes, place = _occupied(trees.leaf_numbers(shard.bins, *growing[tree]).take(rows))
-    histograms = np.zeros((len(shard.bins), len(nodes), n_bins), complex)
-    # While there are far more rows than cells, one addition per row can serve two features.
-    is_worth_pairing = len(nodes) * n_bins**2 <= min(len(rows) // 2, MAX_JOINT_CELLS)
-    n_paired = len(shard.bins) // 2 * 2 if is_worth_pairing else 0
-    start = place * n_bins**2
-    for first in range(0, n_paired, 2):
-        both = shard.bins[first] * np.uint16(n_bins) + shard.bins[first + 1]
-        joint = np.zeros((len(nodes), n_bins, n_bins), complex)
-        np.add.at(joint.reshape(-1), start + both.take(rows), tallies)
-        histograms[first], histograms[first + 1] = joint.sum(axis=2), joint.sum(axis=1)
-    start = place * n_bins
-    for histogram, bins in zip(histograms[n_paired:], shard.bins[n_paired:]):
-        np.add.at(histogram.reshape(-1), start + bins.take(rows), tallies)
+    factor, limit = factor | np.uint64(1), round(settings.subsample * 2**32) << 32
+    return lambda draws: (draws ^ salt) * factor < limit
+
+
+def _tiles(n_rows: int) -> Iterator[slice]:
+    return (slice(first, first + TILE_ROWS) for first in range(0, n_rows, TILE_ROWS))
+
+
+def split_totals(
+    shard: Shard, tree: int, growing: Splits, settings: BoostingSettings, runs: Runs | None = None
+) -> Totals:
+    """The tallies of a tree's drawn rows by feature, node and bin; with ``runs``, of its group."""
+    runs = runs or Runs(shard, range(len(shard.bins)))
+    parts = list(_run_tallies(shard, runs, *growing[tree], _lottery(tree, settings)))
+    occupied = np.zeros(1 << len(growing[tree][0]), bool)
+    for _, node, _ in parts:
+        occupied[node] = True
+    nodes, places = np.flatnonzero(occupied), (occupied.cumsum() - 1).astype(np.uint32)
+    parts = [(run, places.take(node), tallies) for run, node, tallies in parts]
+    histograms = np.zeros((len(runs.group), len(nodes), settings.n_thresholds + 1), complex)
+    # While there are far more tallies than cells, one addition can serve several features.
+    n_cells = min(sum(len(run) for run, *_ in parts) // 2, MAX_JOINT_CELLS)
+    for bundle, combinations in runs.bundles(n_cells // max(1, len(nodes))):
+        joint, size = np.zeros((len(nodes), *bundle.values()), complex), math.prod(bundle.values())
+        for run, place, tallies in parts:
+            cell = place * size + combinations.take(run)
+            np.add.at(joint.reshape(-1), cell.astype(np.intp), tallies)
+        for feature, n_bins in bundle.items():
+            histograms[feature, :, :n_bins] = joint.sum(axis=tuple(range(2, joint.ndim)))
+            joint = joint.sum(axis=1)
     return Totals(nodes, histograms)
 
 
+def _run_tallies(
+    shard: Shard, runs: Runs, features: np.ndarray, cuts: np.ndarray, is_drawn: Callable
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each tile, the runs, nodes and tallies that its drawn rows add up to.
+
+    Only splits outside the group part a run. Their answers are numbered as *branches*, with one
+    digit per feature that counts the cuts below a row's bin.
+    """
+    node_of_run, node_of_branch = trees.leaf_numbers(runs.bins, features, cuts), np.zeros(1, int)
+    bits, parting = 1 << np.arange(len(features))[::-1], {}
+    for feature in set(features.tolist()) - set(runs.group):
+        parting[feature] = cuts[features == feature]
+        passed = bits[features == feature][parting[feature].argsort()].cumsum()
+        node_of_branch = np.add.outer(node_of_branch, [0, *passed]).ravel()
+    for rows, first_run, run in runs.tiles:
+        branch, n_runs = np.zeros(len(run), np.min_scalar_type(len(node_of_branch))), run[-1] + 1
+        for feature, its_cuts in parting.items():
+            branch *= len(its_cuts) + 1
+            for cut in its_cuts:
+                branch += (shard.bins[feature, rows] > cut).view(np.uint8)
+        drawn, n_slots = is_drawn(shard.draws[rows]), (1 + len(node_of_branch)) * int(n_runs)
+        if 2 * n_runs <= len(run) and n_slots <= MAX_SLOTS_PER_ROW * len(run):
+            # Rows that were not drawn go to the first slots, which are left out.
+            slot = ((branch + 1) * drawn.view(np.uint8)).astype(np.uint32) * n_runs + run
+            sums = np.zeros(n_slots, complex)
+            np.add.at(sums, slot.astype(np.intp), runs.tallies[rows])
+            filled = np.flatnonzero(sums[n_runs:].imag > 0)
+            branch, tallies = filled // n_runs, sums[n_runs:].take(filled)
+            run = filled - branch * n_runs
+        else:
+            kept = np.flatnonzero(drawn)
+            branch, tallies, run = (one.take(kept) for one in (branch, runs.tallies[rows], run))
+        run = run + first_run
+        yield run, node_of_run.take(run) + node_of_branch.take(branch), tallies
+
+
 def leaf_totals(
     shard: Shard, grown: Splits, settings: BoostingSettings
 ) -> Iterator[tuple[tuple[int, int], Totals]]:
@@ -92,34 +211,47 @@ def leaf_totals(
     A tree with itself has the tallies of its drawn rows by leaf, and with each earlier one the
     number of those rows by pair of leaves.
     """
-    leaves = {n: trees.leaf_numbers(shard.bins, *grown[n]).astype(np.uint32) for n in grown}
+    leaves = {}
     for tree in grown:
+        occupied, place = _occupied(trees.leaf_numbers(shard.bins, *grown[tree]))
+        leaves[tree] = occupied.astype(np.uint32), place.astype(np.uint16)
+    for tree, (occupied, place) in leaves.items():
         rows = drawn_rows(shard.draws, tree, settings)
-        own = leaves[tree].take(rows)
-        occupied, place = _occupied(own)
-        by_leaf = np.zeros(len(occupied), complex)
-        np.add.at(by_leaf, place, shard.residuals.take(rows) + 1j)
+        own, by_leaf = place.take(rows).astype(np.uint32), np.zeros(len(occupied), complex)
+        for tile in _tiles(len(rows)):
+            np.add.at(by_leaf, own[tile], shard.residuals.take(rows[tile]) + 1j)
         yield (tree, tree), Totals(occupied, by_leaf[None])
         for other in range(min(grown), tree):
-            pairs = own << settings.depth | leaves[other].take(rows)
-            pairs, n_rows = np.unique(pairs, return_counts=True)
+            theirs, their_place = leaves[other]
+            pairs = own * len(theirs) + their_place.take(rows)
+            pairs, n_rows = _counted(pairs, len(occupied) * len(theirs))
+            pairs = occupied[pairs // len(theirs)] << settings.depth | theirs[pairs % len(theirs)]
             yield (tree, other), Totals(pairs, n_rows[None])
 
 
+def _counted(numbers: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``numbers``, which are all below ``limit``, and how often each occurs."""
+    if limit > len(numbers):
+        return np.unique(numbers, return_counts=True)
+    counts = np.bincount(numbers)
+    found = np.flatnonzero(counts > 0)
+    return found, counts.take(found)
+
+
 def _occupied(node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes that have rows, which few deep ones do, and each row's place among them."""
     occupied = np.bincount(node, minlength=1) > 0
     return np.flatnonzero(occupied), (occupied.cumsum() - 1).take(node)
 
 
-def best_split(histograms: Totals, penalty: float) -> tuple[int, int]:
-    """The feature and bin that most reduce the penalised squared error; the first on a tie."""
+def best_split(histograms: Totals, penalty: float) -> tuple[float, int, int]:
+    """The greatest gain in penalised squared error, and its feature and bin; the first on a tie."""
     gains = []
     for histogram in histograms.values:
         below = histogram.cumsum(axis=1)
         sides = (below, below[:, -1:] - below)
         gains.append(sum(side.real**2 / (side.imag + penalty) for side in sides).sum(axis=0)[:-1])
-    return divmod(int(np.argmax(gains)), len(gains[0]))
+    return float(np.max(gains)), *divmod(int(np.argmax(gains)), len(gains[0]))
 
 
 def solve_leaves(

@@ -15,13 +15,15 @@ from starcast.models.boosting import Watcher, train_forest
 from starcast.models.forest import Blocks, Forest, pack_blocks
 from starcast.models.trees import BoostingSettings
 from starcast.operators.feature_statistics import feature_ranges
-from starcast.operators.features import FEATURES, FeatureTables
+from starcast.operators.features import BUSINESS_FEATURES, FEATURES, USER_FEATURES, FeatureTables
 from starcast.operators.ratings import with_stars
 from starcast.operators.scaling import Scaler
 from starcast.schema import PAIR
 from starcast.sources.stored_table import StoredTable
 
 DEFAULT_SETTINGS = BoostingSettings()
+# The positions of the features that all ratings of one user, or of one business, have in common.
+SIDES = [[FEATURES.index(name) for name in side] for side in (USER_FEATURES, BUSINESS_FEATURES)]
 
 
 def with_vectors(rows: DataFrame, scaler: Scaler, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -116,7 +118,9 @@ class TrainingSet:
         With a ``journal`` folder, a run that died is continued. ``watch`` hears of each pass.
         """
         usable = [place for place, name in enumerate(FEATURES) if name not in without]
-        forest = train_forest(self.blocks, settings, usable, journal=journal, watch=watch)
+        forest = train_forest(
+            self.blocks, settings, usable, journal=journal, watch=watch, groups=SIDES
+        )
         return RatingModel(forest, self.scaler, self.tables.as_of, settings)
 
 

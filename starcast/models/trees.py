@@ -98,8 +98,10 @@ def unpack_blocks(
 
 def leaf_numbers(values: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """The leaf of one tree that each row falls into."""
-    leaf = np.zeros(values.shape[1], np.uint16)
-    for feature, threshold in zip(features.tolist(), thresholds):
+    leaf = np.zeros(values.shape[1], np.uint8)
+    for level, (feature, threshold) in enumerate(zip(features.tolist(), thresholds)):
+        # Single bytes are much faster, and hold the first eight answers.
+        leaf = leaf.astype(np.uint16) if level == 8 else leaf
         leaf += leaf
         leaf += (values[feature] > threshold).view(np.uint8)
     return leaf.astype(np.intp)

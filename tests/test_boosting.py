@@ -8,12 +8,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from starcast.models import boosting
+from starcast.models import boosting, histograms
 from starcast.models.boosting import train_forest
 from starcast.models.contributions import Explainer
 from starcast.models.forest import learning_curve, pack_blocks, scrambled_errors
-from starcast.models.histograms import drawn_rows
-from starcast.models.trees import BoostingSettings
+from starcast.models.histograms import Runs, Shard, drawn_rows, split_totals
+from starcast.models.trees import BoostingSettings, leaf_numbers, on_grid
 from starcast.session import small_frame
 from tests import brute_force
 
@@ -112,6 +112,49 @@ def test_the_number_of_shards_has_no_influence_on_the_model(trained):
             assert np.array_equal(getattr(first, name), getattr(other, name))
 
 
+def paired_bins(n_rows: int) -> np.ndarray:
+    """Three features of a user, by whom the rows are sorted, and three of a business."""
+    random = np.random.default_rng(5)
+    users, businesses = random.integers(32, size=(2, 3, n_rows // 20), dtype=np.uint8)
+    user, business = random.integers(n_rows // 20, size=(2, n_rows))
+    business[::3] = 0
+    return np.vstack([users[:, np.sort(user)], businesses[:, business]])
+
+
+@pytest.mark.parametrize("subsample", [0.8, 1.0])
+def test_runs_of_rows_give_the_histograms_of_the_single_rows(subsample):
+    random, bins = np.random.default_rng(6), paired_bins(80_000)
+    draws = random.integers(2**64, size=80_000, dtype=np.uint64)
+    shard = Shard(0, bins, on_grid(random.normal(size=80_000)), draws)
+    runs, settings = Runs(shard, [0, 1, 2]), replace(QUICK, subsample=subsample)
+    features, rows = np.array([3, 0, *[4, 3, 5] * 4]), drawn_rows(draws, 0, settings)
+    cuts = random.integers(31, size=len(features), dtype=np.uint8)
+    for level in range(len(features) + 1):
+        splits = features[:level], cuts[:level]
+        nodes, place = np.unique(leaf_numbers(bins, *splits)[rows], return_inverse=True)
+        expected = np.zeros((3, len(nodes), 32), complex)
+        for feature in range(3):
+            np.add.at(expected[feature], (place, bins[feature, rows]), shard.residuals[rows] + 1j)
+        found = split_totals(shard, 0, {0: splits}, settings, runs)
+        assert np.array_equal(found.keys, nodes) and np.array_equal(found.values, expected)
+    parts = histograms._run_tallies(shard, runs, features[:3], cuts[:3], lambda draws: draws > 0)
+    assert sum(len(run) for run, *_ in parts) < 80_000 / 4
+
+
+@pytest.mark.parametrize("shard_rows", [4000, 500])
+def test_groups_of_features_have_no_influence_on_the_model(spark, shard_rows):
+    vectors = paired_bins(4000).astype(float)
+    labels = (vectors[0] * vectors[3] + vectors[4]) / 256
+    # The last feature repeats the first, so that splits in different groups tie.
+    rows = zip(range(4000), np.vstack([vectors, vectors[:1]]).T.tolist(), labels)
+    rows = small_frame(spark, rows, "seq bigint, vector array<float>, label double")
+    arguments = pack_blocks(rows, 4000, labels.mean()), replace(QUICK, rounds=4), [0, 2, 3, 4, 5, 6]
+    plain = train_forest(*arguments)
+    grouped = train_forest(*arguments, shard_rows, groups=[[0, 1, 2], [3, 4, 5]])
+    for name in ("features", "thresholds", "leaves"):
+        assert np.array_equal(getattr(grouped, name), getattr(plain, name))
+
+
 def test_held_out_error_is_no_worse_than_that_of_spark_ml(spark, trained):
     rows, _, forest = trained
     held_out = sample(spark, 3000, seed=3)[0]
