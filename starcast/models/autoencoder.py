@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.models.embeddings import Embeddings, offsets_and_residuals
+from starcast.models.id_codes import IdCodes
 from starcast.operators.joins import lookup
 from starcast.storage import materialize
 
@@ -50,11 +51,15 @@ def fit_autoencoder(
     ratings: DataFrame, settings: AutoencoderSettings = DEFAULT_AUTOENCODER
 ) -> Embeddings:
     """Learn each business's weight vector and each user's code from the current rating matrix."""
-    offsets, residuals = offsets_and_residuals(ratings)
+    codes, epochs = IdCodes.of(ratings), range(settings.epochs)
+    masks = (
+        f"xxhash64(user_id, business_id, '{settings.seed}-{n}') < 0 AS mask{n}" for n in epochs
+    )
+    offsets, residuals = offsets_and_residuals(ratings, codes, *masks)
     draw = f"{INITIAL_SPREAD}D * hash(business_id, #, {settings.seed}) / {2**31} AS w#"
-    businesses = residuals.select("business_id").distinct()
-    weights = materialize(businesses.selectExpr("business_id", *settings.each(draw)))
-    for epoch in range(settings.epochs):
+    weights = codes.tables["business_id"].selectExpr("code", *settings.each(draw))
+    weights = materialize(weights.withColumnRenamed("code", "business_id"))
+    for epoch in epochs:
         weights = materialize(_descend(residuals, weights, epoch, settings))
     cells = lookup(residuals, weights, "business_id").selectExpr("*", "residual AS input")
 
@@ -62,7 +67,8 @@ def fit_autoencoder(
         return f"array({', '.join(settings.each(f'float({unit})'))}) AS vector"
 
     users = _encode(cells, settings).selectExpr("user_id", vector("h#"))
-    return Embeddings.combine(offsets, users, weights.selectExpr("business_id", vector("w#")))
+    businesses = weights.selectExpr("business_id", vector("w#"))
+    return Embeddings.combine(offsets, users, businesses).decoded(codes)
 
 
 def _encode(cells: DataFrame, settings: AutoencoderSettings) -> DataFrame:
@@ -75,11 +81,10 @@ def _descend(
 ) -> DataFrame:
     """One step against the gradient of the penalised reconstruction error."""
     each = settings.each
-    hidden = f"xxhash64(user_id, business_id, '{settings.seed}-{epoch}') < 0 AS hidden"
     # Either half is doubled, so that it stands for all the user's ratings.
     cells = (
         lookup(residuals, weights, "business_id")
-        .selectExpr("*", hidden)
+        .withColumnRenamed(f"mask{epoch}", "hidden")
         .selectExpr("*", "if(hidden, 0, 2 * residual) AS input")
     )
     error = f"if(hidden, 2 * ({' + '.join(each('h# * w#'))} - residual), 0) AS error"

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.models.id_codes import IdCodes
 from starcast.models.offsets import Offsets, fit_offsets
 from starcast.operators.joins import lookup
 from starcast.operators.ratings import current_ratings
+from starcast.schema import PAIR
 from starcast.session import in_parallel
 from starcast.sources.stored_table import StoredTable
 from starcast.storage import materialize
@@ -18,9 +20,14 @@ from starcast.storage import materialize
 ROUGH_OFFSETS = 0.5
 
 
-def offsets_and_residuals(ratings: DataFrame) -> tuple[Offsets, DataFrame]:
-    """Offsets for the current rating matrix, and the stored residuals for vectors to explain."""
-    matrix = materialize(current_ratings(ratings))
+def offsets_and_residuals(
+    ratings: DataFrame, codes: IdCodes, *extra: str
+) -> tuple[Offsets, DataFrame]:
+    """Offsets for the current rating matrix, and the stored residuals for vectors to explain.
+
+    Both have ``codes`` for ids. The residuals also have the ``extra`` expressions of the real ids.
+    """
+    matrix = materialize(codes.encode(current_ratings(ratings).selectExpr(*PAIR, "stars", *extra)))
     offsets = fit_offsets(matrix, tolerance=ROUGH_OFFSETS)
     return offsets, materialize(offsets.residuals(matrix))
 
@@ -48,6 +55,10 @@ class Embeddings:
         """Read the tables that were last saved in ``folder``."""
         return cls(*(StoredTable(spark, path).read() for path in _paths(folder)))
 
+    def decoded(self, codes: IdCodes) -> Embeddings:
+        """The embeddings with ids in place of their ``codes``."""
+        return Embeddings(*map(codes.decode, (self.users, self.businesses), PAIR))
+
     def save(self, folder: str) -> Embeddings:
         """Write both tables into ``folder`` and return them as read from there."""
         spark = self.users.sparkSession

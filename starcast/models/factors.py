@@ -1,7 +1,8 @@
 """Latent factors by alternating least squares.
 
 Each half-step sums every id's normal equations with a plain aggregation and solves them. Spark ML's
-version keeps all ratings of an id in one block; here an id with very many is like any other.
+version keeps all ratings of an id in one block; here the equations of an id with very many are
+summed where its ratings lie. For the others the ratings are shuffled, which are far smaller.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.models.embeddings import Embeddings, offsets_and_residuals
+from starcast.models.id_codes import IdCodes
 from starcast.operators.joins import lookup
 from starcast.storage import materialize
 
@@ -25,17 +27,28 @@ def fit_factors(
     """Learn an offset and a vector of length ``rank`` for each id in the current rating matrix."""
     if min(rank, iterations) < 1:
         raise ValueError("rank and iterations must be positive")
-    offsets, residuals = offsets_and_residuals(ratings)
+    codes = IdCodes.of(ratings)
+    offsets, residuals = offsets_and_residuals(ratings, codes)
+
+    def half_step(key: str, other: str, vectors: DataFrame) -> DataFrame:
+        def gathering(rows: DataFrame) -> DataFrame:
+            return solve_vectors(lookup(rows, vectors, other).repartition(key), key, rank, penalty)
+
+        def scattered(rows: DataFrame) -> DataFrame:
+            return solve_vectors(lookup(rows, vectors, other), key, rank, penalty)
+
+        return materialize(codes.per_id(residuals, key, gathering, scattered))
+
     # Hashes of this scale make vectors of about unit length.
     scale = (3 / rank) ** 0.5 / 2**63
     start = (F.xxhash64(F.lit(seed), F.lit(place), "business_id") * scale for place in range(rank))
-    businesses = residuals.select("business_id").distinct().withColumn("vector", F.array(*start))
+    businesses = codes.tables["business_id"].select(
+        F.col("code").alias("business_id"), F.array(*start).alias("vector")
+    )
     for _ in range(iterations):
-        rated = lookup(residuals, businesses, "business_id")
-        users = solve_vectors(rated, "user_id", rank, penalty)
-        rated = lookup(residuals, users, "user_id")
-        businesses = solve_vectors(rated, "business_id", rank, penalty)
-    return Embeddings.combine(offsets, users, businesses)
+        users = half_step("user_id", "business_id", businesses)
+        businesses = half_step("business_id", "user_id", users)
+    return Embeddings.combine(offsets, users, businesses).decoded(codes)
 
 
 def solve_vectors(rows: DataFrame, key: str, rank: int, penalty: float) -> DataFrame:
@@ -60,4 +73,4 @@ def solve_vectors(rows: DataFrame, key: str, rank: int, penalty: float) -> DataF
     )
     moments = (f"sum(double(residual) * vector[{place}])" for place in range(rank))
     sums = (F.array(*map(F.expr, totals)) for totals in (products, moments))
-    return materialize(rows.groupBy(key).agg(solve(*sums).alias("vector")))
+    return rows.groupBy(key).agg(solve(*sums).alias("vector"))

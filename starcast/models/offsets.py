@@ -37,8 +37,9 @@ class Offsets:
         return joined.select(*pairs.columns, (self.mean + shift).alias(column))
 
     def residuals(self, ratings: DataFrame) -> DataFrame:
-        """The ids of each rating, and the ``residual`` that the offsets leave of its stars."""
-        return self.predict(ratings).selectExpr(*PAIR, "stars - prediction AS residual")
+        """Each rating with the ``residual`` that the offsets leave of its stars, in their place."""
+        others = (name for name in ratings.columns if name != "stars")
+        return self.predict(ratings).selectExpr(*others, "stars - prediction AS residual")
 
 
 def fit_offsets(
