@@ -5,24 +5,29 @@ ratings, and applies tanh. The decoder predicts a residual as the dot product of
 business's vector. Each epoch hides a random half of the ratings from the encoder and learns to
 reconstruct those, so the network cannot merely copy its input.
 
-The weights are a table with one row per business. They are never collected or broadcast by hand,
-and all sums over a user or business combine before their shuffle.
+The weights are a table with one row per business. They are never collected or broadcast by hand.
+An epoch gathers each user's ratings once, and goes through the network and back in that place.
+Sums over a business or over a very active user combine before their shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.models.embeddings import Embeddings, offsets_and_residuals
 from starcast.models.id_codes import IdCodes
 from starcast.operators.joins import lookup
+from starcast.schema import PAIR
 from starcast.storage import materialize
 
 # Keeps the codes of active users from saturating, and shrinks those with little evidence.
-CODE_DIVISOR = "sqrt(count(*) + 5)"
+CODE_DIVISOR = "sqrt(n_rated + 5)"
+CODE = f"tanh(signal# / {CODE_DIVISOR})"
 # Added to the size of a gradient before it is normalised, so that steps fade near an optimum.
 STEP_DAMPING = 0.3
 INITIAL_SPREAD = 0.1
@@ -60,44 +65,63 @@ def fit_autoencoder(
     weights = codes.tables["business_id"].selectExpr("code", *settings.each(draw))
     weights = materialize(weights.withColumnRenamed("code", "business_id"))
     for epoch in epochs:
-        weights = materialize(_descend(residuals, weights, epoch, settings))
+        masked = residuals.selectExpr(*PAIR, "residual", f"mask{epoch} AS hidden")
+        weights = materialize(_descend(masked, weights, codes, epoch, settings))
     cells = lookup(residuals, weights, "business_id").selectExpr("*", "residual AS input")
 
     def vector(unit: str) -> str:
         return f"array({', '.join(settings.each(f'float({unit})'))}) AS vector"
 
-    users = _encode(cells, settings).selectExpr("user_id", vector("h#"))
+    users = _by_user(cells, _signals(settings)).selectExpr("user_id", vector(CODE))
     businesses = weights.selectExpr("business_id", vector("w#"))
     return Embeddings.combine(offsets, users, businesses).decoded(codes)
 
 
-def _encode(cells: DataFrame, settings: AutoencoderSettings) -> DataFrame:
-    code = settings.each(f"tanh(sum(input * w#) / {CODE_DIVISOR}) AS h#")
-    return cells.groupBy("user_id").agg(*map(F.expr, code))
+def _signals(settings: AutoencoderSettings) -> dict[str, str]:
+    """The terms whose sums over a user's ratings give that user's code, by name."""
+    return {"n_rated": "1"} | dict(zip(settings.each("signal#"), settings.each("input * w#")))
 
 
-def _descend(
-    residuals: DataFrame, weights: DataFrame, epoch: int, settings: AutoencoderSettings
-) -> DataFrame:
-    """One step against the gradient of the penalised reconstruction error."""
+def _by_user(cells: DataFrame, terms: dict[str, str]) -> DataFrame:
+    return cells.groupBy("user_id").agg(*(F.sum(F.expr(terms[one])).alias(one) for one in terms))
+
+
+def _with_joined_sums(cells: DataFrame, terms: dict[str, str]) -> DataFrame:
+    return lookup(cells, _by_user(cells, terms), "user_id")
+
+
+def _with_window_sums(cells: DataFrame, terms: dict[str, str]) -> DataFrame:
+    user = Window.partitionBy("user_id")
+    return cells.withColumns({name: F.sum(F.expr(term)).over(user) for name, term in terms.items()})
+
+
+def _slopes(cells: DataFrame, with_sums: Callable, settings: AutoencoderSettings) -> DataFrame:
+    """What each rating adds to the gradient of its business's weights."""
     each = settings.each
     # Either half is doubled, so that it stands for all the user's ratings.
-    cells = (
-        lookup(residuals, weights, "business_id")
-        .withColumnRenamed(f"mask{epoch}", "hidden")
-        .selectExpr("*", "if(hidden, 0, 2 * residual) AS input")
-    )
+    shown = cells.selectExpr("*", "if(hidden, 0, 2 * residual) AS input")
     error = f"if(hidden, 2 * ({' + '.join(each('h# * w#'))} - residual), 0) AS error"
-    decoded = lookup(cells, _encode(cells, settings), "user_id").selectExpr("*", error)
-    blame = decoded.groupBy("user_id").agg(
-        *map(F.expr, each(f"sum(error * w# * (1 - h# * h#)) / {CODE_DIVISOR} AS blame#"))
-    )
+    encoded = with_sums(shown, _signals(settings)).selectExpr("*", *each(f"{CODE} AS h#"))
+    blame = dict(zip(each("blame#"), each("error * w# * (1 - h# * h#)")))
     # A weight takes part in both the decoder and the encoder, which gives the two terms.
-    slopes = each("sum(error * h# + input * blame#) AS slope#")
+    slopes = each(f"error * h# + input * (blame# / {CODE_DIVISOR}) AS slope#")
+    return with_sums(encoded.selectExpr("*", error), blame).selectExpr("business_id", *slopes)
+
+
+def _descend(
+    masked: DataFrame, weights: DataFrame, codes: IdCodes, epoch: int, settings: AutoencoderSettings
+) -> DataFrame:
+    """One step against the gradient of the penalised reconstruction error."""
+    each, weighted = settings.each, partial(lookup, table=weights, on="business_id")
+    slopes = codes.per_id(
+        masked,
+        "user_id",
+        lambda rows: _slopes(weighted(rows).repartition("user_id"), _with_window_sums, settings),
+        lambda rows: _slopes(weighted(rows), _with_joined_sums, settings),
+    )
     gradients = (
-        lookup(decoded, blame, "user_id")
-        .groupBy("business_id")
-        .agg(*map(F.expr, slopes))
+        slopes.groupBy("business_id")
+        .agg(*map(F.expr, each("sum(slope#) AS slope#")))
         .join(weights, "business_id")
         .selectExpr("*", *each(f"slope# + {settings.penalty}D * w# AS g#"))
     )

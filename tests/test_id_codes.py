@@ -8,6 +8,7 @@ import pytest
 
 from starcast import storage
 from starcast.models import id_codes
+from starcast.models.autoencoder import AutoencoderSettings, fit_autoencoder
 from starcast.models.factors import fit_factors
 from tests.support import rating_frame
 
@@ -56,3 +57,9 @@ def test_factors_shuffle_coded_ratings_and_not_their_equations(ratings, stored,
     assert_busy_ids_change_nothing(lambda: fit_factors(ratings, 2, iterations=1), monkeypatch)
     assert stored[-1].dtypes[0] == ("business_id", "bigint")
     assert not re.search(r"Exchange.*\n.*partial_sum", plan_of(stored[-1]))
+
+
+def test_an_epoch_of_the_autoencoder_shuffles_by_user_once(ratings, stored, monkeypatch):
+    settings = AutoencoderSettings(size=2, epochs=2)
+    assert_busy_ids_change_nothing(lambda: fit_autoencoder(ratings, settings), monkeypatch)
+    assert len(re.findall(r"Exchange hashpartitioning.*user_id", plan_of(stored[-1]))) == 1
