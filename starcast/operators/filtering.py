@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.weights import DEFAULT_RATING, mean_gap_weight, rank_key
 from starcast.operators import class_search, similarity
-from starcast.operators.joins import SMALL_JOIN, lookup, tiled_join
+from starcast.operators.joins import SMALL_JOIN, TILE_PAIRS, grouped_lookup, lookup, tiled_join
 from starcast.operators.keyed import top_per_key
 from starcast.operators.meetings import CORRELATED, both_ways
 from starcast.operators.rater_classes import RaterClasses, classes_if_cheaper, group_raters
@@ -34,6 +34,8 @@ REQUEST = ("entity", "pivot")
 
 # A row of the walk through pairs' histories is shuffled once more than one of the self-join.
 WALKING_COST = 2
+# A guess at the correlations that each rating brings its entity. It only serves to size tasks.
+PARTNERS_PER_RATING = 8
 
 
 @dataclass(frozen=True)
@@ -219,12 +221,28 @@ def _from_candidates(
     weights = route.overlaps(requests, index).where(CORRELATED).drop("n_common")
     crowded = _crowded_pivots(requests, index, search)
     if crowded is None:
-        return best_candidates(candidates(requests, index), weights, k)
+        return _scanned(requests, index, weights, k)
     weights = materialize(weights)
     settled = materialize(_settle(requests, crowded, index, weights, k))
     rest = requests.rows.join(settled.where("neighbour_rank = 1"), list(REQUEST), "left_anti")
-    scanned = best_candidates(candidates(stored_requests(rest, index), index), weights, k)
-    return scanned.unionByName(settled)
+    return _scanned(stored_requests(rest, index), index, weights, k).unionByName(settled)
+
+
+def _scanned(requests: Requests, index: RatingIndex, weights: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of all candidates of each request.
+
+    If they are many, an entity's candidates and correlations meet in one task, which passes on only
+    the best of each request.
+    """
+    listed = candidates(requests, index)
+    if requests.n_candidates <= TILE_PAIRS:
+        return best_candidates(listed, weights, k)
+    loads = requests.rows.select("entity", "popularity").union(
+        index.cells.select("entity", F.lit(PARTNERS_PER_RATING))
+    )
+    weighed = grouped_lookup(listed, both_ways(weights), ["entity", "neighbour"], loads)
+    weight = F.coalesce("weight", mean_gap_weight(F.col("mean"), F.col("neighbour_mean")))
+    return _best(weighed.select(*REQUEST, "neighbour", weight.alias("weight"), "stars"), k)
 
 
 def _crowded_pivots(requests: Requests, index: RatingIndex, search: Search) -> DataFrame | None:

@@ -23,17 +23,51 @@ def lookup(
     """Join ``rows`` to a ``table`` that has one row per key, or at most a few.
 
     Adaptive execution splits the partition of a hot key only if the join has shuffles of its own,
-    not ones shared with an aggregation before or after it. Joining on a hash of the key as well
-    guarantees that. Spark still broadcasts the table if it finds it small.
+    not ones shared with an aggregation before or after it. Joining on a function of the key as well
+    guarantees that, and one that is nearly constant adds next to nothing to a compressed shuffle.
+    Spark still broadcasts the table if it finds it small.
     """
     keys = [on] if isinstance(on, str) else list(on)
     # Equal values of different types hash differently, so both sides hash their common type.
     common = rows.selectExpr(*keys).union(table.selectExpr(*keys)).dtypes
-    route = f"xxhash64({', '.join(f'cast({key} AS {kind})' for key, kind in common)}) AS _route"
-    joined = rows.selectExpr("*", route).join(table.selectExpr("*", route), ["_route", *keys], how)
+    route = f"hash({', '.join(f'cast({key} AS {kind})' for key, kind in common)}) = 0 AS _route"
+    joined = rows.selectExpr("*", route).join(table.selectExpr("*", route), [*keys, "_route"], how)
     return joined.drop("_route")
 
 
+def grouped_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    loads: DataFrame,
+    how: str = "left",
+    tile_pairs: int = TILE_PAIRS,
+) -> DataFrame:
+    """Like ``lookup``, but rows that agree in the first key, a *group*, stay together.
+
+    Rows that were made together and are shuffled together compress far better, and later work on a
+    group combines before its shuffle. ``loads`` has groups and numbers, which add up to about each
+    group's rows on both sides. A group with more than ``tile_pairs`` is spread by its whole keys.
+    The keys must have the same types on both sides.
+    """
+    group, spark = on[0], rows.sparkSession
+    sizes = loads.toDF(group, "_work").groupBy(group).agg(F.expr("sum(double(_work)) AS _work"))
+    partitions, oversized = _sized_up(sizes, tile_pairs)
+    partitions = max(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    place = f"hash({group})"
+    if oversized is not None:
+        oversized = materialize(oversized)
+        rows, table = (lookup(side, oversized, group) for side in (rows, table))
+        place = f"if(_work IS NULL, {place}, hash({', '.join(on)}))"
+    rows, table = (
+        side.withColumn("_task", F.expr(f"pmod({place}, {partitions})"))
+        .drop("_work")
+        .repartitionById(partitions, "_task")
+        for side in (rows, table)
+    )
+    return rows.join(table.hint("merge"), [*on, "_task"], how).drop("_task")
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,
@@ -48,23 +82,39 @@ def tiled_join(
     shows that it is small. Keys that exceed ``tile_pairs`` are salted on both sides into a grid of
     tiles of about that size, in which any two rows meet exactly once.
     """
+    return tiled_join_and_tasks(left, right, on, at_most, tile_pairs)[0]
+
+
+def tiled_join_and_tasks(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    at_most: float = math.inf,
+    tile_pairs: int = TILE_PAIRS,
+) -> tuple[DataFrame, int]:
+    """The ``tiled_join``, and the number of tasks that its output calls for."""
     keys = list(on)
     partitions = left.sparkSession.sparkContext.defaultParallelism
     if at_most > SMALL_JOIN:
-        sizes, figures = materialize_and_measure(
-            _key_sizes(left, right, on),
-            total="coalesce(sum(_work), 0)",
-            largest="coalesce(max(_work), 0)",
-        )
-        waves = max(1, math.ceil(figures["total"] / (tile_pairs * partitions)))
-        partitions = min(waves * partitions, MAX_PARTITIONS)
-        if figures["largest"] > tile_pairs:
-            grids = materialize(_grids(sizes, on, tile_pairs))
+        partitions, oversized = _sized_up(_key_sizes(left, right, on), tile_pairs)
+        if oversized is not None:
+            grids = materialize(_grids(oversized, on, tile_pairs))
             left = _salted(left, grids, on, own="_row", other="_column")
             right = _salted(right, grids, on, own="_column", other="_row")
             keys += ["_row", "_column"]
     left, right = (rows.repartition(partitions, *keys) for rows in (left, right))
-    return left.join(right.hint("merge"), keys).drop("_row", "_column")
+    return left.join(right.hint("merge"), keys).drop("_row", "_column"), partitions
+
+
+def _sized_up(sizes: DataFrame, tile_pairs: int) -> tuple[int, DataFrame | None]:
+    """The number of tasks for the ``_work`` of all keys, and any keys that exceed one task."""
+    cores = sizes.sparkSession.sparkContext.defaultParallelism
+    sizes, figures = materialize_and_measure(
+        sizes, total="coalesce(sum(_work), 0)", largest="coalesce(max(_work), 0)"
+    )
+    waves = max(1, math.ceil(figures["total"] / (tile_pairs * cores)))
+    oversized = sizes.where(f"_work > {tile_pairs}") if figures["largest"] > tile_pairs else None
+    return min(waves * cores, MAX_PARTITIONS), oversized
 
 
 def _key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -85,7 +135,7 @@ def _grids(sizes: DataFrame, on: Sequence[str], tile_pairs: int) -> DataFrame:
     def tiles(own: str, other: str) -> str:
         return f"int(ceil({own} * least({other}, {side}D) / {tile_pairs}))"
 
-    return sizes.where(f"_work > {tile_pairs}").selectExpr(
+    return sizes.selectExpr(
         *on, f"{tiles('_left', '_right')} AS _rows", f"{tiles('_right', '_left')} AS _columns"
     )
 

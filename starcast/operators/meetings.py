@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import pearson
-from starcast.operators.joins import lookup, tiled_join
+from starcast.operators.joins import TILE_PAIRS, lookup, tiled_join_and_tasks
 from starcast.operators.rating_index import RatingIndex
 
 # The fewest shared pivots over which a correlation is computed.
 MIN_OVERLAP = 2
 CORRELATED = f"n_common >= {MIN_OVERLAP}"
+# The meetings of an entity with more pivots than this are spread over all tasks.
+BUSY_PIVOTS = 1000
 
 # The sums over two entities' stars ``x`` and ``y`` that their correlation follows from.
 SUMS = {"x": "sum(x)", "y": "sum(y)", "xx": "sum(x * x)", "yy": "sum(y * y)", "xy": "sum(x * y)"}
@@ -43,13 +45,13 @@ def meeting_sums(index: RatingIndex, wanted: DataFrame | None = None) -> DataFra
     """
     return (
         _meetings(index, wanted)
-        .groupBy("a", "b")
+        .groupBy("a", "b", "slice")
         .agg(
             F.expr("count(*) AS n"),
             *(F.expr(total).alias(name) for name, total in SUMS.items()),
-            F.expr("max(if(anchor_a = anchor_b, anchor_x, NULL)) AS anchor_x"),
-            F.expr("max(if(anchor_a = anchor_b, anchor_y, NULL)) AS anchor_y"),
+            *(F.max(name).alias(name) for name in ("anchor_x", "anchor_y")),
         )
+        .drop("slice")
     )
 
 
@@ -83,7 +85,11 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def _meetings(index: RatingIndex, wanted: DataFrame | None) -> DataFrame:
-    """One row per pair of entities and shared pivot, except for an anchor that both have."""
+    """One row per pair of entities and shared pivot, except for an anchor that both have.
+
+    They are partitioned by ``a`` and a ``slice`` of its partners. Rows that the join makes one
+    after the other then mostly travel together, and compress far better than scattered pairs.
+    """
     cells = marked_cells(index, wanted)
     seekers = cells.where("wanted").selectExpr(
         "pivot",
@@ -92,6 +98,7 @@ def _meetings(index: RatingIndex, wanted: DataFrame | None) -> DataFrame:
         "anchor AS anchor_a",
         "anchor_stars AS anchor_x",
         "eligible",
+        f"n_pivots > {BUSY_PIVOTS} AS busy",
         "explode(if(anchored, array(false), array(false, true))) AS partner_anchored",
     )
     partners = cells.where("eligible").selectExpr(
@@ -103,6 +110,12 @@ def _meetings(index: RatingIndex, wanted: DataFrame | None) -> DataFrame:
         "anchored AS partner_anchored",
         "wanted AS partner_seeks",
     )
-    met = tiled_join(seekers, partners, ["pivot", "partner_anchored"], at_most=index.rater_pairs)
+    keys, n_slices = ["pivot", "partner_anchored"], 1 + index.n_entities // TILE_PAIRS
+    met, n_tasks = tiled_join_and_tasks(seekers, partners, keys, at_most=index.rater_pairs)
+    anchors = (f"if(anchor_a = anchor_b, anchor_{side}, NULL) AS anchor_{side}" for side in "xy")
     # Two entities that find each other are kept in one direction only.
-    return met.where("a <= b OR partner_seeks IS NULL OR NOT eligible")
+    return (
+        met.where("a <= b OR partner_seeks IS NULL OR NOT eligible")
+        .selectExpr("a", "x", f"if(busy, b, pmod(b, {n_slices})) AS slice", "y", "b", *anchors)
+        .repartition(n_tasks, "a", "slice")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.weights import mean_gap_weight, rank_key
 from starcast.operators import class_search, meetings
-from starcast.operators.joins import lookup, tiled_join
+from starcast.operators.joins import grouped_lookup, lookup, tiled_join
 from starcast.operators.keyed import sorted_lists, top_per_key
 from starcast.operators.meetings import CORRELATED, SUMS, both_ways
 from starcast.operators.rater_classes import classes_if_cheaper, group_raters
@@ -87,41 +87,52 @@ def pair_weights(index: RatingIndex, pairs: DataFrame, known: DataFrame) -> Data
     )
 
 
-def co_ratings(index: RatingIndex, pairs: DataFrame) -> DataFrame:
+def co_ratings(index: RatingIndex, pairs: DataFrame, named: bool = False) -> DataFrame:
     """Line up the stars of each ``entity`` and ``neighbour`` on every pivot that both rated.
 
     Each pair walks the ratings of the one that has fewer and looks them up for the other, so a
-    very active entity costs no more than its partner.
+    very active entity costs no more than its partner. If ``named``, rows also have ``entity_id``,
+    ``neighbour_id`` and the pivot's id. Those are attached to the ratings, which are far fewer.
     """
     for side in ("entity", "neighbour"):
         sizes = index.entities.selectExpr(f"entity AS {side}", f"n_pivots AS {side}_size")
         pairs = lookup(pairs, sizes, side)
-    oriented = pairs.selectExpr(
-        "entity",
-        "neighbour",
-        "if(entity_size <= neighbour_size, entity, neighbour) AS walked",
-        "if(entity_size <= neighbour_size, neighbour, entity) AS probed",
-    )
-    walked, probed = (
-        index.cells.selectExpr(f"entity AS {role}", "pivot", f"stars AS {role}_stars")
-        for role in ("walked", "probed")
-    )
-    shared = lookup(tiled_join(oriented, walked, ["walked"]), probed, ["probed", "pivot"], "inner")
-    return shared.selectExpr(
-        "entity",
-        "neighbour",
-        "pivot",
-        "if(walked = entity, walked_stars, probed_stars) AS entity_stars",
-        "if(walked = entity, probed_stars, walked_stars) AS neighbour_stars",
+    oriented = materialize(
+        pairs.selectExpr(
+            "entity_size <= neighbour_size AS forward",
+            "if(entity_size <= neighbour_size, entity, neighbour) AS walked",
+            "if(entity_size <= neighbour_size, neighbour, entity) AS probed",
+            "least(entity_size, neighbour_size) AS n_steps",
+        )
     )
 
+    def ratings_of(role: str) -> DataFrame:
+        cells = index.cells.selectExpr(f"entity AS {role}", f"stars AS {role}_stars", "pivot")
+        ids = index.entities.selectExpr(f"entity AS {role}", f"{index.axis.entity} AS {role}_id")
+        if named and role == "probed":
+            cells = lookup(cells, index.pivots.select("pivot", index.axis.pivot), "pivot")
+        return lookup(cells, ids, role) if named else cells
+
+    def by_side(suffix: str) -> tuple[str, str]:
+        return (
+            f"if(forward, walked{suffix}, probed{suffix}) AS entity{suffix}",
+            f"if(forward, probed{suffix}, walked{suffix}) AS neighbour{suffix}",
+        )
+
+    steps = tiled_join(oriented.drop("n_steps"), ratings_of("walked"), ["walked"])
+    loads = oriented.select("probed", "n_steps").union(index.cells.select("entity", F.lit(1)))
+    shared = grouped_lookup(steps, ratings_of("probed"), ["probed", "pivot"], loads, "inner")
+    ids = (*by_side("_id"), index.axis.pivot) if named else ()
+    return shared.selectExpr(*by_side(""), "pivot", *by_side("_stars"), *ids)
+
 
 def shared_ratings(
     index: RatingIndex, pairs: DataFrame, max_entries: int | None = None
 ) -> DataFrame:
     """Add to each pair ``entries``: its co-ratings by pivot id, whole or in chunks, maybe none."""
     keys, entry = ["entity", "neighbour"], [index.axis.pivot, "entity_stars", "neighbour_stars"]
-    lists = sorted_lists(index.name_pivots(co_ratings(index, pairs)), keys, entry, max_entries)
+    shared = co_ratings(index, pairs.select(keys), named=True).select(*keys, *entry)
+    lists = sorted_lists(shared, keys, entry, max_entries)
     joined = pairs.join(lists, keys, "left").fillna(0)
     return joined.withColumn("entries", F.expr("coalesce(entries, array())"))
 

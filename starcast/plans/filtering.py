@@ -117,8 +117,9 @@ def neighbour_shared_ratings(
 ) -> DataFrame:
     """Why two users are neighbours: the businesses that both rated, with their stars in step."""
     index, neighbours = _chosen_neighbours(spark, data_dir, k)
-    shared = similarity.shared_ratings(index, neighbours, max_entries)
-    return index.name_entities(shared, entity="user_id", neighbour="neighbour_id").selectExpr(
+    pairs = neighbours.selectExpr("*", "entity AS own", "neighbour AS other")
+    pairs = index.name_entities(pairs, own="user_id", other="neighbour_id")
+    return similarity.shared_ratings(index, pairs, max_entries).selectExpr(
         "user_id",
         "neighbour_id",
         *(["chunk"] if max_entries else []),

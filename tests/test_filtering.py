@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starcast.operators import approximate, filtering
+from starcast.operators import approximate, filtering, meetings
 from starcast.operators.rating_index import BY_BUSINESS, BY_USER, index_ratings
 from starcast.operators.shortlist import shortlist
 from starcast.operators.similarity import both_ways, correlations, join_rows, most_similar
@@ -124,6 +124,15 @@ def test_shortlists_are_exact_in_many_random_worlds(spark, k):
     assert_same_rows(neighbours(spark, ratings, pairs, k, ALWAYS_SHORTLIST), expected)
 
 
+def test_weighing_candidates_entity_by_entity_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(filtering, "TILE_PAIRS", 0)
+    monkeypatch.setattr(meetings, "BUSY_PIVOTS", 3)
+    ratings = crowded_ratings(seed=3, n_users=200, n_businesses=30)
+    pairs = [(user, business, None) for user, *_ in ratings for business in ("hot", "b1")]
+    expected = brute_force.neighbour_lists(ratings, pairs, 4)
+    assert_same_rows(neighbours(spark, ratings, pairs, 4), expected)
+
+
 def test_shortlists_respect_ties_between_means_that_round_alike(spark):
     # All gaps round to the same weight, so the smallest ids win although their means are farthest.
     ratings = [(f"u{99 - step}", "hot", 4 + step * 1e-12) for step in range(60)] + [("me", "b", 3)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast import storage
 from starcast.models.forest import MAX_BLOCK_ROWS, count_blocks
-from starcast.operators.joins import lookup, tiled_join
+from starcast.operators.joins import grouped_lookup, lookup, tiled_join
 from starcast.operators.keyed import running_total, sorted_lists, top_per_key
 from starcast.operators.profiling import overlapping_entities
 from starcast.operators.rating_index import BY_BUSINESS, index_ratings
@@ -41,6 +41,27 @@ def test_tiled_join_handles_lopsided_and_unmatched_keys(spark):
     assert sorted(joined.collect()) == sorted(left.join(right, "key").collect())
 
 
+def test_a_grouped_lookup_keeps_groups_together_unless_they_are_too_large(spark):
+    rows = spark.range(6000).selectExpr("if(id % 3 = 0, 0, id div 30) AS owner", "id AS item")
+    table = rows.where("item % 2 = 0").selectExpr("*", "-item AS found")
+    loads = rows.selectExpr("owner", "1")
+    joined = grouped_lookup(rows, table, ["owner", "item"], loads, tile_pairs=500)
+    assert sorted(joined.collect()) == sorted(lookup(rows, table, ["owner", "item"]).collect())
+    tasks = joined.select("owner", F.spark_partition_id()).distinct().groupBy("owner").count()
+    n_tasks = dict(tasks.collect())
+    assert n_tasks.pop(0) >= 12 and set(n_tasks.values()) == {1}
+
+
+def test_a_lookup_shuffles_hardly_more_than_a_plain_join(spark):
+    rows, table = spark.range(100_000), spark.range(0, 100_000, 2).selectExpr("id", "1 AS found")
+    with session_settings(spark, NO_BROADCAST):
+        ours, plain = (
+            sum(exchanged(joined, "shuffleBytesWritten"))
+            for joined in (lookup(rows, table, "id"), rows.join(table, "id", "left"))
+        )
+    assert ours < 1.3 * plain
+
+
 def test_lookup_between_two_aggregations_can_be_split(spark):
     rows = skewed(spark, 300_000, "x")
     settings = {
