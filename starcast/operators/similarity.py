@@ -66,21 +66,22 @@ def correlations(index: RatingIndex, wanted: DataFrame | None = None) -> DataFra
     return overlaps(index, wanted).where(CORRELATED)
 
 
-def pair_weights(index: RatingIndex, pairs: DataFrame, known: DataFrame) -> DataFrame:
+def pair_weights(
+    index: RatingIndex, pairs: DataFrame, known: DataFrame, named: bool = False
+) -> DataFrame:
     """The weight of each pair ``a <= b``: its correlation, or else the closeness of its means.
 
-    ``known`` holds the overlaps of at least these pairs.
+    ``known`` holds the overlaps of at least these pairs. If ``named``, ids replace the codes.
     """
+    pairs = pairs.join(known, ["a", "b"], "left")
     for side in "ab":
-        entities = index.entities.selectExpr(
-            f"entity AS {side}", f"mean AS mean_{side}", f"anchor AS anchor_{side}"
-        )
+        entities = index.entities.select("entity", index.axis.entity, "mean", "anchor")
+        entities = entities.toDF(side, f"id_{side}", f"mean_{side}", f"anchor_{side}")
         pairs = lookup(pairs, entities, side)
     correlated = F.expr(CORRELATED)
     closeness = mean_gap_weight(F.col("mean_a"), F.col("mean_b"))
-    return pairs.join(known, ["a", "b"], "left").select(
-        "a",
-        "b",
+    return pairs.select(
+        *(F.col(f"id_{side}" if named else side).alias(side) for side in "ab"),
         F.expr("coalesce(n_common, if(anchor_a = anchor_b, 1, 0)) AS n_common"),
         F.when(correlated, "pearson").otherwise("mean_gap").alias("weight_kind"),
         F.when(correlated, F.col("weight")).otherwise(closeness).alias("weight"),

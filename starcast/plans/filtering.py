@@ -90,10 +90,8 @@ def user_pair_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     index, requests = _requests(spark, data_dir)
     compared = filtering.candidates(requests, index).selectExpr(*similarity.UNORDERED_PAIR)
     overlaps = filtering.needed_overlaps(requests, index)
-    weights = similarity.pair_weights(index, compared.distinct(), overlaps)
-    return index.name_entities(weights, a="user_a", b="user_b").select(
-        "user_a", "user_b", "n_common", "weight_kind", "weight"
-    )
+    weights = similarity.pair_weights(index, compared.distinct(), overlaps, named=True)
+    return weights.withColumnsRenamed({"a": "user_a", "b": "user_b"})
 
 
 def top_user_neighbours(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:

@@ -16,7 +16,7 @@ from starcast.operators.ratings import by_raters_of
 from starcast.operators.shortlist import nearest_by_mean
 from starcast.operators.similarity import overlaps
 from starcast.plans import features, filtering, similarity
-from tests.support import exchanged, executed_plan, session_settings
+from tests.support import exchanged, executed_plan, session_settings, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -152,6 +152,22 @@ def test_plans_need_no_broadcast_python_or_single_task(spark, small_tables, job)
     assert not re.search("Broadcast|CartesianProduct|Python|Arrow|SinglePartition", plan)
 
 
+def shuffles_of_every_row(spark, job, folder) -> int:
+    """How many of the shuffles in a job's last plan have just as many rows as its result."""
+    ratings = [
+        {"user_id": f"u{n % 40}", "business_id": f"b{n * n % 29}", "stars": 1.0 + n % 7 % 5}
+        for n in range(300)
+    ]
+    tables = write_tables(folder, ratings=ratings, score_pairs=ratings[::3])
+    with session_settings(spark, NO_BROADCAST):
+        result = job(spark, tables)
+        return exchanged(result, "shuffleRecordsWritten").count(result.count())
+
+
+def test_pair_weights_get_their_ids_along_with_their_means(spark, tmp_path):
+    assert shuffles_of_every_row(spark, filtering.user_pair_weights, tmp_path) == 2
+
+
 def test_scans_skip_texts_and_push_filters_down(spark, small_tables):
     plan = executed_plan(features.training_feature_matrix(spark, small_tables))
     assert not re.search("review_text|tip_text|caption|user_name", plan)
