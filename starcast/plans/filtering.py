@@ -105,8 +105,12 @@ def top_user_neighbours(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS)
 def neighbour_co_ratings(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """One row per user, chosen neighbour and business that both rated, with the stars of each."""
     index, neighbours = _chosen_neighbours(spark, data_dir, k)
-    return _named(index, similarity.co_ratings(index, neighbours)).selectExpr(
-        "user_id", "neighbour_id", "business_id", "entity_stars AS user_stars", "neighbour_stars"
+    return similarity.co_ratings(index, neighbours, named=True).selectExpr(
+        "entity_id AS user_id",
+        "neighbour_id",
+        "business_id",
+        "entity_stars AS user_stars",
+        "neighbour_stars",
     )
 
 
