@@ -92,12 +92,20 @@ def stored_requests(requests: DataFrame, index: RatingIndex) -> Requests:
     return Requests(rows, figures["n_candidates"], askers=rows if few else None)
 
 
-def candidates(requests: Requests, index: RatingIndex) -> DataFrame:
-    """Every rater of each request's pivot, as ``neighbour`` with its ``stars`` and mean."""
+def candidates(requests: Requests, index: RatingIndex, named: bool = False) -> DataFrame:
+    """Every rater of each request's pivot, as ``neighbour`` with its ``stars`` and mean.
+
+    If ``named``, rows have the request's two ids and ``neighbour_id`` for the entities' codes.
+    Those are attached before the join multiplies the rows.
+    """
     raters = index.cells.where("eligible").selectExpr(
         "pivot", "entity AS neighbour", "mean AS neighbour_mean", "stars"
     )
     asking = requests.rows.select(*REQUEST, "mean")
+    if named:
+        raters = index.name_entities(raters, neighbour="neighbour_id")
+        asking = index.name_entities(asking, entity=index.axis.entity)
+        asking = lookup(asking, index.pivots.select("pivot", index.axis.pivot), "pivot")
     return tiled_join(asking, raters, ["pivot"], at_most=requests.n_candidates)
 
 

@@ -81,7 +81,7 @@ def prediction_file_export(
 def neighbour_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each distinct pair with a known user, every rater of the business and their stars."""
     index, requests = _requests(spark, data_dir)
-    raters = _named(index, filtering.candidates(requests, index))
+    raters = filtering.candidates(requests, index, named=True)
     return raters.select(*PAIR, "neighbour_id", "stars")
 
 

@@ -172,6 +172,10 @@ def test_co_ratings_are_not_shuffled_to_get_their_ids(spark, tmp_path):
     assert shuffles_of_every_row(spark, filtering.neighbour_co_ratings, tmp_path) == 0
 
 
+def test_candidates_are_not_shuffled_to_get_their_ids(spark, tmp_path):
+    assert shuffles_of_every_row(spark, filtering.neighbour_candidates, tmp_path) == 0
+
+
 def test_scans_skip_texts_and_push_filters_down(spark, small_tables):
     plan = executed_plan(features.training_feature_matrix(spark, small_tables))
     assert not re.search("review_text|tip_text|caption|user_name", plan)
