@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.models.id_codes import IdCodes
-from starcast.models.offsets import Offsets, fit_offsets
+from starcast.models.offsets import OFFSET_PENALTY, Offsets, solve_offsets
 from starcast.operators.joins import lookup
 from starcast.operators.ratings import current_ratings
 from starcast.schema import PAIR
@@ -28,7 +28,7 @@ def offsets_and_residuals(
     Both have ``codes`` for ids. The residuals also have the ``extra`` expressions of the real ids.
     """
     matrix = materialize(codes.encode(current_ratings(ratings).selectExpr(*PAIR, "stars", *extra)))
-    offsets = fit_offsets(matrix, tolerance=ROUGH_OFFSETS)
+    offsets = solve_offsets(matrix, OFFSET_PENALTY, ROUGH_OFFSETS)
     return offsets, materialize(offsets.residuals(matrix))
 
 

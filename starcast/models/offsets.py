@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import DEFAULT_RATING
+from starcast.models.id_codes import IdCodes
 from starcast.operators.joins import lookup
 from starcast.operators.ratings import with_stars
 from starcast.schema import PAIR
@@ -49,6 +50,13 @@ def fit_offsets(
 
     Steps go on until every prediction is provably within ``tolerance`` of the true minimiser's.
     """
+    codes = IdCodes.of(ratings)
+    coded = solve_offsets(codes.encode(ratings.select(*PAIR, "stars")), penalty, tolerance)
+    return Offsets(coded.mean, *map(codes.decode, (coded.users, coded.businesses), PAIR))
+
+
+def solve_offsets(ratings: DataFrame, penalty: float, tolerance: float) -> Offsets:
+    """The same for ratings whose ids are already short, since every step shuffles them."""
     cells, figures = materialize_and_measure(
         with_stars(ratings)
         .groupBy(*PAIR)

@@ -10,6 +10,7 @@ from starcast import storage
 from starcast.models import id_codes
 from starcast.models.autoencoder import AutoencoderSettings, fit_autoencoder
 from starcast.models.factors import fit_factors
+from starcast.models.offsets import fit_offsets
 from tests.support import rating_frame
 
 
@@ -63,3 +64,10 @@ def test_an_epoch_of_the_autoencoder_shuffles_by_user_once(ratings, stored, monk
     settings = AutoencoderSettings(size=2, epochs=2)
     assert_busy_ids_change_nothing(lambda: fit_autoencoder(ratings, settings), monkeypatch)
     assert len(re.findall(r"Exchange hashpartitioning.*user_id", plan_of(stored[-1]))) == 1
+
+
+def test_the_steps_towards_the_offsets_carry_no_ids(ratings, stored):
+    users = fit_offsets(ratings).users.collect()
+    assert {row.user_id for row in users} == {f"u{user}" for user in range(30)}
+    steps = [dict(rows.dtypes) for rows in stored if "response" in rows.columns]
+    assert {step["business_id"] for step in steps} == {"bigint"}
