@@ -8,6 +8,8 @@ anchor of them all, and produces no pairs. The result is exact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,14 +40,17 @@ def marked_cells(index: RatingIndex, wanted: DataFrame | None) -> DataFrame:
     return lookup(cells, marks, "entity")
 
 
-def meeting_sums(index: RatingIndex, wanted: DataFrame | None = None) -> DataFrame:
+def meeting_sums(
+    index: RatingIndex, wanted: DataFrame | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """For entities ``a`` and ``b`` that meet, in either order: ``n`` meetings and their sums.
 
     ``anchor_x`` and ``anchor_y`` are their stars on a common anchor, which those leave out.
+    The ``carried`` columns of the cells, which describe their entity, end in ``_a`` and ``_b``.
     """
     return (
-        _meetings(index, wanted)
-        .groupBy("a", "b", "slice")
+        _meetings(index, wanted, carried)
+        .groupBy("a", "b", "slice", *_of_both(carried))
         .agg(
             F.expr("count(*) AS n"),
             *(F.expr(total).alias(name) for name, total in SUMS.items()),
@@ -84,7 +89,11 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(directions, *(name for name in pairs.columns if name not in ("a", "b")))
 
 
-def _meetings(index: RatingIndex, wanted: DataFrame | None) -> DataFrame:
+def _of_both(names: Sequence[str]) -> list[str]:
+    return [f"{name}_{side}" for name in names for side in "ab"]
+
+
+def _meetings(index: RatingIndex, wanted: DataFrame | None, carried: Sequence[str]) -> DataFrame:
     """One row per pair of entities and shared pivot, except for an anchor that both have.
 
     They are partitioned by ``a`` and a ``slice`` of its partners. Rows that the join makes one
@@ -97,6 +106,7 @@ def _meetings(index: RatingIndex, wanted: DataFrame | None) -> DataFrame:
         "stars AS x",
         "anchor AS anchor_a",
         "anchor_stars AS anchor_x",
+        *(f"{name} AS {name}_a" for name in carried),
         "eligible",
         f"n_pivots > {BUSY_PIVOTS} AS busy",
         "explode(if(anchored, array(false), array(false, true))) AS partner_anchored",
@@ -107,15 +117,17 @@ def _meetings(index: RatingIndex, wanted: DataFrame | None) -> DataFrame:
         "stars AS y",
         "anchor AS anchor_b",
         "anchor_stars AS anchor_y",
+        *(f"{name} AS {name}_b" for name in carried),
         "anchored AS partner_anchored",
         "wanted AS partner_seeks",
     )
     keys, n_slices = ["pivot", "partner_anchored"], 1 + index.n_entities // TILE_PAIRS
     met, n_tasks = tiled_join_and_tasks(seekers, partners, keys, at_most=index.rater_pairs)
     anchors = (f"if(anchor_a = anchor_b, anchor_{side}, NULL) AS anchor_{side}" for side in "xy")
+    columns = ("a", "x", "y", "b", *_of_both(carried), *anchors)
     # Two entities that find each other are kept in one direction only.
     return (
         met.where("a <= b OR partner_seeks IS NULL OR NOT eligible")
-        .selectExpr("a", "x", f"if(busy, b, pmod(b, {n_slices})) AS slice", "y", "b", *anchors)
+        .selectExpr(f"if(busy, b, pmod(b, {n_slices})) AS slice", *columns)
         .repartition(n_tasks, "a", "slice")
     )

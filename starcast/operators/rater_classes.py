@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators import meetings
 from starcast.operators.joins import SMALL_JOIN, lookup
-from starcast.operators.meetings import CORRELATED, SUMS, both_ways
+from starcast.operators.meetings import CORRELATED, both_ways
 from starcast.operators.rating_index import RatingIndex
 from starcast.storage import materialize
 
@@ -28,6 +28,8 @@ MIN_HOT_RATERS = 128
 MIN_SAVING = 3
 # Jobs that always form classes take a business as hot from this many raters on.
 POPULAR_RATERS = 50
+# Each sum over a pair's meetings, and what it is called when the two change places.
+MIRRORED = {"n": "n", "x": "y", "y": "x", "xx": "yy", "yy": "xx", "xy": "xy"}
 
 
 @dataclass(frozen=True)
@@ -119,8 +121,9 @@ def group_raters(
         asking = lookup(members, wanted.select("entity").distinct(), "entity", "semi")
         wanted_kins = asking.selectExpr("explode(array(kin, footprint)) AS entity")
     class_sums = materialize(meetings.meeting_sums(replace(index, cells=firsts), wanted_kins))
-    own_sums = meetings.meeting_sums(replace(index, cells=quiet_cells), wanted)
-    acquainted = meetings.completed(_plus_classes(_with_kins(own_sums, members), class_sums))
+    quiet_cells = materialize(lookup(quiet_cells, members.select("entity", "kin"), "entity"))
+    own_sums = meetings.meeting_sums(replace(index, cells=quiet_cells), wanted, ["kin"])
+    acquainted = meetings.completed(_plus_classes(own_sums, class_sums))
     return RaterClasses(members, cells, meetings.completed(class_sums), materialize(acquainted))
 
 
@@ -159,12 +162,20 @@ def _with_kins(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 def _plus_classes(own_sums: DataFrame, class_sums: DataFrame) -> DataFrame:
     """Add to the sums of each pair of entities those of its two classes."""
-    own = "struct(n, x, y, xx, yy, xy) AS hot"
-    forward = class_sums.selectExpr("a AS kin_a", "b AS kin_b", own)
-    mirrored = "struct(n, y AS x, x AS y, yy AS xx, xx AS yy, xy)"
-    directed = forward.union(class_sums.where("a <> b").selectExpr("b", "a", mirrored))
-    totals = {name: F.expr(f"{name} + coalesce(hot.{name}, 0)") for name in ("n", *SUMS)}
-    return lookup(own_sums, directed, ["kin_a", "kin_b"]).withColumns(totals)
+
+    def ordered(sums: DataFrame, a: str, b: str) -> DataFrame:
+        ends = (f"if({a} <= {b}, {a}, {b}) AS low", f"if({a} <= {b}, {b}, {a}) AS high")
+        return sums.selectExpr("*", *ends)
+
+    hot = ordered(class_sums, "a", "b").selectExpr(
+        "low", "high", "a = low AS ascending", *(f"{name} AS hot_{name}" for name in MIRRORED)
+    )
+    aligned = "ascending = (kin_a = low)"
+    totals = {
+        name: F.expr(f"{name} + coalesce(if({aligned}, hot_{name}, hot_{other}), 0)")
+        for name, other in MIRRORED.items()
+    }
+    return lookup(ordered(own_sums, "kin_a", "kin_b"), hot, ["low", "high"]).withColumns(totals)
 
 
 def _class_join_rows(cells: DataFrame, sizes: DataFrame, levels: list[int]) -> dict[int, float]:

@@ -4,12 +4,12 @@ import random
 
 import pytest
 
-from starcast.operators import class_search, filtering, meetings
+from starcast.operators import class_search, filtering, meetings, rater_classes
 from starcast.operators.filtering import Search
 from starcast.operators.rating_index import BY_BUSINESS, BY_USER, index_ratings
 from starcast.operators.similarity import UNORDERED_PAIR, most_similar, pair_weights
 from tests import brute_force
-from tests.support import assert_same_rows, rating_frame
+from tests.support import assert_same_rows, exchanged, rating_frame, session_settings
 from tests.test_filtering import neighbours
 
 HOT = ("hot0", "hot1", "hot2")
@@ -105,6 +105,18 @@ def test_weights_by_classes_equal_those_of_the_self_join(spark):
     assert_same_rows(by_classes, plain)
 
 
+def test_the_sums_of_two_classes_are_shuffled_once_and_added_either_way_round(spark):
+    sums = ("1L AS n", "2D AS x", "3D AS y", "4D AS xx", "9D AS yy", "6D AS xy")
+    classes = spark.range(1, 50).selectExpr("id AS a", "7L AS b", *sums)
+    kins = spark.sql("VALUES (1L, 7L), (7L, 1L), (9L, 7L), (7L, 9L), (7L, NULL)")
+    own = kins.toDF("kin_a", "kin_b").selectExpr("*", *sums)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        added = rater_classes._plus_classes(own, classes)
+        assert sum(exchanged(added, "shuffleRecordsWritten")) == 49 + 5
+    found = {(row.kin_a, row.kin_b): row.xx for row in added.collect()}
+    assert found == {(1, 7): 8, (7, 1): 13, (9, 7): 8, (7, 9): 13, (7, None): 4}
+
+
 def test_a_list_that_holds_only_acquaintances_is_lengthened(spark, work):
     # By the hot businesses all agree, but the first thirty disagree with "me" on a quiet one.
     users = ["me", *(f"u{number:03}" for number in range(200))]
