@@ -15,7 +15,7 @@ from dataclasses import astuple, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import SMALL_JOIN, lookup
+from starcast.operators.joins import SMALL_JOIN, TILE_PAIRS, lookup
 from starcast.operators.keyed import top_per_key
 from starcast.operators.ratings import with_stars
 from starcast.session import in_parallel, together
@@ -26,6 +26,8 @@ from starcast.storage import create_file, materialize, materialize_and_measure,
 DESCRIPTION = "index.json"
 # The most neighbours that a saved index serves, unless it is saved for more.
 SAVED_NEIGHBOURS = 100
+# Spark's row ids of two consecutive partitions start this far apart.
+ROW_ID_GAP = 1 << 33
 
 
 @dataclass(frozen=True)
@@ -167,23 +169,32 @@ class RatingIndex:
 def index_ratings(ratings: DataFrame, axis: Axis = BY_USER) -> RatingIndex:
     """Build the index from rows of ``seq``, ``user_id``, ``business_id`` and ``stars``."""
     rated = with_stars(ratings)
-    pivots, pivot_figures = materialize_and_measure(
+    pivots, pivot_figures = _coded(
         rated.groupBy(axis.pivot)
         .agg(F.expr("avg(stars) AS pivot_mean"), F.expr("count(*) AS popularity"))
         .selectExpr("*", "monotonically_increasing_id() AS pivot"),
+        "pivot",
+        n_pivots="count(*)",
         rater_pairs="coalesce(sum(pow(popularity, 2)), 0)",
     )
+    # Side by side, an entity's ratings cost little more than one copy of its id. A slice of them
+    # has a bounded number of pivots, so a very active entity is still spread over tasks.
+    n_slices = 1 + pivot_figures.pop("n_pivots") // TILE_PAIRS
     latest = materialize(
         lookup(rated, pivots, axis.pivot)
-        .groupBy(axis.entity, "pivot", "popularity")
+        .withColumn("slice", F.expr(f"pmod(hash(pivot), {n_slices})"))
+        .repartition(axis.entity, "slice")
+        .groupBy(axis.entity, "slice", "pivot", "popularity")
         .agg(
             F.expr("max_by(stars, seq) AS stars"),
             F.expr("sum(stars) AS total"),
             F.expr("count(*) AS n"),
         )
+        .drop("slice")
+        .sortWithinPartitions(axis.entity)
     )
-    entities, entity_figures = materialize_and_measure(
-        _describe_entities(latest, axis), n_entities="count(*)"
+    entities, entity_figures = _coded(
+        _describe_entities(latest, axis), "entity", n_entities="count(*)"
     )
     cells = materialize(
         lookup(latest, entities, axis.entity).select(
@@ -193,6 +204,17 @@ def index_ratings(ratings: DataFrame, axis: Axis = BY_USER) -> RatingIndex:
     return RatingIndex(axis, entities, pivots, cells, **entity_figures, **pivot_figures)
 
 
+def _coded(rows: DataFrame, code: str, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Store and measure ``rows``, and close the gaps between the row ids in their column ``code``.
+
+    The order stays. Codes that differ only in their lowest bytes compress better in a shuffle.
+    """
+    place = f"{code} % {ROW_ID_GAP}"
+    rows, figures = materialize_and_measure(rows, last=f"coalesce(max({place}), 0)", **aggregates)
+    closed = f"{code} div {ROW_ID_GAP} * {figures['last'] + 1} + {place}"
+    return rows.withColumn(code, F.expr(closed)), {name: figures[name] for name in aggregates}
+
+
 def _describe_entities(latest: DataFrame, axis: Axis) -> DataFrame:
     # Two independent 64-bit hashes make it safe to take equal digests for equal ratings.
     halves = ", ".join(f"bit_xor(xxhash64({seed}, pivot, stars))" for seed in (1, 2))

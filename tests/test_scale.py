@@ -88,6 +88,28 @@ def test_a_business_that_everyone_rated_produces_no_pairs(spark):
     assert pairs.groupBy("n_common", "weight").count().collect() == [(2, 1.0, 15_000)]
 
 
+def test_indexing_stores_an_id_about_once_and_gives_short_codes(spark, monkeypatch):
+    ratings = spark.range(0, 40_000, 1, 8).selectExpr(
+        "id AS seq",
+        "sha2(string(id % 2000), 512) AS user_id",
+        "string(id % 1999) AS business_id",
+        "3D AS stars",
+    )
+    sizes = []
+
+    def measured(rows):
+        stored = storage.materialize(rows)
+        sizes.append(sum(storage.total_bytes(spark, file) for file in stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr("starcast.operators.rating_index.materialize", measured)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        index = index_ratings(ratings)
+    codes = [row.entity for row in index.entities.orderBy("user_id").collect()]
+    assert max(sizes) < 30 * 40_000
+    assert codes == sorted(set(codes)) and codes[-1] < 3 * 2000
+
+
 def test_the_steps_along_a_ladder_are_neither_broadcast_nor_shuffled(spark):
     cells = spark.range(3000).selectExpr(
         "0L AS pivot", "id AS entity", "id / 750 AS mean", "3D AS stars"
