@@ -13,13 +13,15 @@ BLEND_WEIGHT = 0.06
 
 # Sums of whole and half stars are exact. For other decimals, a difference of two sums that is this
 # small beside the sums themselves is rounding noise.
-_NOISE = 1e-13
+NOISE = 1e-13
+# Values that agree in so many decimals tie in a ranking.
+RANK_DECIMALS = 9
 
 
 def _centred(n: Column, products: Column, left: Column, right: Column) -> Column:
     raw = n * products
     difference = raw - left * right
-    return F.when(F.abs(difference) > _NOISE * F.abs(raw), difference).otherwise(0.0)
+    return F.when(F.abs(difference) > NOISE * F.abs(raw), difference).otherwise(0.0)
 
 
 def pearson(n: Column, x: Column, y: Column, xx: Column, yy: Column, xy: Column) -> Column:
@@ -34,7 +36,7 @@ def mean_gap_weight(mean_a: Column, mean_b: Column) -> Column:
     return (MAX_STARS - F.abs(mean_a - mean_b)) / MAX_STARS
 
 
-def rank_key(value: Column, decimals: int = 9) -> Column:
+def rank_key(value: Column, decimals: int = RANK_DECIMALS) -> Column:
     """``value`` in whole units of its last kept decimal, so that float noise cannot break ties."""
     return F.floor(value * 10.0**decimals + 0.5)
 

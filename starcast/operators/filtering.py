@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.weights import DEFAULT_RATING, mean_gap_weight, rank_key
 from starcast.operators import class_search, similarity
+from starcast.operators.circles import Circles
 from starcast.operators.joins import SMALL_JOIN, TILE_PAIRS, grouped_lookup, lookup, tiled_join
 from starcast.operators.keyed import top_per_key
 from starcast.operators.meetings import CORRELATED, both_ways
@@ -50,12 +51,14 @@ class Search:
         min_candidates: what all crowded pivots together must exceed for shortlists to pay off.
         hot_raters: from how many on a pivot's raters are searched by class. By default the sizes of
             the joins decide on that.
+        max_paired: up to how many candidates are shuffled as pairs; more are searched in circles.
     """
 
     min_raters: int = 500
     min_requests: int = 500
     min_candidates: int = 2 * SMALL_JOIN
     hot_raters: int | None = None
+    max_paired: int = TILE_PAIRS
 
 
 EXACT = Search()
@@ -171,6 +174,8 @@ def top_neighbours(
         index = index.around(requests.rows)
     index = index.for_top(k)
     route = Route.cheapest(requests, index, search)
+    if route.classes is None and not route.walking and requests.n_candidates > search.max_paired:
+        return _from_circles(requests, index, k, search)
     if route.classes is None:
         return _from_candidates(requests, index, route, k, search)
     hot = materialize(route.classes.cells.select("pivot").distinct())
@@ -222,6 +227,30 @@ def predict_sizes(
     return attach_ratings(pairs, index, weighted_ratings(neighbours, sizes))
 
 
+def _from_circles(requests: Requests, index: RatingIndex, k: int, search: Search) -> DataFrame:
+    """The same as ``_from_candidates``, which gets only the requests that circles leave over."""
+    crowded = _crowded_pivots(requests, index, search)
+    marked = requests.rows.selectExpr("*", "true AS scanned")
+    if crowded is not None:
+        marked = lookup(requests.rows, crowded, "pivot").selectExpr("*", "n_raters IS NULL scanned")
+    circles = Circles.form(index, marked.selectExpr("*", "if(scanned, popularity, 0) n_candidates"))
+    found, rest = circles.search(marked, k), lookup(marked, circles.members, "entity", "anti")
+    if crowded is None and circles.has_all:
+        return found
+    if crowded is not None:
+        found = materialize(found)
+        partners = found.where("pivot IS NULL").select("entity", "neighbour", "weight")
+        asking = lookup(marked.where("NOT scanned"), circles.members, "entity", "semi")
+        settled = materialize(_settle(asking, crowded, index, partners, k))
+        found = found.where("pivot IS NOT NULL").unionByName(settled)
+        rest = rest.unionByName(_unsettled(asking, settled))
+    rest = stored_requests(rest.select(requests.rows.columns), index)
+    if not rest.n_candidates:
+        return found
+    joined = _from_candidates(rest, index.around(rest.rows), Route(), k, search)
+    return found.unionByName(joined)
+
+
 def _from_candidates(
     requests: Requests, index: RatingIndex, route: Route, k: int, search: Search
 ) -> DataFrame:
@@ -231,8 +260,8 @@ def _from_candidates(
     if crowded is None:
         return _scanned(requests, index, weights, k)
     weights = materialize(weights)
-    settled = materialize(_settle(requests, crowded, index, weights, k))
-    rest = requests.rows.join(settled.where("neighbour_rank = 1"), list(REQUEST), "left_anti")
+    settled = materialize(_settle(requests.rows, crowded, index, both_ways(weights), k))
+    rest = _unsettled(requests.rows, settled)
     return _scanned(stored_requests(rest, index), index, weights, k).unionByName(settled)
 
 
@@ -273,13 +302,17 @@ def _best(weighted: DataFrame, k: int) -> DataFrame:
     return top_per_key(weighted, REQUEST, order, k, "neighbour_rank")
 
 
+def _unsettled(requests: DataFrame, settled: DataFrame) -> DataFrame:
+    return requests.join(settled.where("neighbour_rank = 1"), list(REQUEST), "left_anti")
+
+
 def _settle(
-    requests: Requests, crowded: DataFrame, index: RatingIndex, weights: DataFrame, k: int
+    requests: DataFrame, crowded: DataFrame, index: RatingIndex, partners: DataFrame, k: int
 ) -> DataFrame:
     """The neighbours of those requests for crowded pivots that a shortlist decides."""
-    asking = materialize(lookup(requests.rows, crowded, "pivot", "left_semi"))
+    asking = materialize(lookup(requests, crowded, "pivot", "left_semi"))
     askers = asking.select("entity").distinct()
-    partners = materialize(lookup(both_ways(weights), askers, "entity", "left_semi"))
+    partners = materialize(lookup(partners, askers, "entity", "left_semi"))
     n_partners = partners.groupBy("entity").agg(F.expr("count(*) AS n_partners"))
     asking = lookup(asking, n_partners, "entity")
     # For an entity with more partners than the pivot has raters, the full scan is the shorter one.
