@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators import rater_lists
-from starcast.operators.joins import MAX_PARTITIONS, TILE_PAIRS, lookup
+from starcast.operators.joins import MAX_PARTITIONS, TILE_PAIRS, lookup, tiled_join
 from starcast.operators.keyed import stack
 from starcast.operators.rating_index import RatingIndex
 from starcast.storage import materialize, materialize_and_measure
 
 LIST_LENGTH = 1024
+COPIES_PER_TASK = 1 << 14
 # An entity that meets more raters than this joins no circle.
 MAX_LOAD = 2 * TILE_PAIRS
 # So much of a circle's work may come from entities that are kept together.
@@ -116,22 +117,22 @@ class Circles:
             .withColumn("roll", F.explode(F.expr(rolls)))
             .drop("pivot", "on_both_rolls")
         )
-        needs = (
+        needs = materialize(
             visits.where("scanned IS NOT FALSE")
             .groupBy("roll", "circle")
             .agg(F.expr("bool_or(scanned) AS scanned"))
         )
-        # Spark cannot tell the size of packed lists, and might otherwise broadcast them all.
-        copies = lookup(needs, self._lists().hint("merge"), "roll", "inner").selectExpr(
+        lists = materialize(self._lists())
+        copies = tiled_join(needs, lists, ["roll"], tile_pairs=COPIES_PER_TASK).selectExpr(
             "circle", "roll", "raters", "if(scanned, means, NULL) AS means"
         )
         n_tasks = min(self.n_circles, MAX_PARTITIONS)
         visits, copies = (
-            rows.toDF(*rows.columns).repartitionById(n_tasks, "circle").groupBy("circle")
+            rows.repartitionById(n_tasks, "circle").groupBy("circle")
             for rows in (visits, copies)
         )
         return visits.cogroup(copies).applyInArrow(
-            lambda own, lists: rater_lists.search(own, lists, k), rater_lists.FOUND_SCHEMA
+            lambda own, copied: rater_lists.search(own, copied, k), rater_lists.FOUND_SCHEMA
         )
 
     def _lists(self) -> DataFrame:

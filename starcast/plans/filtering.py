@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.operators import approximate, filtering, similarity
 from starcast.operators.approximate import MAX_RATERS
 from starcast.operators.filtering import NEIGHBOURS, Requests, Search
+from starcast.operators.joins import lookup
 from starcast.operators.rater_classes import POPULAR_RATERS
 from starcast.operators.rating_index import BY_BUSINESS, BY_USER, Axis, RatingIndex, index_ratings
 from starcast.schema import PAIR
@@ -97,7 +98,11 @@ def user_pair_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_user_neighbours(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """The ranked neighbours, with weights and stars, behind each user-based prediction."""
     index, requests = _requests(spark, data_dir)
-    return _named(index, filtering.top_neighbours(requests, index, k)).select(
+    chosen = filtering.top_neighbours(requests, index, k)
+    asked = requests.rows.selectExpr("entity", "pivot", "entity AS asker", "pivot AS asked")
+    asked = index.name_pivots(index.name_entities(asked, asker="user_id"))
+    named = index.name_entities(chosen, neighbour="neighbour_id")
+    return lookup(named, asked.withColumnRenamed("asked", "pivot"), filtering.REQUEST).select(
         *PAIR, "neighbour_rank", "neighbour_id", "weight", "stars"
     )
 
@@ -146,7 +151,3 @@ def _chosen_neighbours(spark: SparkSession, data_dir: str, k: int) -> tuple[Rati
     index, requests = _requests(spark, data_dir)
     chosen = filtering.top_neighbours(requests, index, k).select("entity", "neighbour")
     return index, materialize(chosen.distinct())
-
-
-def _named(index: RatingIndex, rows: DataFrame) -> DataFrame:
-    return index.name_pivots(index.name_entities(rows, entity="user_id", neighbour="neighbour_id"))

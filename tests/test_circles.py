@@ -24,7 +24,7 @@ def without_other_routes(monkeypatch):
     ("k", "search", "limits"),
     [
         (10, IN_CIRCLES, {}),
-        (3, IN_CIRCLES, {"LIST_LENGTH": 12, "HOME_LOAD": 900}),
+        (3, IN_CIRCLES, {"LIST_LENGTH": 12, "HOME_LOAD": 900, "COPIES_PER_TASK": 64}),
         (2, replace(ALWAYS_SHORTLIST, max_paired=0, min_raters=30), {"MAX_LOAD": 400}),
     ],
     ids=["plain", "hot pivots", "crowded pivots and busy entities"],

@@ -198,6 +198,14 @@ def test_candidates_are_not_shuffled_to_get_their_ids(spark, tmp_path):
     assert shuffles_of_every_row(spark, filtering.neighbour_candidates, tmp_path) == 0
 
 
+def test_top_neighbours_get_their_three_ids_in_two_shuffles(spark, tmp_path, monkeypatch):
+    def stored(*arguments, search=filtering.filtering.top_neighbours):
+        return storage.materialize(search(*arguments))
+
+    monkeypatch.setattr(filtering.filtering, "top_neighbours", stored)
+    assert shuffles_of_every_row(spark, filtering.top_user_neighbours, tmp_path) == 2
+
+
 def test_scans_skip_texts_and_push_filters_down(spark, small_tables):
     plan = executed_plan(features.training_feature_matrix(spark, small_tables))
     assert not re.search("review_text|tip_text|caption|user_name", plan)
