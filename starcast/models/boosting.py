@@ -39,6 +39,7 @@ from starcast.models.histograms import SHARD_SCHEMA, SPLIT, Runs, Shard, Splits
 from starcast.models.journal import Arrays, Journal, NoJournal
 from starcast.models.totals import summed
 from starcast.models.trees import BoostingSettings, TreeArrays
+from starcast.session import SharedResults
 from starcast.sources.stored_table import content_label
 
 SHARD_ROWS = 1 << 20
@@ -90,6 +91,7 @@ def train_forest(
     journal: str | None = None,
     watch: Watcher | None = None,
     groups: Sequence[Sequence[int]] = (),
+    shared: SharedResults | None = None,
 ) -> Forest:
     """Fit a forest whose splits use the features at the ``usable`` positions, by default all.
 
@@ -97,17 +99,21 @@ def train_forest(
     run on the same rows and settings recorded there are taken over. ``watch`` hears of each pass.
 
     ``groups`` are positions of features whose values tend to recur together, such as those of a
-    user. They affect only the cost.
+    user. They affect only the cost. So does ``shared``, through which runs on the same blocks use
+    one set of thresholds and one copy of the binned rows.
     """
     rounds, depth = settings.rounds, settings.depth
     features, cuts = np.zeros((rounds, depth), np.int32), np.zeros((rounds, depth), np.uint8)
     leaves = np.zeros((rounds, 1 << depth))
     if blocks.n_rows == 0:
         return Forest(blocks.mean_label, features, cuts.astype(np.float32), leaves)
+
+    def once(prepare: Callable, *key: object):
+        return shared.get((settings.n_thresholds, *key), prepare) if shared else prepare()
+
     records = _opened(journal, blocks, settings, usable)
-    base, thresholds = records.get(
-        "start", lambda: (blocks.mean_label, quantile_thresholds(blocks, settings.n_thresholds))
-    )
+    quantiles = partial(quantile_thresholds, blocks, settings.n_thresholds)
+    base, thresholds = records.get("start", lambda: (blocks.mean_label, once(quantiles)))
     blocks, shards, n_kept = replace(blocks, mean_label=float(base)), None, 0
     allowed = np.array(range(len(thresholds)) if usable is None else usable, np.int32)
 
@@ -115,7 +121,8 @@ def train_forest(
         """One pass for the unfinished trees, each of which has so many levels."""
         nonlocal shards
         width, n_finished = settings.rounds_per_pass, min(levels)
-        shards = shards or _binned(blocks, allowed, thresholds[allowed], groups, shard_rows, width)
+        binned = partial(_binned, blocks, allowed, thresholds[allowed], groups, shard_rows, width)
+        shards = shards or once(binned, blocks.mean_label, *allowed.tolist())
 
         def unapplied() -> TreeArrays:
             return tuple(one[shards.n_applied : n_finished] for one in (features, cuts, leaves))

@@ -19,6 +19,7 @@ from starcast.operators.features import BUSINESS_FEATURES, FEATURES, USER_FEATUR
 from starcast.operators.ratings import with_stars
 from starcast.operators.scaling import Scaler
 from starcast.schema import PAIR
+from starcast.session import SharedResults
 from starcast.sources.stored_table import StoredTable
 
 DEFAULT_SETTINGS = BoostingSettings()
@@ -112,14 +113,16 @@ class TrainingSet:
         without: tuple[str, ...] = (),
         journal: str | None = None,
         watch: Watcher | None = None,
+        shared: SharedResults | None = None,
     ) -> RatingModel:
         """Train a model that never looks at the features named in ``without``.
 
         With a ``journal`` folder, a run that died is continued. ``watch`` hears of each pass.
+        Fits of this set that are given the same ``shared`` bin its rows only once.
         """
         usable = [place for place, name in enumerate(FEATURES) if name not in without]
         forest = train_forest(
-            self.blocks, settings, usable, journal=journal, watch=watch, groups=SIDES
+            self.blocks, settings, usable, journal=journal, watch=watch, groups=SIDES, shared=shared
         )
         return RatingModel(forest, self.scaler, self.tables.as_of, settings)
 

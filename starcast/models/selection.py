@@ -14,7 +14,7 @@ from starcast.models.rating_model import RatingModel, TrainingSet, labelled_bloc
 from starcast.models.trees import BoostingSettings
 from starcast.operators.feature_statistics import for_every_feature
 from starcast.operators.features import FEATURES, FEATURES_BY_SOURCE, FeatureTables
-from starcast.session import in_parallel, small_frame
+from starcast.session import SharedResults, in_parallel, small_frame
 
 # Held-out error levels off long before the last round, so comparisons train shorter models.
 COMPARISON_SETTINGS = BoostingSettings(rounds=128, depth=6, learning_rate=0.06)
@@ -36,10 +36,11 @@ def tune(
 ) -> DataFrame:
     """Training and held-out RMSE for each depth and learning rate, with the best one marked."""
     held_out = labelled_blocks(pairs, training.tables, training.scaler)
-    grid = list(product(sorted(depths), sorted(rate_percents)))
+    grid, shared = list(product(sorted(depths), sorted(rate_percents))), SharedResults()
 
     def trial(point: tuple[int, int]) -> tuple[float | None, float | None]:
-        model = training.fit(replace(settings, depth=point[0], learning_rate=point[1] / 100))
+        tried = replace(settings, depth=point[0], learning_rate=point[1] / 100)
+        model = training.fit(tried, shared=shared)
         return rmse(model, training.blocks), rmse(model, held_out)
 
     errors = dict(zip(grid, in_parallel(pairs.sparkSession, trial, grid)))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import contextvars
 import operator
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+import threading
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
@@ -84,6 +85,24 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return in_parallel(spark, operator.call, steps)
 
 
+class SharedResults:
+    """Results that several steps need. The first to ask computes one, and the others wait."""
+
+    def __init__(self) -> None:
+        self._locks: dict[Hashable, threading.Lock] = {}
+        self._results: dict[Hashable, Any] = {}
+        self._guard = threading.Lock()
+
+    def get(self, key: Hashable, compute: Callable[[], Result]) -> Result:
+        """The result for ``key``. If there is none yet, ``compute`` gives it."""
+        with self._guard:
+            lock = self._locks.setdefault(key, threading.Lock())
+        with lock:
+            if key not in self._results:
+                self._results[key] = compute()
+            return self._results[key]
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few local rows, such as settings or summary figures, into a DataFrame."""
     struct = StructType.fromDDL(schema)
