@@ -92,6 +92,7 @@ def train_forest(
     watch: Watcher | None = None,
     groups: Sequence[Sequence[int]] = (),
     shared: SharedResults | None = None,
+    unrestricted: Forest | None = None,
 ) -> Forest:
     """Fit a forest whose splits use the features at the ``usable`` positions, by default all.
 
@@ -101,6 +102,10 @@ def train_forest(
     ``groups`` are positions of features whose values tend to recur together, such as those of a
     user. They affect only the cost. So does ``shared``, through which runs on the same blocks use
     one set of thresholds and one copy of the binned rows.
+
+    ``unrestricted`` is the forest of the same blocks and settings with all features. The best of
+    all splits is also the best usable one if it is usable, so that forest's passes are taken over
+    up to the first that chose another feature.
     """
     rounds, depth = settings.rounds, settings.depth
     features, cuts = np.zeros((rounds, depth), np.int32), np.zeros((rounds, depth), np.uint8)
@@ -116,10 +121,15 @@ def train_forest(
     base, thresholds = records.get("start", lambda: (blocks.mean_label, once(quantiles)))
     blocks, shards, n_kept = replace(blocks, mean_label=float(base)), None, 0
     allowed = np.array(range(len(thresholds)) if usable is None else usable, np.int32)
+    # Ties go to the feature that is listed first, so the order of the features must agree too.
+    if (np.diff(allowed) <= 0).any():
+        unrestricted = None
 
-    def compute(levels: dict[int, int]) -> Arrays:
+    def compute(levels: dict[int, int], known: Arrays | None) -> Arrays:
         """One pass for the unfinished trees, each of which has so many levels."""
         nonlocal shards
+        if known:
+            return known
         width, n_finished = settings.rounds_per_pass, min(levels)
         binned = partial(_binned, blocks, allowed, thresholds[allowed], groups, shard_rows, width)
         shards = shards or once(binned, blocks.mean_label, *allowed.tolist())
@@ -137,7 +147,9 @@ def train_forest(
         first, n_finished = bisect_left(starts, step - depth), bisect_right(starts, step - depth)
         levels = {tree: step - starts[tree] for tree in range(first, bisect_right(starts, step))}
         name = f"pass-{step:06d}"
-        splits, leaves[first:n_finished] = records.get(name, partial(compute, levels))
+        known = unrestricted and _pass_of(unrestricted, levels, allowed.tolist(), thresholds)
+        unrestricted = unrestricted if known else None
+        splits, leaves[first:n_finished] = records.get(name, partial(compute, levels, known))
         for tree, split in enumerate(splits, n_finished):
             features[tree, levels[tree]], cuts[tree, levels[tree]] = split
         n_kept += (n_finished - first) * (name in records.replayed)
@@ -200,6 +212,22 @@ def _opened(
     return Journal(blocks.packed.sparkSession, folder, made_from)
 
 
+def _pass_of(
+    forest: Forest, levels: dict[int, int], allowed: list[int], thresholds: np.ndarray
+) -> Arrays | None:
+    """What the pass for these ``levels`` gave ``forest``, if it chose only ``allowed`` features."""
+    grown, splits = [], []
+    for tree, level in levels.items():
+        if level == forest.features.shape[1]:
+            grown.append(tree)
+        elif (feature := forest.features[tree, level]) in allowed:
+            cut = thresholds[feature].searchsorted(forest.thresholds[tree, level])
+            splits.append((allowed.index(feature), cut))
+        else:
+            return None
+    return np.array(splits, np.int32), forest.leaves[grown]
+
+
 def _regrouped(allowed: np.ndarray, groups: Sequence[Sequence[int]]) -> list[list[int]]:
     """The places of the ``allowed`` features by group, smallest first. Any others form one too."""
     numbers, places = {one: n for n, group in enumerate(groups) for one in group}, {}

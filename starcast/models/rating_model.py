@@ -114,15 +114,26 @@ class TrainingSet:
         journal: str | None = None,
         watch: Watcher | None = None,
         shared: SharedResults | None = None,
+        unrestricted: RatingModel | None = None,
     ) -> RatingModel:
         """Train a model that never looks at the features named in ``without``.
 
         With a ``journal`` folder, a run that died is continued. ``watch`` hears of each pass.
-        Fits of this set that are given the same ``shared`` bin its rows only once.
+        Fits of this set that are given the same ``shared`` bin its rows only once. Its
+        ``unrestricted`` model, which had all features, supplies the passes that would not differ.
         """
+        if unrestricted and unrestricted.settings != settings:
+            raise ValueError("The unrestricted model was trained with other settings")
         usable = [place for place, name in enumerate(FEATURES) if name not in without]
         forest = train_forest(
-            self.blocks, settings, usable, journal=journal, watch=watch, groups=SIDES, shared=shared
+            self.blocks,
+            settings,
+            usable,
+            journal=journal,
+            watch=watch,
+            groups=SIDES,
+            shared=shared,
+            unrestricted=unrestricted and unrestricted.forest,
         )
         return RatingModel(forest, self.scaler, self.tables.as_of, settings)
 

@@ -59,12 +59,14 @@ def ablate_sources(
 ) -> DataFrame:
     """Held-out RMSE with all features, and its change without those of each source in turn."""
     held_out = labelled_blocks(pairs, training.tables, training.scaler)
-    withheld = {"none": (), **FEATURES_BY_SOURCE}
-    errors = in_parallel(
-        pairs.sparkSession,
-        lambda names: rmse(training.fit(settings, without=names), held_out),
-        withheld.values(),
-    )
+    withheld, shared = {"none": (), **FEATURES_BY_SOURCE}, SharedResults()
+    full = training.fit(settings, shared=shared)
+
+    def error_without(names: tuple[str, ...]) -> float | None:
+        model = training.fit(settings, names, shared=shared, unrestricted=full) if names else full
+        return rmse(model, held_out)
+
+    errors = in_parallel(pairs.sparkSession, error_without, withheld.values())
     rows = [
         (source, len(FEATURES) - len(names), held_out.n_rows, error, errors[0])
         for (source, names), error in zip(withheld.items(), errors)

@@ -6,9 +6,12 @@ from unittest.mock import Mock
 import pytest
 
 from starcast.models import boosting, selection
+from starcast.models.rating_model import labelled_blocks
 from starcast.models.trees import BoostingSettings
+from starcast.operators.features import FEATURES_BY_SOURCE
 from starcast.plans.modelling import load_training_set
 from starcast.sources.tables import read_table
+from tests.test_training_recovery import assert_same_forest, make_blocks
 
 SHORT = BoostingSettings(rounds=3, depth=2, learning_rate=0.5)
 
@@ -36,3 +39,27 @@ def test_tuning_bins_the_rows_once(training, pairs):
     for row in rows:
         alone = training.fit(replace(SHORT, depth=row.tree_depth))
         assert row.train_rmse == pytest.approx(selection.rmse(alone, training.blocks), rel=1e-12)
+
+
+def test_ablation_gives_the_errors_of_separate_models_in_fewer_passes(training, pairs):
+    report = selection.ablate_sources(training, pairs, SHORT)
+    assert boosting.quantile_thresholds.call_count == 1
+    assert boosting._one_pass.call_count < 7 * (SHORT.rounds + SHORT.depth)
+    held_out = labelled_blocks(pairs, training.tables, training.scaler)
+    expected = {
+        source: selection.rmse(training.fit(SHORT, names), held_out)
+        for source, names in {"none": (), **FEATURES_BY_SOURCE}.items()
+    }
+    assert dict(report.select("left_out", "rmse").collect()) == pytest.approx(expected, rel=1e-12)
+
+
+def test_passes_are_taken_over_only_until_a_withheld_feature_is_chosen(spark):
+    blocks, settings = make_blocks(spark), replace(SHORT, rounds=8)
+    full, n_passes = boosting.train_forest(blocks, settings), {}
+    for withheld in (0, 2, 4):
+        usable = [feature for feature in range(6) if feature != withheld]
+        boosting._one_pass.reset_mock()
+        found = boosting.train_forest(blocks, settings, usable, unrestricted=full)
+        n_passes[withheld] = boosting._one_pass.call_count
+        assert_same_forest(found, boosting.train_forest(blocks, settings, usable))
+    assert n_passes[0] > n_passes[2] > n_passes[4] == 0
