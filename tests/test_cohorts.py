@@ -45,6 +45,31 @@ def test_a_cohort_is_dealt_into_nodes_once(shard, features, monkeypatch):
         assert np.array_equal(found[tree].values, expected)
 
 
+@pytest.mark.parametrize("subsample", [0.3, 0.8, 1.0])
+@pytest.mark.parametrize("outside", [[], [3, 4], [*range(3, 10)], [*range(3, 15)]])
+def test_a_family_adds_up_its_rows_once(shard, outside, subsample, monkeypatch):
+    growing, settings = shuffled_trees(outside, range(3)), BoostingSettings(subsample=subsample)
+    growing |= shuffled_trees([*outside, 0], range(3, 5))
+    growing |= shuffled_trees([*outside, 1, 2], range(5, 6))
+    (family,) = histograms.families(growing, [0, 1, 2])
+    monkeypatch.setattr(histograms, "_run_tallies", Mock(wraps=histograms._run_tallies))
+    found = histograms.cohort_totals(shard, family, growing, settings, Runs(shard, [0, 1, 2]))
+    assert histograms._run_tallies.call_count == 1
+    for tree, splits in growing.items():
+        drawn = shard.take(drawn_rows(shard.draws, tree, settings))
+        nodes, place = np.unique(leaf_numbers(drawn.bins, *splits), return_inverse=True)
+        expected = np.zeros((3, len(nodes), 32), complex)
+        for feature in range(3):
+            np.add.at(expected[feature], (place, drawn.bins[feature]), drawn.residuals + 1j)
+        assert np.array_equal(found[tree].keys, nodes)
+        assert np.array_equal(found[tree].values, expected)
+
+
+def test_families_are_bounded_and_agree_outside_the_group():
+    growing = shuffled_trees([0, 3], range(30)) | shuffled_trees([0, 4], range(30, 32))
+    assert histograms.families(growing, [0, 1, 2]) == [(*range(24),), (*range(24, 30),), (30, 31)]
+
+
 def test_leaves_of_interleaved_cohorts_are_those_of_one_tree_after_the_other(shard):
     grown = shuffled_trees([0, 1, 3, 3, 4], range(0, 6, 2))
     grown = dict(sorted((grown | shuffled_trees([0, 2, 5, 6, 7], range(1, 6, 2))).items()))
