@@ -6,23 +6,21 @@ business's vector. Each epoch hides a random half of the ratings from the encode
 reconstruct those, so the network cannot merely copy its input.
 
 The weights are a table with one row per business. They are never collected or broadcast by hand.
-An epoch gathers each user's ratings once, and goes through the network and back in that place.
+Each user's ratings are gathered once, and every epoch goes through the network and back there.
 Sums over a business or over a very active user combine before their shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.models.embeddings import Embeddings, offsets_and_residuals
+from starcast.models.embeddings import Embeddings, Residuals
 from starcast.models.id_codes import IdCodes
-from starcast.operators.joins import lookup
-from starcast.schema import PAIR
+from starcast.models.resident import ResidentRatings, WithSums, resident
 from starcast.storage import materialize
 
 # Keeps the codes of active users from saturating, and shrinks those with little evidence.
@@ -48,33 +46,41 @@ class AutoencoderSettings:
         """One SQL expression per hidden unit, with ``#`` standing for its number."""
         return [template.replace("#", str(unit)) for unit in range(self.size)]
 
+    def masks(self) -> list[str]:
+        """For each epoch, an SQL expression of a rating's ids that says whether it is hidden."""
+        draw = "xxhash64(user_id, business_id, '{}-{}') < 0"
+        return [f"{draw.format(self.seed, epoch)} AS mask{epoch}" for epoch in range(self.epochs)]
+
 
 DEFAULT_AUTOENCODER = AutoencoderSettings()
 
 
 def fit_autoencoder(
-    ratings: DataFrame, settings: AutoencoderSettings = DEFAULT_AUTOENCODER
+    ratings: DataFrame,
+    settings: AutoencoderSettings = DEFAULT_AUTOENCODER,
+    residuals: Residuals | None = None,
 ) -> Embeddings:
-    """Learn each business's weight vector and each user's code from the current rating matrix."""
-    codes, epochs = IdCodes.of(ratings), range(settings.epochs)
-    masks = (
-        f"xxhash64(user_id, business_id, '{settings.seed}-{n}') < 0 AS mask{n}" for n in epochs
-    )
-    offsets, residuals = offsets_and_residuals(ratings, codes, *masks)
+    """Learn each business's weight vector and each user's code from the current rating matrix.
+
+    Several models of the same ratings can share ``residuals`` that have the settings' masks.
+    """
+    residuals = residuals or Residuals.of(ratings, IdCodes.of(ratings), *settings.masks())
+    codes = residuals.codes
     draw = f"{INITIAL_SPREAD}D * hash(business_id, #, {settings.seed}) / {2**31} AS w#"
     weights = codes.tables["business_id"].selectExpr("code", *settings.each(draw))
     weights = materialize(weights.withColumnRenamed("code", "business_id"))
-    for epoch in epochs:
-        masked = residuals.selectExpr(*PAIR, "residual", f"mask{epoch} AS hidden")
-        weights = materialize(_descend(masked, weights, codes, epoch, settings))
-    cells = lookup(residuals, weights, "business_id").selectExpr("*", "residual AS input")
 
     def vector(unit: str) -> str:
         return f"array({', '.join(settings.each(f'float({unit})'))}) AS vector"
 
-    users = _by_user(cells, _signals(settings)).selectExpr("user_id", vector(CODE))
+    with resident(residuals.rows, codes, "user_id") as by_user:
+        for epoch in range(settings.epochs):
+            weights = materialize(_descend(by_user, weights, epoch, settings))
+        cells = by_user.beside(weights).selectExpr("*", "residual AS input")
+        signals = by_user.sums(cells, _signals(settings))
+        users = materialize(signals.selectExpr("user_id", vector(CODE)))
     businesses = weights.selectExpr("business_id", vector("w#"))
-    return Embeddings.combine(offsets, users, businesses).decoded(codes)
+    return Embeddings.combine(residuals.offsets, users, businesses).decoded(codes)
 
 
 def _signals(settings: AutoencoderSettings) -> dict[str, str]:
@@ -82,20 +88,7 @@ def _signals(settings: AutoencoderSettings) -> dict[str, str]:
     return {"n_rated": "1"} | dict(zip(settings.each("signal#"), settings.each("input * w#")))
 
 
-def _by_user(cells: DataFrame, terms: dict[str, str]) -> DataFrame:
-    return cells.groupBy("user_id").agg(*(F.sum(F.expr(terms[one])).alias(one) for one in terms))
-
-
-def _with_joined_sums(cells: DataFrame, terms: dict[str, str]) -> DataFrame:
-    return lookup(cells, _by_user(cells, terms), "user_id")
-
-
-def _with_window_sums(cells: DataFrame, terms: dict[str, str]) -> DataFrame:
-    user = Window.partitionBy("user_id")
-    return cells.withColumns({name: F.sum(F.expr(term)).over(user) for name, term in terms.items()})
-
-
-def _slopes(cells: DataFrame, with_sums: Callable, settings: AutoencoderSettings) -> DataFrame:
+def _slopes(cells: DataFrame, with_sums: WithSums, settings: AutoencoderSettings) -> DataFrame:
     """What each rating adds to the gradient of its business's weights."""
     each = settings.each
     # Either half is doubled, so that it stands for all the user's ratings.
@@ -109,16 +102,11 @@ def _slopes(cells: DataFrame, with_sums: Callable, settings: AutoencoderSettings
 
 
 def _descend(
-    masked: DataFrame, weights: DataFrame, codes: IdCodes, epoch: int, settings: AutoencoderSettings
+    by_user: ResidentRatings, weights: DataFrame, epoch: int, settings: AutoencoderSettings
 ) -> DataFrame:
     """One step against the gradient of the penalised reconstruction error."""
-    each, weighted = settings.each, partial(lookup, table=weights, on="business_id")
-    slopes = codes.per_id(
-        masked,
-        "user_id",
-        lambda rows: _slopes(weighted(rows).repartition("user_id"), _with_window_sums, settings),
-        lambda rows: _slopes(weighted(rows), _with_joined_sums, settings),
-    )
+    each, masked = settings.each, by_user.beside(weights).selectExpr("*", f"mask{epoch} AS hidden")
+    slopes = by_user.per_key(masked, partial(_slopes, settings=settings))
     gradients = (
         slopes.groupBy("business_id")
         .agg(*map(F.expr, each("sum(slope#) AS slope#")))

@@ -20,16 +20,24 @@ from starcast.storage import materialize
 ROUGH_OFFSETS = 0.5
 
 
-def offsets_and_residuals(
-    ratings: DataFrame, codes: IdCodes, *extra: str
-) -> tuple[Offsets, DataFrame]:
-    """Offsets for the current rating matrix, and the stored residuals for vectors to explain.
+@dataclass(frozen=True)
+class Residuals:
+    """Offsets for the current rating matrix, and stored ``rows`` of what is left for vectors.
 
-    Both have ``codes`` for ids. The residuals also have the ``extra`` expressions of the real ids.
+    Both have ``codes`` for ids.
     """
-    matrix = materialize(codes.encode(current_ratings(ratings).selectExpr(*PAIR, "stars", *extra)))
-    offsets = solve_offsets(matrix, OFFSET_PENALTY, ROUGH_OFFSETS)
-    return offsets, materialize(offsets.residuals(matrix))
+
+    codes: IdCodes
+    offsets: Offsets
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, ratings: DataFrame, codes: IdCodes, *extra: str) -> Residuals:
+        """Each rating's ``residual``, beside the ``extra`` expressions of its real ids."""
+        current = current_ratings(ratings).selectExpr(*PAIR, "stars", *extra)
+        matrix = materialize(codes.encode(current))
+        offsets = solve_offsets(matrix, codes, OFFSET_PENALTY, ROUGH_OFFSETS)
+        return cls(codes, offsets, materialize(offsets.residuals(matrix)))
 
 
 @dataclass(frozen=True)

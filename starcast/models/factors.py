@@ -2,7 +2,7 @@
 
 Each half-step sums every id's normal equations with a plain aggregation and solves them. Spark ML's
 version keeps all ratings of an id in one block; here the equations of an id with very many are
-summed where its ratings lie. For the others the ratings are shuffled, which are far smaller.
+summed where its ratings lie. The others' ratings are gathered once, and then only vectors move.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.models.embeddings import Embeddings, offsets_and_residuals
+from starcast.models.embeddings import Embeddings, Residuals
 from starcast.models.id_codes import IdCodes
-from starcast.operators.joins import lookup
+from starcast.models.resident import ResidentRatings, resident
+from starcast.schema import PAIR
 from starcast.storage import materialize
 
 # Keeps the equations of an id with few ratings solvable when the penalty is switched off.
@@ -22,22 +23,30 @@ MIN_PENALTY = 1e-9
 
 
 def fit_factors(
-    ratings: DataFrame, rank: int = 8, penalty: float = 0.25, iterations: int = 7, seed: int = 42
+    ratings: DataFrame,
+    rank: int = 8,
+    penalty: float = 0.25,
+    iterations: int = 7,
+    seed: int = 42,
+    residuals: Residuals | None = None,
 ) -> Embeddings:
-    """Learn an offset and a vector of length ``rank`` for each id in the current rating matrix."""
+    """Learn an offset and a vector of length ``rank`` for each id in the current rating matrix.
+
+    Several models of the same ratings can share their ``residuals``.
+    """
     if min(rank, iterations) < 1:
         raise ValueError("rank and iterations must be positive")
-    codes = IdCodes.of(ratings)
-    offsets, residuals = offsets_and_residuals(ratings, codes)
+    residuals = residuals or Residuals.of(ratings, IdCodes.of(ratings))
+    codes, cells = residuals.codes, residuals.rows.select(*PAIR, "residual")
 
-    def half_step(key: str, other: str, vectors: DataFrame) -> DataFrame:
+    def half_step(side: ResidentRatings, vectors: DataFrame) -> DataFrame:
         def gathering(rows: DataFrame) -> DataFrame:
-            return solve_vectors(lookup(rows, vectors, other).repartition(key), key, rank, penalty)
+            return solve_vectors(rows, ["task", side.key], rank, penalty).drop("task")
 
         def scattered(rows: DataFrame) -> DataFrame:
-            return solve_vectors(lookup(rows, vectors, other), key, rank, penalty)
+            return solve_vectors(rows, side.key, rank, penalty)
 
-        return materialize(codes.per_id(residuals, key, gathering, scattered))
+        return materialize(codes.per_id(side.beside(vectors), side.key, gathering, scattered))
 
     # Hashes of this scale make vectors of about unit length.
     scale = (3 / rank) ** 0.5 / 2**63
@@ -45,13 +54,17 @@ def fit_factors(
     businesses = codes.tables["business_id"].select(
         F.col("code").alias("business_id"), F.array(*start).alias("vector")
     )
-    for _ in range(iterations):
-        users = half_step("user_id", "business_id", businesses)
-        businesses = half_step("business_id", "user_id", users)
-    return Embeddings.combine(offsets, users, businesses).decoded(codes)
+    with (
+        resident(cells, codes, "user_id") as by_user,
+        resident(cells, codes, "business_id") as by_business,
+    ):
+        for _ in range(iterations):
+            users = half_step(by_user, businesses)
+            businesses = half_step(by_business, users)
+    return Embeddings.combine(residuals.offsets, users, businesses).decoded(codes)
 
 
-def solve_vectors(rows: DataFrame, key: str, rank: int, penalty: float) -> DataFrame:
+def solve_vectors(rows: DataFrame, key: str | list[str], rank: int, penalty: float) -> DataFrame:
     """Each ``key``'s ridge solution for its rows' ``residual`` and the other side's ``vector``.
 
     The penalty grows with the number of rows.

@@ -2,8 +2,8 @@
 
 Given the business offsets, each user's best offset is a plain shrunken mean. Substituting it leaves
 one linear system in the business offsets, which is solved by preconditioned conjugate gradients in
-the form that needs one reduction per step (Chronopoulos and Gear, 1989). A step is two joins and
-two aggregations over the ratings, and only three numbers are collected.
+the form that needs one reduction per step (Chronopoulos and Gear, 1989). A step sends one number
+per business to its ratings and gathers one back, and only three numbers are collected.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.weights import DEFAULT_RATING
 from starcast.models.id_codes import IdCodes
+from starcast.models.resident import ResidentRatings, resident
 from starcast.operators.joins import lookup
 from starcast.operators.ratings import with_stars
 from starcast.schema import PAIR
@@ -44,36 +45,38 @@ class Offsets:
 
 
 def fit_offsets(
-    ratings: DataFrame, penalty: float = OFFSET_PENALTY, tolerance: float = 0.0008
+    ratings: DataFrame,
+    penalty: float = OFFSET_PENALTY,
+    tolerance: float = 0.0008,
+    codes: IdCodes | None = None,
 ) -> Offsets:
     """Minimise the squared error plus ``penalty`` times the squared offsets.
 
     Steps go on until every prediction is provably within ``tolerance`` of the true minimiser's.
+    Several models of the same ratings can share their ``codes``.
     """
-    codes = IdCodes.of(ratings)
-    coded = solve_offsets(codes.encode(ratings.select(*PAIR, "stars")), penalty, tolerance)
+    codes = codes or IdCodes.of(ratings)
+    coded = solve_offsets(codes.encode(ratings.select(*PAIR, "stars")), codes, penalty, tolerance)
     return Offsets(coded.mean, *map(codes.decode, (coded.users, coded.businesses), PAIR))
 
 
-def solve_offsets(ratings: DataFrame, penalty: float, tolerance: float) -> Offsets:
-    """The same for ratings whose ids are already short, since every step shuffles them."""
-    cells, figures = materialize_and_measure(
+def solve_offsets(ratings: DataFrame, codes: IdCodes, penalty: float, tolerance: float) -> Offsets:
+    """The same for ratings that already have ``codes`` for ids."""
+    totals, figures = materialize_and_measure(
         with_stars(ratings)
         .groupBy(*PAIR)
         .agg(F.expr("count(*) AS n"), F.expr("sum(stars) AS total")),
         mean=f"coalesce(sum(total) / sum(n), {DEFAULT_RATING})",
     )
-    cells = cells.withColumn("excess", F.col("total") - figures["mean"] * F.col("n"))
-    businesses = _solve(cells, penalty, tolerance)
-    users = (
-        lookup(cells, businesses, "business_id")
-        .groupBy("user_id")
-        .agg(F.expr(f"sum(excess - n * business_offset) / (sum(n) + {penalty}D) AS user_offset"))
-    )
+    excess = (F.col("total") - figures["mean"] * F.col("n")).alias("excess")
+    user_offset = F.expr(f"sum(excess - n * business_offset) / (sum(n) + {penalty}D) user_offset")
+    with resident(totals.select(*PAIR, "n", excess), codes, "user_id") as cells:
+        businesses = _solve(cells, penalty, tolerance)
+        users = materialize(cells.beside(businesses).groupBy("user_id").agg(user_offset))
     return Offsets(figures["mean"], users, businesses)
 
 
-def _solve(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+def _solve(cells: ResidentRatings, penalty: float, tolerance: float) -> DataFrame:
     state = materialize(_initial_state(cells, penalty))
     previous_fit = previous_step = None
     while True:
@@ -103,15 +106,19 @@ def _solve(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
         previous_fit, previous_step = fit, step
 
 
-def _initial_state(cells: DataFrame, penalty: float) -> DataFrame:
-    users = cells.groupBy("user_id").agg(
-        F.expr(f"sum(n) + {penalty}D AS user_weight"), F.expr("sum(excess) AS user_excess")
-    )
+def _with_sums(cells: ResidentRatings, rows: DataFrame, term: str, penalty: float) -> DataFrame:
+    """Add the ``user_sum`` of a term, and ``user_weight``: the user's ratings plus the penalty."""
+    terms = {"user_sum": term, "user_n": "n"}
+    summed = cells.per_key(rows, lambda own, with_sums: with_sums(own, terms))
+    return summed.selectExpr("*", f"user_n + {penalty}D AS user_weight")
+
+
+def _initial_state(cells: ResidentRatings, penalty: float) -> DataFrame:
     return (
-        lookup(cells, users, "user_id")
+        _with_sums(cells, cells.rows, "excess", penalty)
         .groupBy("business_id")
         .agg(
-            F.expr("sum(excess - n * user_excess / user_weight) AS residual"),
+            F.expr("sum(excess - n * user_sum / user_weight) AS residual"),
             F.expr(f"{penalty}D + sum(n) AS weight"),
             F.expr(f"{penalty}D + sum(n * (1 - n / user_weight)) AS diagonal"),
             F.expr(f"{penalty}D * (1 + sum(n / user_weight)) AS margin"),
@@ -120,18 +127,13 @@ def _initial_state(cells: DataFrame, penalty: float) -> DataFrame:
     )
 
 
-def _with_response(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
+def _with_response(state: DataFrame, cells: ResidentRatings, penalty: float) -> DataFrame:
     """Add ``probe``, the preconditioned residual, and ``response``, the matrix times it."""
     state = state.selectExpr("*", "residual / diagonal AS probe")
-    users = (
-        lookup(cells, state.select("business_id", "probe"), "business_id")
-        .groupBy("user_id")
-        .agg(F.expr(f"sum(n * probe) / (sum(n) + {penalty}D) AS taken"))
-    )
     absorbed = (
-        lookup(cells, users, "user_id")
+        _with_sums(cells, cells.beside(state.select("business_id", "probe")), "n * probe", penalty)
         .groupBy("business_id")
-        .agg(F.expr("sum(n * taken) AS taken"))
+        .agg(F.expr("sum(n * (user_sum / user_weight)) AS taken"))
     )
     joined = state.join(absorbed, "business_id")
     return joined.selectExpr(*state.columns, "weight * probe - taken AS response")

@@ -2,15 +2,17 @@
 
 import random
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from starcast import storage
-from starcast.models import id_codes
+from starcast.models import embeddings, id_codes
 from starcast.models.autoencoder import AutoencoderSettings, fit_autoencoder
 from starcast.models.factors import fit_factors
 from starcast.models.offsets import fit_offsets
+from starcast.plans.modelling import rating_only_comparison
 from tests.support import rating_frame
 
 
@@ -71,3 +73,45 @@ def test_the_steps_towards_the_offsets_carry_no_ids(ratings, stored):
     assert {row.user_id for row in users} == {f"u{user}" for user in range(30)}
     steps = [dict(rows.dtypes) for rows in stored if "response" in rows.columns]
     assert {step["business_id"] for step in steps} == {"bigint"}
+
+
+def shuffled_columns(plan) -> set[str]:
+    """The names of all columns that a physical plan shuffles, outside its cached tables."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.initialPlan()
+    names, children = set(), plan.children()
+    if plan.nodeName() == "Exchange":
+        names.update(plan.schema().fieldNames())
+    return names.union(*(shuffled_columns(children.apply(n)) for n in range(children.size())))
+
+
+@pytest.mark.parametrize(
+    ("fit", "result"),
+    [
+        (fit_offsets, "response"),
+        (lambda ratings: fit_factors(ratings, 2, iterations=2), "vector"),
+        (lambda ratings: fit_autoencoder(ratings, AutoencoderSettings(size=2, epochs=2)), "w0"),
+    ],
+    ids=["offsets", "factors", "autoencoder"],
+)
+def test_no_step_shuffles_the_ratings_again(spark, ratings, monkeypatch, fit, result):
+    steps, cached = [], spark.sparkContext._jsc.getPersistentRDDs
+
+    def written(rows, *rest, write=storage._written):
+        if result in rows.columns:
+            steps.append(shuffled_columns(rows._jdf.queryExecution().executedPlan()))
+        return write(rows, *rest)
+
+    monkeypatch.setattr(storage, "_written", written)
+    earlier = set(cached())
+    fit(ratings)
+    of_a_rating = "n" if fit is fit_offsets else "residual"
+    assert len(steps) > 2 and steps[-1] and not any(of_a_rating in names for names in steps)
+    assert set(cached()) <= earlier
+
+
+def test_compared_models_share_their_codes_and_residuals(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(id_codes.IdCodes, "of", Mock(wraps=id_codes.IdCodes.of))
+    monkeypatch.setattr(embeddings, "solve_offsets", Mock(wraps=embeddings.solve_offsets))
+    assert rating_only_comparison(spark, awkward_tables).where("rmse > 0").count() == 4
+    assert id_codes.IdCodes.of.call_count == embeddings.solve_offsets.call_count == 1
